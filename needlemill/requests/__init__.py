@@ -1,0 +1,4 @@
+"""Queues of search requests, each with its own pattern source, text source and options.
+
+A request that fails is reported with its reason and never stops the others.
+"""

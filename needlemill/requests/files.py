@@ -1,0 +1,104 @@
+"""Requests whose patterns lie in a pattern file or a saved automaton; any symbol may occur."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from needlemill.automata.tables import pattern_table
+from needlemill.operators.search import PatternSearch
+from needlemill.plans.concurrency import run_together
+from needlemill.plans.joins import hinted_by_size, lookup_table
+from needlemill.plans.storage import checkpointed
+from needlemill.requests.matching import (
+    file_segments,
+    literal_segments,
+    match_requests,
+    source_key,
+    with_file_problem,
+)
+from needlemill.sinks.files import require_unused, write_files
+from needlemill.sinks.reports import report_files, report_name
+from needlemill.sinks.tables import replace_table, store_table
+from needlemill.sources.automaton_files import read_automaton_folder
+from needlemill.sources.folders import file_id
+from needlemill.sources.pattern_files import NO_PATTERNS, file_patterns, load_report
+from needlemill.sources.text_files import OK, load_text_folder
+
+
+def report_file_requests(
+    requests: DataFrame, pattern_folder: str, text_folder: str, folder: str
+) -> None:
+    """Search ``<file_id>.txt`` for the lines of ``<list_id>.txt``, for requests that name both.
+
+    Writes ``<folder>/reports/<request_id>.csv``, and failed requests to ``<folder>/failed``.
+    """
+    spark = requests.sparkSession
+    require_unused(spark, f"{folder}/reports")
+    lists, files = run_together(
+        spark,
+        lambda: load_text_folder(spark, pattern_folder).withColumn("list_id", file_id("txt")),
+        lambda: load_text_folder(spark, text_folder).withColumn("file_id", file_id("txt")),
+    )
+    patterns = checkpointed(file_patterns(lists, "list_id"))
+    statuses = lookup_table(load_report(lists, patterns, "list_id").select("list_id", "status"))
+    reason = (
+        F.when(F.col("status") == OK, F.col("file_problem"))
+        .when(F.col("status") == NO_PATTERNS, NO_PATTERNS)
+        .otherwise("unreadable_patterns")
+    )
+    named = requests.select("request_id", "list_id", "file_id").dropna()
+    resolved = with_file_problem(named.join(statuses, "list_id", "left"), files).select(
+        "request_id",
+        report_name(F.col("request_id"), F.lit("csv")).alias("report"),
+        F.col("list_id").alias("list_key"),
+        source_key("file", "file_id").alias("text_key"),
+        reason.alias("reason"),
+    )
+    accepted = _set_failures_aside(resolved, folder)
+    search = PatternSearch(patterns.withColumnRenamed("list_id", "list_key"), by="list_key")
+    matches = match_requests(accepted, search, file_segments(files))
+    write_files(report_files(accepted, matches), f"{folder}/reports")
+
+
+def search_automaton_requests(
+    requests: DataFrame, automaton_folder: str, files: DataFrame, folder: str
+) -> DataFrame:
+    """Search each request's ``text``, or else its file, with ``<automaton_id>.json``.
+
+    The automaton is rebuilt from its patterns, so flaws in its stored transitions and failure links
+    cannot cost a match. Writes ``<folder>/failed`` and ``<folder>/matches``; returns the latter.
+
+    Args:
+        files: decoded text files, by ``file_id``.
+    """
+    parsed = read_automaton_folder(requests.sparkSession, automaton_folder)
+    automata = checkpointed(parsed.drop("edges", "content"))
+    readable = hinted_by_size(automata.where("readable").select("automaton_id", "readable"))
+    is_literal = F.col("text").isNotNull()
+    reason = F.when(F.col("readable").isNull(), "unreadable_patterns").when(
+        ~is_literal, F.col("file_problem")
+    )
+    text_key = F.when(is_literal, source_key("literal", "request_id")).otherwise(
+        source_key("file", "file_id")
+    )
+    named = requests.where(F.col("automaton_id").isNotNull())
+    resolved = with_file_problem(named.join(readable, "automaton_id", "left"), files).select(
+        "request_id",
+        "automaton_id",
+        F.col("automaton_id").alias("list_key"),
+        text_key.alias("text_key"),
+        reason.alias("reason"),
+    )
+    accepted = _set_failures_aside(resolved, folder)
+    search = PatternSearch(pattern_table(automata).toDF("list_key", "pattern"), by="list_key")
+    segments = literal_segments(named).unionByName(file_segments(files))
+    matches = match_requests(accepted, search, segments).select(
+        "request_id", "automaton_id", F.col("position").cast("int"), "pattern"
+    )
+    return store_table(matches, folder, "matches")
+
+
+def _set_failures_aside(resolved: DataFrame, folder: str) -> DataFrame:
+    resolved = checkpointed(resolved)
+    has_failed = F.col("reason").isNotNull()
+    replace_table(resolved.where(has_failed).select("request_id", "reason"), folder, "failed")
+    return resolved.where(~has_failed).drop("reason")

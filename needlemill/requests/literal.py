@@ -1,0 +1,44 @@
+"""Requests that carry both their patterns and their text."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from needlemill.functions import scanning
+from needlemill.functions.strings import foreign_symbols
+from needlemill.operators.patterns import (
+    SINGLE_PATTERN,
+    check_options,
+    describe_inline,
+    warn_of_ignored_patterns,
+)
+from needlemill.plans.partitioning import spread
+
+
+def answer_literal_requests(requests: DataFrame) -> DataFrame:
+    """Search each ``text`` for its ``inline_patterns``, under its algorithm and a strict alphabet.
+
+    A request has all it needs in its own row, so nothing is joined or grouped.
+
+    Returns:
+        ``(request_id, status, matches)``. The matches are in report order, and null unless the
+        status is ok; the other statuses are no_patterns, empty_pattern, foreign_pattern_symbol
+        and foreign_text_symbol.
+    """
+    patterns, text = F.col("inline_patterns"), F.col("text")
+    literal = requests.where(patterns.isNotNull() & text.isNotNull())
+    ignoring = literal.where((F.col("algorithm") == SINGLE_PATTERN) & (F.size(patterns) > 1))
+    warn_of_ignored_patterns(ignoring.count())
+
+    status = F.coalesce(
+        F.replace("problem", F.lit("foreign_symbol"), F.lit("foreign_pattern_symbol")),
+        F.when(foreign_symbols(text, F.col("allowed")) != "", "foreign_text_symbol"),
+        F.lit("ok"),
+    )
+    is_ok = F.col("status") == "ok"
+    used = F.when(F.col("is_single"), F.slice(patterns, 1, 1)).otherwise(patterns)
+    matches = scanning.matches_in_row(text, F.when(is_ok, used), F.col("request_id"))
+    return (
+        check_options(spread(literal).withColumns(describe_inline(patterns)))
+        .withColumn("status", status)
+        .select("request_id", "status", F.when(is_ok, matches).alias("matches"))
+    )

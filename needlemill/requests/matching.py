@@ -1,0 +1,52 @@
+"""Bring requests, their pattern lists and their texts together.
+
+Lists and texts are shared, and some far more than others. So requests only refer to them, by
+``list_key`` and ``text_key``, and each pair of a list and a text is searched once.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from needlemill.operators.pieces import as_segments, find_in_segments
+from needlemill.operators.search import PatternSearch
+from needlemill.plans.joins import lookup_table, salted_join
+from needlemill.sources.text_files import MISSING, OK, decodable
+
+
+def source_key(source: str, identity: Column | str) -> Column:
+    """A key such as ``file:17``, which is unique across the kinds of source."""
+    return F.concat_ws(":", F.lit(source), identity)
+
+
+def literal_segments(requests: DataFrame) -> DataFrame:
+    """The requests' own texts, as segments with a ``text_key``."""
+    given = requests.where(F.col("text").isNotNull())
+    return as_segments(given.select(source_key("literal", "request_id").alias("text_key"), "text"))
+
+
+def file_segments(files: DataFrame) -> DataFrame:
+    """The searchable ones among decoded files, as segments with a ``text_key``."""
+    keyed = files.withColumn("text_key", source_key("file", "file_id"))
+    return as_segments(decodable(keyed, "text_key"))
+
+
+def with_file_problem(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the ``file_problem`` of each ``file_id``: missing_text, undecodable_text or null."""
+    statuses = lookup_table(files.select("file_id", F.col("status").alias("file_problem")))
+    status = F.nullif(F.coalesce("file_problem", F.lit(MISSING)), F.lit(OK))
+    joined = requests.join(statuses, "file_id", "left")
+    return joined.withColumn("file_problem", F.concat(status, F.lit("_text")))
+
+
+def match_requests(requests: DataFrame, search: PatternSearch, segments: DataFrame) -> DataFrame:
+    """Join each request to its matches' ``position`` and ``pattern``.
+
+    Args:
+        requests: ``request_id``, ``list_key``, ``text_key`` and any narrow columns to hand on.
+        search: prepared by ``list_key``.
+        segments: the texts, by ``text_key``.
+    """
+    keys = ["list_key", "text_key"]
+    searches = salted_join(requests.select(*keys).distinct(), segments, ["text_key"], "list_key")
+    found = find_in_segments(searches, search).select(*keys, "position", "pattern")
+    return salted_join(requests, found, keys, "request_id").drop(*keys)

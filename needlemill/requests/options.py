@@ -1,0 +1,43 @@
+"""Check the options of search requests before any work starts."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from needlemill.operators.patterns import ALGORITHMS, MULTI_PATTERN
+from needlemill.sinks.reports import REPORT_FORMATS
+
+PATTERN_SOURCES = {"inline": "inline_patterns", "file": "list_id", "automaton": "automaton_id"}
+TEXT_SOURCES = {"literal": "text", "file": "file_id"}
+
+
+def check_requests(requests: DataFrame) -> DataFrame:
+    """Add ``error``, ``pattern_source`` and ``text_source``, and fill in the default options.
+
+    An option is given if it is not null. Patterns must come from exactly one source; without a text
+    source, the text is piped. With an error, the sources and options are null.
+    """
+    error = (
+        F.when(_n_given(PATTERN_SOURCES) != 1, "pattern_source")
+        .when(F.array_size("inline_patterns") == 0, "no_patterns")
+        .when(_n_given(TEXT_SOURCES) > 1, "text_source")
+        .when(~F.col("algorithm").isin(*ALGORITHMS), "algorithm")
+        .when(~F.col("output_format").isin(*REPORT_FORMATS), "output_format")
+    )
+    settings = {
+        "pattern_source": _first_given(PATTERN_SOURCES),
+        "text_source": F.coalesce(_first_given(TEXT_SOURCES), F.lit("pipe")),
+        "algorithm": F.coalesce("algorithm", F.lit(MULTI_PATTERN)),
+        "output_format": F.coalesce("output_format", F.lit("text")),
+    }
+    return requests.withColumn("error", error).withColumns(
+        {name: F.when(F.col("error").isNull(), value) for name, value in settings.items()}
+    )
+
+
+def _n_given(sources: dict[str, str]) -> Column:
+    return sum(F.col(column).isNotNull().cast("int") for column in sources.values())
+
+
+def _first_given(sources: dict[str, str]) -> Column:
+    names = (F.when(F.col(column).isNotNull(), name) for name, column in sources.items())
+    return F.coalesce(*names)

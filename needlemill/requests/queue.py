@@ -1,0 +1,204 @@
+"""The whole search command over a queue: any pattern source, any text source, either format."""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from needlemill.automata.tables import pattern_table
+from needlemill.functions.strings import foreign_symbols, is_filled
+from needlemill.operators.alphabets import used_symbols
+from needlemill.operators.blocks import split_blocks
+from needlemill.operators.patterns import check_options, describe_lists, warn_of_ignored_patterns
+from needlemill.operators.pieces import join_pieces
+from needlemill.operators.search import PatternSearch
+from needlemill.plans.concurrency import run_together
+from needlemill.plans.joins import lookup_table
+from needlemill.plans.limits import limits_of
+from needlemill.plans.storage import checkpointed
+from needlemill.requests.matching import file_segments, literal_segments, match_requests, source_key
+from needlemill.requests.options import check_requests
+from needlemill.sinks.files import require_unused, write_files
+from needlemill.sinks.reports import error_files, report_files, report_name
+from needlemill.sinks.tables import store_table
+from needlemill.sources.pattern_files import pattern_lines
+from needlemill.sources.text_files import OK, UNDECODABLE, decodable
+
+
+def run_requests(
+    requests: DataFrame,
+    pattern_files: DataFrame,
+    automata: DataFrame,
+    text_files: DataFrame,
+    pieces: DataFrame,
+    folder: str,
+    derive_alphabets: bool = True,
+) -> DataFrame:
+    """Answer every request with a report or an error in ``<folder>/reports``, in its own format.
+
+    Also writes the tables ``matches`` and ``outcomes``. A request's status is the first to apply:
+
+    * ``invalid_<error>``: see :func:`~needlemill.requests.options.check_requests`
+    * ``unreadable_patterns``: its pattern file or automaton is unknown or cannot be read
+    * ``no_patterns``, ``empty_pattern``, ``foreign_pattern_symbol``
+    * ``missing_text``, ``undecodable_text``, ``foreign_text_symbol``
+    * ``ok``
+
+    Args:
+        pattern_files: decoded, by ``list_id``.
+        automata: parsed and readable, by ``automaton_id``. They are used with all their patterns
+            and on any symbol, whatever the request's algorithm and alphabet.
+        text_files: decoded, by ``file_id``.
+        pieces: ``(stream_id, seq, text)`` of the piped texts.
+        derive_alphabets: whether a request without an alphabet allows only its patterns' symbols.
+
+    Returns:
+        ``(request_id, status, report, n_matches)``; the count is null unless the status is ok.
+    """
+    spark = requests.sparkSession
+    require_unused(spark, f"{folder}/reports")
+    commands = _as_commands(requests)
+    automata = checkpointed(automata.drop("edges"))
+    entries = checkpointed(_list_entries(commands, pattern_files, automata))
+    known = _known_lists(pattern_files, automata)
+    checked = checkpointed(_check_patterns(commands, entries, known, derive_alphabets))
+    warn_of_ignored_patterns(checked.where("warned").count())
+
+    pending = checked.where(F.col("status").isNull())
+    search = _prepare_search(pending, entries)
+    segments = checkpointed(_wanted_segments(pending, requests, text_files, pieces, search.overlap))
+    judged = checkpointed(_check_texts(checked, segments, text_files, pieces))
+
+    is_ok = F.col("status") == OK
+    accepted = judged.where(is_ok).drop("status")
+    matches = store_table(match_requests(accepted, search, segments), folder, "matches")
+    failures = judged.where(~is_ok).withColumnRenamed("status", "reason")
+    files = report_files(accepted, matches).drop("first_no").unionByName(error_files(failures))
+    n_matches = F.when(is_ok, F.coalesce("count", F.lit(0)))
+    outcomes = judged.join(matches.groupBy("request_id").count(), "request_id", "left").select(
+        "request_id", "status", "report", n_matches.alias("n_matches")
+    )
+    return run_together(
+        spark,
+        partial(store_table, outcomes, folder, "outcomes"),
+        partial(write_files, files, f"{folder}/reports"),
+    )[0]
+
+
+def _as_commands(requests: DataFrame) -> DataFrame:
+    """Check the options and name each report, list and text. Equal inline lists share a key."""
+    named = requests.withColumn("report", report_name(F.col("request_id"), F.col("output_format")))
+    return check_requests(named).withColumns(
+        {
+            "list_key": _key_by_source(
+                "pattern_source",
+                inline=F.sha2(F.to_json("inline_patterns"), 256),
+                file="list_id",
+                automaton="automaton_id",
+            ),
+            "text_key": _key_by_source(
+                "text_source", literal="request_id", file="file_id", pipe="stream_id"
+            ),
+        }
+    )
+
+
+def _key_by_source(column: str, **identities: Column | str) -> Column:
+    keys = (
+        F.when(F.col(column) == source, source_key(source, identity))
+        for source, identity in identities.items()
+    )
+    return F.coalesce(*keys)
+
+
+def _list_entries(commands: DataFrame, pattern_files: DataFrame, automata: DataFrame) -> DataFrame:
+    """Return ``(list_key, pattern_id, pattern)`` for the lists of all three sources."""
+    inline = (
+        commands.where(F.col("pattern_source") == "inline")
+        .select("list_key", "inline_patterns")
+        .distinct()
+        .select("list_key", F.posexplode("inline_patterns").alias("pattern_id", "pattern"))
+    )
+    lines = pattern_lines(pattern_files, "list_id").select(
+        source_key("file", "list_id"), "line_no", "pattern"
+    )
+    saved = pattern_table(automata).select(
+        source_key("automaton", "automaton_id"), F.lit(0), "pattern"
+    )
+    return inline.union(lines).union(saved)
+
+
+def _known_lists(pattern_files: DataFrame, automata: DataFrame) -> DataFrame:
+    files = decodable(pattern_files, "list_id").select(source_key("file", "list_id"))
+    keys = files.union(automata.select(source_key("automaton", "automaton_id")))
+    return keys.toDF("list_key").withColumn("is_known", F.lit(True))
+
+
+def _check_patterns(
+    commands: DataFrame, entries: DataFrame, known: DataFrame, derive_alphabets: bool
+) -> DataFrame:
+    """Give a ``status`` to the commands that fail before their text is read."""
+    lists = describe_lists(entries, "list_key").join(known, "list_key", "full")
+    takes_options = F.col("pattern_source") != "automaton"
+    options = {name: F.when(takes_options, F.col(name)) for name in ("algorithm", "alphabet")}
+    checked = check_options(
+        commands.withColumns(options).join(lookup_table(lists), "list_key", "left")
+    )
+    status = F.coalesce(
+        F.concat(F.lit("invalid_"), "error"),
+        F.when(F.col("is_known").isNull() & F.col("n_entries").isNull(), "unreadable_patterns"),
+        F.replace("problem", F.lit("foreign_symbol"), F.lit("foreign_pattern_symbol")),
+    )
+    is_strict = is_filled(F.col("alphabet")) | (takes_options & F.lit(derive_alphabets))
+    return checked.select(
+        "request_id",
+        "report",
+        status.alias("status"),
+        "warned",
+        F.concat_ws(":", "list_key", F.when(F.col("is_single"), "first")).alias("list_key"),
+        F.when(F.col("is_single"), F.col("first_pattern")).alias("single_pattern"),
+        F.when(is_strict, F.col("allowed")).alias("allowed"),
+        "text_source",
+        "text_key",
+    )
+
+
+def _prepare_search(commands: DataFrame, entries: DataFrame) -> PatternSearch:
+    """Search for whole lists and, under their own keys, for the first patterns of some."""
+    wanted = commands.select("list_key", "single_pattern").distinct()
+    whole_lists = entries.join(wanted, "list_key", "left_semi").select("list_key", "pattern")
+    return PatternSearch(checkpointed(whole_lists.union(wanted)), by="list_key")
+
+
+def _wanted_segments(
+    commands: DataFrame, requests: DataFrame, text_files: DataFrame, pieces: DataFrame, overlap: int
+) -> DataFrame:
+    wanted = lookup_table(commands.select("text_key").distinct())
+    whole = literal_segments(requests).unionByName(file_segments(text_files))
+    piped = pieces.select(source_key("pipe", "stream_id").alias("text_key"), "seq", "text")
+    return whole.join(wanted, "text_key", "left_semi").unionByName(
+        join_pieces(piped.join(wanted, "text_key", "left_semi"), "text_key", overlap)
+    )
+
+
+def _check_texts(
+    commands: DataFrame, segments: DataFrame, text_files: DataFrame, pieces: DataFrame
+) -> DataFrame:
+    """Settle every ``status``. A text's symbols are gathered once, however often it is named."""
+    files = text_files.select(
+        source_key("file", "file_id").alias("text_key"), F.col("status").alias("text_status")
+    )
+    pipes = pieces.select("stream_id").distinct().select(source_key("pipe", "stream_id"), F.lit(OK))
+    blocks = split_blocks(segments, limits_of(segments.sparkSession).block_chars)
+    texts = files.union(pipes).join(used_symbols(blocks, "text_key", "text"), "text_key", "full")
+    is_there = (F.col("text_source") == "literal") | F.col("text_status").eqNullSafe(OK)
+    status = (
+        F.when(F.col("status").isNotNull(), F.col("status"))
+        .when(F.col("text_status") == UNDECODABLE, "undecodable_text")
+        .when(~is_there, "missing_text")
+        .when(foreign_symbols(F.col("symbols"), F.col("allowed")) != "", "foreign_text_symbol")
+        .otherwise(OK)
+    )
+    return commands.join(lookup_table(texts), "text_key", "left").select(
+        "request_id", status.alias("status"), "report", "list_key", "text_key"
+    )
