@@ -4,10 +4,23 @@ import sys
 
 from pyspark import cloudpickle
 
+from needlemill.dictionary.store import extend_dictionary, load_dictionary, save_dictionary
+from needlemill.dictionary.tables import Dictionary, build_dictionary
+from needlemill.operators.pieces import find_in_pieces
 from needlemill.operators.search import PatternSearch, find_literal, find_matches
 
 # The few functions that run in Python workers travel with their tasks, so that executors need no
 # installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["PatternSearch", "find_literal", "find_matches"]
+__all__ = [
+    "Dictionary",
+    "PatternSearch",
+    "build_dictionary",
+    "extend_dictionary",
+    "find_in_pieces",
+    "find_literal",
+    "find_matches",
+    "load_dictionary",
+    "save_dictionary",
+]

@@ -39,8 +39,8 @@ def combine_sketches(sketches: DataFrame) -> DataFrame:
     )
 
 
-def frequent_patterns(tallies: DataFrame, share: float, error: float) -> DataFrame:
-    """Return ``(pattern, n_matches)`` for all patterns with at least ``share`` of all matches.
+def frequent_patterns(partial_counts: DataFrame, share: float, error: float) -> DataFrame:
+    """Add up ``(pattern, n_matches)`` rows for the patterns with at least ``share`` of all matches.
 
     Each task keeps a Misra-Gries summary of about ``1 / error`` counters, and only these are
     shuffled. Counts are too low by less than ``error`` of all matches, and no pattern below
@@ -62,12 +62,12 @@ def frequent_patterns(tallies: DataFrame, share: float, error: float) -> DataFra
                 counts = counts - np.partition(counts, -n_counters - 1)[-n_counters - 1]
             counters = pa.table([sums["pattern"], counts], schema=schema).filter(counts > 0)
         yield from counters.to_batches()
+        # The row without a pattern carries the exact total.
         yield pa.record_batch([[None], [total]], schema=schema)
 
     is_total = F.col("pattern").isNull()
-    weights = tallies.where(~is_total).select("pattern", "n_matches")
     counts = checkpointed(
-        weights.mapInArrow(summarise, "pattern string, n_matches bigint")
+        partial_counts.mapInArrow(summarise, "pattern string, n_matches bigint")
         .groupBy("pattern")
         .agg(F.sum("n_matches").alias("n_matches"))
     )

@@ -45,8 +45,9 @@ def cooccurrence(tallies: DataFrame, key: str, tile_patterns: int = 2_048) -> Da
             "tile",
             F.least("tile", "partner").alias("low_tile"),
             F.greatest("tile", "partner").alias("high_tile"),
-            F.pmod(F.xxhash64("text_id"), n_stripes).alias("stripe"),
+            F.pmod(F.xxhash64("text_id"), n_stripes).cast("int").alias("stripe"),
         )
+        .repartitionById(n_stripes, "stripe")
         .groupBy("low_tile", "high_tile", "stripe")
         .applyInArrow(_tile_product, "pattern_a string, pattern_b string, n_both bigint")
     )

@@ -21,6 +21,7 @@ from needlemill.plans.storage import checkpointed
 
 FIXED_POINT = 2**36
 MOST_CENTRE_VALUES = 2**24
+MOST_STEPS = 100
 NEARER_BY = 0.0005
 SETTLED_SHARE = 0.98
 
@@ -88,10 +89,11 @@ def _group_means(profiles: DataFrame, group: str, k: int, n_patterns: int) -> np
 def _converge(profiles: DataFrame, means: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Run Lloyd's steps; return the centres that define the clusters, and the clusters' means.
 
-    Every step lowers the sum of squared distances, so the loop ends.
+    Every step lowers the sum of squared distances. ``MOST_STEPS`` only guards against profiles
+    that differ by less than rounding, which no centre can tell apart.
     """
     previous, n_draws = None, 0
-    while True:
+    for _ in range(MOST_STEPS):
         centres = means
         while len(centres) < k:
             previous, n_draws = None, n_draws + 1
@@ -100,6 +102,7 @@ def _converge(profiles: DataFrame, means: np.ndarray, k: int) -> tuple[np.ndarra
         if previous is not None and step.n_unsettled <= (1 - SETTLED_SHARE) * step.sizes.sum():
             return previous, centres
         previous, means = centres, step.means[step.sizes > 0]
+    return centres, step.means
 
 
 def _draw_centre(profiles: DataFrame, centres: np.ndarray, draw: int) -> np.ndarray:

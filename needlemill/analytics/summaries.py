@@ -1,5 +1,7 @@
 """Exact counts of matches by text, pattern, list and window."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,7 +94,7 @@ def list_hit_rates(texts: DataFrame, patterns: DataFrame, sets: DataFrame) -> Da
     )
 
 
-def literal_counts(texts: DataFrame, patterns: list[str]) -> DataFrame:
+def literal_counts(texts: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """Return ``n_matches`` and ``first_position`` for every text and each of a few literals.
 
     No single match is needed, so this runs in the JVM alone, with one pass per literal.

@@ -101,7 +101,7 @@ def wrong_fail_links(automata: DataFrame) -> DataFrame:
             F.when(state > 0, F.get("fail_functions", state - 1)).alias("stored_fail"),
         )
     )
-    linked = link_states(words.withColumns({"accepting": F.lit(False), "children": F.lit("")}))
+    linked = link_states(words.withColumn("accepting", F.lit(False)))
     ids = words.select("set_id", state.alias("fail_state"), F.col("state_id").alias("right_fail"))
     return (
         linked.join(hinted_by_size(ids), ["set_id", "fail_state"])

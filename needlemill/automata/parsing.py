@@ -47,7 +47,7 @@ def parse_automata(bodies: DataFrame) -> DataFrame:
     document = F.col("document")
     graph = document["dfa"]
     pattern = _text(document["pattern"])
-    labels = _last_of_each_key(document["pattern_map"])
+    labels = _last_of_each_key(document["pattern_map"]).cast("map<string,string>")
     parts = {
         "algorithm": _text(document["algorithm"]),
         "listed_patterns": F.coalesce(
@@ -59,7 +59,7 @@ def parse_automata(bodies: DataFrame) -> DataFrame:
         "accepting": _distinct_entries(graph["accepting_states"]),
         "edges": _edges(graph["transitions"], graph["transition_types"]),
         "fail_functions": document["fail_functions"],
-        "labels": labels.cast("map<int,string>"),
+        "labels": F.transform_keys(labels, lambda state, _: state.cast("int")),
     }
     # The generator keeps later filters and projections from parsing a body more than once.
     documents = spread(bodies).select(*carried, F.explode(_parsed(F.col("body"))).alias("document"))

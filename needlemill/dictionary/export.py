@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.dictionary.links import link_states, stored_transitions
-from needlemill.dictionary.states import last_symbol, numbered_states, parent_state
+from needlemill.dictionary.states import children, last_symbol, numbered_states, parent_state
 from needlemill.dictionary.tables import list_alphabets
 from needlemill.functions.strings import symbols
 from needlemill.operators.patterns import SINGLE_PATTERN
@@ -44,7 +44,7 @@ def automaton_documents(patterns: DataFrame, options: DataFrame) -> DataFrame:
     lists, linked = run_together(
         patterns.sparkSession,
         lambda: checkpointed(list_alphabets(patterns, options)),
-        lambda: checkpointed(link_states(numbered_states(patterns), with_moves=True)),
+        lambda: checkpointed(link_states(numbered_states(patterns, children()))),
     )
     ids = _state_ids(linked)
     moves = (

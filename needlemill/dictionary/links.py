@@ -9,10 +9,12 @@ slice is made self-contained by lending it the states that are suffixes of its f
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from needlemill.dictionary.states import last_symbol, parent_state
 from needlemill.functions.strings import first_position, symbols
@@ -22,34 +24,34 @@ from needlemill.plans.partitioning import range_slices
 SUCCESS = "success"
 FAILURE = "failure"
 
-_LINK_FIELDS = [
-    T.StructField("fail_state", T.StringType()),
-    T.StructField("output_sizes", T.ArrayType(T.IntegerType())),
-    T.StructField("move_symbols", T.StringType()),
-    T.StructField("move_depths", T.ArrayType(T.IntegerType())),
-]
+_LINK_SCHEMA = pa.schema(
+    {
+        "fail_state": pa.string(),
+        "output_sizes": pa.list_(pa.int32()),
+        "move_symbols": pa.string(),
+        "move_depths": pa.list_(pa.int32()),
+    }
+)
 
 
-def link_states(states: DataFrame, with_moves: bool = False) -> DataFrame:
-    """Add to each ``(set_id, state, accepting, children)`` row what it inherits from its suffixes.
+def link_states(states: DataFrame) -> DataFrame:
+    """Add to each ``(set_id, state, accepting)`` row what it inherits from its suffixes.
 
     ``fail_state`` is the longest proper suffix that is a state, null for the root. ``output_sizes``
-    are the lengths of its accepting suffixes. If ``with_moves``, ``move_symbols`` lists the symbols
-    that do not lead back to the root, and ``move_depths`` the depths that they lead to.
+    are the lengths of its accepting suffixes. If the rows have ``children``, ``move_symbols`` lists
+    the symbols that do not lead back to the root, and ``move_depths`` the depths they lead to.
     """
     sliced = range_slices(states.withColumn("reversed", F.reverse("state")), ["set_id", "reversed"])
-    n_slices = max(sliced.rdd.getNumPartitions(), 1)
+    n_slices = sliced.rdd.getNumPartitions()
     rows = sliced.withColumn("is_lent", F.lit(False))
     if n_slices > 1:
         rows = rows.unionByName(_lent_states(sliced)).repartitionById(n_slices, "slice")
-    if not with_moves:
+    if "children" not in states.columns:
         rows = rows.withColumn("children", F.lit(""))
-    return (
-        rows.sortWithinPartitions("set_id", "reversed")
-        .mapInArrow(_follow_suffixes, T.StructType([*rows.schema, *_LINK_FIELDS]))
-        .where(~F.col("is_lent"))
-        .drop("reversed", "slice", "is_lent", "children")
-    )
+    ordered = rows.sortWithinPartitions("set_id", "reversed").drop("reversed", "slice")
+    schema = T.StructType([*ordered.schema, *from_arrow_schema(_LINK_SCHEMA)])
+    linked = ordered.mapInArrow(_follow_suffixes, schema)
+    return linked.where(~F.col("is_lent")).drop("is_lent", "children")
 
 
 def fail_links(linked: DataFrame) -> DataFrame:
@@ -124,19 +126,21 @@ def _follow_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Walk states in reversed-text order; each list begins with its root, which resets the chain."""
     chain = []
     for batch in batches:
-        links = []
-        columns = (batch[name].to_pylist() for name in ("state", "accepting", "children"))
-        for state, accepting, children in zip(*columns):
+        fail_states, output_sizes, move_symbols, move_depths = links = [], [], [], []
+        columns = batch.select(["state", "accepting", "children"]).columns
+        for state, accepting, children in zip(*(np.asarray(column).tolist() for column in columns)):
             while chain and not (state and state.endswith(chain[-1][0])):
                 chain.pop()
-            fail_state, sizes, moves = chain[-1] if chain else (None, [], {})
+            fail_state, sizes, moves = chain[-1] if chain else (None, (), {})
             if accepting:
-                sizes = [len(state), *sizes]
+                sizes = (len(state), *sizes)
             if children:
                 moves = moves | dict.fromkeys(children, len(state) + 1)
             chain.append((state, sizes, moves))
-            links.append((fail_state, sizes, "".join(moves), list(moves.values())))
-        types = (pa.string(), pa.list_(pa.int32())) * 2
-        for index, (field, kind) in enumerate(zip(_LINK_FIELDS, types)):
-            batch = batch.append_column(field.name, pa.array([link[index] for link in links], kind))
+            fail_states.append(fail_state)
+            output_sizes.append(sizes)
+            move_symbols.append("".join(moves))
+            move_depths.append(tuple(moves.values()))
+        for field, values in zip(_LINK_SCHEMA, links):
+            batch = batch.append_column(field, pa.array(values, field.type))
         yield batch

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from needlemill.functions.strings import is_filled
 from needlemill.plans.limits import limits_of
 from needlemill.plans.ordered import with_row_number
-from needlemill.plans.partitioning import bucket_of
+from needlemill.plans.partitioning import bucket_of, spread
 
 
 def parent_state() -> Column:
@@ -22,24 +22,24 @@ def last_symbol() -> Column:
 def trie_states(entries: DataFrame, *aggregates: Column) -> DataFrame:
     """Turn distinct ``(set_id, pattern, active)`` entries into one row per state.
 
-    The columns are ``set_id``, ``state``, ``depth``, ``accepting`` (it equals an active pattern),
-    ``n_patterns`` (that start with it), ``children`` (the symbols that extend it, as one string)
-    and any further ``aggregates`` over the entries that start with it.
+    The columns are ``set_id``, ``state``, ``depth``, ``accepting`` (it equals an active pattern)
+    and any ``aggregates``, such as :func:`children`, over the entries that start with the state.
     """
-    depth = F.col("depth")
-    next_symbol = F.substring("pattern", depth + 1, 1)
+    depth, length = F.col("depth"), F.length("pattern")
     return (
-        entries.withColumn("depth", F.explode(F.sequence(F.lit(0), F.length("pattern"))))
+        spread(entries)
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), length)))
         .groupBy("set_id", F.left("pattern", depth).alias("state"), depth)
-        .agg(
-            F.bool_or(F.col("active") & (next_symbol == "")).alias("accepting"),
-            F.count("*").alias("n_patterns"),
-            F.array_join(F.sort_array(F.collect_set(next_symbol)), "").alias("children"),
-            *aggregates,
-        )
+        .agg(F.bool_or(F.col("active") & (depth == length)).alias("accepting"), *aggregates)
     )
 
 
+def children() -> Column:
+    """An aggregate for :func:`trie_states`: the symbols that extend a state, as one string."""
+    next_symbols = F.collect_set(F.substring("pattern", F.col("depth") + 1, 1))
+    return F.array_join(F.sort_array(next_symbols), "").alias("children")
+
+
 def breadth_first_edges(states: DataFrame) -> DataFrame:
     """List the success edges with an ``edge_no`` from 1, by depth and then in code point order."""
     targets = states.where(F.col("depth") > 0).select("set_id", "depth", "state")
@@ -53,7 +53,7 @@ def breadth_first_edges(states: DataFrame) -> DataFrame:
     )
 
 
-def numbered_states(patterns: DataFrame) -> DataFrame:
+def numbered_states(patterns: DataFrame, *aggregates: Column) -> DataFrame:
     """Return :func:`trie_states` with the ``state_id`` that inserting the patterns in turn gives.
 
     The root is 0; then each pattern, in ``pattern_id`` order, adds its new prefixes.
@@ -63,7 +63,7 @@ def numbered_states(patterns: DataFrame) -> DataFrame:
         .groupBy("set_id", "pattern")
         .agg(F.min("pattern_id").alias("pattern_id"), F.lit(True).alias("active"))
     )
-    states = trie_states(entries, F.min("pattern_id").alias("first_id"))
+    states = trie_states(entries, F.min("pattern_id").alias("first_id"), *aggregates)
     bucket = bucket_of(F.col("first_id"), limits_of(patterns.sparkSession).bucket_rows)
     numbered = with_row_number(states, ["set_id"], ["first_id", "depth"], "number", bucket=bucket)
     return numbered.withColumn("state_id", F.col("number") - 1).drop("first_id", "number")

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.dictionary import links
-from needlemill.dictionary.states import trie_states
-from needlemill.functions.strings import distinct_symbols
+from needlemill.dictionary.states import children, trie_states
+from needlemill.functions.strings import distinct_symbols, symbols
 from needlemill.operators.alphabets import used_symbols
 from needlemill.operators.search import PatternSearch
-from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.storage import checkpointed
 from needlemill.sinks.tables import no_rows
@@ -78,26 +77,21 @@ def build_dictionary(
         options: ``(set_id, alphabet, precompute)`` for any of the lists.
         precompute: the default for lists whose options do not say.
     """
-    needs_moves = precompute or options is not None
     if options is None:
         options = no_rows(entries.sparkSession, TABLE_SCHEMAS["lists"])
     entries = checkpointed(entries.select("set_id", "pattern", "active"))
-    lists = list_alphabets(entries, options).select(
-        "set_id", "alphabet", F.coalesce("precompute", F.lit(precompute)).alias("precompute")
-    )
-    lists, linked = run_together(
-        entries.sparkSession,
-        lambda: checkpointed(lists),
-        lambda: checkpointed(links.link_states(trie_states(entries), needs_moves)),
-    )
-    if needs_moves:
-        transitions = links.stored_transitions(linked, hinted_by_size(lists.where("precompute")))
-    else:
+    lists = checkpointed(list_alphabets(entries, options).fillna(precompute, "precompute"))
+    precomputed = lists.where("precompute")
+    if precomputed.isEmpty():
+        linked = checkpointed(links.link_states(trie_states(entries)))
         transitions = links.success_transitions(linked)
+    else:
+        linked = checkpointed(links.link_states(trie_states(entries, children())))
+        transitions = links.stored_transitions(linked, hinted_by_size(precomputed))
     return Dictionary(
         lists=lists,
         patterns=entries,
-        alphabet=lists.select("set_id", F.explode(distinct_symbols(F.col("alphabet"))).alias("symbol")),
+        alphabet=lists.select("set_id", F.explode(symbols(F.col("alphabet"))).alias("symbol")),
         states=linked.select("set_id", "state", "depth", "accepting"),
         transitions=transitions,
         fail_links=links.fail_links(linked),

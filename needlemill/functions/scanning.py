@@ -114,7 +114,7 @@ def _scan_batch(texts: pa.Array, automata: Iterator) -> Iterator[tuple]:
 
     Dense matches are handed on in several parts, which bounds the worker's memory.
     """
-    done, found, totals = 0, array("i"), [0]
+    done, found, totals = 0, array("I"), [0]
     for text, automaton in zip(texts.to_numpy(zero_copy_only=False), automata):
         if text and automaton:
             found.extend(chain.from_iterable(automaton.iter(text)))
@@ -122,30 +122,37 @@ def _scan_batch(texts: pa.Array, automata: Iterator) -> Iterator[tuple]:
         if totals[-1] >= MATCHES_PER_BATCH or done + len(totals) > len(texts):
             pairs = np.frombuffer(found, dtype=np.int32)
             yield done, np.diff(totals), pairs[0::2], pairs[1::2]
-            done, found, totals = done + len(totals) - 1, array("i"), [0]
+            done, found, totals = done + len(totals) - 1, array("I"), [0]
 
 
-def _each_match(rows, ends, ids, patterns):
+def _each_match(rows: np.ndarray, ends: np.ndarray, ids: np.ndarray, patterns: pa.Array) -> tuple:
     pattern = patterns.take(ids)
     return rows, {"position": ends + 1 - pc.utf8_length(pattern).to_numpy(), "pattern": pattern}
 
 
-def _each_pattern(rows, ends, ids, patterns):
-    groups = rows * len(patterns) + ids
-    order = np.argsort(groups, kind="stable")
-    borders = np.flatnonzero(np.diff(groups[order], prepend=-1, append=-1))
-    first, last = order[borders[:-1]], order[borders[1:] - 1]
-    pattern = patterns.take(ids[first])
+def _each_pattern(rows: np.ndarray, ends: np.ndarray, ids: np.ndarray, patterns: pa.Array) -> tuple:
+    shape = [values.max(initial=0) + 1 for values in (rows, ids, ends)]
+    groups, ends = np.divmod(np.sort(np.ravel_multi_index((rows, ids, ends), shape)), shape[2])
+    borders = np.flatnonzero(np.diff(groups, prepend=-1, append=-1))
+    rows, ids = np.divmod(groups[borders[:-1]], shape[1])
+    pattern = patterns.take(ids)
     reach = pc.utf8_length(pattern).to_numpy() - 1
-    return rows[first], {
+    return rows, {
         "pattern": pattern,
         "n_matches": np.diff(borders),
-        "first_position": ends[first] - reach,
-        "last_position": ends[last] - reach,
+        "first_position": (ends[borders[:-1]] - reach).astype(np.int32),
+        "last_position": (ends[borders[1:] - 1] - reach).astype(np.int32),
     }
 
 
+def _all_together(rows: np.ndarray, ends: np.ndarray, ids: np.ndarray, patterns: pa.Array) -> tuple:
+    ids, counts = np.unique(ids, return_counts=True)
+    return np.zeros_like(ids), {"pattern": patterns.take(ids), "n_matches": counts}
+
+
+# A block's matches; its matches summed up by pattern; and the sums of many blocks, in the first.
 MATCHES = Report("position:int,pattern:string", _each_match)
 TALLIES = Report(
     "pattern:string,n_matches:bigint,first_position:int,last_position:int", _each_pattern
 )
+POOLED_COUNTS = Report("pattern:string,n_matches:bigint", _all_together)

@@ -1,5 +1,7 @@
 """String expressions that stay inside the JVM."""
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,6 +79,12 @@ def csv_field(text: Column) -> Column:
     return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
 
 
+def fill(template: str, *values: Column) -> Column:
+    """Put values in the place of a template's ``{}``; much faster than ``format_string``."""
+    first, *gaps = (F.lit(part) for part in template.split("{}"))
+    return F.concat(first, *chain.from_iterable(zip(values, gaps, strict=True)))
+
+
 def match_end() -> Column:
     """The position just after a match, from a match table's ``position`` and ``pattern``."""
     return F.col("position") + F.length("pattern")

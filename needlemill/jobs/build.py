@@ -41,8 +41,9 @@ def build_from_lists(sets: DataFrame, patterns: DataFrame, folder: str) -> DataF
     Returns:
         One row per list with its ``status``, ``warned``, and the sizes of its saved tables.
     """
-    lists = _review_lists(sets, patterns)
-    entries = active_entries(_accept(lists, patterns, folder))
+    lists = review_lists(sets, patterns)
+    _write_rejected(lists, folder)
+    entries = active_entries(used_entries(lists, patterns))
     options = lists.select("set_id", "alphabet", "precompute")
     save_dictionary(build_dictionary(entries, options), folder)
     sizes = load_dictionary(sets.sparkSession, folder).sizes(
@@ -102,7 +103,8 @@ def build_documents(sets: DataFrame, patterns: DataFrame, folder: str) -> DataFr
     n_chars = F.when(is_single, F.length("first_pattern")).otherwise(F.col("n_chars"))
     n_transitions = n_chars * F.when(precompute, F.length("allowed")).otherwise(1)
     too_large = F.when(n_transitions > MOST_DOCUMENT_TRANSITIONS, "too_large")
-    lists = _review_lists(sets, patterns).withColumn("problem", F.coalesce("problem", too_large))
+    lists = review_lists(sets, patterns).withColumn("problem", F.coalesce("problem", too_large))
+    _write_rejected(lists, folder)
 
     options = lists.select(
         "set_id",
@@ -110,7 +112,7 @@ def build_documents(sets: DataFrame, patterns: DataFrame, folder: str) -> DataFr
         "alphabet",
         precompute.alias("precompute"),
     )
-    documents = automaton_documents(_accept(lists, patterns, folder), options)
+    documents = automaton_documents(used_entries(lists, patterns), options)
     files = documents.select(
         F.format_string("%d.json", "set_id").alias("file_name"), F.col("body").alias("content")
     )
@@ -128,18 +130,21 @@ def export_state_records(patterns: DataFrame, folder: str) -> DataFrame:
     return read_as(patterns.sparkSession, folder, "json", STATE_RECORD_SCHEMA)
 
 
-def _review_lists(sets: DataFrame, patterns: DataFrame) -> DataFrame:
+def review_lists(sets: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Apply :func:`~needlemill.operators.patterns.check_options` to each list, and warn."""
     described = sets.join(describe_lists(patterns, "set_id"), "set_id", "left")
     lists = checkpointed(check_options(described))
     warn_of_ignored_patterns(lists.where("warned").count())
     return lists
 
 
-def _accept(lists: DataFrame, patterns: DataFrame, folder: str) -> DataFrame:
-    """Write the rejected lists, and return the entries that the others use."""
-    has_problem = F.col("problem").isNotNull()
-    rejected = lists.where(has_problem).select("set_id", F.col("problem").alias("reason"))
-    replace_table(rejected, folder, "rejected")
-    accepted = hinted_by_size(lists.where(~has_problem).select("set_id", "is_single", "first_id"))
+def used_entries(lists: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Return the entries that the reviewed lists without a problem use."""
+    sound = lists.where(F.col("problem").isNull()).select("set_id", "is_single", "first_id")
     is_used = ~F.col("is_single") | (F.col("pattern_id") == F.col("first_id"))
-    return patterns.join(accepted, "set_id").where(is_used).drop("is_single", "first_id")
+    return patterns.join(hinted_by_size(sound), "set_id").where(is_used).select(*patterns.columns)
+
+
+def _write_rejected(lists: DataFrame, folder: str) -> None:
+    reasons = lists.select("set_id", F.col("problem").alias("reason"))
+    replace_table(reasons.where(F.col("reason").isNotNull()), folder, "rejected")

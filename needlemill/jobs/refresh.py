@@ -43,9 +43,10 @@ class PatternRegistry:
     def merge_edits(self, edits: DataFrame) -> None:
         """Apply the edits that are later than the stored ones, and set patternless ones aside."""
         unusable = edits.where(~is_filled(F.col("pattern"))).distinct()
+        stored = self.patterns.read(among=edits.select(*ENTRY_KEY).distinct())
         winners = (
             latest_edits(edits)
-            .join(self.patterns.read().drop("active"), ENTRY_KEY, "left")
+            .join(stored.drop("active"), ENTRY_KEY, "left")
             .where(_is_later(("edited_at", "edit_id"), ("last_edited_at", "last_edit_id")))
             .withColumns({"last_edit_id": F.col("edit_id"), "last_edited_at": F.col("edited_at")})
             .fillna(True, "is_new")
@@ -99,7 +100,7 @@ class ListMatches:
         self.matches.merge(
             version,
             upserts=find_matches(texts.join(lists, "set_id", "left_semi"), added, by="set_id"),
-            deletes=self.matches.read(among=hinted_by_size(removed)),
+            deletes=self.matches.read(among=removed),
         )
 
 
@@ -134,15 +135,15 @@ class FileMatches:
         newest = deliveries.groupBy("file_path").agg(
             F.max(F.struct("modified_at", "file_id")).alias("version")
         )
-        stored = self.files.read().toDF("file_path", "stored_id", "stored_at")
+        stored = self.files.read(among=newest.select("file_path"))
         current = checkpointed(
             newest.select("file_path", "version.*")
-            .join(stored, "file_path", "left")
+            .join(stored.toDF("file_path", "stored_id", "stored_at"), "file_path", "left")
             .where(_is_later(("modified_at", "file_id"), ("stored_at", "stored_id")))
         )
         changed, decoded = hinted_by_size(current), decode_files(deliveries)
         texts = decodable(decoded.join(changed, "file_id", "left_semi"), "file_path", "file_id")
-        outdated = self.matches.read(among=changed.select("file_path"))
+        outdated = self.matches.read(among=current.select("file_path"))
         found = self._search.matches(texts)
         run_together(
             deliveries.sparkSession,

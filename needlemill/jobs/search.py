@@ -10,10 +10,10 @@ from needlemill.dictionary.store import load_dictionary, save_dictionary
 from needlemill.dictionary.tables import build_dictionary
 from needlemill.operators.alphabets import with_first_violation
 from needlemill.operators.patterns import (
-    ALGORITHMS,
     MULTI_PATTERN,
     SINGLE_PATTERN,
     active_entries,
+    check_algorithm,
     warn_of_ignored_patterns,
 )
 from needlemill.operators.search import find_matches
@@ -37,8 +37,7 @@ def used_literals(
     Raises:
         ValueError: for an unknown algorithm, no pattern, an empty one or one outside the alphabet.
     """
-    if algorithm not in ALGORITHMS:
-        raise ValueError(f"Unknown algorithm {algorithm!r}; choose from {', '.join(ALGORITHMS)}")
+    check_algorithm(algorithm)
     if algorithm == SINGLE_PATTERN:
         warn_of_ignored_patterns(int(len(patterns) > 1))
         patterns = patterns[:1]

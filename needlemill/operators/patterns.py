@@ -17,6 +17,12 @@ class IgnoredPatternsWarning(UserWarning):
     """Single-pattern mode was asked for with several patterns."""
 
 
+def check_algorithm(algorithm: str) -> None:
+    """Raise ``ValueError`` for an algorithm that is not known."""
+    if algorithm not in ALGORITHMS:
+        raise ValueError(f"Unknown algorithm {algorithm!r}; choose from {', '.join(ALGORITHMS)}")
+
+
 def warn_of_ignored_patterns(n_lists: int) -> None:
     """Warn once for all the lists that are cut down to their first pattern."""
     if n_lists:

@@ -26,7 +26,7 @@ def join_pieces(pieces: DataFrame, key: str, overlap: int) -> DataFrame:
     Repeated rows count once and null text is empty. A segment's ``text`` starts with ``lead_chars``
     symbols (``overlap``, or all there are) repeated from earlier segments, however short those
     are. ``start`` is the position of that string in the whole text. ``piece_seqs`` and
-    ``piece_sizes`` describe the segment's own non-empty pieces.
+    ``piece_starts``, counted within ``text``, describe the segment's own non-empty pieces.
     """
     limits = limits_of(pieces.sparkSession)
     segments = (
@@ -55,13 +55,18 @@ def join_pieces(pieces: DataFrame, key: str, overlap: int) -> DataFrame:
         (F.col("section_start") + F.col("start")).alias("start"),
         _last(F.concat("section_lead", "lead"), overlap).alias("lead"),
     )
+    piece_starts = F.aggregate(
+        F.slice("pieces.text", 1, F.size("pieces") - 1),
+        F.array(F.length("lead")),
+        lambda starts, text: F.array_append(starts, F.element_at(starts, -1) + F.length(text)),
+    )
     return segments.join(histories.hint("shuffle_hash"), [key, "segment"]).select(
         key,
         (F.col("start") - F.length("lead")).alias("start"),
         F.length("lead").alias("lead_chars"),
         F.concat("lead", "text").alias("text"),
         F.col("pieces.seq").alias("piece_seqs"),
-        F.transform("pieces.text", F.length).alias("piece_sizes"),
+        piece_starts.alias("piece_starts"),
     )
 
 
@@ -72,7 +77,7 @@ def as_segments(texts: DataFrame) -> DataFrame:
             "start": F.lit(0).cast("long"),
             "lead_chars": F.lit(0),
             "piece_seqs": F.array(F.lit(0).cast("long")),
-            "piece_sizes": F.array(F.length("text")),
+            "piece_starts": F.array(F.lit(0)),
         }
     )
 
@@ -83,26 +88,27 @@ def find_in_segments(segments: DataFrame, search: PatternSearch) -> DataFrame:
     Returns each match once, with its ``position`` in the whole text, its ``pattern``, the
     ``end_seq`` of the piece that holds its last symbol and whether it ``crosses_pieces``.
     """
-    # Walks along the pieces until the match's end, counted from the current piece, lies within it.
-    place = F.aggregate(
-        "piece_sizes",
-        _place(F.lit(0), match_end() - F.col("lead_chars"), F.lit(False)),
-        lambda at, size: F.when(at["found"], at)
-        .when(at["end"] <= size, _place(at["index"], at["end"], F.lit(True)))
-        .otherwise(_place(at["index"] + 1, at["end"] - size, F.lit(False))),
+    end = F.col("end")
+    # A binary search for the last piece that starts before the match's end.
+    n_bits = limits_of(segments.sparkSession).segment_pieces.bit_length()
+    last_piece = F.aggregate(
+        F.lit([1 << bit for bit in reversed(range(n_bits))]),
+        F.lit(0),
+        lambda at, step: at + F.when(F.get("piece_starts", at + step) < end, step).otherwise(0),
     )
     return (
         search.matches(segments)
-        .where(match_end() > F.col("lead_chars"))
-        .withColumn("place", place)
+        .withColumn("end", match_end())
+        .where(end > F.col("lead_chars"))
+        .withColumn("piece", last_piece)
         .withColumns(
             {
                 "position": F.col("start") + F.col("position"),
-                "end_seq": F.get("piece_seqs", F.col("place.index")),
-                "crosses_pieces": F.col("place.end") < F.length("pattern"),
+                "end_seq": F.get("piece_seqs", "piece"),
+                "crosses_pieces": F.col("position") < F.get("piece_starts", "piece"),
             }
         )
-        .drop("start", "lead_chars", "piece_seqs", "piece_sizes", "place")
+        .drop("start", "end", "lead_chars", "piece_seqs", "piece_starts", "piece")
     )
 
 
@@ -130,7 +136,3 @@ def _with_history(parts: DataFrame, group: list[str], order: str, overlap: int)
 
 def _last(text: Column, n_chars: int) -> Column:
     return F.right(text, F.lit(n_chars))
-
-
-def _place(index: Column, end: Column, found: Column) -> Column:
-    return F.struct(index.alias("index"), end.alias("end"), found.alias("found"))

@@ -4,6 +4,7 @@ Matching is exact and case-sensitive. Overlapping and nested occurrences all cou
 are code points from 0. Null and empty patterns are ignored, and repeated ones count once.
 """
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -156,6 +157,18 @@ class PatternSearch:
             )
         )
 
+    def partial_counts(self, texts: DataFrame) -> DataFrame:
+        """Return ``(pattern, n_matches)`` rows that add up to each pattern's total.
+
+        Texts are not told apart, which makes this the cheapest way to count very dense matches.
+        """
+        blocks, own_chars = self._blocks(texts, 0)
+        scanned = self._scan(blocks, own_chars, scanning.POOLED_COUNTS)
+        found = scanned.where(F.col("pattern").isNotNull()).select("pattern", "n_matches")
+        if self._joined is None:
+            return found
+        return found.union(self._joined.matches(blocks, own_chars).select("pattern", F.lit(1)))
+
     def _beyond_broadcast(self, classes: list[LengthClass]) -> list[LengthClass]:
         totals = accumulate(length_class.n_chars for length_class in classes)
         return [
@@ -207,7 +220,7 @@ class PatternSearch:
 
 
 def find_matches(
-    texts: DataFrame, patterns: DataFrame | list[str], by: str | None = None
+    texts: DataFrame, patterns: DataFrame | Sequence[str], by: str | None = None
 ) -> DataFrame:
     """Search once for a pattern table or a list of literals; see :class:`PatternSearch`.
 

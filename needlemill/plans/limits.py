@@ -24,7 +24,7 @@ class Limits:
     """
 
     broadcast_chars: int = 2_000_000
-    broadcast_bytes: int = 64 * 1024 * 1024
+    broadcast_bytes: int = 32 * 1024 * 1024
     list_chars: int = 16_384
     block_chars: int = 4_096
     bucket_chars: int = 262_144

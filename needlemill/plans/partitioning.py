@@ -6,22 +6,20 @@ from pyspark.sql import functions as F
 from needlemill.plans.limits import limits_of
 from needlemill.plans.storage import checkpointed
 
-MIN_TASK_BYTES = 256 * 1024
+TINY_INPUT_BYTES = 96 * 1024
 FULL_TASK_BYTES = 32 * 1024 * 1024
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to the idle cores before expensive per-row work.
 
-    An input whose files already keep every core busy is returned as it is, without a shuffle.
+    An input that already keeps every core busy is returned as it is, without a shuffle.
     """
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = _largest_source_bytes(rows)
-    if size < 2 * MIN_TASK_BYTES or size >= cores * FULL_TASK_BYTES:
-        return rows
-    return rows.repartition(min(cores, size // MIN_TASK_BYTES))
+    is_small = TINY_INPUT_BYTES < _largest_source_bytes(rows) < cores * FULL_TASK_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def bucket_of(value: Column, width: int) -> Column:
@@ -55,5 +53,12 @@ def count_up_to(rows: DataFrame, last: str, name: str) -> DataFrame:
 def _largest_source_bytes(rows: DataFrame) -> int:
     """The size that Spark reports for the largest table behind a DataFrame; no job is run."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
-    return max(int(str(size)) for size in sizes)
+    return max(_source_bytes(sources.apply(index)) for index in range(sources.size()))
+
+
+def _source_bytes(source) -> int:
+    size = int(str(source.computeStats().sizeInBytes()))
+    if source.nodeName() != "LogicalRDD":
+        return size
+    # A checkpoint inherits its plan's estimate, which a join inflates; its partitions do not lie.
+    return min(size, source.rdd().getNumPartitions() * FULL_TASK_BYTES)

@@ -1,5 +1,6 @@
 """The cluster's shared folder: reliable checkpoints, work folders and path checks."""
 
+import re
 import tempfile
 import uuid
 
@@ -42,6 +43,11 @@ def absolute_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which ``pyarrow.fs`` finds a path, on any machine."""
+    return re.sub(r"^s3[an]:", "s3:", absolute_uri(spark, path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     file_system, location = _resolve(spark, path)

@@ -10,9 +10,9 @@ from needlemill.jobs.refresh import FileMatches, ListMatches, PatternRegistry
 from needlemill.operators.patterns import SINGLE_PATTERN, active_entries, apply_edits
 from needlemill.plans.storage import work_folder
 from needlemill.queries import inputs
-from needlemill.requests.literal import answer_literal_requests
-from needlemill.requests.options import check_requests
-from needlemill.requests.queue import run_requests
+from needlemill.request_jobs.literal import answer_literal_requests
+from needlemill.request_jobs.options import check_requests
+from needlemill.request_jobs.queue import run_requests
 from needlemill.sources.feeds import in_batches
 from needlemill.sources.tables import read_table
 from needlemill.sources.text_files import decode_files

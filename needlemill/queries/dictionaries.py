@@ -1,10 +1,10 @@
 """Queries on the pattern lists themselves: validation, alphabets and dictionary tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.dictionary import links
-from needlemill.dictionary.states import breadth_first_edges, trie_states
+from needlemill.dictionary.states import breadth_first_edges, children, trie_states
 from needlemill.dictionary.store import extend_dictionary, save_dictionary
 from needlemill.dictionary.tables import build_dictionary, list_alphabets
 from needlemill.jobs import build
@@ -48,7 +48,7 @@ def pattern_alphabet_violations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def dictionary_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states of each list's dictionary, with acceptance, pattern count and branching."""
-    states = _states(spark, data_dir)
+    states = _states(spark, data_dir, F.count("*").alias("n_patterns"), children())
     return states.withColumn("n_children", F.length("children").cast("long")).drop("children")
 
 
@@ -71,7 +71,7 @@ def dictionary_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full transition table of each dictionary: the next state for every state and symbol."""
     sets, patterns = _lists(spark, data_dir)
     allowed = lookup_table(list_alphabets(patterns, sets.select("set_id", "alphabet")))
-    linked = links.link_states(_states(spark, data_dir), with_moves=True)
+    linked = links.link_states(_states(spark, data_dir, children()))
     return links.complete_transitions(linked, allowed)
 
 
@@ -124,5 +124,5 @@ def _lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "pattern_sets"), read_table(spark, data_dir, "patterns")
 
 
-def _states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trie_states(active_entries(read_table(spark, data_dir, "patterns")))
+def _states(spark: SparkSession, data_dir: str, *aggregates: Column) -> DataFrame:
+    return trie_states(active_entries(read_table(spark, data_dir, "patterns")), *aggregates)

@@ -121,8 +121,8 @@ def approx_origins_per_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered patterns that cause at least 0.05% of all matches, counted to within 0.01%."""
     search = PatternSearch(read_table(spark, data_dir, "patterns"))
-    tallies = search.block_tallies(inputs.texts(spark, data_dir))
-    return approximate.frequent_patterns(tallies, FREQUENT_SHARE, FREQUENT_ERROR)
+    counts = search.partial_counts(inputs.texts(spark, data_dir))
+    return approximate.frequent_patterns(counts, FREQUENT_SHARE, FREQUENT_ERROR)
 
 
 def approx_match_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

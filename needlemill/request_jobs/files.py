@@ -8,7 +8,7 @@ from needlemill.operators.search import PatternSearch
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import hinted_by_size, lookup_table
 from needlemill.plans.storage import checkpointed
-from needlemill.requests.matching import (
+from needlemill.request_jobs.matching import (
     file_segments,
     literal_segments,
     match_requests,

@@ -16,8 +16,8 @@ from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import lookup_table
 from needlemill.plans.limits import limits_of
 from needlemill.plans.storage import checkpointed
-from needlemill.requests.matching import file_segments, literal_segments, match_requests, source_key
-from needlemill.requests.options import check_requests
+from needlemill.request_jobs.matching import file_segments, literal_segments, match_requests, source_key
+from needlemill.request_jobs.options import check_requests
 from needlemill.sinks.files import require_unused, write_files
 from needlemill.sinks.reports import error_files, report_files, report_name
 from needlemill.sinks.tables import store_table
@@ -38,7 +38,7 @@ def run_requests(
 
     Also writes the tables ``matches`` and ``outcomes``. A request's status is the first to apply:
 
-    * ``invalid_<error>``: see :func:`~needlemill.requests.options.check_requests`
+    * ``invalid_<error>``: see :func:`~needlemill.request_jobs.options.check_requests`
     * ``unreadable_patterns``: its pattern file or automaton is unknown or cannot be read
     * ``no_patterns``, ``empty_pattern``, ``foreign_pattern_symbol``
     * ``missing_text``, ``undecodable_text``, ``foreign_text_symbol``

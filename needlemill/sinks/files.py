@@ -5,7 +5,6 @@ rename them one by one when the job commits.
 """
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -14,7 +13,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needlemill.plans.storage import absolute_uri, child_names
+from needlemill.plans.storage import arrow_uri, child_names
 
 
 def require_unused(spark: SparkSession, folder: str) -> None:
@@ -29,7 +28,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     A file appears under its name only when it is complete, and a retried task writes the same
     bytes again, so neither a lost executor nor a watching stream ever meets half a file.
     """
-    uri = re.sub(r"^s3[an]:", "s3:", absolute_uri(files.sparkSession, folder))
+    uri = arrow_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)

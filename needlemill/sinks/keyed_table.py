@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.storage import child_names, is_committed
 from needlemill.sinks.tables import no_rows, replace_table
 
@@ -52,7 +53,7 @@ class KeyedTable:
         rows = reduce(DataFrame.unionByName, parts)
         columns = [name for name in rows.columns if name not in ("is_deleted", "version")]
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+            rows = rows.join(hinted_by_size(among), among.columns, "left_semi")
         if changes[0] != changes[-1] and snapshot != changes[-1]:
             values = [name for name in columns if name not in self.keys]
             newest = F.max(F.struct("version", ~F.col("is_deleted"), "is_deleted", *values))

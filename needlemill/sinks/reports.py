@@ -4,10 +4,10 @@ A report with more than ``group_rows`` matches continues in further files, so th
 all of it. ``17.csv.from500001`` continues ``17.csv`` with the 500,001st match.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needlemill.functions.strings import csv_field
+from needlemill.functions.strings import csv_field, fill
 from needlemill.operators.positions import number_matches
 from needlemill.plans.limits import limits_of
 from needlemill.plans.partitioning import bucket_of
@@ -17,9 +17,10 @@ from needlemill.sources.folders import name_within, read_filled_files
 REPORT_FORMATS = ("text", "csv")
 
 # The wording of the reports.
-MATCH_LINE = "Pattern '%s' found at position %d\n"
-TOTAL_LINES = "\nTotal matches found: %d\n"
+MATCH_LINE = "Pattern '{}' found at position {}\n"
+TOTAL_LINES = "\nTotal matches found: {}\n"
 CSV_HEADER = "position,pattern\n"
+CSV_RECORD = "{},{}\n"
 
 _CONTINUATION = r"\.from(\d+)\z"
 _AFTER_ALL_MATCHES = 2**62
@@ -45,9 +46,9 @@ def report_files(reports: DataFrame, matches: DataFrame) -> DataFrame:
 
     is_csv, number, pattern = F.col("report").endswith(".csv"), F.col("match_no"), F.col("pattern")
     line = (
-        F.when(pattern == "", F.when(is_csv, "").otherwise(F.format_string(TOTAL_LINES, number - 1)))
-        .when(is_csv, F.format_string("%d,%s\n", "position", csv_field(pattern)))
-        .otherwise(F.format_string(MATCH_LINE, pattern, "position"))
+        F.when(pattern == "", F.when(is_csv, "").otherwise(fill(TOTAL_LINES, number - 1)))
+        .when(is_csv, fill(CSV_RECORD, F.col("position"), csv_field(pattern)))
+        .otherwise(fill(MATCH_LINE, pattern, F.col("position")))
     )
     per_file = limits_of(matches.sparkSession).group_rows
     first_no = F.col("first_no")
@@ -84,17 +85,23 @@ def read_text_reports(spark: SparkSession, folder: str) -> DataFrame:
 def read_csv_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Return ``(report, row_no, position, pattern)`` for a folder of CSV reports, in file order."""
     reader = spark.read.schema("position bigint, pattern string").options(**FORMAT_OPTIONS["csv"])
+    # Most reports are tiny, and the parser's default buffers would cost more than their content.
+    reader = reader.options(inputBufferSize=16_384, maxColumns=8)
     records = reader.options(mode="FAILFAST", recursiveFileLookup=True).csv(folder)
     # A multi-line CSV file is never split, so its records get rising ids.
-    in_file = Window.partitionBy("file_name").orderBy("record_id")
-    located = records.withColumns(
-        {
-            "file_name": name_within(spark, folder, F.col("_metadata.file_path")),
-            "record_id": F.monotonically_increasing_id(),
-        }
+    record = F.struct(F.monotonically_increasing_id().alias("id"), "position", "pattern")
+    files = (
+        records.select(F.col("_metadata.file_path").alias("uri"), record.alias("record"))
+        .groupBy("uri")
+        .agg(F.sort_array(F.collect_list("record")).alias("records"))
+        .withColumn("file_name", name_within(spark, folder, F.col("uri")))
+    )
+    row_no = F.col("first_no") + F.col("index")
+    return (
+        _with_report(files)
+        .select("*", F.posexplode("records").alias("index", "record"))
+        .select("report", row_no.alias("row_no"), "record.position", "record.pattern")
     )
-    row_no = F.col("first_no") + F.row_number().over(in_file) - 1
-    return _with_report(located).select("report", row_no.alias("row_no"), "position", "pattern")
 
 
 def _with_report(files: DataFrame) -> DataFrame:

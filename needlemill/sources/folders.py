@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from needlemill.plans.storage import absolute_uri
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_folder(spark: SparkSession, folder: str, expected: DataFrame | None = None) -> DataFrame:
@@ -43,8 +44,16 @@ def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader that takes every new file; by default, Spark skips those modified a week earlier."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    """A reader for folders into which many files are dropped.
+
+    By default, Spark skips a new file that was modified a week before the others, and looks a
+    batch's files up with one task each. The second is a session setting, hence the copied session.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    reader = session.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -141,7 +141,7 @@ def _advance(
     pipes = checkpointed(touched.join(earlier, "stream_id", "left").fillna(0, "first_unread"))
     starts = hinted_by_size(pipes.select("stream_id", first_unread))
 
-    held = waiting.read(before=batch_id, among=starts.select("stream_id"))
+    held = waiting.read(before=batch_id, among=pipes.select("stream_id"))
     unread = checkpointed(
         batch.withColumn("was_waiting", F.lit(False))
         .join(starts, "stream_id")

@@ -112,7 +112,7 @@ def start_bursts(
             )
             .drop("cell")
         )
-        stored = table.read(before=batch_id, among=cells.select("origin").distinct())
+        stored = table.read(before=batch_id, among=cells.select("origin"))
         intervals = (
             cells.withColumn("n_new", F.lit(1))
             .unionByName(stored.withColumn("n_new", F.lit(0)))
@@ -131,13 +131,12 @@ def start_bursts(
 def _accumulate(
     table: KeyedTable, batch_id: int, additions: DataFrame, **combiners: Callable[[str], Column]
 ) -> None:
-    """Fold a batch's rows into the stored ones, and write back only the keys that it touches."""
-    stored = table.read(before=batch_id)
-    rows = additions.select(*stored.columns, F.lit(True).alias("is_touched")).unionByName(
-        stored.withColumn("is_touched", F.lit(False))
-    )
-    totals = rows.groupBy(*table.keys).agg(
-        F.bool_or("is_touched").alias("is_touched"),
-        *(combine(name).alias(name) for name, combine in combiners.items()),
-    )
-    table.merge(batch_id, totals.where("is_touched"))
+    """Fold a batch's rows into the stored ones; only the keys that it touches are shuffled."""
+
+    def combined(rows: DataFrame) -> DataFrame:
+        values = (combine(name).alias(name) for name, combine in combiners.items())
+        return rows.groupBy(*table.keys).agg(*values)
+
+    additions = checkpointed(combined(additions))
+    stored = table.read(before=batch_id, among=additions.select(*table.keys))
+    table.merge(batch_id, combined(additions.unionByName(stored)))

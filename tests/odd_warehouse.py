@@ -67,11 +67,11 @@ UNUSUAL_BODIES = [
 ]
 
 
-def write_table(folder, name, rows):
+def write_table(path, name, rows):
     columns = (column.split() for column in SCHEMAS[name].split(", "))
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{name}.parquet")
+    pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
 def write_warehouse(folder, seed=1):
@@ -79,7 +79,7 @@ def write_warehouse(folder, seed=1):
     for name in SCHEMAS:
         table = list(getattr(rows, name)())
         rows.shuffle(table)
-        write_table(folder, name, table)
+        write_table(f"{folder}/{name}.parquet", name, table)
 
 
 class OddRows(random.Random):

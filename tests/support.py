@@ -1,10 +1,11 @@
 """Helpers that many tests share."""
 
-import inspect
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from needlemill.plans.limits import SETTING_PREFIX
+from tests.brute_force import automata, commands, dictionaries, folders, matches, statistics, streams
 
 # So low that a handful of rows takes the paths that are meant for terabytes.
 TINY_LIMITS = {
@@ -62,17 +63,34 @@ def assert_rows(actual, expected):
     assert len(actual) == len(expected), (actual[len(expected) :][:3], expected[len(actual) :][:3])
 
 
-def queries_of(module):
-    """The public functions that a module defines itself."""
-    return [
-        function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+def assert_like_brute_force(rows, name, house):
+    for module in (matches, statistics, dictionaries, automata, commands, folders, streams):
+        if hasattr(module, f"verify_{name}"):
+            return getattr(module, f"verify_{name}")(house, rows)
+        if hasattr(module, name):
+            return assert_rows(rows, getattr(module, name)(house))
+    raise LookupError(f"{name} has no brute-force version")
+
+
+@contextmanager
+def running(request, queries, spark, house):
+    """Run the selected tests' queries side by side, and give each one's rows as a future."""
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
     ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    try:
+        yield {
+            name: pool.submit(lambda query: rows_of(query(spark, house.data_dir)), queries[name])
+            for name in dict.fromkeys(selected)
+        }
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
-def assert_like_brute_force(rows, name, brute_force, house):
-    if verify := getattr(brute_force, f"verify_{name}", None):
-        verify(house, rows)
-    else:
-        assert_rows(rows, getattr(brute_force, name)(house))
+def final_plan(frame):
+    """Run a DataFrame and return the physical plan that it ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
