@@ -8,6 +8,7 @@ from needlemill.dictionary.store import extend_dictionary, load_dictionary, save
 from needlemill.dictionary.tables import Dictionary, build_dictionary
 from needlemill.operators.pieces import find_in_pieces
 from needlemill.operators.search import PatternSearch, find_literal, find_matches
+from needlemill.sinks.tables import read_stored
 
 # The few functions that run in Python workers travel with their tasks, so that executors need no
 # installed copy of this package.
@@ -22,5 +23,6 @@ __all__ = [
     "find_literal",
     "find_matches",
     "load_dictionary",
+    "read_stored",
     "save_dictionary",
 ]

@@ -128,12 +128,10 @@ def candidate_texts(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     classes = length_classes(patterns)
     if not classes:
         return texts.select(*carried).where(F.lit(False))
-    overlap = classes[-1].longest - 1
-    own_chars = max(limits_of(texts.sparkSession).block_chars, 2 * overlap)
-    stretches = AnchorIndex(patterns, [], classes).candidates(
-        split_blocks(texts, own_chars, overlap), own_chars
-    )
-    fingerprints = patterns.select(F.xxhash64(fixed_width(F.col("pattern"))).alias("fingerprint"))
+    size = limits_of(texts.sparkSession).short_block_chars
+    blocks = split_blocks(texts, size, lead=classes[-1].longest - 1)
+    stretches = AnchorIndex(patterns, [], classes).candidates(blocks)
+    fingerprints = patterns.select(F.xxhash64(fixed_width("pattern")).alias("fingerprint"))
     return (
         stretches.select(*carried, F.xxhash64("symbols").alias("fingerprint"))
         .join(hinted_by_size(fingerprints), "fingerprint", "left_semi")

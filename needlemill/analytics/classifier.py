@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import hinted_by_size
-from needlemill.sinks.tables import read_stored, replace_table
+from needlemill.sinks.tables import read_stored, store_table
 
 LOGARITHM = "decimal(16,13)"
 CLASSES_SCHEMA = f"label string, log_size {LOGARITHM}, log_total {LOGARITHM}"
@@ -55,8 +55,8 @@ class MatchClassifier:
         """Write the model's tables, replacing those of an earlier model."""
         run_together(
             self.classes.sparkSession,
-            lambda: replace_table(self.classes, folder, "classes"),
-            lambda: replace_table(self.weights, folder, "weights"),
+            lambda: store_table(self.classes, folder, "classes"),
+            lambda: store_table(self.weights, folder, "weights"),
         )
 
     @classmethod

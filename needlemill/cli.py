@@ -11,7 +11,7 @@ from needlemill.jobs.single import PatternList, load_entries
 from needlemill.operators.patterns import ALGORITHMS, MULTI_PATTERN
 from needlemill.queries.catalog import QUERIES
 from needlemill.session import session_builder
-from needlemill.sinks.files import require_unused, write_files
+from needlemill.sinks.files import store_files
 from needlemill.sinks.formats import FORMAT_OPTIONS, write_as
 from needlemill.sinks.reports import CSV_HEADER, REPORT_FORMATS
 from needlemill.sources.large_files import read_file_pieces, spool
@@ -26,28 +26,30 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         arguments.run(spark or session_builder().getOrCreate(), arguments)
     except INPUT_ERRORS as error:
-        print(f"needlemill: {error}", file=sys.stderr)
+        _tell(f"needlemill: {error}")
         return 1
     return 0
 
 
+def _tell(message: str) -> None:
+    print(message, file=sys.stderr)
+
+
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _pattern_list(spark, arguments).save(arguments.output, arguments.json)
+    _tell(f"Wrote {_pattern_list(spark, arguments).save(arguments.output, arguments.json)}")
 
 
 def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    if arguments.output:
-        require_unused(spark, arguments.output)
     patterns = _pattern_list(spark, arguments)
     if arguments.save:
-        patterns.save(arguments.save, arguments.json)
+        _tell(f"Wrote {patterns.save(arguments.save, arguments.json)}")
     if arguments.text is not None:
         pieces = texts_from_values(spark, [arguments.text]).toDF("seq", "text")
     else:
         pieces = read_file_pieces(spark, arguments.file or spool(spark, sys.stdin.buffer))
     files = patterns.report(pieces, arguments.output_format, arguments.strict)
     if arguments.output:
-        write_files(files, arguments.output)
+        _tell(f"Wrote {store_files(files, arguments.output, 'reports')}")
         return
     for part in files.sort("first_no").toLocalIterator():
         content = part["content"]
@@ -57,7 +59,7 @@ def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result = QUERIES[arguments.name](spark, arguments.data_dir)
     if arguments.output:
-        write_as(result, arguments.output, arguments.output_format)
+        _tell(f"Wrote {write_as(result, arguments.output, arguments.output_format)}")
     else:
         result.show()
 
@@ -71,7 +73,7 @@ def _pattern_list(spark: SparkSession, arguments: argparse.Namespace) -> Pattern
         automaton_file=arguments.automaton,
     )
     if arguments.patterns_file:
-        print(f"{arguments.patterns_file}: {entries.count()} patterns", file=sys.stderr)
+        _tell(f"{arguments.patterns_file}: {entries.count()} patterns")
     was_saved = arguments.dictionary or arguments.automaton
     algorithm = MULTI_PATTERN if was_saved else arguments.algorithm
     return PatternList(entries, algorithm, arguments.alphabet, arguments.precompute)
@@ -93,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--strict", action="store_true", help="allow only the patterns' symbols")
     search.add_argument("--save", metavar="FOLDER", help="also save the automaton, as build does")
     search.add_argument("--output-format", choices=REPORT_FORMATS, default="text")
-    search.add_argument("-o", "--output", metavar="FOLDER", help="new or empty (default: stdout)")
+    search.add_argument("-o", "--output", metavar="FOLDER", help="default: stdout")
     search.set_defaults(run=_search)
 
     query = commands.add_parser("query", help="run a ready-made query on a warehouse")

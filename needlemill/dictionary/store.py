@@ -1,10 +1,11 @@
-"""Dictionaries on disk: ``<folder>/<table>/revision=<n>``, in Parquet.
+"""Dictionaries on disk: ``<folder>/tables/v<n>/<table>``, in Parquet.
 
-Revision 0 is a full build. A later revision holds only the lists that were edited, and supersedes
-their earlier rows once its ``lists`` table, which is written last, is complete.
+An extension adds ``revisions/v<m>/<table>`` to the current build. It holds only the lists that were
+edited, and supersedes their earlier rows. A build or revision counts once its ``lists`` table,
+which is written last, is complete.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,15 @@ from needlemill.dictionary.tables import TABLE_SCHEMAS, Dictionary, build_dictio
 from needlemill.operators.patterns import apply_edits, latest_edits
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import lookup_table
-from needlemill.plans.storage import is_committed
-from needlemill.sinks.tables import replace_table
+from needlemill.sinks.versions import MARKER, complete_versions, current_version, new_version
 
+LAST_TABLE = "lists"
+_COMPLETE = f"{LAST_TABLE}/{MARKER}"
 
-def save_dictionary(dictionary: Dictionary, folder: str) -> None:
-    """Write all tables, replacing an earlier dictionary in the folder with all its revisions."""
-
-    def write(table: str) -> None:
-        rows = getattr(dictionary, table).withColumn("revision", F.lit(0))
-        replace_table(rows, folder, table, partition_by=["revision"])
 
-    run_together(dictionary.lists.sparkSession, *(partial(write, table) for table in TABLE_SCHEMAS))
+def save_dictionary(dictionary: Dictionary, folder: str) -> None:
+    """Write all tables; they replace an earlier dictionary in the folder, and its revisions."""
+    _write_version(dictionary, f"{folder}/tables")
 
 
 def load_dictionary(spark: SparkSession, folder: str) -> Dictionary:
@@ -33,20 +31,27 @@ def load_dictionary(spark: SparkSession, folder: str) -> Dictionary:
     Raises:
         FileNotFoundError: if the folder holds no completely written dictionary.
     """
-    for table in TABLE_SCHEMAS:
-        if not is_committed(spark, f"{folder}/{table}"):
-            raise FileNotFoundError(f"No complete dictionary in {folder}: {table} is missing")
-    latest = _latest_revision(spark, folder)
-    tables = _read_revisions(spark, folder, 0, latest)
-    if latest:
-        revised = tables["lists"].where(F.col("revision") > 0).groupBy("set_id")
-        current = lookup_table(revised.agg(F.max("revision").alias("current")))
-        is_current = F.col("revision") == F.coalesce("current", F.lit(0))
-        tables = {
-            name: rows.join(current, "set_id", "left").where(is_current).drop("current")
-            for name, rows in tables.items()
-        }
-    return _as_dictionary(tables)
+    build = current_version(spark, f"{folder}/tables", _COMPLETE)
+    paths = [build, *complete_versions(spark, f"{build}/revisions", _COMPLETE)]
+    layers = [_read_version(spark, path) for path in paths]
+    if len(layers) == 1:
+        return layers[0]
+
+    def all_rows(table: str) -> DataFrame:
+        numbered = (
+            getattr(layer, table).withColumn("layer", F.lit(number))
+            for number, layer in enumerate(layers)
+        )
+        return reduce(DataFrame.union, numbered)
+
+    revised = all_rows("lists").where(F.col("layer") > 0)
+    newest = lookup_table(revised.groupBy("set_id").agg(F.max("layer").alias("newest")))
+
+    def current_rows(table: str) -> DataFrame:
+        rows = all_rows(table).join(newest, "set_id", "left")
+        return rows.where(F.col("layer") == F.coalesce("newest", F.lit(0))).drop("layer", "newest")
+
+    return Dictionary(**{table: current_rows(table) for table in TABLE_SCHEMAS})
 
 
 def extend_dictionary(folder: str, edits: DataFrame) -> DataFrame:
@@ -60,34 +65,30 @@ def extend_dictionary(folder: str, edits: DataFrame) -> DataFrame:
     changes = latest_edits(edits).join(saved.patterns, ["set_id", "pattern", "active"], "left_anti")
     edited = lookup_table(changes.select("set_id").distinct())
     entries = apply_edits(
-        saved.patterns.join(edited, "set_id", "left_semi"), edits.join(edited, "set_id", "left_semi")
+        saved.patterns.join(edited, "set_id", "left_semi"),
+        edits.join(edited, "set_id", "left_semi"),
     )
+    build = current_version(spark, f"{folder}/tables", _COMPLETE)
     rebuilt = build_dictionary(entries, saved.lists, precompute=False)
+    revision = _write_version(rebuilt, f"{build}/revisions")
+    return changed_states(saved, _read_version(spark, revision))
 
-    revision = _latest_revision(spark, folder) + 1
-
-    def write(table: str) -> None:
-        replace_table(getattr(rebuilt, table), folder, f"{table}/revision={revision}")
 
-    run_together(spark, *(partial(write, table) for table in TABLE_SCHEMAS if table != "lists"))
-    write("lists")
-    return changed_states(saved, _as_dictionary(_read_revisions(spark, folder, revision, revision)))
+def _write_version(dictionary: Dictionary, folder: str) -> str:
+    spark = dictionary.lists.sparkSession
+    path = new_version(spark, folder)
 
+    def write(table: str) -> None:
+        getattr(dictionary, table).write.parquet(f"{path}/{table}")
 
-def _latest_revision(spark: SparkSession, folder: str) -> int:
-    revision = 0
-    while is_committed(spark, f"{folder}/lists/revision={revision + 1}"):
-        revision += 1
-    return revision
+    run_together(spark, *(partial(write, table) for table in TABLE_SCHEMAS if table != LAST_TABLE))
+    write(LAST_TABLE)
+    return path
 
 
-def _read_revisions(spark: SparkSession, folder: str, first: int, last: int) -> dict[str, DataFrame]:
-    wanted = F.col("revision").between(first, last)
-    return {
-        name: spark.read.schema(f"{schema}, revision int").parquet(f"{folder}/{name}").where(wanted)
-        for name, schema in TABLE_SCHEMAS.items()
+def _read_version(spark: SparkSession, path: str) -> Dictionary:
+    tables = {
+        table: spark.read.schema(schema).parquet(f"{path}/{table}")
+        for table, schema in TABLE_SCHEMAS.items()
     }
-
-
-def _as_dictionary(tables: dict[str, DataFrame]) -> Dictionary:
-    return Dictionary(**{name: rows.drop("revision") for name, rows in tables.items()})
+    return Dictionary(**tables)

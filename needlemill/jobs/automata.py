@@ -10,7 +10,7 @@ from needlemill.automata.calls import ADDED, EDGE_KEY, STATE_KEY, judge_marks, j
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.storage import checkpointed
 from needlemill.sinks.keyed_table import KeyedTable
-from needlemill.sinks.tables import replace_table, store_table
+from needlemill.sinks.tables import store_table
 from needlemill.sources.automaton_files import read_automaton_folder
 
 
@@ -49,15 +49,15 @@ def add_transitions(calls: DataFrame, automata: DataFrame, folder: str) -> DataF
     spark = calls.sparkSession
     automata = checkpointed(automata.select("automaton_id", "highest_state", "alphabet", "edges"))
     stored = transition_table(spark, folder)
-    stored.merge(0, tables.edge_table(automata))
+    stored.merge(tables.edge_table(automata), number=0)
     judged = checkpointed(judge_new_edges(calls, automata, stored.read()))
     is_added = F.col("result") == ADDED
     added = judged.where(is_added).withColumnRenamed("stored_kind", "kind")
     refused = judged.where(~is_added).drop("stored_kind").withColumnRenamed("result", "reason")
     run_together(
         spark,
-        partial(stored.merge, stored.next_version(), added),
-        partial(replace_table, refused, folder, "refused"),
+        partial(stored.merge, added),
+        partial(store_table, refused, folder, "refused"),
     )
     return judged.select("call_id", "result", "stored_kind")
 
@@ -82,8 +82,8 @@ def update_marks(calls: DataFrame, automata: DataFrame, folder: str) -> DataFram
     is_valid = F.col("reason").isNull()
     run_together(
         spark,
-        partial(stored.merge, 0, saved),
-        partial(replace_table, judged.where(~is_valid), folder, "refused"),
+        partial(stored.merge, saved, number=0),
+        partial(store_table, judged.where(~is_valid), folder, "refused"),
     )
 
     last_calls = (
@@ -97,5 +97,5 @@ def update_marks(calls: DataFrame, automata: DataFrame, folder: str) -> DataFram
     known = stored.read().drop("accepting").withColumnRenamed("last_call_id", "applied")
     is_news = F.col("applied").isNull() | (F.col("last_call_id") > F.col("applied"))
     changes = last_calls.join(known, STATE_KEY, "left").where(is_news).fillna(False)
-    stored.merge(stored.next_version(), changes)
+    stored.merge(changes)
     return stored.read()

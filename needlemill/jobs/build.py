@@ -16,9 +16,9 @@ from needlemill.operators.patterns import (
 )
 from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.storage import checkpointed
-from needlemill.sinks.files import require_unused, write_files
+from needlemill.sinks.files import store_files
 from needlemill.sinks.formats import read_as, write_as
-from needlemill.sinks.tables import replace_table, store_table
+from needlemill.sinks.tables import store_table
 from needlemill.sources.folders import file_id
 from needlemill.sources.pattern_files import file_patterns, load_report
 from needlemill.sources.text_files import OK, load_text_folder
@@ -91,14 +91,13 @@ def build_from_folder(
 
 
 def build_documents(sets: DataFrame, patterns: DataFrame, folder: str) -> DataFrame:
-    """Like :func:`build_from_lists`, but save each list as ``<folder>/automata/<set_id>.json``.
+    """Like :func:`build_from_lists`, but save ``<set_id>.json`` files in ``<folder>/automata``.
 
     A list that could need more than ``MOST_DOCUMENT_TRANSITIONS`` is rejected as too_large.
 
     Returns:
         One row per list with its ``status`` and the number of entries it ignores, ``n_ignored``.
     """
-    require_unused(sets.sparkSession, f"{folder}/automata")
     is_single, precompute = F.col("is_single"), F.coalesce("precompute", F.lit(True))
     n_chars = F.when(is_single, F.length("first_pattern")).otherwise(F.col("n_chars"))
     n_transitions = n_chars * F.when(precompute, F.length("allowed")).otherwise(1)
@@ -116,7 +115,7 @@ def build_documents(sets: DataFrame, patterns: DataFrame, folder: str) -> DataFr
     files = documents.select(
         F.format_string("%d.json", "set_id").alias("file_name"), F.col("body").alias("content")
     )
-    write_files(files, f"{folder}/automata")
+    store_files(files, folder, "automata")
     return lists.select(
         "set_id",
         F.coalesce("problem", F.lit(BUILT)).alias("status"),
@@ -147,4 +146,4 @@ def used_entries(lists: DataFrame, patterns: DataFrame) -> DataFrame:
 
 def _write_rejected(lists: DataFrame, folder: str) -> None:
     reasons = lists.select("set_id", F.col("problem").alias("reason"))
-    replace_table(reasons.where(F.col("reason").isNotNull()), folder, "rejected")
+    store_table(reasons.where(F.col("reason").isNotNull()), folder, "rejected")

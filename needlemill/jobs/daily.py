@@ -1,6 +1,7 @@
 """Search a corpus by day of arrival, so that a stopped run can be resumed."""
 
 from datetime import date
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.storage import checkpointed
 from needlemill.sinks.keyed_table import KeyedTable
-from needlemill.sinks.tables import read_stored
+from needlemill.sinks.tables import no_rows, read_stored
+from needlemill.sinks.versions import new_version
 
 
 class DailySearch:
-    """Writes ``<folder>/matches/day=<date>``, and records a day only after its matches are stored.
+    """Works in steps of some days, and records a step's days only after storing their matches.
 
-    A day that was half written when a run stopped is not on record, so the next run replaces it.
+    Each step stores ``<folder>/matches/<step>``, divided by day. A step that was half written when
+    a run stopped is not on record, so the next run's first step replaces it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -45,14 +48,17 @@ class DailySearch:
         steps = list(batched(calendar, days_per_step))[:max_steps]
         for step in steps:
             self._search_days(texts, search, step)
-            record = pending.where(F.col("day").isin(*step))
-            self.finished.merge(self.finished.next_version(), record)
+            self.finished.merge(pending.where(F.col("day").isin(*step)))
         return [day for step in steps for day in step]
 
     def matches(self) -> DataFrame:
-        """Return the stored matches, including any of a day that is not finished."""
+        """Return the matches of the finished days."""
         schema = "doc_id bigint, position int, pattern string, day date"
-        return read_stored(self._spark, self._folder, "matches", schema)
+        steps = (
+            read_stored(self._spark, self._folder, f"matches/{step}", schema)
+            for step in range(self.finished.next_number())
+        )
+        return reduce(DataFrame.union, steps, no_rows(self._spark, schema))
 
     def summary(self) -> DataFrame:
         """Return ``(day, n_texts, n_texts_matched, n_matches, position_sum)`` per finished day."""
@@ -73,5 +79,5 @@ class DailySearch:
         after = F.date_add(F.lit(days[-1]), 1).cast("timestamp_ntz")
         in_range = (F.col("received_at") >= first) & (F.col("received_at") < after)
         due = texts.where(in_range & F.col("day").isin(*days)).select("doc_id", "day", "text")
-        writer = search.matches(due).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy("day").parquet(f"{self._folder}/matches")
+        path = new_version(self._spark, f"{self._folder}/matches/{self.finished.next_number()}")
+        search.matches(due).write.partitionBy("day").parquet(path)

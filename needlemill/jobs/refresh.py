@@ -38,7 +38,7 @@ class PatternRegistry:
 
     def start(self, patterns: DataFrame) -> None:
         """Store the distinct usable patterns as active, unless the table was started before."""
-        self.patterns.merge(0, active_entries(patterns).withColumn("is_new", F.lit(False)))
+        self.patterns.merge(active_entries(patterns).withColumn("is_new", F.lit(False)), number=0)
 
     def merge_edits(self, edits: DataFrame) -> None:
         """Apply the edits that are later than the stored ones, and set patternless ones aside."""
@@ -53,8 +53,8 @@ class PatternRegistry:
         )
         run_together(
             edits.sparkSession,
-            partial(self.quarantine.merge, self.quarantine.next_version(), unusable),
-            partial(self.patterns.merge, self.patterns.next_version(), winners),
+            partial(self.quarantine.merge, unusable),
+            partial(self.patterns.merge, winners),
         )
 
 
@@ -78,27 +78,25 @@ class ListMatches:
         Only new patterns are searched for, and only in the texts of their lists. Returns the
         difference as ``(doc_id, position, pattern, change)``, with added or removed.
         """
-        version = self.searched.next_version()
+        number = self.searched.next_number()
         wanted, searched = distinct_patterns(patterns, "set_id"), self.searched.read()
         self.searched.merge(
-            version,
             upserts=wanted.join(searched, ENTRY_KEY, "left_anti"),
             deletes=searched.join(wanted, ENTRY_KEY, "left_anti"),
         )
-        for pending in range(self.matches.next_version(), version + 1):
+        for pending in range(self.matches.next_number(), number + 1):
             self._follow(texts, pending)
         change = F.when(F.col("is_deleted"), "removed").otherwise("added")
-        return self.matches.changes(version).select(
+        return self.matches.changes(number).select(
             "doc_id", "position", "pattern", change.alias("change")
         )
 
-    def _follow(self, texts: DataFrame, version: int) -> None:
+    def _follow(self, texts: DataFrame, number: int) -> None:
         """Bring the matches in line with one recorded change of the patterns."""
-        changes, is_removed = self.searched.changes(version), F.col("is_deleted")
+        changes, is_removed = self.searched.changes(number), F.col("is_deleted")
         added, removed = changes.where(~is_removed), changes.where(is_removed).select(*ENTRY_KEY)
         lists = lookup_table(added.select("set_id").distinct())
         self.matches.merge(
-            version,
             upserts=find_matches(texts.join(lists, "set_id", "left_semi"), added, by="set_id"),
             deletes=self.matches.read(among=removed),
         )
@@ -147,10 +145,10 @@ class FileMatches:
         found = self._search.matches(texts)
         run_together(
             deliveries.sparkSession,
-            partial(self.quarantine.merge, self.quarantine.next_version(), undecodable(decoded)),
-            partial(self.matches.merge, self.matches.next_version(), found, outdated),
+            partial(self.quarantine.merge, undecodable(decoded)),
+            partial(self.matches.merge, found, outdated),
         )
-        self.files.merge(self.files.next_version(), current)
+        self.files.merge(current)
 
 
 def _is_later(new: tuple[str, str], stored: tuple[str, str]) -> Column:

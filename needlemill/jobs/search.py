@@ -20,7 +20,7 @@ from needlemill.operators.search import find_matches
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.partitioning import spread
 from needlemill.plans.storage import checkpointed
-from needlemill.sinks.files import require_unused, write_files
+from needlemill.sinks.files import store_files
 from needlemill.sinks.formats import check_formats, read_as, write_as
 from needlemill.sinks.reports import REPORT_FORMATS, report_files, report_name
 from needlemill.sinks.tables import store_table
@@ -49,19 +49,18 @@ def used_literals(
 
 def search_folder(
     spark: SparkSession, patterns: Sequence[str], input_folder: str, output_format: str, folder: str
-) -> None:
+) -> str:
     """Search every file below a folder and write one report per file to ``<folder>/reports``.
 
     A report is named after its file, plus ``.txt`` or ``.csv``. Files that are not UTF-8 go to
-    ``<folder>/quarantine``.
+    ``<folder>/quarantine``. Returns the path of the reports.
     """
     check_formats([output_format], REPORT_FORMATS)
     check_literals(patterns)
-    require_unused(spark, f"{folder}/reports")
     files = ingest_text_folder(spark, input_folder, folder)
     report = report_name(F.col("file_name"), F.lit(output_format))
     texts = decodable(files.withColumn("report", report), "report")
-    write_files(report_files(texts, find_matches(texts, patterns)), f"{folder}/reports")
+    return store_files(report_files(texts, find_matches(texts, patterns)), folder, "reports")
 
 
 def search_sequence_folder(patterns: DataFrame, input_folder: str, folder: str) -> DataFrame:

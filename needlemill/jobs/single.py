@@ -18,6 +18,7 @@ from needlemill.operators.search import PatternSearch
 from needlemill.plans.storage import checkpointed
 from needlemill.sinks.formats import check_formats
 from needlemill.sinks.reports import REPORT_FORMATS, report_files, report_name
+from needlemill.sinks.versions import current_version
 from needlemill.sources.automaton_files import read_automaton_folder
 from needlemill.sources.literals import patterns_from_values
 from needlemill.sources.pattern_files import pattern_lines
@@ -47,8 +48,8 @@ class PatternList:
     alphabet: str | None = None
     precompute: bool = True
 
-    def save(self, folder: str, as_json: bool = False) -> None:
-        """Save the list as dictionary tables or as ``<folder>/automata/0.json``.
+    def save(self, folder: str, as_json: bool = False) -> str:
+        """Save the list as dictionary tables or as one JSON file; return the path to load.
 
         Raises:
             ValueError: if the list is not valid; an earlier dictionary is then left alone.
@@ -58,6 +59,10 @@ class PatternList:
         status = build(self._options(), as_sole_list(self.entries), folder).select("status").first()
         if status[0] != BUILT:
             raise ValueError(PROBLEMS[status[0]])
+        if not as_json:
+            return folder
+        documents = current_version(self.entries.sparkSession, f"{folder}/automata")
+        return f"{documents}/{SOLE_LIST}.json"
 
     def report(self, pieces: DataFrame, output_format: str = "text", strict: bool = False) -> DataFrame:
         """Search the text that ``(seq, text)`` pieces make up; return its report's files.

@@ -34,9 +34,8 @@ def used_symbols(rows: DataFrame, key: str, column: str) -> DataFrame:
 
 def resolve_alphabets(sets: DataFrame, patterns: DataFrame) -> DataFrame:
     """Return ``(set_id, alphabet)`` for every list; a null or empty one is derived from its patterns."""
-    deriving = patterns.join(explicit_alphabets(sets), "set_id", "left_anti")
     alphabet = F.when(is_filled(F.col("alphabet")), F.col("alphabet")).otherwise(F.col("symbols"))
-    return sets.join(used_symbols(deriving, "set_id", "pattern"), "set_id", "left").select(
+    return sets.join(used_symbols(patterns, "set_id", "pattern"), "set_id", "left").select(
         "set_id", or_empty(alphabet).alias("alphabet")
     )
 
@@ -63,7 +62,7 @@ def text_violations(texts: DataFrame, alphabets: DataFrame) -> DataFrame:
 
     A text is checked against the row of ``alphabets`` with its ``set_id``, if there is one.
     """
-    blocks = split_blocks(texts, limits_of(texts.sparkSession).block_chars)
+    blocks = split_blocks(texts, limits_of(texts.sparkSession).short_block_chars).rows
     text, foreign = F.col("text"), F.col("foreign")
     findings = F.transform(
         distinct_symbols(foreign),

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.operators.blocks import carried_columns
+from needlemill.operators.blocks import Blocks, carried_columns
 from needlemill.plans.joins import hinted_by_size, lookup_table
 from needlemill.plans.limits import limits_of
 from needlemill.plans.storage import checkpointed
@@ -52,8 +52,8 @@ def length_classes(patterns: DataFrame) -> list[LengthClass]:
     return sorted(LengthClass(*row[1:]) for row in summary.collect())
 
 
-def fixed_width(text: Column) -> Column:
-    """A string as UTF-32 bytes, in which any stretch is found in constant time."""
+def fixed_width(text: str) -> Column:
+    """A string column as UTF-32 bytes, in which any stretch is found in constant time."""
     return F.encode(text, "UTF-32")
 
 
@@ -72,7 +72,7 @@ class AnchorIndex:
         anchors = checkpointed(
             patterns.select("*", F.inline(self._classes))
             .where(length.between(F.col("_shortest"), F.col("_longest")))
-            .withColumns({"_symbols": fixed_width(F.col("pattern")), "_length": length})
+            .withColumns({"_symbols": fixed_width("pattern"), "_length": length})
             .withColumn("_shift", F.explode(F.sequence(F.lit(0), F.col("_stride") - 1)))
             .groupBy("_gram", self._anchor_at(F.col("_shift")).alias("_anchor"))
             .agg(F.collect_set(F.struct("_shift", "_length")).alias("_shapes"))
@@ -80,16 +80,16 @@ class AnchorIndex:
         self._sieve = _build_sieve(anchors)
         self._anchors = hinted_by_size(anchors)
 
-    def candidates(self, blocks: DataFrame, own_chars: int) -> DataFrame:
+    def candidates(self, blocks: Blocks) -> DataFrame:
         """Return the blocks' carried columns with ``block_start``, ``position`` and ``symbols``.
 
         ``position`` counts from the block's start and ``symbols`` is the stretch in fixed width.
-        Only stretches that end in a block's ``own_chars`` symbols are returned.
+        Only stretches that end in a block's own symbols are returned.
         """
         at, gram, stride = F.col("_at"), F.col("_gram"), F.col("_stride")
         window_start = F.greatest(at - stride + 1, F.lit(0))
         probes = (
-            blocks.withColumns({"_symbols": fixed_width(F.col("text")), "_size": F.length("text")})
+            blocks.rows.withColumns({"_symbols": fixed_width("text"), "_size": F.length("text")})
             .select("*", F.inline(self._classes))
             .where(F.col("_size") >= F.col("_shortest"))
             .withColumn("_at", F.explode(F.sequence(F.lit(0), F.col("_size") - gram, stride)))
@@ -100,13 +100,13 @@ class AnchorIndex:
         )
         start = at - F.col("_shift")
         end = start + F.col("_length")
-        own_end = F.least(F.col("block_lead") + own_chars, F.col("_size"))
+        own_end = F.least(F.col("block_lead") + blocks.own_chars, F.col("_size"))
         return (
             windows.join(self._anchors, ["_gram", "_anchor"])
             .select("*", F.inline("_shapes"))
             .where((start >= 0) & (end > F.col("block_lead")) & (end <= own_end))
             .select(
-                *carried_columns(blocks),
+                *carried_columns(blocks.rows),
                 "block_start",
                 "is_split",
                 start.alias("position"),
@@ -125,14 +125,15 @@ class JoinedPatterns:
     def __init__(self, patterns: DataFrame, list_key: list[str], classes: list[LengthClass]):
         self._list_key = list_key
         self._index = AnchorIndex(patterns, list_key, classes)
-        self._patterns = hinted_by_size(patterns.withColumn("symbols", fixed_width(F.col("pattern"))))
+        self._patterns = hinted_by_size(patterns.withColumn("symbols", fixed_width("pattern")))
         self._lists = lookup_table(patterns.select(*list_key).distinct()) if list_key else None
 
-    def matches(self, blocks: DataFrame, own_chars: int) -> DataFrame:
+    def matches(self, blocks: Blocks) -> DataFrame:
         """Like :meth:`AnchorIndex.candidates`, with ``pattern`` in place of ``symbols``."""
         if self._lists is not None:
-            blocks = blocks.join(self._lists, self._list_key, "left_semi")
-        candidates = self._index.candidates(blocks, own_chars)
+            concerned = blocks.rows.join(self._lists, self._list_key, "left_semi")
+            blocks = Blocks(concerned, blocks.own_chars)
+        candidates = self._index.candidates(blocks)
         return candidates.join(self._patterns, [*self._list_key, "symbols"]).drop("symbols")
 
 

@@ -1,52 +1,52 @@
-"""Cut texts into overlapping blocks, so that the cost of a row is bounded however long a text is."""
+"""Cut texts into overlapping blocks, so that a row's cost is bounded however long a text is."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.functions.strings import or_empty
 from needlemill.plans.partitioning import spread
 
 BLOCK_COLUMNS = ("text", "block_start", "block_lead", "is_split")
 
 
+class Blocks(NamedTuple):
+    """Texts in blocks, each of which answers for ``own_chars`` symbols.
+
+    A block's ``text`` may repeat some symbols before and after its own. ``block_start`` is the
+    position of that string in the whole text, ``block_lead`` the number of repeated symbols at its
+    start, and ``is_split`` tells whether the text has other blocks.
+    """
+
+    rows: DataFrame
+    own_chars: int
+
+
 def carried_columns(rows: DataFrame) -> list[str]:
     """The columns of a text or block table that are handed on to its results."""
     return [name for name in rows.columns if name not in BLOCK_COLUMNS]
 
 
-def split_blocks(texts: DataFrame, size: int, lead: int = 0, trail: int = 0) -> DataFrame:
-    """Replace each text by blocks that own ``size`` symbols; null text gives one empty block.
+def split_blocks(texts: DataFrame, size: int, lead: int = 0, trail: int = 0) -> Blocks:
+    """Cut texts every ``size`` symbols, repeating up to ``lead`` before and ``trail`` after.
 
-    A block's ``text`` also repeats up to ``lead`` symbols before its own and ``trail`` after them;
-    neither may exceed ``size``. ``block_start`` is the position of that string in the whole text,
-    ``block_lead`` the number of repeated symbols at its start, and ``is_split`` tells whether the
-    text has other blocks.
+    Blocks grow beyond ``size`` where the repeats would outweigh them. Null text is one empty block.
     """
-    text = or_empty(F.col("text"))
+    size = max(size, 2 * lead, 2 * trail)
     # One possessive regex pass is linear; substring would walk the UTF-8 from its start each time.
-    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{size}}}+"), 0)
-    parts = F.col("_parts")
-    overlapping = F.transform(
-        parts,
-        lambda part, index: F.concat_ws(
-            "",
-            F.right(F.get(parts, index - 1), F.lit(lead)),
-            part,
-            F.left(F.get(parts, index + 1), F.lit(trail)),
-        ),
-    )
-    carried = carried_columns(texts)
-    block_lead = F.when(F.col("_index") > 0, lead).otherwise(0)
-    blocks = (
-        texts.withColumn("_parts", F.when(F.octet_length(text) > size, cut).otherwise(F.array(text)))
-        .withColumn("is_split", F.size(parts) > 1)
-        .select(*carried, "is_split", F.posexplode(overlapping).alias("_index", "text"))
-        .select(
-            *carried,
-            "text",
-            (F.col("_index") * size - block_lead).alias("block_start"),
-            block_lead.alias("block_lead"),
-            "is_split",
-        )
-    )
-    return spread(blocks)
+    parts = f"""
+        CASE WHEN octet_length(text) > {size} THEN regexp_extract_all(text, '(?s).{{1,{size}}}+', 0)
+        ELSE array(coalesce(text, '')) END
+    """
+    blocks = f"""
+        transform(_parts, (part, i) -> struct(
+            concat_ws(
+                '', right(get(_parts, i - 1), {lead}), part, left(get(_parts, i + 1), {trail})
+            ) AS text,
+            if(i > 0, i * {size} - {lead}, 0) AS block_start,
+            if(i > 0, {lead}, 0) AS block_lead,
+            size(_parts) > 1 AS is_split
+        ))
+    """
+    cut = texts.withColumn("_parts", F.expr(parts))
+    return Blocks(spread(cut.select(*carried_columns(texts), F.inline(F.expr(blocks)))), size)

@@ -5,62 +5,38 @@ are code points from 0. Null and empty patterns are ignored, and repeated ones c
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.functions import scanning
-from needlemill.functions.strings import is_filled
-from needlemill.operators.anchors import JoinedPatterns, LengthClass, length_classes
-from needlemill.operators.blocks import carried_columns, split_blocks
-from needlemill.plans.joins import lookup_table
+from needlemill.operators.blocks import Blocks, carried_columns, split_blocks
+from needlemill.operators.routing import list_key, route_patterns
 from needlemill.plans.limits import limits_of
-from needlemill.plans.storage import checkpointed
 from needlemill.sources.literals import patterns_from_values
 
 
 class PatternSearch:
-    """A pattern table, prepared once for any number of batch or streaming searches.
-
-    The patterns are measured and then reach the texts in up to three ways:
-
-    * Broadcast, and compiled to automata in each worker. The texts are not shuffled. This takes
-      all patterns if they fit ``broadcast_chars``, and otherwise the shortest that do, since
-      those match most often.
-    * Small lists, when there are too many to broadcast, are joined to their texts as arrays.
-    * Whatever remains is found by the joins of :mod:`needlemill.operators.anchors`.
+    """A pattern table of any size, prepared once for any number of batch or streaming searches.
 
     The methods take a DataFrame with a ``text`` column and hand its other columns on to the
-    result. For the counting methods, these columns must identify a text.
+    result. For the counting methods, these columns must identify a text. How the patterns meet the
+    texts is decided in :mod:`needlemill.operators.routing`, and never changes a result.
 
     Args:
         patterns: a DataFrame with a ``pattern`` column.
         by: a column of both tables, if each text is to be searched for its own list only.
-
-    Attributes:
-        longest: the length of the longest pattern, 0 if there is none.
     """
 
     def __init__(self, patterns: DataFrame, by: str | None = None):
+        self._by = by
         self._limits = limits_of(patterns.sparkSession)
-        self._list_key = [by] if by else []
-        self._key = F.col(by) if by else F.lit(0)
-        self._small_lists = None
-        self._joined = None
-
-        patterns = patterns.where(is_filled(F.col("pattern"))).select(*self._list_key, "pattern")
-        classes = length_classes(patterns)
-        self.longest = classes[-1].longest if classes else 0
-        if self._beyond_broadcast(classes):
-            patterns = checkpointed(patterns.distinct())
-            if by:
-                self._small_lists, patterns = self._pack_small_lists(patterns, by)
-            if beyond := self._beyond_broadcast(length_classes(patterns)):
-                is_beyond = F.length("pattern") >= beyond[0].shortest
-                self._joined = JoinedPatterns(patterns.where(is_beyond), self._list_key, beyond)
-                patterns = patterns.where(~is_beyond)
-        self._shipped = self._broadcast(patterns)
+        self._routes = route_patterns(patterns, by)
+
+    @property
+    def longest(self) -> int:
+        """The length of the longest pattern, 0 if there is none."""
+        return self._routes.longest
 
     @property
     def overlap(self) -> int:
@@ -73,53 +49,53 @@ class PatternSearch:
         With ``context``, the columns ``before`` and ``after`` hold up to that many symbols on
         either side of the match. Without it, ``texts`` may be a streaming DataFrame.
         """
-        blocks, own_chars = self._blocks(texts, context)
         carried = carried_columns(texts)
-        result = [
-            *carried,
-            (F.col("block_start") + F.col("position")).alias("position"),
-            "pattern",
-            *(_surroundings(context) if context else ()),
-        ]
-        scanned = self._scan(blocks, own_chars, scanning.MATCHES)
-        found = scanned.where(F.col("pattern").isNotNull()).select(*result)
-        if self._joined is None:
+        result = [*carried, _in_whole_text("position"), "pattern", *_surroundings(context)]
+        scanned = self._scan(texts, scanning.MATCHES, context)
+        found = scanned.dropna(subset="pattern").select(*result)
+        if self._routes.joined is None:
             return found
-        joined = self._joined.matches(blocks, own_chars)
+        blocks = self._short_blocks(texts, context)
+        joined = self._routes.joined.matches(blocks)
         if context:
             block = F.struct(*carried, "block_start").alias("_block")
-            block_texts = blocks.select(block, "text").hint("merge")
+            block_texts = blocks.rows.select(block, "text").hint("merge")
             joined = joined.select("*", block).join(block_texts, "_block")
-        return found.unionByName(joined.select(*result))
+        return found.union(joined.select(*result))
 
     def block_tallies(self, texts: DataFrame) -> DataFrame:
         """Return partial :meth:`tallies`: several per text and pattern only where ``is_split``.
 
         Each text has at least one row; rows with a null ``pattern`` stand for no match.
         """
-        blocks, own_chars = self._blocks(texts, 0)
-        carried = carried_columns(texts)
-        result = [
-            *carried,
-            "is_split",
-            "pattern",
-            "n_matches",
-            (F.col("block_start") + F.col("first_position")).alias("first_position"),
-            (F.col("block_start") + F.col("last_position")).alias("last_position"),
-        ]
-        found = self._scan(blocks, own_chars, scanning.TALLIES).select(*result)
-        if self._joined is None:
+        text = [*carried_columns(texts), "is_split"]
+        positions = map(_in_whole_text, ("first_position", "last_position"))
+        result = [*text, "pattern", "n_matches", *positions]
+        found = self._scan(texts, scanning.TALLIES).select(*result)
+        if self._routes.joined is None:
             return found
         joined = (
-            self._joined.matches(blocks, own_chars)
-            .groupBy(*carried, "block_start", "is_split", "pattern")
+            self._routes.joined.matches(self._short_blocks(texts))
+            .groupBy(*text, "block_start", "pattern")
             .agg(
                 F.count("*").alias("n_matches"),
                 F.min("position").alias("first_position"),
                 F.max("position").alias("last_position"),
             )
         )
-        return found.unionByName(joined.select(*result))
+        return found.union(joined.select(*result))
+
+    def partial_counts(self, texts: DataFrame) -> DataFrame:
+        """Return ``(pattern, n_matches)`` rows that add up to each pattern's total.
+
+        Texts are not told apart, which makes this the cheapest way to count very dense matches.
+        """
+        scanned = self._scan(texts, scanning.POOLED_COUNTS)
+        found = scanned.select("pattern", "n_matches").dropna(subset="pattern")
+        if self._routes.joined is None:
+            return found
+        joined = self._routes.joined.matches(self._short_blocks(texts))
+        return found.union(joined.select("pattern", F.lit(1)))
 
     def tallies(self, texts: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         """Return ``first_position``, ``last_position`` and ``n_matches`` per text and pattern.
@@ -128,7 +104,7 @@ class PatternSearch:
         """
         partial = self.block_tallies(texts)
         if not keep_unmatched:
-            partial = partial.where(F.col("pattern").isNotNull())
+            partial = partial.dropna(subset="pattern")
         return partial.groupBy(*carried_columns(texts), "pattern").agg(
             F.min("first_position").alias("first_position"),
             F.max("last_position").alias("last_position"),
@@ -147,73 +123,34 @@ class PatternSearch:
         split_text = F.when(F.col("is_split"), F.struct(*carried_columns(texts)))
         return (
             self.block_tallies(texts)
-            .where(F.col("pattern").isNotNull())
+            .dropna(subset="pattern")
             .groupBy(*groups, "pattern", split_text.alias("_text"))
             .agg(_total_matches(), F.count("*").alias("_n_blocks"))
             .groupBy(*groups, "pattern")
-            .agg(
-                _total_matches(),
-                F.sum(F.nvl2("_text", F.lit(1), "_n_blocks")).alias("n_texts"),
-            )
+            .agg(_total_matches(), F.sum(F.nvl2("_text", F.lit(1), "_n_blocks")).alias("n_texts"))
         )
 
-    def partial_counts(self, texts: DataFrame) -> DataFrame:
-        """Return ``(pattern, n_matches)`` rows that add up to each pattern's total.
+    def _short_blocks(self, texts: DataFrame, context: int = 0) -> Blocks:
+        return split_blocks(texts, self._limits.short_block_chars, self.overlap + context, context)
 
-        Texts are not told apart, which makes this the cheapest way to count very dense matches.
-        """
-        blocks, own_chars = self._blocks(texts, 0)
-        scanned = self._scan(blocks, own_chars, scanning.POOLED_COUNTS)
-        found = scanned.where(F.col("pattern").isNotNull()).select("pattern", "n_matches")
-        if self._joined is None:
-            return found
-        return found.union(self._joined.matches(blocks, own_chars).select("pattern", F.lit(1)))
-
-    def _beyond_broadcast(self, classes: list[LengthClass]) -> list[LengthClass]:
-        totals = accumulate(length_class.n_chars for length_class in classes)
-        return [
-            length_class
-            for length_class, total in zip(classes, totals)
-            if total > self._limits.broadcast_chars
-            or length_class.longest > scanning.LONGEST_SCANNED_PATTERN
-        ]
-
-    def _pack_small_lists(self, patterns: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
-        """Return the small lists as one array each, and the patterns of the other lists."""
-        most_chars = min(self._limits.list_chars, scanning.LONGEST_SCANNED_PATTERN)
-        sizes = patterns.groupBy(by).agg(F.sum(F.length("pattern")).alias("n_chars"))
-        large = lookup_table(sizes.where(F.col("n_chars") > most_chars).select(by))
-        small = patterns.join(large, by, "left_anti")
-        packed = small.groupBy(by).agg(F.collect_list("pattern").alias("_patterns"))
-        return lookup_table(packed), checkpointed(patterns.join(large, by, "left_semi"))
-
-    def _broadcast(self, patterns: DataFrame):
-        """Ship patterns that were measured to be within ``broadcast_chars``."""
-        table = patterns.select(self._key.alias("key"), "pattern").toArrow()
-        lists = table.group_by("key").aggregate([("pattern", "distinct")])
-        index = scanning.index_lists(
-            lists["key"].combine_chunks(), lists["pattern_distinct"].combine_chunks()
-        )
-        return patterns.sparkSession.sparkContext.broadcast(index)
-
-    def _blocks(self, texts: DataFrame, context: int) -> tuple[DataFrame, int]:
-        lead = self.overlap + context
-        own_chars = max(self._limits.block_chars, 2 * lead)
-        return split_blocks(texts, own_chars, lead, context), own_chars
-
-    def _scan(self, blocks: DataFrame, own_chars: int, report: scanning.Report) -> DataFrame:
-        if self._small_lists is None:
-            blocks = blocks.withColumn("_patterns", F.lit(None).cast("array<string>"))
+    def _scan(self, texts: DataFrame, report: scanning.Report, context: int = 0) -> DataFrame:
+        """Return the blocks joined to what the automata report, or to nulls if that is nothing."""
+        if context:
+            blocks, own_chars = self._short_blocks(texts, context)
         else:
-            blocks = blocks.join(self._small_lists, self._list_key, "left")
+            blocks, own_chars = split_blocks(texts, self._limits.block_chars, self.overlap)
+        attached = F.lit(None).cast("array<string>")
+        if self._routes.small_lists is not None:
+            blocks = blocks.join(self._routes.small_lists, self._by, "left")
+            attached = F.col("_patterns")
         found = scanning.scan(
             report,
             F.col("text"),
             lead=F.col("block_lead"),
             own_chars=own_chars,
-            key=self._key,
-            shipped=self._shipped,
-            attached=F.col("_patterns"),
+            key=list_key(self._by),
+            shipped=self._routes.shipped,
+            attached=attached,
         )
         # A plain inline would make the optimizer add an emptiness filter that scans a second time.
         return blocks.withColumn("_found", found).select("*", F.inline_outer("_found"))
@@ -238,13 +175,19 @@ def find_literal(texts: DataFrame, pattern: str) -> DataFrame:
     return find_matches(texts.where(F.col("text").contains(pattern)), patterns)
 
 
-def _surroundings(context: int) -> tuple[Column, Column]:
+def _in_whole_text(position: str) -> Column:
+    return (F.col("block_start") + F.col(position)).alias(position)
+
+
+def _surroundings(context: int) -> list[Column]:
+    if not context:
+        return []
     start = F.col("position")
     n_before = F.least(start, F.lit(context))
-    return (
+    return [
         F.substring("text", start - n_before + 1, n_before).alias("before"),
         F.substring("text", start + F.length("pattern") + 1, context).alias("after"),
-    )
+    ]
 
 
 def _total_matches() -> Column:

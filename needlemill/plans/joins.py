@@ -20,6 +20,16 @@ def hinted_by_size(table: DataFrame) -> DataFrame:
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
     if size <= limits_of(table.sparkSession).broadcast_bytes:
         return F.broadcast(table)
+    return shuffled(table)
+
+
+def shuffled(table: DataFrame) -> DataFrame:
+    """Hint a sort-merge join in which adaptive execution splits the partitions of hot keys.
+
+    By default it does not do so when a grouping by the same key follows, which is when a hot key
+    hurts most. There is no hint for that, so the session's setting is switched on.
+    """
+    table.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
     return table.hint("merge")
 
 
@@ -58,7 +68,7 @@ def salted_join(rows: DataFrame, payloads: DataFrame, keys: list[str], spread_by
         *payloads.columns, F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt")
     )
     salted = with_salt(rows, counts, keys, spread_by)
-    return salted.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")
+    return salted.join(shuffled(copies), [*keys, "salt"]).drop("salt")
 
 
 def _field_bytes(field: T.StructField) -> Column:

@@ -15,7 +15,8 @@ class Limits:
         broadcast_chars: most pattern characters compiled into automata in every Python worker.
         broadcast_bytes: largest measured lookup table that is broadcast instead of shuffled.
         list_chars: largest pattern list that travels with its texts as one array.
-        block_chars: texts are scanned in blocks of this many characters.
+        block_chars: automata scan texts in blocks of this many characters.
+        short_block_chars: the block size where SQL functions look positions up in a block.
         bucket_chars: text positions that one window partition covers.
         bucket_rows: consecutive row numbers that one window partition covers.
         segment_pieces: consecutive pieces of a long text that are joined into one row.
@@ -26,7 +27,8 @@ class Limits:
     broadcast_chars: int = 2_000_000
     broadcast_bytes: int = 32 * 1024 * 1024
     list_chars: int = 16_384
-    block_chars: int = 4_096
+    block_chars: int = 65_536
+    short_block_chars: int = 4_096
     bucket_chars: int = 262_144
     bucket_rows: int = 8_192
     segment_pieces: int = 64

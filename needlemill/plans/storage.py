@@ -62,11 +62,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Tell whether the Spark job that wrote a folder ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -18,6 +18,7 @@ from needlemill.operators.patterns import (
 from needlemill.plans.joins import hinted_by_size, lookup_table
 from needlemill.plans.storage import work_folder
 from needlemill.queries import inputs
+from needlemill.sinks.versions import current_version
 from needlemill.sources.automaton_files import read_automaton_folder
 from needlemill.sources.tables import read_table
 
@@ -100,7 +101,7 @@ def build_single_pattern_automata(spark: SparkSession, data_dir: str) -> DataFra
     singles = sets.where(F.col("algorithm") == SINGLE_PATTERN)
     folder = work_folder(spark, "single-pattern-automata")
     outcomes = build.build_documents(singles, patterns, folder)
-    saved = read_automaton_folder(spark, f"{folder}/automata")
+    saved = read_automaton_folder(spark, current_version(spark, f"{folder}/automata"))
     return saved.join(outcomes, F.col("automaton_id") == F.col("set_id")).select(
         "set_id", F.get("listed_patterns", 0).alias("pattern"), "n_ignored", "fail_functions"
     )

@@ -52,7 +52,7 @@ FROM hits
 
 FIND_FRAGMENTS_IN_DOCUMENTS = f"""
 WITH RECURSIVE searched AS (
-    SELECT doc_id AS id, text, unnest(['the', 'tion', 'and', 'ing']) AS pattern FROM documents
+    SELECT doc_id AS id, text, unnest(['the', 'tion', 'ing', 'an']) AS pattern FROM documents
 ), {_HITS}
 SELECT id AS doc_id, position, pattern FROM hits
 """

@@ -16,7 +16,7 @@ from needlemill.sources.tables import read_table
 from needlemill.sources.text_files import decodable, decode_files
 
 SELF_OVERLAPPING_PATTERN = "TATATA"
-COMMON_FRAGMENTS = ("the", "tion", "and", "ing")
+COMMON_FRAGMENTS = ("the", "tion", "ing", "an")
 TURN_PATTERNS = ("the", "he", "tion", "enen", ".D", ".Th")
 REPEAT_UNITS = ("TA", "CAG", "CCTG", "Q")
 MIN_COPIES = 5

@@ -15,9 +15,9 @@ from needlemill.request_jobs.matching import (
     source_key,
     with_file_problem,
 )
-from needlemill.sinks.files import require_unused, write_files
+from needlemill.sinks.files import store_files
 from needlemill.sinks.reports import report_files, report_name
-from needlemill.sinks.tables import replace_table, store_table
+from needlemill.sinks.tables import store_table
 from needlemill.sources.automaton_files import read_automaton_folder
 from needlemill.sources.folders import file_id
 from needlemill.sources.pattern_files import NO_PATTERNS, file_patterns, load_report
@@ -26,13 +26,13 @@ from needlemill.sources.text_files import OK, load_text_folder
 
 def report_file_requests(
     requests: DataFrame, pattern_folder: str, text_folder: str, folder: str
-) -> None:
+) -> str:
     """Search ``<file_id>.txt`` for the lines of ``<list_id>.txt``, for requests that name both.
 
-    Writes ``<folder>/reports/<request_id>.csv``, and failed requests to ``<folder>/failed``.
+    Writes ``<request_id>.csv`` files to ``<folder>/reports`` and returns their path. Failed
+    requests go to ``<folder>/failed``.
     """
     spark = requests.sparkSession
-    require_unused(spark, f"{folder}/reports")
     lists, files = run_together(
         spark,
         lambda: load_text_folder(spark, pattern_folder).withColumn("list_id", file_id("txt")),
@@ -56,7 +56,7 @@ def report_file_requests(
     accepted = _set_failures_aside(resolved, folder)
     search = PatternSearch(patterns.withColumnRenamed("list_id", "list_key"), by="list_key")
     matches = match_requests(accepted, search, file_segments(files))
-    write_files(report_files(accepted, matches), f"{folder}/reports")
+    return store_files(report_files(accepted, matches), folder, "reports")
 
 
 def search_automaton_requests(
@@ -100,5 +100,5 @@ def search_automaton_requests(
 def _set_failures_aside(resolved: DataFrame, folder: str) -> DataFrame:
     resolved = checkpointed(resolved)
     has_failed = F.col("reason").isNotNull()
-    replace_table(resolved.where(has_failed).select("request_id", "reason"), folder, "failed")
+    store_table(resolved.where(has_failed).select("request_id", "reason"), folder, "failed")
     return resolved.where(~has_failed).drop("reason")

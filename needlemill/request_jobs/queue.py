@@ -18,7 +18,7 @@ from needlemill.plans.limits import limits_of
 from needlemill.plans.storage import checkpointed
 from needlemill.request_jobs.matching import file_segments, literal_segments, match_requests, source_key
 from needlemill.request_jobs.options import check_requests
-from needlemill.sinks.files import require_unused, write_files
+from needlemill.sinks.files import store_files
 from needlemill.sinks.reports import error_files, report_files, report_name
 from needlemill.sinks.tables import store_table
 from needlemill.sources.pattern_files import pattern_lines
@@ -56,7 +56,6 @@ def run_requests(
         ``(request_id, status, report, n_matches)``; the count is null unless the status is ok.
     """
     spark = requests.sparkSession
-    require_unused(spark, f"{folder}/reports")
     commands = _as_commands(requests)
     automata = checkpointed(automata.drop("edges"))
     entries = checkpointed(_list_entries(commands, pattern_files, automata))
@@ -81,7 +80,7 @@ def run_requests(
     return run_together(
         spark,
         partial(store_table, outcomes, folder, "outcomes"),
-        partial(write_files, files, f"{folder}/reports"),
+        partial(store_files, files, folder, "reports"),
     )[0]
 
 
@@ -189,7 +188,7 @@ def _check_texts(
         source_key("file", "file_id").alias("text_key"), F.col("status").alias("text_status")
     )
     pipes = pieces.select("stream_id").distinct().select(source_key("pipe", "stream_id"), F.lit(OK))
-    blocks = split_blocks(segments, limits_of(segments.sparkSession).block_chars)
+    blocks = split_blocks(segments, limits_of(segments.sparkSession).short_block_chars).rows
     texts = files.union(pipes).join(used_symbols(blocks, "text_key", "text"), "text_key", "full")
     is_there = (F.col("text_source") == "literal") | F.col("text_status").eqNullSafe(OK)
     status = (

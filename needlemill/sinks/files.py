@@ -10,16 +10,21 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.plans.storage import arrow_uri, child_names
+from needlemill.plans.storage import arrow_uri
+from needlemill.sinks.versions import MARKER, new_version
 
 
-def require_unused(spark: SparkSession, folder: str) -> None:
-    """Raise ``FileExistsError`` if new files would be mixed up with those of an earlier run."""
-    if child_names(spark, folder):
-        raise FileExistsError(f"{folder} already holds files")
+def store_files(files: DataFrame, folder: str, name: str) -> str:
+    """Replace the output ``<folder>/<name>`` by these files, and return its new version's path."""
+    spark = files.sparkSession
+    path = new_version(spark, f"{folder}/{name}")
+    write_files(files, path)
+    file_system, root = FileSystem.from_uri(arrow_uri(spark, path))
+    file_system.open_output_stream(f"{root}/{MARKER}").close()
+    return path
 
 
 def write_files(files: DataFrame, folder: str) -> None:

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from needlemill.sinks.versions import current_version, new_version
+
 FORMAT_OPTIONS = {
     "csv": {
         "header": True,
@@ -26,15 +28,18 @@ def check_formats(formats: Iterable[str], known: Iterable[str] = tuple(FORMAT_OP
         raise ValueError(f"Unknown format {', '.join(unknown)}; choose from {', '.join(known)}")
 
 
-def write_as(rows: DataFrame, folder: str, file_format: str) -> None:
-    """Write ``<folder>/<file_format>`` anew."""
+def write_as(rows: DataFrame, folder: str, file_format: str) -> str:
+    """Replace the output ``<folder>/<file_format>``, and return the path of its new version."""
     check_formats([file_format])
-    writer = rows.write.mode("overwrite").format(file_format).options(**FORMAT_OPTIONS[file_format])
-    writer.save(f"{folder}/{file_format}")
+    path = new_version(rows.sparkSession, f"{folder}/{file_format}")
+    rows.write.save(path, file_format, **FORMAT_OPTIONS[file_format])
+    return path
 
 
-def read_as(spark: SparkSession, folder: str, file_format: str, schema: StructType | str) -> DataFrame:
-    """Read what :func:`write_as` wrote. A malformed record is an error, not a row of nulls."""
+def read_as(
+    spark: SparkSession, folder: str, file_format: str, schema: StructType | str
+) -> DataFrame:
+    """Read what :func:`write_as` wrote last. A malformed record is an error, not a row of nulls."""
     check_formats([file_format])
-    reader = spark.read.schema(schema).format(file_format).options(**FORMAT_OPTIONS[file_format])
-    return reader.option("mode", "FAILFAST").load(f"{folder}/{file_format}")
+    path = current_version(spark, f"{folder}/{file_format}")
+    return spark.read.load(path, file_format, schema, mode="FAILFAST", **FORMAT_OPTIONS[file_format])

@@ -1,8 +1,8 @@
 """Upserts and deletes on plain Parquet.
 
-Each merge writes only its changed rows, to a new numbered folder that counts once its job has
-committed. A crash or a replay therefore leaves the table as it was, and nothing is ever rewritten
-in place. Readers keep the newest row of each key; a periodic snapshot bounds how far back they look.
+Each merge stores only its changed rows, under its own number, so a crash or a replay leaves the
+table as it was. Readers keep the newest row of each key, and a periodic snapshot bounds how far
+back they look.
 """
 
 from dataclasses import dataclass
@@ -10,18 +10,19 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from needlemill.plans.joins import hinted_by_size
-from needlemill.plans.storage import child_names, is_committed
-from needlemill.sinks.tables import no_rows, replace_table
+from needlemill.sinks.tables import no_rows, read_stored, store_table
+from needlemill.sinks.versions import numbered_outputs
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per value of ``keys``.
+    """A table with one row per value of ``keys``, and one writer at a time.
 
     Attributes:
-        folder: holds ``changes/<version>`` and ``snapshots/<version>``.
+        folder: holds ``changes/<number>``, and ``snapshots/<number>`` of the rows before some.
         schema: all columns, in DDL.
         snapshot_every: how many merges lie between two snapshots.
     """
@@ -32,63 +33,67 @@ class KeyedTable:
     keys: list[str]
     snapshot_every: int = 10
 
-    def next_version(self) -> int:
+    def next_number(self) -> int:
         """The number after that of the last merge."""
-        return max(self._versions("changes"), default=-1) + 1
+        return max(self._numbers("changes"), default=-1) + 1
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """Return the rows as they are now, or as they were before a version was merged.
+        """Return the rows as they are now, or as they were before a merge.
 
         Args:
             among: values of some of the key columns; other rows are dropped ahead of the shuffle.
         """
-        changes = [number for number in self._versions("changes") if before is None or number < before]
-        snapshot = max(set(self._versions("snapshots")) & set(changes), default=-1)
-        parts = [self._part("changes", number) for number in changes if number > snapshot]
-        if snapshot >= 0:
-            parts.append(self._part("snapshots", snapshot))
+        snapshots = [n for n in self._numbers("snapshots") if before is None or n <= before][-1:]
+        merges = [n for n in self._numbers("changes", before) if n >= max(snapshots, default=0)]
+        parts = [self._part("snapshots", n) for n in snapshots] + [self.changes(n) for n in merges]
         if not parts:
             return no_rows(self.spark, self.schema)
 
-        rows = reduce(DataFrame.unionByName, parts)
-        columns = [name for name in rows.columns if name not in ("is_deleted", "version")]
+        columns = parts[0].drop("is_deleted").columns
+        aged = (part.withColumn("recency", F.lit(index)) for index, part in enumerate(parts))
+        rows = reduce(DataFrame.union, aged).withColumn("is_kept", ~F.col("is_deleted"))
         if among is not None:
             rows = rows.join(hinted_by_size(among), among.columns, "left_semi")
-        if changes[0] != changes[-1] and snapshot != changes[-1]:
-            values = [name for name in columns if name not in self.keys]
-            newest = F.max(F.struct("version", ~F.col("is_deleted"), "is_deleted", *values))
-            rows = rows.groupBy(*self.keys).agg(newest.alias("row")).select(*self.keys, "row.*")
-        return rows.where(~F.col("is_deleted")).select(*columns)
+        if len(parts) > 1:
+            values = (name for name in columns if name not in self.keys)
+            newest = F.max(F.struct("recency", "is_kept", *values)).alias("row")
+            rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
+        return rows.where("is_kept").select(*columns)
 
-    def changes(self, version: int) -> DataFrame:
+    def changes(self, number: int) -> DataFrame:
         """Return the rows that one merge wrote, with ``is_deleted``."""
-        return self._part("changes", version).drop("version")
+        return self._part("changes", number)
 
-    def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Delete some keys and then write others, each at most once, unless the version is done."""
-        if is_committed(self.spark, f"{self.folder}/changes/{version}"):
+    def merge(
+        self, upserts: DataFrame, deletes: DataFrame | None = None, number: int | None = None
+    ) -> None:
+        """Delete some keys, then write rows with distinct keys; surplus columns are ignored.
+
+        Args:
+            number: such as a micro-batch's id. A merge whose number has been reached is skipped.
+        """
+        next_number = self.next_number()
+        number = next_number if number is None else number
+        if number < next_number:
             return
+        if number and number % self.snapshot_every == 0:
+            self._store(self.read().withColumn("is_deleted", F.lit(False)), "snapshots", number)
         rows = upserts.withColumn("is_deleted", F.lit(False))
         if deletes is not None:
             marked = deletes.withColumn("is_deleted", F.lit(True))
             rows = rows.unionByName(marked, allowMissingColumns=True)
-        self._write(rows, "changes", version)
-        if (version + 1) % self.snapshot_every == 0:
-            self._write(self.read().withColumn("is_deleted", F.lit(False)), "snapshots", version)
+        self._store(rows, "changes", number)
 
     @property
     def _stored_schema(self) -> str:
         return f"{self.schema}, is_deleted boolean"
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        declared = no_rows(self.spark, self._stored_schema).schema
-        replace_table(rows.to(declared), self.folder, f"{kind}/{version}")
+    def _store(self, rows: DataFrame, kind: str, number: int) -> None:
+        declared = StructType.fromDDL(self._stored_schema)
+        store_table(rows.to(declared), self.folder, f"{kind}/{number}")
 
-    def _part(self, kind: str, version: int) -> DataFrame:
-        rows = self.spark.read.schema(self._stored_schema).parquet(f"{self.folder}/{kind}/{version}")
-        return rows.withColumn("version", F.lit(version))
+    def _part(self, kind: str, number: int) -> DataFrame:
+        return read_stored(self.spark, self.folder, f"{kind}/{number}", self._stored_schema)
 
-    def _versions(self, kind: str) -> list[int]:
-        folder = f"{self.folder}/{kind}"
-        names = (name for name in child_names(self.spark, folder) if name.isdigit())
-        return sorted(int(name) for name in names if is_committed(self.spark, f"{folder}/{name}"))
+    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
+        return numbered_outputs(self.spark, f"{self.folder}/{kind}", before)

@@ -1,13 +1,8 @@
-"""Named Parquet tables inside a job's output folder.
-
-A job replaces only the tables that it names itself, never the folder that it was given.
-"""
-
-from collections.abc import Sequence
+"""Named Parquet tables inside a job's output folder; see :mod:`needlemill.sinks.versions`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from needlemill.plans.storage import exists
+from needlemill.sinks.versions import current_version, new_version, numbered_outputs
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -15,28 +10,32 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def replace_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
-) -> None:
-    """Write ``<folder>/<name>`` anew."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(f"{folder}/{name}")
+def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the table ``<folder>/<name>`` and return it as stored, which cuts the lineage."""
+    spark = rows.sparkSession
+    path = new_version(spark, f"{folder}/{name}")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``<folder>/<name>`` anew and return it as stored, which also cuts the lineage."""
-    replace_table(rows, folder, name)
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+def read_stored(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read the table that a job last stored under a name.
+
+    Raises:
+        FileNotFoundError: if there is none.
+    """
+    return spark.read.load(current_version(spark, f"{folder}/{name}"), "parquet", schema)
 
 
 def store_batch(rows: DataFrame, folder: str, name: str, batch_id: int) -> DataFrame:
-    """Append a micro-batch as its own partition, so that a replay overwrites and never doubles it."""
-    return store_table(rows, folder, f"{name}/batch_id={batch_id}")
+    """Append a micro-batch to a table under its id, so that a replay replaces and never doubles it."""
+    return store_table(rows, folder, f"{name}/{batch_id}")
 
 
-def read_stored(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    """Read exactly the declared columns of a table; one that was never written is empty."""
-    empty = no_rows(spark, schema)
-    if not exists(spark, f"{folder}/{name}"):
-        return empty
-    return spark.read.schema(schema).parquet(f"{folder}/{name}").select(*empty.columns)
+def read_batches(
+    spark: SparkSession, folder: str, name: str, schema: str, before: int | None = None
+) -> DataFrame:
+    """Read the declared columns of all batches, or of those before one."""
+    table = f"{folder}/{name}"
+    paths = [current_version(spark, f"{table}/{n}") for n in numbered_outputs(spark, table, before)]
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from needlemill.functions.strings import fold_line_ends
 from needlemill.plans.partitioning import spread
 from needlemill.plans.storage import checkpointed
-from needlemill.sinks.tables import replace_table
+from needlemill.sinks.tables import store_table
 from needlemill.sources.folders import read_folder
 
 OK = "ok"
@@ -55,5 +55,5 @@ def ingest_text_folder(
 ) -> DataFrame:
     """Load a folder and set its undecodable files aside in ``<output_folder>/quarantine``."""
     files = load_text_folder(spark, folder, expected)
-    replace_table(undecodable(files).hint("rebalance"), output_folder, "quarantine")
+    store_table(undecodable(files).hint("rebalance"), output_folder, "quarantine")
     return files.withColumn("n_chars", F.length("text").cast("long"))

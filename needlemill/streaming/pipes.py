@@ -19,7 +19,7 @@ from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.storage import checkpointed
 from needlemill.sinks.keyed_table import KeyedTable
-from needlemill.sinks.tables import read_stored, store_batch
+from needlemill.sinks.tables import read_batches, store_batch
 from needlemill.streaming.runner import start_batches
 
 PIECE_KEY = ["stream_id", "seq"]
@@ -55,7 +55,7 @@ def start_pipe_progress(
             .fillna(0)
             .withColumn("n_chars_ready", F.col("n_chars_ready") + F.col("n_new_chars"))
         )
-        run_together(spark, partial(progress.merge, batch_id, updated), update_waiting)
+        run_together(spark, partial(progress.merge, updated, number=batch_id), update_waiting)
 
     sized = pieces.withColumn("n_chars", F.length(or_empty(F.col("text"))))
     return start_batches(sized.select(*PIECE_KEY, "n_chars", "sent_at"), process, folder, interval)
@@ -79,10 +79,11 @@ def start_pipe_search(
         segments = checkpointed(_ready_segments(pipes, unread, search.overlap))
         found = find_in_segments(segments, search).where(F.col("end_seq") >= 0)
         matches = found.select("stream_id", "position", "pattern")
+        reached = _positions_after(pipes, segments, search.overlap)
         run_together(
             spark,
             partial(store_batch, matches, folder, "matches", batch_id),
-            partial(positions.merge, batch_id, _positions_after(pipes, segments, search.overlap)),
+            partial(positions.merge, reached, number=batch_id),
             update_waiting,
         )
 
@@ -92,7 +93,7 @@ def start_pipe_search(
 def read_pipe_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Return the ``(stream_id, position, pattern)`` rows of :func:`start_pipe_search`."""
     schema = "stream_id bigint, position bigint, pattern string"
-    return read_stored(spark, folder, "matches", schema)
+    return read_batches(spark, folder, "matches", schema)
 
 
 def _ready_segments(pipes: DataFrame, unread: DataFrame, overlap: int) -> DataFrame:
@@ -161,7 +162,7 @@ def _advance(
     unread = unread.join(hinted_by_size(pipes.select("stream_id", next_seq)), "stream_id")
     update_waiting = partial(
         waiting.merge,
-        batch_id,
+        number=batch_id,
         upserts=unread.where((seq > next_seq) & ~F.col("was_waiting")),
         deletes=unread.where((seq < next_seq) & F.col("was_waiting")).select(*PIECE_KEY),
     )

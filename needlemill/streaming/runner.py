@@ -29,7 +29,8 @@ def start_batches(
 
     def process_adaptively(batch: DataFrame, batch_id: int) -> None:
         # A stream's own session may have it switched off, but hot join keys depend on it.
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", True)
+        for setting in ("enabled", "forceOptimizeSkewedJoin"):
+            batch.sparkSession.conf.set(f"spark.sql.adaptive.{setting}", True)
         process(batch, batch_id)
 
     return start(stream.writeStream.foreachBatch(process_adaptively), folder, interval)

@@ -13,13 +13,14 @@ from needlemill.operators.search import PatternSearch
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.partitioning import spread
-from needlemill.plans.storage import checkpointed
-from needlemill.sinks.tables import read_stored, store_batch
+from needlemill.plans.storage import checkpointed, exists
+from needlemill.sinks.tables import read_batches, store_batch
 from needlemill.sources.folders import read_empty_files, watch_folder
 from needlemill.sources.text_files import OK, decodable, decode_files, undecodable
 from needlemill.streaming.runner import start, start_batches
 
 SEARCHED = "searched"
+FILE_SINK_LOG = "_spark_metadata"
 FILE_LOG_SCHEMA = "file_name string, status string, n_chars bigint, n_matches bigint"
 
 
@@ -49,7 +50,10 @@ def start_historic_search(
 
 def read_text_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Return the ``(doc_id, position, pattern)`` rows that a text search has appended so far."""
-    return read_stored(spark, folder, "matches", "doc_id bigint, position int, pattern string")
+    schema = "doc_id bigint, position int, pattern string"
+    if exists(spark, f"{folder}/matches/{FILE_SINK_LOG}"):
+        return spark.read.schema(schema).parquet(f"{folder}/matches")
+    return read_batches(spark, folder, "matches", schema)
 
 
 def start_checked_search(
@@ -94,7 +98,7 @@ def start_checked_search(
 def read_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Return ``(doc_id, route, bad_position, n_matches)`` for every text that has arrived."""
     schema = "doc_id bigint, route string, bad_position int, n_matches bigint"
-    return read_stored(spark, folder, "routes", schema)
+    return read_batches(spark, folder, "routes", schema)
 
 
 def start_folder_search(
@@ -112,8 +116,7 @@ def start_folder_search(
     is_searched = F.col("status") == OK
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        logged = read_stored(spark, folder, "files", f"{FILE_LOG_SCHEMA}, batch_id bigint")
-        done = logged.where(F.col("batch_id") < batch_id)
+        done = read_batches(spark, folder, "files", FILE_LOG_SCHEMA, before=batch_id)
         new_and_empty = read_empty_files(spark, inbox).join(done, "file_name", "left_anti")
         files = checkpointed(decode_files(spread(batch.unionByName(new_and_empty))))
         found = search.matches(decodable(files, "file_name"))
@@ -132,7 +135,7 @@ def start_folder_search(
 
 def read_file_log(spark: SparkSession, folder: str) -> DataFrame:
     """Return ``(file_name, status, n_chars, n_matches)`` for every file that has arrived."""
-    return read_stored(spark, folder, "files", FILE_LOG_SCHEMA)
+    return read_batches(spark, folder, "files", FILE_LOG_SCHEMA)
 
 
 def _with_totals(texts: DataFrame, matches: DataFrame, key: str, is_searched: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """Running statistics of matches, kept in tables that each micro-batch updates exactly once.
 
-A batch's merge carries the batch's id as its version, so a replayed batch finds its work done.
+A batch's merge carries the batch's id as its number, so a replayed batch finds its work done.
 """
 
 from collections.abc import Callable
@@ -122,7 +122,7 @@ def start_bursts(
             {"first_at": from_micros(F.col("start")), "last_at": from_micros(F.col("end") - gap)}
         )
         absorbed = stored.join(merged, table.keys, "left_anti")
-        table.merge(batch_id, upserts=merged.where(F.col("n_new") > 0), deletes=absorbed)
+        table.merge(merged.where(F.col("n_new") > 0), deletes=absorbed, number=batch_id)
 
     known = texts.select("doc_id", "set_id", "origin", "created_at", "text").dropna()
     return start_batches(known, process, folder, interval)
@@ -139,4 +139,4 @@ def _accumulate(
 
     additions = checkpointed(combined(additions))
     stored = table.read(before=batch_id, among=additions.select(*table.keys))
-    table.merge(batch_id, combined(additions.unionByName(stored)))
+    table.merge(combined(additions.unionByName(stored)), number=batch_id)

@@ -16,7 +16,7 @@ def find_all_motifs(house):
 
 
 def find_fragments_in_documents(house):
-    fragments = ["the", "tion", "and", "ing"]
+    fragments = ["the", "tion", "ing", "an"]
     return [(row.doc_id, *hit) for row in house.documents for hit in search(row.text, fragments)]
 
 

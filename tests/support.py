@@ -13,6 +13,7 @@ TINY_LIMITS = {
     "broadcast_bytes": 1,
     "list_chars": 10,
     "block_chars": 8,
+    "short_block_chars": 5,
     "bucket_chars": 7,
     "bucket_rows": 3,
     "segment_pieces": 2,

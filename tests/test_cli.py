@@ -42,13 +42,13 @@ def test_files_in_and_out_and_a_dictionary_saved_on_the_way(run, tmp_path):
     (tmp_path / "text").write_bytes(b"CAT\r\nAT")
     files = ["--patterns-file", tmp_path / "list", "-f", tmp_path / "text", "-o", tmp_path / "out"]
     assert "3 patterns" in run("search", *files, "--save", tmp_path / "saved").err
-    assert (tmp_path / "out/report.txt").read_text() == REPORT
+    assert (tmp_path / "out/reports/v0/report.txt").read_text() == REPORT
     assert run("search", "--dictionary", tmp_path / "saved", "-f", tmp_path / "text").out == REPORT
 
 
 def test_a_json_automaton_works_even_without_its_pattern_list(run, tmp_path):
     run("build", "--patterns", "CAT", "AT", "--json", "--no-precompute", "-o", tmp_path)
-    document = json.loads((tmp_path / "automata/0.json").read_text())
+    document = json.loads((tmp_path / "automata/v0/0.json").read_text())
     assert document["fail_functions"] == [0, 4, 5, 0, 0]
     (tmp_path / "bare.json").write_text(json.dumps({"dfa": document["dfa"]}, indent=2))
     assert run("search", "--automaton", tmp_path / "bare.json", "-t", "CAT\nAT").out == REPORT
@@ -90,4 +90,4 @@ def test_patterns_come_from_exactly_one_source(spark, sources):
 
 def test_a_named_query_is_written(spark, run, odd, tmp_path):
     run("query", "validate_patterns", odd.data_dir, "-o", tmp_path)
-    assert spark.read.parquet(f"{tmp_path}/parquet").count() == len(odd.patterns)
+    assert spark.read.parquet(f"{tmp_path}/parquet/v0").count() == len(odd.patterns)

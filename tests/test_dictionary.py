@@ -11,6 +11,7 @@ from needlemill.dictionary.inspection import integrity_problems, next_states
 from needlemill.dictionary.tables import TABLE_SCHEMAS, build_dictionary
 from needlemill.jobs import build
 from needlemill.operators.patterns import IgnoredPatternsWarning, active_entries, apply_edits
+from needlemill.sinks.tables import read_stored
 from needlemill.sources.automaton_files import read_automaton_folder
 from needlemill.sources.tables import SCHEMAS, read_table
 from tests.brute_force import dictionaries as brute_force
@@ -90,8 +91,8 @@ def test_extensions_equal_a_fresh_build_and_a_rebuild_replaces_them(spark, dicti
     store.extend_dictionary(folder, first)
     assert_rows(store.extend_dictionary(folder, second), [(3, "AA", "A", "A", False, True)])
 
-    revised = spark.read.parquet(f"{folder}/lists").select("revision", "set_id").where("revision > 0")
-    assert_rows(revised, [(1, 1), (1, 3), (2, 3)])
+    revised = spark.read.parquet(f"{folder}/tables/v0/revisions/v0/lists")
+    assert_rows(revised.select("set_id"), [(1,), (3,)])
     edited = apply_edits(apply_edits(dictionary.patterns, first), second)
     fresh = build_dictionary(edited, dictionary.lists, precompute=False)
     assert_same_tables(store.load_dictionary(spark, folder), fresh)
@@ -100,9 +101,10 @@ def test_extensions_equal_a_fresh_build_and_a_rebuild_replaces_them(spark, dicti
     assert_same_tables(store.load_dictionary(spark, folder), dictionary)
 
 
-def test_a_half_written_revision_is_ignored(spark, dictionary, tmp_path):
+def test_half_written_builds_and_revisions_are_ignored(spark, dictionary, tmp_path):
     store.save_dictionary(dictionary, str(tmp_path))
-    entries(spark, n1=["AAA"]).write.parquet(f"{tmp_path}/patterns/revision=1")
+    for unfinished in ("v0/revisions/v0", "v1"):
+        entries(spark, n1=["AAA"]).write.parquet(f"{tmp_path}/tables/{unfinished}/patterns")
     assert_rows(store.load_dictionary(spark, str(tmp_path)).patterns, rows_of(dictionary.patterns))
 
 
@@ -124,12 +126,12 @@ def test_json_documents_read_back_as_sound_automata(cramped, odd, tmp_path):
         build.build_documents(sets, patterns, str(tmp_path))
     outcomes = {row[0]: row for row in brute_force.build_dictionaries(odd)}
     rejected = [row[:2] for row in outcomes.values() if row[1] != "built"]
-    assert_rows(cramped.read.parquet(f"{tmp_path}/rejected"), rejected)
+    assert_rows(read_stored(cramped, str(tmp_path), "rejected"), rejected)
 
     for row in odd.pattern_sets:
         _, status, _, _, n_symbols, n_states, n_transitions = outcomes[row.set_id]
         if status == "built":
-            document = json.loads((tmp_path / f"automata/{row.set_id}.json").read_bytes())
+            document = json.loads((tmp_path / f"automata/v0/{row.set_id}.json").read_bytes())
             graph, (_, used, _) = document["dfa"], brute_force.review(odd.entries[row.set_id], row.algorithm, None)
             assert set(document.get("patterns") or [document["pattern"]]) == set(used)
             assert (len(graph["alphabets"]), graph["states"] + 1) == (n_symbols, n_states)
@@ -140,7 +142,7 @@ def test_json_documents_read_back_as_sound_automata(cramped, odd, tmp_path):
                 for symbol, target in graph["transitions"].get(str(number), {}).items():
                     assert target == ids[brute_force.longest_suffix(state + symbol, ids)]
 
-    automata = read_automaton_folder(cramped, f"{tmp_path}/automata")
+    automata = read_automaton_folder(cramped, f"{tmp_path}/automata/v0")
     problems = document_problems(automata).select("automaton_id", "problem")
     assert_rows(problems, [(1, "incomplete"), (4, "incomplete")])
     assert wrong_fail_links(automata).collect() == []
@@ -151,4 +153,4 @@ def test_a_list_too_large_for_one_document_is_rejected(spark, odd, tmp_path, mon
     sets = read_table(spark, odd.data_dir, "pattern_sets").where("set_id in (3, 4)")
     outcomes = build.build_documents(sets, read_table(spark, odd.data_dir, "patterns"), str(tmp_path))
     assert_rows(outcomes, [(3, "too_large", 3), (4, "built", 1)])
-    assert [path.name for path in (tmp_path / "automata").iterdir()] == ["4.json"]
+    assert [path.name for path in tmp_path.glob("automata/v0/*.json")] == ["4.json"]

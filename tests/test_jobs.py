@@ -1,7 +1,7 @@
 """What jobs leave in their folders, and how they behave when they are stopped or run again."""
 
 import csv
-from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from needlemill.queries import inputs
 from needlemill.request_jobs.files import report_file_requests, search_automaton_requests
 from needlemill.request_jobs.queue import run_requests
 from needlemill.sinks.reports import read_csv_reports
+from needlemill.sinks.tables import read_stored
 from needlemill.sources.folders import file_id
 from needlemill.sources.literals import texts_from_values
 from needlemill.sources.tables import read_table
@@ -61,18 +62,17 @@ def undecodable_files(house):
     return [row for row in house.text_files if row.content and house.files[row.file_id] is None]
 
 
-def test_a_folder_search_writes_a_report_per_file(spark, odd, text_folder, tmp_path, out):
-    search.search_folder(spark, ["TATA", "he"], text_folder, "text", out)
-    written = {path.name: path.read_text().splitlines() for path in tmp_path.glob("out/reports/*")}
+def test_a_folder_search_writes_a_report_per_file(spark, odd, text_folder, out):
+    search.search_folder(spark, ["A"], text_folder, "csv", out)
+    reports = Path(search.search_folder(spark, ["TATA", "he"], text_folder, "text", out))
+    written = {path.name: path.read_text().splitlines() for path in reports.glob("*.*")}
     assert written == {
         f"{number}.txt.txt": folders.text_report(basics.search(text, ["TATA", "he"]))
         for number, text in odd.files.items()
         if text is not None
     }
-    quarantine = spark.read.parquet(f"{out}/quarantine").select("file_name", "content")
+    quarantine = read_stored(spark, out, "quarantine").select("file_name", "content")
     assert_rows(quarantine, [(f"{row.file_id}.txt", row.content) for row in undecodable_files(odd)])
-    with pytest.raises(FileExistsError):
-        search.search_folder(spark, ["TATA"], text_folder, "text", out)
 
 
 def test_bad_options_are_refused_before_anything_is_written(spark, table, tmp_path, out):
@@ -93,8 +93,8 @@ def test_a_strict_search_keeps_refused_texts_out_of_the_matches(spark, out):
     texts = texts_from_values(spark, ["ATAT", "ATxA"])
     with pytest.warns(IgnoredPatternsWarning):
         search.search_strictly(texts, ["AT", "x"], None, out, "kmp")
-    assert_rows(spark.read.parquet(f"{out}/matches"), [(0, 0, "AT"), (0, 2, "AT")])
-    assert_rows(spark.read.parquet(f"{out}/quarantine"), [(1, 2, "x", "ATxA")])
+    assert_rows(read_stored(spark, out, "matches"), [(0, 0, "AT"), (0, 2, "AT")])
+    assert_rows(read_stored(spark, out, "quarantine"), [(1, 2, "x", "ATxA")])
 
 
 def test_saved_dictionaries_serve_a_later_search(odd, table, out):
@@ -143,7 +143,7 @@ def test_imported_automata_fill_all_tables(spark, odd, automaton_folder, out):
         ],
     }
     for name, rows in expected.items():
-        assert_rows(spark.read.parquet(f"{out}/{name}"), rows)
+        assert_rows(read_stored(spark, out, name), rows)
 
 
 def test_added_transitions_are_stored_and_then_exist(spark, odd, table, out):
@@ -154,7 +154,7 @@ def test_added_transitions_are_stored_and_then_exist(spark, odd, table, out):
         for call in odd.automaton_calls
         if call.op == "add_edge" and results[call.call_id][0] == "added"
     ]
-    assert added and spark.read.parquet(f"{out}/refused").count() == len(results) - len(added)
+    assert added and read_stored(spark, out, "refused").count() == len(results) - len(added)
     assert automata.add_transitions(*arguments).where("result = 'added'").isEmpty()
     saved = [row[:5] for row in plain_automata.saved_automaton_edges(odd)]
     assert_rows(automata.transition_table(spark, out).read(), saved + added)
@@ -209,20 +209,22 @@ def test_a_resumed_search_skips_finished_days_and_replaces_half_written_ones(spa
     days = sorted({row.received_at.date() for row in odd.texts})
     assert DailySearch(spark, out).run(texts, standing, days_per_step=2, max_steps=1) == days[:2]
     leftover = spark.createDataFrame([(0, 0, "stale")], "doc_id bigint, position int, pattern string")
-    leftover.write.parquet(f"{out}/matches/day={days[2]}")
+    leftover.write.parquet(f"{out}/matches/1/v0/day={days[2]}")
 
-    unfinished = texts.where(F.col("received_at") >= datetime.combine(days[2], datetime.min.time()))
-    blanked = texts.exceptAll(unfinished).withColumn("text", F.lit("TA")).union(unfinished)
+    is_unfinished = F.col("received_at").cast("date") >= days[2]
+    blanked = texts.withColumn("text", F.when(is_unfinished, F.col("text")))
     assert DailySearch(spark, out).run(blanked, standing, days_per_step=100) == days[2:]
     assert_rows(DailySearch(spark, out).summary(), commands.resume_interrupted_search(odd))
 
 
-def test_file_requests_get_a_report_or_a_reason(spark, odd, table, pattern_folder, text_folder, tmp_path, out):
-    report_file_requests(table("search_requests"), pattern_folder, text_folder, out)
+def test_file_requests_get_a_report_or_a_reason(
+    spark, odd, table, pattern_folder, text_folder, out
+):
+    reports = report_file_requests(table("search_requests"), pattern_folder, text_folder, out)
     expected = [(f"{number}.csv", *rest) for number, *rest in folders.search_files_csv_report(odd)]
-    assert_rows(read_csv_reports(spark, f"{out}/reports"), expected)
-    failed = dict(rows_of(spark.read.parquet(f"{out}/failed")))
-    reported = [int(path.stem) for path in tmp_path.glob("out/reports/*")]
+    assert_rows(read_csv_reports(spark, reports), expected)
+    failed = dict(rows_of(read_stored(spark, out, "failed")))
+    reported = [int(path.stem) for path in Path(reports).glob("*.csv")]
     named = [row.request_id for row in odd.search_requests if None not in (row.list_id, row.file_id)]
     assert failed and sorted([*failed, *reported]) == sorted(named)
 
@@ -231,7 +233,7 @@ def test_automaton_requests_get_matches_or_a_reason(spark, odd, table, automaton
     files = decode_files(table("text_files"))
     matches = search_automaton_requests(table("search_requests"), automaton_folder, files, out)
     assert_rows(matches, folders.search_with_saved_automata(odd))
-    reasons = {reason for _, reason in rows_of(spark.read.parquet(f"{out}/failed"))}
+    reasons = {reason for _, reason in rows_of(read_stored(spark, out, "failed"))}
     assert {"unreadable_patterns", "missing_text"} <= reasons
 
 
@@ -247,7 +249,7 @@ def test_every_queued_request_gets_a_file_in_its_format(spark, odd, table, tmp_p
     for request in odd.search_requests:
         status, found = commands.answer(odd, request)
         extension = "csv" if request.output_format == "csv" else "txt"
-        path = tmp_path / f"out/reports/{request.request_id}.{extension}"
+        path = tmp_path / f"out/reports/v0/{request.request_id}.{extension}"
         with open(path, encoding="utf-8", newline="") as report:
             if extension == "txt":
                 lines = [f"Error: {status}"] if found is None else folders.text_report(found)

@@ -85,6 +85,19 @@ def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, limit, join):
         assert join in final_plan(spark.range(5).join(lookup_table(exploded), "id"))
 
 
+def test_a_hot_key_is_split_in_a_shuffled_lookup_even_if_a_grouping_follows(spark):
+    session = spark.newSession()
+    adaptive = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    rows = session.range(100_000).withColumn("key", F.least("id", F.lit(99)))
+    with settings(session, adaptive), limits(session, broadcast_bytes=1):
+        joined = rows.join(lookup_table(rows.groupBy("key").count()), "key")
+        assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("id"), F.max("count")))
+
+
 @pytest.mark.parametrize("n_rows, is_shuffled", [(10, False), (10**5, True), (10**12, False)])
 def test_only_small_inputs_are_spread(spark, n_rows, is_shuffled):
     rows = spark.range(n_rows)

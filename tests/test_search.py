@@ -36,9 +36,9 @@ EXAMPLES = [
 ]
 STRATEGIES = {
     "broadcast": {},
-    "short blocks": {"block_chars": 1},
+    "short blocks": {"block_chars": 1, "short_block_chars": 1},
     "attached lists": {"broadcast_chars": 1},
-    "anchor joins": {"broadcast_chars": 1, "list_chars": 1, "block_chars": 1},
+    "anchor joins": {"broadcast_chars": 1, "list_chars": 1, "short_block_chars": 1},
     "mixed and shuffled": {"broadcast_chars": 60, "list_chars": 150, "broadcast_bytes": 1},
 }
 

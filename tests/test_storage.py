@@ -9,6 +9,7 @@ from needlemill.functions.strings import WHITE_SPACE
 from needlemill.sinks.files import write_files
 from needlemill.sinks.keyed_table import KeyedTable
 from needlemill.sinks.reports import read_csv_reports, read_text_reports, report_files
+from needlemill.sinks.tables import read_stored, store_table
 from needlemill.sources.feeds import in_batches
 from needlemill.sources.folders import file_id, read_folder
 from tests.brute_force.folders import text_report
@@ -23,6 +24,19 @@ def table_of(spark, schema, *rows):
     return spark.createDataFrame(list(rows), schema).coalesce(1)
 
 
+def test_only_a_complete_run_replaces_a_table_and_no_file_is_touched(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table/unrelated.txt").write_text("kept")
+    store_table(spark.range(1), str(tmp_path), "table")
+    earlier_files = set(tmp_path.rglob("*"))
+    with pytest.raises(Exception, match="lost"):
+        store_table(spark.range(1).where("raise_error('lost') IS NULL"), str(tmp_path), "table")
+    assert read_stored(spark, str(tmp_path), "table").count() == 1
+    store_table(spark.range(3), str(tmp_path), "table")
+    assert read_stored(spark, str(tmp_path), "table").count() == 3
+    assert earlier_files < set(tmp_path.rglob("*"))
+
+
 def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=3)
     merges = [
@@ -35,22 +49,22 @@ def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
     history = [{}]
     for upserts, deletes in merges:
         gone = table_of(spark, "key int", *zip(deletes))
-        table.merge(table.next_version(), table_of(spark, PAIRS, *upserts.items()), gone)
+        table.merge(table_of(spark, PAIRS, *upserts.items()), gone)
         history.append({k: v for k, v in history[-1].items() if k not in deletes} | upserts)
-    assert (tmp_path / "snapshots/2/_SUCCESS").exists()
-    for version, expected in enumerate(history):
-        assert_rows(table.read(before=version), expected.items())
+    assert (tmp_path / "snapshots/3/v0/_SUCCESS").exists()
+    for number, expected in enumerate(history):
+        assert_rows(table.read(before=number), expected.items())
     assert_rows(table.read(among=table_of(spark, "key int", (2,), (3,))), [(2, "e")])
 
 
 def test_a_merge_counts_only_once_and_only_when_complete(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
-    table.merge(0, table_of(spark, PAIRS, (1, "a")))
-    table.merge(0, table_of(spark, PAIRS, (1, "replayed")))
-    (tmp_path / "changes/1").mkdir()
-    (tmp_path / "changes/1/part-0.parquet").write_text("cut short")
+    table.merge(table_of(spark, PAIRS, (1, "a")), number=0)
+    table.merge(table_of(spark, PAIRS, (1, "replayed")), number=0)
+    (tmp_path / "changes/1/v0").mkdir(parents=True)
+    (tmp_path / "changes/1/v0/part-0.parquet").write_text("cut short")
     assert_rows(table.read(), [(1, "a")])
-    table.merge(table.next_version(), table_of(spark, PAIRS, (2, "b")))
+    table.merge(table_of(spark, PAIRS, (2, "b")))
     assert_rows(table.read(), [(1, "a"), (2, "b")])
 
 

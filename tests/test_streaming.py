@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from needlemill.jobs.build import build_compact
 from needlemill.operators.history import PatternHistory
 from needlemill.queries import inputs
+from needlemill.sinks.tables import read_batches
 from needlemill.sources.folders import file_id
 from needlemill.sources.tables import read_table
 from needlemill.streaming import pipes, runner, texts, totals
@@ -98,7 +99,7 @@ def test_checked_search(spark, odd, feed, own_lists, out):
     feed("texts", texts.start_checked_search, sets=sets, search=own_lists)
     routes = list(streams.stream_alphabet_quarantine(odd))
     assert_rows(texts.read_routes(spark, out), routes)
-    quarantine = spark.read.parquet(f"{out}/quarantine").select("doc_id", "route")
+    quarantine = read_batches(spark, out, "quarantine", "doc_id bigint, route string")
     assert_rows(quarantine, [row[:2] for row in routes if row[1] != "searched"])
     assert texts.read_text_matches(spark, out).count() == sum(row[3] or 0 for row in routes)
 
