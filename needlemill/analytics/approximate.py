@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.operators.anchors import AnchorIndex, fixed_width, length_classes
+from needlemill.functions.fixed_width import to_fixed_width
+from needlemill.operators.anchors import AnchorIndex, length_classes
 from needlemill.operators.blocks import carried_columns, split_blocks
 from needlemill.operators.patterns import distinct_patterns
 from needlemill.operators.search import PatternSearch
@@ -40,7 +41,7 @@ def combine_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def frequent_patterns(partial_counts: DataFrame, share: float, error: float) -> DataFrame:
-    """Add up ``(pattern, n_matches)`` rows for the patterns with at least ``share`` of all matches.
+    """Add up ``(pattern, n_matches)`` rows; keep the patterns with ``share`` of the total.
 
     Each task keeps a Misra-Gries summary of about ``1 / error`` counters, and only these are
     shuffled. Counts are too low by less than ``error`` of all matches, and no pattern below
@@ -76,7 +77,7 @@ def frequent_patterns(partial_counts: DataFrame, share: float, error: float) ->
 
 
 def gap_quantiles(matches: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
-    """Per pattern: ``n_gaps`` between the starts of successive matches, and named quantiles of them.
+    """Per pattern: ``n_gaps`` between the starts of successive matches, and named quantiles.
 
     Each quantile is a true gap whose rank is off by at most a thousandth of ``n_gaps``.
     """
@@ -131,7 +132,7 @@ def candidate_texts(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     size = limits_of(texts.sparkSession).short_block_chars
     blocks = split_blocks(texts, size, lead=classes[-1].longest - 1)
     stretches = AnchorIndex(patterns, [], classes).candidates(blocks)
-    fingerprints = patterns.select(F.xxhash64(fixed_width("pattern")).alias("fingerprint"))
+    fingerprints = patterns.select(F.xxhash64(to_fixed_width("pattern")).alias("fingerprint"))
     return (
         stretches.select(*carried, F.xxhash64("symbols").alias("fingerprint"))
         .join(hinted_by_size(fingerprints), "fingerprint", "left_semi")

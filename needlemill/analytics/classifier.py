@@ -80,7 +80,9 @@ class MatchClassifier:
             .agg(F.sum(n_matches).alias("n_matches"))
             .withColumn("classes", classes)
             .select(key, n_matches, F.inline_outer("classes"))
-            .select(key, "label", (F.col("log_size") - n_matches * F.col("log_total")).alias("score"))
+            .select(
+                key, "label", (F.col("log_size") - n_matches * F.col("log_total")).alias("score")
+            )
         )
         evidence = (
             tallies.select(key, "pattern", n_matches)

@@ -83,7 +83,8 @@ def _group_means(profiles: DataFrame, group: str, k: int, n_patterns: int) -> np
         *(F.when(F.col(group).eqNullSafe(row[group]), number) for number, row in enumerate(common))
     )
     seeded = profiles.select("ids", "weights", seed.alias("seed")).where(F.col("seed").isNotNull())
-    return _add_up(seeded, (len(common), n_patterns), lambda batch: (batch["seed"].to_numpy(), 0)).means
+    shape = len(common), n_patterns
+    return _add_up(seeded, shape, lambda batch: (batch["seed"].to_numpy(), 0)).means
 
 
 def _converge(profiles: DataFrame, means: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -117,7 +118,7 @@ def _draw_centre(profiles: DataFrame, centres: np.ndarray, draw: int) -> np.ndar
 
 
 def _lloyd_step(profiles: DataFrame, centres: np.ndarray, previous: np.ndarray | None) -> _Step:
-    """Assign to the nearest centre, and count the texts that clearly gain by leaving their cluster."""
+    """Assign to the nearest centre, and count the texts that clearly gain by moving."""
     shipped = profiles.sparkSession.sparkContext.broadcast((centres, previous))
 
     def assign(batch: pa.RecordBatch) -> tuple[np.ndarray, int]:
@@ -148,7 +149,8 @@ def _add_up(profiles: DataFrame, shape: tuple[int, int], assign: Callable) -> _S
             yield pa.record_batch({"slot": slots, "n": totals[slots].astype(np.int64)})
 
     exact_sum = F.sum(F.col("n").cast("decimal(28,0)")).cast("double").alias("n")
-    table = profiles.mapInArrow(add_up, "slot bigint, n bigint").groupBy("slot").agg(exact_sum).toArrow()
+    partial_sums = profiles.mapInArrow(add_up, "slot bigint, n bigint")
+    table = partial_sums.groupBy("slot").agg(exact_sum).toArrow()
     totals = np.zeros(n_values + k + 1)
     totals[table["slot"].to_numpy()] = table["n"].to_numpy()
     sizes = totals[n_values:-1]
@@ -178,5 +180,7 @@ def _entries(ids: pa.ListArray, weights: pa.ListArray) -> tuple[np.ndarray, np.n
 def _distances(ids: pa.ListArray, weights: pa.ListArray, centres: np.ndarray) -> np.ndarray:
     """A matrix of centres by profiles; profiles have length 1."""
     rows, columns, values = _entries(ids, weights)
-    products = np.array([np.bincount(rows, centre[columns] * values, len(ids)) for centre in centres])
+    products = np.array(
+        [np.bincount(rows, centre[columns] * values, len(ids)) for centre in centres]
+    )
     return np.sqrt(np.maximum(1 - 2 * products + (centres**2).sum(axis=1)[:, None], 0))

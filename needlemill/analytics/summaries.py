@@ -30,7 +30,8 @@ def rollup_totals(text_totals: DataFrame, levels: list[str]) -> DataFrame:
     there even if no text is.
     """
     no_text = text_totals.sparkSession.range(1).select(F.lit(None).cast("long").alias("n_matches"))
-    level = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in reversed(levels)), F.lit("all"))
+    finest_first = (F.when(F.grouping(name) == 0, name) for name in reversed(levels))
+    level = F.coalesce(*finest_first, F.lit("all"))
     return (
         text_totals.unionByName(no_text, allowMissingColumns=True)
         .rollup(*levels)
@@ -47,7 +48,7 @@ def totals_of_all_patterns(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def text_profiles(texts: DataFrame, search: PatternSearch) -> DataFrame:
-    """Return every text's ``n_matches``, ``n_patterns`` and ``top_pattern``, the smallest on ties."""
+    """Return each text's ``n_matches``, ``n_patterns`` and ``top_pattern`` (smallest on ties)."""
     rank = F.struct(-F.col("n_matches"), "pattern")
     return (
         search.tallies(texts, keep_unmatched=True)
@@ -66,12 +67,14 @@ def top_texts(tallies: DataFrame, key: str, n_texts: int) -> DataFrame:
     Spark keeps only the best ``n_texts`` of each partition before it shuffles by pattern.
     """
     best_first = Window.partitionBy("pattern").orderBy(F.desc("n_matches"), key)
-    ranked = tallies.select("pattern", F.row_number().over(best_first).alias("rank"), key, "n_matches")
+    ranked = tallies.select(
+        "pattern", F.row_number().over(best_first).alias("rank"), key, "n_matches"
+    )
     return ranked.where(F.col("rank") <= n_texts)
 
 
 def list_hit_rates(texts: DataFrame, patterns: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per list: how many of its own texts match, and how many of its patterns none of them holds."""
+    """Per list: how many of its own texts match, and how many of its patterns never do."""
     tallies = PatternSearch(patterns, by="set_id").block_tallies(texts)
     held = checkpointed(tallies.select("set_id", "doc_id", "pattern"))
     coverage = held.groupBy("set_id", "doc_id").agg(F.count("pattern").alias("n_matches"))
@@ -118,13 +121,14 @@ def density_windows(pieces: DataFrame, key: str, search: PatternSearch, width: i
     """
     segments = join_pieces(pieces, key, search.overlap)
     first, end, window = F.col("first"), F.col("end"), F.col("window")
+    touched = F.sequence(bucket_of(first, width), bucket_of(end - 1, width))
     extents = (
         segments.select(
             key,
             (F.col("start") + F.col("lead_chars")).alias("first"),
             (F.col("start") + F.length("text")).alias("end"),
         )
-        .withColumn("window", F.explode(F.sequence(bucket_of(first, width), bucket_of(end - 1, width))))
+        .withColumn("window", F.explode(touched))
         .select(key, window, F.least(end - window * width, F.lit(width)).alias("n_chars"))
     )
     matches = find_in_segments(segments, search).select(

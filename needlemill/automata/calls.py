@@ -25,7 +25,9 @@ def answer_lookups(calls: DataFrame, automata: DataFrame) -> DataFrame:
 
     ``status`` is no_automaton, no_state, no_transition or found.
     """
-    ranges, edges, marks = _measured(_ranges(automata), edge_table(automata), accepting_table(automata))
+    ranges, edges, marks = _measured(
+        _ranges(automata), edge_table(automata), accepting_table(automata)
+    )
     exists = state_exists(F.col("state"))
     status = (
         F.when(F.col("is_known").isNull(), "no_automaton")
@@ -95,7 +97,7 @@ def judge_new_edges(calls: DataFrame, automata: DataFrame, edges: DataFrame) ->
 
 
 def judge_marks(calls: DataFrame, automata: DataFrame) -> DataFrame:
-    """Return each ``mark`` and ``unmark`` call with its ``reason`` for refusal, null if it is valid."""
+    """Return each ``mark`` and ``unmark`` call with the ``reason`` to refuse it, if any."""
     reason = F.when(F.col("is_known").isNull(), "no_automaton").when(
         ~state_exists(F.col("state")), "no_state"
     )

@@ -1,13 +1,13 @@
 """Reachability in saved automata: levels, useless states, spelled words and failure link audits.
 
-A saved automaton is one document, so its graph is no larger than the row that it arrived in. Walking
-it there takes one pass, where repeated joins would take a shuffle for every level of the deepest.
+A saved automaton is one document, so its graph is no larger than the row that it arrived in. A walk
+within that row takes one pass, where joins would take a shuffle for every level of the deepest.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.automata.parsing import state_exists
@@ -50,7 +50,9 @@ def useless_states(automata: DataFrame) -> DataFrame:
     A state is productive if it accepts or leads to one that does. Only existing states count.
     """
     reached = F.udf(_reached_states, "array<int>", useArrow=True)
-    sound = F.filter("edges", lambda edge: state_exists(edge["state"]) & state_exists(edge["to_state"]))
+    sound = F.filter(
+        "edges", lambda edge: state_exists(edge["state"]) & state_exists(edge["to_state"])
+    )
     walked = checkpointed(
         automata.withColumn("edges", sound).select(
             "automaton_id",
@@ -78,10 +80,17 @@ def spelled_patterns(automata: DataFrame) -> DataFrame:
     Returns ``(automaton_id, state, pattern, label_agrees)``; ``pattern`` is null if no path of
     success edges leads to the state.
     """
-    words = unnest(_with_words(automata, F.col("accepting")), "words", "labels")
-    agrees = F.col("labels")[F.col("state")] == F.col("word")
-    return words.select(
-        "automaton_id", "state", F.col("word").alias("pattern"), agrees.alias("label_agrees")
+    labelled = F.arrays_zip("words", F.coalesce("labels", F.array()).alias("label"))
+    word = F.col("words.word")
+    return (
+        _with_words(automata, F.col("accepting"))
+        .select("automaton_id", F.inline(labelled))
+        .select(
+            "automaton_id",
+            "words.state",
+            word.alias("pattern"),
+            (F.col("label") == word).alias("label_agrees"),
+        )
     )
 
 
@@ -116,7 +125,7 @@ def wrong_fail_links(automata: DataFrame) -> DataFrame:
     )
 
 
-def _with_words(automata: DataFrame, wanted) -> DataFrame:
+def _with_words(automata: DataFrame, wanted: Column) -> DataFrame:
     """Add the ``words`` of the wanted states or, if that is null, of all states that have one.
 
     A state's word is the shortest, then smallest, string that success edges spell from state 0.

@@ -5,6 +5,8 @@ member is absent, null or of its type. A state used as a key is a decimal number
 as a key is one code point. Null members count as absent; of repeated keys, the last counts.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,34 +42,13 @@ def parse_automata(bodies: DataFrame) -> DataFrame:
 
     The parts are ``algorithm`` and ``fail_functions`` as stored, ``listed_patterns`` (from
     ``patterns`` or else ``pattern``), ``highest_state``, ``initial_state``, the distinct entries of
-    ``alphabet`` and ``accepting``, ``labels`` by state, and ``edges``: an array of
-    ``(state, symbol, to_state, kind)``. Nothing is checked against the range of states.
+    ``alphabet`` and ``accepting``, the ``labels`` of those accepting states if there are any, and
+    ``edges``: an array of ``(state, symbol, to_state, kind)``. No state is checked for its range.
     """
     carried = [name for name in bodies.columns if name != "body"]
-    document = F.col("document")
-    graph = document["dfa"]
-    pattern = _text(document["pattern"])
-    labels = _last_of_each_key(document["pattern_map"]).cast("map<string,string>")
-    parts = {
-        "algorithm": _text(document["algorithm"]),
-        "listed_patterns": F.coalesce(
-            document["patterns"].cast("array<string>"), F.when(pattern.isNotNull(), F.array(pattern))
-        ),
-        "highest_state": graph["states"],
-        "initial_state": graph["initial_state"],
-        "alphabet": _distinct_entries(graph["alphabets"].cast("array<string>")),
-        "accepting": _distinct_entries(graph["accepting_states"]),
-        "edges": _edges(graph["transitions"], graph["transition_types"]),
-        "fail_functions": document["fail_functions"],
-        "labels": F.transform_keys(labels, lambda state, _: state.cast("int")),
-    }
     # The generator keeps later filters and projections from parsing a body more than once.
-    documents = spread(bodies).select(*carried, F.explode(_parsed(F.col("body"))).alias("document"))
-    return documents.select(
-        *carried,
-        document.isNotNull().alias("readable"),
-        *(F.when(document.isNotNull(), part).alias(name) for name, part in parts.items()),
-    )
+    documents = spread(bodies).select(*carried, F.explode(_parsed_body()).alias("document"))
+    return documents.select(*carried, *_parts_of_document())
 
 
 def readable_automata(bodies: DataFrame) -> DataFrame:
@@ -85,17 +66,44 @@ def n_states() -> Column:
     return F.greatest(F.col("highest_state").cast("long") + 1, F.lit(0))
 
 
-def _parsed(body: Column) -> Column:
+# Both expressions are constant, and building them takes hundreds of calls into the JVM.
+@cache
+def _parts_of_document() -> tuple[Column, ...]:
+    document = F.col("document")
+    graph, pattern = document["dfa"], _text(document["pattern"])
+    accepting = _distinct_entries(graph["accepting_states"])
+    parts = {
+        "algorithm": _text(document["algorithm"]),
+        "listed_patterns": F.coalesce(
+            document["patterns"].cast("array<string>"),
+            F.when(pattern.isNotNull(), F.array(pattern)),
+        ),
+        "highest_state": graph["states"],
+        "initial_state": graph["initial_state"],
+        "alphabet": _distinct_entries(graph["alphabets"].cast("array<string>")),
+        "accepting": accepting,
+        "edges": _edges(graph["transitions"], graph["transition_types"]),
+        "fail_functions": document["fail_functions"],
+        "labels": _labels(accepting, document["pattern_map"]),
+    }
+    readable = document.isNotNull()
+    known = (F.when(readable, part).alias(name) for name, part in parts.items())
+    return readable.alias("readable"), *known
+
+
+@cache
+def _parsed_body() -> Column:
     """An array of one element: the document, or null if the body is unreadable."""
     # Spark stops reading after the first value. The envelope exposes whatever follows it.
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}')),
+        F.concat(F.lit('{"documents":['), "body", F.lit('],"closed":true}')),
         f"documents array<{DOCUMENT_SCHEMA}>, closed boolean, malformed string",
         _STRICT_JSON,
     )
 
     def unwrap(parsed: Column) -> Column:
-        is_one = parsed["malformed"].isNull() & parsed["closed"] & (F.size(parsed["documents"]) == 1)
+        is_json = parsed["malformed"].isNull() & parsed["closed"]
+        is_one = is_json & (F.size(parsed["documents"]) == 1)
         document = F.get(parsed["documents"], 0)
         return F.when(is_one & _has_layout(document), document)
 
@@ -112,7 +120,8 @@ def _has_layout(document: Column) -> Column:
         & _by_state(document["pattern_map"], _is_text)
         & _by_state(graph["transitions"], _by_symbol)
         & _by_state(
-            graph["transition_types"], lambda row: _by_symbol(row) & _all(F.map_values(row), _is_text)
+            graph["transition_types"],
+            lambda row: _by_symbol(row) & _all(F.map_values(row), _is_text),
         )
     )
 
@@ -126,8 +135,8 @@ def _is_text(value: Column) -> Column:
 
 
 def _by_state(mapping: Column, check) -> Column:
-    keys_are_states = _all(F.map_keys(mapping), lambda key: key.try_cast("int").cast("string") == key)
-    return keys_are_states & _all(F.map_values(mapping), check)
+    are_states = _all(F.map_keys(mapping), lambda key: key.try_cast("int").cast("string") == key)
+    return are_states & _all(F.map_values(mapping), check)
 
 
 def _by_symbol(mapping: Column) -> Column:
@@ -146,12 +155,19 @@ def _last_of_each_key(mapping: Column) -> Column:
     keys = F.map_keys(mapping)
     last_entries = F.filter(
         F.map_entries(mapping),
-        lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"]),
+        lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"]),
     )
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     return F.when(has_repeats, F.map_from_entries(last_entries)).otherwise(mapping)
 
 
+def _labels(states: Column, pattern_map: Column) -> Column:
+    """Zipping maps takes linear time and keeps the first one's order; each lookup would scan."""
+    wanted = F.map_from_arrays(states.cast("array<string>"), states)
+    zipped = F.map_zip_with(wanted, _last_of_each_key(pattern_map), lambda key, state, label: label)
+    return F.slice(F.map_values(zipped), 1, F.size(states)).cast("array<string>")
+
+
 def _zip_values(targets: Column, kinds: Column, combine) -> Column:
     """Combine the entries of two maps by key, for the keys that have a value in ``targets``."""
     zipped = F.map_zip_with(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.plans.joins import lookup_table, salt_counts, with_salt
+from needlemill.plans.partitioning import spread
 
 _TRACES = "array<struct<stopped_at:int,final_state:int,accept_ends:array<int>>>"
 
@@ -24,14 +25,15 @@ def replay_texts(texts: DataFrame, key: str, automata: DataFrame) -> DataFrame:
     bundles = (
         with_salt(texts, counts, ["automaton_id"], key)
         .groupBy("automaton_id", "salt")
-        .agg(F.collect_list(F.struct(key, "text")).alias("bundle"))
+        .agg(F.sort_array(F.collect_list(F.struct(key, "text"))).alias("bundle"))
     )
     graphs = automata.select(
         "automaton_id", "edges.state", "edges.symbol", "edges.to_state", "accepting"
     )
     trace = F.udf(_trace_bundle, _TRACES, useArrow=True)
     return (
-        bundles.join(lookup_table(graphs), "automaton_id")
+        spread(bundles)
+        .join(lookup_table(graphs), "automaton_id")
         .withColumn("trace", trace("bundle.text", "state", "symbol", "to_state", "accepting"))
         .select(F.inline(F.arrays_zip(F.col("bundle")[key].alias(key), "trace")))
         .select(key, "trace.*")
@@ -39,7 +41,11 @@ def replay_texts(texts: DataFrame, key: str, automata: DataFrame) -> DataFrame:
 
 
 def _trace_bundle(
-    texts: list[str], sources: list[int], symbols: list[str], targets: list[int], accepting: list[int]
+    texts: list[str],
+    sources: list[int],
+    symbols: list[str],
+    targets: list[int],
+    accepting: list[int],
 ) -> list[tuple]:
     table, accepts = dict(zip(zip(sources, symbols), targets)), set(accepting)
 

@@ -7,7 +7,9 @@ from needlemill.automata.parsing import n_states, state_exists
 from needlemill.dictionary.links import FAILURE, SUCCESS
 from needlemill.functions.strings import is_filled
 from needlemill.operators.patterns import ALGORITHMS, MULTI_PATTERN, SINGLE_PATTERN
+from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.partitioning import count_up_to
+from needlemill.plans.storage import checkpointed
 
 
 def summary_table(automata: DataFrame, *carried: str) -> DataFrame:
@@ -27,9 +29,8 @@ def summary_table(automata: DataFrame, *carried: str) -> DataFrame:
 
 
 def pattern_table(automata: DataFrame) -> DataFrame:
-    """Return the distinct non-empty patterns: the listed ones or else the accepting states' labels."""
-    labels = F.transform("accepting", lambda state: F.col("labels")[state])
-    patterns = F.filter(F.array_distinct(F.coalesce("listed_patterns", labels)), is_filled)
+    """Return the distinct non-empty patterns: the listed ones, or else the accepting labels."""
+    patterns = F.filter(F.array_distinct(F.coalesce("listed_patterns", "labels")), is_filled)
     return automata.select("automaton_id", F.explode(patterns).alias("pattern"))
 
 
@@ -39,7 +40,7 @@ def edge_table(automata: DataFrame) -> DataFrame:
 
 
 def accepting_table(automata: DataFrame) -> DataFrame:
-    """Return ``(automaton_id, state, accepting)`` for the states listed as accepting, in range or not."""
+    """Return ``(automaton_id, state, accepting)`` for the listed states, in range or not."""
     return automata.select(
         "automaton_id", F.explode("accepting").alias("state"), F.lit(True).alias("accepting")
     )
@@ -47,9 +48,11 @@ def accepting_table(automata: DataFrame) -> DataFrame:
 
 def edges_with_acceptance(automata: DataFrame) -> DataFrame:
     """Return :func:`edge_table` with ``to_accepting``."""
-    edges = unnest(automata, "edges", "accepting")
-    accepts = F.array_contains("accepting", F.col("to_state"))
-    return edges.withColumn("to_accepting", accepts).drop("accepting")
+    automata = checkpointed(automata.select("automaton_id", "edges", "accepting"))
+    edges = edge_table(automata)
+    marks = accepting_table(automata).toDF("automaton_id", "to_state", "to_accepting")
+    marked = edges.join(hinted_by_size(marks), ["automaton_id", "to_state"], "left")
+    return marked.select(*edges.columns, "to_accepting").fillna(False)
 
 
 def existing_states(automata: DataFrame, *carried: str) -> DataFrame:
@@ -77,7 +80,7 @@ def fail_link_table(automata: DataFrame) -> DataFrame:
 
 
 def integrity_problems(automata: DataFrame) -> DataFrame:
-    """Return ``(automaton_id, problem, n_cases)`` for everything that is wrong; needs no shuffle."""
+    """Return ``(automaton_id, problem, n_cases)`` for all that is wrong, without a shuffle."""
 
     def n_edges(condition) -> Column:
         return F.size(F.filter("edges", condition))
@@ -88,7 +91,7 @@ def integrity_problems(automata: DataFrame) -> DataFrame:
     def lacks_kind(edge: Column) -> Column:
         return edge["kind"].isNull() | ~edge["kind"].isin(SUCCESS, FAILURE)
 
-    n_needed = n_states() * F.size("alphabet")
+    n_defined = n_edges(lambda edge: state_exists(edge["state"]) & in_alphabet(edge))
     cases = {
         "unknown_source": n_edges(lambda edge: ~state_exists(edge["state"])),
         "unknown_target": n_edges(lambda edge: ~state_exists(edge["to_state"])),
@@ -96,9 +99,11 @@ def integrity_problems(automata: DataFrame) -> DataFrame:
         "bad_kind": n_edges(lacks_kind),
         "unknown_accepting": F.size(F.filter("accepting", lambda state: ~state_exists(state))),
         "no_initial": ~state_exists(F.col("initial_state")),
-        "incomplete": n_needed - n_edges(lambda edge: state_exists(edge["state"]) & in_alphabet(edge)),
+        "incomplete": n_states() * F.size("alphabet") - n_defined,
     }
-    counted = F.map_from_arrays(F.lit(list(cases)), F.array(*(n.cast("long") for n in cases.values())))
+    counted = F.map_from_arrays(
+        F.lit(list(cases)), F.array(*(n.cast("long") for n in cases.values()))
+    )
     unreadable = F.create_map(F.lit("unreadable"), F.lit(1))
     problems = F.explode(F.when(F.col("readable"), counted).otherwise(unreadable))
     found = automata.select("automaton_id", problems.alias("problem", "n_cases"))

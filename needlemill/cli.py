@@ -4,11 +4,12 @@ import argparse
 import sys
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException, IllegalArgumentException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from needlemill.jobs.single import PatternList, load_entries
 from needlemill.operators.patterns import ALGORITHMS, MULTI_PATTERN
+from needlemill.plans.storage import checkpointed
 from needlemill.queries.catalog import QUERIES
 from needlemill.session import session_builder
 from needlemill.sinks.files import store_files
@@ -17,7 +18,7 @@ from needlemill.sinks.reports import CSV_HEADER, REPORT_FORMATS
 from needlemill.sources.large_files import read_file_pieces, spool
 from needlemill.sources.literals import texts_from_values
 
-INPUT_ERRORS = (ValueError, OSError, AnalysisException, IllegalArgumentException)
+INPUT_ERRORS = (ValueError, OSError, AnalysisException, SparkRuntimeException)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -51,7 +52,8 @@ def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.output:
         _tell(f"Wrote {store_files(files, arguments.output, 'reports')}")
         return
-    for part in files.sort("first_no").toLocalIterator():
+    # The report is finished first, so that a failure never leaves half of it printed.
+    for part in checkpointed(files.sort("first_no")).toLocalIterator():
         content = part["content"]
         sys.stdout.write(content if part["first_no"] == 1 else content.removeprefix(CSV_HEADER))
 
@@ -115,7 +117,11 @@ def _list_options() -> argparse.ArgumentParser:
     source.add_argument("--dictionary", metavar="FOLDER", help="tables that build saved")
     source.add_argument("--automaton", metavar="FILE", help="an automaton saved as JSON")
     options.add_argument(
-        "-a", "--algorithm", choices=ALGORITHMS, default=MULTI_PATTERN, help="kmp: first pattern only"
+        "-a",
+        "--algorithm",
+        choices=ALGORITHMS,
+        default=MULTI_PATTERN,
+        help="kmp: first pattern only",
     )
     options.add_argument("--alphabet", metavar="SYMBOLS", help="refuse all other symbols")
     options.add_argument(

@@ -74,7 +74,9 @@ def _document(states: Column) -> Column:
     moving = F.filter(states, lambda state: state["moves"].isNotNull())
 
     def by_state_and_symbol(field: str) -> Column:
-        rows = F.transform(moving["moves"], lambda row: F.map_from_arrays(row["symbol"], row[field]))
+        rows = F.transform(
+            moving["moves"], lambda row: F.map_from_arrays(row["symbol"], row[field])
+        )
         return F.map_from_arrays(moving["state_id"], rows)
 
     graph = F.struct(

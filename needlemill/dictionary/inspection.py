@@ -43,7 +43,9 @@ def integrity_problems(dictionary: Dictionary) -> DataFrame:
         "unknown_source": unknown(transitions, "state", states),
         "unknown_target": unknown(transitions, "to_state", states),
         "foreign_symbol": unknown(transitions, "symbol", dictionary.alphabet),
-        "repeated_transition": transitions.groupBy(*EDGE_KEY).agg((F.count("*") - 1).alias("count")),
+        "repeated_transition": transitions.groupBy(*EDGE_KEY).agg(
+            (F.count("*") - 1).alias("count")
+        ),
         "unknown_fail_state": unknown(dictionary.fail_links, "fail_state", states),
         "unknown_pattern_state": unknown(dictionary.patterns, "pattern", states),
     }

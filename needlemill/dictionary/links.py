@@ -60,7 +60,7 @@ def fail_links(linked: DataFrame) -> DataFrame:
 
 
 def outputs(linked: DataFrame) -> DataFrame:
-    """Return every ``pattern`` to report in a state; it is ``inherited`` if it is a proper suffix."""
+    """Return every ``pattern`` to report in a state; a proper suffix is ``inherited``."""
     return linked.withColumn("n_chars", F.explode("output_sizes")).select(
         "set_id",
         "state",
@@ -123,7 +123,7 @@ def _lent_states(sliced: DataFrame) -> DataFrame:
 
 
 def _follow_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk states in reversed-text order; each list begins with its root, which resets the chain."""
+    """Walk states in reversed-text order; a list begins with its root, which resets the chain."""
     chain = []
     for batch in batches:
         fail_states, output_sizes, move_symbols, move_depths = links = [], [], [], []

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from needlemill.dictionary import links
 from needlemill.dictionary.states import children, trie_states
 from needlemill.functions.strings import distinct_symbols, symbols
-from needlemill.operators.alphabets import used_symbols
+from needlemill.operators.patterns import used_symbols
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.storage import checkpointed
@@ -30,7 +30,7 @@ TABLE_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dictionary:
-    """The tables of ``TABLE_SCHEMAS``. A list without ``precompute`` has only success transitions."""
+    """The tables of ``TABLE_SCHEMAS``. Only ``precompute`` lists have failure transitions."""
 
     lists: DataFrame
     patterns: DataFrame

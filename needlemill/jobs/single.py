@@ -10,7 +10,13 @@ from needlemill.automata.graphs import spelled_patterns
 from needlemill.automata.tables import pattern_table
 from needlemill.dictionary.store import load_dictionary
 from needlemill.dictionary.tables import SOLE_LIST, as_sole_list
-from needlemill.jobs.build import BUILT, build_documents, build_from_lists, review_lists, used_entries
+from needlemill.jobs.build import (
+    BUILT,
+    build_documents,
+    build_from_lists,
+    review_lists,
+    used_entries,
+)
 from needlemill.operators.alphabets import with_first_violation
 from needlemill.operators.patterns import MULTI_PATTERN, check_algorithm
 from needlemill.operators.pieces import find_in_segments, join_pieces
@@ -64,7 +70,9 @@ class PatternList:
         documents = current_version(self.entries.sparkSession, f"{folder}/automata")
         return f"{documents}/{SOLE_LIST}.json"
 
-    def report(self, pieces: DataFrame, output_format: str = "text", strict: bool = False) -> DataFrame:
+    def report(
+        self, pieces: DataFrame, output_format: str = "text", strict: bool = False
+    ) -> DataFrame:
         """Search the text that ``(seq, text)`` pieces make up; return its report's files.
 
         Args:
@@ -124,7 +132,9 @@ def load_entries(
         files = load_text_folder(spark, patterns_file)
         if not undecodable(files).isEmpty():
             raise ValueError(f"{patterns_file} is not UTF-8")
-        return pattern_lines(files, "file_name").select(F.col("line_no").alias("pattern_id"), "pattern")
+        return pattern_lines(files, "file_name").select(
+            F.col("line_no").alias("pattern_id"), "pattern"
+        )
     if dictionary is not None:
         saved = load_dictionary(spark, dictionary).patterns.where("active")
     else:

@@ -13,7 +13,7 @@ from needlemill.functions.strings import (
     symbols,
 )
 from needlemill.operators.blocks import carried_columns, split_blocks
-from needlemill.operators.patterns import distinct_patterns
+from needlemill.operators.patterns import distinct_patterns, used_symbols
 from needlemill.plans.joins import lookup_table
 from needlemill.plans.limits import limits_of
 
@@ -23,17 +23,8 @@ def explicit_alphabets(sets: DataFrame) -> DataFrame:
     return sets.where(is_filled(F.col("alphabet"))).select("set_id", "alphabet")
 
 
-def used_symbols(rows: DataFrame, key: str, column: str) -> DataFrame:
-    """Return ``(key, symbols)``: the distinct code points of a string column, as one string."""
-    return (
-        rows.select(key, F.explode(distinct_symbols(F.col(column))).alias("symbol"))
-        .groupBy(key)
-        .agg(F.array_join(F.sort_array(F.collect_set("symbol")), "").alias("symbols"))
-    )
-
-
 def resolve_alphabets(sets: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Return ``(set_id, alphabet)`` for every list; a null or empty one is derived from its patterns."""
+    """Return ``(set_id, alphabet)`` for every list, deriving a null or empty one."""
     alphabet = F.when(is_filled(F.col("alphabet")), F.col("alphabet")).otherwise(F.col("symbols"))
     return sets.join(used_symbols(patterns, "set_id", "pattern"), "set_id", "left").select(
         "set_id", or_empty(alphabet).alias("alphabet")
@@ -41,7 +32,7 @@ def resolve_alphabets(sets: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 def alphabet_usage(sets: DataFrame, patterns: DataFrame) -> DataFrame:
-    """List each alphabet's symbols with ``is_explicit`` and their ``n_uses`` in distinct patterns."""
+    """List each alphabet's symbols, with ``is_explicit`` and ``n_uses`` in distinct patterns."""
     used = distinct_patterns(patterns, "set_id").select(
         "set_id", F.explode(symbols(F.col("pattern"))).alias("symbol"), F.lit(False).alias("named")
     )

@@ -14,12 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from needlemill.functions.fixed_width import stretch, surroundings, to_fixed_width
 from needlemill.operators.blocks import Blocks, carried_columns
 from needlemill.plans.joins import hinted_by_size, lookup_table
 from needlemill.plans.limits import limits_of
 from needlemill.plans.storage import checkpointed
 
-SYMBOL_BYTES = 4
 SELECTIVE_GRAM = 16
 ANCHORS_PER_SIEVE_WORD = 4
 SIEVE_ROW_BYTES = 48
@@ -52,11 +52,6 @@ def length_classes(patterns: DataFrame) -> list[LengthClass]:
     return sorted(LengthClass(*row[1:]) for row in summary.collect())
 
 
-def fixed_width(text: str) -> Column:
-    """A string column as UTF-32 bytes, in which any stretch is found in constant time."""
-    return F.encode(text, "UTF-32")
-
-
 class AnchorIndex:
     """Finds the stretches of text that have an anchor and the length of some pattern.
 
@@ -72,7 +67,7 @@ class AnchorIndex:
         anchors = checkpointed(
             patterns.select("*", F.inline(self._classes))
             .where(length.between(F.col("_shortest"), F.col("_longest")))
-            .withColumns({"_symbols": fixed_width("pattern"), "_length": length})
+            .withColumns({"_symbols": to_fixed_width("pattern"), "_length": length})
             .withColumn("_shift", F.explode(F.sequence(F.lit(0), F.col("_stride") - 1)))
             .groupBy("_gram", self._anchor_at(F.col("_shift")).alias("_anchor"))
             .agg(F.collect_set(F.struct("_shift", "_length")).alias("_shapes"))
@@ -80,43 +75,44 @@ class AnchorIndex:
         self._sieve = _build_sieve(anchors)
         self._anchors = hinted_by_size(anchors)
 
-    def candidates(self, blocks: Blocks) -> DataFrame:
-        """Return the blocks' carried columns with ``block_start``, ``position`` and ``symbols``.
+    def candidates(self, blocks: Blocks, context: int = 0) -> DataFrame:
+        """Return the stretches that end in a block's own symbols, with the block's other columns.
 
-        ``position`` counts from the block's start and ``symbols`` is the stretch in fixed width.
-        Only stretches that end in a block's own symbols are returned.
+        ``position`` counts from the block's start. The stretch's ``symbols`` and, with ``context``,
+        those ``before`` and ``after`` it are in fixed width.
         """
         at, gram, stride = F.col("_at"), F.col("_gram"), F.col("_stride")
-        window_start = F.greatest(at - stride + 1, F.lit(0))
         probes = (
-            blocks.rows.withColumns({"_symbols": fixed_width("text"), "_size": F.length("text")})
+            blocks.rows.withColumns({"_symbols": to_fixed_width("text"), "_size": F.length("text")})
             .select("*", F.inline(self._classes))
             .where(F.col("_size") >= F.col("_shortest"))
             .withColumn("_at", F.explode(F.sequence(F.lit(0), F.col("_size") - gram, stride)))
             .withColumn("_anchor", self._anchor_at(at))
         )
-        windows = _pass_sieve(probes, *self._sieve).withColumn(
-            "_window", _stretch(F.col("_symbols"), window_start, stride + F.col("_longest") - 1)
-        )
-        start = at - F.col("_shift")
-        end = start + F.col("_length")
+        # Only the window in which a probe's patterns can lie goes through the join, not its block.
+        window_start = F.greatest(at - stride + 1 - context, F.lit(0))
+        window = stretch("_symbols", window_start, stride - 1 + F.col("_longest") + 2 * context)
+        start, length = at - F.col("_shift"), F.col("_length")
         own_end = F.least(F.col("block_lead") + blocks.own_chars, F.col("_size"))
+        offset = start - window_start
+        found = {
+            "position": start,
+            "symbols": stretch("_window", offset, length),
+            **surroundings("_window", offset, offset + length, context),
+        }
         return (
-            windows.join(self._anchors, ["_gram", "_anchor"])
+            _pass_sieve(probes, *self._sieve)
+            .withColumn("_window", window)
+            .join(self._anchors, ["_gram", "_anchor"])
             .select("*", F.inline("_shapes"))
-            .where((start >= 0) & (end > F.col("block_lead")) & (end <= own_end))
-            .select(
-                *carried_columns(blocks.rows),
-                "block_start",
-                "is_split",
-                start.alias("position"),
-                _stretch(F.col("_window"), start - window_start, F.col("_length")).alias("symbols"),
-            )
+            .where((start >= 0) & (start + length).between(F.col("block_lead") + 1, own_end))
+            .withColumns(found)
+            .select(*carried_columns(blocks.rows), "block_start", "is_split", *found)
         )
 
     def _anchor_at(self, start: Column) -> Column:
         list_key = (F.col(name).cast("string") for name in self._list_key)
-        return F.xxhash64(*list_key, _stretch(F.col("_symbols"), start, F.col("_gram")))
+        return F.xxhash64(*list_key, stretch("_symbols", start, F.col("_gram")))
 
 
 class JoinedPatterns:
@@ -125,15 +121,15 @@ class JoinedPatterns:
     def __init__(self, patterns: DataFrame, list_key: list[str], classes: list[LengthClass]):
         self._list_key = list_key
         self._index = AnchorIndex(patterns, list_key, classes)
-        self._patterns = hinted_by_size(patterns.withColumn("symbols", fixed_width("pattern")))
+        self._patterns = hinted_by_size(patterns.withColumn("symbols", to_fixed_width("pattern")))
         self._lists = lookup_table(patterns.select(*list_key).distinct()) if list_key else None
 
-    def matches(self, blocks: Blocks) -> DataFrame:
+    def matches(self, blocks: Blocks, context: int = 0) -> DataFrame:
         """Like :meth:`AnchorIndex.candidates`, with ``pattern`` in place of ``symbols``."""
         if self._lists is not None:
             concerned = blocks.rows.join(self._lists, self._list_key, "left_semi")
             blocks = Blocks(concerned, blocks.own_chars)
-        candidates = self._index.candidates(blocks)
+        candidates = self._index.candidates(blocks, context)
         return candidates.join(self._patterns, [*self._list_key, "symbols"]).drop("symbols")
 
 
@@ -146,10 +142,6 @@ def _class_struct(length_class: LengthClass) -> Column:
     )
 
 
-def _stretch(symbols: Column, start: Column, length: Column) -> Column:
-    return F.substring(symbols, start * SYMBOL_BYTES + 1, length * SYMBOL_BYTES)
-
-
 def _build_sieve(anchors: DataFrame) -> tuple[DataFrame, int]:
     """Build a Bloom filter of the anchors as a table of 64-bit words, and return its word count.
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from needlemill.plans.partitioning import bucket_of
 
 
-def merge_intervals(intervals: DataFrame, keys: list[str], sums: list[str], width: int) -> DataFrame:
+def merge_intervals(
+    intervals: DataFrame, keys: list[str], sums: list[str], width: int
+) -> DataFrame:
     """Return the maximal runs of ``(keys, start, end)`` intervals, adding up the ``sums`` columns.
 
     Intervals are clipped to buckets of ``width`` and merged within each. Only the runs that reach a
@@ -33,8 +35,9 @@ def merge_within(intervals: DataFrame, group: list[str], sums: list[str]) -> Dat
     """Merge intervals in one window per group, for groups that are known to be bounded."""
     by_start = Window.partitionBy(*group).orderBy("start")
     reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(reach.isNull() | (F.col("start") > reach), F.col("start"))
     return (
-        intervals.withColumn("opening", F.when(F.col("start") <= reach, None).otherwise(F.col("start")))
+        intervals.withColumn("opening", opening)
         .withColumn("start", F.max("opening").over(by_start))
         .groupBy(*group, "start")
         .agg(F.max("end").alias("end"), *(F.sum(name).alias(name) for name in sums))

@@ -68,27 +68,31 @@ def classify_entries(patterns: DataFrame) -> DataFrame:
     )
 
 
+def used_symbols(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """Return ``(key, symbols)``: the distinct code points of a string column, as one string."""
+    return (
+        rows.select(key, F.explode(distinct_symbols(F.col(column))).alias("symbol"))
+        .distinct()
+        .groupBy(key)
+        .agg(F.array_join(F.sort_array(F.collect_list("symbol")), "").alias("symbols"))
+    )
+
+
 def describe_lists(patterns: DataFrame, key: str) -> DataFrame:
     """Sum up each list of ``(key, pattern_id, pattern)`` in one row, for :func:`check_options`.
 
     The columns are ``n_entries``, ``n_chars``, ``first_id``, ``first_pattern``, ``has_empty`` and
-    ``symbols``, a string of the list's distinct code points.
+    the list's :func:`used_symbols`.
     """
     pattern = F.col("pattern")
-    opens_entry = F.coalesce(F.col("index"), F.lit(0)) == 0
-    entry = F.when(opens_entry, F.struct("pattern_id", "pattern"))
-    return (
-        patterns.select("*", F.posexplode_outer(distinct_symbols(pattern)).alias("index", "symbol"))
-        .groupBy(key)
-        .agg(
-            F.count_if(opens_entry).alias("n_entries"),
-            F.sum(F.when(opens_entry, F.length(pattern))).alias("n_chars"),
-            F.min("pattern_id").alias("first_id"),
-            F.min(entry)["pattern"].alias("first_pattern"),
-            F.bool_or(~is_filled(pattern)).alias("has_empty"),
-            F.array_join(F.sort_array(F.collect_set("symbol")), "").alias("symbols"),
-        )
+    entries = patterns.groupBy(key).agg(
+        F.count("*").alias("n_entries"),
+        F.sum(F.length(pattern)).alias("n_chars"),
+        F.min("pattern_id").alias("first_id"),
+        F.min_by(pattern, "pattern_id").alias("first_pattern"),
+        F.bool_or(~is_filled(pattern)).alias("has_empty"),
     )
+    return entries.join(used_symbols(patterns, key, "pattern"), key, "left")
 
 
 def describe_inline(patterns: Column) -> dict[str, Column]:
@@ -111,24 +115,25 @@ def check_options(lists: DataFrame) -> DataFrame:
     is_single = F.col("algorithm").eqNullSafe(SINGLE_PATTERN)
     n_entries = F.coalesce(F.col("n_entries"), F.lit(0))
     first, alphabet = F.col("first_pattern"), F.col("alphabet")
-    used_symbols = or_empty(F.when(is_single, first).otherwise(F.col("symbols")))
+    symbols = or_empty(F.when(is_single, first).otherwise(F.col("symbols")))
+    has_foreign = is_filled(alphabet) & (foreign_symbols(symbols, alphabet) != "")
     problem = (
         F.when(n_entries == 0, "no_patterns")
         .when(F.when(is_single, ~is_filled(first)).otherwise(F.col("has_empty")), "empty_pattern")
-        .when(is_filled(alphabet) & (foreign_symbols(used_symbols, alphabet) != ""), "foreign_symbol")
+        .when(has_foreign, "foreign_symbol")
     )
     return lists.withColumns(
         {
             "is_single": is_single,
             "warned": is_single & (n_entries > 1),
-            "allowed": F.when(is_filled(alphabet), alphabet).otherwise(used_symbols),
+            "allowed": F.when(is_filled(alphabet), alphabet).otherwise(symbols),
             "problem": problem,
         }
     )
 
 
 def latest_edits(edits: DataFrame) -> DataFrame:
-    """Return the deciding edit of each non-empty ``(set_id, pattern)``: the last by time, then id."""
+    """Return the last edit, by time and then id, of each non-empty ``(set_id, pattern)``."""
     return (
         edits.where(is_filled(F.col("pattern")))
         .groupBy("set_id", "pattern")

@@ -11,7 +11,7 @@ from needlemill.plans.partitioning import bucket_of
 
 
 def number_matches(matches: DataFrame, keys: list[str]) -> DataFrame:
-    """Add ``match_no``, which counts a text's matches from 1 in report order: by end, then start."""
+    """Add ``match_no``, counting a text's matches from 1 in report order: by end, then start."""
     bucket = bucket_of(match_end(), limits_of(matches.sparkSession).bucket_chars)
     return with_row_number(matches, keys, [match_end(), "position"], "match_no", bucket=bucket)
 
@@ -24,7 +24,9 @@ def with_line_and_column(matches: DataFrame, texts: DataFrame, keys: list[str])
     """
     position, is_break = F.col("position"), F.col("is_break")
     breaks = find_literal(texts.select(*keys, "text"), "\n").withColumn("is_break", F.lit(True))
-    events = matches.withColumn("is_break", F.lit(False)).unionByName(breaks, allowMissingColumns=True)
+    events = matches.withColumn("is_break", F.lit(False)).unionByName(
+        breaks, allowMissingColumns=True
+    )
     placed = with_preceding(
         events,
         keys,

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.functions import scanning
-from needlemill.operators.blocks import Blocks, carried_columns, split_blocks
+from needlemill.functions.fixed_width import from_fixed_width, surroundings, to_fixed_width
+from needlemill.functions.strings import match_end
+from needlemill.operators.blocks import carried_columns, split_blocks
 from needlemill.operators.routing import list_key, route_patterns
 from needlemill.plans.limits import limits_of
 from needlemill.sources.literals import patterns_from_values
@@ -47,21 +49,20 @@ class PatternSearch:
         """Return one row per match, with its ``position`` and ``pattern``.
 
         With ``context``, the columns ``before`` and ``after`` hold up to that many symbols on
-        either side of the match. Without it, ``texts`` may be a streaming DataFrame.
+        either side of the match. ``texts`` may be a streaming DataFrame.
         """
-        carried = carried_columns(texts)
-        result = [*carried, _in_whole_text("position"), "pattern", *_surroundings(context)]
-        scanned = self._scan(texts, scanning.MATCHES, context)
-        found = scanned.dropna(subset="pattern").select(*result)
+        sides = surroundings("_symbols", F.col("position"), match_end(), context)
+        result = [
+            *carried_columns(texts),
+            _in_whole_text("position"),
+            "pattern",
+            *(from_fixed_width(side).alias(side) for side in sides),
+        ]
+        scanned = self._scan(texts, scanning.MATCHES, context).dropna(subset="pattern")
+        found = scanned.withColumns(sides).select(*result)
         if self._routes.joined is None:
             return found
-        blocks = self._short_blocks(texts, context)
-        joined = self._routes.joined.matches(blocks)
-        if context:
-            block = F.struct(*carried, "block_start").alias("_block")
-            block_texts = blocks.rows.select(block, "text").hint("merge")
-            joined = joined.select("*", block).join(block_texts, "_block")
-        return found.union(joined.select(*result))
+        return found.union(self._joined_matches(texts, context).select(*result))
 
     def block_tallies(self, texts: DataFrame) -> DataFrame:
         """Return partial :meth:`tallies`: several per text and pattern only where ``is_split``.
@@ -75,7 +76,7 @@ class PatternSearch:
         if self._routes.joined is None:
             return found
         joined = (
-            self._routes.joined.matches(self._short_blocks(texts))
+            self._joined_matches(texts)
             .groupBy(*text, "block_start", "pattern")
             .agg(
                 F.count("*").alias("n_matches"),
@@ -94,8 +95,7 @@ class PatternSearch:
         found = scanned.select("pattern", "n_matches").dropna(subset="pattern")
         if self._routes.joined is None:
             return found
-        joined = self._routes.joined.matches(self._short_blocks(texts))
-        return found.union(joined.select("pattern", F.lit(1)))
+        return found.union(self._joined_matches(texts).select("pattern", F.lit(1)))
 
     def tallies(self, texts: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         """Return ``first_position``, ``last_position`` and ``n_matches`` per text and pattern.
@@ -130,15 +130,15 @@ class PatternSearch:
             .agg(_total_matches(), F.sum(F.nvl2("_text", F.lit(1), "_n_blocks")).alias("n_texts"))
         )
 
-    def _short_blocks(self, texts: DataFrame, context: int = 0) -> Blocks:
-        return split_blocks(texts, self._limits.short_block_chars, self.overlap + context, context)
+    def _joined_matches(self, texts: DataFrame, context: int = 0) -> DataFrame:
+        size = self._limits.short_block_chars
+        blocks = split_blocks(texts, size, self.overlap + context, context)
+        return self._routes.joined.matches(blocks, context)
 
     def _scan(self, texts: DataFrame, report: scanning.Report, context: int = 0) -> DataFrame:
         """Return the blocks joined to what the automata report, or to nulls if that is nothing."""
-        if context:
-            blocks, own_chars = self._short_blocks(texts, context)
-        else:
-            blocks, own_chars = split_blocks(texts, self._limits.block_chars, self.overlap)
+        size = self._limits.short_block_chars if context else self._limits.block_chars
+        blocks, own_chars = split_blocks(texts, size, self.overlap + context, context)
         attached = F.lit(None).cast("array<string>")
         if self._routes.small_lists is not None:
             blocks = blocks.join(self._routes.small_lists, self._by, "left")
@@ -152,8 +152,9 @@ class PatternSearch:
             shipped=self._routes.shipped,
             attached=attached,
         )
+        scanned = blocks.withColumns({"_found": found, "_symbols": to_fixed_width("text")})
         # A plain inline would make the optimizer add an emptiness filter that scans a second time.
-        return blocks.withColumn("_found", found).select("*", F.inline_outer("_found"))
+        return scanned.select("*", F.inline_outer("_found"))
 
 
 def find_matches(
@@ -179,16 +180,5 @@ def _in_whole_text(position: str) -> Column:
     return (F.col("block_start") + F.col(position)).alias(position)
 
 
-def _surroundings(context: int) -> list[Column]:
-    if not context:
-        return []
-    start = F.col("position")
-    n_before = F.least(start, F.lit(context))
-    return [
-        F.substring("text", start - n_before + 1, n_before).alias("before"),
-        F.substring("text", start + F.length("pattern") + 1, context).alias("after"),
-    ]
-
-
 def _total_matches() -> Column:
     return F.coalesce(F.sum("n_matches"), F.lit(0)).alias("n_matches")

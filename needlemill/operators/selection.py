@@ -69,7 +69,9 @@ def _blocked_buckets(buckets: DataFrame, keys: list[str], width: int, longest: i
     tables = (
         buckets.where(F.array_max("options.end") > (F.col("bucket") + 1) * width)
         .withColumn("final_end", final_ends("options.position", "options.end"))
-        .select(*keys, F.struct("bucket", F.slice(ways, 1, longest + 1).alias("ways")).alias("table"))
+        .select(
+            *keys, F.struct("bucket", F.slice(ways, 1, longest + 1).alias("ways")).alias("table")
+        )
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("table")).alias("tables"))
     )

@@ -23,7 +23,10 @@ NEVER = 2**62
 def covered_spans(matches: DataFrame, keys: list[str]) -> DataFrame:
     """Merge matches that overlap or touch into ``(keys, start, end, n_matches)`` regions."""
     intervals = matches.select(
-        *keys, F.col("position").alias("start"), match_end().alias("end"), F.lit(1).alias("n_matches")
+        *keys,
+        F.col("position").alias("start"),
+        match_end().alias("end"),
+        F.lit(1).alias("n_matches"),
     )
     width = limits_of(matches.sparkSession).bucket_chars
     return merge_intervals(intervals, keys, ["n_matches"], width)
@@ -32,7 +35,7 @@ def covered_spans(matches: DataFrame, keys: list[str]) -> DataFrame:
 def highlight(
     texts: DataFrame, matches: DataFrame, key: str, opening: str = "[[", closing: str = "]]"
 ) -> DataFrame:
-    """Return ``(key, marked, n_covered)``: each text with marks on both sides of covered regions."""
+    """Return ``(key, marked, n_covered)``: each text with its covered regions in marks."""
 
     @F.arrow_udf("string")
     def insert_marks(texts: pa.Array, borders: pa.Array) -> pa.Array:
@@ -63,8 +66,8 @@ def highlight(
 def tandem_repeats(pieces: DataFrame, key: str, units: Sequence[str], min_copies: int) -> DataFrame:
     """Return ``(key, position, pattern, n_copies)`` for maximal back-to-back runs of each unit.
 
-    The search is for ``min_copies`` units in a row, which is rare where a single unit is not. Within
-    a run these occurrences lie one unit apart, so they share a phase and can be merged.
+    The search is for ``min_copies`` units in a row, which is rare where a single unit is not.
+    Within a run these occurrences lie one unit apart, so they share a phase and can be merged.
     """
     if min_copies < 1:
         raise ValueError("A run has at least one copy")

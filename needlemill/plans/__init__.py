@@ -1 +1 @@
-"""How work is laid out on the cluster: size limits, checkpoints, join hints and hot-key handling."""
+"""How work is laid out on the cluster: size limits, checkpoints, join hints and hot keys."""

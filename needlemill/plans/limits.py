@@ -16,7 +16,7 @@ class Limits:
         broadcast_bytes: largest measured lookup table that is broadcast instead of shuffled.
         list_chars: largest pattern list that travels with its texts as one array.
         block_chars: automata scan texts in blocks of this many characters.
-        short_block_chars: the block size where SQL functions look positions up in a block.
+        short_block_chars: the block size where SQL expressions go through a block's positions.
         bucket_chars: text positions that one window partition covers.
         bucket_rows: consecutive row numbers that one window partition covers.
         segment_pieces: consecutive pieces of a long text that are joined into one row.

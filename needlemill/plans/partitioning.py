@@ -22,6 +22,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
+def pack_files(files: DataFrame) -> DataFrame:
+    """Give each task a full share of bytes; Spark would stop at 32 files, however small."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(cores, _largest_source_bytes(files) // FULL_TASK_BYTES))
+
+
 def bucket_of(value: Column, width: int) -> Column:
     """Number the range of ``width`` whole numbers that holds a value; exact for all 64 bits.
 

@@ -7,16 +7,25 @@ from pyspark.sql import functions as F
 
 from needlemill.automata.tables import pattern_table
 from needlemill.functions.strings import foreign_symbols, is_filled
-from needlemill.operators.alphabets import used_symbols
 from needlemill.operators.blocks import split_blocks
-from needlemill.operators.patterns import check_options, describe_lists, warn_of_ignored_patterns
+from needlemill.operators.patterns import (
+    check_options,
+    describe_lists,
+    used_symbols,
+    warn_of_ignored_patterns,
+)
 from needlemill.operators.pieces import join_pieces
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import lookup_table
 from needlemill.plans.limits import limits_of
 from needlemill.plans.storage import checkpointed
-from needlemill.request_jobs.matching import file_segments, literal_segments, match_requests, source_key
+from needlemill.request_jobs.matching import (
+    file_segments,
+    literal_segments,
+    match_requests,
+    source_key,
+)
 from needlemill.request_jobs.options import check_requests
 from needlemill.sinks.files import store_files
 from needlemill.sinks.reports import error_files, report_files, report_name

@@ -42,4 +42,6 @@ def read_as(
     """Read what :func:`write_as` wrote last. A malformed record is an error, not a row of nulls."""
     check_formats([file_format])
     path = current_version(spark, f"{folder}/{file_format}")
-    return spark.read.load(path, file_format, schema, mode="FAILFAST", **FORMAT_OPTIONS[file_format])
+    return spark.read.load(
+        path, file_format, schema, mode="FAILFAST", **FORMAT_OPTIONS[file_format]
+    )

@@ -53,7 +53,9 @@ def report_files(reports: DataFrame, matches: DataFrame) -> DataFrame:
     per_file = limits_of(matches.sparkSession).group_rows
     first_no = F.col("first_no")
     return (
-        entries.groupBy("report", (bucket_of(number - 1, per_file) * per_file + 1).alias("first_no"))
+        entries.groupBy(
+            "report", (bucket_of(number - 1, per_file) * per_file + 1).alias("first_no")
+        )
         .agg(F.sort_array(F.collect_list(F.struct(number, line.alias("line")))).alias("lines"))
         .select(
             F.concat_ws(".from", "report", F.when(first_no > 1, first_no)).alias("file_name"),
@@ -67,7 +69,8 @@ def error_files(failures: DataFrame) -> DataFrame:
     """Lay ``(report, reason)`` rows out as the files that stand in for failed searches' reports."""
     opening = F.when(F.col("report").endswith(".csv"), "error\n").otherwise("Error: ")
     return failures.select(
-        F.col("report").alias("file_name"), F.concat(opening, "reason", F.lit("\n")).alias("content")
+        F.col("report").alias("file_name"),
+        F.concat(opening, "reason", F.lit("\n")).alias("content"),
     )
 
 

@@ -1,13 +1,16 @@
 """Named Parquet tables inside a job's output folder; see :mod:`needlemill.sinks.versions`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from needlemill.sinks.versions import current_version, new_version, numbered_outputs
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    row = F.lit(None).cast(StructType.fromDDL(schema))
+    return spark.range(0).select(row.alias("row")).select("row.*").limit(0)
 
 
 def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -18,7 +21,9 @@ def store_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def read_stored(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame:
+def read_stored(
+    spark: SparkSession, folder: str, name: str, schema: str | None = None
+) -> DataFrame:
     """Read the table that a job last stored under a name.
 
     Raises:
@@ -28,7 +33,7 @@ def read_stored(spark: SparkSession, folder: str, name: str, schema: str | None
 
 
 def store_batch(rows: DataFrame, folder: str, name: str, batch_id: int) -> DataFrame:
-    """Append a micro-batch to a table under its id, so that a replay replaces and never doubles it."""
+    """Append a micro-batch under its id, so that a replay replaces it and never doubles it."""
     return store_table(rows, folder, f"{name}/{batch_id}")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from needlemill.plans.partitioning import pack_files
 from needlemill.plans.storage import absolute_uri
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -22,9 +23,8 @@ def read_folder(spark: SparkSession, folder: str, expected: DataFrame | None = N
     Args:
         expected: ``file_name`` values that get a row with null content if the folder lacks them.
     """
-    files = _scan(spark, folder)
-    listed = _listed_names(spark, folder, files)
-    filled = _named(spark, folder, files)
+    filled = read_filled_files(spark, folder)
+    listed = _listed_names(spark, folder, filled)
     rows = filled.unionByName(_empty_among(listed, filled))
     if expected is None:
         return rows
@@ -34,13 +34,14 @@ def read_folder(spark: SparkSession, folder: str, expected: DataFrame | None = N
 
 def read_filled_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files that are not empty."""
-    return _named(spark, folder, _scan(spark, folder))
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return pack_files(_named(spark, folder, files))
 
 
 def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """Return the empty files, which Spark's file sources list but give no row for."""
-    files = _scan(spark, folder)
-    return _empty_among(_listed_names(spark, folder, files), _named(spark, folder, files))
+    filled = read_filled_files(spark, folder)
+    return _empty_among(_listed_names(spark, folder, filled), filled)
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -78,10 +79,6 @@ def name_within(spark: SparkSession, folder: str, uri: Column) -> Column:
     return F.coalesce(below, F.lit(root.rpartition("/")[2]))
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-
-
 def _named(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
     file_name = name_within(spark, folder, F.col("_metadata.file_path"))
     return files.select(file_name.alias("file_name"), "content")

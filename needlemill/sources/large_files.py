@@ -37,8 +37,11 @@ def read_file_pieces(spark: SparkSession, path: str, piece_bytes: int = PIECE_BY
     n_pieces = math.ceil(size / piece_bytes)
     n_tasks = max(size // FULL_TASK_BYTES, min(n_pieces, spark.sparkContext.defaultParallelism), 1)
     raw = spark.range(0, n_pieces, 1, n_tasks).mapInArrow(read, "seq bigint, content binary")
-    text = fold_line_ends(F.validate_utf8(F.col("content").cast("string")))
-    return raw.select("seq", text.alias("text"))
+    complaint = F.concat(F.lit(f"{path} is not UTF-8 after byte "), F.col("seq") * piece_bytes)
+    text = F.coalesce(
+        F.try_validate_utf8(F.col("content").cast("string")), F.raise_error(complaint)
+    )
+    return raw.select("seq", fold_line_ends(text).alias("text"))
 
 
 def spool(spark: SparkSession, source: BinaryIO) -> str:

@@ -28,5 +28,5 @@ def texts_from_values(spark: SparkSession, texts: Sequence[str | None]) -> DataF
 
 
 def _numbered(spark: SparkSession, number: str, name: str, values: Sequence) -> DataFrame:
-    columns = {number: pa.array(range(len(values)), pa.int64()), name: pa.array(values, pa.string())}
-    return spark.createDataFrame(pa.table(columns))
+    schema = pa.schema({number: pa.int64(), name: pa.string()})
+    return spark.createDataFrame(pa.table([range(len(values)), values], schema=schema))

@@ -10,7 +10,7 @@ NO_PATTERNS = "no_patterns"
 
 
 def pattern_lines(files: DataFrame, key: str) -> DataFrame:
-    """Return ``(key, line_no, pattern)`` for decoded files; blank lines are counted but left out."""
+    """Return ``(key, line_no, pattern)`` of decoded files; blank lines give no row."""
     return (
         decodable(files, key)
         .select(key, F.posexplode(F.split("text", "\n")).alias("index", "line"))
@@ -34,7 +34,7 @@ def file_patterns(files: DataFrame, key: str) -> DataFrame:
 
 
 def load_report(files: DataFrame, patterns: DataFrame, key: str) -> DataFrame:
-    """Add ``n_loaded``, repeats counted, to each file; one without a pattern gets that ``status``."""
+    """Add ``n_loaded``, with repeats, to each file; a blank one gets the status no_patterns."""
     loaded = patterns.groupBy(key).agg(F.sum("n_lines").alias("n_loaded"))
     is_blank = (F.col("status") == OK) & F.col("n_loaded").isNull()
     return (

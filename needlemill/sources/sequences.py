@@ -7,7 +7,7 @@ from needlemill.operators.blocks import carried_columns
 
 
 def sequence_records(texts: DataFrame) -> DataFrame:
-    """Replace each decoded file by its records: ``record_no``, ``header`` and the unwrapped ``text``.
+    """Replace each decoded file by its records: ``record_no``, ``header`` and unwrapped ``text``.
 
     Records count from 1. Lines before the first header form record 0, which has a null header. One
     leading byte-order mark is dropped.
@@ -16,7 +16,9 @@ def sequence_records(texts: DataFrame) -> DataFrame:
     lines = F.concat(F.lit("\n"), F.regexp_replace("text", r"\A\x{feff}", ""))
     header = F.substring_index("record", "\n", 1)
     carried = carried_columns(texts)
-    records = texts.select(*carried, F.posexplode(F.split(lines, "\n>")).alias("record_no", "record"))
+    records = texts.select(
+        *carried, F.posexplode(F.split(lines, "\n>")).alias("record_no", "record")
+    )
     return records.select(
         *carried,
         "record_no",

@@ -125,7 +125,9 @@ def check_saved_automata(house):
                 "unknown_source": sum(state not in states for state, _ in edges),
                 "unknown_target": sum(state not in states for state in edges.values()),
                 "foreign_symbol": sum(symbol not in alphabet for _, symbol in edges),
-                "bad_kind": sum(automaton.kinds.get(e) not in ("success", "failure") for e in edges),
+                "bad_kind": sum(
+                    automaton.kinds.get(e) not in ("success", "failure") for e in edges
+                ),
                 "unknown_accepting": sum(state not in states for state in automaton.accepting),
                 "no_initial": int(automaton.initial not in states),
                 "incomplete": sum((state, s) not in edges for state in states for s in alphabet),
@@ -182,8 +184,10 @@ def scan_with_saved_transitions(house):
         automaton = readable(house).get(row.automaton_id)
         if automaton and row.text is not None:
             path = [0]
-            while len(path) <= len(row.text) and (path[-1], row.text[len(path) - 1]) in automaton.edges:
-                path.append(automaton.edges[path[-1], row.text[len(path) - 1]])
+            for symbol in row.text:
+                if (path[-1], symbol) not in automaton.edges:
+                    break
+                path.append(automaton.edges[path[-1], symbol])
             stopped_at = len(path) - 1 if len(path) <= len(row.text) else None
             ends = [at for at, state in enumerate(path[1:]) if state in automaton.accepting]
             yield row.request_id, stopped_at, path[-1], ends

@@ -20,10 +20,10 @@ def validate_search_requests(house):
         if error := option_error(row):
             yield row.request_id, error, None, None, None, None
             continue
-        patterns = "inline" if row.inline_patterns else "automaton" if row.list_id is None else "file"
+        source = "inline" if row.inline_patterns else "automaton" if row.list_id is None else "file"
         text = "literal" if row.text is not None else "pipe" if row.file_id is None else "file"
         options = row.algorithm or "aho-corasick", row.output_format or "text"
-        yield row.request_id, None, patterns, text, *options
+        yield row.request_id, None, source, text, *options
 
 
 def search_literal_requests(house):

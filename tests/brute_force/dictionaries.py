@@ -162,6 +162,8 @@ def extend_saved_dictionaries(house):
         new = states_of(listed | {pattern for key, pattern in house.edits if key == set_id})
         for state in filter(None, new):
             after = longest_suffix(state[1:], new), state in active
-            before = (longest_suffix(state[1:], old), state in listed) if state in old else (None,) * 2
+            before = None, None
+            if state in old:
+                before = longest_suffix(state[1:], old), state in listed
             if before != after:
                 yield set_id, state, before[0], after[0], before[1], after[1]

@@ -84,9 +84,9 @@ def match_snippets(house):
 
 def match_line_and_column(house):
     return [
-        (file_id, start, pattern, text.count("\n", 0, start) + 1, start - text.rfind("\n", 0, start))
+        (file_id, at, pattern, text.count("\n", 0, at) + 1, at - text.rfind("\n", 0, at))
         for file_id, text in house.files.items()
-        for start, pattern in search(text, house.standing)
+        for at, pattern in search(text, house.standing)
     ]
 
 

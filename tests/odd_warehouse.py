@@ -145,8 +145,8 @@ class OddRows(random.Random):
         return edits + ties + self.sample(edits, 8)
 
     def pattern_files(self):
-        lines = [*DNA[3:], "", "\t", f"{NO_BREAK}the\x1f", "# he", 'a,"b"', "\\", f"{BOM}TA", ASTRAL]
-        lines += [f"a{LINE_SEPARATOR}b", "he\fhe", "\x85e "]
+        lines = [*DNA[3:], "", "\t", f"{NO_BREAK}the\x1f", "# he", 'a,"b"', "\\"]
+        lines += [f"{BOM}TA", ASTRAL, f"a{LINE_SEPARATOR}b", "he\fhe", "\x85e "]
         fragments = [line + end for line in lines for end in ("\n", "\r\n", "\r")]
         contents = [None, "", " \r\n\n", "TA", 'a,"b"\r\\\re\r\0', "A\nC\nG\nT"]
         contents += [self.text(fragments, 12) for _ in range(5)]
@@ -176,7 +176,9 @@ class OddRows(random.Random):
         contents += [self.text(self.choice([wrapped, PROSE, DNA]), 40).encode() for _ in range(15)]
         self.shuffle(contents)
         paths = ["a b.fa", "ü.fa", "c.fa", "d.txt", "D.txt", "e.fa.gz", "f.fa", "g.log"]
-        return [(n, self.choice(paths), content, self.time(3)) for n, content in enumerate(contents)]
+        return [
+            (n, self.choice(paths), content, self.time(3)) for n, content in enumerate(contents)
+        ]
 
     def chunks(self):
         wholes = {stream: self.any_text(40) for stream in range(6)}
@@ -187,7 +189,9 @@ class OddRows(random.Random):
             cuts = sorted(self.choices(range(len(whole) + 1), k=min(len(whole) // 2, 30)))
             for seq, (start, end) in enumerate(zip([0, *cuts], [*cuts, len(whole)])):
                 if (stream, seq) not in [(0, 0), (1, 7), (1, 8), (1, 15)]:
-                    rows.append((stream, seq, whole[start:end] or self.or_null("", 0.5), self.time()))
+                    rows.append(
+                        (stream, seq, whole[start:end] or self.or_null("", 0.5), self.time())
+                    )
         rows += [(8, seq, "TAT", self.time()) for seq in (-5, -1, 0, 1, LARGE_ID)]
         return rows + self.sample(rows, 10)
 

@@ -5,7 +5,15 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from needlemill.plans.limits import SETTING_PREFIX
-from tests.brute_force import automata, commands, dictionaries, folders, matches, statistics, streams
+from tests.brute_force import (
+    automata,
+    commands,
+    dictionaries,
+    folders,
+    matches,
+    statistics,
+    streams,
+)
 
 # So low that a handful of rows takes the paths that are meant for terabytes.
 TINY_LIMITS = {

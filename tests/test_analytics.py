@@ -31,7 +31,8 @@ def test_frequent_patterns_stay_within_their_error_when_counters_run_out(spark):
     chance = random.Random(0)
     rows = [(f"p{int(chance.paretovariate(0.4))}", chance.randint(1, 5)) for _ in range(20_000)]
     true = {pattern: sum(counts) for pattern, counts in grouped(rows).items()}
-    total, table = sum(true.values()), spark.createDataFrame(rows, "pattern string, n_matches bigint")
+    total = sum(true.values())
+    table = spark.createDataFrame(rows, "pattern string, n_matches bigint")
     reported = dict(rows_of(approximate.frequent_patterns(table, share=0.03, error=0.01)))
     assert {pattern for pattern, n in true.items() if n >= 0.03 * total} <= set(reported)
     for pattern, estimate in reported.items():
@@ -41,16 +42,22 @@ def test_frequent_patterns_stay_within_their_error_when_counters_run_out(spark):
 
 def test_daily_sketches_count_a_sender_once_across_days(spark):
     held = spark.range(200_000).select(
-        (F.col("id") % 7).alias("day"), F.lit("p").alias("pattern"), (F.col("id") % 50_000).alias("origin")
+        (F.col("id") % 7).alias("day"),
+        F.lit("p").alias("pattern"),
+        (F.col("id") % 50_000).alias("origin"),
+    )
+    [(_, n_days, estimate)] = rows_of(
+        approximate.combine_sketches(approximate.daily_sketches(held, "origin"))
     )
-    [(_, n_days, estimate)] = rows_of(approximate.combine_sketches(approximate.daily_sketches(held, "origin")))
     assert n_days == 7 and estimate == pytest.approx(50_000, rel=0.03)
 
 
 def test_cooccurrence_is_the_same_in_tiles(spark):
     rows = list(topical_tallies(60))
     held, support = grouped((row[0], row[2]) for row in rows), Counter(row[2] for row in rows)
-    pairs = Counter(pair for patterns in held.values() for pair in combinations(sorted(patterns), 2))
+    pairs = Counter(
+        pair for patterns in held.values() for pair in combinations(sorted(patterns), 2)
+    )
     expected = [(a, b, n, n / (support[a] + support[b] - n)) for (a, b), n in pairs.items()]
     tallies = spark.createDataFrame(rows, TALLIES)
     assert_rows(cooccurrence(tallies, "doc_id", tile_patterns=5), expected)
@@ -81,8 +88,9 @@ def test_few_profiles_get_a_cluster_each(spark):
 
 
 def test_clusters_do_not_depend_on_partitioning(spark, cramped):
+    rows = list(topical_tallies(90))
     first, second = (
-        rows_of(cluster_profiles(session.createDataFrame(list(topical_tallies(90)), TALLIES), "doc_id", "label", 5))
+        rows_of(cluster_profiles(session.createDataFrame(rows, TALLIES), "doc_id", "label", 5))
         for session in (spark, cramped)
     )
     assert sorted(first) == sorted(second)

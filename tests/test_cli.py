@@ -76,6 +76,13 @@ def test_failures_print_a_reason_and_no_report(run, options, message):
     assert message in printed.err and printed.out == ""
 
 
+def test_an_undecodable_text_is_refused(run, tmp_path):
+    # Corrupted on purpose for the test.
+    (tmp_path / "text").write_bytes(b"AT\xff")
+    printed = run("search", "--patterns", "AT", "-f", tmp_path / "text", status=1)
+    assert "not UTF-8" in printed.err and printed.out == ""
+
+
 def test_a_pattern_file_of_blank_lines_is_refused(run, tmp_path):
     (tmp_path / "list").write_text(" \n\n")
     printed = run("build", "--patterns-file", tmp_path / "list", "-o", tmp_path / "out", status=1)

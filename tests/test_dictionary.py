@@ -78,8 +78,12 @@ def test_integrity_problems(spark, dictionary):
     assert integrity_problems(dictionary).collect() == []
     flawed = [(2, "x", "A", "", ""), (2, "T", "x", "y", ""), (2, "", "G", "y", "")]
     extra = spark.createDataFrame(flawed, TABLE_SCHEMAS["transitions"])
-    problems = integrity_problems(replace(dictionary, transitions=dictionary.transitions.union(extra)))
-    counts = {"unknown_source": 1, "unknown_target": 2, "foreign_symbol": 1, "repeated_transition": 1}
+    problems = integrity_problems(
+        replace(dictionary, transitions=dictionary.transitions.union(extra))
+    )
+    counts = {
+        "unknown_source": 1, "unknown_target": 2, "foreign_symbol": 1, "repeated_transition": 1
+    }
     assert_rows(problems, [(2, *problem) for problem in counts.items()])
 
 
@@ -114,7 +118,9 @@ def test_a_folder_without_a_dictionary_is_refused(spark, tmp_path):
 
 
 def test_switched_off_patterns_are_not_searched(spark):
-    edited = apply_edits(active_entries(entries(spark, n1=PATTERNS)), edits(spark, (1, "TC", False)))
+    edited = apply_edits(
+        active_entries(entries(spark, n1=PATTERNS)), edits(spark, (1, "TC", False))
+    )
     prepared = build_dictionary(edited, precompute=False).search()
     found = prepared.matches(spark.createDataFrame([(TEXT,)], "text string"))
     assert_rows(found, search(TEXT, set(PATTERNS) - {"TC"}))
@@ -132,7 +138,8 @@ def test_json_documents_read_back_as_sound_automata(cramped, odd, tmp_path):
         _, status, _, _, n_symbols, n_states, n_transitions = outcomes[row.set_id]
         if status == "built":
             document = json.loads((tmp_path / f"automata/v0/{row.set_id}.json").read_bytes())
-            graph, (_, used, _) = document["dfa"], brute_force.review(odd.entries[row.set_id], row.algorithm, None)
+            graph = document["dfa"]
+            _, used, _ = brute_force.review(odd.entries[row.set_id], row.algorithm, None)
             assert set(document.get("patterns") or [document["pattern"]]) == set(used)
             assert (len(graph["alphabets"]), graph["states"] + 1) == (n_symbols, n_states)
             assert sum(map(len, graph["transitions"].values())) == n_transitions
@@ -151,6 +158,8 @@ def test_json_documents_read_back_as_sound_automata(cramped, odd, tmp_path):
 def test_a_list_too_large_for_one_document_is_rejected(spark, odd, tmp_path, monkeypatch):
     monkeypatch.setattr(build, "MOST_DOCUMENT_TRANSITIONS", 10)
     sets = read_table(spark, odd.data_dir, "pattern_sets").where("set_id in (3, 4)")
-    outcomes = build.build_documents(sets, read_table(spark, odd.data_dir, "patterns"), str(tmp_path))
+    outcomes = build.build_documents(
+        sets, read_table(spark, odd.data_dir, "patterns"), str(tmp_path)
+    )
     assert_rows(outcomes, [(3, "too_large", 3), (4, "built", 1)])
     assert [path.name for path in tmp_path.glob("automata/v0/*.json")] == ["4.json"]

@@ -117,7 +117,9 @@ def test_sequence_files(odd, table, tmp_path, out):
 
 
 def test_building_from_pattern_files(spark, odd, table, pattern_folder, out):
-    expected = table("pattern_files").select(F.format_string("%d.txt", "list_id").alias("file_name"))
+    expected = table("pattern_files").select(
+        F.format_string("%d.txt", "list_id").alias("file_name")
+    )
     outcomes = build.build_from_folder(spark, pattern_folder, out, expected)
     assert_rows(outcomes.drop("file_name"), folders.build_from_pattern_files(odd))
     patterns, _ = build.load_pattern_folder(spark, pattern_folder, out)
@@ -182,7 +184,9 @@ def test_refreshed_matches_equal_a_fresh_search_even_after_a_failure(spark, odd,
     stored, texts = ListMatches(spark, out), table("texts", "doc_id", "set_id", "text")
     edited = apply_edits(active_entries(table("patterns")), table("pattern_edits")).where("active")
     with pytest.raises(Exception, match="lost"):
-        stored.refresh(texts.withColumn("text", F.raise_error("lost").cast("string")), table("patterns"))
+        stored.refresh(
+            texts.withColumn("text", F.raise_error("lost").cast("string")), table("patterns")
+        )
     stored.refresh(texts, edited)
     assert stored.refresh(texts, edited).isEmpty()
     fresh = [
@@ -203,12 +207,16 @@ def test_a_repeated_delivery_changes_nothing(spark, odd, table, out):
     assert_rows(quarantine, [(row.file_id, row.content) for row in undecodable_files(odd)])
 
 
-def test_a_resumed_search_skips_finished_days_and_replaces_half_written_ones(spark, odd, table, out):
+def test_a_resumed_search_skips_finished_days_and_replaces_half_written_ones(
+    spark, odd, table, out
+):
     texts = table("texts", "doc_id", "received_at", "text")
     standing = inputs.standing_search(spark, odd.data_dir)
     days = sorted({row.received_at.date() for row in odd.texts})
     assert DailySearch(spark, out).run(texts, standing, days_per_step=2, max_steps=1) == days[:2]
-    leftover = spark.createDataFrame([(0, 0, "stale")], "doc_id bigint, position int, pattern string")
+    leftover = spark.createDataFrame(
+        [(0, 0, "stale")], "doc_id bigint, position int, pattern string"
+    )
     leftover.write.parquet(f"{out}/matches/1/v0/day={days[2]}")
 
     is_unfinished = F.col("received_at").cast("date") >= days[2]
@@ -225,7 +233,9 @@ def test_file_requests_get_a_report_or_a_reason(
     assert_rows(read_csv_reports(spark, reports), expected)
     failed = dict(rows_of(read_stored(spark, out, "failed")))
     reported = [int(path.stem) for path in Path(reports).glob("*.csv")]
-    named = [row.request_id for row in odd.search_requests if None not in (row.list_id, row.file_id)]
+    named = [
+        row.request_id for row in odd.search_requests if None not in (row.list_id, row.file_id)
+    ]
     assert failed and sorted([*failed, *reported]) == sorted(named)
 
 

@@ -32,7 +32,9 @@ def test_buckets_are_exact_for_all_signs_and_sizes(spark):
 @pytest.mark.parametrize("by_range", [False, True])
 def test_running_aggregates_carry_across_buckets(cramped, by_range):
     chance = random.Random(1)
-    rows = [(chance.choice("aab"), at, chance.randrange(9)) for at in chance.sample(range(-99, 99), 80)]
+    rows = [
+        (chance.choice("aab"), at, chance.randrange(9)) for at in chance.sample(range(-99, 99), 80)
+    ]
     result = with_preceding(
         cramped.createDataFrame(rows, "key string, at int, value int"),
         ["key"],
@@ -60,7 +62,9 @@ def test_intervals_merge_across_buckets(spark, width):
 
 
 def test_a_long_range_is_generated_by_several_tasks(cramped):
-    numbers = count_up_to(cramped.createDataFrame([(299,), (-1,), (None,)], "last int"), "last", "n")
+    numbers = count_up_to(
+        cramped.createDataFrame([(299,), (-1,), (None,)], "last int"), "last", "n"
+    )
     assert_rows(numbers, [(299, n) for n in range(300)])
     assert largest_share(numbers) < 0.6
 
@@ -74,7 +78,9 @@ def test_a_salted_join_splits_a_hot_key(cramped):
     rows = cramped.range(900).withColumn("key", F.least("id", F.lit(5)))
     payloads = cramped.createDataFrame([(0, "a"), (5, "b"), (5, "c")], "key bigint, payload string")
     joined = salted_join(rows, payloads, ["key"], "id")
-    assert_rows(joined, [(0, 0, "a"), *((5, n, payload) for n in range(5, 900) for payload in "bc")])
+    assert_rows(
+        joined, [(0, 0, "a"), *((5, n, payload) for n in range(5, 900) for payload in "bc")]
+    )
     assert largest_share(joined) < 0.7
 
 

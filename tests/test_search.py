@@ -52,7 +52,9 @@ def as_tables(spark, cases):
 
 def random_case(chance):
     text = "".join(chance.choices(["a", "b", "😀", "ab" * 20], [9, 5, 2, 0.3], k=150))
-    cuts = [(chance.randrange(len(text)), chance.choice([1, 2, 3, 7, 17, 31, 70])) for _ in range(6)]
+    cuts = [
+        (chance.randrange(len(text)), chance.choice([1, 2, 3, 7, 17, 31, 70])) for _ in range(6)
+    ]
     found = [text[start : start + length] for start, length in cuts]
     return [*found, *(pattern[:-1] + "c" for pattern in found[:2])], text
 

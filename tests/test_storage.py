@@ -106,12 +106,15 @@ def test_long_text_reports_continue_in_further_files(cramped, tmp_path):
     write_files(report_files(reports, table_of(cramped, MATCHES, *matches)), str(tmp_path))
     assert (tmp_path / "0.txt").read_text() == "\nTotal matches found: 0\n"
     assert {path.name for path in tmp_path.glob("9*")} == {"9.txt", "9.txt.from5", "9.txt.from9"}
-    expected = [(r, *line) for r, listed in found.items() for line in enumerate(text_report(listed), 1)]
+    expected = [
+        (r, *line) for r, listed in found.items() for line in enumerate(text_report(listed), 1)
+    ]
     assert_rows(read_text_reports(cramped, str(tmp_path)), expected)
 
 
 def test_csv_reports_keep_awkward_patterns(cramped, tmp_path):
-    patterns = ["a,b", '"', 'q"x', '""', "\\", '\\"', "a\nb", "\r\n", " x ", " ", "null", "#", "\0", "é"]
+    patterns = ["a,b", '"', 'q"x', '""', "\\", '\\"', "a\nb", "\r\n"]
+    patterns += [" x ", " ", "null", "#", "\0", "é"]
     found = [("r.csv", number * 10, pattern) for number, pattern in enumerate(patterns)]
     reports = table_of(cramped, "report string", ("r.csv",), ("none.csv",))
     write_files(report_files(reports, table_of(cramped, MATCHES, *found)), str(tmp_path))
