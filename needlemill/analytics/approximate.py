@@ -13,10 +13,11 @@ from needlemill.operators.anchors import AnchorIndex, length_classes
 from needlemill.operators.blocks import carried_columns, split_blocks
 from needlemill.operators.patterns import distinct_patterns
 from needlemill.operators.search import PatternSearch
-from needlemill.plans.joins import hinted_by_size, lookup_table
+from needlemill.plans.joins import lookup_table
 from needlemill.plans.limits import limits_of
 from needlemill.plans.ordered import with_preceding
 from needlemill.plans.partitioning import bucket_of
+from needlemill.plans.sieve import SievedTable
 from needlemill.plans.storage import checkpointed
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KiB.
@@ -133,9 +134,5 @@ def candidate_texts(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     blocks = split_blocks(texts, size, lead=classes[-1].longest - 1)
     stretches = AnchorIndex(patterns, [], classes).candidates(blocks)
     fingerprints = patterns.select(F.xxhash64(to_fixed_width("pattern")).alias("fingerprint"))
-    return (
-        stretches.select(*carried, F.xxhash64("symbols").alias("fingerprint"))
-        .join(hinted_by_size(fingerprints), "fingerprint", "left_semi")
-        .select(*carried)
-        .distinct()
-    )
+    probes = stretches.select(*carried, F.xxhash64("symbols").alias("fingerprint"))
+    return SievedTable(fingerprints, ["fingerprint"]).join(probes).select(*carried).distinct()

@@ -47,10 +47,8 @@ def cluster_profiles(tallies: DataFrame, key: str, group: str, k: int) -> DataFr
     profiles, n_patterns = _build_profiles(checkpointed(tallies), key, group)
     if k * n_patterns > MOST_CENTRE_VALUES:
         raise ValueError(f"{k} centres over {n_patterns} patterns are too large to broadcast")
-    few = profiles.select("ids", "weights").distinct().sort("ids", "weights").limit(k + 1)
-    if (few := checkpointed(few)).count() <= k:
-        numbered = with_row_number(few, [], ["ids", "weights"], "number", bucket=F.lit(0))
-        return profiles.join(F.broadcast(numbered), ["ids", "weights"]).select(
+    if (few := _number_if_few(profiles, k)) is not None:
+        return profiles.join(F.broadcast(few), ["ids", "weights"]).select(
             key, (F.col("number") - 1).cast("int").alias("cluster"), F.lit(0.0).alias("distance")
         )
 
@@ -77,6 +75,16 @@ def _build_profiles(tallies: DataFrame, key: str, group: str) -> tuple[DataFrame
     return checkpointed(profiles), numbered.count()
 
 
+def _number_if_few(profiles: DataFrame, k: int) -> DataFrame | None:
+    """Number the distinct profiles if there are at most ``k``; a sketch mostly rules that out."""
+    if profiles.agg(F.approx_count_distinct(F.xxhash64("ids", "weights"))).first()[0] > 2 * k:
+        return None
+    few = checkpointed(profiles.select("ids", "weights").distinct())
+    if few.count() > k:
+        return None
+    return with_row_number(few, [], ["ids", "weights"], "number", bucket=F.lit(0))
+
+
 def _group_means(profiles: DataFrame, group: str, k: int, n_patterns: int) -> np.ndarray:
     common = profiles.groupBy(group).count().sort(F.desc("count"), group).take(k)
     seed = F.coalesce(

@@ -41,14 +41,19 @@ def link_states(states: DataFrame) -> DataFrame:
     are the lengths of its accepting suffixes. If the rows have ``children``, ``move_symbols`` lists
     the symbols that do not lead back to the root, and ``move_depths`` the depths they lead to.
     """
-    sliced = range_slices(states.withColumn("reversed", F.reverse("state")), ["set_id", "reversed"])
+    mirrored = states.withColumn("reversed", F.reverse("state")).drop("state")
+    sliced = range_slices(mirrored, ["set_id", "reversed"])
     n_slices = sliced.rdd.getNumPartitions()
     rows = sliced.withColumn("is_lent", F.lit(False))
     if n_slices > 1:
         rows = rows.unionByName(_lent_states(sliced)).repartitionById(n_slices, "slice")
     if "children" not in states.columns:
         rows = rows.withColumn("children", F.lit(""))
-    ordered = rows.sortWithinPartitions("set_id", "reversed").drop("reversed", "slice")
+    ordered = (
+        rows.sortWithinPartitions("set_id", "reversed")
+        .withColumn("state", F.reverse("reversed"))
+        .drop("reversed", "slice")
+    )
     schema = T.StructType([*ordered.schema, *from_arrow_schema(_LINK_SCHEMA)])
     linked = ordered.mapInArrow(_follow_suffixes, schema)
     return linked.where(~F.col("is_lent")).drop("is_lent", "children")

@@ -6,6 +6,7 @@ stay in the JVM.
 
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 from types import SimpleNamespace
 from typing import NamedTuple
@@ -21,23 +22,22 @@ from pyspark.sql import functions as F
 # Automata are freed recursively, so much longer patterns would overflow the native stack.
 LONGEST_SCANNED_PATTERN = 32_767
 MATCHES_PER_BATCH = 250_000
+RECENT_LISTS = 128
 
 
 class Report(NamedTuple):
     """What a scan returns for each block: an array of structs, and the function that fills it."""
 
-    struct: str
+    array_type: str
     build: Callable[[np.ndarray, np.ndarray, np.ndarray, pa.Array], tuple[np.ndarray, dict]]
 
 
 def index_lists(keys: pa.Array, lists: pa.ListArray) -> SimpleNamespace:
     """Index pattern lists by key. A worker compiles a list when it first meets a text for it."""
-    offsets = lists.offsets.to_numpy().tolist()
-    ranges = {
-        key: (first, last)
-        for key, first, last in zip(keys.to_pylist(), offsets, offsets[1:])
-        if last > first
-    }
+    offsets = lists.offsets.to_numpy()
+    filled = np.flatnonzero(np.diff(offsets))
+    bounds = zip(offsets[filled].tolist(), offsets[filled + 1].tolist())
+    ranges = dict(zip(keys.take(filled).to_pylist(), bounds))
     return SimpleNamespace(patterns=lists.values.cast(pa.string()), ranges=ranges, automata={})
 
 
@@ -57,7 +57,7 @@ def scan(
     ``shipped`` (a broadcast :func:`index_lists`) holds under its ``key``.
     """
 
-    @F.arrow_udf(f"array<struct<{report.struct}>>")
+    @F.arrow_udf(report.array_type)
     def scan_blocks(
         batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]],
     ) -> Iterator[pa.Array]:
@@ -86,27 +86,35 @@ def matches_in_row(text: Column, patterns: Column, key: Column) -> Column:
     )
 
 
-def _automata_of_batch(shipped: SimpleNamespace, keys: pa.Array, lists: pa.ListArray):
-    """Return a batch's patterns and, per row, an automaton that reports indexes into them."""
-    if lists.null_count == len(lists):
-        return shipped.patterns, (_automaton(shipped, key, 0) for key in keys.to_pylist())
+def _automata_of_batch(
+    shipped: SimpleNamespace, keys: pa.Array, lists: pa.ListArray
+) -> tuple[pa.Array, Iterator[ahocorasick.Automaton | None]]:
+    """Return a batch's patterns and, per row, an automaton that reports indexes into them.
+
+    Shipped lists stay compiled as long as the worker holds the broadcast. Attached ones have no
+    common size bound, so only the most recent are kept.
+    """
     attached = index_lists(keys, lists)
-    automata = (
-        _automaton(attached, key, len(shipped.patterns)) or _automaton(shipped, key, 0)
-        for key in keys.to_pylist()
-    )
-    return pa.concat_arrays([shipped.patterns, attached.patterns]), automata
+
+    @lru_cache(RECENT_LISTS)
+    def automaton_of(key: object) -> ahocorasick.Automaton | None:
+        if key in attached.ranges:
+            return _compile(attached, key, first_id=len(shipped.patterns))
+        if key in shipped.ranges and key not in shipped.automata:
+            shipped.automata[key] = _compile(shipped, key, first_id=0)
+        return shipped.automata.get(key)
+
+    patterns = pa.concat_arrays([shipped.patterns, attached.patterns])
+    return patterns, map(automaton_of, keys.to_pylist())
 
 
-def _automaton(lists: SimpleNamespace, key: object, first_id: int) -> ahocorasick.Automaton | None:
-    if key in lists.ranges and key not in lists.automata:
-        first, last = lists.ranges[key]
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(lists.patterns[first:last].to_pylist(), first_id + first):
-            automaton.add_word(pattern, number)
-        automaton.make_automaton()
-        lists.automata[key] = automaton
-    return lists.automata.get(key)
+def _compile(lists: SimpleNamespace, key: object, first_id: int) -> ahocorasick.Automaton:
+    first, last = lists.ranges[key]
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, pattern in enumerate(lists.patterns[first:last].to_pylist(), first_id + first):
+        automaton.add_word(pattern, number)
+    automaton.make_automaton()
+    return automaton
 
 
 def _scan_batch(texts: pa.Array, automata: Iterator) -> Iterator[tuple]:
@@ -151,8 +159,9 @@ def _all_together(rows: np.ndarray, ends: np.ndarray, ids: np.ndarray, patterns:
 
 
 # A block's matches; its matches summed up by pattern; and the sums of many blocks, in the first.
-MATCHES = Report("position:int,pattern:string", _each_match)
+MATCHES = Report("array<struct<position:int,pattern:string>>", _each_match)
 TALLIES = Report(
-    "pattern:string,n_matches:bigint,first_position:int,last_position:int", _each_pattern
+    "array<struct<pattern:string,n_matches:bigint,first_position:int,last_position:int>>",
+    _each_pattern,
 )
-POOLED_COUNTS = Report("pattern:string,n_matches:bigint", _all_together)
+POOLED_COUNTS = Report("array<struct<pattern:string,n_matches:bigint>>", _all_together)

@@ -18,7 +18,8 @@ class DailySearch:
     """Works in steps of some days, and records a step's days only after storing their matches.
 
     Each step stores ``<folder>/matches/<step>``, divided by day. A step that was half written when
-    a run stopped is not on record, so the next run's first step replaces it.
+    a run stopped is not on record, so the next run's first step replaces it. A recorded day is
+    never looked at again, so pass only days that are over.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

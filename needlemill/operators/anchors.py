@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from needlemill.functions.fixed_width import stretch, surroundings, to_fixed_width
 from needlemill.operators.blocks import Blocks, carried_columns
-from needlemill.plans.joins import hinted_by_size, lookup_table
-from needlemill.plans.limits import limits_of
+from needlemill.plans.joins import lookup_table
+from needlemill.plans.sieve import SievedTable
 from needlemill.plans.storage import checkpointed
 
+# Sixteen symbols are rare even in DNA; shorter patterns are anchored on as many as they all have.
 SELECTIVE_GRAM = 16
-ANCHORS_PER_SIEVE_WORD = 4
-SIEVE_ROW_BYTES = 48
+CLASS_BITS = 5
 
 
 class LengthClass(NamedTuple):
@@ -34,7 +34,7 @@ class LengthClass(NamedTuple):
 
     @property
     def gram(self) -> int:
-        """Anchor length; no two classes have the same."""
+        """The length of an anchor."""
         return max(min(self.shortest, SELECTIVE_GRAM), self.shortest // 2 + 1)
 
     @property
@@ -69,11 +69,10 @@ class AnchorIndex:
             .where(length.between(F.col("_shortest"), F.col("_longest")))
             .withColumns({"_symbols": to_fixed_width("pattern"), "_length": length})
             .withColumn("_shift", F.explode(F.sequence(F.lit(0), F.col("_stride") - 1)))
-            .groupBy("_gram", self._anchor_at(F.col("_shift")).alias("_anchor"))
+            .groupBy(self._anchor_at(F.col("_shift")).alias("_anchor"))
             .agg(F.collect_set(F.struct("_shift", "_length")).alias("_shapes"))
         )
-        self._sieve = _build_sieve(anchors)
-        self._anchors = hinted_by_size(anchors)
+        self._anchors = SievedTable(anchors, ["_anchor"])
 
     def candidates(self, blocks: Blocks, context: int = 0) -> DataFrame:
         """Return the stretches that end in a block's own symbols, with the block's other columns.
@@ -101,9 +100,7 @@ class AnchorIndex:
             **surroundings("_window", offset, offset + length, context),
         }
         return (
-            _pass_sieve(probes, *self._sieve)
-            .withColumn("_window", window)
-            .join(self._anchors, ["_gram", "_anchor"])
+            self._anchors.join(probes.withColumn("_window", window))
             .select("*", F.inline("_shapes"))
             .where((start >= 0) & (start + length).between(F.col("block_lead") + 1, own_end))
             .withColumns(found)
@@ -111,8 +108,10 @@ class AnchorIndex:
         )
 
     def _anchor_at(self, start: Column) -> Column:
+        """A gram's hash, with the class in its low bits so that a collision mixes no shapes up."""
         list_key = (F.col(name).cast("string") for name in self._list_key)
-        return F.xxhash64(*list_key, stretch("_symbols", start, F.col("_gram")))
+        hashed = F.xxhash64(*list_key, stretch("_symbols", start, F.col("_gram")))
+        return F.shiftleft(hashed, CLASS_BITS).bitwiseOR(F.col("_class"))
 
 
 class JoinedPatterns:
@@ -121,7 +120,8 @@ class JoinedPatterns:
     def __init__(self, patterns: DataFrame, list_key: list[str], classes: list[LengthClass]):
         self._list_key = list_key
         self._index = AnchorIndex(patterns, list_key, classes)
-        self._patterns = hinted_by_size(patterns.withColumn("symbols", to_fixed_width("pattern")))
+        encoded = patterns.withColumn("symbols", to_fixed_width("pattern"))
+        self._patterns = SievedTable(encoded, [*list_key, "symbols"])
         self._lists = lookup_table(patterns.select(*list_key).distinct()) if list_key else None
 
     def matches(self, blocks: Blocks, context: int = 0) -> DataFrame:
@@ -129,44 +129,14 @@ class JoinedPatterns:
         if self._lists is not None:
             concerned = blocks.rows.join(self._lists, self._list_key, "left_semi")
             blocks = Blocks(concerned, blocks.own_chars)
-        candidates = self._index.candidates(blocks, context)
-        return candidates.join(self._patterns, [*self._list_key, "symbols"]).drop("symbols")
+        return self._patterns.join(self._index.candidates(blocks, context)).drop("symbols")
 
 
 def _class_struct(length_class: LengthClass) -> Column:
     return F.struct(
+        F.lit(length_class.shortest.bit_length()).alias("_class"),
         F.lit(length_class.shortest).alias("_shortest"),
         F.lit(length_class.longest).alias("_longest"),
         F.lit(length_class.gram).alias("_gram"),
         F.lit(length_class.stride).alias("_stride"),
     )
-
-
-def _build_sieve(anchors: DataFrame) -> tuple[DataFrame, int]:
-    """Build a Bloom filter of the anchors as a table of 64-bit words, and return its word count.
-
-    It keeps most probes out of the shuffle. Its size is bounded by the broadcast limit whatever
-    the number of anchors: an overfull filter only lets more probes through to the exact joins.
-    """
-    most_words = limits_of(anchors.sparkSession).broadcast_bytes // SIEVE_ROW_BYTES
-    n_words = max(1, min(anchors.count() // ANCHORS_PER_SIEVE_WORD, most_words))
-    words = anchors.groupBy(_sieve_word(n_words).alias("_word")).agg(
-        F.bit_or(_sieve_bits()).alias("_bits")
-    )
-    return F.broadcast(checkpointed(words)), n_words
-
-
-def _pass_sieve(probes: DataFrame, words: DataFrame, n_words: int) -> DataFrame:
-    tested = probes.withColumn("_word", _sieve_word(n_words)).join(words, "_word")
-    return tested.where(F.col("_bits").bitwiseAND(_sieve_bits()) == _sieve_bits())
-
-
-def _sieve_word(n_words: int) -> Column:
-    return F.shiftrightunsigned("_anchor", 18) % n_words
-
-
-def _sieve_bits() -> Column:
-    """Three bits of a word, chosen by the anchor's lowest 18 bits; shifts wrap at 64."""
-    return F.expr(
-        " | ".join(f"shiftleft(1L, int(shiftright(_anchor, {low}) & 63))" for low in (0, 6, 12))
-    )

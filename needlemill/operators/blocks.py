@@ -27,6 +27,11 @@ def carried_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in BLOCK_COLUMNS]
 
 
+def blank_blocks(texts: DataFrame) -> DataFrame:
+    """One empty block per text, for which the text itself is not read."""
+    return texts.withColumns(dict(zip(BLOCK_COLUMNS, map(F.lit, ("", 0, 0, False)))))
+
+
 def split_blocks(texts: DataFrame, size: int, lead: int = 0, trail: int = 0) -> Blocks:
     """Cut texts every ``size`` symbols, repeating up to ``lead`` before and ``trail`` after.
 

@@ -29,7 +29,7 @@ class Routes:
     """Every usable pattern is in exactly one of ``shipped``, ``small_lists`` and ``joined``."""
 
     longest: int
-    shipped: Broadcast
+    shipped: Broadcast | None
     small_lists: DataFrame | None = None
     joined: JoinedPatterns | None = None
 
@@ -43,7 +43,7 @@ def route_patterns(patterns: DataFrame, by: str | None) -> Routes:
     """Prepare the ``pattern`` values of one list or, with ``by``, of one list per value of it."""
     spark, limits = patterns.sparkSession, limits_of(patterns.sparkSession)
     keys = [by] if by else []
-    patterns = patterns.where(is_filled(F.col("pattern"))).select(*keys, "pattern")
+    patterns = patterns.where(is_filled(F.col("pattern"))).select(*keys, "pattern").dropna()
     if (whole := _fetch_if_tiny(patterns, by, limits)) is not None:
         longest = max(map(len, whole["pattern"].to_pylist()), default=0)
         return Routes(longest, _ship(spark, whole))
@@ -95,7 +95,9 @@ def _pack_small_lists(patterns: DataFrame, by: str, limits: Limits) -> tuple[Dat
     return lookup_table(packed), checkpointed(patterns.join(large, by, "left_semi"))
 
 
-def _ship(spark: SparkSession, patterns: pa.Table) -> Broadcast:
+def _ship(spark: SparkSession, patterns: pa.Table) -> Broadcast | None:
+    if not patterns.num_rows:
+        return None
     lists = patterns.group_by("key").aggregate([("pattern", "distinct")])
     columns = (lists[name].combine_chunks() for name in ("key", "pattern_distinct"))
     return spark.sparkContext.broadcast(scanning.index_lists(*columns))

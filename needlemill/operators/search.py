@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from needlemill.functions import scanning
 from needlemill.functions.fixed_width import from_fixed_width, surroundings, to_fixed_width
 from needlemill.functions.strings import match_end
-from needlemill.operators.blocks import carried_columns, split_blocks
+from needlemill.operators.blocks import blank_blocks, carried_columns, split_blocks
 from needlemill.operators.routing import list_key, route_patterns
 from needlemill.plans.limits import limits_of
 from needlemill.sources.literals import patterns_from_values
@@ -137,21 +137,26 @@ class PatternSearch:
 
     def _scan(self, texts: DataFrame, report: scanning.Report, context: int = 0) -> DataFrame:
         """Return the blocks joined to what the automata report, or to nulls if that is nothing."""
-        size = self._limits.short_block_chars if context else self._limits.block_chars
-        blocks, own_chars = split_blocks(texts, size, self.overlap + context, context)
-        attached = F.lit(None).cast("array<string>")
-        if self._routes.small_lists is not None:
-            blocks = blocks.join(self._routes.small_lists, self._by, "left")
-            attached = F.col("_patterns")
-        found = scanning.scan(
-            report,
-            F.col("text"),
-            lead=F.col("block_lead"),
-            own_chars=own_chars,
-            key=list_key(self._by),
-            shipped=self._routes.shipped,
-            attached=attached,
-        )
+        routes = self._routes
+        if routes.shipped is None and routes.small_lists is None:
+            blocks = blank_blocks(texts)
+            found = F.lit(None).cast(report.array_type)
+        else:
+            size = self._limits.short_block_chars if context else self._limits.block_chars
+            blocks, own_chars = split_blocks(texts, size, self.overlap + context, context)
+            attached = F.lit(None).cast("array<string>")
+            if routes.small_lists is not None:
+                blocks = blocks.join(routes.small_lists, self._by, "left")
+                attached = F.col("_patterns")
+            found = scanning.scan(
+                report,
+                F.col("text"),
+                lead=F.col("block_lead"),
+                own_chars=own_chars,
+                key=list_key(self._by),
+                shipped=routes.shipped,
+                attached=attached,
+            )
         scanned = blocks.withColumns({"_found": found, "_symbols": to_fixed_width("text")})
         # A plain inline would make the optimizer add an emptiness filter that scans a second time.
         return scanned.select("*", F.inline_outer("_found"))

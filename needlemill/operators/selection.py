@@ -40,17 +40,15 @@ def leftmost_longest(matches: DataFrame, keys: list[str], longest: int) -> DataF
         longest: an upper bound on the length of a match.
     """
     width = limits_of(matches.sparkSession).bucket_chars
+    option = F.struct("position", "pattern", match_end().alias("end"))
+    # Patterns that start together are prefixes of one another, so the greatest is the longest.
     buckets = checkpointed(
         matches.withColumn("bucket", bucket_of(F.col("position"), width))
         .repartition(*keys, "bucket")
         .groupBy(*keys, "bucket", "position")
         .agg(F.max("pattern").alias("pattern"))
         .groupBy(*keys, "bucket")
-        .agg(
-            F.sort_array(
-                F.collect_list(F.struct("position", "pattern", match_end().alias("end")))
-            ).alias("options")
-        )
+        .agg(F.sort_array(F.collect_list(option)).alias("options"))
     )
     choose = F.udf(_chosen_indexes, "array<int>", useArrow=True)
     chosen = choose("options.position", "options.end", F.coalesce("free", F.lit(0)))
@@ -66,14 +64,13 @@ def _blocked_buckets(buckets: DataFrame, keys: list[str], width: int, longest: i
     """Return the first ``free`` position of the buckets into which a chosen match sticks out."""
     final_ends = F.udf(_final_ends, "array<bigint>", useArrow=True)
     ways = F.arrays_zip(F.col("options.position").alias("entry"), F.col("final_end"))
+    # A match from before can block fewer than `longest` options, so later ones are no entries.
+    table = F.struct("bucket", F.slice(ways, 1, longest + 1).alias("ways"))
     tables = (
         buckets.where(F.array_max("options.end") > (F.col("bucket") + 1) * width)
         .withColumn("final_end", final_ends("options.position", "options.end"))
-        .select(
-            *keys, F.struct("bucket", F.slice(ways, 1, longest + 1).alias("ways")).alias("table")
-        )
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("table")).alias("tables"))
+        .agg(F.sort_array(F.collect_list(table)).alias("tables"))
     )
 
     def pass_through(exits: Column, table: Column) -> Column:

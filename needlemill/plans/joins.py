@@ -1,5 +1,7 @@
 """Join sides that are broadcast only after they were measured, and salting for hot keys."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,14 +13,23 @@ FIELD_BYTES = 8
 ROW_BYTES = 32
 
 
-def hinted_by_size(table: DataFrame) -> DataFrame:
-    """Measure a stored table and hint a broadcast join if it is small, else a sort-merge join.
+class Size(NamedTuple):
+    """A table's rows, and about how many bytes they take as a hash table."""
 
-    Spark's own estimates ignore ``explode`` and can be far too low, so they are not relied on.
-    """
+    n_rows: int
+    n_bytes: int
+
+
+def measure(table: DataFrame) -> Size:
+    """Run a job to size a table. Spark's estimates ignore ``explode`` and can be far too low."""
     row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(ROW_BYTES).cast("long"))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    if size <= limits_of(table.sparkSession).broadcast_bytes:
+    n_rows, n_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
+    return Size(n_rows, n_bytes or 0)
+
+
+def hinted_by_size(table: DataFrame) -> DataFrame:
+    """Measure a stored table and hint a broadcast join if it is small, else a sort-merge join."""
+    if measure(table).n_bytes <= limits_of(table.sparkSession).broadcast_bytes:
         return F.broadcast(table)
     return shuffled(table)
 

@@ -14,6 +14,7 @@ class Limits:
     Attributes:
         broadcast_chars: most pattern characters compiled into automata in every Python worker.
         broadcast_bytes: largest measured lookup table that is broadcast instead of shuffled.
+        index_bytes: the same for tables that every position of every text is looked up in.
         list_chars: largest pattern list that travels with its texts as one array.
         block_chars: automata scan texts in blocks of this many characters.
         short_block_chars: the block size where SQL expressions go through a block's positions.
@@ -24,8 +25,9 @@ class Limits:
         group_rows: rows handed to one call of a grouped Arrow function or written to one file.
     """
 
-    broadcast_chars: int = 2_000_000
+    broadcast_chars: int = 4_000_000
     broadcast_bytes: int = 32 * 1024 * 1024
+    index_bytes: int = 256 * 1024 * 1024
     list_chars: int = 16_384
     block_chars: int = 65_536
     short_block_chars: int = 4_096

@@ -8,6 +8,7 @@ from needlemill.plans.storage import checkpointed
 
 TINY_INPUT_BYTES = 96 * 1024
 FULL_TASK_BYTES = 32 * 1024 * 1024
+FILES_PER_TASK = 1_024
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -23,9 +24,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def pack_files(files: DataFrame) -> DataFrame:
-    """Give each task a full share of bytes; Spark would stop at 32 files, however small."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.coalesce(max(cores, _largest_source_bytes(files) // FULL_TASK_BYTES))
+    """Let a task read up to ``FILES_PER_TASK`` small files; Spark would stop at 32."""
+    n_tasks = max(
+        files.sparkSession.sparkContext.defaultParallelism,
+        _largest_source_bytes(files) // FULL_TASK_BYTES,
+        len(files._jdf.inputFiles()) // FILES_PER_TASK,
+    )
+    return files.coalesce(n_tasks)
 
 
 def bucket_of(value: Column, width: int) -> Column:

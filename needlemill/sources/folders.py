@@ -45,21 +45,19 @@ def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader for folders into which many files are dropped.
-
-    By default, Spark skips a new file that was modified a week before the others, and looks a
-    batch's files up with one task each. The second is a session setting, hence the copied session.
-    """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
-    reader = session.readStream.option("maxFileAge", "36500d")
+    """A reader that takes every new file; by default, Spark skips those modified a week earlier."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files that appear in a folder. An empty file starts a batch but gives no row."""
+    """Stream the files that appear in a folder. An empty file starts a batch but gives no row.
+
+    Spark looks a batch's files up with one task each. Unless the session says otherwise, that is
+    lowered to one task per core.
+    """
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
     reader = file_stream_reader(spark, files_per_batch).option("recursiveFileLookup", True)
     return _named(spark, folder, reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA))
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.functions.strings import fold_line_ends
-from needlemill.plans.partitioning import spread
-from needlemill.plans.storage import checkpointed
+from needlemill.plans.storage import work_folder
 from needlemill.sinks.tables import store_table
 from needlemill.sources.folders import read_folder
 
@@ -46,8 +45,12 @@ def undecodable(files: DataFrame) -> DataFrame:
 def load_text_folder(
     spark: SparkSession, folder: str, expected: DataFrame | None = None
 ) -> DataFrame:
-    """Read and decode a folder once, so that later steps see the same files and open none again."""
-    return checkpointed(decode_files(spread(read_folder(spark, folder, expected))))
+    """Read and decode a folder once, so that later steps see the same files and open none again.
+
+    The result is kept as Parquet, where a step that needs only the ``status`` reads no text.
+    """
+    files = decode_files(read_folder(spark, folder, expected))
+    return store_table(files, work_folder(spark, "decoded"), "files")
 
 
 def ingest_text_folder(

@@ -44,6 +44,20 @@ def start_hourly_counts(
     return start_batches(timed.select("doc_id", "window_start", "text"), process, folder, interval)
 
 
+def final_hourly_counts(texts: DataFrame, search: PatternSearch, lateness: str) -> DataFrame:
+    """A stream of ``(window_start, pattern, n_matches)`` for sinks that can only append.
+
+    Unlike :func:`start_hourly_counts`, it emits each hour once, when a watermark of ``lateness``
+    has passed it; texts that come even later are not counted.
+    """
+    # Watermarks need instants, so the zoneless times are read as UTC and turned back afterwards.
+    instants = texts.select(F.timestamp_micros(to_micros("created_at")).alias("instant"), "text")
+    matches = search.matches(instants.withWatermark("instant", lateness))
+    hour = from_micros(F.unix_micros("window.start")).alias("window_start")
+    counts = matches.groupBy(F.window("instant", "1 hour"), "pattern").count()
+    return counts.select(hour, "pattern", F.col("count").alias("n_matches"))
+
+
 def running_totals(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of :func:`start_running_totals`."""
     schema = (

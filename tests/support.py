@@ -19,6 +19,7 @@ from tests.brute_force import (
 TINY_LIMITS = {
     "broadcast_chars": 12,
     "broadcast_bytes": 1,
+    "index_bytes": 100,
     "list_chars": 10,
     "block_chars": 8,
     "short_block_chars": 5,

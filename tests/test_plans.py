@@ -136,6 +136,13 @@ def test_a_broadcast_search_reads_two_columns_and_shuffles_nothing(spark, odd):
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
 
 
+def test_a_list_beyond_the_broadcast_limit_is_matched_by_joins_alone(spark, odd):
+    with limits(spark, broadcast_chars=1, index_bytes=100):
+        plan = final_plan(QUERIES["find_fragments_in_documents"](spark, odd.data_dir))
+    assert plan.count("SortMergeJoin") == 2
+    assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop"))
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -39,6 +39,7 @@ STRATEGIES = {
     "short blocks": {"block_chars": 1, "short_block_chars": 1},
     "attached lists": {"broadcast_chars": 1},
     "anchor joins": {"broadcast_chars": 1, "list_chars": 1, "short_block_chars": 1},
+    "sieved joins": {"broadcast_chars": 1, "list_chars": 1, "index_bytes": 1000},
     "mixed and shuffled": {"broadcast_chars": 60, "list_chars": 150, "broadcast_bytes": 1},
 }
 
@@ -101,6 +102,14 @@ def test_a_table_without_usable_patterns_matches_nothing(spark):
     assert_rows(prepared.text_totals(texts_from_values(spark, ["A", None])), [(0, 0), (1, 0)])
 
 
+@pytest.mark.parametrize("strategy", ["broadcast", "anchor joins"])
+def test_a_null_key_names_no_list(spark, strategy):
+    texts = spark.createDataFrame([(None, "AB"), ("k", "AB")], "list string, text string")
+    with limits(spark, **STRATEGIES[strategy]):
+        found = find_matches(texts, texts.toDF("list", "pattern"), by="list")
+        assert_rows(found, [("k", 0, "AB")])
+
+
 def test_rows_that_share_a_key_are_searched_separately(spark):
     texts = spark.createDataFrame([(1, "AB"), (1, "AB")], "doc_id int, text string")
     assert_rows(find_matches(texts, ["AB", "BA"]), [(1, 0, "AB")] * 2)

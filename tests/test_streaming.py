@@ -1,5 +1,6 @@
 """Each streaming job gets its rows in shuffled waves, and crashes once just before a commit."""
 
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -122,6 +123,16 @@ def test_hourly_counts(spark, odd, feed, standing, out):
     assert_rows(totals.hourly_counts(spark, out).read(), streams.stream_hourly_match_counts(odd))
 
 
+def test_final_hourly_counts_wait_for_the_watermark(spark, odd, standing, tmp_path, out):
+    read_table(spark, odd.data_dir, "texts").write.parquet(f"{tmp_path}/inbox")
+    arrivals = runner.stream_table(spark, f"{tmp_path}/inbox", "texts")
+    writer = totals.final_hourly_counts(arrivals, standing, "2 hours").writeStream
+    runner.start(writer.option("path", f"{out}/counts"), out, None).awaitTermination()
+    last_closed = max(row.created_at for row in odd.texts if row.created_at) - timedelta(hours=3)
+    expected = [row[:3] for row in streams.stream_hourly_match_counts(odd) if row[0] <= last_closed]
+    assert_rows(spark.read.parquet(f"{out}/counts"), expected)
+
+
 def test_running_totals(spark, odd, feed, own_lists, out):
     feed("texts", totals.start_running_totals, search=own_lists)
     expected = streams.stream_running_pattern_totals(odd)
