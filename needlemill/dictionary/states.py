@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.functions.strings import is_filled
-from needlemill.plans.limits import limits_of
 from needlemill.plans.ordered import with_row_number
-from needlemill.plans.partitioning import bucket_of, spread
+from needlemill.plans.partitioning import spread
 
 
 def parent_state() -> Column:
@@ -64,6 +63,5 @@ def numbered_states(patterns: DataFrame, *aggregates: Column) -> DataFrame:
         .agg(F.min("pattern_id").alias("pattern_id"), F.lit(True).alias("active"))
     )
     states = trie_states(entries, F.min("pattern_id").alias("first_id"), *aggregates)
-    bucket = bucket_of(F.col("first_id"), limits_of(patterns.sparkSession).bucket_rows)
-    numbered = with_row_number(states, ["set_id"], ["first_id", "depth"], "number", bucket=bucket)
+    numbered = with_row_number(states, ["set_id"], ["first_id", "depth"], "number")
     return numbered.withColumn("state_id", F.col("number") - 1).drop("first_id", "number")

@@ -48,7 +48,11 @@ def used_literals(
 
 
 def search_folder(
-    spark: SparkSession, patterns: Sequence[str], input_folder: str, output_format: str, folder: str
+    spark: SparkSession,
+    patterns: DataFrame | Sequence[str],
+    input_folder: str,
+    output_format: str,
+    folder: str,
 ) -> str:
     """Search every file below a folder and write one report per file to ``<folder>/reports``.
 
@@ -56,7 +60,8 @@ def search_folder(
     ``<folder>/quarantine``. Returns the path of the reports.
     """
     check_formats([output_format], REPORT_FORMATS)
-    check_literals(patterns)
+    if not isinstance(patterns, DataFrame):
+        check_literals(patterns)
     files = ingest_text_folder(spark, input_folder, folder)
     report = report_name(F.col("file_name"), F.lit(output_format))
     texts = decodable(files.withColumn("report", report), "report")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from needlemill.functions.strings import is_filled
 from needlemill.operators.patterns import active_entries
 from needlemill.operators.search import PatternSearch
+from needlemill.plans.joins import lookup_table
 from needlemill.plans.ordered import with_preceding
 from needlemill.plans.storage import checkpointed
 
@@ -31,10 +32,12 @@ class PatternHistory:
     def matches(self, texts: DataFrame, as_of: str) -> DataFrame:
         """Search each text for its list's patterns that are active at its ``as_of`` time."""
         found = checkpointed(self._search.matches(texts))
+        keys = ["set_id", "pattern"]
+        matched = lookup_table(found.select(*keys).distinct())
+        switches = self._switches.join(matched, keys, "left_semi")
         events = found.withColumns({"time": F.col(as_of), "is_match": F.lit(True)}).unionByName(
-            self._switches.withColumn("is_match", F.lit(False)), allowMissingColumns=True
+            switches.withColumn("is_match", F.lit(False)), allowMissingColumns=True
         )
-        keys = ["set_id", "pattern"]
         match_identity = [name for name in found.columns if name not in keys]
         switch = F.when(~F.col("is_match"), F.struct("time", "edit_id", "active"))
         decided = with_preceding(

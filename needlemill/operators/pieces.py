@@ -2,7 +2,8 @@
 
 Consecutive pieces are joined into segments, which shuffles the text once. What a segment must know
 of the text before it, its length and its last few symbols, is worked out on small summary rows in
-two levels, so that no task ever holds a whole text or all of its summaries.
+two levels, so that no task ever holds a whole text or all of its summaries. That needs piece
+numbers that are mostly consecutive; :func:`number_pieces` makes them from any other order.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,7 +50,7 @@ def join_pieces(pieces: DataFrame, key: str, overlap: int) -> DataFrame:
     before_section = _with_history(sections, [key], "section", overlap).select(
         key, "section", F.col("start").alias("section_start"), F.col("lead").alias("section_lead")
     )
-    histories = in_section.join(before_section, [key, "section"]).select(
+    histories = in_section.join(before_section.hint("shuffle_hash"), [key, "section"]).select(
         key,
         "segment",
         (F.col("section_start") + F.col("start")).alias("start"),

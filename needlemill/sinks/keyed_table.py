@@ -49,16 +49,17 @@ class KeyedTable:
         if not parts:
             return no_rows(self.spark, self.schema)
 
-        columns = parts[0].drop("is_deleted").columns
-        aged = (part.withColumn("recency", F.lit(index)) for index, part in enumerate(parts))
-        rows = reduce(DataFrame.union, aged).withColumn("is_kept", ~F.col("is_deleted"))
+        # Within one merge, a written row outranks the deletion of its key.
+        is_written = (~F.col("is_deleted")).cast("int")
+        ranked = (part.withColumn("_rank", 2 * n + is_written) for n, part in enumerate(parts))
+        rows, columns = reduce(DataFrame.union, ranked), parts[0].columns
         if among is not None:
             rows = rows.join(hinted_by_size(among), among.columns, "left_semi")
         if len(parts) > 1:
             values = (name for name in columns if name not in self.keys)
-            newest = F.max(F.struct("recency", "is_kept", *values)).alias("row")
-            rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "row.*")
-        return rows.where("is_kept").select(*columns)
+            newest = (F.max_by(name, "_rank").alias(name) for name in values)
+            rows = rows.groupBy(*self.keys).agg(*newest)
+        return rows.select(*columns).where(~F.col("is_deleted")).drop("is_deleted")
 
     def changes(self, number: int) -> DataFrame:
         """Return the rows that one merge wrote, with ``is_deleted``."""

@@ -38,7 +38,7 @@ def report_files(reports: DataFrame, matches: DataFrame) -> DataFrame:
         reports: the :func:`report_name` of every ``report``, also of those without a match.
         matches: ``(report, position, pattern)``.
     """
-    # One closing row per report sorts last: it brings empty reports about and learns the total.
+    # One closing row per report sorts last: it makes empty reports too, and learns the total.
     closings = reports.select(
         "report", F.lit(_AFTER_ALL_MATCHES).alias("position"), F.lit("").alias("pattern")
     )
@@ -53,9 +53,8 @@ def report_files(reports: DataFrame, matches: DataFrame) -> DataFrame:
     per_file = limits_of(matches.sparkSession).group_rows
     first_no = F.col("first_no")
     return (
-        entries.groupBy(
-            "report", (bucket_of(number - 1, per_file) * per_file + 1).alias("first_no")
-        )
+        entries.withColumn("first_no", bucket_of(number - 1, per_file) * per_file + 1)
+        .groupBy("report", first_no)
         .agg(F.sort_array(F.collect_list(F.struct(number, line.alias("line")))).alias("lines"))
         .select(
             F.concat_ws(".from", "report", F.when(first_no > 1, first_no)).alias("file_name"),

@@ -1,12 +1,15 @@
 """Piped texts, whose ``(stream_id, seq, text, sent_at)`` pieces come late, twice or out of order.
 
-A text can be read up to its first missing number. Pieces beyond that wait in a table, one row each.
-Every step groups by piece or by a range of pieces, so a pipe that carries a third of the traffic is
-still worked on by the whole cluster.
+A text can be read up to its first missing number. Pieces beyond that wait in a table, one row each,
+and their text is not moved again until it can be read. Every step groups by piece or by a range of
+pieces, so a pipe that carries a third of the traffic is still worked on by the whole cluster.
+
+A batch reads all tables as they were before it, so its writes may happen in any order.
 """
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,20 @@ from needlemill.streaming.runner import start_batches
 PIECE_KEY = ["stream_id", "seq"]
 
 
+class _Advance(NamedTuple):
+    """What a batch does to its pipes.
+
+    Attributes:
+        pipes: their stored state, if any, with the new ``next_seq``.
+        ready: the pieces that have become readable, possibly repeated.
+        update_waiting: stores the pieces that must wait, and drops those that no longer do.
+    """
+
+    pipes: DataFrame
+    ready: DataFrame
+    update_waiting: Callable[[], None]
+
+
 def pipe_progress(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of :func:`start_pipe_progress`."""
     schema = (
@@ -38,24 +55,25 @@ def start_pipe_progress(
     pieces: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Track how far each pipe can be read, and how many pieces are stalled behind a missing one."""
-    is_waiting = F.col("seq") > F.col("next_seq")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        progress = pipe_progress(spark, folder)
-        pipes, unread, update_waiting = _advance(batch, batch_id, progress, folder)
-        totals = unread.groupBy("stream_id").agg(
-            F.sum(F.when(~is_waiting, F.col("n_chars"))).alias("n_new_chars"),
-            F.count_if(is_waiting).alias("n_waiting"),
-            F.min(F.when(is_waiting, F.col("sent_at"))).alias("waiting_since"),
+        progress, waiting = pipe_progress(batch.sparkSession, folder), _waiting_table(batch, folder)
+        pipes, ready, update_waiting = _advance(batch, batch_id, progress, waiting)
+        update_waiting()
+        gains = ready.distinct().groupBy("stream_id").agg(F.sum("n_chars").alias("gain"))
+        backlogs = (
+            waiting.read(among=pipes.select("stream_id"))
+            .groupBy("stream_id")
+            .agg(F.count("*").alias("n_waiting"), F.min("sent_at").alias("waiting_since"))
         )
         updated = (
             pipes.select("stream_id", "next_seq", "n_chars_ready")
-            .join(totals, "stream_id", "left")
+            .join(gains, "stream_id", "left")
+            .join(backlogs, "stream_id", "left")
             .fillna(0)
-            .withColumn("n_chars_ready", F.col("n_chars_ready") + F.col("n_new_chars"))
+            .withColumn("n_chars_ready", F.col("n_chars_ready") + F.col("gain"))
         )
-        run_together(spark, partial(progress.merge, updated, number=batch_id), update_waiting)
+        progress.merge(updated, number=batch_id)
 
     sized = pieces.withColumn("n_chars", F.length(or_empty(F.col("text"))))
     return start_batches(sized.select(*PIECE_KEY, "n_chars", "sent_at"), process, folder, interval)
@@ -71,12 +89,12 @@ def start_pipe_search(
     search = load_dictionary(pieces.sparkSession, dictionary_folder).search()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, waiting = batch.sparkSession, _waiting_table(batch, folder)
         schema = "stream_id bigint, next_seq bigint, n_chars bigint, tail string"
         positions = KeyedTable(spark, f"{folder}/positions", schema, ["stream_id"])
-        pipes, unread, update_waiting = _advance(batch, batch_id, positions, folder)
+        pipes, ready, update_waiting = _advance(batch, batch_id, positions, waiting)
         pipes = pipes.fillna({"n_chars": 0, "tail": ""})
-        segments = checkpointed(_ready_segments(pipes, unread, search.overlap))
+        segments = checkpointed(_continued_segments(pipes, ready, search.overlap))
         found = find_in_segments(segments, search).where(F.col("end_seq") >= 0)
         matches = found.select("stream_id", "position", "pattern")
         reached = _positions_after(pipes, segments, search.overlap)
@@ -96,10 +114,50 @@ def read_pipe_matches(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, folder, "matches", schema)
 
 
-def _ready_segments(pipes: DataFrame, unread: DataFrame, overlap: int) -> DataFrame:
+def _waiting_table(batch: DataFrame, folder: str) -> KeyedTable:
+    schema = ", ".join(f"{name} {kind}" for name, kind in batch.dtypes)
+    return KeyedTable(batch.sparkSession, f"{folder}/waiting", schema, PIECE_KEY)
+
+
+def _advance(batch: DataFrame, batch_id: int, state: KeyedTable, waiting: KeyedTable) -> _Advance:
+    """Find each pipe's first missing number, from the pieces' numbers alone."""
+    seq, first_unread, next_seq = F.col("seq"), F.col("first_unread"), F.col("next_seq")
+    arrived = checkpointed(batch.select(*PIECE_KEY).distinct())
+    earlier = state.read(before=batch_id).withColumnRenamed("next_seq", "first_unread")
+    touched = arrived.select("stream_id").distinct()
+    pipes = checkpointed(touched.join(earlier, "stream_id", "left").fillna(0, "first_unread"))
+
+    # A pipe moves only if the piece that it was stalled on has come, so no other backlog is read.
+    awaited = pipes.select("stream_id", first_unread.alias("seq"))
+    moving = awaited.join(arrived, PIECE_KEY, "left_semi").select("stream_id")
+    held = checkpointed(waiting.read(before=batch_id, among=moving).select(*PIECE_KEY))
+    present = arrived.union(held)
+    gaps = (
+        present.withColumn("seq", seq + 1)
+        .union(awaited)
+        .join(present, PIECE_KEY, "left_anti")
+        .join(hinted_by_size(pipes.select("stream_id", first_unread)), "stream_id")
+        .where(seq >= first_unread)
+    )
+    first_gaps = gaps.groupBy("stream_id").agg(F.min(seq).alias("next_seq"))
+    pipes = checkpointed(pipes.join(first_gaps, "stream_id"))
+
+    ranges = hinted_by_size(pipes.select("stream_id", first_unread, next_seq))
+    is_ready = (seq >= first_unread) & (seq < next_seq)
+    placed = batch.join(ranges, "stream_id")
+    released = held.join(ranges, "stream_id").where(is_ready).select(*PIECE_KEY)
+    ready = placed.where(is_ready).select(*batch.columns)
+    stalled = placed.where(seq > next_seq).select(*batch.columns).distinct()
+    return _Advance(
+        pipes,
+        ready.union(waiting.read(before=batch_id, among=released)),
+        partial(waiting.merge, stalled, deletes=released, number=batch_id),
+    )
+
+
+def _continued_segments(pipes: DataFrame, ready: DataFrame, overlap: int) -> DataFrame:
     """Join the pieces that can now be read, with each pipe's remembered tail as piece -1."""
     tails = pipes.select("stream_id", F.lit(-1).alias("seq"), F.col("tail").alias("text"))
-    ready = unread.where(F.col("seq") < F.col("next_seq")).select(*tails.columns)
     origins = pipes.select("stream_id", (F.col("n_chars") - F.length("tail")).alias("origin"))
     return (
         join_pieces(ready.unionByName(tails), "stream_id", overlap)
@@ -120,50 +178,3 @@ def _positions_after(pipes: DataFrame, segments: DataFrame, overlap: int) -> Dat
         .agg(F.max("next_seq").alias("next_seq"), F.max(F.struct("n_chars", "tail")).alias("last"))
         .select("stream_id", "next_seq", "last.*")
     )
-
-
-def _advance(
-    batch: DataFrame, batch_id: int, state: KeyedTable, folder: str
-) -> tuple[DataFrame, DataFrame, Callable[[], None]]:
-    """Work out how far a batch lets its pipes be read.
-
-    All tables are read as they were before this batch, so its writes may happen in any order.
-
-    Returns:
-        The batch's pipes with their earlier ``state`` and their new ``next_seq``; their distinct
-        pieces that were unread before, each with that ``next_seq``; and an action that brings the
-        table of waiting pieces up to date.
-    """
-    schema = ", ".join(f"{name} {kind}" for name, kind in batch.dtypes)
-    waiting = KeyedTable(batch.sparkSession, f"{folder}/waiting", schema, PIECE_KEY)
-    seq, first_unread, next_seq = F.col("seq"), F.col("first_unread"), F.col("next_seq")
-    touched = batch.select("stream_id").distinct()
-    earlier = state.read(before=batch_id).withColumnRenamed("next_seq", "first_unread")
-    pipes = checkpointed(touched.join(earlier, "stream_id", "left").fillna(0, "first_unread"))
-    starts = hinted_by_size(pipes.select("stream_id", first_unread))
-
-    held = waiting.read(before=batch_id, among=pipes.select("stream_id"))
-    unread = checkpointed(
-        batch.withColumn("was_waiting", F.lit(False))
-        .join(starts, "stream_id")
-        .where(seq >= first_unread)
-        .drop("first_unread")
-        .unionByName(held.withColumn("was_waiting", F.lit(True)))
-        .groupBy(*batch.columns)
-        .agg(F.bool_or("was_waiting").alias("was_waiting"))
-    )
-    awaited = unread.select("stream_id", (seq + 1).alias("seq")).union(
-        pipes.select("stream_id", first_unread)
-    )
-    gaps = awaited.join(unread, PIECE_KEY, "left_anti")
-    pipes = checkpointed(
-        pipes.join(gaps.groupBy("stream_id").agg(F.min(seq).alias("next_seq")), "stream_id")
-    )
-    unread = unread.join(hinted_by_size(pipes.select("stream_id", next_seq)), "stream_id")
-    update_waiting = partial(
-        waiting.merge,
-        number=batch_id,
-        upserts=unread.where((seq > next_seq) & ~F.col("was_waiting")),
-        deletes=unread.where((seq < next_seq) & F.col("was_waiting")).select(*PIECE_KEY),
-    )
-    return pipes, unread, update_waiting

@@ -129,6 +129,16 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize("name", ["dictionary_edges_by_depth", "matches_across_turns"])
+def test_results_survive_the_loss_of_all_shuffle_output(cramped, odd, name):
+    result = QUERIES[name](cramped, odd.data_dir)
+    before = rows_of(result)
+    environment = cramped._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert not cramped._jsc.getPersistentRDDs()
+    assert_rows(result, before)
+
+
 def test_a_broadcast_search_reads_two_columns_and_shuffles_nothing(spark, odd):
     plan = final_plan(QUERIES["find_one_overlapping"](spark, odd.data_dir))
     assert "Exchange" not in plan
