@@ -108,6 +108,52 @@ def judge_marks(calls: DataFrame, automata: DataFrame) -> DataFrame:
     )
 
 
+def deciding_marks(judged: DataFrame) -> DataFrame:
+    """Return each state's last valid :func:`judge_marks` call: ``last_call_id``, ``accepting``."""
+    return (
+        judged.where(F.col("reason").isNull())
+        .groupBy(*STATE_KEY)
+        .agg(
+            F.max("call_id").alias("last_call_id"),
+            F.max_by(F.col("op") == "mark", "call_id").alias("accepting"),
+        )
+    )
+
+
+def apply_calls(calls: DataFrame, automata: DataFrame) -> DataFrame:
+    """Return the automata with the ``edges`` and ``accepting`` states that the calls leave.
+
+    The calls are reduced to one per edge or state first, so an automaton gains no more than its
+    own complete table, however many calls name it.
+    """
+    edge = F.struct("state", "symbol", "to_state", F.col("stored_kind").alias("kind"))
+    added = (
+        judge_new_edges(calls, automata, edge_table(automata))
+        .where(F.col("result") == ADDED)
+        .groupBy("automaton_id")
+        .agg(F.collect_list(edge).alias("added"))
+    )
+    is_marked, state = F.col("accepting"), F.col("state")
+    marks = (
+        deciding_marks(judge_marks(calls, automata))
+        .groupBy("automaton_id")
+        .agg(
+            F.collect_list(F.when(is_marked, state)).alias("marked"),
+            F.collect_list(F.when(~is_marked, state)).alias("unmarked"),
+        )
+    )
+    changed = {
+        "edges": F.concat("edges", "added"),
+        "accepting": F.array_except(F.concat("accepting", "marked"), "unmarked"),
+    }
+    return (
+        automata.join(added, "automaton_id", "left")
+        .join(marks, "automaton_id", "left")
+        .withColumns({name: F.coalesce(value, name) for name, value in changed.items()})
+        .drop("added", "marked", "unmarked", "labels")
+    )
+
+
 def _ranges(automata: DataFrame) -> DataFrame:
     return automata.select("automaton_id", "highest_state", F.lit(True).alias("is_known"))
 

@@ -40,10 +40,12 @@ _STRICT_JSON = {
 def parse_automata(bodies: DataFrame) -> DataFrame:
     """Replace the ``body`` column by the automaton's parts, all null unless it is ``readable``.
 
-    The parts are ``algorithm`` and ``fail_functions`` as stored, ``listed_patterns`` (from
-    ``patterns`` or else ``pattern``), ``highest_state``, ``initial_state``, the distinct entries of
-    ``alphabet`` and ``accepting``, the ``labels`` of those accepting states if there are any, and
-    ``edges``: an array of ``(state, symbol, to_state, kind)``. No state is checked for its range.
+    The parts are ``algorithm``, ``fail_functions`` and ``pattern_map`` as stored,
+    ``listed_patterns`` (from ``patterns`` or else ``pattern``), ``highest_state``,
+    ``initial_state``, the distinct entries of ``alphabet`` and ``accepting``, the ``labels`` that
+    a pattern map gives those accepting states, and ``edges``: an array of
+    ``(state, symbol, to_state, kind)``. No state is checked for its range. A transition type
+    without a transition describes nothing and is not kept.
     """
     carried = [name for name in bodies.columns if name != "body"]
     # The generator keeps later filters and projections from parsing a body more than once.
@@ -72,6 +74,7 @@ def _parts_of_document() -> tuple[Column, ...]:
     document = F.col("document")
     graph, pattern = document["dfa"], _text(document["pattern"])
     accepting = _distinct_entries(graph["accepting_states"])
+    pattern_map = _last_of_each_key(document["pattern_map"])
     parts = {
         "algorithm": _text(document["algorithm"]),
         "listed_patterns": F.coalesce(
@@ -84,7 +87,8 @@ def _parts_of_document() -> tuple[Column, ...]:
         "accepting": accepting,
         "edges": _edges(graph["transitions"], graph["transition_types"]),
         "fail_functions": document["fail_functions"],
-        "labels": _labels(accepting, document["pattern_map"]),
+        "pattern_map": pattern_map.cast("map<string,string>"),
+        "labels": _labels(accepting, pattern_map),
     }
     readable = document.isNotNull()
     known = (F.when(readable, part).alias(name) for name, part in parts.items())
@@ -164,7 +168,7 @@ def _last_of_each_key(mapping: Column) -> Column:
 def _labels(states: Column, pattern_map: Column) -> Column:
     """Zipping maps takes linear time and keeps the first one's order; each lookup would scan."""
     wanted = F.map_from_arrays(states.cast("array<string>"), states)
-    zipped = F.map_zip_with(wanted, _last_of_each_key(pattern_map), lambda key, state, label: label)
+    zipped = F.map_zip_with(wanted, pattern_map, lambda key, state, label: label)
     return F.slice(F.map_values(zipped), 1, F.size(states)).cast("array<string>")
 
 

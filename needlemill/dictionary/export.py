@@ -1,6 +1,6 @@
 """Dictionaries with integer states, for use outside Spark."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.dictionary.links import link_states, stored_transitions
@@ -32,10 +32,10 @@ def state_records(patterns: DataFrame) -> DataFrame:
     )
 
 
-def automaton_documents(patterns: DataFrame, options: DataFrame) -> DataFrame:
-    """Return ``(set_id, body)``: each list as one document that :mod:`needlemill.automata` reads.
+def whole_automata(patterns: DataFrame, options: DataFrame) -> DataFrame:
+    """Return each list as one row with the parts that :mod:`needlemill.automata` works on.
 
-    A document is one value, so the caller must leave out lists that are too large for that.
+    The caller must leave out lists that are too large for one row.
 
     Args:
         patterns: ``(set_id, pattern_id, pattern)``, only the entries that are to be used.
@@ -47,52 +47,39 @@ def automaton_documents(patterns: DataFrame, options: DataFrame) -> DataFrame:
         lambda: checkpointed(link_states(numbered_states(patterns, children()))),
     )
     ids = _state_ids(linked)
-    moves = (
+    edge = F.struct(
+        F.col("from_id").alias("state"), "symbol", F.col("to_id").alias("to_state"), "kind"
+    )
+    edges = (
         stored_transitions(linked, hinted_by_size(lists.where("precompute")))
+        .join(ids.toDF("set_id", "state", "from_id"), ["set_id", "state"])
         .join(ids.toDF("set_id", "to_state", "to_id"), ["set_id", "to_state"])
-        .groupBy("set_id", "state")
-        .agg(F.sort_array(F.collect_list(F.struct("symbol", "to_id", "kind"))).alias("moves"))
+        .groupBy("set_id")
+        .agg(F.collect_list(edge).alias("edges"))
     )
-    state = F.struct("state_id", "state", "accepting", "fail_id", "moves")
+    state = F.struct("state_id", "state", "accepting", "fail_id")
+    accepting = F.filter("states", lambda state: state["accepting"])
+    labels = F.map_from_arrays(accepting["state_id"], accepting["state"])
     return (
         linked.join(ids.toDF("set_id", "fail_state", "fail_id"), ["set_id", "fail_state"], "left")
-        .join(moves.hint("merge"), ["set_id", "state"], "left")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(state)).alias("states"))
+        .join(edges.hint("merge"), "set_id")
         .join(lists.hint("merge"), "set_id")
-        .select("set_id", F.to_json(_document(F.col("states"))).alias("body"))
+        .select(
+            F.col("set_id").alias("automaton_id"),
+            "algorithm",
+            accepting["state"].alias("listed_patterns"),
+            (F.size("states") - 1).alias("highest_state"),
+            F.lit(0).alias("initial_state"),
+            symbols(F.col("alphabet")).alias("alphabet"),
+            accepting["state_id"].alias("accepting"),
+            "edges",
+            F.array_compact("states.fail_id").alias("fail_functions"),
+            F.when(F.col("algorithm") != SINGLE_PATTERN, labels).alias("pattern_map"),
+        )
     )
 
 
 def _state_ids(linked: DataFrame) -> DataFrame:
     return hinted_by_size(linked.select("set_id", "state", "state_id"))
-
-
-def _document(states: Column) -> Column:
-    is_single = F.col("algorithm") == SINGLE_PATTERN
-    accepting = F.filter(states, lambda state: state["accepting"])
-    moving = F.filter(states, lambda state: state["moves"].isNotNull())
-
-    def by_state_and_symbol(field: str) -> Column:
-        rows = F.transform(
-            moving["moves"], lambda row: F.map_from_arrays(row["symbol"], row[field])
-        )
-        return F.map_from_arrays(moving["state_id"], rows)
-
-    graph = F.struct(
-        (F.size(states) - 1).alias("states"),
-        symbols(F.col("alphabet")).alias("alphabets"),
-        by_state_and_symbol("to_id").alias("transitions"),
-        by_state_and_symbol("kind").alias("transition_types"),
-        F.lit(0).alias("initial_state"),
-        accepting["state_id"].alias("accepting_states"),
-    )
-    labels = F.map_from_arrays(accepting["state_id"], accepting["state"])
-    return F.struct(
-        "algorithm",
-        F.when(is_single, F.get(accepting["state"], 0)).alias("pattern"),
-        F.when(~is_single, accepting["state"]).alias("patterns"),
-        graph.alias("dfa"),
-        F.array_compact(states["fail_id"]).alias("fail_functions"),
-        F.when(~is_single, labels).alias("pattern_map"),
-    )

@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.automata import tables
-from needlemill.automata.calls import ADDED, EDGE_KEY, STATE_KEY, judge_marks, judge_new_edges
+from needlemill.automata.calls import (
+    ADDED,
+    EDGE_KEY,
+    STATE_KEY,
+    apply_calls,
+    deciding_marks,
+    judge_marks,
+    judge_new_edges,
+)
+from needlemill.automata.writing import document_files
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.storage import checkpointed
+from needlemill.sinks.files import store_files
 from needlemill.sinks.keyed_table import KeyedTable
 from needlemill.sinks.tables import store_table
 from needlemill.sources.automaton_files import read_automaton_folder
@@ -79,23 +89,19 @@ def update_marks(calls: DataFrame, automata: DataFrame, folder: str) -> DataFram
     )
     saved = tables.accepting_table(automata).withColumn("was_accepting", F.lit(True))
     judged = judge_marks(calls, automata)
-    is_valid = F.col("reason").isNull()
     run_together(
         spark,
         partial(stored.merge, saved, number=0),
-        partial(store_table, judged.where(~is_valid), folder, "refused"),
-    )
-
-    last_calls = (
-        judged.where(is_valid)
-        .groupBy(*STATE_KEY)
-        .agg(
-            F.max("call_id").alias("last_call_id"),
-            F.max_by(F.col("op") == "mark", "call_id").alias("accepting"),
-        )
+        partial(store_table, judged.where(F.col("reason").isNotNull()), folder, "refused"),
     )
     known = stored.read().drop("accepting").withColumnRenamed("last_call_id", "applied")
     is_news = F.col("applied").isNull() | (F.col("last_call_id") > F.col("applied"))
-    changes = last_calls.join(known, STATE_KEY, "left").where(is_news).fillna(False)
+    changes = deciding_marks(judged).join(known, STATE_KEY, "left").where(is_news).fillna(False)
     stored.merge(changes)
     return stored.read()
+
+
+def save_edited_automata(calls: DataFrame, automata: DataFrame, folder: str) -> str:
+    """Apply all valid calls and write the documents to ``<folder>/automata``; return their path."""
+    edited = apply_calls(calls, checkpointed(automata))
+    return store_files(document_files(edited), folder, "automata")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needlemill.dictionary.export import STATE_RECORD_SCHEMA, automaton_documents, state_records
+from needlemill.automata.writing import document_files
+from needlemill.dictionary.export import STATE_RECORD_SCHEMA, state_records, whole_automata
 from needlemill.dictionary.store import load_dictionary, save_dictionary
 from needlemill.dictionary.tables import as_sole_list, build_dictionary
 from needlemill.operators.patterns import (
@@ -111,11 +112,8 @@ def build_documents(sets: DataFrame, patterns: DataFrame, folder: str) -> DataFr
         "alphabet",
         precompute.alias("precompute"),
     )
-    documents = automaton_documents(used_entries(lists, patterns), options)
-    files = documents.select(
-        F.format_string("%d.json", "set_id").alias("file_name"), F.col("body").alias("content")
-    )
-    store_files(files, folder, "automata")
+    automata = whole_automata(used_entries(lists, patterns), options)
+    store_files(document_files(automata), folder, "automata")
     return lists.select(
         "set_id",
         F.coalesce("problem", F.lit(BUILT)).alias("status"),

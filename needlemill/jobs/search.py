@@ -99,13 +99,10 @@ def search_strictly(
     allowed = F.lit(alphabet or "".join(patterns))
     checked = with_first_violation(spread(texts).withColumn("alphabet", allowed))
     is_clean = F.col("bad_symbol").isNull()
-    refused = checked.where(~is_clean).select("doc_id", "bad_position", "bad_symbol", "text")
-    matches = find_matches(checked.where(is_clean).select("doc_id", "text"), patterns)
-    refused, matches = run_together(
-        texts.sparkSession,
-        partial(store_table, refused, folder, "quarantine"),
-        partial(store_table, matches, folder, "matches"),
-    )
+    violations = checked.where(~is_clean).select("doc_id", "bad_position", "bad_symbol", "text")
+    refused = store_table(violations, folder, "quarantine")
+    found = find_matches(texts.select("doc_id", "text"), patterns)
+    matches = store_table(found.join(refused, "doc_id", "left_anti"), folder, "matches")
     positions = F.sort_array(F.collect_list("position")).alias("positions")
     return (
         texts.select("doc_id")

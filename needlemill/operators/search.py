@@ -170,15 +170,17 @@ def find_matches(
     Raises:
         ValueError: if a list of literals is empty or holds an empty pattern.
     """
-    if not isinstance(patterns, DataFrame):
-        patterns = patterns_from_values(texts.sparkSession, patterns)
-    return PatternSearch(patterns, by).matches(texts)
+    if isinstance(patterns, DataFrame):
+        return PatternSearch(patterns, by).matches(texts)
+    search = PatternSearch(patterns_from_values(texts.sparkSession, patterns))
+    if len(patterns) == 1:
+        texts = texts.where(F.col("text").contains(patterns[0]))
+    return search.matches(texts)
 
 
 def find_literal(texts: DataFrame, pattern: str) -> DataFrame:
     """Search for one pattern. Texts without it are discarded at the scan, inside the JVM."""
-    patterns = patterns_from_values(texts.sparkSession, [pattern])
-    return find_matches(texts.where(F.col("text").contains(pattern)), patterns)
+    return find_matches(texts, [pattern])
 
 
 def _in_whole_text(position: str) -> Column:

@@ -7,9 +7,10 @@ from needlemill.automata import graphs, tables
 from needlemill.automata.calls import answer_lookups
 from needlemill.automata.parsing import parse_automata
 from needlemill.automata.replay import replay_texts
-from needlemill.jobs.automata import add_transitions, update_marks
+from needlemill.jobs.automata import add_transitions, save_edited_automata, update_marks
 from needlemill.plans.storage import checkpointed, work_folder
 from needlemill.queries.inputs import saved_automata
+from needlemill.sources.automaton_files import read_automaton_folder
 from needlemill.sources.tables import read_table
 
 
@@ -44,6 +45,14 @@ def update_accepting_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_marks(calls, saved_automata(spark, data_dir), work_folder(spark, "marks"))
 
 
+def rewrite_edited_automata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every readable automaton anew with the calls applied, and sum it up as it reads back."""
+    calls = read_table(spark, data_dir, "automaton_calls")
+    folder = work_folder(spark, "edited-automata")
+    path = save_edited_automata(calls, saved_automata(spark, data_dir), folder)
+    return tables.summary_table(read_automaton_folder(spark, path))
+
+
 def scan_with_saved_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's text run through its automaton as stored: where it accepts or gets stuck."""
     requests = read_table(spark, data_dir, "search_requests", "request_id", "automaton_id", "text")

@@ -71,7 +71,7 @@ def search_automaton_requests(
         files: decoded text files, by ``file_id``.
     """
     parsed = read_automaton_folder(requests.sparkSession, automaton_folder)
-    automata = checkpointed(parsed.drop("edges", "content"))
+    automata = checkpointed(parsed.drop("edges", "pattern_map", "content"))
     readable = hinted_by_size(automata.where("readable").select("automaton_id", "readable"))
     is_literal = F.col("text").isNotNull()
     reason = F.when(F.col("readable").isNull(), "unreadable_patterns").when(

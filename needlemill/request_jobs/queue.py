@@ -66,7 +66,7 @@ def run_requests(
     """
     spark = requests.sparkSession
     commands = _as_commands(requests)
-    automata = checkpointed(automata.drop("edges"))
+    automata = checkpointed(automata.drop("edges", "pattern_map"))
     entries = checkpointed(_list_entries(commands, pattern_files, automata))
     known = _known_lists(pattern_files, automata)
     checked = checkpointed(_check_patterns(commands, entries, known, derive_alphabets))

@@ -1,5 +1,6 @@
 import json
 import re
+from copy import deepcopy
 from functools import cache
 from types import SimpleNamespace
 
@@ -179,6 +180,30 @@ def update_accepting_states(house):
     return [(key, s, s in automata[key].accepting, *mark) for (key, s), mark in marks.items()]
 
 
+def edited(house):
+    automata = deepcopy(readable(house))
+    for automaton in automata.values():
+        automaton.kinds = {e: kind for e, kind in automaton.kinds.items() if e in automaton.edges}
+    for (call, _), (_, _, kind) in zip(calls(house, "add_edge"), add_transitions_checked(house)):
+        if kind is not None:
+            automata[call.automaton_id].edges[call.state, call.symbol] = call.to_state
+            automata[call.automaton_id].kinds[call.state, call.symbol] = kind
+    for key, state, _, accepts, _ in update_accepting_states(house):
+        (automata[key].accepting.add if accepts else automata[key].accepting.discard)(state)
+    return automata
+
+
+def summary(automaton):
+    is_named = automaton.algorithm in ("kmp", "aho-corasick")
+    guess = "kmp" if automaton.labels is None else "aho-corasick"
+    parts = automaton.states, automaton.alphabet, automaton.edges, automaton.accepting
+    return True, automaton.algorithm if is_named else guess, not is_named, *map(len, parts)
+
+
+def rewrite_edited_automata(house):
+    return [(key, *summary(automaton)) for key, automaton in edited(house).items()]
+
+
 def scan_with_saved_transitions(house):
     for row in house.search_requests:
         automaton = readable(house).get(row.automaton_id)

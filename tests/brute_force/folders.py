@@ -1,6 +1,6 @@
 """What the jobs on folders give when every row of a table lies there as a file."""
 
-from tests.brute_force.automata import patterns_of, readable
+from tests.brute_force.automata import patterns_of, readable, summary
 from tests.brute_force.basics import grouped, pattern_lines, search
 from tests.brute_force.dictionaries import ending_patterns, states_of
 
@@ -66,14 +66,8 @@ def build_from_pattern_files(house):
 
 def import_saved_automata(house):
     for row in house.saved_automata:
-        if not (automaton := readable(house).get(row.automaton_id)):
-            yield row.automaton_id, False, *[None] * 6
-            continue
-        is_named = automaton.algorithm in ("kmp", "aho-corasick")
-        guess = "kmp" if automaton.labels is None else "aho-corasick"
-        parts = automaton.states, automaton.alphabet, automaton.edges, automaton.accepting
-        algorithm = automaton.algorithm if is_named else guess
-        yield row.automaton_id, True, algorithm, not is_named, *map(len, parts)
+        automaton = readable(house).get(row.automaton_id)
+        yield row.automaton_id, *(summary(automaton) if automaton else [False, *[None] * 6])
 
 
 def search_files_csv_report(house):

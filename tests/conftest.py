@@ -14,6 +14,7 @@ def spark():
     builder = session_builder("needlemill-tests").master("local[*]")
     options = {
         "spark.driver.memory": "6g",
+        "spark.default.parallelism": 3,
         "spark.sql.shuffle.partitions": 8,
         "spark.ui.showConsoleProgress": False,
     }

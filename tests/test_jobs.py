@@ -1,6 +1,7 @@
 """What jobs leave in their folders, and how they behave when they are stopped or run again."""
 
 import csv
+import json
 from pathlib import Path
 
 import pytest
@@ -169,6 +170,15 @@ def test_an_earlier_mark_that_comes_late_changes_nothing(spark, odd, table, out)
     assert_rows(stored, plain_automata.update_accepting_states(odd))
 
 
+def test_edited_automata_read_back_with_all_their_parts(spark, odd, table, out):
+    saved = inputs.saved_automata(spark, odd.data_dir)
+    folder = Path(automata.save_edited_automata(table("automaton_calls"), saved, out))
+    bodies = {int(path.stem): path.read_text("utf-8") for path in folder.glob("*.json")}
+    written = {key: plain_automata.parse(body) for key, body in bodies.items()}
+    assert written == plain_automata.edited(odd) != plain_automata.readable(odd)
+    assert all(len(json.loads(body)["dfa"]) == 6 for body in bodies.values())
+
+
 def test_edits_may_be_merged_twice_and_out_of_order(spark, odd, table, out):
     registry, edits = PatternRegistry(spark, out), table("pattern_edits")
     for batch in ("edit_id >= 30", "edit_id < 40", "edit_id < 40"):
