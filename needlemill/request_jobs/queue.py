@@ -58,7 +58,7 @@ def run_requests(
         automata: parsed and readable, by ``automaton_id``. They are used with all their patterns
             and on any symbol, whatever the request's algorithm and alphabet.
         text_files: decoded, by ``file_id``.
-        pieces: ``(stream_id, seq, text)`` of the piped texts.
+        pieces: ``(stream_id, seq, text)`` of the piped texts, read across missing numbers.
         derive_alphabets: whether a request without an alphabet allows only its patterns' symbols.
 
     Returns:

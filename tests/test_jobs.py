@@ -18,7 +18,7 @@ from needlemill.sinks.reports import read_csv_reports
 from needlemill.sinks.tables import read_stored
 from needlemill.sources.folders import file_id
 from needlemill.sources.literals import texts_from_values
-from needlemill.sources.tables import read_table
+from needlemill.sources.tables import SCHEMAS, read_table
 from needlemill.sources.text_files import decode_files
 from tests.brute_force import automata as plain_automata
 from tests.brute_force import basics, commands, folders
@@ -279,3 +279,19 @@ def test_every_queued_request_gets_a_file_in_its_format(spark, odd, table, tmp_p
             else:
                 records = [[str(start), pattern] for start, pattern in found]
                 assert list(csv.reader(report)) == [["position", "pattern"], *records]
+
+
+def test_a_lenient_queue_enforces_only_explicit_alphabets(spark, odd, table, out):
+    rows = [
+        (n, ["AT"], None, None, "xAT", None, None, None, a, None) for n, a in enumerate(["", "AT"])
+    ]
+    outcomes = run_requests(
+        spark.createDataFrame(rows, SCHEMAS["search_requests"]),
+        decode_files(table("pattern_files")),
+        inputs.saved_automata(spark, odd.data_dir),
+        decode_files(table("text_files")),
+        table("chunks"),
+        out,
+        derive_alphabets=False,
+    )
+    assert_rows(outcomes, [(0, "ok", "0.txt", 1), (1, "foreign_text_symbol", "1.txt", None)])

@@ -15,24 +15,34 @@ from tests.brute_force import matches as brute_force
 from tests.brute_force.basics import grouped, search, starts
 from tests.support import assert_rows, limits, rows_of
 
+# Known cases: the patterns, a text, and where each pattern starts in it.
 EXAMPLES = [
-    (["CAT"], "CATCATCAT", [(0, "CAT"), (3, "CAT"), (6, "CAT")]),
-    (["GGGG"], "GGGGGG", [(0, "GGGG"), (1, "GGGG"), (2, "GGGG")]),
-    (["T"], "ACTG", [(2, "T")]),
-    (["CAT"], "", []),
-    (["CAT"], None, []),
-    (["CATS"], "CAT", []),
-    (["cat", "DOG"], "CATCAT", []),
-    (["AT", "AT", "", None], "CAT", [(1, "AT")]),
-    (["CAT", "AT"], "CAT", [(0, "CAT"), (1, "AT")]),
-    (["TATATC", "TATA"], "TATA", [(0, "TATA")]),
-    (["TATATC", "TATA"], "TATATC", [(0, "TATA"), (0, "TATATC")]),
-    (["AT", "CG"], "ACG", [(1, "CG")]),
-    (["TTGTTT"], "TTGTTTGTTT", [(0, "TTGTTT"), (4, "TTGTTT")]),
-    (["TGTCTGA"], "TGTCTGGTCTGA", []),
-    (["éA", "A"], "éAé😀A", [(0, "éA"), (1, "A"), (4, "A")]),
-    (["T\nC"], "CAT\nCAT", [(2, "T\nC")]),
-    (["a.b", "(", r"\Q", r"x\Ey"], r"axb(\Qx\Ey", [(3, "("), (4, r"\Q"), (6, r"x\Ey")]),
+    (["ABC"], "ABCABCABC", {"ABC": [0, 3, 6]}),
+    (["ABC"], "", {}),
+    (["XYZ"], "ABCABCABC", {}),
+    (["AAAA"], "AAAAAA", {"AAAA": [0, 1, 2]}),
+    (["A"], "CTAGTTC", {"A": [2]}),
+    (["ACGT"], "GC", {}),
+    (["ACA"], "ACACAGGACAGT", {"ACA": [0, 2, 7]}),
+    (["XYZ"], "ABCXYZ", {"XYZ": [3]}),
+    (["AA"], "AAAA", {"AA": [0, 1, 2]}),
+    (["ABC"], "AABCDEF", {"ABC": [1]}),
+    (["ABBAB", "BABBA"], "ABABBABBBA", {"BABBA": [1], "ABBAB": [2]}),
+    (["ABABAC", "ABAB"], "ABABAC", {"ABAB": [0], "ABABAC": [0]}),
+    (["AB"], "ABABAB", {"AB": [0, 2, 4]}),
+    (["ABC", "AXXA", "ABX"], "XXXXABC", {"ABC": [4]}),
+    (["ABC", "BC"], "ABC", {"ABC": [0], "BC": [1]}),
+    (["ABABAC", "ABAB"], "ABAB", {"ABAB": [0]}),
+    (["AB", "CD"], "ACD", {"CD": [1]}),
+    (["AABAAA"], "AABAAABAAA", {"AABAAA": [0, 4]}),
+    (["AA"], "AAB", {"AA": [0]}),
+    (["ABACABD"], "ABACABBACABD", {}),
+    (["ABC"], None, {}),
+    (["abc"], "ABC", {}),
+    (["AB", "AB", "", None], "AB", {"AB": [0]}),
+    (["éA", "A"], "éAéAé😀A", {"éA": [0, 2], "A": [1, 3, 6]}),
+    (["C\nA"], "ABC\nABC", {"C\nA": [2]}),
+    (["a.b", "(", r"\Q", r"x\Ey"], r"axb(\Qx\Ey", {"(": [3], r"\Q": [4], r"x\Ey": [6]}),
 ]
 STRATEGIES = {
     "broadcast": {},
@@ -63,7 +73,12 @@ def random_case(chance):
 @pytest.mark.parametrize("strategy", STRATEGIES)
 def test_examples(spark, strategy):
     texts, patterns = as_tables(spark, [example[:2] for example in EXAMPLES])
-    expected = [(case, *match) for case, example in enumerate(EXAMPLES) for match in example[2]]
+    expected = [
+        (case, start, pattern)
+        for case, (_, _, places) in enumerate(EXAMPLES)
+        for pattern in places
+        for start in places[pattern]
+    ]
     with limits(spark, **STRATEGIES[strategy]):
         assert_rows(find_matches(texts, patterns, by="case"), expected)
 
