@@ -4,7 +4,7 @@ import argparse
 import sys
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from needlemill.jobs.single import PatternList, load_entries
@@ -18,7 +18,7 @@ from needlemill.sinks.reports import CSV_HEADER, REPORT_FORMATS
 from needlemill.sources.large_files import read_file_pieces, spool
 from needlemill.sources.literals import texts_from_values
 
-INPUT_ERRORS = (ValueError, OSError, AnalysisException, SparkRuntimeException)
+INPUT_ERRORS = (ValueError, OSError, AnalysisException)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:

@@ -21,7 +21,8 @@ LONGEST_CONTINUATION = 3
 def read_file_pieces(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Return ``(seq, text)`` pieces that join to the file's text, with line ends folded to LF.
 
-    Content that is not strict UTF-8 fails the job that reads the pieces.
+    Raises:
+        ValueError: if the file is not strict UTF-8, which a first pass over it finds out.
     """
     uri = arrow_uri(spark, path)
     with _open(uri) as file:
@@ -37,11 +38,11 @@ def read_file_pieces(spark: SparkSession, path: str, piece_bytes: int = PIECE_BY
     n_pieces = math.ceil(size / piece_bytes)
     n_tasks = max(size // FULL_TASK_BYTES, min(n_pieces, spark.sparkContext.defaultParallelism), 1)
     raw = spark.range(0, n_pieces, 1, n_tasks).mapInArrow(read, "seq bigint, content binary")
-    complaint = F.concat(F.lit(f"{path} is not UTF-8 after byte "), F.col("seq") * piece_bytes)
-    text = F.coalesce(
-        F.try_validate_utf8(F.col("content").cast("string")), F.raise_error(complaint)
-    )
-    return raw.select("seq", fold_line_ends(text).alias("text"))
+    pieces = raw.select("seq", F.try_validate_utf8(F.col("content").cast("string")).alias("text"))
+    first_bad = pieces.where(F.col("text").isNull()).agg(F.min("seq")).first()[0]
+    if first_bad is not None:
+        raise ValueError(f"{path} is not UTF-8 after byte {first_bad * piece_bytes}")
+    return pieces.withColumn("text", fold_line_ends(F.col("text")))
 
 
 def spool(spark: SparkSession, source: BinaryIO) -> str:

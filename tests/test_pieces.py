@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from needlemill import PatternSearch, find_in_pieces
 from needlemill.sources.large_files import read_file_pieces
@@ -47,5 +46,5 @@ def test_an_empty_file_has_no_pieces(spark, tmp_path):
 @pytest.mark.parametrize("content", [b"\x80abc", b"ab" + b"\x80" * 9, b"abc\xe2\x82"])
 def test_an_undecodable_file_fails(spark, tmp_path, content):
     (tmp_path / "bad").write_bytes(content)
-    with pytest.raises(SparkRuntimeException, match="not UTF-8"):
-        read_file_pieces(spark, f"{tmp_path}/bad", 2).collect()
+    with pytest.raises(ValueError, match="not UTF-8"):
+        read_file_pieces(spark, f"{tmp_path}/bad", 2)
