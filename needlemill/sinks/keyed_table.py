@@ -73,17 +73,21 @@ class KeyedTable:
         Args:
             number: such as a micro-batch's id. A merge whose number has been reached is skipped.
         """
+        rows = upserts.withColumn("is_deleted", F.lit(False))
+        if deletes is not None:
+            marked = deletes.withColumn("is_deleted", F.lit(True))
+            rows = rows.unionByName(marked, allowMissingColumns=True)
+        self.write(rows, number)
+
+    def write(self, changes: DataFrame, number: int | None = None) -> None:
+        """As :meth:`merge`, for rows that say by ``is_deleted`` what is to happen to their key."""
         next_number = self.next_number()
         number = next_number if number is None else number
         if number < next_number:
             return
         if number and number % self.snapshot_every == 0:
             self._store(self.read().withColumn("is_deleted", F.lit(False)), "snapshots", number)
-        rows = upserts.withColumn("is_deleted", F.lit(False))
-        if deletes is not None:
-            marked = deletes.withColumn("is_deleted", F.lit(True))
-            rows = rows.unionByName(marked, allowMissingColumns=True)
-        self._store(rows, "changes", number)
+        self._store(changes, "changes", number)
 
     @property
     def _stored_schema(self) -> str:
