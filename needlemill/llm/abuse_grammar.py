@@ -52,7 +52,6 @@ WORDS = {
 
 # Natural logarithms. A match's strength is the exponential of the sum of the weights on its arc.
 PRIOR_WEIGHTS = {
-    "background": -5.0,
     "insult": -0.7,
     "threat": -0.7,
     "intent": 1.0,
@@ -119,7 +118,7 @@ def clause_machine() -> Machine:
     return compile_machine(reduce(compose, cascade), [Token(tag) for tag in Tag])
 
 
-def built_in_lexicon() -> dict[str, int]:
-    """The class of every built-in word and mark. A line break ends a clause."""
+def word_classes() -> dict[str, int]:
+    """The tag of every built-in word and mark. A line break ends a clause."""
     words = {word: int(tag) for tag, members in WORDS.items() for word in members.split()}
     return words | {"\n": int(Tag.END)}

@@ -3,35 +3,32 @@
 A token's *terms* are the token itself and its stems, which are written like ``idio*``.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from needlemill.llm.buffers import (
-    binary_array,
-    list_array,
-    marked_runs,
-    offsets_of,
-    run_offsets,
-    text_bytes,
-)
+from needlemill.functions.ragged import offsets_of
+from needlemill.llm.buffers import binary_array, marked_runs, text_bytes
 from needlemill.llm.frames import small_batches
 
-STEM_LENGTHS = (7, 6, 5, 4, 3)
+STEM_LENGTHS = (4, 5, 6, 7)
 # First bytes of the UTF-8 blocks that hold punctuation, symbols and emoji, with their lengths.
 MARK_LENGTHS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
 ASCII_MARKS = b'.!?;,:"\n'
 IS_ASCII_MARK = np.isin(np.arange(256), list(ASCII_MARKS))
 IS_IN_TOKEN = IS_ASCII_MARK | [byte >= 0x80 or chr(byte).isalnum() for byte in range(256)]
 
-LEAST_PRECISION = 0.8
-LEAST_NEW_TEXTS = 2
-MOST_CANDIDATES = 2_000
+N_FOLDS = 5
+CUE_PRECISION = 0.9
+LEAST_PRECISION = 0.7
+LEAST_WEIGHT = 0.02
+MOST_CANDIDATES = 10_000
 
 
 class Tokens(NamedTuple):
@@ -48,17 +45,18 @@ class Tokens(NamedTuple):
     offsets: np.ndarray
 
     def terms(self) -> list[pa.Array]:
-        """The terms of ``distinct``, the most specific first; null where a token is too short."""
-        lengths = pc.utf8_length(self.distinct)
-        stems = (pc.utf8_replace_slice(self.distinct, n, 2**31, "*") for n in STEM_LENGTHS)
-        long_enough = (pc.greater_equal(lengths, n) for n in STEM_LENGTHS)
-        return [self.distinct, *(pc.if_else(ok, stem, None) for ok, stem in zip(long_enough, stems))]
+        """``distinct`` itself, then its stems of each length; null where a token is too short."""
+        lengths, terms = pc.utf8_length(self.distinct), [self.distinct]
+        for length in STEM_LENGTHS:
+            stems = pc.utf8_replace_slice(self.distinct, length, 2**31, "*")
+            terms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
+        return terms
 
-    def look_up(self, lexicon: dict[str, int]) -> np.ndarray:
-        """For each token, the value of its most specific term in the lexicon, or 0."""
-        known, values = pa.array(lexicon, pa.string()), pa.array(lexicon.values(), pa.int8())
-        entries = pc.coalesce(*(pc.index_in(terms, known) for terms in self.terms()))
-        return values.take(entries).fill_null(0).to_numpy()[self.numbers]
+
+def look_up(terms: pa.Array, table: dict[str, float]) -> np.ndarray:
+    """The value of each term in a table, or 0."""
+    entries = pc.index_in(terms, pa.array(table, pa.string())).fill_null(len(table))
+    return np.array([*table.values(), 0])[entries.to_numpy()]
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -76,76 +74,78 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(distinct, encoded.indices.to_numpy(), np.searchsorted(starts, offsets))
 
 
-def term_counts(examples: DataFrame) -> DataFrame:
-    """Return ``(term, n_texts, n_marked)`` for examples with a ``text`` and a boolean ``label``."""
+def learn_cues(
+    examples: DataFrame, store: Callable[[DataFrame], DataFrame]
+) -> tuple[dict[str, float], list[dict[str, float]]]:
+    """Weigh the terms that mark the examples ``(text, label, fold)`` whose label is true.
 
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 4 << 20):
-            terms, rows, numbers = _terms_by_text(batch["text"])
-            is_marked = batch["label"].to_numpy(zero_copy_only=False)[rows]
-            counts = (np.bincount(n, minlength=len(terms)) for n in (numbers, numbers[is_marked]))
-            yield pa.record_batch([terms, *counts], ["term", "n_texts", "n_marked"])
+    A term is *used* once by each different token of a text that has it. A cue is taken to have
+    ``CUE_PRECISION`` of its uses in marked texts, and any other term the usual share. Beforehand,
+    one among all the terms with its number of uses is expected to be a cue. A term's weight is then
+    its posterior chance of being one, times its precision.
+
+    Returns:
+        The weights from all examples, and for each fold those from the other folds.
+    """
+    n_uses, n_marked = F.col("n_uses"), F.col("n_marked")
+    counts = store(_term_counts(examples))
+    base_rate = counts.agg((F.sum(n_marked) + 1) / (F.sum(n_uses) + 2)).first()[0] or 0.5
+    gain, loss = np.log([CUE_PRECISION / base_rate, (1 - CUE_PRECISION) / (1 - base_rate)]).tolist()
+    rivals = counts.groupBy(n_uses).agg(F.count("*").alias("n_rivals"))
+    possible = counts.where((n_marked > 1) & (2 * n_marked > n_uses)).join(rivals, "n_uses")
+    log_odds = gain * n_marked + loss * (n_uses - n_marked) - F.log("n_rivals")
+    candidates = possible.orderBy(log_odds.desc(), "term").limit(MOST_CANDIDATES).collect()
 
-    counted = examples.mapInArrow(count_terms, "term string, n_texts long, n_marked long")
-    return counted.groupBy("term").agg(*(F.sum(n).alias(n) for n in ("n_texts", "n_marked")))
+    def weight(candidate: Row, folds: set[int]) -> float:
+        uses, marked = (sum(candidate[name][f] for f in folds) for name in ("uses", "marked"))
+        if marked < max(2, LEAST_PRECISION * uses):
+            return 0.0
+        evidence = gain * marked + loss * (uses - marked) - math.log(candidate.n_rivals)
+        return (1 + math.tanh(evidence / 2)) / 2 * (marked + 1) / (uses + 2)
 
+    def weights(folds: set[int]) -> dict[str, float]:
+        weighed = {candidate.term: weight(candidate, folds) for candidate in candidates}
+        return {term: value for term, value in weighed.items() if value >= LEAST_WEIGHT}
 
-def learn_terms(examples: DataFrame, counts: DataFrame, base_rate: float) -> list[str]:
-    """Choose few terms that cover the marked examples and seldom occur in the others.
+    all_folds = set(range(N_FOLDS))
+    return weights(all_folds), [weights(all_folds - {fold}) for fold in range(N_FOLDS)]
 
-    Candidates are the precise terms that chance does not explain, given how many terms are as
-    frequent as they are. They are taken greedily by the marked texts that they newly cover, which
-    passes over words that only happen to stand in a marked text and its copies.
-    """
-    n_texts, n_marked = F.col("n_texts"), F.col("n_marked")
-    rivals = counts.groupBy("n_texts").agg(F.count("*").alias("n_rivals"))
-    log_chance = n_marked * np.log(base_rate) + (n_texts - n_marked) * F.log(
-        np.e * n_texts * (1 - base_rate) / F.greatest(n_texts - n_marked, F.lit(1))
+
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """Return each term's ``uses`` and ``marked`` uses by fold, and their sums."""
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_uses, small_batches(batches, 4 << 20))
+
+    def by_fold(n_uses: Column) -> Column:
+        parts = (F.when(F.col("fold") == fold, n_uses).otherwise(0) for fold in range(N_FOLDS))
+        return F.array(*map(F.sum, parts))
+
+    counted = examples.mapInArrow(count_terms, "term string, fold long, label boolean, n long")
+    uses, marked = F.col("n"), F.when(F.col("label"), F.col("n")).otherwise(0)
+    return counted.groupBy("term").agg(
+        by_fold(uses).alias("uses"),
+        by_fold(marked).alias("marked"),
+        F.sum(uses).alias("n_uses"),
+        F.sum(marked).alias("n_marked"),
     )
-    precise = counts.where((n_marked >= LEAST_PRECISION * n_texts) & (n_marked >= LEAST_NEW_TEXTS))
-    surprising = precise.join(rivals, "n_texts").where(log_chance + F.log("n_rivals") < 0)
-    # Of terms that cover the same, the most specific comes first and is taken.
-    order = F.desc("n_marked"), "n_texts", F.col("term").endswith("*"), -F.length("term"), "term"
-    candidates = [row.term for row in surprising.orderBy(*order).limit(MOST_CANDIDATES).collect()]
-    if not candidates:
-        return []
-
-    holds, chosen = _incidence(examples.where("label"), candidates), []
-    while (gains := holds.sum(axis=0)).max() >= LEAST_NEW_TEXTS:
-        chosen.append(candidates[gains.argmax()])
-        holds = holds[~holds[:, gains.argmax()]]
-    return chosen
-
-
-def _incidence(examples: DataFrame, candidates: list[str]) -> np.ndarray:
-    """Tell for each example which of the candidates it holds."""
-
-    def find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            terms, rows, numbers = _terms_by_text(batch["text"])
-            found = pc.index_in(terms, pa.array(candidates)).fill_null(-1).to_numpy()[numbers]
-            lists = list_array(found[found >= 0], rows[found >= 0], len(batch))
-            yield pa.record_batch({"found": lists})
-
-    lists = examples.mapInArrow(find_candidates, "found array<int>").toArrow()["found"]
-    lists = lists.combine_chunks()
-    holds = np.zeros((len(lists), len(candidates)), bool)
-    holds[lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()] = True
-    return holds
-
-
-def _terms_by_text(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Return the distinct terms, and the distinct pairs of a text's row and a term's number."""
-    tokens = tokenize(texts)
-    owners = np.repeat(np.arange(len(texts)), np.diff(tokens.offsets))
-    rows, numbers = _distinct_pairs(owners, tokens.numbers)
+
+
+def _uses(examples: pa.RecordBatch) -> pa.RecordBatch:
+    tokens = tokenize(examples["text"])
+    owners = np.repeat(np.arange(len(examples)), np.diff(tokens.offsets))
+    rows, numbers = np.divmod(_tally(owners << 32 | tokens.numbers)[0], 1 << 32)
     encoded = pa.concat_arrays(tokens.terms()).dictionary_encode()
-    by_token = encoded.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
-    numbers = by_token[:, numbers]
-    rows = np.broadcast_to(rows, numbers.shape)
-    return encoded.dictionary, *_distinct_pairs(rows[numbers >= 0], numbers[numbers >= 0])
+    terms = encoded.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)[:, numbers]
+
+    shape = max(len(encoded.dictionary), 1), N_FOLDS, 2
+    rows = np.broadcast_to(rows, terms.shape)[terms >= 0]
+    folds, labels = (np.asarray(examples[name])[rows] for name in ("fold", "label"))
+    cells, counts = _tally(np.ravel_multi_index((terms[terms >= 0], folds, labels), shape))
+    terms, folds, labels = np.unravel_index(cells, shape)
+    columns = [encoded.dictionary.take(terms), folds, labels > 0, counts]
+    return pa.record_batch(columns, ["term", "fold", "label", "n"])
 
 
-def _distinct_pairs(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << 32 | numbers)
-    return np.divmod(pairs[run_offsets(pairs)[:-1]], 1 << 32)
+def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(values, return_counts=True)

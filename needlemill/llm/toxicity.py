@@ -1,8 +1,8 @@
 """Score texts for toxicity by the clauses that a weighted grammar matches in them.
 
 Each clause is run through the machine of :mod:`abuse_grammar`. Its *strength* is the sum over its
-matches, and a text's score is the chance that at least one clause offends:
-``1 - exp(-(background + sum of strengths))``.
+matches. The odds that a text is toxic are ``background + (sum of strengths) ** steepness``, so the
+labels decide whether one slip is enough or abuse has to recur.
 """
 
 from collections.abc import Iterator
@@ -15,55 +15,58 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.llm.abuse_grammar import PRIOR_WEIGHTS, Tag, built_in_lexicon, clause_machine
-from needlemill.llm.buffers import list_array, offsets_of, owners_of, ranges
-from needlemill.llm.frames import (
-    one_row_per_id,
-    scratch_tables,
-    small_batches,
-    text_slices,
-    valid_text,
-)
-from needlemill.llm.lexicon import Tokens, learn_terms, term_counts, tokenize
+from needlemill.functions.ragged import list_array, offsets_of, owners_of, ranges
+from needlemill.llm.abuse_grammar import PRIOR_WEIGHTS, Tag, clause_machine, word_classes
+from needlemill.llm.frames import scratch_tables, small_batches, text_slices, valid_text
+from needlemill.llm.lexicon import N_FOLDS, Tokens, learn_cues, look_up, tokenize
 from needlemill.llm.transducers import Machine
 from needlemill.plans.partitioning import spread
 
-CUE_TAGS = [int(Tag.INSULT), int(Tag.VIOLENCE)]
-END_TAG = int(Tag.END)
-PRIOR_VARIANCE = 0.25
-FITTING_STEPS = 100
+INSULT, VIOLENCE, END = int(Tag.INSULT), int(Tag.VIOLENCE), int(Tag.END)
+GRAMMAR_PRIOR_VARIANCE = 0.25
+ODDS_PRIOR_VARIANCE = 1.0
+FITTING_STEPS = 200
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word classes and weights, as plain dictionaries. The defaults need no labels."""
+    """Plain values that can be stored as JSON. The defaults work without any labels.
 
-    lexicon: dict[str, int] = field(default_factory=built_in_lexicon)
+    Attributes:
+        classes: the tag of each word and mark of the grammar.
+        cues: further terms that count as insults, each with a factor for its matches.
+        weights: the logarithmic weights of the grammar's arcs.
+    """
+
+    classes: dict[str, int] = field(default_factory=word_classes)
+    cues: dict[str, float] = field(default_factory=dict)
     weights: dict[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
+    background: float = 0.01
+    steepness: float = 2.0
 
 
-class _Parse(NamedTuple):
-    """The clauses that hold a cue, as token ranges, and the arc label taken at every token."""
+class _Matches(NamedTuple):
+    """For each match: its arc's label, its word's factor, and the token range of its clause."""
 
-    tokens: Tokens
+    labels: np.ndarray
+    factors: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    labels: np.ndarray
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` from 0 to 1, and ``clauses``: the tokens and strength of each matched clause.
 
     The score depends on ``text`` alone, so every row gets one, whatever its id. Null and empty
-    texts, like all texts without a match, get the background score. Nothing is shuffled.
+    texts, like all texts without a match, get the background score.
     """
-    machine, lexicon = clause_machine(), model.lexicon
+    machine = clause_machine()
     strengths = np.exp(_design(machine) @ [model.weights[name] for name in PRIOR_WEIGHTS])
 
     @F.arrow_udf("score double, clauses array<struct<tokens: string, strength: double>>")
     def judge(texts: pa.Array) -> pa.Array:
-        parses = (_parse(texts[rows], lexicon, machine) for rows in text_slices(texts))
-        return pa.concat_arrays([_judge(parse, strengths) for parse in parses])
+        parts = (tokenize(texts[rows]) for rows in text_slices(texts))
+        return pa.concat_arrays([_judge(tokens, model, machine, strengths) for tokens in parts])
 
     judged = spread(docs).withColumn("score", judge(valid_text()))
     return judged.withColumns({name: F.col("score")[name] for name in ("score", "clauses")})
@@ -72,81 +75,110 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000) -> ToxicityModel:
     """Learn further insults, and all weights, from the documents that have a label.
 
+    The weights are fitted on each fold with the cues of the other folds, which behave as cues do on
+    new texts. Copies of a text count once.
+
     Args:
-        docs: rows with ``doc_id`` and ``text``; of rows that share an id, one is used.
-        labels: ``(doc_id, toxic)``. Rows with a null are ignored, and a document is toxic if any of
-            its labels says so. Without examples of both kinds, the default model is returned.
+        docs: rows with ``doc_id`` and ``text``.
+        labels: ``(doc_id, toxic)``. Rows with a null are ignored, and a text is toxic if any of its
+            labels says so. Without examples of both kinds, the default model is returned.
         most_examples: the size of the sample of labels, drawn by a hash of the id. It bounds what
             is broadcast, and the table of match counts on which the weights are fitted.
     """
     label = F.max(F.col("toxic").cast("boolean")).alias("label")
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(label)
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
-    examples = docs.select("doc_id", valid_text()).join(F.broadcast(sample), "doc_id")
+    labelled = docs.select("doc_id", valid_text()).join(F.broadcast(sample), "doc_id")
+    distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
 
     with scratch_tables(docs.sparkSession, "toxicity") as store:
-        examples = spread(one_row_per_id(store(examples)))
-        base_rate = examples.agg(F.avg(F.col("label").cast("int"))).first()[0]
-        if base_rate in (None, 0, 1):
+        examples = spread(store(distinct.withColumn("fold", F.pmod(F.hash("text"), N_FOLDS))))
+        if examples.select("label").distinct().count() < 2:
             return ToxicityModel()
-        learned = learn_terms(examples, store(term_counts(examples)), base_rate)
-        lexicon = dict.fromkeys(learned, int(Tag.INSULT)) | built_in_lexicon()
-        return ToxicityModel(lexicon, _fit_weights(examples, lexicon))
-
-
-def _parse(texts: pa.Array, lexicon: dict[str, int], machine: Machine) -> _Parse:
-    tokens = tokenize(texts)
-    tags = tokens.look_up(lexicon)
-    borders = np.sort(np.concatenate([tokens.offsets, np.flatnonzero(tags == END_TAG) + 1]))
-    clauses = np.unique(owners_of(np.flatnonzero(np.isin(tags, CUE_TAGS)), borders))
-    starts, ends = borders[clauses], borders[clauses + 1]
-    return _Parse(tokens, starts, ends, machine.run(tags, starts, ends))
-
-
-def _judge(parse: _Parse, strengths: np.ndarray) -> pa.StructArray:
-    tokens, n_texts = parse.tokens, len(parse.tokens.offsets) - 1
-    matches = np.flatnonzero(parse.labels)
-    matched, numbers = np.unique(owners_of(matches, parse.starts), return_inverse=True)
-    clause_strengths = np.bincount(numbers, strengths[parse.labels[matches]]).astype(float)
-    starts, lengths = parse.starts[matched], (parse.ends - parse.starts)[matched]
-    owners = owners_of(starts, tokens.offsets)
-    scores = -np.expm1(-strengths[0] - np.bincount(owners, clause_strengths, n_texts))
-
+        cues, cues_by_fold = learn_cues(examples, store)
+        return ToxicityModel(cues=cues, **_fit_weights(*_match_counts(examples, cues_by_fold)))
+
+
+def _find_matches(
+    tokens: Tokens, classes: dict[str, int], cues: dict[str, float], machine: Machine
+) -> _Matches:
+    """Tag the tokens, and run the machine over those clauses that hold an insult or violence."""
+    tags = look_up(tokens.distinct, classes).astype(np.int8)
+    factors = np.max([look_up(terms, cues) for terms in tokens.terms()], axis=0)
+    factors, tags = np.where(tags, 1.0, factors), np.where(tags | (factors == 0), tags, INSULT)
+    tags = tags[tokens.numbers]
+
+    borders = np.sort(np.concatenate([tokens.offsets, np.flatnonzero(tags == END) + 1]))
+    clauses = np.unique(owners_of(np.flatnonzero((tags == INSULT) | (tags == VIOLENCE)), borders))
+    labels = machine.run(tags, borders[clauses], borders[clauses + 1])
+    places = np.flatnonzero(labels)
+    clauses, factors = owners_of(places, borders), factors[tokens.numbers[places]]
+    return _Matches(labels[places], factors, borders[clauses], borders[clauses + 1])
+
+
+def _judge(
+    tokens: Tokens, model: ToxicityModel, machine: Machine, strengths: np.ndarray
+) -> pa.StructArray:
+    matches = _find_matches(tokens, model.classes, model.cues, machine)
+    starts, firsts, numbers = np.unique(matches.starts, return_index=True, return_inverse=True)
+    by_clause = np.bincount(numbers, strengths[matches.labels] * matches.factors).astype(float)
+    owners, n_texts = owners_of(starts, tokens.offsets), len(tokens.offsets) - 1
+    odds = model.background + np.bincount(owners, by_clause, n_texts) ** model.steepness
+
+    lengths = matches.ends[firsts] - starts
     words = tokens.distinct.take(tokens.numbers[ranges(starts, lengths)])
     wordings = pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(lengths), words), " ")
-    clauses = pa.StructArray.from_arrays([wordings, clause_strengths], ["tokens", "strength"])
-    columns = [scores, list_array(clauses, owners, n_texts)]
+    clauses = pa.StructArray.from_arrays([wordings, by_clause], ["tokens", "strength"])
+    columns = [odds / (1 + odds), list_array(clauses, owners, n_texts)]
     return pa.StructArray.from_arrays(columns, ["score", "clauses"])
 
 
 def _design(machine: Machine) -> np.ndarray:
-    """Which weights each arc label adds up. Label 0, no match, stands for the background."""
-    combinations = [("background",), *machine.weights[1:]]
-    return np.array([[name in names for name in PRIOR_WEIGHTS] for names in combinations], float)
+    """Which of the weights each arc label adds up."""
+    return np.array([[name in names for name in PRIOR_WEIGHTS] for names in machine.weights], float)
 
 
-def _fit_weights(examples: DataFrame, lexicon: dict[str, int]) -> dict[str, float]:
-    """Maximize the labels' likelihood by Fisher scoring, under a normal prior on each weight."""
-    machine = clause_machine()
+def _match_counts(
+    examples: DataFrame, cues_by_fold: list[dict[str, float]]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return labels, sums of factors by arc label, and how many examples are like that."""
+    machine, classes = clause_machine(), word_classes()
 
     def count_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            parse = _parse(batch["text"], lexicon, machine)
-            matches = np.flatnonzero(parse.labels)
-            counts = np.zeros((len(batch), len(machine.weights)), np.int64)
-            counts[:, 0] = 1
-            np.add.at(counts, (owners_of(matches, parse.tokens.offsets), parse.labels[matches]), 1)
-            yield pa.record_batch({"label": batch["label"], "counts": pa.array(list(counts))})
-
-    counted = examples.mapInArrow(count_matches, "label boolean, counts array<long>")
-    labels, counts, n_texts = map(np.array, zip(*counted.groupBy("label", "counts").count().collect()))
-    design, prior = _design(machine), np.array(list(PRIOR_WEIGHTS.values()))
-    weights = prior.copy()
+        for batch in batches:
+            for fold, cues in enumerate(cues_by_fold):
+                for part in small_batches([batch.filter(pc.equal(batch["fold"], fold))]):
+                    tokens = tokenize(part["text"])
+                    matches = _find_matches(tokens, classes, cues, machine)
+                    sums = np.zeros((len(part), len(machine.weights)))
+                    cells = owners_of(matches.starts, tokens.offsets), matches.labels
+                    np.add.at(sums, cells, matches.factors)
+                    yield pa.record_batch({"label": part["label"], "sums": pa.array(list(sums))})
+
+    counted = examples.mapInArrow(count_matches, "label boolean, sums array<double>")
+    kinds = sorted(counted.groupBy("label", "sums").count().collect())
+    return tuple(map(np.array, zip(*kinds)))
+
+
+def _fit_weights(labels: np.ndarray, sums: np.ndarray, n_texts: np.ndarray) -> dict:
+    """Maximize the likelihood by damped Fisher scoring, under normal priors on all logarithms."""
+    design, default = _design(clause_machine()), ToxicityModel()
+    prior = np.array([*default.weights.values(), *np.log([default.background, default.steepness])])
+    variances = np.repeat([GRAMMAR_PRIOR_VARIANCE, ODDS_PRIOR_VARIANCE], [len(PRIOR_WEIGHTS), 2])
+    values = prior.copy()
     for _ in range(FITTING_STEPS):
-        parts = counts * np.exp(design @ weights)
-        scores, slopes = -np.expm1(-parts.sum(axis=1)), parts @ design
-        gradient = (n_texts * (labels / scores - 1)) @ slopes - (weights - prior) / PRIOR_VARIANCE
-        information = (slopes.T * n_texts * (1 / scores - 1)) @ slopes
-        step = np.linalg.solve(information + np.eye(len(prior)) / PRIOR_VARIANCE, gradient)
-        weights += step / max(2, 4 * np.abs(step).max())
-    return dict(zip(PRIOR_WEIGHTS, weights.round(6).tolist()))
+        parts, (background, steepness) = sums * np.exp(design @ values[:-2]), np.exp(values[-2:])
+        strengths = np.maximum(parts.sum(axis=1, keepdims=True), 1e-12)
+        evidence = strengths**steepness
+        odds = background + evidence
+        by_weight = steepness * evidence * (parts @ design) / strengths
+        by_steepness = steepness * evidence * np.log(strengths)
+        slopes = np.hstack([by_weight, np.full_like(odds, background), by_steepness]) / odds
+        scores = (odds / (1 + odds)).ravel()
+        gradient = (n_texts * (labels - scores)) @ slopes - (values - prior) / variances
+        information = (slopes.T * n_texts * scores * (1 - scores)) @ slopes + np.diag(1 / variances)
+        step = np.linalg.solve(information, gradient)
+        values += step / max(4, 4 * np.abs(step).max())
+    background, steepness = np.exp(values[-2:]).tolist()
+    weights = dict(zip(PRIOR_WEIGHTS, values[:-2].tolist()))
+    return {"weights": weights, "background": background, "steepness": steepness}
