@@ -8,12 +8,13 @@ what is left at nodes along the way.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cache, partial
 
 Filling = tuple[int, ...]
 
 
 class _Stock:
-    """The items that are not yet packed. Bit ``s`` of ``sizes`` is set if one has the size ``s``."""
+    """The items that are not yet packed. ``sizes`` has a bit set for each size among them."""
 
     def __init__(self, items: Iterable[int]):
         self.counts, self.sizes, self.total = Counter(), 0, 0
@@ -50,7 +51,7 @@ def best_fit_decreasing(items: Iterable[int], capacity: int) -> list[Filling]:
 
 
 def least_bins(items: Iterable[int], capacity: int) -> int:
-    """A lower bound: all items, plus the room beside large ones that nothing is small enough for."""
+    """A lower bound: all items, plus the room beside large ones that nothing fits into."""
     ascending = sorted(items)
     waste = spare = n_fitting = 0
     for room in (capacity - size for size in reversed(ascending) if 2 * size > capacity):
@@ -97,7 +98,8 @@ class _Search:
     def _try_best_fit(self) -> None:
         items = list(self._stock.counts.elements())
         self._steps_left -= len(items)
-        self._best = min(self._best, self._path + best_fit_decreasing(items, self._capacity), key=len)
+        finished = self._path + best_fit_decreasing(items, self._capacity)
+        self._best = min(self._best, finished, key=len)
 
     def _allowed_waste(self) -> int:
         """The room that the remaining bins may leave empty and still beat the incumbent."""
@@ -112,24 +114,25 @@ class _Search:
         if self._stock.total == 0:
             return
         largest, smallest = self._stock.sizes.bit_length() - 1, _lowest_bit(self._stock.sizes)
-        room, reachable = self._capacity - largest, None
-        for waste in range(room + 1):
-            total = room - waste
+        room = self._capacity - largest
+        reachable = cache(partial(self._reachable_sums, room, largest))
+        for waste, total in enumerate(range(room, -1, -1)):
             for n_items in range(-(-total // largest), total // smallest + 1):
                 if waste > self._allowed_waste() or self._steps_left <= 0:
                     return
-                if n_items > 2:
-                    reachable = reachable or self._reachable_sums(room, largest)
-                    if not reachable >> total & 1:
-                        break
+                # An exact fit of one or two items is found sooner than all sums are worked out.
+                if (waste or n_items > 2) and not reachable() >> total & 1:
+                    break
                 for filling in self._completions((largest,), largest, total, n_items):
                     if waste > self._allowed_waste():
                         return
                     if not self._is_dominated(filling, waste):
                         yield filling
 
-    def _completions(self, begun: Filling, most: int, total: int, n_items: int) -> Iterator[Filling]:
-        """Add ``n_items`` items of at most the size ``most`` that sum to ``total``, in every way."""
+    def _completions(
+        self, begun: Filling, most: int, total: int, n_items: int
+    ) -> Iterator[Filling]:
+        """Add ``n_items`` items of sizes up to ``most`` that sum to ``total``, in every way."""
         if n_items == 0:
             yield begun
             return
@@ -152,6 +155,7 @@ class _Search:
         for size in self._stock.sizes_between(1, room):
             for _ in range(min(self._stock.counts[size] - (size == largest), room // size)):
                 sums |= sums << size & mask
+            self._steps_left -= 1
             if sums >> size == mask >> size:
                 break
         return sums

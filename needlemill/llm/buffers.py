@@ -3,6 +3,8 @@
 import numpy as np
 import pyarrow as pa
 
+from needlemill.functions.ragged import offsets_of, ranges
+
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 TAIL_MASKS = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 
@@ -23,43 +25,6 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def list_array(values: pa.Array | np.ndarray, owners: np.ndarray, n_lists: int) -> pa.Array:
-    """Group values into ``n_lists`` lists by their ascending list numbers."""
-    offsets = np.searchsorted(owners, np.arange(n_lists + 1))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
-
-
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """The ``n + 1`` offsets of segments with these lengths."""
-    offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
-    return offsets
-
-
-def owners_of(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The number of the segment in which each position lies."""
-    return np.searchsorted(offsets, positions, "right") - 1
-
-
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """Concatenate ``range(start, start + length)`` for each start and length."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
-def run_offsets(*columns: np.ndarray) -> np.ndarray:
-    """The ``n + 1`` offsets of the runs of rows that are equal in all columns."""
-    is_border = np.ones(len(columns[0]) + 1, bool)
-    is_border[1:-1] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.flatnonzero(is_border)
-
-
-def bounded_slices(weights: np.ndarray, most: int) -> list[slice]:
-    """Divide rows into slices that weigh less than ``most`` without their last row."""
-    borders = run_offsets(offsets_of(weights)[:-1] // most).tolist()
-    return [slice(first, end) for first, end in zip(borders, borders[1:])]
-
-
 def merge_spans(starts: np.ndarray, ends: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
     """Merge those spans of one buffer that overlap or touch and lie in the same text."""
     order = np.argsort(starts, kind="stable")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 from pyarrow.fs import FileSystem
 
-from needlemill.llm.buffers import offsets_of
+from needlemill.functions.ragged import offsets_of
 
 BLOCK_SYMBOLS = 1 << 17
 FILE_KINDS = ("bwt", "lcp")
@@ -135,9 +135,10 @@ def _write_round(
 ) -> None:
     """Merge a column into the files of the previous round, and show each block to ``extension``."""
     earlier = [f"{kind}-{number - 1}" for kind in FILE_KINDS] if number else []
+    current = [f"{kind}-{number}" for kind in FILE_KINDS]
     with ExitStack() as files:
         sources = [files.enter_context(folder.open_input_stream(name)) for name in earlier]
-        sinks = [files.enter_context(folder.open_output_stream(f"{k}-{number}")) for k in FILE_KINDS]
+        sinks = [files.enter_context(folder.open_output_stream(name)) for name in current]
         for top in range(0, n_rows, block_symbols):
             size = min(block_symbols, n_rows - top)
             inserted = slice(*np.searchsorted(column.rows, [top, top + size]))

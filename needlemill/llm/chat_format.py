@@ -10,14 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.llm.buffers import (
-    binary_array,
-    bounded_slices,
-    list_array,
-    offsets_of,
-    ranges,
-    text_bytes,
-)
+from needlemill.functions.ragged import bounded_slices, list_array, offsets_of, owners_of, ranges
+from needlemill.llm.buffers import binary_array, text_bytes
 from needlemill.llm.frames import BATCH_BYTES, valid_text, whole_groups
 from needlemill.plans.partitioning import bucket_of
 
@@ -51,7 +45,8 @@ class ChatTemplate:
         if len(self.escape) != 1 or any(len(c) < 2 or self.escape in c for c in self.controls):
             raise ValueError("Need one escape character, and longer control strings without it")
         for (i, one), (j, other) in product(enumerate(self.controls), repeat=2):
-            if (i != j and one in other) or any(other.startswith(one[n:]) for n in range(1, len(one))):
+            runs_into = any(other.startswith(one[cut:]) for cut in range(1, len(one)))
+            if runs_into or (i != j and one in other):
                 raise ValueError(f"The control strings {one!r} and {other!r} can overlap")
 
     @property
@@ -81,7 +76,7 @@ def format_conversations(
             turn 0. Turns with equal numbers all count, in the order of role and text. Rows without
             a ``conv_id`` belong to no conversation and are left out.
         part_turns: how many turn numbers make one part. A conversation that is longer comes in
-            several rows, whose texts are to be read one after the other, so no task holds all of it.
+            several rows whose texts follow each other, so that no task holds all of it.
 
     Returns:
         ``conv_id``, ``part``, ``text``, and ``loss_spans``: for each turn of the trained role, the
@@ -144,8 +139,9 @@ def _assemble(turns: pa.RecordBatch, parts: np.ndarray, template: ChatTemplate)
 
     char_offsets = offsets_of(np.column_stack([pc.utf8_length(s) for s in segments]).ravel())
     trained = np.flatnonzero(pc.equal(turns["role"], template.trained_role))
-    owners = np.searchsorted(parts, trained, "right") - 1
-    contents, origins = len(segments) * trained + CONTENT, char_offsets[len(segments) * parts[owners]]
+    owners = owners_of(trained, parts)
+    contents = len(segments) * trained + CONTENT
+    origins = char_offsets[len(segments) * parts[owners]]
     borders = [(char_offsets[contents + side] - origins).astype(np.int32) for side in (0, 1)]
     spans = pa.StructArray.from_arrays(borders, ["start", "end"])
     return pa.record_batch(

@@ -13,18 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.llm.buffers import (
-    binary_array,
-    bounded_slices,
-    hash_slices,
-    mix,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_offsets,
-    sliding_minimum,
-    text_bytes,
-)
+from needlemill.functions.ragged import bounded_slices, offsets_of, owners_of, ranges, run_offsets
+from needlemill.llm.buffers import binary_array, hash_slices, mix, sliding_minimum, text_bytes
 from needlemill.llm.frames import small_batches, text_slices
 from needlemill.plans.partitioning import spread
 
@@ -46,7 +36,7 @@ POSITION_BITS = 18
 PAIRS_PER_STEP = 1 << 15
 
 # What one more occurrence adds to the sum of ``n log2 n`` over a window's byte counts, in units of
-# which a window of equal bytes has ``MOST_ENTROPY << 10``. Whole numbers keep the running sum exact.
+# which a window of equal bytes has ``MOST_ENTROPY << 10``. Whole numbers keep running sums exact.
 _COUNTS = np.arange(WINDOW + 1)
 _SUMS = _COUNTS * np.log2(np.maximum(_COUNTS, 1))
 ORDER_GAINS = np.diff(np.round(_SUMS / _SUMS[-1] * (MOST_ENTROPY << 10))).astype(np.int32)

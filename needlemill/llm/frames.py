@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from needlemill.llm.buffers import bounded_slices, run_offsets
+from needlemill.functions.ragged import bounded_slices, run_offsets
 from needlemill.plans.storage import work_folder
 
 BATCH_BYTES = 1 << 20

@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.llm.buffers import binary_array, bounded_slices, offsets_of, ranges, text_bytes
+from needlemill.functions.ragged import bounded_slices, offsets_of, ranges
+from needlemill.llm.buffers import binary_array, text_bytes
 from needlemill.llm.components import connected_components, local_roots
 from needlemill.llm.frames import (
     id_and_text,
@@ -42,7 +43,8 @@ from needlemill.plans.storage import checkpointed
 TILE = ["band", "bucket", "low", "high"]
 SKETCH_SCHEMA = "doc_id long, content binary, n_shingles long, signature binary"
 SURVIVOR_SCHEMA = (
-    "band int, bucket long, low int, high int, doc_id long, n_copies long, slot int, partners binary"
+    "band int, bucket long, low int, high int, "
+    "doc_id long, n_copies long, slot int, partners binary"
 )
 SHINGLES_PER_PLACE = 1_024
 PAIRS_PER_STEP = 1 << 18
@@ -103,7 +105,8 @@ def similar_pairs(
 
     with scratch_tables(docs.sparkSession, "similar-pairs") as store:
         *_, tiles = _candidates(docs, similarity, block_docs, store)
-        return checkpointed(tiles.mapInArrow(list_links, "doc_id long, other_id long, jaccard double"))
+        pairs = tiles.mapInArrow(list_links, "doc_id long, other_id long, jaccard double")
+        return checkpointed(pairs)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -135,10 +138,13 @@ def _candidates(
     return sketches, folded, with_texts.sortWithinPartitions(*TILE, "doc_id")
 
 
-def _tiles(folded: DataFrame, similarity: Similarity, block_docs: int, store: Callable) -> DataFrame:
+def _tiles(
+    folded: DataFrame, similarity: Similarity, block_docs: int, store: Callable
+) -> DataFrame:
     """Repeat each signature for every tile that its blocks belong to."""
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.n_bands - 1)))
-    values = F.substring("signature", F.col("band") * similarity.band_values + 1, similarity.band_values)
+    width = similarity.band_values
+    values = F.substring("signature", F.col("band") * width + 1, width)
     banded = folded.withColumn("band", band).withColumn("bucket", F.xxhash64("band", values))
     n_places = F.sum(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE))
     n_blocks = F.least(F.ceil(n_places / block_docs), F.count("*")).cast("int")
@@ -166,7 +172,9 @@ def _sketches(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     )
 
 
-def _survivors(tiles: pa.RecordBatch, offsets: np.ndarray, similarity: Similarity) -> pa.RecordBatch:
+def _survivors(
+    tiles: pa.RecordBatch, offsets: np.ndarray, similarity: Similarity
+) -> pa.RecordBatch:
     """Keep the rows that are in a surviving pair; each lists the slots of its later partners."""
     rows, sizes = np.arange(len(tiles)), np.diff(offsets)
     tile_starts, tile_ends = np.repeat(offsets[:-1], sizes), np.repeat(offsets[1:], sizes)

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from needlemill.functions.ragged import offsets_of, ranges, run_offsets
 from needlemill.llm.buffers import (
     GOLDEN,
     hash_runs,
@@ -19,9 +20,6 @@ from needlemill.llm.buffers import (
     is_blank,
     marked_runs,
     mix,
-    offsets_of,
-    ranges,
-    run_offsets,
     text_bytes,
 )
 

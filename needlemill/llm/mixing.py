@@ -43,8 +43,8 @@ def plan_mix(
     """Decide how often the mix takes each document.
 
     The sources share ``budget`` times the corpus size by weight. A source's target stops at
-    ``most_repeats`` times its size, and the excess is shared among the others. Each of its documents
-    is taken ``target / source_size`` times on average: the whole part for sure, and the fraction by
+    ``most_repeats`` times its size, and the excess is shared among the others. Each document is
+    taken ``target / source_size`` times on average: the whole part for sure, and the fraction by
     the cube method, so that both the source's size total and its document total come out on target.
 
     A source is sampled in blocks, whose few undecided documents are pooled into ever fewer blocks.

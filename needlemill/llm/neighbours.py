@@ -37,7 +37,7 @@ def nearest_neighbours(
     factor: float = 1.0,
     block_queries: int = 4_096,
 ) -> DataFrame:
-    """Return ``(query_id, rank, vec_id, score)``: the ``k`` nearest found, or all if there are fewer.
+    """Return ``(query_id, rank, vec_id, score)``: the ``k`` nearest found, or all if fewer.
 
     Every block of queries meets every shard in one task, and the shards' best are then merged. The
     row with a query's own id is no candidate. ``score`` is the distance in double precision, and

@@ -8,8 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from needlemill.functions.ragged import offsets_of, ranges
 from needlemill.llm.bin_completion import pack_bins
-from needlemill.llm.buffers import binary_array, offsets_of, ranges
+from needlemill.llm.buffers import binary_array
 from needlemill.llm.frames import small_batches, valid_text
 from needlemill.llm.tokenizing import ENCODED_BYTES, TextEncoder, shared_encoder
 from needlemill.plans.partitioning import spread
@@ -42,7 +43,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, *, shard_pieces: int = 16_384, steps_per_piece: int = 100
+    pieces: DataFrame, capacity: int, *, shard_pieces: int = 16_384, steps_per_piece: int = 50
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, which place the pieces in as few sequences as are found.
 

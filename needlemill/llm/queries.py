@@ -72,7 +72,8 @@ def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     cut = remove_repeated_bytes(docs, REPEAT_BYTES)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
-    return cut.select("doc_id", n_bytes, *_removal_sizes(), F.sha2("kept", 256).alias("kept_sha256"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cut.select("doc_id", n_bytes, *_removal_sizes(), digest)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

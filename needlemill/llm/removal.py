@@ -2,11 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.llm.buffers import binary_array, list_array, merge_spans, offsets_of, text_bytes
+from needlemill.functions.ragged import flat_lists, list_array, offsets_of
+from needlemill.llm.buffers import binary_array, merge_spans, text_bytes
 from needlemill.llm.frames import text_slices
 
 SPAN_SCHEMA = "doc_id long, start int, end int"
@@ -44,8 +44,8 @@ def with_kept_text(docs: DataFrame) -> DataFrame:
 
 def _cut(texts: pa.Array, lists: pa.ListArray, whole_characters: bool) -> pa.StructArray:
     data, offsets = text_bytes(texts)
-    owners = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).fill_null(0).to_numpy())
-    starts, ends = (field.to_numpy() + offsets[owners] for field in lists.flatten().flatten())
+    spans, owners = flat_lists(lists)
+    starts, ends = (field.to_numpy() + offsets[owners] for field in spans.flatten())
     if whole_characters:
         is_inside = np.append((data & 0xC0) == 0x80, False)
         is_inside[offsets] = False
@@ -60,4 +60,5 @@ def _cut(texts: pa.Array, lists: pa.ListArray, whole_characters: bool) -> pa.Str
         [(border - offsets[owners]).astype(np.int32) for border in (starts, ends)], ["start", "end"]
     )
     kept = binary_array(data[is_kept], offsets - removed_before)
-    return pa.StructArray.from_arrays([kept, list_array(runs, owners, len(texts))], ["kept", "runs"])
+    columns = [kept, list_array(runs, owners, len(texts))]
+    return pa.StructArray.from_arrays(columns, ["kept", "runs"])

@@ -8,15 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.llm.buffers import (
-    hash_runs,
-    hash_slices,
-    is_blank,
-    marked_runs,
-    offsets_of,
-    owners_of,
-    text_bytes,
-)
+from needlemill.functions.ragged import offsets_of, owners_of
+from needlemill.llm.buffers import hash_runs, hash_slices, is_blank, marked_runs, text_bytes
 from needlemill.llm.frames import id_and_text, one_row_per_id, scratch_tables, small_batches
 from needlemill.llm.removal import SPAN_SCHEMA, remove_spans, with_kept_text
 from needlemill.plans.partitioning import spread

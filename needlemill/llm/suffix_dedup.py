@@ -26,16 +26,13 @@ from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from needlemill.functions.ragged import flat_lists, offsets_of, owners_of, ranges, run_offsets
 from needlemill.llm.buffers import (
     GOLDEN,
     binary_array,
     hash_slices,
     merge_spans,
     mix,
-    offsets_of,
-    owners_of,
-    ranges,
-    run_offsets,
     sliding_minimum,
     text_bytes,
     words_at_every_byte,
@@ -112,8 +109,8 @@ def repeated_spans(
     with scratch_tables(spark, "repeated-bytes") as store:
         fragments = _fragments(texts, window, _crowded_anchors(texts, window, crowd))
         shared = store(_with_shared_anchor(fragments))
-        collections = _fetch(texts, shared.where("anchor is not null")).repartition("anchor")
-        found = collections.sortWithinPartitions("anchor").mapInArrow(compare_fragments, SPAN_SCHEMA)
+        rivals = _fetch(texts, shared.where("anchor is not null")).repartition("anchor")
+        found = rivals.sortWithinPartitions("anchor").mapInArrow(compare_fragments, SPAN_SCHEMA)
         return checkpointed(_merged(shared.where("anchor is null").drop("anchor").union(found)))
 
 
@@ -162,8 +159,8 @@ def _fetch(texts: DataFrame, fragments: DataFrame) -> DataFrame:
     def slice_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             data, offsets = text_bytes(batch["text"])
-            owners = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths().to_numpy())
-            starts, ends, anchors = (f.to_numpy() for f in batch["wanted"].flatten().flatten())
+            places, owners = flat_lists(batch["wanted"])
+            starts, ends, anchors = (field.to_numpy() for field in places.flatten())
             content = data[ranges(offsets[owners] + starts, ends - starts)]
             text = binary_array(content, offsets_of(ends - starts))
             columns = [batch["doc_id"].take(owners), starts, anchors, text]

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from needlemill.llm.buffers import offsets_of, ranges
+from needlemill.functions.ragged import offsets_of, ranges
 
 ENCODED_BYTES = 8 << 20
 MOST_CACHED_BYTES = 96 << 20
@@ -62,14 +62,14 @@ class TextEncoder:
         if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > MOST_CACHED_BYTES:
             self._forget_words()
         n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.cast(pa.large_string())]).dictionary_encode()
+        numbered = pa.concat_arrays([self._words, words.cast(self._words.type)]).dictionary_encode()
         self._words = numbered.dictionary
         ids, lengths = [self._ids], [np.diff(self._offsets)]
         for first in range(n_known, len(self._words), WORDS_PER_CALL):
-            new_words = self._words[first : first + WORDS_PER_CALL].to_pylist()
-            found = self._tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
+            unknown = self._words[first : first + WORDS_PER_CALL].to_pylist()
+            found = self._tokenizer.encode(unknown, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(found.ids, np.uint32))
-            lengths.append(np.bincount(np.array(found.word_ids, np.intp), minlength=len(new_words)))
+            lengths.append(np.bincount(np.array(found.word_ids, np.intp), minlength=len(unknown)))
         self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
         return numbered.indices.to_numpy()[n_known:]
 

@@ -44,7 +44,7 @@ class Machine(NamedTuple):
     weights: list[tuple[str, ...]]
 
     def run(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Run non-empty slices of ``symbols`` in lockstep; return the label taken at each symbol."""
+        """Run non-empty slices of ``symbols`` in lockstep; return the label taken at each."""
         taken = np.zeros(len(symbols), self.labels.dtype)
         states = np.zeros(len(starts), self.targets.dtype)
         while len(starts):
