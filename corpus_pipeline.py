@@ -28,7 +28,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each class. Rows without an id go, and rows that share one count once."""
+    """Keep the least id of each class. Rows without an id go; rows that share one count once."""
     return drop_near_duplicates(docs.select(*COLUMNS))
 
 
@@ -41,7 +41,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = remove_repeated_text(docs.select(*COLUMNS), queries.REPEAT_BYTES)
     is_cut = F.size("removed") > 0
     n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("n_chars")).cast("long")
-    return cut.where(~is_cut | (F.col("text") != "")).withColumn("n_chars", n_chars).select(*COLUMNS)
+    remaining = cut.where(~is_cut | (F.col("text") != ""))
+    return remaining.withColumn("n_chars", n_chars).select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
