@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 
@@ -43,5 +44,13 @@ def odd(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample():
-    return Warehouse(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def data_folder():
+    """The folder of the sample warehouses. Without one, the tests on generated rows still run."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample warehouses")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_folder):
+    return Warehouse(data_folder / "sf0.001")

@@ -36,6 +36,7 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
+    "array<float>": pa.list_(pa.float32()),
 }
 MALFORMED_BODIES = [
     None,
@@ -259,6 +260,12 @@ class OddRows(random.Random):
         texts = [None, "", "the the the the\nend", *(self.text(PROSE[:12], 60) for _ in range(8))]
         return [(number, text, "en", "web", len(text or "")) for number, text in enumerate(texts)]
 
+    def labels(self):
+        return []
+
+    def embeddings(self):
+        return []
+
     def benchmark(self):
         return enumerate(["the the", "the the", "the\nend", "enenenen", "", None, "absent"])
 

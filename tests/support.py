@@ -4,6 +4,8 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark.sql.types import StructType
+
 from needlemill.plans.limits import SETTING_PREFIX
 from tests.brute_force import (
     automata,
@@ -73,6 +75,11 @@ def assert_rows(actual, expected):
     assert len(actual) == len(expected), (actual[len(expected) :][:3], expected[len(actual) :][:3])
 
 
+def assert_columns(frame, schema):
+    """Compare names, order and types with a schema in DDL."""
+    assert frame.schema.simpleString() == StructType.fromDDL(schema).simpleString()
+
+
 def assert_like_brute_force(rows, name, house):
     for module in (matches, statistics, dictionaries, automata, commands, folders, streams):
         if hasattr(module, f"verify_{name}"):
