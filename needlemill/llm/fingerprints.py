@@ -179,8 +179,8 @@ def _likeness(ones: pa.Array, others: pa.Array) -> np.ndarray:
 
 
 def _overlap_beyond_chance(n_shared: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """0 for as many shared bits as unrelated filters may have, and 1 for as many as is possible."""
+    """Scale shared bits from those expected, 0, to all, 1. What chance may explain counts as 0."""
     expected, most = one * other / FILTER_BITS, np.minimum(one, other)
     deviation = np.sqrt(expected * (1 - one / FILTER_BITS) * (1 - other / FILTER_BITS))
     cutoff = np.minimum(expected + CHANCE_DEVIATIONS * deviation, most - 1)
-    return np.maximum((n_shared - cutoff) / (most - cutoff), 0)
+    return np.where(n_shared > cutoff, (n_shared - expected) / (most - expected), 0)
