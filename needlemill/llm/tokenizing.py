@@ -16,7 +16,7 @@ from needlemill.functions.ragged import offsets_of, ranges
 ENCODED_BYTES = 8 << 20
 MOST_CACHED_BYTES = 96 << 20
 WORDS_PER_CALL = 1_000
-PROBE = "It's  a\tprobe,\n(of 12\x0b3)\x0cé\ŕ 'll end ."
+PROBE = "It's  a\tprobe,\n(of 12\v3)\fé\r\N{COMBINING ACUTE ACCENT} 'll end ."
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
