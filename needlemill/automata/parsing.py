@@ -10,6 +10,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from needlemill.functions.strings import fill, json_text
+from needlemill.functions.values import with_value
 from needlemill.plans.partitioning import spread
 
 # The layout of a document. Strings are declared as variants, because Spark would otherwise accept
@@ -30,6 +32,9 @@ DOCUMENT_SCHEMA = """struct<
     pattern_map: map<string, variant>
 >"""
 
+_LAYOUT_DEPTH = 4
+_MARK = "s"
+_STRING_REST = r'((?:[^"\\]++|\\.)*+")'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -97,21 +102,55 @@ def _parts_of_document() -> tuple[Column, ...]:
 
 @cache
 def _parsed_body() -> Column:
-    """An array of one element: the document, or null if the body is unreadable."""
-    # Spark stops reading after the first value. The envelope exposes whatever follows it.
-    envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), "body", F.lit('],"closed":true}')),
-        f"documents array<{DOCUMENT_SCHEMA}>, closed boolean, malformed string",
-        _STRICT_JSON,
-    )
+    """An array of one element: the document, or null if the body is unreadable.
+
+    A repeated key may hide an earlier value of the wrong type. So a body that fails is given a
+    second chance, without its overridden members.
+    """
+    body = F.col("body")
+    return F.array(F.coalesce(_typed(body), with_value(_last_members_only(body), _typed)))
+
+
+def _typed(body: Column) -> Column:
+    # Spark stops reading after the first value. Set between two copies of its own hash, which it
+    # cannot contain, a body shows whether it is exactly one value.
+    seal = F.sha2(body, 224)
+    sealed = fill('{"documents":[{"pattern":"{}"},{},{"pattern":"{}"}]}', seal, body, seal)
+    schema = f"documents array<{DOCUMENT_SCHEMA}>, malformed string"
 
     def unwrap(parsed: Column) -> Column:
-        is_json = parsed["malformed"].isNull() & parsed["closed"]
-        is_one = is_json & (F.size(parsed["documents"]) == 1)
-        document = F.get(parsed["documents"], 0)
-        return F.when(is_one & _has_layout(document), document)
+        opening, document, closing = (F.get(parsed["documents"], place) for place in range(3))
+        is_sealed = (_text(opening["pattern"]) == seal) & (_text(closing["pattern"]) == seal)
+        return F.when(parsed["malformed"].isNull() & is_sealed & _has_layout(document), document)
 
-    return F.transform(F.array(envelope), unwrap)
+    return with_value(F.from_json(sealed, schema, _STRICT_JSON), unwrap)
+
+
+def _last_members_only(body: Column) -> Column:
+    """Rewrite a JSON object with only the last member of each key; null if it is no such thing.
+
+    Read as text, the string "1" and the number 1 look alike. So all strings get a mark meanwhile.
+    """
+    seal = F.sha2(body, 224)
+    marked = F.regexp_replace(body, f'"{_STRING_REST}', f'"{_MARK}$1')
+    values = F.from_json(fill('[{},"{}"]', marked, seal), "array<string>", _STRICT_JSON)
+    sole = with_value(values, lambda found: F.when(F.get(found, 1) == seal, F.get(found, 0)))
+    rewritten = with_value(sole, lambda value: _rewritten(value, _LAYOUT_DEPTH))
+    return F.regexp_replace(rewritten, f'"{_MARK}?{_STRING_REST}', '"$1')
+
+
+def _rewritten(value: Column, depth: int) -> Column:
+    """Turn a marked value that was read as text back into JSON, ``depth`` objects deep."""
+    scalar = F.when(value.isNull(), "null").when(value.startswith(_MARK), json_text(value))
+    if depth == 0:
+        return scalar.otherwise(value)
+
+    def member(entry: Column) -> Column:
+        return fill("{}:{}", json_text(entry["key"]), _rewritten(entry["value"], depth - 1))
+
+    last = with_value(F.from_json(value, "map<string, string>", _STRICT_JSON), _last_of_each_key)
+    members = F.array_join(F.transform(F.map_entries(last), member), ",")
+    return scalar.when(value.startswith("{"), fill("{{}}", members)).otherwise(value)
 
 
 def _has_layout(document: Column) -> Column:

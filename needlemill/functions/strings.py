@@ -79,6 +79,11 @@ def csv_field(text: Column) -> Column:
     return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
 
 
+def json_text(value: Column) -> Column:
+    """Any value as JSON; ``to_json`` itself takes neither scalars nor null."""
+    return F.regexp_extract(F.to_json(F.array(value)), r"(?s)\A\[(.*)]\z", 1)
+
+
 def fill(template: str, *values: Column) -> Column:
     """Put values in the place of a template's ``{}``; much faster than ``format_string``."""
     first, *gaps = (F.lit(part) for part in template.split("{}"))
