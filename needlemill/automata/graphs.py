@@ -4,15 +4,14 @@ A saved automaton is one document, so its graph is no larger than the row that i
 within that row takes one pass, where joins would take a shuffle for every level of the deepest.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.automata.parsing import state_exists
 from needlemill.automata.tables import existing_states, unnest
+from needlemill.automata.walks import edge_depths, reached_states, spelled_words
 from needlemill.dictionary.links import SUCCESS, link_states
+from needlemill.operators.patterns import MULTI_PATTERN, SINGLE_PATTERN
 from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.storage import checkpointed
 
@@ -24,7 +23,7 @@ def edges_by_level(automata: DataFrame) -> DataFrame:
     ``(automaton_id, edge_no, depth, from_state, symbol, to_state)``.
     """
     initial = F.col("initial_state")
-    depths = F.udf(_edge_depths, "array<int>", useArrow=True)
+    depths = F.arrow_udf(edge_depths, "array<int>")
     edges = F.arrays_zip(
         "depth",
         F.col("edges.state").alias("from_state"),
@@ -38,7 +37,7 @@ def edges_by_level(automata: DataFrame) -> DataFrame:
     )
     return (
         automata.where(initial.isNotNull())
-        .withColumn("depth", depths("edges.state", "edges.to_state", initial))
+        .withColumn("depth", depths("edges.state", "edges.to_state", F.array(initial)))
         .select("automaton_id", F.posexplode(F.sort_array(listed)).alias("index", "edge"))
         .select("automaton_id", (F.col("index") + 1).cast("long").alias("edge_no"), "edge.*")
     )
@@ -49,7 +48,7 @@ def useless_states(automata: DataFrame) -> DataFrame:
 
     A state is productive if it accepts or leads to one that does. Only existing states count.
     """
-    reached = F.udf(_reached_states, "array<int>", useArrow=True)
+    reached = F.arrow_udf(reached_states, "array<int>")
     sound = F.filter(
         "edges", lambda edge: state_exists(edge["state"]) & state_exists(edge["to_state"])
     )
@@ -94,6 +93,23 @@ def spelled_patterns(automata: DataFrame) -> DataFrame:
     )
 
 
+def with_marked_patterns(automata: DataFrame, only_if: Column) -> DataFrame:
+    """Replace patterns and labels by the non-empty words of the accepting states.
+
+    A single-pattern automaton that no longer has exactly one pattern becomes a multi-pattern one.
+    """
+    marked = F.filter("words", lambda spelled: spelled["word"] != "")
+    is_single = F.col("algorithm").eqNullSafe(SINGLE_PATTERN) & (F.size(marked) == 1)
+    labels = F.map_from_entries(marked).cast("map<string, string>")
+    derived = {
+        "algorithm": F.when(is_single, SINGLE_PATTERN).otherwise(MULTI_PATTERN),
+        "listed_patterns": marked["word"],
+        "pattern_map": F.when(~is_single, labels),
+    }
+    chosen = {name: F.when(only_if, new).otherwise(F.col(name)) for name, new in derived.items()}
+    return _with_words(automata, F.sort_array("accepting")).withColumns(chosen).drop("words")
+
+
 def wrong_fail_links(automata: DataFrame) -> DataFrame:
     """Compare stored failure links with those that the states' words call for.
 
@@ -101,9 +117,10 @@ def wrong_fail_links(automata: DataFrame) -> DataFrame:
     """
     state = F.col("state")
     audited = automata.where(F.col("fail_functions").isNotNull())
-    spelled = _with_words(audited, F.lit(None).cast("array<int>"))
+    spelled = _with_words(audited, F.array_union(F.array(F.lit(0)), "edges.to_state"))
+    reached = unnest(spelled, "words", "fail_functions").where(F.col("word").isNotNull())
     words = checkpointed(
-        unnest(spelled, "words", "fail_functions").select(
+        reached.select(
             F.col("automaton_id").alias("set_id"),
             F.col("word").alias("state"),
             state.alias("state_id"),
@@ -126,46 +143,15 @@ def wrong_fail_links(automata: DataFrame) -> DataFrame:
 
 
 def _with_words(automata: DataFrame, wanted: Column) -> DataFrame:
-    """Add the ``words`` of the wanted states or, if that is null, of all states that have one.
+    """Add ``words``: each wanted ``state`` with its ``word``, which is null if it has none.
 
     A state's word is the shortest, then smallest, string that success edges spell from state 0.
     """
-    spell = F.udf(_spell_words, "array<struct<state:int,word:string>>", useArrow=True)
+    spell = F.arrow_udf(spelled_words, "array<string>")
     in_symbol_order = F.sort_array(F.filter("edges", lambda edge: edge["kind"] == SUCCESS))
-    words = spell("edges.state", "edges.symbol", "edges.to_state", wanted)
-    return automata.withColumn("edges", in_symbol_order).withColumn("words", words)
-
-
-def _discoveries(sources: list[int], targets: list[int], roots: Iterable[int]) -> list[int]:
-    """The indexes of the edges by which a breadth-first walk first reaches each further state."""
-    leaving = defaultdict(list)
-    for edge, source in enumerate(sources):
-        leaving[source].append(edge)
-    queue, seen, found = list(roots), set(roots), []
-    for state in queue:
-        for edge in leaving[state]:
-            if targets[edge] not in seen:
-                seen.add(targets[edge])
-                queue.append(targets[edge])
-                found.append(edge)
-    return found
-
-
-def _reached_states(sources: list[int], targets: list[int], roots: list[int]) -> list[int]:
-    return [*roots, *(targets[edge] for edge in _discoveries(sources, targets, roots))]
-
-
-def _edge_depths(sources: list[int], targets: list[int], root: int) -> list[int | None]:
-    depths = {root: 1}
-    for edge in _discoveries(sources, targets, [root]):
-        depths[targets[edge]] = depths[sources[edge]] + 1
-    return [depths.get(source) for source in sources]
-
-
-def _spell_words(
-    sources: list[int], symbols: list[str], targets: list[int], wanted: list[int] | None
-) -> list[tuple[int, str | None]]:
-    words = {0: ""}
-    for edge in _discoveries(sources, targets, [0]):
-        words[targets[edge]] = words[sources[edge]] + symbols[edge]
-    return [(state, words.get(state)) for state in (words if wanted is None else wanted)]
+    words = spell("trie.state", "trie.symbol", "trie.to_state", F.array(F.lit(0)), "state")
+    return (
+        automata.withColumns({"trie": in_symbol_order, "state": wanted})
+        .withColumn("word", words)
+        .select(*automata.columns, F.arrays_zip("state", "word").alias("words"))
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from needlemill.automata.walks import traces
 from needlemill.plans.joins import lookup_table, salt_counts, with_salt
 from needlemill.plans.partitioning import spread
 
@@ -30,7 +31,7 @@ def replay_texts(texts: DataFrame, key: str, automata: DataFrame) -> DataFrame:
     graphs = automata.select(
         "automaton_id", "edges.state", "edges.symbol", "edges.to_state", "accepting"
     )
-    trace = F.udf(_trace_bundle, _TRACES, useArrow=True)
+    trace = F.arrow_udf(traces, _TRACES)
     return (
         spread(bundles)
         .join(lookup_table(graphs), "automaton_id")
@@ -38,25 +39,3 @@ def replay_texts(texts: DataFrame, key: str, automata: DataFrame) -> DataFrame:
         .select(F.inline(F.arrays_zip(F.col("bundle")[key].alias(key), "trace")))
         .select(key, "trace.*")
     )
-
-
-def _trace_bundle(
-    texts: list[str],
-    sources: list[int],
-    symbols: list[str],
-    targets: list[int],
-    accepting: list[int],
-) -> list[tuple]:
-    table, accepts = dict(zip(zip(sources, symbols), targets)), set(accepting)
-
-    def trace(text: str) -> tuple[int | None, int, list[int]]:
-        state, ends = 0, []
-        for position, symbol in enumerate(text):
-            if (state, symbol) not in table:
-                return position, state, ends
-            state = table[state, symbol]
-            if state in accepts:
-                ends.append(position)
-        return None, state, ends
-
-    return [trace(text) for text in texts]

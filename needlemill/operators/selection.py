@@ -1,10 +1,11 @@
 """Ways to choose among overlapping matches."""
 
-from bisect import bisect_left
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from needlemill.functions.ragged import flat_lists, list_array
 from needlemill.functions.strings import WORD_CHARACTER, match_end
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.limits import limits_of
@@ -50,7 +51,7 @@ def leftmost_longest(matches: DataFrame, keys: list[str], longest: int) -> DataF
         .groupBy(*keys, "bucket")
         .agg(F.sort_array(F.collect_list(option)).alias("options"))
     )
-    choose = F.udf(_chosen_indexes, "array<int>", useArrow=True)
+    choose = F.arrow_udf(_chosen_indexes, "array<int>")
     chosen = choose("options.position", "options.end", F.coalesce("free", F.lit(0)))
     return (
         buckets.join(_blocked_buckets(buckets, keys, width, longest), [*keys, "bucket"], "left")
@@ -62,7 +63,7 @@ def leftmost_longest(matches: DataFrame, keys: list[str], longest: int) -> DataF
 
 def _blocked_buckets(buckets: DataFrame, keys: list[str], width: int, longest: int) -> DataFrame:
     """Return the first ``free`` position of the buckets into which a chosen match sticks out."""
-    final_ends = F.udf(_final_ends, "array<bigint>", useArrow=True)
+    final_ends = F.arrow_udf(_final_ends, "array<bigint>")
     ways = F.arrays_zip(F.col("options.position").alias("entry"), F.col("final_end"))
     # A match from before can block fewer than `longest` options, so later ones are no entries.
     table = F.struct("bucket", F.slice(ways, 1, longest + 1).alias("ways"))
@@ -88,20 +89,34 @@ def _blocked_buckets(buckets: DataFrame, keys: list[str], width: int, longest: i
     )
 
 
-def _chosen_indexes(starts: list[int], ends: list[int], free: int) -> list[int]:
-    """The options that are chosen when no match may start before ``free``."""
-    chosen = []
-    while (index := bisect_left(starts, free)) < len(starts):
-        chosen.append(index)
-        free = ends[index]
-    return chosen
+def _chosen_indexes(starts: pa.Array, ends: pa.Array, free: pa.Array) -> pa.Array:
+    """The options that are chosen when no match may start before ``free``, by pointer doubling."""
+    _, rows = flat_lists(starts)
+    jumps = np.append(_first_from(starts, ends.flatten(), rows), len(rows))
+    chosen = _first_from(starts, free, np.arange(len(starts)))
+    while (jumps[chosen] < len(rows)).any():
+        chosen, jumps = np.concatenate([chosen, jumps[chosen]]), jumps[jumps]
+        chosen = chosen[chosen < len(rows)]
+    chosen = np.sort(chosen[chosen < len(rows)])
+    indexes = chosen - np.searchsorted(rows, rows[chosen])
+    return list_array(indexes.astype(np.int32), rows[chosen], len(starts))
 
 
-def _final_ends(starts: list[int], ends: list[int]) -> list[int]:
+def _final_ends(starts: pa.Array, ends: pa.Array) -> pa.Array:
     """For each option, where the last choice ends if that option is the first."""
-    final = list(ends)
-    for index in reversed(range(len(starts))):
-        following = bisect_left(starts, ends[index])
-        if following < len(starts):
-            final[index] = final[following]
-    return final
+    ends, rows = flat_lists(ends)
+    following = _first_from(starts, ends, rows)
+    last = np.where(following < len(rows), following, np.arange(len(rows)))
+    while (last != last[last]).any():
+        last = last[last]
+    return list_array(ends.take(last).cast(pa.int64()), rows, len(starts))
+
+
+def _first_from(starts: pa.Array, positions: pa.Array, rows: np.ndarray) -> np.ndarray:
+    """The flat index of a row's first option from a position on; past all if it has none."""
+    values, owners = flat_lists(starts)
+    values = values.to_numpy()
+    origins = values[np.searchsorted(owners, np.arange(len(starts)))]
+    keys = owners << 32 | values - origins[owners]
+    found = np.searchsorted(keys, rows << 32 | np.maximum(positions.to_numpy() - origins[rows], 0))
+    return np.where(np.append(owners, -1)[found] == rows, found, len(owners))

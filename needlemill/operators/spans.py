@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from needlemill.functions.fixed_width import from_fixed_width, stretch, to_fixed_width
 from needlemill.functions.strings import match_end
+from needlemill.functions.values import with_value
 from needlemill.operators.intervals import merge_intervals
 from needlemill.operators.pieces import find_in_pieces
 from needlemill.operators.search import PatternSearch
@@ -36,16 +37,16 @@ def highlight(
     texts: DataFrame, matches: DataFrame, key: str, opening: str = "[[", closing: str = "]]"
 ) -> DataFrame:
     """Return ``(key, marked, n_covered)``: each text with its covered regions in marks."""
+    text, borders = F.col("text"), F.col("borders")
 
-    @F.arrow_udf("string")
-    def insert_marks(texts: pa.Array, borders: pa.Array) -> pa.Array:
-        marked = texts.to_pylist()
-        for row, cuts in enumerate(borders.to_pylist()):
-            if cuts:
-                parts = [marked[row][start:end] for start, end in zip([0, *cuts], [*cuts, None])]
-                parts[1::2] = [opening + part + closing for part in parts[1::2]]
-                marked[row] = "".join(parts)
-        return pa.array(marked, pa.string())
+    def insert_marks(symbols: Column) -> Column:
+        def up_to_mark(border: Column, place: Column) -> Column:
+            start = F.coalesce(F.get(borders, place - 1), F.lit(0))
+            mark = F.when(place % 2 == 0, opening).otherwise(closing)
+            return F.concat(from_fixed_width(stretch(symbols, start, border - start)), mark)
+
+        rest = F.substr(text, F.element_at(borders, -1) + 1)
+        return F.concat_ws("", F.transform(borders, up_to_mark), rest)
 
     # Regions never touch, so a text's borders are fewer than its symbols, which share a row too.
     regions = (
@@ -56,9 +57,10 @@ def highlight(
             F.sum(F.col("end") - F.col("start")).cast("int").alias("n_covered"),
         )
     )
+    marked = F.when(borders.isNotNull(), with_value(to_fixed_width(text), insert_marks))
     return texts.join(regions, key, "left").select(
         key,
-        insert_marks("text", "borders").alias("marked"),
+        F.coalesce(marked, text).alias("marked"),
         F.coalesce("n_covered", F.lit(0)).alias("n_covered"),
     )
 
