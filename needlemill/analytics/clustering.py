@@ -1,39 +1,27 @@
 """K-means on match profiles: each text's counts per pattern, scaled to length 1.
 
-Spark ML's k-means cannot start from given centres, and may leave clusters empty. This one starts
-from an existing grouping, so it never ends up worse than that, and fills the remaining clusters by
-k-means++ sampling. Each step is one pass over the checkpointed profiles in which every task adds
-up its own texts; only centres, ``k`` numbers per pattern, are collected and broadcast. Sums are
-kept in fixed point and samples are drawn by hashing, so a rerun gives the same clusters.
+Spark ML's k-means cannot start from given centres, may leave clusters empty, and broadcasts dense
+centres. This one starts from an existing grouping, so it never ends up worse than that, and fills
+the remaining clusters by k-means++ sampling. Centres are a sparse table that is joined on the
+pattern, so there may be any number of patterns. Sums are kept in fixed point and samples are drawn
+by hashing, so a rerun gives the same clusters.
 """
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+import math
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.plans.joins import hinted_by_size
-from needlemill.plans.ordered import with_row_number
+from needlemill.plans.joins import hinted_by_size, shuffled
 from needlemill.plans.storage import checkpointed
 
-FIXED_POINT = 2**36
-MOST_CENTRE_VALUES = 2**24
-MOST_STEPS = 100
+FIXED_POINT = 2.0**52
+LEAST_GAIN = 1e-7
 NEARER_BY = 0.0005
 SETTLED_SHARE = 0.98
 
 
-class _Step(NamedTuple):
-    """The outcome of giving every text to a cluster."""
-
-    means: np.ndarray
-    sizes: np.ndarray
-    n_unsettled: int
-
-
 def cluster_profiles(tallies: DataFrame, key: str, group: str, k: int) -> DataFrame:
     """Return ``(key, cluster, distance)``: each text's cluster and its distance from the mean.
 
@@ -43,152 +31,117 @@ def cluster_profiles(tallies: DataFrame, key: str, group: str, k: int) -> DataFr
     Args:
         tallies: ``(key, group, pattern, n_matches)``, one row per text and pattern.
         group: a column whose ``k`` most common values give the first centres.
+
+    Raises:
+        ArithmeticError: if the squared distances stop falling before that, which only rounding can
+            bring about.
     """
-    profiles, n_patterns = _build_profiles(checkpointed(tallies), key, group)
-    if k * n_patterns > MOST_CENTRE_VALUES:
-        raise ValueError(f"{k} centres over {n_patterns} patterns are too large to broadcast")
-    if (few := _number_if_few(profiles, k)) is not None:
-        return profiles.join(F.broadcast(few), ["ids", "weights"]).select(
-            key, (F.col("number") - 1).cast("int").alias("cluster"), F.lit(0.0).alias("distance")
-        )
-
-    centres, means = _converge(profiles, _group_means(profiles, group, k, n_patterns), k)
-    cluster, distance = _nearest(profiles, centres, means)
-    return profiles.select(key, cluster.alias("cluster"), distance.alias("distance"))
-
-
-def _build_profiles(tallies: DataFrame, key: str, group: str) -> tuple[DataFrame, int]:
-    """Return ``(key, group, ids, weights)`` sparse vectors, and their dimension."""
-    numbered = checkpointed(
-        with_row_number(tallies.select("pattern").distinct(), [], ["pattern"], "number")
-    )
-    square = F.col("n_matches").cast("double") ** 2
-    entry = F.struct((F.col("number") - 1).cast("int").alias("id"), square.alias("square"))
-    # The root of a ratio of whole numbers is the same for counts that are multiples of each other.
-    weights = F.transform("entries.square", lambda square: F.sqrt(square / F.col("total")))
-    profiles = (
-        tallies.join(hinted_by_size(numbered), "pattern")
-        .groupBy(key, group)
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"), F.sum(square).alias("total"))
-        .select(key, group, F.col("entries.id").alias("ids"), weights.alias("weights"))
-    )
-    return checkpointed(profiles), numbered.count()
+    texts = checkpointed(_text_profiles(tallies, key, group))
+    facts = F.first("entries").alias("entries"), F.count("*").alias("n"), F.lit(0).alias("cluster")
+    profiles = checkpointed(texts.groupBy("profile").agg(*facts))
+    n_wanted = min(k, profiles.count())
+    if n_wanted:
+        profiles = _converge(_with_distances(profiles, _seeds(texts, group, k), k), k, n_wanted)
+    distance = F.col("distances")[F.col("cluster")] if n_wanted else F.lit(0.0)
+    placed = profiles.select("profile", "cluster", distance.alias("distance"))
+    return texts.join(hinted_by_size(placed), "profile").select(key, "cluster", "distance")
 
 
-def _number_if_few(profiles: DataFrame, k: int) -> DataFrame | None:
-    """Number the distinct profiles if there are at most ``k``; a sketch mostly rules that out."""
-    if profiles.agg(F.approx_count_distinct(F.xxhash64("ids", "weights"))).first()[0] > 2 * k:
-        return None
-    few = checkpointed(profiles.select("ids", "weights").distinct())
-    if few.count() > k:
-        return None
-    return with_row_number(few, [], ["ids", "weights"], "number", bucket=F.lit(0))
+def _text_profiles(tallies: DataFrame, key: str, group: str) -> DataFrame:
+    """Return each text's ``entries`` of ``(pattern, weight)``, and their digest as ``profile``."""
+    square = (F.col("n_matches").cast("double") ** 2).alias("square")
 
+    # The root of a ratio of whole numbers is the same for counts that are multiples of each other.
+    def weighed(entry: Column) -> Column:
+        weight = F.sqrt(entry["square"] / F.col("total"))
+        return F.struct(entry["pattern"].alias("pattern"), weight.alias("weight"))
+
+    entries = F.sort_array(F.collect_list(F.struct("pattern", square)))
+    return (
+        tallies.groupBy(key, group)
+        .agg(entries.alias("entries"), F.sum(square).alias("total"))
+        .withColumn("entries", F.transform("entries", weighed))
+        .withColumn("profile", F.unhex(F.md5(F.to_json("entries"))))
+    )
 
-def _group_means(profiles: DataFrame, group: str, k: int, n_patterns: int) -> np.ndarray:
-    common = profiles.groupBy(group).count().sort(F.desc("count"), group).take(k)
-    seed = F.coalesce(
-        *(F.when(F.col(group).eqNullSafe(row[group]), number) for number, row in enumerate(common))
+
+def _seeds(texts: DataFrame, group: str, k: int) -> DataFrame:
+    """Make the ``k`` most common groups the first clusters."""
+    common = texts.groupBy(group).count().sort(F.desc("count"), group).take(k)
+    numbers = (F.when(F.col(group).eqNullSafe(row[group]), n) for n, row in enumerate(common))
+    seeds = texts.select("entries", F.lit(1).alias("n"), F.coalesce(*numbers).alias("cluster"))
+    return seeds.dropna()
+
+
+def _converge(profiles: DataFrame, k: int, n_wanted: int) -> DataFrame:
+    """Run Lloyd's steps on profiles that know their ``distances``, until they have settled."""
+    own, least = F.col("distances")[F.col("cluster")], F.array_min("distances")
+    nearest = (F.array_position("distances", least) - 1).cast("int")
+    best = F.when(own - least <= LEAST_GAIN, F.col("cluster")).otherwise(nearest)
+    earlier_cost = math.inf
+    for step in count():
+        members = _with_all_clusters(profiles.withColumn("cluster", best), k, n_wanted, step)
+        profiles = _with_distances(members, members, k)
+        n_texts, n_settled, cost = profiles.agg(
+            F.sum("n"),
+            F.sum(F.when(own - least <= NEARER_BY, F.col("n")).otherwise(0)),
+            _exact_sum(own**2),
+        ).first()
+        if n_settled >= SETTLED_SHARE * n_texts:
+            return profiles
+        if cost >= earlier_cost:
+            raise ArithmeticError(f"Clustering stalled with {n_settled} of {n_texts} texts settled")
+        earlier_cost = cost
+
+
+def _with_all_clusters(members: DataFrame, k: int, n_wanted: int, step: int) -> DataFrame:
+    """Give each missing cluster a profile, drawn in proportion to its squared distance."""
+    staying = dict(members.groupBy("cluster").agg(F.min("profile")).collect())
+    missing = [cluster for cluster in range(k) if cluster not in staying][: n_wanted - len(staying)]
+    if not missing:
+        return members
+    uniform = (F.pmod(F.xxhash64("profile", F.lit(step)), 2**52) + 0.5) / 2**52
+    priority = F.col("n") * F.array_min("distances") ** 2 / -F.log(uniform)
+    movable = members.where(~F.col("profile").isin(*staying.values()))
+    drawn = movable.sort(priority.desc(), "profile").select("profile").take(len(missing))
+    moves = (F.when(F.col("profile") == row[0], cluster) for row, cluster in zip(drawn, missing))
+    return members.withColumn("cluster", F.coalesce(*moves, "cluster"))
+
+
+def _with_distances(profiles: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Add each profile's ``distances`` from the means of the members' clusters; null if empty."""
+    totals = members.groupBy("cluster").agg(F.sum("n"), F.count("*")).collect()
+    sizes, lone = {c: n for c, n, _ in totals}, [c for c, _, n_rows in totals if n_rows == 1]
+    cluster = F.col("cluster")
+    means = (
+        (_exact_sum(F.when(cluster == c, F.col("weight")).otherwise(0)) / n).alias(f"mean{c}")
+        for c, n in sizes.items()
+    )
+    centres = checkpointed(members.select("*", F.inline("entries")).groupBy("pattern").agg(*means))
+    norms = centres.agg(*(_unit_sum(F.col(f"mean{c}") ** 2) for c in sizes)).first()
+
+    def distance(c: int, norm: float) -> Column:
+        product = _unit_sum(F.col("weight") * F.coalesce(f"mean{c}", F.lit(0.0)))
+        return F.sqrt(F.greatest(1 - 2 * product + norm, F.lit(0.0)))
+
+    distances = {c: distance(c, norm) for c, norm in zip(sizes, norms)}
+    if members is profiles:
+        distances |= {c: F.when(cluster == c, 0.0).otherwise(distances[c]) for c in lone}
+    measured = (
+        profiles.select("profile", cluster, F.inline("entries"))
+        .join(hinted_by_size(centres), "pattern", "left")
+        .groupBy("profile", cluster)
+        .agg(F.array(*(distances.get(c, F.lit(None)) for c in range(k))).alias("distances"))
     )
-    seeded = profiles.select("ids", "weights", seed.alias("seed")).where(F.col("seed").isNotNull())
-    shape = len(common), n_patterns
-    return _add_up(seeded, shape, lambda batch: (batch["seed"].to_numpy(), 0)).means
+    return checkpointed(profiles.drop("cluster", "distances").join(shuffled(measured), "profile"))
 
 
-def _converge(profiles: DataFrame, means: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Run Lloyd's steps; return the centres that define the clusters, and the clusters' means.
+def _unit_sum(value: Column) -> Column:
+    """A sum of at most 1 that does not depend on the order of its terms."""
+    return F.sum((value * FIXED_POINT).cast("long")) / FIXED_POINT
 
-    Every step lowers the sum of squared distances. ``MOST_STEPS`` only guards against profiles
-    that differ by less than rounding, which no centre can tell apart.
-    """
-    previous, n_draws = None, 0
-    for _ in range(MOST_STEPS):
-        centres = means
-        while len(centres) < k:
-            previous, n_draws = None, n_draws + 1
-            centres = np.vstack([centres, _draw_centre(profiles, centres, n_draws)])
-        step = _lloyd_step(profiles, centres, previous)
-        if previous is not None and step.n_unsettled <= (1 - SETTLED_SHARE) * step.sizes.sum():
-            return previous, centres
-        previous, means = centres, step.means[step.sizes > 0]
-    return centres, step.means
-
-
-def _draw_centre(profiles: DataFrame, centres: np.ndarray, draw: int) -> np.ndarray:
-    """Pick a profile with a chance in proportion to its squared distance from the centres."""
-    uniform = (F.pmod(F.xxhash64("ids", "weights", F.lit(draw)), 2**52) + 0.5) / 2**52
-    _, distance = _nearest(profiles, centres, centres)
-    ranked = profiles.select((distance**2 / -F.log(uniform)).alias("priority"), "ids", "weights")
-    chosen = ranked.sort(F.desc("priority"), "ids", "weights").first()
-    centre = np.zeros(centres.shape[1])
-    centre[chosen["ids"]] = chosen["weights"]
-    return centre
-
-
-def _lloyd_step(profiles: DataFrame, centres: np.ndarray, previous: np.ndarray | None) -> _Step:
-    """Assign to the nearest centre, and count the texts that clearly gain by moving."""
-    shipped = profiles.sparkSession.sparkContext.broadcast((centres, previous))
-
-    def assign(batch: pa.RecordBatch) -> tuple[np.ndarray, int]:
-        current, earlier = shipped.value
-        distances = _distances(batch["ids"], batch["weights"], current)
-        if earlier is None:
-            return distances.argmin(axis=0), 0
-        former = _distances(batch["ids"], batch["weights"], earlier).argmin(axis=0)
-        gains = distances[former, np.arange(len(batch))] - distances.min(axis=0)
-        return distances.argmin(axis=0), int((gains > NEARER_BY).sum())
-
-    return _add_up(profiles.select("ids", "weights"), centres.shape, assign)
-
-
-def _add_up(profiles: DataFrame, shape: tuple[int, int], assign: Callable) -> _Step:
-    k, n_patterns = shape
-    n_values = k * n_patterns
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            clusters, n_unsettled = assign(batch)
-            rows, ids, weights = _entries(batch["ids"], batch["weights"])
-            sums = np.bincount(
-                clusters[rows] * n_patterns + ids, np.rint(weights * FIXED_POINT), n_values
-            )
-            totals = np.concatenate([sums, np.bincount(clusters, minlength=k), [n_unsettled]])
-            slots = np.flatnonzero(totals)
-            yield pa.record_batch({"slot": slots, "n": totals[slots].astype(np.int64)})
-
-    exact_sum = F.sum(F.col("n").cast("decimal(28,0)")).cast("double").alias("n")
-    partial_sums = profiles.mapInArrow(add_up, "slot bigint, n bigint")
-    table = partial_sums.groupBy("slot").agg(exact_sum).toArrow()
-    totals = np.zeros(n_values + k + 1)
-    totals[table["slot"].to_numpy()] = table["n"].to_numpy()
-    sizes = totals[n_values:-1]
-    means = totals[:n_values].reshape(shape) / FIXED_POINT / np.maximum(sizes, 1)[:, None]
-    return _Step(means, sizes, int(totals[-1]))
-
-
-def _nearest(profiles: DataFrame, centres: np.ndarray, means: np.ndarray) -> tuple[Column, Column]:
-    """The number of a profile's nearest centre, and its distance from the mean with that number."""
-    shipped = profiles.sparkSession.sparkContext.broadcast((centres, means))
-
-    @F.arrow_udf("struct<cluster:int,distance:double>")
-    def place(ids: pa.Array, weights: pa.Array) -> pa.Array:
-        clusters = _distances(ids, weights, shipped.value[0]).argmin(axis=0).astype(np.int32)
-        distances = _distances(ids, weights, shipped.value[1])[clusters, np.arange(len(ids))]
-        return pa.StructArray.from_arrays([clusters, distances], ["cluster", "distance"])
-
-    placed = place("ids", "weights")
-    return placed["cluster"], placed["distance"]
-
-
-def _entries(ids: pa.ListArray, weights: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    rows = np.repeat(np.arange(len(ids)), ids.value_lengths().to_numpy())
-    return rows, ids.flatten().to_numpy(), weights.flatten().to_numpy()
-
-
-def _distances(ids: pa.ListArray, weights: pa.ListArray, centres: np.ndarray) -> np.ndarray:
-    """A matrix of centres by profiles; profiles have length 1."""
-    rows, columns, values = _entries(ids, weights)
-    products = np.array(
-        [np.bincount(rows, centre[columns] * values, len(ids)) for centre in centres]
-    )
-    return np.sqrt(np.maximum(1 - 2 * products + (centres**2).sum(axis=1)[:, None], 0))
+
+def _exact_sum(value: Column) -> Column:
+    """The same for a sum of any size, in which each row counts ``n`` times."""
+    term = (value * FIXED_POINT).cast("long").cast("decimal(17,0)")
+    return F.sum(term * F.col("n").cast("decimal(13,0)")).cast("double") / FIXED_POINT

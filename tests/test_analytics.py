@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from needlemill.analytics import approximate
+from needlemill.analytics import approximate, clustering
 from needlemill.analytics.association import cooccurrence
 from needlemill.analytics.classifier import MatchClassifier
 from needlemill.analytics.clustering import cluster_profiles
@@ -97,6 +97,13 @@ def test_clusters_do_not_depend_on_partitioning(spark, cramped):
     assert {cluster for _, cluster, _ in first} == set(range(5))
 
 
+def test_clustering_that_cannot_settle_says_so(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "NEARER_BY", -1.0)
+    tallies = spark.createDataFrame([(1, None, "a", 1), (2, None, "b", 1)], TALLIES)
+    with pytest.raises(ArithmeticError, match="0 of 2"):
+        cluster_profiles(tallies, "doc_id", "label", 2)
+
+
 def test_the_rollup_of_no_texts_is_one_row_of_zeros(spark):
     totals = spark.createDataFrame([], "kind string, n_matches bigint")
     assert_rows(rollup_totals(totals, ["kind"]), [("all", None, 0, 0, 0)])
