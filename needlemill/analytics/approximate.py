@@ -132,7 +132,7 @@ def candidate_texts(texts: DataFrame, patterns: DataFrame) -> DataFrame:
         return texts.select(*carried).where(F.lit(False))
     size = limits_of(texts.sparkSession).short_block_chars
     blocks = split_blocks(texts, size, lead=classes[-1].longest - 1)
-    stretches = AnchorIndex(patterns, [], classes).candidates(blocks)
+    stretches = AnchorIndex.of(patterns, [], classes).candidates(blocks)
     fingerprints = patterns.select(F.xxhash64(to_fixed_width("pattern")).alias("fingerprint"))
     probes = stretches.select(*carried, F.xxhash64("symbols").alias("fingerprint"))
-    return SievedTable(fingerprints, ["fingerprint"]).join(probes).select(*carried).distinct()
+    return SievedTable.of(fingerprints, ["fingerprint"]).join(probes).select(*carried).distinct()

@@ -4,9 +4,11 @@ It sees only a block, the key of its pattern list and, at times, the list itself
 stay in the JVM.
 """
 
+import zlib
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from importlib.metadata import version
 from itertools import chain
 from types import SimpleNamespace
 from typing import NamedTuple
@@ -19,10 +21,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from needlemill.functions.ragged import run_offsets
+
 # Automata are freed recursively, so much longer patterns would overflow the native stack.
 LONGEST_SCANNED_PATTERN = 32_767
 MATCHES_PER_BATCH = 250_000
 RECENT_LISTS = 128
+COMPILED_TYPE = "array<binary>"
+COMPILER = f"pyahocorasick {version('pyahocorasick')}"
 
 
 class Report(NamedTuple):
@@ -32,13 +38,28 @@ class Report(NamedTuple):
     build: Callable[[np.ndarray, np.ndarray, np.ndarray, pa.Array], tuple[np.ndarray, dict]]
 
 
-def index_lists(keys: pa.Array, lists: pa.ListArray) -> SimpleNamespace:
-    """Index pattern lists by key. A worker compiles a list when it first meets a text for it."""
+def index_lists(keys: pa.Array, lists: pa.ListArray, compiled: pa.Array) -> SimpleNamespace:
+    """Index pattern lists by key. A worker loads or compiles one when it first meets its texts."""
     offsets = lists.offsets.to_numpy()
     filled = np.flatnonzero(np.diff(offsets))
-    bounds = zip(offsets[filled].tolist(), offsets[filled + 1].tolist())
-    ranges = dict(zip(keys.take(filled).to_pylist(), bounds))
-    return SimpleNamespace(patterns=lists.values.cast(pa.string()), ranges=ranges, automata={})
+    return SimpleNamespace(
+        patterns=lists.values.cast(pa.string()),
+        offsets=offsets,
+        compiled=compiled,
+        rows=dict(zip(keys.take(filled).to_pylist(), filled.tolist())),
+        automata={},
+    )
+
+
+def compiled_automaton(patterns: Column) -> Column:
+    """Compile a list once, into values that :func:`scan` loads with the same ``COMPILER``."""
+
+    @F.arrow_udf(COMPILED_TYPE)
+    def compile_lists(lists: pa.Array) -> pa.Array:
+        states = (_compile(patterns.values).__reduce__()[1][0] for patterns in lists)
+        return pa.array([[zlib.compress(chunk, 1) for chunk in chunks] for chunks in states])
+
+    return compile_lists(patterns)
 
 
 def scan(
@@ -50,30 +71,34 @@ def scan(
     key: Column,
     shipped: Broadcast | None,
     attached: Column,
+    compiled: Column | None = None,
 ) -> Column:
     """Scan blocks, keeping the matches that end in the ``own_chars`` symbols after ``lead``.
 
     A block is searched for its ``attached`` patterns or, where these are null, for the list that
-    ``shipped`` (a broadcast :func:`index_lists`) holds under its ``key``.
+    ``shipped`` (a broadcast :func:`index_lists`) holds under its ``key``. The attached patterns may
+    come with their :func:`compiled_automaton`.
     """
 
     @F.arrow_udf(report.array_type)
     def scan_blocks(
-        batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]],
+        batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array, pa.Array]],
     ) -> Iterator[pa.Array]:
-        for texts, leads, keys, lists in batches:
-            known = shipped.value if shipped else index_lists(keys[:0], pa.array([], lists.type))
-            patterns, automata = _automata_of_batch(known, keys, lists)
+        for texts, leads, keys, lists, states in batches:
+            none = index_lists(keys[:0], pa.array([], lists.type), states[:0])
+            known, brought = shipped.value if shipped else none, index_lists(keys, lists, states)
+            patterns, firsts, automata = _automata_of_batch(known, brought, keys)
             for done, sizes, ends, ids in _scan_batch(texts, automata):
                 rows = np.repeat(np.arange(len(sizes)), sizes)
-                past_lead = ends - leads.to_numpy()[done + rows]
+                ids, past_lead = ids + firsts[done + rows], ends - leads.to_numpy()[done + rows]
                 own = (past_lead >= 0) & (past_lead < own_chars)
                 rows, columns = report.build(rows[own], ends[own], ids[own], patterns)
                 offsets = np.searchsorted(rows, np.arange(len(sizes) + 1)).astype(np.int32)
                 structs = pa.StructArray.from_arrays(list(columns.values()), list(columns))
                 yield pa.ListArray.from_arrays(offsets, structs)
 
-    return scan_blocks(text, lead, key, attached)
+    compiled = F.lit(None).cast(COMPILED_TYPE) if compiled is None else compiled
+    return scan_blocks(text, lead, key, attached, compiled)
 
 
 def matches_in_row(text: Column, patterns: Column, key: Column) -> Column:
@@ -87,31 +112,47 @@ def matches_in_row(text: Column, patterns: Column, key: Column) -> Column:
 
 
 def _automata_of_batch(
-    shipped: SimpleNamespace, keys: pa.Array, lists: pa.ListArray
-) -> tuple[pa.Array, Iterator[ahocorasick.Automaton | None]]:
-    """Return a batch's patterns and, per row, an automaton that reports indexes into them.
+    shipped: SimpleNamespace, attached: SimpleNamespace, keys: pa.Array
+) -> tuple[pa.Array, np.ndarray, Iterator[ahocorasick.Automaton | None]]:
+    """Return a batch's patterns and, per row, the index of its first pattern and its automaton.
 
     Shipped lists stay compiled as long as the worker holds the broadcast. Attached ones have no
     common size bound, so only the most recent are kept.
     """
-    attached = index_lists(keys, lists)
+
+    def first_index(key: object) -> int:
+        if key in attached.rows:
+            return len(shipped.patterns) + attached.offsets[attached.rows[key]]
+        return shipped.offsets[shipped.rows.get(key, 0)]
 
     @lru_cache(RECENT_LISTS)
     def automaton_of(key: object) -> ahocorasick.Automaton | None:
-        if key in attached.ranges:
-            return _compile(attached, key, first_id=len(shipped.patterns))
-        if key in shipped.ranges and key not in shipped.automata:
-            shipped.automata[key] = _compile(shipped, key, first_id=0)
+        if key in attached.rows:
+            return _load(attached, key)
+        if key in shipped.rows and key not in shipped.automata:
+            shipped.automata[key] = _load(shipped, key)
         return shipped.automata.get(key)
 
+    numbered = keys.dictionary_encode(null_encoding="encode")
+    firsts = np.array([first_index(key) for key in numbered.dictionary.to_pylist()], np.int32)
     patterns = pa.concat_arrays([shipped.patterns, attached.patterns])
-    return patterns, map(automaton_of, keys.to_pylist())
+    return patterns, firsts[numbered.indices.to_numpy()], map(automaton_of, keys.to_pylist())
+
+
+def _load(lists: SimpleNamespace, key: object) -> ahocorasick.Automaton:
+    row = lists.rows[key]
+    patterns = lists.patterns[lists.offsets[row] : lists.offsets[row + 1]]
+    if not lists.compiled[row].is_valid:
+        return _compile(patterns)
+    states = [zlib.decompress(chunk) for chunk in lists.compiled[row].as_py()]
+    kind = ahocorasick.AHOCORASICK, ahocorasick.STORE_INTS, ahocorasick.KEY_STRING
+    longest = pc.max(pc.utf8_length(patterns)).as_py()
+    return ahocorasick.Automaton(states, *kind, len(patterns), longest, None)
 
 
-def _compile(lists: SimpleNamespace, key: object, first_id: int) -> ahocorasick.Automaton:
-    first, last = lists.ranges[key]
+def _compile(patterns: pa.Array) -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, pattern in enumerate(lists.patterns[first:last].to_pylist(), first_id + first):
+    for number, pattern in enumerate(patterns.to_pylist()):
         automaton.add_word(pattern, number)
     automaton.make_automaton()
     return automaton
@@ -158,10 +199,18 @@ def _all_together(rows: np.ndarray, ends: np.ndarray, ids: np.ndarray, patterns:
     return np.zeros_like(ids), {"pattern": patterns.take(ids), "n_matches": counts}
 
 
-# A block's matches; its matches summed up by pattern; and the sums of many blocks, in the first.
+def _each_end(rows: np.ndarray, ends: np.ndarray, ids: np.ndarray, patterns: pa.Array) -> tuple:
+    firsts = run_offsets(rows, ends)[:-1]
+    lengths = np.maximum.reduceat(pc.utf8_length(patterns.take(ids)).to_numpy(), firsts)
+    return rows[firsts], {"end": ends[firsts] + 1, "length": lengths}
+
+
+# A block's matches; its matches summed up by pattern; the sums of many blocks, in the first; and
+# the length of its longest match at each end.
 MATCHES = Report("array<struct<position:int,pattern:string>>", _each_match)
 TALLIES = Report(
     "array<struct<pattern:string,n_matches:bigint,first_position:int,last_position:int>>",
     _each_pattern,
 )
 POOLED_COUNTS = Report("array<struct<pattern:string,n_matches:bigint>>", _all_together)
+LONGEST_BY_END = Report("array<struct<end:int,length:int>>", _each_end)

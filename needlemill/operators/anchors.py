@@ -9,14 +9,15 @@ text is cut to those shapes and joined to the patterns by equality. Both joins f
 partner, so millions of patterns with the same start cost no more than one.
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.functions.fixed_width import stretch, surroundings, to_fixed_width
 from needlemill.operators.blocks import Blocks, carried_columns
-from needlemill.plans.joins import lookup_table
+from needlemill.plans.joins import hinted_by_size, lookup_table, shuffled
 from needlemill.plans.sieve import SievedTable
 from needlemill.plans.storage import checkpointed
 
@@ -52,27 +53,27 @@ def length_classes(patterns: DataFrame) -> list[LengthClass]:
     return sorted(LengthClass(*row[1:]) for row in summary.collect())
 
 
+@dataclass(frozen=True)
 class AnchorIndex:
-    """Finds the stretches of text that have an anchor and the length of some pattern.
+    """Finds the stretches of text that have an anchor and the length of some pattern."""
 
-    Args:
-        patterns: non-empty ``pattern`` values, with ``list_key`` columns if there are many lists.
-        classes: their :func:`length_classes`.
-    """
+    anchors: SievedTable
+    list_key: list[str]
+    classes: list[LengthClass]
 
-    def __init__(self, patterns: DataFrame, list_key: list[str], classes: list[LengthClass]):
-        self._list_key = list_key
-        self._classes = F.array(*(_class_struct(length_class) for length_class in classes))
+    @classmethod
+    def of(cls, patterns: DataFrame, list_key: list[str], classes: list[LengthClass]) -> Self:
+        """Index non-empty patterns, with ``list_key`` columns if there are many lists."""
         length = F.length("pattern")
         anchors = checkpointed(
-            patterns.select("*", F.inline(self._classes))
+            patterns.select("*", _class_rows(classes))
             .where(length.between(F.col("_shortest"), F.col("_longest")))
             .withColumns({"_symbols": to_fixed_width("pattern"), "_length": length})
             .withColumn("_shift", F.explode(F.sequence(F.lit(0), F.col("_stride") - 1)))
-            .groupBy(self._anchor_at(F.col("_shift")).alias("_anchor"))
+            .groupBy(_anchor_at(F.col("_shift"), list_key).alias("_anchor"))
             .agg(F.collect_set(F.struct("_shift", "_length")).alias("_shapes"))
         )
-        self._anchors = SievedTable(anchors, ["_anchor"])
+        return cls(SievedTable.of(anchors, ["_anchor"]), list_key, classes)
 
     def candidates(self, blocks: Blocks, context: int = 0) -> DataFrame:
         """Return the stretches that end in a block's own symbols, with the block's other columns.
@@ -80,63 +81,126 @@ class AnchorIndex:
         ``position`` counts from the block's start. The stretch's ``symbols`` and, with ``context``,
         those ``before`` and ``after`` it are in fixed width.
         """
-        at, gram, stride = F.col("_at"), F.col("_gram"), F.col("_stride")
-        probes = (
-            blocks.rows.withColumns({"_symbols": to_fixed_width("text"), "_size": F.length("text")})
-            .select("*", F.inline(self._classes))
-            .where(F.col("_size") >= F.col("_shortest"))
-            .withColumn("_at", F.explode(F.sequence(F.lit(0), F.col("_size") - gram, stride)))
-            .withColumn("_anchor", self._anchor_at(at))
-        )
-        # Only the window in which a probe's patterns can lie goes through the join, not its block.
-        window_start = F.greatest(at - stride + 1 - context, F.lit(0))
-        window = stretch("_symbols", window_start, stride - 1 + F.col("_longest") + 2 * context)
-        start, length = at - F.col("_shift"), F.col("_length")
-        own_end = F.least(F.col("block_lead") + blocks.own_chars, F.col("_size"))
-        offset = start - window_start
+        # A stream cannot be joined to itself without keeping it, so there the text rides along.
+        if self.anchors.is_shuffled and not blocks.rows.isStreaming:
+            hits = self._hits_then_text(blocks)
+        else:
+            hits = self._hits_with_text(blocks, context)
+        offset, length = F.col("_start") - F.col("_window_start"), F.col("_length")
         found = {
-            "position": start,
+            "position": F.col("_start"),
             "symbols": stretch("_window", offset, length),
             **surroundings("_window", offset, offset + length, context),
         }
+        kept = *carried_columns(blocks.rows), "block_start", "is_split"
+        return hits.withColumns(found).select(*kept, *found)
+
+    def _hits_with_text(self, blocks: Blocks, context: int) -> DataFrame:
+        """Take the window in which a probe's patterns can lie through the join."""
+        probes, stride = self._probes(blocks), F.col("_stride")
+        start = F.greatest(F.col("_at") - stride + 1 - context, F.lit(0))
+        window = stretch("_symbols", start, stride - 1 + F.col("_longest") + 2 * context)
+        return self._hits(probes.withColumns({"_window_start": start, "_window": window}))
+
+    def _hits_then_text(self, blocks: Blocks) -> DataFrame:
+        """Shuffle probes as a few numbers, and bring each block its hits afterwards.
+
+        Blocks are named by a hash. Equal blocks have equal hits, and the hits of a collision are
+        only candidates like any other.
+        """
+        rows = blocks.rows
+        plain = (name for name, kind in rows.dtypes if "<" not in kind and kind != "variant")
+        named = Blocks(rows.withColumn("_block", F.xxhash64(*plain)), blocks.own_chars)
+        probes = self._probes(named).select("_anchor", "_block", "_at", "block_lead", "_own_end")
+        stretches = F.collect_set(F.struct("_start", "_length")).alias("_stretches")
+        hits = self._hits(probes).groupBy("_block").agg(stretches)
+        return (
+            named.rows.join(shuffled(hits), "_block")
+            .withColumns({"_window_start": F.lit(0), "_window": to_fixed_width("text")})
+            .select("*", F.inline("_stretches"))
+        )
+
+    def _probes(self, blocks: Blocks) -> DataFrame:
+        size, gram, stride = F.col("_size"), F.col("_gram"), F.col("_stride")
         return (
-            self._anchors.join(probes.withColumn("_window", window))
-            .select("*", F.inline("_shapes"))
-            .where((start >= 0) & (start + length).between(F.col("block_lead") + 1, own_end))
-            .withColumns(found)
-            .select(*carried_columns(blocks.rows), "block_start", "is_split", *found)
+            blocks.rows.withColumns({"_symbols": to_fixed_width("text"), "_size": F.length("text")})
+            .withColumn("_own_end", F.least(F.col("block_lead") + blocks.own_chars, size))
+            .select("*", _class_rows(self.classes))
+            .where(size >= F.col("_shortest"))
+            .withColumn("_at", F.explode(F.sequence(F.lit(0), size - gram, stride)))
+            .withColumn("_anchor", _anchor_at(F.col("_at"), self.list_key))
         )
 
-    def _anchor_at(self, start: Column) -> Column:
-        """A gram's hash, with the class in its low bits so that a collision mixes no shapes up."""
-        list_key = (F.col(name).cast("string") for name in self._list_key)
-        hashed = F.xxhash64(*list_key, stretch("_symbols", start, F.col("_gram")))
-        return F.shiftleft(hashed, CLASS_BITS).bitwiseOR(F.col("_class"))
+    def _hits(self, probes: DataFrame) -> DataFrame:
+        """Add the ``_start`` and ``_length`` of each shape of an anchor that fits its block."""
+        start = F.col("_start")
+        is_own = (start + F.col("_length")).between(F.col("block_lead") + 1, F.col("_own_end"))
+        shapes = self.anchors.join(probes).select("*", F.inline("_shapes"))
+        placed = shapes.withColumn("_start", F.col("_at") - F.col("_shift"))
+        return placed.where((start >= 0) & is_own)
 
 
+@dataclass(frozen=True)
 class JoinedPatterns:
     """Distinct patterns that are matched by an :class:`AnchorIndex` and an equality join."""
 
-    def __init__(self, patterns: DataFrame, list_key: list[str], classes: list[LengthClass]):
-        self._list_key = list_key
-        self._index = AnchorIndex(patterns, list_key, classes)
+    index: AnchorIndex
+    patterns: SievedTable
+    lists: DataFrame | None
+
+    @classmethod
+    def of(cls, patterns: DataFrame, list_key: list[str], classes: list[LengthClass]) -> Self:
+        """Index stored patterns; the arguments are those of :meth:`AnchorIndex.of`."""
         encoded = patterns.withColumn("symbols", to_fixed_width("pattern"))
-        self._patterns = SievedTable(encoded, [*list_key, "symbols"])
-        self._lists = lookup_table(patterns.select(*list_key).distinct()) if list_key else None
+        return cls(
+            AnchorIndex.of(patterns, list_key, classes),
+            SievedTable.of(encoded, [*list_key, "symbols"]),
+            lookup_table(patterns.select(*list_key).distinct()) if list_key else None,
+        )
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, path: str, list_key: list[str], classes: list[LengthClass]
+    ) -> Self:
+        """Read what :meth:`save` wrote."""
+        return cls(
+            AnchorIndex(SievedTable.load(spark, f"{path}/anchors", ["_anchor"]), list_key, classes),
+            SievedTable.load(spark, f"{path}/patterns", [*list_key, "symbols"]),
+            hinted_by_size(spark.read.parquet(f"{path}/lists")) if list_key else None,
+        )
+
+    def save(self, path: str) -> None:
+        """Write all tables to a new folder."""
+        self.index.anchors.save(f"{path}/anchors")
+        self.patterns.save(f"{path}/patterns")
+        if self.lists is not None:
+            self.lists.write.parquet(f"{path}/lists")
 
     def matches(self, blocks: Blocks, context: int = 0) -> DataFrame:
         """Like :meth:`AnchorIndex.candidates`, with ``pattern`` in place of ``symbols``."""
-        if self._lists is not None:
-            concerned = blocks.rows.join(self._lists, self._list_key, "left_semi")
+        if self.lists is not None:
+            concerned = blocks.rows.join(self.lists, self.index.list_key, "left_semi")
             blocks = Blocks(concerned, blocks.own_chars)
-        return self._patterns.join(self._index.candidates(blocks, context)).drop("symbols")
+        return self.patterns.join(self.index.candidates(blocks, context)).drop("symbols")
+
 
+def _anchor_at(start: Column, list_key: list[str]) -> Column:
+    """A gram's hash, with the class in its low bits so that a collision mixes no shapes up."""
+    keys = (F.col(name).cast("string") for name in list_key)
+    hashed = F.xxhash64(*keys, stretch("_symbols", start, F.col("_gram")))
+    return F.shiftleft(hashed, CLASS_BITS).bitwiseOR(F.col("_class"))
 
-def _class_struct(length_class: LengthClass) -> Column:
-    return F.struct(
-        F.lit(length_class.shortest.bit_length()).alias("_class"),
-        F.lit(length_class.shortest).alias("_shortest"),
-        F.lit(length_class.longest).alias("_longest"),
-        F.lit(length_class.gram).alias("_gram"),
-        F.lit(length_class.stride).alias("_stride"),
+
+def _class_rows(classes: list[LengthClass]) -> Column:
+    """A generator of one row per class."""
+    rows = (
+        F.struct(
+            F.lit(length_class.shortest.bit_length()).alias("_class"),
+            F.lit(length_class.shortest).alias("_shortest"),
+            F.lit(length_class.longest).alias("_longest"),
+            F.lit(length_class.gram).alias("_gram"),
+            F.lit(length_class.stride).alias("_stride"),
+        )
+        for length_class in classes
     )
+    return F.inline(F.array(*rows))

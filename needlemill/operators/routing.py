@@ -6,33 +6,56 @@
 * Whatever remains is found by the joins of :mod:`needlemill.operators.anchors`.
 """
 
+import json
 from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.functions import scanning
 from needlemill.functions.strings import is_filled
 from needlemill.operators.anchors import JoinedPatterns, LengthClass, length_classes
-from needlemill.plans.joins import lookup_table
+from needlemill.plans.joins import hinted_by_size, lookup_table
 from needlemill.plans.limits import Limits, limits_of
-from needlemill.plans.storage import checkpointed
+from needlemill.plans.storage import checkpointed, exists
+from needlemill.sinks.versions import MARKER, current_version, new_version
 
 SHORT_PATTERN_CHARS = 512
+MOST_LARGEST_LISTS = 10_000
 
 
 @dataclass(frozen=True)
 class Routes:
-    """Every usable pattern is in exactly one of ``shipped``, ``small_lists`` and ``joined``."""
+    """Every usable pattern is in exactly one of ``shipped``, ``small_lists`` and ``joined``.
 
+    Attributes:
+        shipped: ``(key, _patterns, _automaton)``; the automaton is null unless it was saved.
+        small_lists: the same, with ``by`` as the key, prepared as a lookup table.
+        largest_lists: the keys of the largest other lists, up to ``MOST_LARGEST_LISTS``.
+    """
+
+    by: str | None
     longest: int
-    shipped: Broadcast | None
+    shipped: pa.Table | None
     small_lists: DataFrame | None = None
+    largest_lists: DataFrame | None = None
     joined: JoinedPatterns | None = None
 
+    def attach_small_lists(self, blocks: DataFrame) -> DataFrame:
+        """Join each block to its small list, if it has one.
+
+        Blocks without a key or with a large list have no partner here. A salt scatters them, in
+        case the join has to shuffle.
+        """
+        largest = F.broadcast(self.largest_lists.withColumn("_salt", F.lit(1)))
+        has_no_partner = F.col(self.by).isNull() | F.col("_salt").isNotNull()
+        salt = F.when(has_no_partner, F.xxhash64("text")).otherwise(F.xxhash64(self.by))
+        salted = blocks.join(largest, self.by, "left").withColumn("_salt", salt)
+        lists = self.small_lists.withColumn("_salt", F.xxhash64(self.by))
+        return salted.join(lists, [self.by, "_salt"], "left").drop("_salt")
+
 
 def list_key(by: str | None) -> Column:
     """The key under which a row's pattern list is shipped."""
@@ -41,25 +64,62 @@ def list_key(by: str | None) -> Column:
 
 def route_patterns(patterns: DataFrame, by: str | None) -> Routes:
     """Prepare the ``pattern`` values of one list or, with ``by``, of one list per value of it."""
-    spark, limits = patterns.sparkSession, limits_of(patterns.sparkSession)
+    limits = limits_of(patterns.sparkSession)
     keys = [by] if by else []
     patterns = patterns.where(is_filled(F.col("pattern"))).select(*keys, "pattern").dropna()
     if (whole := _fetch_if_tiny(patterns, by, limits)) is not None:
         longest = max(map(len, whole["pattern"].to_pylist()), default=0)
-        return Routes(longest, _ship(spark, whole))
+        return Routes(by, longest, _as_lists(whole))
 
-    small_lists = joined = None
+    small_lists = largest_lists = joined = None
     classes = length_classes(patterns)
     if _beyond_broadcast(classes, limits):
         patterns = checkpointed(patterns.distinct())
         if by:
-            small_lists, patterns = _pack_small_lists(patterns, by, limits)
+            small_lists, largest_lists, patterns = _pack_small_lists(patterns, by, limits)
         if beyond := _beyond_broadcast(length_classes(patterns), limits):
             is_beyond = F.length("pattern") >= beyond[0].shortest
-            joined = JoinedPatterns(patterns.where(is_beyond), keys, beyond)
+            joined = JoinedPatterns.of(patterns.where(is_beyond), keys, beyond)
             patterns = patterns.where(~is_beyond)
-    within_limit = patterns.select(list_key(by).alias("key"), "pattern").toArrow()
-    return Routes(classes[-1].longest, _ship(spark, within_limit), small_lists, joined)
+    shipped = _as_lists(patterns.select(list_key(by).alias("key"), "pattern").toArrow())
+    return Routes(by, classes[-1].longest, shipped, small_lists, largest_lists, joined)
+
+
+def save_routes(spark: SparkSession, routes: Routes, folder: str) -> None:
+    """Replace the output ``folder`` by all routes, with every list compiled."""
+    path = new_version(spark, folder)
+    automaton = scanning.compiled_automaton(F.col("_patterns"))
+    if routes.shipped is not None:
+        shipped = spark.createDataFrame(routes.shipped.drop_columns("_automaton"))
+        shipped.withColumn("_automaton", automaton).write.parquet(f"{path}/shipped")
+    if routes.small_lists is not None:
+        routes.small_lists.withColumn("_automaton", automaton).write.parquet(f"{path}/small_lists")
+        routes.largest_lists.write.parquet(f"{path}/largest_lists")
+    if routes.joined is not None:
+        routes.joined.save(f"{path}/joined")
+    classes = routes.joined.index.classes if routes.joined else []
+    facts = json.dumps([routes.by, routes.longest, classes, scanning.COMPILER])
+    spark.range(0, 1, 1, 1).select(F.lit(facts)).write.text(f"{path}/facts")
+
+
+def load_routes(spark: SparkSession, folder: str) -> Routes:
+    """Read saved routes. Automata from another version of the compiler are left out."""
+    path = current_version(spark, folder, f"facts/{MARKER}")
+    by, longest, classes, compiler = json.loads(spark.read.text(f"{path}/facts").first()[0])
+
+    def lists(name: str) -> DataFrame:
+        automaton = F.when(F.lit(compiler == scanning.COMPILER), F.col("_automaton"))
+        return spark.read.parquet(f"{path}/{name}").withColumn("_automaton", automaton)
+
+    shipped = small_lists = largest_lists = joined = None
+    if exists(spark, f"{path}/shipped"):
+        shipped = lists("shipped").toArrow()
+    if exists(spark, f"{path}/small_lists"):
+        small_lists = hinted_by_size(lists("small_lists"))
+        largest_lists = spark.read.parquet(f"{path}/largest_lists")
+    if classes := [LengthClass(*fields) for fields in classes]:
+        joined = JoinedPatterns.load(spark, f"{path}/joined", [by] if by else [], classes)
+    return Routes(by, longest, shipped, small_lists, largest_lists, joined)
 
 
 def _fetch_if_tiny(patterns: DataFrame, by: str | None, limits: Limits) -> pa.Table | None:
@@ -85,19 +145,22 @@ def _beyond_broadcast(classes: list[LengthClass], limits: Limits) -> list[Length
     ]
 
 
-def _pack_small_lists(patterns: DataFrame, by: str, limits: Limits) -> tuple[DataFrame, DataFrame]:
-    """Return the small lists as ``(by, _patterns)``, and the patterns of the other lists."""
+def _pack_small_lists(patterns: DataFrame, by: str, limits: Limits) -> tuple[DataFrame, ...]:
+    """Return the small lists, the keys of the largest, and the patterns of all but the small."""
     most_chars = min(limits.list_chars, scanning.LONGEST_SCANNED_PATTERN)
     sizes = patterns.groupBy(by).agg(F.sum(F.length("pattern")).alias("n_chars"))
-    large = lookup_table(sizes.where(F.col("n_chars") > most_chars).select(by))
-    small = patterns.join(large, by, "left_anti")
-    packed = small.groupBy(by).agg(F.collect_list("pattern").alias("_patterns"))
-    return lookup_table(packed), checkpointed(patterns.join(large, by, "left_semi"))
+    sizes = checkpointed(sizes.where(F.col("n_chars") > most_chars))
+    largest = sizes.sort(F.desc("n_chars"), by).limit(MOST_LARGEST_LISTS).select(by)
+    large = hinted_by_size(sizes.select(by))
+    small = patterns.join(large, by, "left_anti").groupBy(by)
+    uncompiled = F.lit(None).cast(scanning.COMPILED_TYPE).alias("_automaton")
+    packed = small.agg(F.collect_list("pattern").alias("_patterns"), uncompiled)
+    return lookup_table(packed), largest, checkpointed(patterns.join(large, by, "left_semi"))
 
 
-def _ship(spark: SparkSession, patterns: pa.Table) -> Broadcast | None:
+def _as_lists(patterns: pa.Table) -> pa.Table | None:
     if not patterns.num_rows:
         return None
     lists = patterns.group_by("key").aggregate([("pattern", "distinct")])
-    columns = (lists[name].combine_chunks() for name in ("key", "pattern_distinct"))
-    return spark.sparkContext.broadcast(scanning.index_lists(*columns))
+    columns = lists["key"], lists["pattern_distinct"], pa.nulls(len(lists))
+    return pa.table(columns, ["key", "_patterns", "_automaton"])

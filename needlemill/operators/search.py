@@ -5,15 +5,16 @@ are code points from 0. Null and empty patterns are ignored, and repeated ones c
 """
 
 from collections.abc import Sequence
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.functions import scanning
 from needlemill.functions.fixed_width import from_fixed_width, surroundings, to_fixed_width
 from needlemill.functions.strings import match_end
-from needlemill.operators.blocks import blank_blocks, carried_columns, split_blocks
-from needlemill.operators.routing import list_key, route_patterns
+from needlemill.operators.blocks import Blocks, blank_blocks, carried_columns, split_blocks
+from needlemill.operators.routing import Routes, list_key, load_routes, route_patterns, save_routes
 from needlemill.plans.limits import limits_of
 from needlemill.sources.literals import patterns_from_values
 
@@ -31,9 +32,22 @@ class PatternSearch:
     """
 
     def __init__(self, patterns: DataFrame, by: str | None = None):
-        self._by = by
-        self._limits = limits_of(patterns.sparkSession)
-        self._routes = route_patterns(patterns, by)
+        self._take_routes(patterns.sparkSession, route_patterns(patterns, by))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read a saved search, which compiles no automaton and builds no index.
+
+        Raises:
+            FileNotFoundError: if the folder holds none.
+        """
+        search = cls.__new__(cls)
+        search._take_routes(spark, load_routes(spark, folder))
+        return search
+
+    def save(self, folder: str) -> None:
+        """Replace the output ``folder`` by this search, with its automata and its anchor index."""
+        save_routes(self._spark, self._routes, folder)
 
     @property
     def longest(self) -> int:
@@ -130,6 +144,36 @@ class PatternSearch:
             .agg(_total_matches(), F.sum(F.nvl2("_text", F.lit(1), "_n_blocks")).alias("n_texts"))
         )
 
+    def longest_by_end(self, texts: DataFrame) -> DataFrame:
+        """Return blocks with ``longest``, which lists the longest match at each end among others.
+
+        Each is an ``(end, length)`` within the block's ``text``. They are complete from the last
+        symbol before the block's own on.
+        """
+        rows, own_chars = split_blocks(texts, self._limits.short_block_chars, self.longest)
+        rows = rows.withColumns({"_lead": F.col("block_lead"), "block_lead": F.lit(0)})
+        whole, longest = Blocks(rows, own_chars + self.longest), F.col("_found")
+        if self._routes.joined is not None:
+            key = [*carried_columns(texts), "block_start"]
+            match = F.struct(match_end().alias("end"), F.length("pattern").alias("length"))
+            joined = self._routes.joined.matches(whole).groupBy(key)
+            rows = rows.join(joined.agg(F.collect_list(match).alias("_joined")), key, "left")
+            longest = F.flatten(F.array_compact(F.array("_found", "_joined")))
+        scanned = self._with_report(Blocks(rows, whole.own_chars), scanning.LONGEST_BY_END)
+        lead = F.col("_lead").alias("block_lead")
+        return scanned.select(*texts.columns, lead, "is_split", longest.alias("longest"))
+
+    def _take_routes(self, spark: SparkSession, routes: Routes) -> None:
+        self._spark, self._limits = spark, limits_of(spark)
+        self._routes, self._shipped = routes, None
+        if routes.shipped is not None:
+            columns = (column.combine_chunks() for column in routes.shipped.columns)
+            self._shipped = spark.sparkContext.broadcast(scanning.index_lists(*columns))
+
+    @property
+    def _has_automata(self) -> bool:
+        return self._shipped is not None or self._routes.small_lists is not None
+
     def _joined_matches(self, texts: DataFrame, context: int = 0) -> DataFrame:
         size = self._limits.short_block_chars
         blocks = split_blocks(texts, size, self.overlap + context, context)
@@ -137,30 +181,33 @@ class PatternSearch:
 
     def _scan(self, texts: DataFrame, report: scanning.Report, context: int = 0) -> DataFrame:
         """Return the blocks joined to what the automata report, or to nulls if that is nothing."""
-        routes = self._routes
-        if routes.shipped is None and routes.small_lists is None:
-            blocks = blank_blocks(texts)
-            found = F.lit(None).cast(report.array_type)
-        else:
+        blocks = Blocks(blank_blocks(texts), 0)
+        if self._has_automata:
             size = self._limits.short_block_chars if context else self._limits.block_chars
-            blocks, own_chars = split_blocks(texts, size, self.overlap + context, context)
-            attached = F.lit(None).cast("array<string>")
-            if routes.small_lists is not None:
-                blocks = blocks.join(routes.small_lists, self._by, "left")
-                attached = F.col("_patterns")
-            found = scanning.scan(
-                report,
-                F.col("text"),
-                lead=F.col("block_lead"),
-                own_chars=own_chars,
-                key=list_key(self._by),
-                shipped=routes.shipped,
-                attached=attached,
-            )
-        scanned = blocks.withColumns({"_found": found, "_symbols": to_fixed_width("text")})
+            blocks = split_blocks(texts, size, self.overlap + context, context)
+        scanned = self._with_report(blocks, report).withColumn("_symbols", to_fixed_width("text"))
         # A plain inline would make the optimizer add an emptiness filter that scans a second time.
         return scanned.select("*", F.inline_outer("_found"))
 
+    def _with_report(self, blocks: Blocks, report: scanning.Report) -> DataFrame:
+        rows, attached, compiled = blocks.rows, F.lit(None).cast("array<string>"), None
+        if not self._has_automata:
+            return rows.withColumn("_found", F.lit(None).cast(report.array_type))
+        if self._routes.small_lists is not None:
+            rows = self._routes.attach_small_lists(rows)
+            attached, compiled = F.col("_patterns"), F.col("_automaton")
+        found = scanning.scan(
+            report,
+            F.col("text"),
+            lead=F.col("block_lead"),
+            own_chars=blocks.own_chars,
+            key=list_key(self._routes.by),
+            shipped=self._shipped,
+            attached=attached,
+            compiled=compiled,
+        )
+        return rows.withColumn("_found", found)
+
 
 def find_matches(
     texts: DataFrame, patterns: DataFrame | Sequence[str], by: str | None = None

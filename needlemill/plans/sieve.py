@@ -1,11 +1,14 @@
 """Joins from a flood of probes, few of which have a partner."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.plans.joins import measure, shuffled
 from needlemill.plans.limits import limits_of
-from needlemill.plans.storage import checkpointed
+from needlemill.plans.storage import checkpointed, exists
 
 KEYS_PER_WORD = 4
 WORD_ROW_BYTES = 48
@@ -13,36 +16,63 @@ BIT_SHIFTS = (0, 6, 12)
 WORD_SHIFT = 18
 
 
+@dataclass(frozen=True)
 class SievedTable:
     """A stored table that is broadcast if it fits ``index_bytes``, and else guarded by a filter.
 
-    The Bloom filter is a broadcast table of 64-bit words, and keeps most probes out of the shuffle.
-    It never exceeds ``index_bytes``: when overfull, it only lets more probes through to the join.
+    The Bloom filter is a broadcast table of 64-bit ``words``, and keeps most probes out of the
+    shuffle. It never exceeds ``index_bytes``: when overfull, it only lets more probes through.
     """
 
-    def __init__(self, table: DataFrame, keys: list[str]):
+    table: DataFrame
+    keys: list[str]
+    words: DataFrame | None = None
+    n_words: int = 0
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: list[str]) -> Self:
+        """Measure a stored table, and build its filter if it needs one."""
         most_bytes = limits_of(table.sparkSession).index_bytes
         size = measure(table)
-        self._keys = keys
         if size.n_bytes <= most_bytes:
-            self._table, self._words = F.broadcast(table), None
-            return
+            return cls(table, keys)
         n_words = max(1, min(size.n_rows // KEYS_PER_WORD, most_bytes // WORD_ROW_BYTES))
-        self._hash = F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
-        self._word = F.shiftrightunsigned("_hash", WORD_SHIFT) % n_words
-        words = self._hashed(table).groupBy("_word").agg(F.bit_or(_mask()).alias("_bits"))
-        self._table, self._words = shuffled(table), F.broadcast(checkpointed(words))
+        hashed = cls(table, keys, n_words=n_words)._hashed(table)
+        words = checkpointed(hashed.groupBy("_word").agg(F.bit_or(_mask()).alias("_bits")))
+        return cls(table, keys, words, n_words)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, keys: list[str]) -> Self:
+        """Read what :meth:`save` wrote."""
+        table = spark.read.parquet(f"{path}/table")
+        if not exists(spark, f"{path}/words"):
+            return cls.of(table, keys)
+        words = spark.read.parquet(f"{path}/words")
+        return cls(table, keys, words.drop("n_words"), words.first()["n_words"])
+
+    def save(self, path: str) -> None:
+        """Write the table and its filter to a new folder."""
+        self.table.write.parquet(f"{path}/table")
+        if self.is_shuffled:
+            self.words.withColumn("n_words", F.lit(self.n_words)).write.parquet(f"{path}/words")
+
+    @property
+    def is_shuffled(self) -> bool:
+        """Whether the probes that pass the filter are shuffled."""
+        return self.words is not None
 
     def join(self, probes: DataFrame) -> DataFrame:
         """Inner-join probes to the table on its keys."""
-        if self._words is not None:
-            tested = self._hashed(probes).join(self._words, "_word")
-            may_match = F.col("_bits").bitwiseAND(_mask()) == _mask()
-            probes = tested.where(may_match).select(*probes.columns)
-        return probes.join(self._table, self._keys)
+        if not self.is_shuffled:
+            return probes.join(F.broadcast(self.table), self.keys)
+        tested = self._hashed(probes).join(F.broadcast(self.words), "_word")
+        passed = tested.where(F.col("_bits").bitwiseAND(_mask()) == _mask())
+        return passed.select(*probes.columns).join(shuffled(self.table), self.keys)
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_hash", self._hash).withColumn("_word", self._word)
+        keys = (F.col(key).cast(self.table.schema[key].dataType) for key in self.keys)
+        word = F.shiftrightunsigned("_hash", WORD_SHIFT) % self.n_words
+        return rows.withColumn("_hash", F.xxhash64(*keys)).withColumn("_word", word)
 
 
 def _mask() -> Column:

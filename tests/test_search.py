@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from needlemill import PatternSearch, find_literal, find_matches
 from needlemill.analytics.summaries import literal_counts
+from needlemill.functions import scanning
 from needlemill.functions.scanning import LONGEST_SCANNED_PATTERN, MATCHES_PER_BATCH
-from needlemill.operators.anchors import LengthClass
+from needlemill.operators.anchors import AnchorIndex, LengthClass
 from needlemill.operators.selection import leftmost_longest
 from needlemill.sources.literals import patterns_from_values, texts_from_values
 from tests.brute_force import matches as brute_force
@@ -101,6 +102,19 @@ def test_matches_surroundings_and_tallies_of_random_cases(spark, strategy):
         assert_rows(prepared.tallies(texts), tallies)
 
 
+@pytest.mark.parametrize("strategy", ["broadcast", "sieved joins", "mixed and shuffled"])
+def test_a_saved_search_builds_nothing_again(spark, tmp_path, monkeypatch, strategy):
+    chance = random.Random(strategy)
+    cases = [random_case(chance) for _ in range(25)]
+    texts, patterns = as_tables(spark, cases)
+    expected = [(n, *match) for n, case in enumerate(cases) for match in search(case[1], case[0])]
+    with limits(spark, **STRATEGIES[strategy]):
+        PatternSearch(patterns, by="case").save(str(tmp_path))
+        monkeypatch.delattr(scanning, "_compile")
+        monkeypatch.delattr(AnchorIndex, "of")
+        assert_rows(PatternSearch.load(spark, str(tmp_path)).matches(texts), expected)
+
+
 @pytest.mark.parametrize("patterns", [[], [""], ["A", ""], ["A", None]])
 def test_missing_and_empty_literals_are_refused(spark, patterns):
     with pytest.raises(ValueError):
