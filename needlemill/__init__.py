@@ -4,7 +4,13 @@ import sys
 
 from pyspark import cloudpickle
 
-from needlemill.dictionary.store import extend_dictionary, load_dictionary, save_dictionary
+from needlemill.dictionary.store import (
+    extend_dictionary,
+    index_dictionary,
+    load_dictionary,
+    load_search,
+    save_dictionary,
+)
 from needlemill.dictionary.tables import Dictionary, build_dictionary
 from needlemill.operators.pieces import find_in_pieces
 from needlemill.operators.search import PatternSearch, find_literal, find_matches
@@ -22,7 +28,9 @@ __all__ = [
     "find_in_pieces",
     "find_literal",
     "find_matches",
+    "index_dictionary",
     "load_dictionary",
+    "load_search",
     "read_stored",
     "save_dictionary",
 ]

@@ -124,7 +124,8 @@ def apply_calls(calls: DataFrame, automata: DataFrame) -> DataFrame:
     """Return the automata with the ``edges`` and ``accepting`` states that the calls leave.
 
     The calls are reduced to one per edge or state first, so an automaton gains no more than its
-    own complete table, however many calls name it.
+    own complete table, however many calls name it. ``has_new_marks`` tells whether its accepting
+    states have changed.
     """
     edge = F.struct("state", "symbol", "to_state", F.col("stored_kind").alias("kind"))
     added = (
@@ -149,8 +150,10 @@ def apply_calls(calls: DataFrame, automata: DataFrame) -> DataFrame:
     return (
         automata.join(added, "automaton_id", "left")
         .join(marks, "automaton_id", "left")
+        .withColumn("saved", F.sort_array("accepting"))
         .withColumns({name: F.coalesce(value, name) for name, value in changed.items()})
-        .drop("added", "marked", "unmarked", "labels")
+        .withColumn("has_new_marks", F.sort_array("accepting") != F.col("saved"))
+        .drop("added", "marked", "unmarked", "saved", "labels")
     )
 
 

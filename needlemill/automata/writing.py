@@ -1,66 +1,177 @@
-"""Write automata as the JSON documents that :mod:`needlemill.automata.parsing` reads."""
+"""Write automata of any size as the JSON documents that :mod:`needlemill.automata.parsing` reads.
 
-from pyspark.sql import Column, DataFrame
+A document is put together from one line per pattern, link, label and state, so no task holds all of
+it. :func:`read_documents` reads such lines back, in parallel even within one file.
+"""
+
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from needlemill.functions.strings import fill, json_text
 from needlemill.operators.patterns import SINGLE_PATTERN
+from needlemill.plans.joins import lookup_table
+from needlemill.plans.ordered import with_row_number
+from needlemill.plans.storage import checkpointed
+from needlemill.sinks.files import store_files
+
+_EDGES = "array<struct<symbol: string, to_state: bigint, kind: string>>"
 
 
-def document_files(automata: DataFrame) -> DataFrame:
-    """Turn rows with the parts of parsed automata into ``<automaton_id>.json`` files.
+class Documents(NamedTuple):
+    """The members of many documents, as tables by ``automaton_id``.
 
-    Returns ``(file_name, content)``. Absent parts are left out of a document, except in ``dfa``,
-    which always has all its members.
+    Attributes:
+        heads: one row per document with ``algorithm``, its single ``pattern`` or null,
+            ``highest_state``, ``initial_state``, ``alphabet``, and whether it ``has_patterns``,
+            ``has_links`` and ``has_labels``.
+        patterns: ``(place, pattern)``.
+        links: ``(state, fail_state)``, for consecutive states from 1.
+        labels: ``(state, label)``.
+        accepting: ``(state)``.
+        rows: ``(state, edges)``, with the state's ``(symbol, to_state, kind)`` in symbol order.
     """
-    patterns = F.col("listed_patterns")
-    is_single = F.col("algorithm").eqNullSafe(SINGLE_PATTERN) & (F.size(patterns) == 1)
-    graph = F.struct(
-        _explicit_null("highest_state").alias("states"),
-        F.col("alphabet").alias("alphabets"),
-        _by_state_and_symbol("to_state").alias("transitions"),
-        _by_state_and_symbol("kind").alias("transition_types"),
-        _explicit_null("initial_state").alias("initial_state"),
-        F.sort_array("accepting").alias("accepting_states"),
+
+    heads: DataFrame
+    patterns: DataFrame
+    links: DataFrame
+    labels: DataFrame
+    accepting: DataFrame
+    rows: DataFrame
+
+
+def as_documents(automata: DataFrame, edges: DataFrame) -> Documents:
+    """Take checkpointed, parsed automata apart, with an edge table in place of their own edges."""
+    listed = F.col("listed_patterns")
+    is_single = F.col("algorithm").eqNullSafe(SINGLE_PATTERN) & (F.array_size(listed) == 1)
+    heads = automata.withColumn("pattern", F.when(is_single, F.get(listed, 0))).withColumns(
+        {
+            "has_patterns": listed.isNotNull() & F.col("pattern").isNull(),
+            "has_links": F.col("fail_functions").isNotNull(),
+            "has_labels": F.col("pattern_map").isNotNull(),
+        }
     )
-    document = F.struct(
-        "algorithm",
-        F.when(is_single, F.get(patterns, 0)).alias("pattern"),
-        F.when(~is_single, patterns).alias("patterns"),
-        graph.alias("dfa"),
-        "fail_functions",
-        "pattern_map",
+
+    def exploded(generator: Column, *names: str) -> DataFrame:
+        return heads.select("automaton_id", generator.alias(*names))
+
+    links = exploded(F.posexplode("fail_functions"), "state", "fail_state")
+    row = F.sort_array(F.collect_list(F.struct("symbol", "to_state", "kind")))
+    return Documents(
+        heads,
+        patterns=exploded(F.posexplode(F.when(F.col("has_patterns"), listed)), "place", "pattern"),
+        links=links.withColumn("state", F.col("state") + 1),
+        labels=exploded(F.explode("pattern_map"), "state", "label"),
+        accepting=exploded(F.explode("accepting"), "state"),
+        rows=edges.groupBy("automaton_id", "state").agg(row.alias("edges")),
     )
-    return _with_edges_by_state(automata).select(
-        F.concat("automaton_id", F.lit(".json")).alias("file_name"),
-        F.to_json(document).alias("content"),
+
+
+def store_documents(documents: Documents, folder: str) -> str:
+    """Replace ``<folder>/automata`` by one ``<automaton_id>.json`` each, and return their path."""
+    elements = checkpointed(_elements(documents))
+    firsts = elements.groupBy("automaton_id", "section").agg(F.min("place").alias("first"))
+    comma = F.when(F.col("place") > F.col("first"), ",")
+    lines = elements.join(lookup_table(firsts), ["automaton_id", "section"]).select(
+        "automaton_id", "place", "section", F.concat_ws("", comma, F.lit("\n"), "line")
     )
+    frames = F.posexplode(F.array(*_frames())).alias("section", "content")
+    frames = documents.heads.select("automaton_id", F.lit(None).alias("place"), frames)
+    fragments = frames.union(lines).withColumn("file_name", fill("{}.json", F.col("automaton_id")))
+    return store_files(fragments, folder, "automata", order=["section", "place"])
+
 
+def read_documents(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Read back what :func:`store_documents` wrote. Only the members that are used get parsed.
 
-def _with_edges_by_state(automata: DataFrame) -> DataFrame:
-    """Add ``edges_by_state``: the sorted edges, cut into one array per source state."""
-    edges, firsts = F.col("edges"), F.col("firsts")
-    openings = F.transform(
-        edges, lambda edge, at: F.when(~edge["state"].eqNullSafe(F.get(edges, at - 1)["state"]), at)
+    Returns:
+        By name: the tables ``links``, ``labels`` and ``rows`` of :class:`Documents`, and
+        ``pattern``, which has the documents with a single pattern.
+    """
+    line, file = F.col("value"), F.col("_metadata")
+    lines = spark.read.text(folder, lineSep="\n").select(
+        F.substring_index(file["file_name"], ".", 1).cast("long").alias("automaton_id"),
+        file["file_block_start"].alias("block"),
+        F.rtrim(line, F.lit(",")).alias("value"),
     )
 
-    def run_from(first: Column, number: Column) -> Column:
-        end = F.coalesce(F.get(firsts, number + 1), F.size(edges))
-        return F.slice(edges, first + 1, end - first)
+    def members(opening: str, name: str, value_type: str) -> DataFrame:
+        member = F.from_json(fill("{{}}", line), f"map<string, {value_type}>", {"mode": "FAILFAST"})
+        found = lines.where(line.rlike(opening))
+        found = found.select("automaton_id", F.explode_outer(member).alias("state", name))
+        return found.withColumn("state", F.col("state").try_cast("long"))
 
-    return (
-        automata.withColumn("edges", F.sort_array(edges))
-        .withColumn("firsts", F.array_compact(openings))
-        .withColumn("edges_by_state", F.transform(firsts, run_from))
+    # The lines of one block of a file are read in turn, and so get rising ids.
+    links = lines.where(line.rlike(r"\A {4}(-?\d|null)")).withColumns(
+        {"at": F.monotonically_increasing_id(), "fail_state": line.try_cast("long")}
     )
+    links = with_row_number(links, ["automaton_id"], ["block", "at"], "state", bucket=links.block)
+    targets = members(r'\A {6}".*\d}\z', "targets", "map<string, bigint>")
+    kinds = members(r'\A {6}".*"}\z', "kinds", "map<string, string>")
+    edges = F.map_zip_with("targets", F.coalesce("kinds", F.create_map()), _edge)
+    return {
+        "pattern": members(r'\A  "pattern":', "pattern", "string").drop("state"),
+        "links": links.select("automaton_id", "state", "fail_state"),
+        "labels": members(r'\A {4}"-?\d+":', "label", "string"),
+        "rows": targets.join(kinds.hint("merge"), ["automaton_id", "state"], "left").select(
+            "automaton_id", "state", F.map_values(edges).cast(_EDGES).alias("edges")
+        ),
+    }
+
+
+def _edge(symbol: Column, to_state: Column, kind: Column) -> Column:
+    return F.struct(symbol, to_state, kind)
 
 
-def _by_state_and_symbol(field: str) -> Column:
-    def entry(edges: Column) -> Column:
-        values = F.map_from_arrays(edges["symbol"], edges[field])
-        return F.struct(edges[0]["state"], F.map_filter(values, lambda _, value: value.isNotNull()))
+def _frames() -> list[Column]:
+    """What stands before each section of :func:`_elements`, and after the last."""
 
-    return F.map_from_entries(F.transform("edges_by_state", entry))
+    def only_if(flag: str, text: str) -> Column:
+        return F.when(F.col(flag), text)
 
+    def if_known(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), fill(f'\n  "{name}": {{}},', json_text(F.col(name))))
 
-def _explicit_null(number: str) -> Column:
-    return F.coalesce(F.col(number).cast("variant"), F.parse_json(F.lit("null")))
+    graph = fill(
+        '\n  "dfa": {\n    "states": {},\n    "initial_state": {},\n    "alphabets": {},',
+        *(json_text(F.col(name)) for name in ("highest_state", "initial_state", "alphabet")),
+    )
+    opening = F.lit("{"), if_known("algorithm"), if_known("pattern")
+    frames = [
+        [*opening, only_if("has_patterns", '\n  "patterns": [')],
+        [only_if("has_patterns", "\n  ],"), only_if("has_links", '\n  "fail_functions": [')],
+        [only_if("has_links", "\n  ],"), only_if("has_labels", '\n  "pattern_map": {')],
+        [only_if("has_labels", "\n  },"), graph, F.lit('\n    "accepting_states": [')],
+        [F.lit('\n    ],\n    "transitions": {')],
+        [F.lit('\n    },\n    "transition_types": {')],
+        [F.lit("\n    }\n  }\n}\n")],
+    ]
+    return [F.concat_ws("", *parts) for parts in frames]
+
+
+def _elements(documents: Documents) -> DataFrame:
+    """Return ``(automaton_id, place, section, line)`` for the elements of all lists and maps."""
+    state, edges = F.col("state"), F.col("edges")
+    typed = F.filter(edges, lambda edge: edge["kind"].isNotNull())
+    by_symbol = [
+        fill('      "{}": {}', state, F.to_json(F.map_from_arrays(known["symbol"], known[field])))
+        for known, field in ((edges, "to_state"), (typed, "kind"))
+    ]
+    sections = [
+        (documents.patterns, F.col("place"), {0: fill("    {}", json_text(F.col("pattern")))}),
+        (documents.links, state, {1: fill("    {}", json_text(F.col("fail_state")))}),
+        (documents.labels, state, {2: fill('    "{}": {}', state, json_text(F.col("label")))}),
+        (documents.accepting, state, {3: fill("      {}", state)}),
+        (documents.rows, state, dict(enumerate(by_symbol, 4))),
+    ]
+    tables = (
+        rows.select(
+            "automaton_id",
+            place.cast("long").alias("place"),
+            F.explode(F.map_from_arrays(F.lit(list(lines)), F.array(*lines.values()))),
+        )
+        for rows, place, lines in sections
+    )
+    return reduce(DataFrame.union, tables).toDF("automaton_id", "place", "section", "line")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from needlemill.jobs.single import PatternList, load_entries
+from needlemill.dictionary.store import load_search
+from needlemill.jobs.single import PatternList, load_entries, saved_alphabet
 from needlemill.operators.patterns import ALGORITHMS, MULTI_PATTERN
 from needlemill.plans.storage import checkpointed
 from needlemill.queries.catalog import QUERIES
@@ -53,9 +54,9 @@ def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
         _tell(f"Wrote {store_files(files, arguments.output, 'reports')}")
         return
     # The report is finished first, so that a failure never leaves half of it printed.
-    for part in checkpointed(files.sort("first_no")).toLocalIterator():
+    for part in checkpointed(files.sort("part")).toLocalIterator():
         content = part["content"]
-        sys.stdout.write(content if part["first_no"] == 1 else content.removeprefix(CSV_HEADER))
+        sys.stdout.write(content if part["part"] == 1 else content.removeprefix(CSV_HEADER))
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -76,9 +77,16 @@ def _pattern_list(spark: SparkSession, arguments: argparse.Namespace) -> Pattern
     )
     if arguments.patterns_file:
         _tell(f"{arguments.patterns_file}: {entries.count()} patterns")
-    was_saved = arguments.dictionary or arguments.automaton
-    algorithm = MULTI_PATTERN if was_saved else arguments.algorithm
-    return PatternList(entries, algorithm, arguments.alphabet, arguments.precompute)
+    if not (arguments.dictionary or arguments.automaton):
+        return PatternList(entries, arguments.algorithm, arguments.alphabet, arguments.precompute)
+    alphabet = arguments.alphabet or saved_alphabet(
+        entries,
+        dictionary=arguments.dictionary,
+        automaton_file=arguments.automaton,
+        strict=arguments.strict,
+    )
+    search = load_search(spark, arguments.dictionary) if arguments.dictionary else None
+    return PatternList(entries, MULTI_PATTERN, alphabet, arguments.precompute, search)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -88,13 +96,13 @@ def _parser() -> argparse.ArgumentParser:
 
     build = commands.add_parser("build", parents=[lists], help="save a pattern list's automaton")
     build.add_argument("-o", "--output", metavar="FOLDER", required=True)
-    build.set_defaults(run=_build)
+    build.set_defaults(run=_build, strict=False)
 
     search = commands.add_parser("search", parents=[lists], help="report the matches in one text")
     text = search.add_argument_group("text (default: stdin)").add_mutually_exclusive_group()
     text.add_argument("-t", "--text")
     text.add_argument("-f", "--file", help="UTF-8, of any size")
-    search.add_argument("--strict", action="store_true", help="allow only the patterns' symbols")
+    search.add_argument("--strict", action="store_true", help="enforce a derived alphabet too")
     search.add_argument("--save", metavar="FOLDER", help="also save the automaton, as build does")
     search.add_argument("--output-format", choices=REPORT_FORMATS, default="text")
     search.add_argument("-o", "--output", metavar="FOLDER", help="default: stdout")

@@ -1,15 +1,16 @@
 """Dictionaries with integer states, for use outside Spark."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.dictionary.links import link_states, stored_transitions
+from needlemill.automata.writing import Documents
+from needlemill.dictionary.links import FAILURE, SUCCESS, link_states
 from needlemill.dictionary.states import children, last_symbol, numbered_states, parent_state
 from needlemill.dictionary.tables import list_alphabets
 from needlemill.functions.strings import symbols
-from needlemill.operators.patterns import SINGLE_PATTERN
+from needlemill.operators.patterns import MULTI_PATTERN, SINGLE_PATTERN
 from needlemill.plans.concurrency import run_together
-from needlemill.plans.joins import hinted_by_size
+from needlemill.plans.joins import hinted_by_size, lookup_table
 from needlemill.plans.storage import checkpointed
 
 STATE_RECORD_SCHEMA = (
@@ -32,54 +33,75 @@ def state_records(patterns: DataFrame) -> DataFrame:
     )
 
 
-def whole_automata(patterns: DataFrame, options: DataFrame) -> DataFrame:
-    """Return each list as one row with the parts that :mod:`needlemill.automata` works on.
-
-    The caller must leave out lists that are too large for one row.
+def list_documents(patterns: DataFrame, options: DataFrame) -> Documents:
+    """Describe each list's automaton as the members of a JSON document, a row per state at most.
 
     Args:
         patterns: ``(set_id, pattern_id, pattern)``, only the entries that are to be used.
-        options: ``(set_id, algorithm, alphabet, precompute)`` for every list.
+        options: ``(set_id, is_single, alphabet, precompute)`` for every list.
     """
     lists, linked = run_together(
         patterns.sparkSession,
-        lambda: checkpointed(list_alphabets(patterns, options)),
+        lambda: lookup_table(list_alphabets(patterns, options)),
         lambda: checkpointed(link_states(numbered_states(patterns, children()))),
     )
-    ids = _state_ids(linked)
-    edge = F.struct(
-        F.col("from_id").alias("state"), "symbol", F.col("to_id").alias("to_state"), "kind"
+    ids, is_single = _state_ids(linked), F.col("is_single")
+    links = linked.join(ids.toDF("set_id", "fail_state", "fail_id"), ["set_id", "fail_state"])
+    ends = linked.where("accepting")
+    last = ends.groupBy("set_id").agg(F.max(F.struct("state_id", "state")).alias("last"))
+    heads = last.join(lists, "set_id").select(
+        F.col("set_id").alias("automaton_id"),
+        F.when(is_single, SINGLE_PATTERN).otherwise(MULTI_PATTERN).alias("algorithm"),
+        F.when(is_single, F.col("last.state")).alias("pattern"),
+        F.col("last.state_id").alias("highest_state"),
+        F.lit(0).alias("initial_state"),
+        symbols(F.col("alphabet")).alias("alphabet"),
+        (~is_single).alias("has_patterns"),
+        F.lit(True).alias("has_links"),
+        (~is_single).alias("has_labels"),
     )
-    edges = (
-        stored_transitions(linked, hinted_by_size(lists.where("precompute")))
-        .join(ids.toDF("set_id", "state", "from_id"), ["set_id", "state"])
-        .join(ids.toDF("set_id", "to_state", "to_id"), ["set_id", "to_state"])
-        .groupBy("set_id")
-        .agg(F.collect_list(edge).alias("edges"))
+
+    def member(rows: DataFrame, **columns: str) -> DataFrame:
+        return rows.select("set_id", *columns.values()).toDF("automaton_id", *columns)
+
+    def unless_single(rows: DataFrame) -> DataFrame:
+        return rows.join(lists.where(~is_single), "set_id", "left_semi")
+
+    return Documents(
+        heads,
+        patterns=member(unless_single(patterns), place="pattern_id", pattern="pattern"),
+        links=member(links, state="state_id", fail_state="fail_id"),
+        labels=member(unless_single(ends), state="state_id", label="state"),
+        accepting=member(ends, state="state_id"),
+        rows=member(_edges_by_state(linked, ids, lists), state="state_id", edges="edges"),
     )
-    state = F.struct("state_id", "state", "accepting", "fail_id")
-    accepting = F.filter("states", lambda state: state["accepting"])
-    labels = F.map_from_arrays(accepting["state_id"], accepting["state"])
+
+
+def _edges_by_state(linked: DataFrame, ids: DataFrame, lists: DataFrame) -> DataFrame:
+    """Only moves to other states are looked up; those back to the root are filled in afterwards."""
+    symbol, to_depth = F.col("symbol"), F.col("move_depths")
+    moves = F.inline(F.arrays_zip(symbols(F.col("move_symbols")).alias("symbol"), to_depth))
+    is_success = to_depth > F.col("depth")
+    edge = _edge(symbol, F.col("to_id"), F.when(is_success, SUCCESS).otherwise(FAILURE))
+    unused = F.array_except(symbols(F.col("alphabet")), "edges.symbol")
+    returns = F.transform(unused, lambda other: _edge(other, F.lit(0), F.lit(FAILURE)))
+    completed = F.when(F.col("precompute"), F.concat("edges", returns))
     return (
-        linked.join(ids.toDF("set_id", "fail_state", "fail_id"), ["set_id", "fail_state"], "left")
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(state)).alias("states"))
-        .join(edges.hint("merge"), "set_id")
-        .join(lists.hint("merge"), "set_id")
-        .select(
-            F.col("set_id").alias("automaton_id"),
-            "algorithm",
-            accepting["state"].alias("listed_patterns"),
-            (F.size("states") - 1).alias("highest_state"),
-            F.lit(0).alias("initial_state"),
-            symbols(F.col("alphabet")).alias("alphabet"),
-            accepting["state_id"].alias("accepting"),
-            "edges",
-            F.array_compact("states.fail_id").alias("fail_functions"),
-            F.when(F.col("algorithm") != SINGLE_PATTERN, labels).alias("pattern_map"),
-        )
+        linked.join(lists, "set_id")
+        .select("set_id", "state", "state_id", "depth", "precompute", moves)
+        .where(F.col("precompute") | is_success)
+        .withColumn("to_state", F.right(F.concat("state", symbol), to_depth))
+        .join(ids.toDF("set_id", "to_state", "to_id"), ["set_id", "to_state"])
+        .groupBy("set_id", "state_id")
+        .agg(F.collect_list(edge).alias("edges"))
+        .join(lists, "set_id")
+        .withColumn("edges", F.sort_array(F.coalesce(completed, "edges")))
     )
 
 
+def _edge(symbol: Column, to_state: Column, kind: Column) -> Column:
+    return F.struct(symbol.alias("symbol"), to_state.alias("to_state"), kind.alias("kind"))
+
+
 def _state_ids(linked: DataFrame) -> DataFrame:
     return hinted_by_size(linked.select("set_id", "state", "state_id"))

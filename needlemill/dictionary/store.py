@@ -1,27 +1,40 @@
 """Dictionaries on disk: ``<folder>/tables/v<n>/<table>``, in Parquet.
 
-An extension adds ``revisions/v<m>/<table>`` to the current build. It holds only the lists that were
-edited, and supersedes their earlier rows. A build or revision counts once its ``lists`` table,
-which is written last, is complete.
+Later changes lie inside the current build:
+
+* ``edits`` keeps the deciding edit of every edited pattern. Readers apply it to acceptance and
+  outputs, so switching a pattern rewrites nothing else, and a late edit cannot beat a newer one.
+* ``revisions/v<m>/<table>`` holds the lists that got new states, and supersedes their earlier rows.
+  Every ``MOST_LAYERS``-th holds all lists, so that readers need look no further back.
+* ``index`` holds the prepared search for one state of the dictionary.
+
+A build or revision counts once its ``lists`` table, which is written last, is complete.
 """
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.dictionary.tables import TABLE_SCHEMAS, Dictionary, build_dictionary, changed_states
-from needlemill.operators.patterns import apply_edits, latest_edits
+from needlemill.operators.patterns import latest_edits
+from needlemill.operators.search import PatternSearch
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import lookup_table
+from needlemill.plans.storage import checkpointed
+from needlemill.sinks.keyed_table import KeyedTable
 from needlemill.sinks.versions import MARKER, complete_versions, current_version, new_version
 
 LAST_TABLE = "lists"
+MOST_LAYERS = 8
+ENTRY_KEY = ["set_id", "pattern"]
+EDIT_SCHEMA = "set_id long, pattern string, edited_at timestamp_ntz, edit_id long, active boolean"
 _COMPLETE = f"{LAST_TABLE}/{MARKER}"
 
 
 def save_dictionary(dictionary: Dictionary, folder: str) -> None:
-    """Write all tables; they replace an earlier dictionary in the folder, and its revisions."""
+    """Write all tables; they replace an earlier dictionary in the folder, and its changes."""
     _write_version(dictionary, f"{folder}/tables")
 
 
@@ -31,9 +44,89 @@ def load_dictionary(spark: SparkSession, folder: str) -> Dictionary:
     Raises:
         FileNotFoundError: if the folder holds no completely written dictionary.
     """
-    build = current_version(spark, f"{folder}/tables", _COMPLETE)
-    paths = [build, *complete_versions(spark, f"{build}/revisions", _COMPLETE)]
-    layers = [_read_version(spark, path) for path in paths]
+    build = _current_build(spark, folder)
+    built, edits = _read_layers(spark, build), _edit_table(spark, build)
+    if edits.next_number() == 0:
+        return built
+    return _switched_off(built, edits.read().where(~F.col("active")).select(*ENTRY_KEY))
+
+
+def extend_dictionary(folder: str, edits: DataFrame) -> DataFrame:
+    """Add and switch patterns of a saved dictionary, and return the states that changed.
+
+    A pattern's last edit by time and id decides, whichever call brings it, so a call may be
+    repeated after a failure. A pattern that is switched off keeps its states but no longer accepts.
+    Only lists with new patterns are rebuilt, and a new symbol widens their alphabet.
+    """
+    spark = edits.sparkSession
+    build, before = _current_build(spark, folder), load_dictionary(spark, folder)
+    stored, arrived = _edit_table(spark, build), checkpointed(latest_edits(edits))
+    known = stored.read(among=arrived.select(*ENTRY_KEY))
+    stored.merge(latest_edits(arrived.unionByName(known)))
+
+    built = _read_layers(spark, build)
+    unbuilt = arrived.join(built.patterns.where("active"), ENTRY_KEY, "left_anti")
+    unbuilt = checkpointed(unbuilt.select(*ENTRY_KEY, F.lit(True).alias("active")))
+    if not unbuilt.isEmpty():
+        _add_revision(build, built, unbuilt)
+    touched = arrived.select("set_id").distinct()
+    after = load_dictionary(spark, folder)
+    return changed_states(before.among(touched), after.among(touched))
+
+
+def index_dictionary(spark: SparkSession, folder: str, per_list: bool = False) -> None:
+    """Prepare the search of a saved dictionary once, and save it for :func:`load_search`."""
+    load_dictionary(spark, folder).search(per_list).save(_index_folder(spark, folder, per_list))
+
+
+def load_search(spark: SparkSession, folder: str, per_list: bool = False) -> PatternSearch:
+    """Return the search that was saved with a dictionary, for which nothing is built again.
+
+    If the dictionary was not indexed in this way since its last change, the search is prepared now.
+
+    Args:
+        per_list: search each text for the list of its ``set_id``, not for all patterns.
+    """
+    try:
+        return PatternSearch.load(spark, _index_folder(spark, folder, per_list))
+    except FileNotFoundError:
+        return load_dictionary(spark, folder).search(per_list)
+
+
+def _current_build(spark: SparkSession, folder: str) -> str:
+    return current_version(spark, f"{folder}/tables", _COMPLETE)
+
+
+def _revisions(spark: SparkSession, build: str) -> list[str]:
+    return complete_versions(spark, f"{build}/revisions", _COMPLETE)
+
+
+def _edit_table(spark: SparkSession, build: str) -> KeyedTable:
+    return KeyedTable(spark, f"{build}/edits", EDIT_SCHEMA, ENTRY_KEY)
+
+
+def _index_folder(spark: SparkSession, folder: str, per_list: bool) -> str:
+    build = _current_build(spark, folder)
+    n_edits, n_revisions = _edit_table(spark, build).next_number(), len(_revisions(spark, build))
+    return f"{build}/index/{'by-list' if per_list else 'whole'}-{n_edits}-{n_revisions}"
+
+
+def _add_revision(build: str, built: Dictionary, additions: DataFrame) -> None:
+    """Rebuild the lists that get entries. All are built to accept; ``edits`` may say otherwise."""
+    grown = lookup_table(additions.select("set_id").distinct())
+    kept = built.among(grown).patterns.join(additions, ENTRY_KEY, "left_anti")
+    revision = build_dictionary(kept.unionByName(additions), built.lists, precompute=False)
+    if (len(_revisions(additions.sparkSession, build)) + 1) % MOST_LAYERS == 0:
+        parts = zip(vars(revision).values(), vars(built.among(grown, "left_anti")).values())
+        revision = Dictionary(*(rebuilt.unionByName(others) for rebuilt, others in parts))
+    _write_version(revision, f"{build}/revisions")
+
+
+def _read_layers(spark: SparkSession, build: str) -> Dictionary:
+    """Read each list from the newest layer that has it."""
+    paths = [build, *_revisions(spark, build)]
+    whole = (len(paths) - 1) // MOST_LAYERS * MOST_LAYERS
+    layers = [_read_version(spark, path) for path in paths[whole:]]
     if len(layers) == 1:
         return layers[0]
 
@@ -54,27 +147,22 @@ def load_dictionary(spark: SparkSession, folder: str) -> Dictionary:
     return Dictionary(**{table: current_rows(table) for table in TABLE_SCHEMAS})
 
 
-def extend_dictionary(folder: str, edits: DataFrame) -> DataFrame:
-    """Add and switch patterns of a saved dictionary, and return the states that changed.
+def _switched_off(built: Dictionary, entries: DataFrame) -> Dictionary:
+    off = lookup_table(entries.withColumn("is_off", F.lit(True)))
 
-    Only the lists that the edits really change are rebuilt and written. A pattern that is switched
-    off keeps its states but no longer accepts, and a new symbol widens its list's alphabet.
-    """
-    spark = edits.sparkSession
-    saved = load_dictionary(spark, folder)
-    changes = latest_edits(edits).join(saved.patterns, ["set_id", "pattern", "active"], "left_anti")
-    edited = lookup_table(changes.select("set_id").distinct())
-    entries = apply_edits(
-        saved.patterns.join(edited, "set_id", "left_semi"),
-        edits.join(edited, "set_id", "left_semi"),
+    def cleared(rows: DataFrame, text: str, flag: str) -> DataFrame:
+        marked = rows.join(off.withColumnRenamed("pattern", text), ["set_id", text], "left")
+        return marked.withColumn(flag, F.col(flag) & F.col("is_off").isNull()).drop("is_off")
+
+    return replace(
+        built,
+        patterns=cleared(built.patterns, "pattern", "active"),
+        states=cleared(built.states, "state", "accepting"),
+        outputs=built.outputs.join(off, ENTRY_KEY, "left_anti").select(built.outputs.columns),
     )
-    build = current_version(spark, f"{folder}/tables", _COMPLETE)
-    rebuilt = build_dictionary(entries, saved.lists, precompute=False)
-    revision = _write_version(rebuilt, f"{build}/revisions")
-    return changed_states(saved, _read_version(spark, revision))
 
 
-def _write_version(dictionary: Dictionary, folder: str) -> str:
+def _write_version(dictionary: Dictionary, folder: str) -> None:
     spark = dictionary.lists.sparkSession
     path = new_version(spark, folder)
 
@@ -83,7 +171,6 @@ def _write_version(dictionary: Dictionary, folder: str) -> str:
 
     run_together(spark, *(partial(write, table) for table in TABLE_SCHEMAS if table != LAST_TABLE))
     write(LAST_TABLE)
-    return path
 
 
 def _read_version(spark: SparkSession, path: str) -> Dictionary:

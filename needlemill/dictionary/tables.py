@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from needlemill.dictionary import links
 from needlemill.dictionary.states import children, trie_states
-from needlemill.functions.strings import distinct_symbols, symbols
+from needlemill.functions.strings import distinct_symbols, is_filled, symbols
 from needlemill.operators.patterns import used_symbols
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.joins import hinted_by_size
@@ -17,8 +17,9 @@ from needlemill.sinks.tables import no_rows
 
 SOLE_LIST = 0
 
+OPTIONS_SCHEMA = "set_id bigint, alphabet string, precompute boolean"
 TABLE_SCHEMAS = {
-    "lists": "set_id bigint, alphabet string, precompute boolean",
+    "lists": f"{OPTIONS_SCHEMA}, is_explicit boolean",
     "patterns": "set_id bigint, pattern string, active boolean",
     "alphabet": "set_id bigint, symbol string",
     "states": "set_id bigint, state string, depth int, accepting boolean",
@@ -30,7 +31,11 @@ TABLE_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dictionary:
-    """The tables of ``TABLE_SCHEMAS``. Only ``precompute`` lists have failure transitions."""
+    """The tables of ``TABLE_SCHEMAS``.
+
+    Only ``precompute`` lists have failure transitions. ``is_explicit`` tells an alphabet that was
+    given from one that was derived from the patterns.
+    """
 
     lists: DataFrame
     patterns: DataFrame
@@ -44,6 +49,11 @@ class Dictionary:
         """Prepare a search for the active patterns: of all lists, or of each text's ``set_id``."""
         return PatternSearch(self.patterns.where("active"), "set_id" if per_list else None)
 
+    def among(self, set_ids: DataFrame, how: str = "left_semi") -> "Dictionary":
+        """The part that belongs to some lists or, with ``left_anti``, to all others."""
+        tables = vars(self).items()
+        return Dictionary(**{name: rows.join(set_ids, "set_id", how) for name, rows in tables})
+
     def sizes(self, **tables: str) -> DataFrame:
         """Count rows per list, as in ``sizes(n_states="states")``."""
         tagged = (
@@ -74,13 +84,16 @@ def build_dictionary(
     The states are linked and checkpointed once; all tables are then projections without a shuffle.
 
     Args:
-        options: ``(set_id, alphabet, precompute)`` for any of the lists.
+        options: ``(set_id, alphabet, precompute)`` for any of the lists, or an earlier ``lists``.
         precompute: the default for lists whose options do not say.
     """
     if options is None:
-        options = no_rows(entries.sparkSession, TABLE_SCHEMAS["lists"])
+        options = no_rows(entries.sparkSession, OPTIONS_SCHEMA)
+    if "is_explicit" not in options.columns:
+        options = options.withColumn("is_explicit", is_filled(F.col("alphabet")))
     entries = checkpointed(entries.select("set_id", "pattern", "active"))
-    lists = checkpointed(list_alphabets(entries, options).fillna(precompute, "precompute"))
+    defaults = {"precompute": precompute, "is_explicit": False}
+    lists = checkpointed(list_alphabets(entries, options).fillna(defaults))
     precomputed = lists.where("precompute")
     if precomputed.isEmpty():
         linked = checkpointed(links.link_states(trie_states(entries)))

@@ -1,4 +1,4 @@
-"""Jobs on saved JSON automata: import them into tables, and apply logged changes."""
+"""Jobs on saved JSON automata: import them, apply logged changes, and complete them."""
 
 from functools import partial
 
@@ -15,10 +15,14 @@ from needlemill.automata.calls import (
     judge_marks,
     judge_new_edges,
 )
-from needlemill.automata.writing import document_files
+from needlemill.automata.completion import missing_transitions
+from needlemill.automata.graphs import spelled_patterns, with_marked_patterns
+from needlemill.automata.writing import as_documents, store_documents
+from needlemill.dictionary.links import FAILURE
+from needlemill.operators.search import find_matches
 from needlemill.plans.concurrency import run_together
+from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.storage import checkpointed
-from needlemill.sinks.files import store_files
 from needlemill.sinks.keyed_table import KeyedTable
 from needlemill.sinks.tables import store_table
 from needlemill.sources.automaton_files import read_automaton_folder
@@ -101,7 +105,52 @@ def update_marks(calls: DataFrame, automata: DataFrame, folder: str) -> DataFram
     return stored.read()
 
 
-def save_edited_automata(calls: DataFrame, automata: DataFrame, folder: str) -> str:
-    """Apply all valid calls and write the documents to ``<folder>/automata``; return their path."""
+def save_edited_automata(
+    calls: DataFrame, automata: DataFrame, folder: str, respell_all: bool = False
+) -> str:
+    """Apply all valid calls and write the documents to ``<folder>/automata``; return their path.
+
+    Where the marks have changed, or everywhere with ``respell_all``, the patterns and labels are
+    derived from the accepting states, so that a search with the new file follows its marks.
+    """
     edited = apply_calls(calls, checkpointed(automata))
-    return store_files(document_files(edited), folder, "automata")
+    edited = checkpointed(with_marked_patterns(edited, F.col("has_new_marks") | respell_all))
+    return store_documents(as_documents(edited, tables.edge_table(edited)), folder)
+
+
+def search_marked_words(requests: DataFrame, automaton_folder: str, folder: str) -> DataFrame:
+    """Search each ``(request_id, automaton_id, text)`` for the words that its automaton accepts.
+
+    Writes ``<folder>/matches`` and returns it: both ids, ``position``, ``pattern`` and ``state``.
+    """
+    automata = read_automaton_folder(requests.sparkSession, automaton_folder).where("readable")
+    words = checkpointed(spelled_patterns(automata).drop("label_agrees"))
+    texts = requests.select("request_id", "automaton_id", "text").dropna()
+    found = find_matches(texts, words, by="automaton_id")
+    matches = found.join(hinted_by_size(words), ["automaton_id", "pattern"])
+    return store_table(matches.select(*found.columns, "state"), folder, "matches")
+
+
+def precompute_automata(spark: SparkSession, input_folder: str, folder: str) -> DataFrame:
+    """Fill in the missing transitions of a folder of JSON automata from their failure links.
+
+    Writes the completed documents to ``<folder>/automata``, unreadable files to ``quarantine``, and
+    the automata that stay ``incomplete`` with their number of gaps.
+
+    Returns:
+        The table ``missing``; see :func:`~needlemill.automata.completion.missing_transitions`.
+    """
+    files = checkpointed(read_automaton_folder(spark, input_folder))
+    automata, unreadable = files.where("readable"), files.where(~F.col("readable"))
+    missing = store_table(missing_transitions(automata), folder, "missing")
+    can_be_stored = F.col("to_state").isNotNull() & (F.length("symbol") == 1)
+    added = missing.where(can_be_stored).withColumn("kind", F.lit(FAILURE))
+    gaps = missing.where(~can_be_stored).groupBy("automaton_id").agg(F.count("*").alias("n_gaps"))
+    completed = as_documents(automata, tables.edge_table(automata).unionByName(added))
+    run_together(
+        spark,
+        partial(store_documents, completed, folder),
+        partial(store_table, gaps, folder, "incomplete"),
+        partial(store_table, unreadable.select("file_name", "content"), folder, "quarantine"),
+    )
+    return missing

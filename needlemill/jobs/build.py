@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needlemill.automata.writing import document_files
-from needlemill.dictionary.export import STATE_RECORD_SCHEMA, state_records, whole_automata
-from needlemill.dictionary.store import load_dictionary, save_dictionary
+from needlemill.automata.writing import store_documents
+from needlemill.dictionary.export import STATE_RECORD_SCHEMA, list_documents, state_records
+from needlemill.dictionary.store import index_dictionary, load_dictionary, save_dictionary
 from needlemill.dictionary.tables import as_sole_list, build_dictionary
 from needlemill.operators.patterns import (
-    MULTI_PATTERN,
-    SINGLE_PATTERN,
     active_entries,
     check_options,
     describe_lists,
@@ -17,7 +15,6 @@ from needlemill.operators.patterns import (
 )
 from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.storage import checkpointed
-from needlemill.sinks.files import store_files
 from needlemill.sinks.formats import read_as, write_as
 from needlemill.sinks.tables import store_table
 from needlemill.sources.folders import file_id
@@ -26,11 +23,10 @@ from needlemill.sources.text_files import OK, load_text_folder
 
 BUILT = "built"
 
-# A JSON document is one value in one task; larger automata are saved as tables or state records.
-MOST_DOCUMENT_TRANSITIONS = 2_000_000
 
-
-def build_from_lists(sets: DataFrame, patterns: DataFrame, folder: str) -> DataFrame:
+def build_from_lists(
+    sets: DataFrame, patterns: DataFrame, folder: str, per_list: bool = True
+) -> DataFrame:
     """Validate pattern lists, build each with its options and save the dictionary in a folder.
 
     Lists that fail go to ``<folder>/rejected`` with their reason. A rerun replaces all tables.
@@ -38,6 +34,7 @@ def build_from_lists(sets: DataFrame, patterns: DataFrame, folder: str) -> DataF
     Args:
         sets: ``(set_id, algorithm, alphabet, precompute)``.
         patterns: ``(set_id, pattern_id, pattern)``.
+        per_list: which kind of search to prepare and save with the tables.
 
     Returns:
         One row per list with its ``status``, ``warned``, and the sizes of its saved tables.
@@ -47,6 +44,7 @@ def build_from_lists(sets: DataFrame, patterns: DataFrame, folder: str) -> DataF
     entries = active_entries(used_entries(lists, patterns))
     options = lists.select("set_id", "alphabet", "precompute")
     save_dictionary(build_dictionary(entries, options), folder)
+    index_dictionary(sets.sparkSession, folder, per_list)
     sizes = load_dictionary(sets.sparkSession, folder).sizes(
         n_patterns="patterns", n_symbols="alphabet", n_states="states", n_transitions="transitions"
     )
@@ -58,6 +56,7 @@ def build_compact(patterns: DataFrame, folder: str) -> None:
     """Save all usable patterns as one list, with failure links instead of a completed table."""
     entries = active_entries(as_sole_list(patterns))
     save_dictionary(build_dictionary(entries, precompute=False), folder)
+    index_dictionary(patterns.sparkSession, folder)
 
 
 def load_pattern_folder(
@@ -85,6 +84,7 @@ def build_from_folder(
     """
     patterns, files = load_pattern_folder(spark, pattern_folder, folder, expected)
     save_dictionary(build_dictionary(patterns.withColumn("active", F.lit(True))), folder)
+    index_dictionary(spark, folder, per_list=True)
     sizes = load_dictionary(spark, folder).sizes(
         n_patterns="patterns", n_states="states", n_transitions="transitions", n_outputs="outputs"
     )
@@ -94,26 +94,13 @@ def build_from_folder(
 def build_documents(sets: DataFrame, patterns: DataFrame, folder: str) -> DataFrame:
     """Like :func:`build_from_lists`, but save ``<set_id>.json`` files in ``<folder>/automata``.
 
-    A list that could need more than ``MOST_DOCUMENT_TRANSITIONS`` is rejected as too_large.
-
     Returns:
         One row per list with its ``status`` and the number of entries it ignores, ``n_ignored``.
     """
-    is_single, precompute = F.col("is_single"), F.coalesce("precompute", F.lit(True))
-    n_chars = F.when(is_single, F.length("first_pattern")).otherwise(F.col("n_chars"))
-    n_transitions = n_chars * F.when(precompute, F.length("allowed")).otherwise(1)
-    too_large = F.when(n_transitions > MOST_DOCUMENT_TRANSITIONS, "too_large")
-    lists = review_lists(sets, patterns).withColumn("problem", F.coalesce("problem", too_large))
+    lists = review_lists(sets, patterns)
     _write_rejected(lists, folder)
-
-    options = lists.select(
-        "set_id",
-        F.when(is_single, SINGLE_PATTERN).otherwise(MULTI_PATTERN).alias("algorithm"),
-        "alphabet",
-        precompute.alias("precompute"),
-    )
-    automata = whole_automata(used_entries(lists, patterns), options)
-    store_files(document_files(automata), folder, "automata")
+    options = lists.select("set_id", "is_single", "alphabet", "precompute").fillna(True)
+    store_documents(list_documents(used_entries(lists, patterns), options), folder)
     return lists.select(
         "set_id",
         F.coalesce("problem", F.lit(BUILT)).alias("status"),

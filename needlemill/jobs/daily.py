@@ -1,7 +1,6 @@
 """Search a corpus by day of arrival, so that a stopped run can be resumed."""
 
 from datetime import date
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,8 @@ from pyspark.sql import functions as F
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.storage import checkpointed
 from needlemill.sinks.keyed_table import KeyedTable
-from needlemill.sinks.tables import no_rows, read_stored
-from needlemill.sinks.versions import new_version
+from needlemill.sinks.tables import no_rows
+from needlemill.sinks.versions import current_versions, new_version
 
 
 class DailySearch:
@@ -54,12 +53,13 @@ class DailySearch:
 
     def matches(self) -> DataFrame:
         """Return the matches of the finished days."""
-        schema = "doc_id bigint, position int, pattern string, day date"
-        steps = (
-            read_stored(self._spark, self._folder, f"matches/{step}", schema)
-            for step in range(self.finished.next_number())
-        )
-        return reduce(DataFrame.union, steps, no_rows(self._spark, schema))
+        schema, n_steps = "doc_id bigint, position int, pattern string", self.finished.next_number()
+        versions = current_versions(self._spark, f"{self._folder}/matches")
+        if not (paths := [path for step, path in versions.items() if step < n_steps]):
+            return no_rows(self._spark, f"{schema}, day date")
+        day = F.regexp_extract("_metadata.file_path", r"day=([^/]+)/[^/]+\z", 1).cast("date")
+        stored = self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return stored.withColumn("day", day)
 
     def summary(self) -> DataFrame:
         """Return ``(day, n_texts, n_texts_matched, n_matches, position_sum)`` per finished day."""

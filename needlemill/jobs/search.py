@@ -6,8 +6,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needlemill.dictionary.store import load_dictionary, save_dictionary
+from needlemill.dictionary.store import (
+    index_dictionary,
+    load_dictionary,
+    load_search,
+    save_dictionary,
+)
 from needlemill.dictionary.tables import build_dictionary
+from needlemill.functions.strings import match_end
 from needlemill.operators.alphabets import with_first_violation
 from needlemill.operators.patterns import (
     MULTI_PATTERN,
@@ -16,14 +22,18 @@ from needlemill.operators.patterns import (
     check_algorithm,
     warn_of_ignored_patterns,
 )
-from needlemill.operators.search import find_matches
+from needlemill.operators.pieces import find_in_pieces
+from needlemill.operators.positions import number_matches
+from needlemill.operators.search import PatternSearch, find_matches
 from needlemill.plans.concurrency import run_together
+from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.partitioning import spread
 from needlemill.plans.storage import checkpointed
 from needlemill.sinks.files import store_files
 from needlemill.sinks.formats import check_formats, read_as, write_as
 from needlemill.sinks.reports import REPORT_FORMATS, report_files, report_name
 from needlemill.sinks.tables import store_table
+from needlemill.sources.large_files import read_file_pieces
 from needlemill.sources.literals import check_literals
 from needlemill.sources.sequences import sequence_records
 from needlemill.sources.text_files import decodable, ingest_text_folder
@@ -56,8 +66,8 @@ def search_folder(
 ) -> str:
     """Search every file below a folder and write one report per file to ``<folder>/reports``.
 
-    A report is named after its file, plus ``.txt`` or ``.csv``. Files that are not UTF-8 go to
-    ``<folder>/quarantine``. Returns the path of the reports.
+    A report is named after its file; see :mod:`needlemill.sinks.reports`. Files that are not UTF-8
+    go to ``<folder>/quarantine``. Returns the path of the reports.
     """
     check_formats([output_format], REPORT_FORMATS)
     if not isinstance(patterns, DataFrame):
@@ -101,8 +111,8 @@ def search_strictly(
     is_clean = F.col("bad_symbol").isNull()
     violations = checked.where(~is_clean).select("doc_id", "bad_position", "bad_symbol", "text")
     refused = store_table(violations, folder, "quarantine")
-    found = find_matches(texts.select("doc_id", "text"), patterns)
-    matches = store_table(found.join(refused, "doc_id", "left_anti"), folder, "matches")
+    found = find_matches(checked.where(is_clean).select("doc_id", "text"), patterns)
+    matches = store_table(found, folder, "matches")
     positions = F.sort_array(F.collect_list("position")).alias("positions")
     return (
         texts.select("doc_id")
@@ -127,6 +137,7 @@ def search_and_save(texts: DataFrame, patterns: DataFrame, folder: str) -> DataF
     def save() -> None:
         dictionary = build_dictionary(active_entries(patterns), precompute=False)
         save_dictionary(dictionary, f"{folder}/dictionary")
+        index_dictionary(texts.sparkSession, f"{folder}/dictionary", per_list=True)
 
     def search() -> DataFrame:
         return store_table(find_matches(texts, patterns, by="set_id"), folder, "matches")
@@ -138,10 +149,70 @@ def search_saved(
     texts: DataFrame, dictionary_folder: str, folder: str, per_list: bool = False
 ) -> DataFrame:
     """Search with a saved dictionary; write ``<folder>/matches`` and return it."""
-    search = load_dictionary(texts.sparkSession, dictionary_folder).search(per_list)
+    search = load_search(texts.sparkSession, dictionary_folder, per_list)
     return store_table(search.matches(texts), folder, "matches")
 
 
+def search_saved_strictly(texts: DataFrame, dictionary_folder: str, folder: str) -> DataFrame:
+    """Search each ``(doc_id, set_id, text)`` with its saved list, if it keeps to that alphabet.
+
+    The other texts go to ``<folder>/quarantine`` with their ``status``, no_dictionary or refused.
+    Only the matches of searched texts reach ``<folder>/matches``.
+
+    Returns:
+        ``(doc_id, status, bad_position, matches)``, with the matches in report order.
+    """
+    spark = texts.sparkSession
+    lists = load_dictionary(spark, dictionary_folder).lists.select("set_id", "alphabet")
+    checked = with_first_violation(spread(texts).join(hinted_by_size(lists), "set_id", "left"))
+    reason = F.when(F.col("alphabet").isNull(), "no_dictionary").when(
+        F.col("bad_symbol").isNotNull(), "refused"
+    )
+    checked, is_clean = checked.withColumn("status", reason).drop("alphabet"), F.isnull("status")
+    clean = checked.where(is_clean).select("doc_id", "set_id", "text")
+    set_aside, found = run_together(
+        spark,
+        partial(store_table, checked.where(~is_clean), folder, "quarantine"),
+        partial(search_saved, clean, dictionary_folder, folder, per_list=True),
+    )
+    match = F.struct(match_end().alias("end"), F.struct("position", "pattern").alias("match"))
+    listed = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(match)).alias("ordered"))
+    return (
+        texts.select("doc_id")
+        .join(set_aside, "doc_id", "left")
+        .join(listed, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.coalesce("status", F.lit("searched")).alias("status"),
+            "bad_position",
+            F.when(is_clean, F.coalesce("ordered.match", F.array())).alias("matches"),
+        )
+    )
+
+
+def search_large_file(
+    patterns: DataFrame, path: str, folder: str, output_format: str = "text"
+) -> DataFrame:
+    """Search one UTF-8 file of any size, which all tasks read by byte ranges.
+
+    Writes ``<folder>/matches`` and the report ``<folder>/reports``.
+
+    Returns:
+        ``(position, pattern, match_no)``, numbered in report order.
+
+    Raises:
+        ValueError: if the file is not strict UTF-8; nothing is written then.
+    """
+    check_formats([output_format], REPORT_FORMATS)
+    spark = patterns.sparkSession
+    name = report_name(F.lit("report"), F.lit(output_format)).alias("report")
+    pieces = read_file_pieces(spark, path).select(name, "seq", "text")
+    found = find_in_pieces(pieces, "report", PatternSearch(patterns))
+    matches = store_table(found.select("report", "position", "pattern"), folder, "matches")
+    store_files(report_files(spark.range(1).select(name), matches), folder, "reports")
+    return number_matches(matches, ["report"]).drop("report")
+
+
 def export_matches(
     texts: DataFrame, patterns: DataFrame, formats: Sequence[str], folder: str
 ) -> DataFrame:

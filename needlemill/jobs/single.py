@@ -10,13 +10,8 @@ from needlemill.automata.graphs import spelled_patterns
 from needlemill.automata.tables import pattern_table
 from needlemill.dictionary.store import load_dictionary
 from needlemill.dictionary.tables import SOLE_LIST, as_sole_list
-from needlemill.jobs.build import (
-    BUILT,
-    build_documents,
-    build_from_lists,
-    review_lists,
-    used_entries,
-)
+from needlemill.functions.strings import distinct_symbols
+from needlemill.jobs.build import build_documents, build_from_lists, review_lists, used_entries
 from needlemill.operators.alphabets import with_first_violation
 from needlemill.operators.patterns import MULTI_PATTERN, check_algorithm
 from needlemill.operators.pieces import find_in_segments, join_pieces
@@ -34,7 +29,6 @@ PROBLEMS = {
     "no_patterns": "At least one pattern is needed",
     "empty_pattern": "Patterns must not be empty",
     "foreign_symbol": "The patterns use symbols outside the alphabet",
-    "too_large": "The automaton is too large for one JSON document; save it as tables",
 }
 
 
@@ -47,12 +41,14 @@ class PatternList:
         algorithm: 'kmp' uses only the first entry.
         alphabet: the symbols that patterns and texts may hold; by default, any.
         precompute: whether a saved automaton gets a completed transition table.
+        search: the entries' search, if it was prepared earlier.
     """
 
     entries: DataFrame
     algorithm: str = MULTI_PATTERN
     alphabet: str | None = None
     precompute: bool = True
+    search: PatternSearch | None = None
 
     def save(self, folder: str, as_json: bool = False) -> str:
         """Save the list as dictionary tables or as one JSON file; return the path to load.
@@ -61,12 +57,10 @@ class PatternList:
             ValueError: if the list is not valid; an earlier dictionary is then left alone.
         """
         self._checked()
-        build = build_documents if as_json else build_from_lists
-        status = build(self._options(), as_sole_list(self.entries), folder).select("status").first()
-        if status[0] != BUILT:
-            raise ValueError(PROBLEMS[status[0]])
         if not as_json:
+            build_from_lists(self._options(), as_sole_list(self.entries), folder, per_list=False)
             return folder
+        build_documents(self._options(), as_sole_list(self.entries), folder)
         documents = current_version(self.entries.sparkSession, f"{folder}/automata")
         return f"{documents}/{SOLE_LIST}.json"
 
@@ -84,7 +78,7 @@ class PatternList:
         """
         check_formats([output_format], REPORT_FORMATS)
         checked = self._checked()
-        search = PatternSearch(used_entries(checked, as_sole_list(self.entries)))
+        search = self.search or PatternSearch(used_entries(checked, as_sole_list(self.entries)))
         name = report_name(F.lit("report"), F.lit(output_format)).alias("report")
         segments = join_pieces(pieces.select(name, "seq", "text"), "report", search.overlap)
         if strict or self.alphabet:
@@ -147,6 +141,27 @@ def load_entries(
     return saved.select(F.xxhash64("pattern").alias("pattern_id"), "pattern")
 
 
+def saved_alphabet(
+    entries: DataFrame, *, dictionary: str | None, automaton_file: str | None, strict: bool
+) -> str | None:
+    """The alphabet that was saved with some entries, if texts have to keep to it.
+
+    They have to if it was given explicitly, and with ``strict`` in any case. A JSON automaton does
+    not say where its alphabet came from, so one with more symbols than its patterns is explicit.
+    """
+    spark, letters = entries.sparkSession, F.array_join(F.collect_set("symbol"), "")
+    if dictionary is not None:
+        saved = load_dictionary(spark, dictionary)
+        alphabet = saved.alphabet.agg(letters).first()[0]
+        is_explicit = saved.lists.where(~F.col("is_explicit")).isEmpty()
+    else:
+        listed = read_automaton_folder(spark, automaton_file).select(F.explode("alphabet"))
+        used = entries.select(F.explode(distinct_symbols(F.col("pattern"))))
+        alphabet, needed = (rows.toDF("symbol").agg(letters).first()[0] for rows in (listed, used))
+        is_explicit = set(alphabet) > set(needed)
+    return alphabet if strict or is_explicit else None
+
+
 def _require_alphabet(segments: DataFrame, alphabet: str) -> None:
     checked = with_first_violation(segments.withColumn("alphabet", F.lit(alphabet)))
     violations = checked.where(F.col("bad_symbol").isNotNull())

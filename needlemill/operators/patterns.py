@@ -81,13 +81,12 @@ def used_symbols(rows: DataFrame, key: str, column: str) -> DataFrame:
 def describe_lists(patterns: DataFrame, key: str) -> DataFrame:
     """Sum up each list of ``(key, pattern_id, pattern)`` in one row, for :func:`check_options`.
 
-    The columns are ``n_entries``, ``n_chars``, ``first_id``, ``first_pattern``, ``has_empty`` and
-    the list's :func:`used_symbols`.
+    The columns are ``n_entries``, ``first_id``, ``first_pattern``, ``has_empty`` and the list's
+    :func:`used_symbols`.
     """
     pattern = F.col("pattern")
     entries = patterns.groupBy(key).agg(
         F.count("*").alias("n_entries"),
-        F.sum(F.length(pattern)).alias("n_chars"),
         F.min("pattern_id").alias("first_id"),
         F.min_by(pattern, "pattern_id").alias("first_pattern"),
         F.bool_or(~is_filled(pattern)).alias("has_empty"),

@@ -37,10 +37,9 @@ def hinted_by_size(table: DataFrame) -> DataFrame:
 def shuffled(table: DataFrame) -> DataFrame:
     """Hint a sort-merge join in which adaptive execution splits the partitions of hot keys.
 
-    By default it does not do so when a grouping by the same key follows, which is when a hot key
-    hurts most. There is no hint for that, so the session's setting is switched on.
+    Where a grouping by the same key follows, it does so only in a session that was set up by
+    :mod:`needlemill.session`.
     """
-    table.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", True)
     return table.hint("merge")
 
 

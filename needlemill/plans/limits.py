@@ -1,4 +1,4 @@
-"""The size bounds that decide how work is divided. None of them changes a result."""
+"""The size bounds that decide how work is divided. None of them changes a row of a result."""
 
 from dataclasses import dataclass, fields
 

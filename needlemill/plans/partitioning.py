@@ -8,7 +8,6 @@ from needlemill.plans.storage import checkpointed
 
 TINY_INPUT_BYTES = 96 * 1024
 FULL_TASK_BYTES = 32 * 1024 * 1024
-FILES_PER_TASK = 1_024
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -23,16 +22,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
-def pack_files(files: DataFrame) -> DataFrame:
-    """Let a task read up to ``FILES_PER_TASK`` small files; Spark would stop at 32."""
-    n_tasks = max(
-        files.sparkSession.sparkContext.defaultParallelism,
-        _largest_source_bytes(files) // FULL_TASK_BYTES,
-        len(files._jdf.inputFiles()) // FILES_PER_TASK,
-    )
-    return files.coalesce(n_tasks)
-
-
 def bucket_of(value: Column, width: int) -> Column:
     """Number the range of ``width`` whole numbers that holds a value; exact for all 64 bits.
 

@@ -62,6 +62,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """List the paths below a folder that match a glob pattern."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, location = _resolve(spark, f"{literal}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,7 +7,13 @@ from needlemill.automata import graphs, tables
 from needlemill.automata.calls import answer_lookups
 from needlemill.automata.parsing import parse_automata
 from needlemill.automata.replay import replay_texts
-from needlemill.jobs.automata import add_transitions, save_edited_automata, update_marks
+from needlemill.jobs.automata import (
+    add_transitions,
+    save_edited_automata,
+    search_marked_words,
+    update_marks,
+)
+from needlemill.plans.joins import lookup_table
 from needlemill.plans.storage import checkpointed, work_folder
 from needlemill.queries.inputs import saved_automata
 from needlemill.sources.automaton_files import read_automaton_folder
@@ -53,6 +59,19 @@ def rewrite_edited_automata(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.summary_table(read_automaton_folder(spark, path))
 
 
+def search_with_edited_automata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the automata with their marks changed; search each request for what they now accept."""
+    calls = read_table(spark, data_dir, "automaton_calls").where(F.col("op").isin("mark", "unmark"))
+    saved, folder = saved_automata(spark, data_dir), work_folder(spark, "marked-automata")
+    path = save_edited_automata(calls, saved, folder, respell_all=True)
+    matches = search_marked_words(read_table(spark, data_dir, "search_requests"), path, folder)
+    earlier = lookup_table(tables.accepting_table(saved))
+    was_accepting = F.isnotnull("accepting").alias("was_accepting")
+    return matches.join(earlier, ["automaton_id", "state"], "left").select(
+        "request_id", "position", "pattern", "state", was_accepting
+    )
+
+
 def scan_with_saved_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's text run through its automaton as stored: where it accepts or gets stuck."""
     requests = read_table(spark, data_dir, "search_requests", "request_id", "automaton_id", "text")

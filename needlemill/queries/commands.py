@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.jobs import search
-from needlemill.jobs.build import build_compact
+from needlemill.jobs.build import build_compact, build_from_lists
 from needlemill.jobs.daily import DailySearch
 from needlemill.jobs.refresh import FileMatches, ListMatches, PatternRegistry
 from needlemill.operators.patterns import SINGLE_PATTERN, active_entries, apply_edits
 from needlemill.plans.storage import work_folder
 from needlemill.queries import inputs
+from needlemill.queries.inputs import FEED_BATCHES
 from needlemill.request_jobs.literal import answer_literal_requests
 from needlemill.request_jobs.options import check_requests
 from needlemill.request_jobs.queue import run_requests
@@ -20,7 +21,6 @@ from needlemill.sources.text_files import decode_files
 REPEAT_PROBES = ("CAGCAG", "TATATA")
 DNA_ALPHABET = "ACGT"
 EXPORT_FORMATS = ("csv", "json", "parquet")
-FEED_BATCHES = 3
 DAYS_PER_STEP = 7
 
 
@@ -68,6 +68,15 @@ def search_compact_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_saved(inputs.texts(spark, data_dir), f"{folder}/dictionary", folder)
 
 
+def search_with_built_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every list once; then search each text with what was saved, within that alphabet."""
+    folder = work_folder(spark, "built-search")
+    sets, patterns = (read_table(spark, data_dir, name) for name in ("pattern_sets", "patterns"))
+    build_from_lists(sets, patterns, f"{folder}/dictionary")
+    texts = inputs.texts(spark, data_dir, "set_id")
+    return search.search_saved_strictly(texts, f"{folder}/dictionary", folder)
+
+
 def export_matches_in_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the standing list's matches in three formats; sum each copy up as it reads back."""
     motifs = read_table(spark, data_dir, "motifs")

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from needlemill.automata.writing import read_documents
 from needlemill.dictionary import links
 from needlemill.dictionary.states import breadth_first_edges, children, trie_states
-from needlemill.dictionary.store import extend_dictionary, save_dictionary
-from needlemill.dictionary.tables import build_dictionary, list_alphabets
+from needlemill.dictionary.store import extend_dictionary, load_dictionary, save_dictionary
+from needlemill.dictionary.tables import build_dictionary, changed_states, list_alphabets
 from needlemill.jobs import build
 from needlemill.operators import alphabets
 from needlemill.operators.patterns import (
@@ -19,7 +20,7 @@ from needlemill.plans.joins import hinted_by_size, lookup_table
 from needlemill.plans.storage import work_folder
 from needlemill.queries import inputs
 from needlemill.sinks.versions import current_version
-from needlemill.sources.automaton_files import read_automaton_folder
+from needlemill.sources.feeds import in_batches
 from needlemill.sources.tables import read_table
 
 
@@ -101,9 +102,32 @@ def build_single_pattern_automata(spark: SparkSession, data_dir: str) -> DataFra
     singles = sets.where(F.col("algorithm") == SINGLE_PATTERN)
     folder = work_folder(spark, "single-pattern-automata")
     outcomes = build.build_documents(singles, patterns, folder)
-    saved = read_automaton_folder(spark, current_version(spark, f"{folder}/automata"))
-    return saved.join(outcomes, F.col("automaton_id") == F.col("set_id")).select(
-        "set_id", F.get("listed_patterns", 0).alias("pattern"), "n_ignored", "fail_functions"
+    saved = read_documents(spark, current_version(spark, f"{folder}/automata"))
+    links = F.sort_array(F.collect_list(F.struct("state", "fail_state")))["fail_state"]
+    fail_functions = links.cast("array<int>").alias("fail_functions")
+    return (
+        saved["pattern"]
+        .join(saved["links"].groupBy("automaton_id").agg(fail_functions), "automaton_id")
+        .join(outcomes, F.col("automaton_id") == F.col("set_id"))
+        .select("set_id", "pattern", "n_ignored", "fail_functions")
+    )
+
+
+def build_multi_pattern_automata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each other list as one JSON automaton, and read every state's label and edges back."""
+    sets, patterns = _lists(spark, data_dir)
+    folder = work_folder(spark, "multi-pattern-automata")
+    is_single = F.col("algorithm").eqNullSafe(SINGLE_PATTERN)
+    build.build_documents(sets.where(~is_single), patterns, folder)
+    saved = read_documents(spark, current_version(spark, f"{folder}/automata"))
+    key = ["automaton_id", "state"]
+    states = saved["rows"].join(saved["links"], key, "full").join(saved["labels"], key, "left")
+    return states.select(
+        F.col("automaton_id").alias("set_id"),
+        "state",
+        F.col("label").alias("pattern"),
+        "fail_state",
+        F.coalesce("edges", F.array()).alias("transitions"),
     )
 
 
@@ -114,11 +138,14 @@ def export_automata_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_saved_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save all lists, apply the edit feed to the saved dictionary and list the changed states."""
+    """Save all lists, apply the edit feed to them batch by batch, and list the changed states."""
     folder = work_folder(spark, "extended-dictionaries")
     entries = active_entries(read_table(spark, data_dir, "patterns"))
     save_dictionary(build_dictionary(entries, precompute=False), folder)
-    return extend_dictionary(folder, read_table(spark, data_dir, "pattern_edits"))
+    before, feed = load_dictionary(spark, folder), read_table(spark, data_dir, "pattern_edits")
+    for edits in in_batches(feed, "edit_id", inputs.FEED_BATCHES):
+        extend_dictionary(folder, edits)
+    return changed_states(before, load_dictionary(spark, folder))
 
 
 def _lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -9,6 +9,7 @@ from needlemill.operators.search import PatternSearch
 from needlemill.sources.tables import read_table
 
 PROBE_LIST_NAME = "panel"
+FEED_BATCHES = 3
 
 
 def texts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

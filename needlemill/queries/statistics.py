@@ -7,6 +7,7 @@ from needlemill.analytics import approximate, association, summaries
 from needlemill.analytics.classifier import MatchClassifier
 from needlemill.analytics.clustering import cluster_profiles
 from needlemill.analytics.enrichment import enrichment
+from needlemill.analytics.usage import taken_transitions
 from needlemill.operators.patterns import distinct_patterns
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.storage import checkpointed, work_folder
@@ -96,6 +97,12 @@ def pattern_set_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def transition_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the texts take each transition of their own list's automaton."""
+    patterns = read_table(spark, data_dir, "patterns")
+    return taken_transitions(inputs.texts(spark, data_dir, "set_id"), patterns)
+
+
 def markup_counts_in_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and first position of six literal markup fragments in each raw web page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", F.col("html").alias("text"))

@@ -17,7 +17,7 @@ from needlemill.operators.patterns import (
 from needlemill.operators.pieces import join_pieces
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.concurrency import run_together
-from needlemill.plans.joins import lookup_table
+from needlemill.plans.joins import hinted_by_size, lookup_table
 from needlemill.plans.limits import limits_of
 from needlemill.plans.storage import checkpointed
 from needlemill.request_jobs.matching import (
@@ -81,7 +81,7 @@ def run_requests(
     accepted = judged.where(is_ok).drop("status")
     matches = store_table(match_requests(accepted, search, segments), folder, "matches")
     failures = judged.where(~is_ok).withColumnRenamed("status", "reason")
-    files = report_files(accepted, matches).drop("first_no").unionByName(error_files(failures))
+    files = report_files(accepted, matches).unionByName(error_files(failures))
     n_matches = F.when(is_ok, F.coalesce("count", F.lit(0)))
     outcomes = judged.join(matches.groupBy("request_id").count(), "request_id", "left").select(
         "request_id", "status", "report", n_matches.alias("n_matches")
@@ -192,12 +192,14 @@ def _wanted_segments(
 def _check_texts(
     commands: DataFrame, segments: DataFrame, text_files: DataFrame, pieces: DataFrame
 ) -> DataFrame:
-    """Settle every ``status``. A text's symbols are gathered once, however often it is named."""
+    """Settle every ``status``. A text's symbols are gathered once, and only for an alphabet."""
     files = text_files.select(
         source_key("file", "file_id").alias("text_key"), F.col("status").alias("text_status")
     )
     pipes = pieces.select("stream_id").distinct().select(source_key("pipe", "stream_id"), F.lit(OK))
-    blocks = split_blocks(segments, limits_of(segments.sparkSession).short_block_chars).rows
+    strict = commands.where(F.col("status").isNull() & F.col("allowed").isNotNull())
+    checked = segments.join(hinted_by_size(strict.select("text_key")), "text_key", "left_semi")
+    blocks = split_blocks(checked, limits_of(segments.sparkSession).short_block_chars).rows
     texts = files.union(pipes).join(used_symbols(blocks, "text_key", "text"), "text_key", "full")
     is_there = (F.col("text_source") == "literal") | F.col("text_status").eqNullSafe(OK)
     status = (

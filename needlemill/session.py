@@ -1,17 +1,33 @@
-"""A Spark session with settings that suit this library."""
+"""Session settings that suit this library. No operator changes a setting by itself."""
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
+# Without the second, a hot join key is not split when a grouping by the same key follows.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+SETTINGS = SKEW_SETTINGS | {
+    "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def session_builder(app_name: str = "needlemill") -> SparkSession.Builder:
     """Return a builder; the master, memory and ``spark.checkpoint.dir`` are left to the cluster."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Set up a running session, and return it. The settings change no result.
+
+    Hot join keys are always split, and a stream looks a batch's files up with one task per core
+    instead of one per file.
+    """
+    for name, value in SKEW_SETTINGS.items():
+        spark.conf.set(name, value)
+    spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark

@@ -1,55 +1,145 @@
-"""Write one named file per row, straight from the executors.
+"""Write named files straight from the executors, from one row each or from many.
 
 Spark's writers choose their own file names, and ``partitionBy`` would make a folder per file and
 rename them one by one when the job commits.
+
+A file appears under its name only when it is complete, and a retried task writes the same bytes
+again, so neither a lost executor nor a watching stream ever meets half a file.
 """
 
 import posixpath
+import shutil
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.plans.storage import arrow_uri
-from needlemill.sinks.versions import MARKER, new_version
+from needlemill.plans.storage import arrow_uri, checkpointed
+from needlemill.sinks.versions import MARKER, UNFINISHED, new_version
+
+COPY_BYTES = 8 * 1024 * 1024
 
 
-def store_files(files: DataFrame, folder: str, name: str) -> str:
-    """Replace the output ``<folder>/<name>`` by these files, and return its new version's path."""
+def store_files(files: DataFrame, folder: str, name: str, order: list[str] | None = None) -> str:
+    """Replace the output ``<folder>/<name>`` by these files, and return its new version's path.
+
+    With an ``order``, the rows are fragments of files; see :func:`write_fragments`.
+    """
     spark = files.sparkSession
     path = new_version(spark, f"{folder}/{name}")
-    write_files(files, path)
+    if order:
+        write_fragments(files, order, path)
+    else:
+        write_files(files, path)
     file_system, root = FileSystem.from_uri(arrow_uri(spark, path))
     file_system.open_output_stream(f"{root}/{MARKER}").close()
     return path
 
 
 def write_files(files: DataFrame, folder: str) -> None:
-    """Write each ``(file_name, content)`` row below a folder; text is written as UTF-8.
-
-    A file appears under its name only when it is complete, and a retried task writes the same
-    bytes again, so neither a lost executor nor a watching stream ever meets half a file.
-    """
+    """Write each ``(file_name, content)`` row below a folder; text is written as UTF-8."""
     uri = arrow_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
+        target = _Folder(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                if {"", ".", ".."} & set(name.split("/")):
-                    raise ValueError(f"{name!r} does not name a file inside the output folder")
-                if "/" in name:
-                    file_system.create_dir(f"{root}/{posixpath.dirname(name)}")
-                unfinished = f"{root}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(unfinished) as stream:
+                with target.writing(name) as stream:
                     stream.write(content.as_buffer())
-                file_system.move(unfinished, f"{root}/{name}")
             yield batch.select(["file_name"])
 
-    file_system, root = FileSystem.from_uri(uri)
-    file_system.create_dir(root)
+    _Folder(uri).create()
     encoded = files.select("file_name", F.col("content").cast("binary"))
     encoded.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+
+
+def write_fragments(fragments: DataFrame, order: list[str], folder: str) -> None:
+    """Write each file as the ``content`` of its rows, in an ``order`` without ties.
+
+    The rows are sorted across the cluster, and each task streams its range of them. Its first and
+    last file may go on in other tasks, so these become parts. All that is left for a single task is
+    to copy the bytes of one file's parts together.
+    """
+    uri = arrow_uri(fragments.sparkSession, folder)
+    parts_uri = f"{uri}/{UNFINISHED}{uuid.uuid4().hex}"
+
+    def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _write_range(batches, _Folder(uri), _Folder(parts_uri))
+
+    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        target = _Folder(uri)
+        for batch in batches:
+            for name, paths in zip(*batch.to_pydict().values()):
+                with target.writing(name) as stream:
+                    for path in paths:
+                        with target.file_system.open_input_stream(path) as part:
+                            shutil.copyfileobj(part, stream, COPY_BYTES)
+            yield batch.select(["file_name"])
+
+    parts = _Folder(parts_uri)
+    parts.create()
+    keys = ["file_name", *order]
+    ordered = fragments.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    encoded = ordered.select("file_name", F.col("content").cast("binary"))
+    ends = checkpointed(encoded.mapInArrow(write_range, "file_name string, path string"))
+    listed = ends.groupBy("file_name").agg(F.sort_array(F.collect_list("path")))
+    listed.mapInArrow(join_parts, "file_name string").write.format("noop").mode("append").save()
+    parts.file_system.delete_dir(parts.root)
+
+
+class _Folder:
+    def __init__(self, uri: str):
+        self.file_system, self.root = FileSystem.from_uri(uri)
+
+    def create(self) -> None:
+        self.file_system.create_dir(self.root)
+
+    def unfinished_path(self) -> str:
+        return f"{self.root}/{UNFINISHED}{uuid.uuid4().hex}"
+
+    def publish(self, unfinished: str, name: str) -> str:
+        """Give a complete file its name, and return its path."""
+        if {"", ".", ".."} & set(name.split("/")):
+            raise ValueError(f"{name!r} does not name a file inside the output folder")
+        if "/" in name:
+            self.file_system.create_dir(f"{self.root}/{posixpath.dirname(name)}")
+        self.file_system.move(unfinished, f"{self.root}/{name}")
+        return f"{self.root}/{name}"
+
+    @contextmanager
+    def writing(self, name: str) -> Iterator[pa.NativeFile]:
+        unfinished = self.unfinished_path()
+        with self.file_system.open_output_stream(unfinished) as stream:
+            yield stream
+        self.publish(unfinished, name)
+
+
+def _write_range(
+    batches: Iterator[pa.RecordBatch], target: _Folder, parts: _Folder
+) -> Iterator[pa.RecordBatch]:
+    """Publish a sorted range's inner files, and list the parts that its first and last make."""
+    ends = []
+    for name, runs in groupby(_joined_runs(batches), itemgetter(0)):
+        if len(ends) == 2:
+            target.publish(*ends.pop())
+        ends.append((parts.unfinished_path(), name))
+        with parts.file_system.open_output_stream(ends[-1][0]) as stream:
+            stream.writelines(content.as_buffer() for _, content in runs)
+    for number, (unfinished, name) in enumerate(ends):
+        path = parts.publish(unfinished, f"{TaskContext.get().partitionId():010}-{number}")
+        yield pa.record_batch({"file_name": [name], "path": [path]})
+
+
+def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.BinaryScalar]]:
+    for batch in filter(len, batches):
+        runs = pc.run_end_encode(batch["file_name"])
+        lists = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["content"])
+        yield from zip(runs.values.to_pylist(), pc.binary_join(lists, b""))

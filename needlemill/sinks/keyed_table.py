@@ -8,7 +8,7 @@ back they look.
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,8 @@ from needlemill.plans.joins import hinted_by_size
 from needlemill.sinks.tables import no_rows, read_stored, store_table
 from needlemill.sinks.versions import numbered_outputs
 
+N_BUCKETS = 1_024
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -43,27 +45,31 @@ class KeyedTable:
         Args:
             among: values of some of the key columns; other rows are dropped ahead of the shuffle.
         """
-        snapshots = [n for n in self._numbers("snapshots") if before is None or n <= before][-1:]
-        merges = [n for n in self._numbers("changes", before) if n >= max(snapshots, default=0)]
-        parts = [self._part("snapshots", n) for n in snapshots] + [self.changes(n) for n in merges]
+        rows = self.versions(before, among)
+        if sum(map(len, self._layers(before))) > 1:
+            values = (name for name in rows.columns if name not in self.keys)
+            newest = (F.max_by(name, "_rank").alias(name) for name in values)
+            rows = rows.groupBy(*self.keys).agg(*newest).select(*rows.columns)
+        return rows.where(~F.col("is_deleted")).drop("is_deleted", "_rank")
+
+    def versions(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows that :meth:`read` chooses from, with ``is_deleted`` and a rising ``_rank``."""
+        snapshots, merges = self._layers(before)
+        parts = [self._snapshot(n, among) for n in snapshots] + [self.changes(n) for n in merges]
         if not parts:
-            return no_rows(self.spark, self.schema)
+            return no_rows(self.spark, f"{self._stored_schema}, _rank int")
 
         # Within one merge, a written row outranks the deletion of its key.
         is_written = (~F.col("is_deleted")).cast("int")
         ranked = (part.withColumn("_rank", 2 * n + is_written) for n, part in enumerate(parts))
-        rows, columns = reduce(DataFrame.union, ranked), parts[0].columns
-        if among is not None:
-            rows = rows.join(hinted_by_size(among), among.columns, "left_semi")
-        if len(parts) > 1:
-            values = (name for name in columns if name not in self.keys)
-            newest = (F.max_by(name, "_rank").alias(name) for name in values)
-            rows = rows.groupBy(*self.keys).agg(*newest)
-        return rows.select(*columns).where(~F.col("is_deleted")).drop("is_deleted")
+        rows = reduce(DataFrame.union, ranked)
+        if among is None:
+            return rows
+        return rows.join(hinted_by_size(among), among.columns, "left_semi").select(*rows.columns)
 
     def changes(self, number: int) -> DataFrame:
         """Return the rows that one merge wrote, with ``is_deleted``."""
-        return self._part("changes", number)
+        return read_stored(self.spark, self.folder, f"changes/{number}", self._stored_schema)
 
     def merge(
         self, upserts: DataFrame, deletes: DataFrame | None = None, number: int | None = None
@@ -85,20 +91,37 @@ class KeyedTable:
         number = next_number if number is None else number
         if number < next_number:
             return
-        if number and number % self.snapshot_every == 0:
-            self._store(self.read().withColumn("is_deleted", F.lit(False)), "snapshots", number)
-        self._store(changes, "changes", number)
+        if len(self._layers(number)[1]) >= self.snapshot_every:
+            rows = self.read().withColumns({"is_deleted": F.lit(False), "_bucket": self._bucket})
+            order = "_bucket", *self.keys
+            ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            store_table(ordered, self.folder, f"snapshots/{number}")
+        declared = StructType.fromDDL(self._stored_schema)
+        store_table(changes.to(declared), self.folder, f"changes/{number}")
 
     @property
     def _stored_schema(self) -> str:
         return f"{self.schema}, is_deleted boolean"
 
-    def _store(self, rows: DataFrame, kind: str, number: int) -> None:
-        declared = StructType.fromDDL(self._stored_schema)
-        store_table(rows.to(declared), self.folder, f"{kind}/{number}")
+    @property
+    def _bucket(self) -> Column:
+        first = StructType.fromDDL(self.schema)[self.keys[0]]
+        return F.pmod(F.hash(F.col(first.name).cast(first.dataType)), N_BUCKETS)
 
-    def _part(self, kind: str, number: int) -> DataFrame:
-        return read_stored(self.spark, self.folder, f"{kind}/{number}", self._stored_schema)
+    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The numbers of the last snapshot, if any, and of the merges from it on."""
+        snapshots = [n for n in self._numbers("snapshots") if before is None or n <= before][-1:]
+        since = max(snapshots, default=0)
+        return snapshots, [n for n in self._numbers("changes", before) if n >= since]
+
+    def _snapshot(self, number: int, among: DataFrame | None) -> DataFrame:
+        """A snapshot is sorted by buckets of its first key, so few keys need few of its pages."""
+        schema = f"{self._stored_schema}, _bucket int"
+        rows = read_stored(self.spark, self.folder, f"snapshots/{number}", schema)
+        if among is not None and self.keys[0] in among.columns:
+            buckets = [row[0] for row in among.select(self._bucket).distinct().collect()]
+            rows = rows.where(F.col("_bucket").isin(buckets))
+        return rows.drop("_bucket")
 
     def _numbers(self, kind: str, before: int | None = None) -> list[int]:
         return numbered_outputs(self.spark, f"{self.folder}/{kind}", before)

@@ -1,18 +1,25 @@
-"""Search reports: one text or CSV file per search, with its matches in order of their ends.
+"""Search reports as text or CSV, with the matches in order of their ends.
 
-A report with more than ``group_rows`` matches continues in further files, so that no task holds
-all of it. ``17.csv.from500001`` continues ``17.csv`` with the 500,001st match.
+Every report is written as numbered parts of up to ``group_rows`` lines, so that no task holds all
+of it. Each name says how many there are: a short ``17.csv`` is ``17.part-00001-of-00001.csv``. Each
+CSV part has the header, and the last text part ends with the total.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.functions.strings import csv_field, fill
 from needlemill.operators.positions import number_matches
+from needlemill.plans.joins import lookup_table
 from needlemill.plans.limits import limits_of
+from needlemill.plans.ordered import with_row_number
 from needlemill.plans.partitioning import bucket_of
-from needlemill.sinks.formats import FORMAT_OPTIONS
-from needlemill.sources.folders import name_within, read_filled_files
+from needlemill.plans.storage import checkpointed
+from needlemill.sources.folders import read_folder
 
 REPORT_FORMATS = ("text", "csv")
 
@@ -22,17 +29,17 @@ TOTAL_LINES = "\nTotal matches found: {}\n"
 CSV_HEADER = "position,pattern\n"
 CSV_RECORD = "{},{}\n"
 
-_CONTINUATION = r"\.from(\d+)\z"
+_PART_LABEL = r"\.part-(\d+)-of-\d+(?=\.\w+\z)"
 _AFTER_ALL_MATCHES = 2**62
 
 
 def report_name(stem: Column, output_format: Column) -> Column:
-    """A report's file name: ``<stem>.csv`` or ``<stem>.txt``."""
+    """A report's name: ``<stem>.csv`` or ``<stem>.txt``."""
     return F.concat(stem.cast("string"), F.when(output_format == "csv", ".csv").otherwise(".txt"))
 
 
 def report_files(reports: DataFrame, matches: DataFrame) -> DataFrame:
-    """Lay reports out as ``(file_name, content, first_no)`` rows.
+    """Lay reports out as ``(file_name, content, part)`` rows.
 
     Args:
         reports: the :func:`report_name` of every ``report``, also of those without a match.
@@ -50,67 +57,62 @@ def report_files(reports: DataFrame, matches: DataFrame) -> DataFrame:
         .when(is_csv, fill(CSV_RECORD, F.col("position"), csv_field(pattern)))
         .otherwise(fill(MATCH_LINE, pattern, F.col("position")))
     )
-    per_file = limits_of(matches.sparkSession).group_rows
-    first_no = F.col("first_no")
-    return (
-        entries.withColumn("first_no", bucket_of(number - 1, per_file) * per_file + 1)
-        .groupBy("report", first_no)
-        .agg(F.sort_array(F.collect_list(F.struct(number, line.alias("line")))).alias("lines"))
-        .select(
-            F.concat_ws(".from", "report", F.when(first_no > 1, first_no)).alias("file_name"),
-            F.concat_ws("", F.when(is_csv, CSV_HEADER), "lines.line").alias("content"),
-            first_no,
-        )
-    )
+    part = bucket_of(number - 1, limits_of(matches.sparkSession).group_rows) + 1
+    lines = F.sort_array(F.collect_list(F.struct(number, line.alias("line"))))["line"]
+    content = F.concat_ws("", F.when(is_csv, CSV_HEADER), lines).alias("content")
+    parts = checkpointed(entries.groupBy("report", part.alias("part")).agg(content))
+    counts = parts.where("part > 1").groupBy("report").agg(F.max("part").alias("n_parts"))
+    file_name = _part_name(F.col("part"), F.coalesce("n_parts", F.lit(1)))
+    return parts.join(lookup_table(counts), "report", "left").select(file_name, "content", "part")
 
 
 def error_files(failures: DataFrame) -> DataFrame:
     """Lay ``(report, reason)`` rows out as the files that stand in for failed searches' reports."""
     opening = F.when(F.col("report").endswith(".csv"), "error\n").otherwise("Error: ")
-    return failures.select(
-        F.col("report").alias("file_name"),
-        F.concat(opening, "reason", F.lit("\n")).alias("content"),
-    )
+    content, only = F.concat(opening, "reason", F.lit("\n")), F.lit(1)
+    return failures.select(_part_name(only, only), content.alias("content"), only.alias("part"))
 
 
 def read_text_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Return ``(report, line_no, line)`` for a folder of text reports of one-line patterns."""
-    lines = F.split(F.col("content").cast("string"), "\n")
-    return (
-        _with_report(read_filled_files(spark, folder))
-        .withColumn("lines", lines)
-        .select("*", F.posexplode(F.slice("lines", 1, F.size("lines") - 1)).alias("index", "line"))
-        .select("report", (F.col("first_no") + F.col("index")).alias("line_no"), "line")
-    )
+    content = F.col("content").cast("string")
+    files = read_folder(spark, folder).withColumn("lines", F.split(content, "\n"))
+    lines = F.posexplode(F.slice("lines", 1, F.size("lines") - 1)).alias("index", "line")
+    return _numbered(files.select("file_name", lines), "line_no", "line")
 
 
 def read_csv_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Return ``(report, row_no, position, pattern)`` for a folder of CSV reports, in file order."""
-    reader = spark.read.schema("position bigint, pattern string").options(**FORMAT_OPTIONS["csv"])
-    # Most reports are tiny, and the parser's default buffers would cost more than their content.
-    reader = reader.options(inputBufferSize=16_384, maxColumns=8)
-    records = reader.options(mode="FAILFAST", recursiveFileLookup=True).csv(folder)
-    # A multi-line CSV file is never split, so its records get rising ids.
-    record = F.struct(F.monotonically_increasing_id().alias("id"), "position", "pattern")
-    files = (
-        records.select(F.col("_metadata.file_path").alias("uri"), record.alias("record"))
-        .groupBy("uri")
-        .agg(F.sort_array(F.collect_list("record")).alias("records"))
-        .withColumn("file_name", name_within(spark, folder, F.col("uri")))
-    )
-    row_no = F.col("first_no") + F.col("index")
-    return (
-        _with_report(files)
-        .select("*", F.posexplode("records").alias("index", "record"))
-        .select("report", row_no.alias("row_no"), "record.position", "record.pattern")
-    )
+    schema = "position bigint, pattern string, file_name string, index bigint"
+    records = read_folder(spark, folder).mapInArrow(_parse_csv, schema)
+    return _numbered(records, "row_no", "position", "pattern")
+
+
+def _part_name(part: Column, n_parts: Column) -> Column:
+    label = F.format_string(".part-%05d-of-%05d$0", part, n_parts)
+    return F.regexp_replace("report", F.lit(r"\.\w+\z"), label).alias("file_name")
 
 
-def _with_report(files: DataFrame) -> DataFrame:
-    continues_at = F.regexp_extract("file_name", _CONTINUATION, 1).try_cast("long")
-    return files.withColumns(
-        {
-            "report": F.regexp_replace("file_name", _CONTINUATION, ""),
-            "first_no": F.coalesce(continues_at, F.lit(1)),
-        }
+def _numbered(rows: DataFrame, number: str, *values: str) -> DataFrame:
+    """Number the rows of each report through all its parts, given their ``index`` in a file."""
+    placed = rows.select(
+        F.regexp_replace("file_name", _PART_LABEL, "").alias("report"),
+        F.regexp_extract("file_name", _PART_LABEL, 1).cast("long").alias("part"),
+        "index",
+        *values,
     )
+    numbered = with_row_number(placed, ["report"], ["part", "index"], number, bucket=F.col("part"))
+    return numbered.select("report", number, *values)
+
+
+def _parse_csv(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    syntax = csv.ParseOptions(newlines_in_values=True)
+    types = csv.ConvertOptions(column_types={"position": pa.int64(), "pattern": pa.string()})
+    for batch in files:
+        tables = []
+        for name, content in zip(batch["file_name"], batch["content"]):
+            whole = csv.ReadOptions(use_threads=False, block_size=len(content.as_buffer()))
+            records = csv.read_csv(pa.BufferReader(content.as_buffer()), whole, syntax, types)
+            records = records.append_column("file_name", pa.repeat(name, len(records)))
+            tables.append(records.append_column("index", pa.array(range(len(records)), pa.int64())))
+        yield from pa.concat_tables(tables).combine_chunks().to_batches()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from needlemill.sinks.versions import current_version, new_version, numbered_outputs
+from needlemill.sinks.versions import current_version, current_versions, new_version
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -37,10 +37,7 @@ def store_batch(rows: DataFrame, folder: str, name: str, batch_id: int) -> DataF
     return store_table(rows, folder, f"{name}/{batch_id}")
 
 
-def read_batches(
-    spark: SparkSession, folder: str, name: str, schema: str, before: int | None = None
-) -> DataFrame:
-    """Read the declared columns of all batches, or of those before one."""
-    table = f"{folder}/{name}"
-    paths = [current_version(spark, f"{table}/{n}") for n in numbered_outputs(spark, table, before)]
+def read_batches(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """Read the declared columns of all batches, in one scan."""
+    paths = current_versions(spark, f"{folder}/{name}").values()
     return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)

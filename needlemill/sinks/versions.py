@@ -9,9 +9,10 @@ import re
 
 from pyspark.sql import SparkSession
 
-from needlemill.plans.storage import child_names, exists
+from needlemill.plans.storage import child_names, exists, matching_paths
 
 MARKER = "_SUCCESS"
+UNFINISHED = ".unfinished-"
 
 
 def new_version(spark: SparkSession, folder: str) -> str:
@@ -47,6 +48,14 @@ def numbered_outputs(spark: SparkSession, folder: str, before: int | None = None
     return numbers
 
 
+def current_versions(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The newest complete version of every output ``<folder>/<number>``, from one search."""
+    markers = matching_paths(spark, folder, f"[0-9]*/v[0-9]*/{MARKER}")
+    found = (re.search(rf"/([0-9]+)/v([0-9]+)/{MARKER}\Z", path) for path in markers)
+    versions = sorted((int(path[1]), int(path[2])) for path in found if path)
+    return {number: f"{folder}/{number}/v{version}" for number, version in versions}
+
+
 def _numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     names = (re.fullmatch(rf"{prefix}([0-9]+)", name) for name in child_names(spark, folder))
     return sorted(int(name[1]) for name in names if name)

@@ -1,49 +1,63 @@
 """Folders of files, each read whole as ``(file_name, content)``.
 
-``file_name`` is the path below the folder. As everywhere in Spark, names that start with a dot or
-an underscore are hidden, and a file may hold up to 2 GiB; longer texts are stored as pieces.
+``file_name`` is the path below the folder. A file may hold up to 2 GiB; for longer ones see
+:mod:`needlemill.sources.large_files`.
+
+Spark's own file sources keep their listing on the driver, give no row for an empty file, and pass
+over names that start with a dot or an underscore. So folders are listed and read by tasks here.
 """
 
+import posixpath
+from collections.abc import Iterator
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from needlemill.plans.partitioning import pack_files
-from needlemill.plans.storage import absolute_uri
+from needlemill.functions.ragged import bounded_slices
+from needlemill.plans.partitioning import FULL_TASK_BYTES
+from needlemill.plans.storage import absolute_uri, arrow_uri, checkpointed, exists
+from needlemill.sinks.versions import MARKER, UNFINISHED
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+FILES_PER_TASK = 1_024
 
 
 def read_folder(spark: SparkSession, folder: str, expected: DataFrame | None = None) -> DataFrame:
-    """Read every file below a folder, empty ones included.
+    """Read every file below a folder, or one file, whatever its name and even if it is empty.
+
+    Only this library's own bookkeeping is passed over: empty ``_SUCCESS`` markers, and what one of
+    its writers has not finished.
 
     Args:
         expected: ``file_name`` values that get a row with null content if the folder lacks them.
+
+    Raises:
+        FileNotFoundError: if there is no such folder or file.
     """
-    filled = read_filled_files(spark, folder)
-    listed = _listed_names(spark, folder, filled)
-    rows = filled.unionByName(_empty_among(listed, filled))
+    uri, listed = _listing(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for rows in bounded_slices(batch["size"].to_numpy(), FULL_TASK_BYTES):
+                names = batch["file_name"][rows]
+                contents = [_content(file_system, f"{root}/{name}") for name in names.to_pylist()]
+                yield pa.record_batch({"file_name": names, "content": contents})
+
+    n_files, n_bytes = listed.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    n_busy_cores = min(n_files, spark.sparkContext.defaultParallelism)
+    n_tasks = max(1, n_busy_cores, n_files // FILES_PER_TASK, n_bytes // FULL_TASK_BYTES)
+    rows = listed.repartition(n_tasks).mapInArrow(read, "file_name string, content binary")
     if expected is None:
         return rows
     missing = expected.select("file_name").distinct().join(listed, "file_name", "left_anti")
     return rows.unionByName(missing, allowMissingColumns=True)
 
 
-def read_filled_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files that are not empty."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return pack_files(_named(spark, folder, files))
-
-
-def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Return the empty files, which Spark's file sources list but give no row for."""
-    filled = read_filled_files(spark, folder)
-    return _empty_among(_listed_names(spark, folder, filled), filled)
-
-
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader that takes every new file; by default, Spark skips those modified a week earlier."""
     reader = spark.readStream.option("maxFileAge", "36500d")
@@ -53,13 +67,20 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> Data
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files that appear in a folder. An empty file starts a batch but gives no row.
 
-    Spark looks a batch's files up with one task each. Unless the session says otherwise, that is
-    lowered to one task per core.
+    A name that starts with a dot or an underscore marks a file that is still being written; it has
+    arrived once it is renamed.
     """
-    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
-        spark.conf.set(LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
     reader = file_stream_reader(spark, files_per_batch).option("recursiveFileLookup", True)
-    return _named(spark, folder, reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA))
+    file_name = name_within(spark, folder, F.col("_metadata.file_path")).alias("file_name")
+    return reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA).select(file_name, "content")
+
+
+def batch_file_names(spark: SparkSession, folder: str, checkpoint: str, batch_id: int) -> DataFrame:
+    """The names in one batch of :func:`watch_folder`, empty files too, from the stream's log."""
+    log = f"{checkpoint}/sources/0/{batch_id}"
+    log = log if exists(spark, log) else f"{log}.compact"
+    entries = spark.read.json(log, "path string, batchId long").where(F.col("batchId") == batch_id)
+    return entries.select(name_within(spark, folder, F.col("path")).alias("file_name"))
 
 
 def file_id(extension: str) -> Column:
@@ -69,29 +90,54 @@ def file_id(extension: str) -> Column:
 
 
 def name_within(spark: SparkSession, folder: str, uri: Column) -> Column:
-    """The path below a folder that a file's URI names, or its last part if it is the folder."""
+    """The path below a folder that a file's URI names."""
     root = unquote(urlsplit(absolute_uri(spark, folder)).path).rstrip("/")
     encoded = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    below = F.nullif(F.substr(path, F.lit(len(root) + 2)), F.lit(""))
-    return F.coalesce(below, F.lit(root.rpartition("/")[2]))
-
-
-def _named(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    file_name = name_within(spark, folder, F.col("_metadata.file_path"))
-    return files.select(file_name.alias("file_name"), "content")
-
-
-def _listed_names(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
-    """The listing that Spark has already made, as a table; it does not pass through Python."""
-    java = spark._jvm
-    uris = spark._jsparkSession.createDataset(
-        java.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles()),
-        java.org.apache.spark.sql.Encoders.STRING(),
-    )
-    listing = DataFrame(uris.toDF(), spark)
-    return listing.select(name_within(spark, folder, F.col("value")).alias("file_name"))
-
-
-def _empty_among(listed: DataFrame, filled: DataFrame) -> DataFrame:
-    return listed.join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
+    return F.substr(path, F.lit(len(root) + 2))
+
+
+def _listing(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+    """Return a folder's URI and its ``(file_name, size)``. Tasks list one level at a time."""
+    uri = arrow_uri(spark, folder)
+    file_system, path = FileSystem.from_uri(uri)
+    top, one_row = file_system.get_file_info(path), spark.range(0, 1, 1, 1)
+    if top.type == FileType.NotFound:
+        raise FileNotFoundError(f"{folder} does not exist")
+    if top.is_file:
+        sole = F.lit(top.base_name).alias("file_name"), F.lit(top.size).cast("long").alias("size")
+        return posixpath.dirname(uri), one_row.select(*sole)
+
+    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _children(batches, *FileSystem.from_uri(uri))
+
+    folders, files = one_row.select(F.lit("").alias("file_name")), None
+    while files is None or not folders.isEmpty():
+        children = checkpointed(folders.mapInArrow(list_children, "file_name string, size long"))
+        found = children.where(F.col("size").isNotNull())
+        files = found if files is None else files.union(found)
+        folders = children.where(F.col("size").isNull())
+        folders = folders.repartition(spark.sparkContext.defaultParallelism)
+    return uri, files
+
+
+def _children(
+    folders: Iterator[pa.RecordBatch], file_system: FileSystem, root: str
+) -> Iterator[pa.RecordBatch]:
+    """List what lies directly in each folder; a folder's size is null."""
+    schema, root = pa.schema({"file_name": pa.string(), "size": pa.int64()}), root.rstrip("/")
+    for batch in folders:
+        for name in batch["file_name"].to_pylist():
+            entries = file_system.get_file_info(FileSelector(f"{root}/{name}"))
+            entries = [entry for entry in entries if not _is_bookkeeping(entry)]
+            names = [posixpath.join(name, entry.base_name) for entry in entries]
+            yield pa.record_batch([names, [entry.size for entry in entries]], schema=schema)
+
+
+def _is_bookkeeping(entry: FileInfo) -> bool:
+    return entry.base_name.startswith(UNFINISHED) or (entry.base_name, entry.size) == (MARKER, 0)
+
+
+def _content(file_system: FileSystem, path: str) -> bytes:
+    with file_system.open_input_file(path) as file:
+        return file.read()

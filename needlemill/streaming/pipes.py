@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from needlemill.dictionary.store import load_dictionary
+from needlemill.dictionary.store import load_search
 from needlemill.functions.strings import or_empty
 from needlemill.operators.pieces import find_in_segments, join_pieces
 from needlemill.plans.concurrency import run_together
@@ -86,7 +86,7 @@ def start_pipe_search(
 
     Between batches a pipe is remembered by its length and its last few symbols.
     """
-    search = load_dictionary(pieces.sparkSession, dictionary_folder).search()
+    search = load_search(pieces.sparkSession, dictionary_folder)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark, waiting = batch.sparkSession, _waiting_table(batch, folder)
@@ -123,8 +123,8 @@ def _advance(batch: DataFrame, batch_id: int, state: KeyedTable, waiting: KeyedT
     """Find each pipe's first missing number, from the pieces' numbers alone."""
     seq, first_unread, next_seq = F.col("seq"), F.col("first_unread"), F.col("next_seq")
     arrived = checkpointed(batch.select(*PIECE_KEY).distinct())
-    earlier = state.read(before=batch_id).withColumnRenamed("next_seq", "first_unread")
     touched = arrived.select("stream_id").distinct()
+    earlier = state.read(batch_id, among=touched).withColumnRenamed("next_seq", "first_unread")
     pipes = checkpointed(touched.join(earlier, "stream_id", "left").fillna(0, "first_unread"))
 
     # A pipe moves only if the piece that it was stalled on has come, so no other backlog is read.

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from needlemill.session import configure
 from needlemill.sources.folders import file_stream_reader
 from needlemill.sources.tables import SCHEMAS
 
@@ -16,10 +17,15 @@ def stream_table(
     return file_stream_reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(inbox)
 
 
+def checkpoint_of(folder: str) -> str:
+    """Where the query that writes to a folder records its progress."""
+    return f"{folder}/checkpoint"
+
+
 def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start a query that records its progress in ``<folder>/checkpoint``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint_of(folder)).trigger(**trigger).start()
 
 
 def start_batches(
@@ -28,9 +34,8 @@ def start_batches(
     """Call ``process(batch, batch_id)`` per micro-batch; a batch may come again after a failure."""
 
     def process_adaptively(batch: DataFrame, batch_id: int) -> None:
-        # A stream's own session may have it switched off, but hot join keys depend on it.
-        for setting in ("enabled", "forceOptimizeSkewedJoin"):
-            batch.sparkSession.conf.set(f"spark.sql.adaptive.{setting}", True)
+        # A stream runs in its own copy of the session, where adaptive execution may be off.
+        configure(batch.sparkSession)
         process(batch, batch_id)
 
     return start(stream.writeStream.foreachBatch(process_adaptively), folder, interval)

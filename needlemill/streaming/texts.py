@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from needlemill.dictionary.store import load_dictionary
+from needlemill.dictionary.store import load_search
 from needlemill.operators.alphabets import with_first_violation
 from needlemill.operators.history import PatternHistory
 from needlemill.operators.search import PatternSearch
@@ -15,9 +15,9 @@ from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.partitioning import spread
 from needlemill.plans.storage import checkpointed, exists
 from needlemill.sinks.tables import read_batches, store_batch
-from needlemill.sources.folders import read_empty_files, watch_folder
+from needlemill.sources.folders import batch_file_names, watch_folder
 from needlemill.sources.text_files import OK, decodable, decode_files, undecodable
-from needlemill.streaming.runner import start, start_batches
+from needlemill.streaming.runner import checkpoint_of, start, start_batches
 
 SEARCHED = "searched"
 FILE_SINK_LOG = "_spark_metadata"
@@ -31,7 +31,7 @@ def start_text_search(
 
     The search keeps no state, so Spark's file sink alone makes each match appear exactly once.
     """
-    search = load_dictionary(texts.sparkSession, dictionary_folder).search()
+    search = load_search(texts.sparkSession, dictionary_folder)
     writer = search.matches(texts.select("doc_id", "text")).writeStream.format("parquet")
     return start(writer.option("path", f"{folder}/matches"), folder, interval)
 
@@ -116,14 +116,15 @@ def start_folder_search(
     is_searched = F.col("status") == OK
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = read_batches(spark, folder, "files", FILE_LOG_SCHEMA, before=batch_id)
-        new_and_empty = read_empty_files(spark, inbox).join(done, "file_name", "left_anti")
-        files = checkpointed(decode_files(spread(batch.unionByName(new_and_empty))))
-        found = search.matches(decodable(files, "file_name"))
+        filled = checkpointed(decode_files(spread(batch)))
+        names = batch_file_names(batch.sparkSession, inbox, checkpoint_of(folder), batch_id)
+        empty = names.join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
+        files = filled.unionByName(decode_files(empty))
+        found = search.matches(decodable(filled, "file_name"))
         matches, _ = run_together(
             batch.sparkSession,
             partial(store_batch, found, folder, "matches", batch_id),
-            partial(store_batch, undecodable(files), folder, "quarantine", batch_id),
+            partial(store_batch, undecodable(filled), folder, "quarantine", batch_id),
         )
         log = _with_totals(files, matches, "file_name", is_searched).select(
             "file_name", "status", F.length("text").cast("long").alias("n_chars"), "n_matches"

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from needlemill.functions.times import from_micros, start_of_hour, to_micros
 from needlemill.operators.intervals import merge_within
 from needlemill.operators.search import PatternSearch
+from needlemill.plans.joins import lookup_table
 from needlemill.plans.partitioning import bucket_of
 from needlemill.plans.storage import checkpointed
 from needlemill.sinks.keyed_table import KeyedTable
@@ -126,7 +127,7 @@ def start_bursts(
             )
             .drop("cell")
         )
-        stored = table.read(before=batch_id, among=cells.select("origin"))
+        stored = table.read(before=batch_id, among=_bursts_near(table, cells, gap, batch_id))
         intervals = (
             cells.withColumn("n_new", F.lit(1))
             .unionByName(stored.withColumn("n_new", F.lit(0)))
@@ -142,6 +143,16 @@ def start_bursts(
     return start_batches(known, process, folder, interval)
 
 
+def _bursts_near(table: KeyedTable, cells: DataFrame, gap: int, batch_id: int) -> DataFrame:
+    """The keys of the stored bursts that lie within a gap of their sender's span in a batch."""
+    first, last = to_micros("first_at"), to_micros("last_at")
+    spans = cells.groupBy("origin").agg(F.min(first).alias("since"), F.max(last).alias("until"))
+    versions = table.versions(batch_id, among=cells.select("origin"))
+    is_near = (first - gap <= F.col("until")) & (last + gap >= F.col("since"))
+    near = versions.join(lookup_table(spans), "origin").where(is_near)
+    return checkpointed(near.select(table.keys))
+
+
 def _accumulate(
     table: KeyedTable, batch_id: int, additions: DataFrame, **combiners: Callable[[str], Column]
 ) -> None:
