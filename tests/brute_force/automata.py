@@ -4,6 +4,7 @@ from copy import deepcopy
 from functools import cache
 from types import SimpleNamespace
 
+from tests.brute_force.basics import starts
 from tests.brute_force.dictionaries import longest_suffix
 
 STATE, SYMBOL = re.compile(r"0|-?[1-9][0-9]*"), re.compile(r"(?s).")
@@ -190,9 +191,51 @@ def edited(house):
             automata[call.automaton_id].kinds[call.state, call.symbol] = kind
     for key, state, _, accepts, _ in update_accepting_states(house):
         (automata[key].accepting.add if accepts else automata[key].accepting.discard)(state)
+    for key, automaton in automata.items():
+        if automaton.accepting != readable(house)[key].accepting:
+            labels = {str(state): word for state, word in accepted_words(automaton).items()}
+            is_single = automaton.algorithm == "kmp" and len(labels) == 1
+            automaton.algorithm = "kmp" if is_single else "aho-corasick"
+            automaton.listed, automaton.labels = [*labels.values()], None if is_single else labels
     return automata
 
 
+def accepted_words(automaton):
+    spelled = words(automaton)
+    return {state: spelled[state] for state in sorted(automaton.accepting) if spelled.get(state)}
+
+
+def search_with_edited_automata(house):
+    marked = deepcopy(readable(house))
+    for key, automaton in edited(house).items():
+        marked[key].accepting = automaton.accepting
+    for row in house.search_requests:
+        if row.automaton_id in marked:
+            earlier = readable(house)[row.automaton_id].accepting
+            for state, word in accepted_words(marked[row.automaton_id]).items():
+                for start in starts(row.text, word):
+                    yield row.request_id, start, word, state, state in earlier
+
+
+def precompute_saved_automata(house):
+    def target(automaton, state, symbol):
+        seen, links = set(), dict(enumerate(automaton.links or (), 1))
+        while state in automaton.states and state not in seen:
+            if state == 0 or (state, symbol) in automaton.edges:
+                return automaton.edges.get((state, symbol), 0)
+            seen.add(state)
+            state = links.get(state) or 0
+        return None
+
+    return [
+        (key, state, symbol, target(automaton, state, symbol))
+        for key, automaton in readable(house).items()
+        for state in automaton.states
+        for symbol in automaton.alphabet
+        if (state, symbol) not in automaton.edges
+    ]
+
+
 def summary(automaton):
     is_named = automaton.algorithm in ("kmp", "aho-corasick")
     guess = "kmp" if automaton.labels is None else "aho-corasick"

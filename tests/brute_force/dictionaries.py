@@ -1,6 +1,6 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
-from tests.brute_force.basics import starts, usable
+from tests.brute_force.basics import first_foreign, search, starts, usable
 
 
 def states_of(patterns):
@@ -146,6 +146,51 @@ def build_single_pattern_automata(house):
             yield row.set_id, entries[0], len(entries) - 1, borders
 
 
+def build_multi_pattern_automata(house):
+    for row in house.pattern_sets:
+        problem, used, allowed = review(house.entries.get(row.set_id, []), None, row.alphabet)
+        if row.algorithm == "kmp" or problem:
+            continue
+        ids, entries = states_of(used), set(used)
+        for state, number in ids.items():
+            kinds = {s: "success" if state + s in ids else "failure" for s in sorted(allowed)}
+            edges = [
+                (symbol, ids[longest_suffix(state + symbol, ids)], kind)
+                for symbol, kind in kinds.items()
+                if row.precompute is not False or kind == "success"
+            ]
+            link = ids[longest_suffix(state[1:], ids)] if state else None
+            yield row.set_id, number, state if state in entries else None, link, edges
+
+
+def search_with_built_dictionaries(house):
+    reviews = {
+        row.set_id: review(house.entries.get(row.set_id, []), row.algorithm, row.alphabet)
+        for row in house.pattern_sets
+    }
+    for row in house.texts:
+        problem, used, allowed = reviews.get(row.set_id, ("unknown", None, None))
+        if problem:
+            yield row.doc_id, "no_dictionary", None, None
+        elif foreign := first_foreign(row.text, allowed):
+            yield row.doc_id, "refused", foreign[0], None
+        else:
+            yield row.doc_id, "searched", None, search(row.text, used)
+
+
+def transition_usage(house):
+    states = {set_id: states_of(patterns) for set_id, patterns in house.lists.items()}
+    takers = defaultdict(list)
+    for row in house.texts:
+        state = ""
+        for symbol in row.text if row.text and row.set_id in states else "":
+            target = longest_suffix(state + symbol, states[row.set_id])
+            kind = "success" if target == state + symbol else "failure"
+            takers[row.set_id, state, symbol, target, kind].append(row.doc_id)
+            state = target
+    return [(*step, len(doc_ids), len(set(doc_ids))) for step, doc_ids in takers.items()]
+
+
 def export_automata_json(house):
     for set_id, patterns in house.lists.items():
         ids = states_of(house.entries[set_id])

@@ -1,7 +1,7 @@
 """What the jobs on folders give when every row of a table lies there as a file."""
 
 from tests.brute_force.automata import patterns_of, readable, summary
-from tests.brute_force.basics import grouped, pattern_lines, search
+from tests.brute_force.basics import decode, grouped, pattern_lines, search
 from tests.brute_force.dictionaries import ending_patterns, states_of
 
 
@@ -83,3 +83,8 @@ def search_with_saved_automata(house):
             text = house.files.get(row.file_id) if row.text is None else row.text
             for match in search(text, patterns_of(automaton)):
                 yield row.request_id, row.automaton_id, *match
+
+
+def search_one_large_file(house):
+    text = decode("".join(house.streams[key] for key in sorted(house.streams)).encode())
+    return [(*match, number) for number, match in enumerate(search(text, house.standing), 1)]

@@ -1,5 +1,6 @@
 """Helpers that many tests share."""
 
+import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +17,7 @@ from tests.brute_force import (
     statistics,
     streams,
 )
+from tests.query_columns import COLUMNS
 
 # So low that a handful of rows takes the paths that are meant for terabytes.
 TINY_LIMITS = {
@@ -91,18 +93,21 @@ def assert_like_brute_force(rows, name, house):
 
 @contextmanager
 def running(request, queries, spark, house):
-    """Run the selected tests' queries side by side, and give each one's rows as a future."""
+    """Run the selected tests' queries side by side, check their columns, and give their rows."""
     selected = [
         item.callspec.params["name"]
         for item in request.session.items
         if item.module is request.module and request.fixturename in item.fixturenames
     ]
+
+    def run(name):
+        result = queries[name](spark, house.data_dir)
+        assert_columns(result, COLUMNS[name])
+        return rows_of(result)
+
     pool = ThreadPoolExecutor(max_workers=5)
     try:
-        yield {
-            name: pool.submit(lambda query: rows_of(query(spark, house.data_dir)), queries[name])
-            for name in dict.fromkeys(selected)
-        }
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
     finally:
         pool.shutdown(cancel_futures=True)
 
@@ -111,3 +116,29 @@ def final_plan(frame):
     """Run a DataFrame and return the physical plan that it ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def shuffled_rows(spark, folder):
+    """Give a list that gets the rows which each task in the block shuffled, from an event log."""
+    folder.mkdir()
+    context, java, counts = spark._jsc.sc(), spark._jvm, []
+    log = java.org.apache.spark.scheduler.EventLoggingListener(
+        "test",
+        java.scala.Option.empty(),
+        java.java.net.URI(folder.as_uri()),
+        context.getConf().set("spark.eventLog.compress", "false"),
+        context.hadoopConfiguration(),
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield counts
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for path in folder.rglob("events_*"):
+        metrics = (json.loads(line).get("Task Metrics") for line in path.read_bytes().splitlines())
+        counts += [m["Shuffle Write Metrics"]["Shuffle Records Written"] for m in metrics if m]

@@ -1,15 +1,21 @@
 """Hand-made automata with results that can be checked by eye."""
 
 import json
+from pathlib import Path
 
 import pytest
 
+from needlemill import find_matches
 from needlemill.automata import graphs, tables
 from needlemill.automata.calls import answer_lookups, judge_new_edges
 from needlemill.automata.parsing import parse_automata
 from needlemill.automata.replay import replay_texts
-from needlemill.automata.writing import document_files
+from needlemill.automata.writing import as_documents, store_documents
+from needlemill.jobs.automata import save_edited_automata
+from needlemill.jobs.single import load_entries
+from needlemill.sources.literals import texts_from_values
 from needlemill.sources.tables import SCHEMAS
+from tests.brute_force import automata as plain_automata
 from tests.odd_warehouse import MALFORMED_BODIES, UNUSUAL_BODIES
 from tests.support import assert_rows
 
@@ -30,6 +36,26 @@ DIAMOND = {
     }
 }
 
+# Corrupted on purpose for the tests: each tries to close or to replace what a parser puts round it.
+BROKEN_ENVELOPES = [
+    '{"dfa":{"transitions":{}}}],"x":[',
+    '{"dfa":{"transitions":{}}}],"closed":true} junk',
+    '{"dfa":{"transitions":{}}},{}],"x":[0',
+    '0],"documents":[{},{"dfa":{"transitions":{}}}',
+    '"{\\"dfa\\":{\\"transitions\\":{}}}"',
+    '{"dfa":"{\\"transitions\\":{}}"}',
+    '{"dfa":{"transitions":{}},"fail_functions":[0],"fail_functions":"x"}',
+    '{"dfa":{"transitions":{"0":{"a":1,"a":"1"}}}}',
+    '{"dfa":5,"dfa":{"transitions":{}}} junk',
+]
+OVERRIDDEN_MEMBERS = [
+    '{"dfa":{"transitions":{}},"fail_functions":"x","fail_functions":[0]}',
+    '{"dfa":{"transitions":{"0":{"a":"x","a":1}}}}',
+    '{"dfa":{"transitions":{}},"pattern_map":{"1":5,"1":"a"}}',
+    '{"dfa": 5, "dfa": {"transitions": [], "transitions": {"0": 1, "0": {"\\"": 2, "s": 3}}},\n'
+    '"patterns": [1], "patterns": ["s", "{", "", null, "\\\\", "\\u00e9"], "other": {"a": [{}]}}',
+]
+
 
 def parse(spark, bodies):
     rows = list(enumerate(bodies))
@@ -51,8 +77,30 @@ def test_only_bodies_of_the_right_layout_are_readable(spark):
     assert_rows(parsed, enumerate([False] * len(MALFORMED_BODIES) + [True] * len(UNUSUAL_BODIES)))
 
 
-def test_a_document_is_written_as_it_was_read(diamond):
-    assert json.loads(document_files(diamond).first()["content"]) == DIAMOND
+@pytest.mark.parametrize("readable", [False, True])
+def test_tricky_bodies_are_read_as_a_json_parser_reads_them(spark, readable):
+    bodies = OVERRIDDEN_MEMBERS if readable else BROKEN_ENVELOPES
+    rows = parse(spark, bodies).sort("automaton_id").collect()
+    assert [row.readable for row in rows] == [readable] * len(bodies)
+    for row, plain in zip(rows, map(plain_automata.parse, bodies)):
+        assert bool(plain) == readable
+        if readable:
+            assert {edge[:2]: edge.to_state for edge in row.edges} == plain.edges
+            parts = row.listed_patterns, row.fail_functions, row.pattern_map
+            assert parts == (plain.listed, plain.links, plain.labels)
+
+
+def test_a_document_is_written_as_it_was_read(diamond, tmp_path):
+    path = store_documents(as_documents(diamond, tables.edge_table(diamond)), str(tmp_path))
+    assert json.loads(Path(path, "0.json").read_bytes()) == DIAMOND
+
+
+def test_a_search_with_a_rewritten_automaton_follows_its_marks(spark, tmp_path):
+    saved = parse(spark, [json.dumps(DIAMOND | {"patterns": ["ac"], "pattern_map": {"3": "ac"}})])
+    unmark, mark = calls(spark, "unmark", [(3, "", 0)]), calls(spark, "mark", [(1, "", 0)])
+    path = save_edited_automata(unmark.union(mark), saved, str(tmp_path))
+    patterns = load_entries(spark, automaton_file=f"{path}/0.json")
+    assert_rows(find_matches(texts_from_values(spark, ["bac"]), patterns), [(0, 1, "a")])
 
 
 def test_lookups(spark, diamond):

@@ -42,7 +42,7 @@ def test_files_in_and_out_and_a_dictionary_saved_on_the_way(run, tmp_path):
     (tmp_path / "text").write_bytes(b"CAT\r\nAT")
     files = ["--patterns-file", tmp_path / "list", "-f", tmp_path / "text", "-o", tmp_path / "out"]
     assert "3 patterns" in run("search", *files, "--save", tmp_path / "saved").err
-    assert (tmp_path / "out/reports/v0/report.txt").read_text() == REPORT
+    assert (tmp_path / "out/reports/v0/report.part-00001-of-00001.txt").read_text() == REPORT
     assert run("search", "--dictionary", tmp_path / "saved", "-f", tmp_path / "text").out == REPORT
 
 
@@ -54,6 +54,16 @@ def test_a_json_automaton_works_even_without_its_pattern_list(run, tmp_path):
     assert run("search", "--automaton", tmp_path / "bare.json", "-t", "CAT\nAT").out == REPORT
 
 
+@pytest.mark.parametrize("as_json", [False, True])
+def test_a_saved_alphabet_holds_for_later_searches(run, tmp_path, as_json):
+    run("build", "--patterns", "AC", "--alphabet", "ACGT", "-o", tmp_path, *["--json"] * as_json)
+    saved = ["--dictionary", tmp_path]
+    if as_json:
+        saved = ["--automaton", tmp_path / "automata/v0/0.json"]
+    assert "'x' at position 2" in run("search", *saved, "-t", "ACxAC", status=1).err
+    assert "found: 1" in run("search", *saved, "--strict", "-t", "ACGT").out
+
+
 def test_single_pattern_mode_warns(run):
     with pytest.warns(IgnoredPatternsWarning):
         printed = run("search", "--patterns", "x", "AT", "-a", "kmp", "-t", "CAT").out

@@ -1,6 +1,7 @@
 import json
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -8,14 +9,16 @@ from needlemill.automata.graphs import wrong_fail_links
 from needlemill.automata.tables import integrity_problems as document_problems
 from needlemill.dictionary import store
 from needlemill.dictionary.inspection import integrity_problems, next_states
-from needlemill.dictionary.tables import TABLE_SCHEMAS, build_dictionary
+from needlemill.dictionary.tables import OPTIONS_SCHEMA, TABLE_SCHEMAS, build_dictionary
 from needlemill.jobs import build
 from needlemill.operators.patterns import IgnoredPatternsWarning, active_entries, apply_edits
+from needlemill.queries.dictionaries import build_single_pattern_automata
 from needlemill.sinks.tables import read_stored
 from needlemill.sources.automaton_files import read_automaton_folder
 from needlemill.sources.tables import SCHEMAS, read_table
 from tests.brute_force import dictionaries as brute_force
 from tests.brute_force.basics import grouped, search
+from tests.odd_warehouse import write_table
 from tests.support import assert_rows, rows_of
 
 PATTERNS = ["GTCA", "TCT", "TC", "TTGTTT"]
@@ -27,8 +30,8 @@ def entries(spark, **lists):
     return spark.createDataFrame(rows, TABLE_SCHEMAS["patterns"]).coalesce(1)
 
 
-def edits(spark, *changes):
-    rows = [(number, *change, datetime(2025, 1, 1)) for number, change in enumerate(changes)]
+def edits(spark, *changes, day=1):
+    rows = [(number, *change, datetime(2025, 3, day)) for number, change in enumerate(changes)]
     return spark.createDataFrame(rows, SCHEMAS["pattern_edits"]).coalesce(1)
 
 
@@ -40,7 +43,7 @@ def assert_same_tables(actual, expected):
 @pytest.fixture(scope="module")
 def dictionary(spark):
     """The same patterns twice: list 1 is precomputed and list 2 is not."""
-    options = spark.createDataFrame([(2, "", False)], TABLE_SCHEMAS["lists"])
+    options = spark.createDataFrame([(2, "", False)], OPTIONS_SCHEMA)
     return build_dictionary(entries(spark, n1=PATTERNS, n2=PATTERNS), options)
 
 
@@ -90,7 +93,7 @@ def test_integrity_problems(spark, dictionary):
 def test_extensions_equal_a_fresh_build_and_a_rebuild_replaces_them(spark, dictionary, tmp_path):
     folder = str(tmp_path)
     first = edits(spark, (1, "CAN", True), (1, "TC", False), (2, "TC", True), (3, "AA", False))
-    second = edits(spark, (3, "AA", True))
+    second = edits(spark, (3, "AA", True), day=2)
     store.save_dictionary(dictionary, folder)
     store.extend_dictionary(folder, first)
     assert_rows(store.extend_dictionary(folder, second), [(3, "AA", "A", "A", False, True)])
@@ -105,6 +108,46 @@ def test_extensions_equal_a_fresh_build_and_a_rebuild_replaces_them(spark, dicti
     assert_same_tables(store.load_dictionary(spark, folder), dictionary)
 
 
+def test_a_late_edit_never_beats_a_newer_one_and_a_switch_rebuilds_nothing(
+    spark, dictionary, tmp_path
+):
+    folder, newer = str(tmp_path), edits(spark, (1, "TC", False), (2, "TC", True), day=5)
+    store.save_dictionary(dictionary, folder)
+    assert_rows(store.extend_dictionary(folder, newer), [(1, "TC", "", "", True, False)])
+    late = edits(spark, (1, "TC", True), (2, "TC", False), day=1)
+    assert store.extend_dictionary(folder, late).collect() == []
+    off = store.load_dictionary(spark, folder).patterns.where("not active")
+    assert_rows(off, [(1, "TC", False)])
+    assert not (tmp_path / "tables/v0/revisions").exists()
+
+
+def test_readers_look_back_no_further_than_a_revision_of_all_lists(
+    spark, dictionary, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(store, "MOST_LAYERS", 1)
+    added = edits(spark, (2, "CAN", True))
+    store.save_dictionary(dictionary, str(tmp_path))
+    store.extend_dictionary(str(tmp_path), added)
+    loaded = store.load_dictionary(spark, str(tmp_path))
+    assert all("revisions/v0" in path for path in loaded.states.inputFiles())
+    fresh = build_dictionary(apply_edits(dictionary.patterns, added), dictionary.lists)
+    assert_same_tables(loaded, fresh)
+
+
+def test_a_saved_search_serves_until_the_dictionary_changes(
+    spark, dictionary, tmp_path, monkeypatch
+):
+    folder, texts = str(tmp_path), spark.createDataFrame([(TEXT,)], "text string")
+    store.save_dictionary(dictionary, folder)
+    store.index_dictionary(spark, folder)
+    with monkeypatch.context() as patch:
+        patch.delattr("needlemill.operators.search.route_patterns")
+        assert_rows(store.load_search(spark, folder).matches(texts), search(TEXT, PATTERNS))
+    store.extend_dictionary(folder, edits(spark, (1, "TC", False), (2, "TC", False)))
+    found = store.load_search(spark, folder).matches(texts)
+    assert_rows(found, search(TEXT, set(PATTERNS) - {"TC"}))
+
+
 def test_half_written_builds_and_revisions_are_ignored(spark, dictionary, tmp_path):
     store.save_dictionary(dictionary, str(tmp_path))
     for unfinished in ("v0/revisions/v0", "v1"):
@@ -140,7 +183,7 @@ def test_json_documents_read_back_as_sound_automata(cramped, odd, tmp_path):
             document = json.loads((tmp_path / f"automata/v0/{row.set_id}.json").read_bytes())
             graph = document["dfa"]
             _, used, _ = brute_force.review(odd.entries[row.set_id], row.algorithm, None)
-            assert set(document.get("patterns") or [document["pattern"]]) == set(used)
+            assert (document.get("patterns") or [document["pattern"]]) == used
             assert (len(graph["alphabets"]), graph["states"] + 1) == (n_symbols, n_states)
             assert sum(map(len, graph["transitions"].values())) == n_transitions
             ids = brute_force.states_of(used)
@@ -155,11 +198,13 @@ def test_json_documents_read_back_as_sound_automata(cramped, odd, tmp_path):
     assert wrong_fail_links(automata).collect() == []
 
 
-def test_a_list_too_large_for_one_document_is_rejected(spark, odd, tmp_path, monkeypatch):
-    monkeypatch.setattr(build, "MOST_DOCUMENT_TRANSITIONS", 10)
-    sets = read_table(spark, odd.data_dir, "pattern_sets").where("set_id in (3, 4)")
-    outcomes = build.build_documents(
-        sets, read_table(spark, odd.data_dir, "patterns"), str(tmp_path)
-    )
-    assert_rows(outcomes, [(3, "too_large", 3), (4, "built", 1)])
-    assert [path.name for path in tmp_path.glob("automata/v0/*.json")] == ["4.json"]
+def test_a_document_with_millions_of_transitions_is_saved_and_read_back(spark, tmp_path):
+    alphabet = "".join(map(chr, range(0x4E00, 0x4E00 + 7_000)))
+    pattern = alphabet[:100] * 3
+    write_table(tmp_path / "pattern_sets.parquet", "pattern_sets", [(1, "", alphabet, "kmp", True)])
+    write_table(tmp_path / "patterns.parquet", "patterns", [(0, 1, pattern)])
+    saved = build_single_pattern_automata(spark, str(tmp_path))
+    assert_rows(saved, [(1, pattern, 0, [*[0] * 100, *range(1, 201)])])
+    (document,) = (path for path in saved.inputFiles() if path.endswith(".json"))
+    graph = json.loads(Path(document.removeprefix("file:")).read_bytes())["dfa"]
+    assert sum(map(len, graph["transitions"].values())) == 301 * 7_000

@@ -2,6 +2,8 @@
 
 import csv
 import json
+from collections import Counter
+from copy import deepcopy
 from pathlib import Path
 
 import pytest
@@ -17,13 +19,16 @@ from needlemill.request_jobs.queue import run_requests
 from needlemill.sinks.reports import read_csv_reports
 from needlemill.sinks.tables import read_stored
 from needlemill.sources.folders import file_id
-from needlemill.sources.literals import texts_from_values
+from needlemill.sources.literals import patterns_from_values, texts_from_values
 from needlemill.sources.tables import SCHEMAS, read_table
-from needlemill.sources.text_files import decode_files
+from needlemill.sources.text_files import decode_files, ingest_text_folder
+from tests.brute_force import basics, commands, dictionaries, folders
 from tests.brute_force import automata as plain_automata
-from tests.brute_force import basics, commands, folders
+from tests.odd_warehouse import MALFORMED_BODIES
 from tests.support import assert_rows, rows_of
 
+ONLY_PART = "part-00001-of-00001"
+
 
 @pytest.fixture
 def table(spark, odd):
@@ -63,12 +68,53 @@ def undecodable_files(house):
     return [row for row in house.text_files if row.content and house.files[row.file_id] is None]
 
 
+def test_a_folder_is_ingested_with_the_status_of_every_file(spark, odd, table, text_folder, out):
+    expected = table("text_files").select(F.format_string("%d.txt", "file_id").alias("file_name"))
+    files = ingest_text_folder(spark, text_folder, out, expected)
+    described = files.select(file_id("txt"), "status", "n_bytes", "n_chars", "text")
+    assert_rows(described, folders.read_text_files(odd))
+
+
+def test_files_with_any_name_are_searched(spark, tmp_path, out):
+    inbox = lay_out(tmp_path / "in", [("_b.txt", "xA"), (".c.txt", "A")])
+    records = read_csv_reports(spark, search.search_folder(spark, ["A"], inbox, "csv", out))
+    assert_rows(records, [("_b.txt.csv", 1, 1, "A"), (".c.txt.csv", 1, 0, "A")])
+
+
+def test_a_large_file_is_searched_across_its_pieces_or_refused_whole(spark, tmp_path, out):
+    content = "é😀\r\nTATA\rx".encode() * 20_000
+    patterns = patterns_from_values(spark, ["😀\nT", "A\nxé"])
+    (tmp_path / "text").write_bytes(content)
+    # Corrupted on purpose for the test.
+    (tmp_path / "cut").write_bytes(content + b"\xc3")
+    with pytest.raises(ValueError, match="not UTF-8"):
+        search.search_large_file(patterns, f"{tmp_path}/cut", out)
+    assert not Path(out).exists()
+
+    found = basics.search(basics.decode(content), ["😀\nT", "A\nxé"])
+    numbered = search.search_large_file(patterns, f"{tmp_path}/text", out)
+    assert_rows(numbered, [(*match, number) for number, match in enumerate(found, 1)])
+    report = Path(out, f"reports/v0/report.{ONLY_PART}.txt").read_text("utf-8")
+    assert report == "\n".join(folders.text_report(found)) + "\n"
+
+
+def test_a_saved_alphabet_keeps_texts_out_of_a_later_search(spark, odd, table, out):
+    with pytest.warns(IgnoredPatternsWarning):
+        build.build_from_lists(table("pattern_sets"), table("patterns"), f"{out}/built")
+    search.search_saved_strictly(table("texts", "doc_id", "set_id", "text"), f"{out}/built", out)
+    outcomes = list(dictionaries.search_with_built_dictionaries(odd))
+    set_aside = read_stored(spark, out, "quarantine").select("doc_id", "status")
+    assert_rows(set_aside, [row[:2] for row in outcomes if row[1] != "searched"])
+    matches = read_stored(spark, out, "matches").drop("set_id")
+    assert_rows(matches, [(row[0], *match) for row in outcomes for match in row[3] or ()])
+
+
 def test_a_folder_search_writes_a_report_per_file(spark, odd, text_folder, out):
     search.search_folder(spark, ["A"], text_folder, "csv", out)
     reports = Path(search.search_folder(spark, ["TATA", "he"], text_folder, "text", out))
     written = {path.name: path.read_text().splitlines() for path in reports.glob("*.*")}
     assert written == {
-        f"{number}.txt.txt": folders.text_report(basics.search(text, ["TATA", "he"]))
+        f"{number}.txt.{ONLY_PART}.txt": folders.text_report(basics.search(text, ["TATA", "he"]))
         for number, text in odd.files.items()
         if text is not None
     }
@@ -179,6 +225,23 @@ def test_edited_automata_read_back_with_all_their_parts(spark, odd, table, out):
     assert all(len(json.loads(body)["dfa"]) == 6 for body in bodies.values())
 
 
+def test_completed_automata_keep_all_that_was_stored(spark, odd, automaton_folder, out):
+    automata.precompute_automata(spark, automaton_folder, out)
+    expected, gaps = deepcopy(plain_automata.readable(odd)), Counter()
+    for automaton in expected.values():
+        automaton.kinds = {e: kind for e, kind in automaton.kinds.items() if e in automaton.edges}
+    for key, state, symbol, target in plain_automata.precompute_saved_automata(odd):
+        if target is None:
+            gaps[key] += 1
+        else:
+            expected[key].edges[state, symbol] = target
+            expected[key].kinds[state, symbol] = "failure"
+    files = Path(out, "automata/v0").glob("*.json")
+    assert {int(f.stem): plain_automata.parse(f.read_text("utf-8")) for f in files} == expected
+    assert_rows(read_stored(spark, out, "incomplete"), gaps.items())
+    assert read_stored(spark, out, "quarantine").count() == len(MALFORMED_BODIES) - 1
+
+
 def test_edits_may_be_merged_twice_and_out_of_order(spark, odd, table, out):
     registry, edits = PatternRegistry(spark, out), table("pattern_edits")
     for batch in ("edit_id >= 30", "edit_id < 40", "edit_id < 40"):
@@ -269,7 +332,7 @@ def test_every_queued_request_gets_a_file_in_its_format(spark, odd, table, tmp_p
     for request in odd.search_requests:
         status, found = commands.answer(odd, request)
         extension = "csv" if request.output_format == "csv" else "txt"
-        path = tmp_path / f"out/reports/v0/{request.request_id}.{extension}"
+        path = tmp_path / f"out/reports/v0/{request.request_id}.{ONLY_PART}.{extension}"
         with open(path, encoding="utf-8", newline="") as report:
             if extension == "txt":
                 lines = [f"Error: {status}"] if found is None else folders.text_report(found)

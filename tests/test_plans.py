@@ -1,6 +1,7 @@
 """How work is divided: hot keys, size checks, reliable checkpoints and the shape of plans."""
 
 import random
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +14,7 @@ from needlemill.plans.ordered import with_preceding
 from needlemill.plans.partitioning import bucket_of, count_up_to, range_slices, spread
 from needlemill.plans.storage import CHECKPOINT_SETTING, shared_folder, work_folder
 from needlemill.queries.catalog import QUERIES
+from needlemill.session import configure
 from tests.brute_force.basics import regions
 from tests.support import assert_rows, final_plan, limits, rows_of, settings
 
@@ -91,16 +93,18 @@ def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, limit, join):
         assert join in final_plan(spark.range(5).join(lookup_table(exploded), "id"))
 
 
-def test_a_hot_key_is_split_in_a_shuffled_lookup_even_if_a_grouping_follows(spark):
-    session = spark.newSession()
+def test_a_configured_session_splits_a_hot_key_even_if_a_grouping_follows(spark):
+    session, forced = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
     adaptive = {
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+        forced: False,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     rows = session.range(100_000).withColumn("key", F.least("id", F.lit(99)))
     with settings(session, adaptive), limits(session, broadcast_bytes=1):
         joined = rows.join(lookup_table(rows.groupBy("key").count()), "key")
+        assert session.conf.get(forced) == "false"
+        configure(session)
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("id"), F.max("count")))
 
 
@@ -149,10 +153,17 @@ def test_a_broadcast_search_reads_two_columns_and_shuffles_nothing(spark, odd):
 def test_a_list_beyond_the_broadcast_limit_is_matched_by_joins_alone(spark, odd):
     with limits(spark, broadcast_chars=1, index_bytes=100):
         plan = final_plan(QUERIES["find_fragments_in_documents"](spark, odd.data_dir))
-    assert plan.count("SortMergeJoin") == 2
+    assert re.findall(r"SortMergeJoin \[(\w+)", plan) == ["symbols", "_block", "_anchor"]
     assert not any(word in plan for word in ("Python", "Cartesian", "NestedLoop"))
 
 
+def test_the_anchor_shuffle_carries_no_text(spark, odd):
+    with limits(spark, broadcast_chars=1, index_bytes=100):
+        plan = final_plan(QUERIES["find_fragments_in_documents"](spark, odd.data_dir))
+    probes = re.search(r"Exchange hashpartitioning\(_anchor.*\n.*Project \[(.*)]", plan)[1]
+    assert re.findall(r"(\w+)#", probes) == ["_anchor", "_block", "_at", "block_lead", "_own_end"]
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -178,8 +189,12 @@ def test_top_texts_are_cut_down_before_the_shuffle(spark, odd):
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 
-def test_automata_are_checked_inside_the_jvm_with_one_parse(spark, odd):
+def test_automata_are_checked_inside_the_jvm_and_parsed_in_one_place(spark, odd):
     result = QUERIES["check_saved_automata"](spark, odd.data_dir)
     plan = final_plan(result)
     assert rows_of(result) and "Python" not in plan and "Exchange" not in plan
-    assert plan.count("from_json") == 1
+    assert sum("from_json" in operator for operator in plan.splitlines()) == 1
+
+
+def test_texts_are_highlighted_inside_the_jvm(spark, odd):
+    assert final_plan(QUERIES["highlight_matches"](spark, odd.data_dir)).count("EvalPython") == 1

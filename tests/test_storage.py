@@ -6,14 +6,14 @@ import pytest
 from pyspark.errors import PythonException
 
 from needlemill.functions.strings import WHITE_SPACE
-from needlemill.sinks.files import write_files
+from needlemill.sinks.files import write_files, write_fragments
 from needlemill.sinks.keyed_table import KeyedTable
 from needlemill.sinks.reports import read_csv_reports, read_text_reports, report_files
 from needlemill.sinks.tables import read_stored, store_table
 from needlemill.sources.feeds import in_batches
 from needlemill.sources.folders import file_id, read_folder
 from tests.brute_force.folders import text_report
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, final_plan, rows_of
 
 PAIRS = "key int, value string"
 FILES = "file_name string, content binary"
@@ -57,6 +57,15 @@ def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
     assert_rows(table.read(among=table_of(spark, "key int", (2,), (3,))), [(2, "e")])
 
 
+def test_few_keys_are_pushed_down_to_a_snapshot_even_if_numbers_are_skipped(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=1)
+    table.merge(spark.range(5_000).selectExpr("int(id) AS key", "'old' AS value"), number=3)
+    table.merge(table_of(spark, PAIRS, (1, "new")), number=7)
+    wanted = table.read(among=spark.range(1, 3).toDF("key"))
+    assert_rows(wanted, [(1, "new"), (2, "old")])
+    assert "PushedFilters: [In(_bucket" in final_plan(wanted)
+
+
 def test_a_merge_counts_only_once_and_only_when_complete(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.merge(table_of(spark, PAIRS, (1, "a")), number=0)
@@ -73,13 +82,24 @@ def test_batches_hold_every_row_once_and_in_order(spark):
     assert len(batches) == 4 and sum(batches, []) == list(zip(range(100)))
 
 
-def test_files_read_back_with_their_names_even_if_empty(spark, tmp_path):
+def test_files_read_back_with_their_names_even_if_empty_or_hidden(spark, tmp_path):
     files = [("a b+c%20.txt", b"x"), ("sub dir/empty", b""), ("7.gz", b"\x00\xff"), ("none", b"")]
+    files += [("_b.txt", b"b"), (".c.txt", b"c"), ("_sub/.deeper/d.txt", b"d")]
     folder = f"{tmp_path}/in box"
     write_files(table_of(spark, FILES, *files), folder)
     expected = table_of(spark, "file_name string", ("none",), ("lost",))
     assert_rows(read_folder(spark, folder, expected), [*files, ("lost", None)])
     assert_rows(read_folder(spark, f"file:{folder}/7.gz"), [files[2]])
+    assert "LocalTableScan" not in final_plan(read_folder(spark, folder))
+
+
+def test_files_are_put_together_from_fragments_across_tasks(cramped, tmp_path):
+    contents = {"a": range(3), "b/large": range(500), **{f"c{n}": range(n + 1) for n in range(9)}}
+    rows = [(name, n, f"{n},") for name, numbers in contents.items() for n in numbers]
+    fragments = table_of(cramped, "file_name string, n int, content string", *rows[::-1])
+    write_fragments(fragments, ["n"], str(tmp_path))
+    written = {path: path.read_text() for path in tmp_path.rglob("*") if path.is_file()}
+    assert written == {tmp_path / k: "".join(f"{n}," for n in v) for k, v in contents.items()}
 
 
 @pytest.mark.parametrize("name", ["../outside", "/absolute", "a//b"])
@@ -99,13 +119,15 @@ def test_white_space_is_what_python_strips():
     assert WHITE_SPACE == "".join(filter(str.isspace, map(chr, range(sys.maxunicode + 1))))
 
 
-def test_long_text_reports_continue_in_further_files(cramped, tmp_path):
+def test_short_and_long_text_reports_have_one_layout(cramped, tmp_path):
     found = {f"{n}.txt": [(start, "ab") for start in range(n)] for n in (0, 4, 9)}
     matches = [(report, *match) for report, listed in found.items() for match in listed]
     reports = table_of(cramped, "report string", *zip(found))
     write_files(report_files(reports, table_of(cramped, MATCHES, *matches)), str(tmp_path))
-    assert (tmp_path / "0.txt").read_text() == "\nTotal matches found: 0\n"
-    assert {path.name for path in tmp_path.glob("9*")} == {"9.txt", "9.txt.from5", "9.txt.from9"}
+    assert (tmp_path / "0.part-00001-of-00001.txt").read_text() == "\nTotal matches found: 0\n"
+    parts = sorted(tmp_path.glob("9*"))
+    assert [path.name for path in parts] == [f"9.part-0000{n}-of-00003.txt" for n in (1, 2, 3)]
+    assert "".join(path.read_text() for path in parts).splitlines() == text_report(found["9.txt"])
     expected = [
         (r, *line) for r, listed in found.items() for line in enumerate(text_report(listed), 1)
     ]
@@ -118,7 +140,8 @@ def test_csv_reports_keep_awkward_patterns(cramped, tmp_path):
     found = [("r.csv", number * 10, pattern) for number, pattern in enumerate(patterns)]
     reports = table_of(cramped, "report string", ("r.csv",), ("none.csv",))
     write_files(report_files(reports, table_of(cramped, MATCHES, *found)), str(tmp_path))
-    assert (tmp_path / "none.csv").read_text() == "position,pattern\n"
-    assert (tmp_path / "r.csv").read_text().startswith('position,pattern\n0,"a,b"\n10,""""\n')
+    assert (tmp_path / "none.part-00001-of-00001.csv").read_text() == "position,pattern\n"
+    first_part = (tmp_path / "r.part-00001-of-00004.csv").read_text()
+    assert first_part.startswith('position,pattern\n0,"a,b"\n10,""""\n')
     expected = [("r.csv", number, *match[1:]) for number, match in enumerate(found, 1)]
     assert_rows(read_csv_reports(cramped, str(tmp_path)), expected)

@@ -1,6 +1,6 @@
 """Each streaming job gets its rows in shuffled waves, and crashes once just before a commit."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -15,10 +15,11 @@ from needlemill.sources.tables import read_table
 from needlemill.streaming import pipes, runner, texts, totals
 from tests.brute_force import streams
 from tests.odd_warehouse import write_table
-from tests.support import assert_rows
+from tests.support import assert_rows, settings, shuffled_rows
 
 N_WAVES = 3
 CRASHING_BATCH = 1
+START = datetime(2025, 3, 1)
 
 
 @pytest.fixture(autouse=True)
@@ -152,3 +153,45 @@ def test_pipe_progress(spark, odd, feed, out):
 def test_pipe_search(spark, odd, feed, dictionary, out):
     feed("chunks", pipes.start_pipe_search, dictionary_folder=dictionary)
     assert_rows(pipes.read_pipe_matches(spark, out), streams.search_piped_text_stream(odd))
+
+
+def pipe_rows(n_earlier):
+    pieces = [(stream, 0, "TA", START) for stream in range(n_earlier)]
+    return "chunks", pieces, [(0, 1, "TA", START)]
+
+
+def burst_rows(n_earlier):
+    times = [START - timedelta(hours=hours) for hours in (0, *range(n_earlier))]
+    rows = [(n, 7, "dna", "intake", "A", None, time, time) for n, time in enumerate(times)]
+    return "texts", rows[1:], rows[:1]
+
+
+@pytest.mark.parametrize("job", ["pipes", "bursts", "files"])
+def test_a_small_batch_shuffles_no_more_after_a_long_history(
+    spark, standing, own_lists, tmp_path, monkeypatch, job
+):
+    monkeypatch.undo()
+
+    def run_batch(folder, number, n_earlier):
+        inbox, out = folder / "inbox", str(folder / "out")
+        inbox.mkdir(parents=True, exist_ok=True)
+        if job == "files":
+            for name in range(1 if number else n_earlier):
+                (inbox / f"{number}-{name}").write_text("TA" * (1 - name % 2))
+            return texts.start_folder_search(spark, str(inbox), standing, out).awaitTermination()
+        table, *batches = (pipe_rows if job == "pipes" else burst_rows)(n_earlier)
+        write_table(inbox / f"{number}.parquet", table, batches[number])
+        arrivals = runner.stream_table(spark, str(inbox), table)
+        if job == "pipes":
+            return pipes.start_pipe_progress(arrivals, out).awaitTermination()
+        return totals.start_bursts(arrivals, own_lists, out).awaitTermination()
+
+    def cost_after(n_earlier):
+        folder = tmp_path / str(n_earlier)
+        run_batch(folder, 0, n_earlier)
+        with shuffled_rows(spark, folder / "events") as counts:
+            run_batch(folder, 1, n_earlier)
+        return sum(counts)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert 0 < cost_after(300) <= cost_after(2)
