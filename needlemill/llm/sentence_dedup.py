@@ -9,38 +9,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.functions.ragged import offsets_of, owners_of
-from needlemill.llm.buffers import hash_runs, hash_slices, is_blank, marked_runs, text_bytes
+from needlemill.llm.buffers import (
+    hash_runs,
+    hash_slices,
+    is_blank,
+    marked_runs,
+    sliding_minimum,
+    text_bytes,
+)
 from needlemill.llm.frames import id_and_text, one_row_per_id, scratch_tables, small_batches
 from needlemill.llm.removal import SPAN_SCHEMA, remove_spans, with_kept_text
 from needlemill.plans.partitioning import spread
 from needlemill.plans.storage import checkpointed
 
 STOPS = list(b".!?")
+PAUSES = list(b",:;")
 CLOSERS = list(b"\"')]")
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which run of sentences is hashed from each sentence on.
+    """What a sentence is, and which run of sentences is hashed from each one on.
 
     A sentence ends at a line break, and at white space after ``.``, ``!`` or ``?``, where a closing
     quote or bracket may stand in between. Sentences are equal if their words are.
 
     Attributes:
-        n_sentences: the usual length of a span.
+        n_sentences: the least number of sentences in a span.
         least_words: a span takes more sentences until it has this many words, since runs such as
             "Yes. No. Yes." repeat by chance.
-        enough_words: a span ends early once it has this many words, since a repeat of that length
-            is no accident even if it is one sentence.
+        longest_sentence: a longer one counts as several, or a passage that was pasted into the
+            middle of one could hold no whole span. Any so many words without an end get one: after
+            a comma, colon or semicolon if possible, and at the word with the least hash. So the
+            cuts depend on the words nearby, not on where the sentence began.
     """
 
     n_sentences: int = 3
-    least_words: int = 12
-    enough_words: int = 40
+    least_words: int = 25
+    longest_sentence: int = 16
 
     def __post_init__(self):
-        if self.n_sentences < 1 or not 1 <= self.least_words <= self.enough_words:
-            raise ValueError("Need n_sentences >= 1 and 1 <= least_words <= enough_words")
+        if min(self.n_sentences, self.least_words, self.longest_sentence) < 1:
+            raise ValueError("All lengths must be at least 1")
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -73,14 +83,15 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
 def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     data, offsets = text_bytes(batch["text"])
     starts, ends = marked_runs(~is_blank(data), offsets)
-    first_words = _sentence_offsets(data, offsets, starts, ends)
+    words = hash_slices(data, starts, ends)
+    opens = _opens_sentence(data, offsets, starts, ends)
+    is_pause = np.isin(data[ends - 1], PAUSES)
+    opens[_cuts(opens[1:], is_pause, words, rule.longest_sentence) + 1] = True
+    first_words = np.flatnonzero(opens)
     owners = owners_of(starts[first_words[:-1]], offsets)
 
-    def after_words(n_words: int) -> np.ndarray:
-        return np.searchsorted(first_words, first_words[:-1] + n_words)
-
-    usual = np.arange(len(owners)) + rule.n_sentences
-    after = np.clip(usual, after_words(rule.least_words), after_words(rule.enough_words))
+    wordy_enough = np.searchsorted(first_words, first_words[:-1] + rule.least_words)
+    after = np.maximum(np.arange(len(owners)) + rule.n_sentences, wordy_enough)
     fits = np.flatnonzero(after <= offsets_of(np.bincount(owners))[owners + 1])
     first, end, owners = first_words[fits], first_words[after[fits]], owners[fits]
     span_ends = np.minimum(np.append(starts, len(data))[end], offsets[owners + 1])
@@ -89,18 +100,24 @@ def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
             "doc_id": batch["doc_id"].take(owners),
             "start": (starts[first] - offsets[owners]).astype(np.int32),
             "end": (span_ends - offsets[owners]).astype(np.int32),
-            "span": hash_runs(hash_slices(data, starts, ends), first, end).view(np.int64),
+            "span": hash_runs(words, first, end).view(np.int64),
         }
     )
 
 
-def _sentence_offsets(
+def _opens_sentence(
     data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> np.ndarray:
-    """The number of each sentence's first word, followed by the number of words."""
+    """Mark the first word of each sentence, and the place after the last word."""
     last = ends - 1
     last -= np.isin(data[last], CLOSERS) & (last > starts)
     opens = np.append(True, np.isin(data[last], STOPS))
     line_breaks = np.flatnonzero((data == ord("\n")) | (data == ord("\r")))
     opens[np.searchsorted(starts, np.concatenate([line_breaks, offsets]))] = True
-    return np.flatnonzero(opens)
+    return opens
+
+
+def _cuts(is_end: np.ndarray, is_pause: np.ndarray, words: np.ndarray, width: int) -> np.ndarray:
+    """For each ``width`` consecutive words, the best one to end a sentence with."""
+    ranks = np.where(is_end, 0, np.where(is_pause, 1, 2)) << 28 | (words >> 36).view(np.int64)
+    return sliding_minimum(ranks << 32 | np.arange(len(words)), width) & 0xFFFFFFFF

@@ -1,10 +1,12 @@
 """The corpus operators in plain Python, by the most direct means."""
 
 import re
+from functools import cache
 from itertools import combinations
 
 import numpy as np
 
+from needlemill.llm.buffers import hash_slices
 from tests.llm.support import runs_of
 
 
@@ -25,13 +27,12 @@ def repeated_sentences(docs, rule):
     seen = set()
     for doc_id, text in sorted(docs):
         content, covered = (text or "").encode(), set()
-        starts = _sentence_starts(content)
+        starts = _sentence_starts(content, rule.longest_sentence)
         borders = [*starts, len(content)]
         for first, start in enumerate(starts):
             for after in range(first + 1, len(borders)):
                 span = tuple(content[start : borders[after]].split())
-                is_usual = after - first >= rule.n_sentences and len(span) >= rule.least_words
-                if is_usual or len(span) >= rule.enough_words:
+                if after - first >= rule.n_sentences and len(span) >= rule.least_words:
                     if span in seen:
                         covered.update(range(start, borders[after]))
                     seen.add(span)
@@ -111,12 +112,26 @@ def _without(content, covered):
     return bytes(byte for at, byte in enumerate(content) if at not in covered)
 
 
-def _sentence_starts(content):
+@cache
+def _word_hash(word):
+    (value,) = hash_slices(np.frombuffer(word, np.uint8), np.array([0]), np.array([len(word)]))
+    return int(value) >> 36
+
+
+def _sentence_starts(content, longest):
     found = list(re.finditer(rb"\S+", content))
-    return [
-        word.start()
-        for before, word in zip([None, *found], found)
-        if before is None
-        or re.search(rb"""[.!?]["')\]]?\Z""", before[0])
-        or re.search(rb"[\r\n]", content[before.end() : word.start()])
-    ]
+    ends = {
+        number
+        for number, (word, following) in enumerate(zip(found, [*found[1:], None]))
+        if following is None
+        or re.search(rb"""[.!?]["')\]]?\Z""", word[0])
+        or re.search(rb"[\r\n]", content[word.end() : following.start()])
+    }
+    stretches = (range(first, first + longest) for first in range(len(found) - longest + 1))
+    cuts = {
+        min(stretch, key=lambda n: (found[n][0][-1] not in b",:;", _word_hash(found[n][0])))
+        for stretch in stretches
+        if ends.isdisjoint(stretch)
+    }
+    ends |= {-1, *cuts}
+    return [word.start() for number, word in enumerate(found) if number - 1 in ends]

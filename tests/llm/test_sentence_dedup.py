@@ -7,24 +7,28 @@ from tests.llm.brute_force import repeated_sentences
 from tests.llm.support import prose, table, with_clashes
 from tests.support import assert_rows
 
-PASSAGE = 'The mill stood by the weir. Its wheel was "broken." Nobody came to mend it!'
+PASSAGE = (
+    'The old mill stood right by the weir. Its wheel was said to be "broken." '
+    "In all those years, nobody ever came to mend it!"
+)
 
 
 def test_later_occurrences_go_and_the_first_stays(spark):
     docs = [
         (3, f"It was late.\n{PASSAGE.replace(' ', '  ')} So we left."),
         (2, f"{PASSAGE} We passed by. {PASSAGE}"),
-        (4, "The mill stood by the weir. Its wheel was new. Yes. No. Yes. No. Yes. No."),
+        (4, "The old mill stood right by the weir. Its wheel was new. Yes. No. Yes. No. Yes. No."),
     ]
     cleaned = remove_repeated_sentences(table(spark, docs)).select("doc_id", "text")
     expected = [(3, "It was late.\nSo we left."), (2, f"{PASSAGE} We passed by. "), docs[2]]
     assert_rows(cleaned, expected)
 
 
-def test_one_long_sentence_is_enough(spark):
-    docs = [(1, f"A start.\n{prose(50, 0)}\nAn end."), (2, f"Other words.\n{prose(50, 0)}\nMore.")]
-    cleaned = remove_repeated_sentences(table(spark, docs)).select("doc_id", "text")
-    assert_rows(cleaned, [docs[0], (2, "Other words.\nMore.")])
+def test_a_passage_inside_a_run_on_sentence_is_found(spark):
+    docs = [(n, f"{prose(30 + n, n)} {prose(60, 'passage')} {prose(30, n + 5)}") for n in (1, 2)]
+    first, second = remove_repeated_sentences(table(spark, docs)).sort("doc_id").collect()
+    assert first.text == docs[0][1] and len(second.text.split()) < len(docs[1][1].split()) - 30
+    assert second.text.startswith(prose(32, 2)) and second.text.endswith(prose(30, 7))
 
 
 @pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 1, 99), SpanRule(3, 5, 6)])
@@ -53,4 +57,4 @@ def test_no_documents(spark):
 
 def test_a_senseless_rule_is_refused():
     with pytest.raises(ValueError):
-        SpanRule(least_words=50, enough_words=40)
+        SpanRule(n_sentences=0)
