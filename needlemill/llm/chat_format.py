@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 from needlemill.functions.ragged import bounded_slices, list_array, offsets_of, owners_of, ranges
 from needlemill.llm.buffers import binary_array, text_bytes
 from needlemill.llm.frames import BATCH_BYTES, valid_text, whole_groups
+from needlemill.plans.joins import hinted_by_size
+from needlemill.plans.ordered import with_row_number
 from needlemill.plans.partitioning import bucket_of
+from needlemill.plans.storage import checkpointed
 
 FORMATTED_SCHEMA = (
     "conv_id long, part long, text string, loss_spans array<struct<start: int, end: int>>"
 )
+TURN_ORDER = ["turn", "role", "text"]
 CONTENT = 3
 
 
@@ -75,7 +79,7 @@ def format_conversations(
         turns: ``(conv_id, turn, role, text)``. Null roles and texts are empty, and a null turn is
             turn 0. Turns with equal numbers all count, in the order of role and text. Rows without
             a ``conv_id`` belong to no conversation and are left out.
-        part_turns: how many turn numbers make one part. A conversation that is longer comes in
+        part_turns: how many turns make one part. A conversation that is longer comes in
             several rows whose texts follow each other, so that no task holds all of it.
 
     Returns:
@@ -88,15 +92,10 @@ def format_conversations(
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_assemble(*rows, template) for rows in whole_groups(batches, ["conv_id", "part"]))
 
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(0))
-    rows = turns.where(F.col("conv_id").isNotNull()).select(
-        F.col("conv_id").cast("long"),
-        bucket_of(turn, part_turns).alias("part"),
-        turn.alias("turn"),
-        valid_text("role"),
-        valid_text("text"),
-    )
-    ordered = rows.repartition("conv_id", "part").sortWithinPartitions(*rows.columns)
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(0)).alias("turn")
+    rows = turns.select(F.col("conv_id").cast("long"), turn, valid_text("role"), valid_text("text"))
+    parts = _with_parts(rows.dropna(subset="conv_id"), part_turns).repartition("conv_id", "part")
+    ordered = parts.sortWithinPartitions("conv_id", "part", *TURN_ORDER)
     return ordered.mapInArrow(assemble, FORMATTED_SCHEMA)
 
 
@@ -120,6 +119,20 @@ def read_masked(text: Column, spans: Column, template: ChatTemplate = ChatTempla
     )
 
 
+def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Divide conversations by turn number, or by counting where equal numbers overfill parts."""
+    numbered = turns.withColumn("part", bucket_of(F.col("turn"), part_turns))
+    sizes = numbered.groupBy("conv_id", "part").count()
+    overfull = checkpointed(sizes.where(F.col("count") > 2 * part_turns).select("conv_id"))
+    if overfull.count() == 0:
+        return numbered
+    overfull = hinted_by_size(overfull)
+    crowded = turns.join(overfull, "conv_id", "left_semi")
+    counted = with_row_number(crowded, ["conv_id"], TURN_ORDER, "part")
+    counted = counted.withColumn("part", bucket_of(F.col("part") - 1, part_turns))
+    return numbered.join(overfull, "conv_id", "left_anti").unionByName(counted)
+
+
 def _assemble(turns: pa.RecordBatch, parts: np.ndarray, template: ChatTemplate) -> pa.RecordBatch:
     """Lay the five segments of every turn out in one buffer, which then is the result's column."""
     segments = [

@@ -80,7 +80,7 @@ def small_batches(
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: list[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Regroup batches that are sorted by integer keys, so that no key spans two of them.
+    """Regroup batches that are sorted by non-null integer keys, so that no key spans two of them.
 
     Yields each batch with the offsets of its groups. Unlike ``applyInArrow``, this lets one numpy
     call work on thousands of small groups.
@@ -88,9 +88,7 @@ def whole_groups(
     held = None
     for batch in filter(len, batches):
         held = batch if held is None else pa.concat_batches([held, batch])
-        columns = [held[key].fill_null(0).to_numpy() for key in keys]
-        nulls = [held[key].is_null().to_numpy(zero_copy_only=False) for key in keys]
-        offsets = run_offsets(*columns, *nulls)[:-1]
+        offsets = run_offsets(*(held[key].to_numpy() for key in keys))[:-1]
         if len(offsets) > 1:
             yield held[: offsets[-1]], offsets
             held = held[offsets[-1] :]

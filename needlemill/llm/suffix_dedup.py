@@ -6,8 +6,8 @@ that equal *windows*, the strings of the least length that counts, always meet:
 1. A window's *anchor* is the least hash of its substrings of about a third of its length.
    Neighbouring windows mostly have the same one, and together form a *fragment*. Every window
    belongs to exactly one fragment, and equal windows have equal anchors.
-2. Fragments are grouped by anchor, as hashes without their text. Copies of a whole fragment are
-   folded into its first occurrence, so a passage costs the same however often it occurs.
+2. Fragments are grouped by anchor, without their text. Those that also agree in a 64-bit hash of
+   all their bytes are folded into the first, so a passage costs the same however often it occurs.
 3. The different fragments that share an anchor are fetched and dealt into collections. Each
    collection's transform and common prefixes are built column by column (:mod:`bwt`), and show
    which of its windows are equal.
@@ -190,8 +190,8 @@ def _cut_batch(batch: pa.RecordBatch, window: int, crowded: np.ndarray) -> pa.Re
     starts, ends, anchors, contents = np.hstack([np.empty((4, 0), np.int64), *blocks])
     owners = owners_of(starts, offsets)
     doc_ids = batch["doc_id"].to_numpy()[owners]
-    is_copy = np.ones(len(starts), bool)
-    is_copy[np.unique(contents, return_index=True)[1]] = False
+    _, firsts, kinds = np.unique(contents, return_index=True, return_inverse=True)
+    is_copy = (starts > starts[firsts][kinds]) & (anchors == anchors[firsts][kinds])
     scattered = mix(doc_ids.view(np.uint64) * GOLDEN + starts.view(np.uint64)).view(np.int64)
     return pa.record_batch(
         {

@@ -72,6 +72,14 @@ def test_odd_rows(spark):
     }
 
 
+def test_a_conversation_without_turn_numbers_is_divided_too(cramped):
+    said = [("user", f"{number:03}") for number in range(100)]
+    turns = [*((1, None, *turn) for turn in said[::-1]), (2, 0, "user", "short")]
+    formatted = format_conversations(table(cramped, turns, TURNS), part_turns=10)
+    assert formatted.count() == 11
+    assert read_back(formatted) == {1: (tuple(said), ()), 2: ((("user", "short"),), ())}
+
+
 def test_no_turns(spark):
     assert format_conversations(table(spark, [], TURNS)).collect() == []
 
