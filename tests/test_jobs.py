@@ -305,7 +305,7 @@ def test_file_requests_get_a_report_or_a_reason(
     expected = [(f"{number}.csv", *rest) for number, *rest in folders.search_files_csv_report(odd)]
     assert_rows(read_csv_reports(spark, reports), expected)
     failed = dict(rows_of(read_stored(spark, out, "failed")))
-    reported = [int(path.stem) for path in Path(reports).glob("*.csv")]
+    reported = [int(path.name.split(".")[0]) for path in Path(reports).glob(f"*.{ONLY_PART}.csv")]
     named = [
         row.request_id for row in odd.search_requests if None not in (row.list_id, row.file_id)
     ]
