@@ -22,16 +22,12 @@ class Size(NamedTuple):
 
 def measure(table: DataFrame) -> Size:
     """Run a job to size a table. Spark's estimates ignore ``explode`` and can be far too low."""
-    row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(ROW_BYTES).cast("long"))
-    n_rows, n_bytes = table.agg(F.count("*"), F.sum(row_bytes)).first()
-    return Size(n_rows, n_bytes or 0)
+    return Size(*table.agg(F.count("*"), _total_bytes(table)).first())
 
 
 def hinted_by_size(table: DataFrame) -> DataFrame:
     """Measure a stored table and hint a broadcast join if it is small, else a sort-merge join."""
-    if measure(table).n_bytes <= limits_of(table.sparkSession).broadcast_bytes:
-        return F.broadcast(table)
-    return shuffled(table)
+    return _hinted(table, measure(table).n_bytes)
 
 
 def shuffled(table: DataFrame) -> DataFrame:
@@ -47,9 +43,13 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     """Prepare derived rows as the right side of a join whose left side may have hot keys.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, which an
-    aggregate on the join key does not. The checkpoint restores that and makes measuring cheap.
+    aggregate on the join key does not. The checkpoint restores that, and is measured as it is
+    written.
     """
-    return hinted_by_size(checkpointed(rows))
+    observed = rows.observe("size", _total_bytes(rows))
+    stored = checkpointed(observed)
+    size = observed._jdf.queryExecution().observedMetrics().get("size")
+    return _hinted(stored, size.get().getLong(0)) if size.isDefined() else hinted_by_size(stored)
 
 
 def salt_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -81,6 +81,17 @@ def salted_join(rows: DataFrame, payloads: DataFrame, keys: list[str], spread_by
     return salted.join(shuffled(copies), [*keys, "salt"]).drop("salt")
 
 
+def _hinted(table: DataFrame, n_bytes: int) -> DataFrame:
+    if n_bytes <= limits_of(table.sparkSession).broadcast_bytes:
+        return F.broadcast(table)
+    return shuffled(table)
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    row_bytes = sum((_field_bytes(field) for field in table.schema), F.lit(ROW_BYTES).cast("long"))
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
+
+
 def _field_bytes(field: T.StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
