@@ -108,8 +108,8 @@ def read_documents(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         {"at": F.monotonically_increasing_id(), "fail_state": line.try_cast("long")}
     )
     links = with_row_number(links, ["automaton_id"], ["block", "at"], "state", bucket=links.block)
-    targets = members(r'\A {6}".*\d}\z', "targets", "map<string, bigint>")
-    kinds = members(r'\A {6}".*"}\z', "kinds", "map<string, string>")
+    targets = members(r'(?s)\A {6}".*\d}\z', "targets", "map<string, bigint>")
+    kinds = members(r'(?s)\A {6}".*"}\z', "kinds", "map<string, string>")
     edges = F.map_zip_with("targets", F.coalesce("kinds", F.create_map()), _edge)
     return {
         "pattern": members(r'\A  "pattern":', "pattern", "string").drop("state"),

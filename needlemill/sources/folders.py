@@ -3,7 +3,7 @@
 ``file_name`` is the path below the folder. A file may hold up to 2 GiB; for longer ones see
 :mod:`needlemill.sources.large_files`.
 
-Spark's own file sources keep their listing on the driver, give no row for an empty file, and pass
+Spark's own file sources keep their listing on one machine, give no row for an empty file, and pass
 over names that start with a dot or an underscore. So folders are listed and read by tasks here.
 """
 

@@ -112,6 +112,16 @@ def running(request, queries, spark, house):
         pool.shutdown(cancel_futures=True)
 
 
+def rows_despite_loss(frame):
+    """Return a DataFrame's rows, after checking that they come again once all shuffles are lost."""
+    spark, before = frame.sparkSession, frame.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert not spark._jsc.getPersistentRDDs()
+    assert_rows(frame, before)
+    return before
+
+
 def final_plan(frame):
     """Run a DataFrame and return the physical plan that it ended up with."""
     frame.collect()

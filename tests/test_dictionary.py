@@ -12,14 +12,17 @@ from needlemill.dictionary.inspection import integrity_problems, next_states
 from needlemill.dictionary.tables import OPTIONS_SCHEMA, TABLE_SCHEMAS, build_dictionary
 from needlemill.jobs import build
 from needlemill.operators.patterns import IgnoredPatternsWarning, active_entries, apply_edits
-from needlemill.queries.dictionaries import build_single_pattern_automata
+from needlemill.queries.dictionaries import (
+    build_multi_pattern_automata,
+    build_single_pattern_automata,
+)
 from needlemill.sinks.tables import read_stored
 from needlemill.sources.automaton_files import read_automaton_folder
 from needlemill.sources.tables import SCHEMAS, read_table
 from tests.brute_force import dictionaries as brute_force
-from tests.brute_force.basics import grouped, search
+from tests.brute_force.basics import Warehouse, grouped, search
 from tests.odd_warehouse import write_table
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings
 
 PATTERNS = ["GTCA", "TCT", "TC", "TTGTTT"]
 TEXT = "GTCTCAGTCATTGTTTGTTTC"
@@ -198,6 +201,17 @@ def test_json_documents_read_back_as_sound_automata(cramped, odd, tmp_path):
     assert wrong_fail_links(automata).collect() == []
 
 
+def test_documents_read_back_in_many_blocks_whatever_their_symbols(spark, tmp_path):
+    awkward = ['"1": ', "\N{LINE SEPARATOR}\x85", "\r\n", "7},", "\\", "null", "\0😀", "7},"]
+    sets = [(1, "", None, None, True), (2, "", None, None, False)]
+    patterns = [(n, 1 + n % 2, awkward[n // 2]) for n in range(2 * len(awkward))]
+    write_table(tmp_path / "pattern_sets.parquet", "pattern_sets", sets)
+    write_table(tmp_path / "patterns.parquet", "patterns", patterns)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 200}):
+        states = rows_of(build_multi_pattern_automata(spark, str(tmp_path)))
+    assert_rows(states, brute_force.build_multi_pattern_automata(Warehouse(tmp_path)))
+
+
 def test_a_document_with_millions_of_transitions_is_saved_and_read_back(spark, tmp_path):
     alphabet = "".join(map(chr, range(0x4E00, 0x4E00 + 7_000)))
     pattern = alphabet[:100] * 3

@@ -16,7 +16,7 @@ from needlemill.plans.storage import CHECKPOINT_SETTING, shared_folder, work_fol
 from needlemill.queries.catalog import QUERIES
 from needlemill.session import configure
 from tests.brute_force.basics import regions
-from tests.support import assert_rows, final_plan, limits, rows_of, settings
+from tests.support import assert_rows, final_plan, limits, rows_despite_loss, rows_of, settings
 
 
 def largest_share(rows):
@@ -135,12 +135,7 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
 @pytest.mark.parametrize("name", ["dictionary_edges_by_depth", "matches_across_turns"])
 def test_results_survive_the_loss_of_all_shuffle_output(cramped, odd, name):
-    result = QUERIES[name](cramped, odd.data_dir)
-    before = rows_of(result)
-    environment = cramped._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    assert not cramped._jsc.getPersistentRDDs()
-    assert_rows(result, before)
+    assert rows_despite_loss(QUERIES[name](cramped, odd.data_dir))
 
 
 def test_a_broadcast_search_reads_two_columns_and_shuffles_nothing(spark, odd):
