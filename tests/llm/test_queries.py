@@ -15,7 +15,7 @@ from needlemill.llm.tokenizing import tokenizer_path
 from needlemill.sources.tables import read_table
 from tests.brute_force.basics import Warehouse, grouped
 from tests.llm import brute_force
-from tests.support import assert_columns, assert_rows
+from tests.support import assert_columns, assert_rows, rows_despite_loss
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +46,7 @@ def test_packed_documents(spark, sample, docs):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         for number, piece in enumerate(np.split(ids, range(2_048, len(ids), 2_048))):
             expected.append((doc_id, number, 2_048 * number, len(piece), zlib.crc32(piece)))
-    rows = packed.collect()
+    rows = rows_despite_loss(packed)
     assert_rows([row[:5] for row in rows], expected)
     n_tokens = sum(row.length for row in rows)
     assert len({row.sequence_id for row in rows}) == math.ceil(n_tokens / 2_048)
@@ -55,20 +55,21 @@ def test_packed_documents(spark, sample, docs):
 def test_documents_without_repeated_sentences(spark, sample, docs):
     cleaned = brute_force.repeated_sentences(docs, SpanRule())
     expected = [(doc_id, text, n_covered(runs), len(runs)) for doc_id, text, runs in cleaned]
-    assert_rows(queries.documents_without_repeated_sentences(spark, sample.data_dir), expected)
+    result = queries.documents_without_repeated_sentences(spark, sample.data_dir)
+    assert_rows(rows_despite_loss(result), expected)
 
 
 def test_document_classes(spark, sample, docs):
     classes = queries.document_classes(spark, sample.data_dir)
     assert_columns(classes, "doc_id long, class_id long, n_links long")
-    assert_rows(classes, brute_force.classes(docs))
+    assert_rows(rows_despite_loss(classes), brute_force.classes(docs))
 
 
 def test_source_mix(spark, sample):
     mix = queries.source_mix(spark, sample.data_dir)
     columns = "doc_id long, size long, source_size long, target double, taken long"
     assert_columns(mix, f"{columns}, source string, copies long")
-    rows = mix.collect()
+    rows = rows_despite_loss(mix)
     assert_rows([row[:4] for row in rows], by_sql(sample, duckdb_sql.SOURCE_TARGETS))
     assert all(row.taken in (0, row.size, 2 * row.size) for row in rows)
     for members in grouped((row.source, row) for row in rows).values():
@@ -97,13 +98,13 @@ def test_repeated_bytes_report(spark, sample, docs):
         + (hashlib.sha256(kept).hexdigest(),)
         for doc_id, runs, kept in brute_force.repeated_bytes(docs, 100)
     ]
-    assert_rows(report, expected)
+    assert_rows(rows_despite_loss(report), expected)
 
 
 def test_nearest_embeddings(spark, sample):
     found = queries.nearest_embeddings(spark, sample.data_dir)
     assert_columns(found, "query_id long, rank int, vec_id long, score double")
-    assert_rows(found, by_sql(sample, duckdb_sql.EXACT_NEAREST_EMBEDDINGS))
+    assert_rows(rows_despite_loss(found), by_sql(sample, duckdb_sql.EXACT_NEAREST_EMBEDDINGS))
 
 
 @pytest.mark.parametrize("house", ["sample", "odd"])
