@@ -17,6 +17,8 @@ from needlemill.plans.partitioning import spread
 from needlemill.plans.storage import work_folder
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+PLACE_SCHEMA = "file_name string, row_index long, offset long, sequence_id long"
+ROW_KEY = ["file_name", "row_index"]
 ID_TYPE = np.dtype("<u4")
 
 
@@ -47,9 +49,9 @@ def pack_pieces(
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, which place the pieces in as few sequences as are found.
 
-    The pieces are written to the shared folder, so that a lost executor costs no tokenizing, and
-    dealt by hash into shards. Each shard has about the whole's spread of lengths and is packed by
-    itself, by bin completion. Dividing costs about half a sequence per shard.
+    The pieces are written to the shared folder, so that a lost executor costs no tokenizing. Their
+    lengths are dealt by hash into shards. Each shard has about the whole's spread of lengths and is
+    packed by itself, by bin completion. Dividing costs about half a sequence per shard.
 
     Args:
         pieces: rows with ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other
@@ -60,19 +62,18 @@ def pack_pieces(
     spark, pieces = pieces.sparkSession, pieces.drop("sequence_id", "offset")
     path = work_folder(spark, "pieces")
     pieces.select(F.struct("*").alias("row")).write.parquet(path, compression="zstd")
-    stored = spark.read.parquet(path)
+    stored = spark.read.parquet(path).select(*(f"_metadata.{name}" for name in ROW_KEY), "row")
     n_shards = stored.count() // shard_pieces + 1
 
-    def place(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        rows = pa.Table.from_struct_array(group["row"])
-        bins, offsets = _place(rows, capacity, steps_per_piece * max(len(rows), 1_000))
-        sequence_ids = bins * n_shards + key[0].as_py()
-        return rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+    def place(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
+        bins, offsets = _place(shard, capacity, steps_per_piece * max(len(shard), 1_000))
+        places = shard.select(ROW_KEY).append_column("offset", [offsets])
+        return places.append_column("sequence_id", [bins * n_shards + key[0].as_py()])
 
-    shard = F.pmod(F.xxhash64("row.doc_id", "row.piece", "_metadata.row_index"), F.lit(n_shards))
-    places = (F.lit(None).cast("long").alias(name) for name in ("sequence_id", "offset"))
-    schema = stored.select("row.*", *places).schema
-    return stored.select(shard.alias("shard"), "row").groupBy("shard").applyInArrow(place, schema)
+    shard = F.pmod(F.xxhash64("row.doc_id", "row.piece", "row_index"), n_shards).alias("shard")
+    sizes = stored.select(shard, *ROW_KEY, "row.doc_id", "row.piece", "row.length")
+    places = sizes.groupBy("shard").applyInArrow(place, PLACE_SCHEMA)
+    return stored.join(places.hint("merge"), ROW_KEY).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def _pieces(
     batch: pa.RecordBatch, encoder: TextEncoder, capacity: int, end_id: int
 ) -> pa.RecordBatch:
     ids, offsets = encoder.encode(batch["text"])
-    ids, n_tokens = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE), np.diff(offsets) + 1
+    ids, n_tokens = np.insert(ids.astype(ID_TYPE), offsets[1:], end_id), np.diff(offsets) + 1
     n_pieces = -(-n_tokens // capacity)
     owners, numbers = np.repeat(np.arange(len(batch)), n_pieces), ranges(0, n_pieces)
     lengths = np.minimum(n_tokens[owners] - numbers * capacity, capacity)
