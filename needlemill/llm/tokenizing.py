@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from needlemill.functions.ragged import offsets_of, ranges
+from needlemill.functions.ragged import find_sorted, offsets_of
+from needlemill.llm.buffers import hash_slices, text_bytes
 
-ENCODED_BYTES = 8 << 20
-MOST_CACHED_BYTES = 96 << 20
+ENCODED_BYTES = 2 << 20
+MOST_CACHED_BYTES = 48 << 20
 WORDS_PER_CALL = 1_000
 PROBE = "It's  a\tprobe,\n(of 12\v3)\fé\r\N{COMBINING ACUTE ACCENT} 'll end ."
 
@@ -28,7 +29,7 @@ class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for whole columns.
 
     If the tokenizer drops white space and treats each word by itself, the ids of the words seen so
-    far are kept, and texts are put together from them. That is about ten times faster.
+    far are kept, and texts are put together from them. That is several times faster.
     """
 
     def __init__(self, definition: str):
@@ -37,7 +38,11 @@ class TextEncoder:
         self._tokenizer.no_padding()
         word_by_word = chain.from_iterable(map(self._ids_of, PROBE.split()))
         self._is_wordwise = self._ids_of(PROBE) == list(word_by_word)
-        self._forget_words()
+
+        self._words = pa.array([], pa.string())
+        self._ids = np.empty(0, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
+        self._offsets = np.zeros(1, np.int32)
+        self._hashes, self._numbers_by_hash = np.empty(0, np.uint32), np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of texts without nulls end to end, and their ``n + 1`` offsets."""
@@ -45,33 +50,52 @@ class TextEncoder:
             encoded = [np.array(self._ids_of(text), np.uint32) for text in texts.to_pylist()]
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
         words = pc.ascii_split_whitespace(texts)
-        numbers = self._number_words(words.flatten())
-        starts = self._offsets[numbers]
-        lengths = self._offsets[numbers + 1] - starts
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets.to_numpy()]
+        distinct = words.flatten().dictionary_encode()
+        numbers = self._number_words(distinct.dictionary)
+        cached = pa.ListArray.from_arrays(self._offsets, self._ids)
+        ids = cached.take(numbers).take(distinct.indices)
+        pa.default_memory_pool().release_unused()
+        return ids.values.to_numpy(), ids.offsets.take(words.offsets).to_numpy().astype(np.int64)
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget_words(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
-
     def _number_words(self, words: pa.Array) -> np.ndarray:
-        """Return each word's number in the cache, after adding those that it lacks."""
-        if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > MOST_CACHED_BYTES:
-            self._forget_words()
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words.cast(self._words.type)]).dictionary_encode()
-        self._words = numbered.dictionary
-        ids, lengths = [self._ids], [np.diff(self._offsets)]
-        for first in range(n_known, len(self._words), WORDS_PER_CALL):
-            unknown = self._words[first : first + WORDS_PER_CALL].to_pylist()
-            found = self._tokenizer.encode(unknown, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, np.uint32))
-            lengths.append(np.bincount(np.array(found.word_ids, np.intp), minlength=len(unknown)))
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
-        return numbered.indices.to_numpy()[n_known:]
+        """Return each distinct word's number in the cache, after adding those that it lacks."""
+        if self._words.nbytes + self._ids.nbytes > MOST_CACHED_BYTES:
+            self._keep_first(len(self._words) // 2)
+        data, offsets = text_bytes(words)
+        hashes = hash_slices(data, offsets[:-1], offsets[1:]).astype(np.uint32)
+        order, numbers = np.argsort(hashes), np.full(len(words), -1)
+        places = find_sorted(self._hashes, hashes[order])
+        hits, cached = order[places >= 0], self._numbers_by_hash[places[places >= 0]]
+        is_same = np.asarray(pc.equal(words.take(hits), self._words.take(cached)), bool)
+        numbers[hits[is_same]] = cached[is_same]
+
+        unknown = order[numbers[order] < 0]
+        numbers[unknown] = len(self._words) + np.arange(len(unknown))
+        places = np.searchsorted(self._hashes, hashes[unknown], "right")
+        self._hashes = np.insert(self._hashes, places, hashes[unknown])
+        self._numbers_by_hash = np.insert(self._numbers_by_hash, places, numbers[unknown])
+        self._learn(words.take(unknown).cast(pa.string()))
+        return numbers
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, offsets = [self._ids], [self._offsets]
+        for first in range(0, len(words), WORDS_PER_CALL):
+            part = words[first : first + WORDS_PER_CALL].to_pylist()
+            found = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, self._ids.dtype))
+            ends = np.searchsorted(found.word_ids, np.arange(len(part)), "right")
+            offsets.append(offsets[-1][-1] + ends.astype(np.int32))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
+
+    def _keep_first(self, n_words: int) -> None:
+        """Forget the words that were met last, which tend to be the rarest."""
+        self._words, self._offsets = self._words[:n_words], self._offsets[: n_words + 1]
+        self._ids, stays = self._ids[: self._offsets[-1]], self._numbers_by_hash < n_words
+        self._hashes, self._numbers_by_hash = self._hashes[stays], self._numbers_by_hash[stays]
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], TextEncoder]:

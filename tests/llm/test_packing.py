@@ -36,7 +36,7 @@ def assert_gapless(rows, capacity):
 
 @pytest.mark.parametrize("file_name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_cached_words_give_the_tokenizers_own_ids(file_name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MOST_CACHED_BYTES", 20_000)
+    monkeypatch.setattr(tokenizing, "MOST_CACHED_BYTES", 5_000)
     definition, chance = Path(tokenizer_path(file_name)).read_text("utf-8"), random.Random(0)
     encoder, plain = TextEncoder(definition), Tokenizer.from_str(definition)
     for _ in range(6):
