@@ -181,25 +181,32 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 def _cut_batch(batch: pa.RecordBatch, window: int, crowded: np.ndarray) -> pa.RecordBatch:
-    """List a batch's fragments. Copies within it get no content, and a key that scatters them."""
+    """List a batch's fragments.
+
+    Copies within the batch are merged into runs, which get no content and a key that scatters them.
+    """
     data, offsets = text_bytes(batch["text"])
     blocks = [
         _cut_block(data, offsets, first, window, crowded)
         for first in range(0, len(data) - window + 1, BLOCK_WINDOWS)
     ]
     starts, ends, anchors, contents = np.hstack([np.empty((4, 0), np.int64), *blocks])
-    owners = owners_of(starts, offsets)
-    doc_ids = batch["doc_id"].to_numpy()[owners]
     _, firsts, kinds = np.unique(contents, return_index=True, return_inverse=True)
     is_copy = (starts > starts[firsts][kinds]) & (anchors == anchors[firsts][kinds])
+    places = starts, ends, owners_of(starts, offsets)
+    copied = merge_spans(*(values[is_copy] for values in places))
+    starts, ends, owners = (np.append(own[~is_copy], runs) for own, runs in zip(places, copied))
+
+    doc_ids, n_own = batch["doc_id"].to_numpy()[owners], len(starts) - len(copied[0])
     scattered = mix(doc_ids.view(np.uint64) * GOLDEN + starts.view(np.uint64)).view(np.int64)
+    no_contents = pa.nulls(len(copied[0]), pa.int64())
     return pa.record_batch(
         {
             "doc_id": doc_ids,
             "start": (starts - offsets[owners]).astype(np.int32),
             "end": (ends - offsets[owners]).astype(np.int32),
-            "anchor": np.where(is_copy, scattered, anchors),
-            "content": pa.array(contents, mask=is_copy),
+            "anchor": np.append(anchors[~is_copy], scattered[n_own:]),
+            "content": pa.concat_arrays([pa.array(contents[~is_copy]), no_contents]),
         }
     )
 
