@@ -125,6 +125,7 @@ def _with_distances(profiles: DataFrame, members: DataFrame, k: int) -> DataFram
         return F.sqrt(F.greatest(1 - 2 * product + norm, F.lit(0.0)))
 
     distances = {c: distance(c, norm) for c, norm in zip(sizes, norms)}
+    # A profile that is alone in its cluster is that cluster's mean, whatever rounding says.
     if members is profiles:
         distances |= {c: F.when(cluster == c, 0.0).otherwise(distances[c]) for c in lone}
     measured = (

@@ -74,9 +74,12 @@ def extend_dictionary(folder: str, edits: DataFrame) -> DataFrame:
     return changed_states(before.among(touched), after.among(touched))
 
 
-def index_dictionary(spark: SparkSession, folder: str, per_list: bool = False) -> None:
-    """Prepare the search of a saved dictionary once, and save it for :func:`load_search`."""
-    load_dictionary(spark, folder).search(per_list).save(_index_folder(spark, folder, per_list))
+def index_dictionary(
+    spark: SparkSession, folder: str, per_list: bool = False, search: PatternSearch | None = None
+) -> None:
+    """Save a dictionary's search for :func:`load_search`; it is prepared unless it is given."""
+    search = search or load_dictionary(spark, folder).search(per_list)
+    search.save(_index_folder(spark, folder, per_list))
 
 
 def load_search(spark: SparkSession, folder: str, per_list: bool = False) -> PatternSearch:

@@ -133,16 +133,15 @@ def search_and_save(texts: DataFrame, patterns: DataFrame, folder: str) -> DataF
 
     Writes ``<folder>/dictionary`` and ``<folder>/matches``, and returns the latter.
     """
+    spark, search = texts.sparkSession, PatternSearch(patterns, by="set_id")
 
     def save() -> None:
         dictionary = build_dictionary(active_entries(patterns), precompute=False)
         save_dictionary(dictionary, f"{folder}/dictionary")
-        index_dictionary(texts.sparkSession, f"{folder}/dictionary", per_list=True)
+        index_dictionary(spark, f"{folder}/dictionary", per_list=True, search=search)
 
-    def search() -> DataFrame:
-        return store_table(find_matches(texts, patterns, by="set_id"), folder, "matches")
-
-    return run_together(texts.sparkSession, search, save)[0]
+    store_matches = partial(store_table, search.matches(texts), folder, "matches")
+    return run_together(spark, store_matches, save)[0]
 
 
 def search_saved(
