@@ -33,7 +33,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame, whole_characters: bool = Fal
     outcome = cut(F.when(F.col("removed").isNotNull(), content), "removed")
     kept = F.when(F.size("removed.runs") > 0, F.col("removed.kept")).otherwise(content)
     results = {"removed": F.col("removed.runs"), "kept": kept}
-    return joined.withColumn("removed", outcome).withColumns(results)
+    # The generator keeps a later filter from cutting each text a second time.
+    return joined.withColumn("removed", F.explode_outer(F.array(outcome))).withColumns(results)
 
 
 def with_kept_text(docs: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         parts = (tokenize(texts[rows]) for rows in text_slices(texts))
         return pa.concat_arrays([_judge(tokens, model, machine, strengths) for tokens in parts])
 
-    judged = spread(docs).withColumn("score", judge(valid_text()))
+    # The generator keeps a later filter from scoring each text a second time.
+    judged = spread(docs).withColumn("score", F.explode_outer(F.array(judge(valid_text()))))
     return judged.withColumns({name: F.col("score")[name] for name in ("score", "clauses")})
 
 

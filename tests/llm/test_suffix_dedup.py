@@ -12,7 +12,7 @@ from needlemill.llm.bwt import sort_suffixes
 from needlemill.llm.suffix_dedup import remove_repeated_bytes, remove_repeated_text
 from tests.llm.brute_force import repeated_bytes
 from tests.llm.support import prose, table, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 RESULT = ["doc_id", "removed", "kept"]
 
@@ -62,6 +62,7 @@ def test_a_repeat_needs_the_whole_window_within_one_document(spark):
     docs += [(5, text[150:250]), (6, "z" * 101)]
     cut = remove_repeated_bytes(table(spark, docs)).where("size(removed) > 0")
     assert_rows(cut.select(*RESULT), [(4, [(1, 101)], b"()"), (6, [(1, 101)], b"z")])
+    assert final_plan(cut).count("ArrowEvalPython") == 1
 
 
 def test_crowded_anchors_change_no_result(spark):
@@ -78,7 +79,7 @@ def test_crowded_anchors_change_no_result(spark):
 def test_odd_rows(spark):
     very_long = prose(40_000, 1)
     docs = [(1, None), (2, ""), (3, prose(40, 0)), (4, prose(40, 0)), (5, very_long)]
-    docs.append((2**62, f"x{very_long[:120_000]}y"))
+    docs += [(6, "a" * 200_000), (2**62, f"x{very_long[:120_000]}y")]
     rows = with_clashes(table(spark, [*docs, docs[2], (None, very_long)]), "anchor start kept")
     cut = remove_repeated_bytes(rows)
     assert cut.columns == ["doc_id", "text", "anchor", "start", "removed", "kept"]

@@ -8,7 +8,7 @@ import pytest
 from needlemill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from needlemill.llm.transducers import Transducer, compile_machine, compose
 from tests.llm.support import prose, table, with_clashes, words
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 LABELS = "doc_id long, toxic int"
 ABUSIVE = [
@@ -60,6 +60,7 @@ def test_odd_rows(spark):
     assert_rows([(row.score, len(row.clauses)) for row in clean], [(0.01 / 1.01, 0)] * 4)
     assert [clause.tokens for clause in toxic.clauses] == ["you idiot , you moron !"]
     assert 0.8 < toxic.score < 1
+    assert final_plan(scored.where("score > 0.5")).count("ArrowEvalPython") == 1
 
 
 def test_unknown_insults_are_learned_with_their_unseen_forms(spark):
