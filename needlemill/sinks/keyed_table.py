@@ -37,7 +37,11 @@ class KeyedTable:
 
     def next_number(self) -> int:
         """The number after that of the last merge."""
-        return max(self._numbers("changes"), default=-1) + 1
+        return max(self.merge_numbers(), default=-1) + 1
+
+    def merge_numbers(self) -> list[int]:
+        """The numbers of all merges that were completed, in order."""
+        return self._numbers("changes")
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """Return the rows as they are now, or as they were before a merge.
