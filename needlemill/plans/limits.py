@@ -23,6 +23,7 @@ class Limits:
         segment_pieces: consecutive pieces of a long text that are joined into one row.
         salt_rows: rows of a hot key that share one copy of the large value they are joined to.
         group_rows: rows handed to one call of a grouped Arrow function or written to one file.
+        bundle_batches: finished micro-batches of an appended table that are bundled into one.
     """
 
     broadcast_chars: int = 4_000_000
@@ -36,6 +37,7 @@ class Limits:
     segment_pieces: int = 64
     salt_rows: int = 128
     group_rows: int = 500_000
+    bundle_batches: int = 100
 
 
 def limits_of(spark: SparkSession) -> Limits:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from needlemill.plans.limits import limits_of
 from needlemill.sinks.versions import current_version, current_versions, new_version
 
 
@@ -33,11 +34,28 @@ def read_stored(
 
 
 def store_batch(rows: DataFrame, folder: str, name: str, batch_id: int) -> DataFrame:
-    """Append a micro-batch under its id, so that a replay replaces it and never doubles it."""
-    return store_table(rows, folder, f"{name}/{batch_id}")
+    """Append a micro-batch under its id, so that a replay replaces it and never doubles it.
+
+    Earlier batches can no longer be replayed. Once ``bundle_batches`` of them have gathered, they
+    are copied into the few large files of ``<name>/bundles/<last id>``, which readers take instead.
+    """
+    spark, table = rows.sparkSession, f"{folder}/{name}"
+    if batch_id % limits_of(spark).bundle_batches == 0:
+        _, loose = _bundles_and_batches(spark, table)
+        if finished := [path for number, path in loose.items() if number < batch_id]:
+            bundle = spark.read.schema(rows.schema).parquet(*finished).hint("rebalance")
+            store_table(bundle, table, f"bundles/{batch_id - 1}")
+    return store_table(rows, table, str(batch_id))
 
 
 def read_batches(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """Read the declared columns of all batches, in one scan."""
-    paths = current_versions(spark, f"{folder}/{name}").values()
+    bundles, loose = _bundles_and_batches(spark, f"{folder}/{name}")
+    paths = [*bundles.values(), *loose.values()]
     return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
+def _bundles_and_batches(spark: SparkSession, table: str) -> tuple[dict[int, str], dict[int, str]]:
+    """The paths of a table's bundles and of the batches after them, by number."""
+    bundles = current_versions(spark, f"{table}/bundles")
+    return bundles, current_versions(spark, table, after=max(bundles, default=-1))

@@ -48,9 +48,14 @@ def numbered_outputs(spark: SparkSession, folder: str, before: int | None = None
     return numbers
 
 
-def current_versions(spark: SparkSession, folder: str) -> dict[int, str]:
-    """The newest complete version of every output ``<folder>/<number>``, from one search."""
-    markers = matching_paths(spark, folder, f"[0-9]*/v[0-9]*/{MARKER}")
+def current_versions(spark: SparkSession, folder: str, after: int = -1) -> dict[int, str]:
+    """The newest complete version of every output ``<folder>/<number>``, from one search.
+
+    Outputs up to the number ``after`` are not looked into.
+    """
+    if not (wanted := ",".join(str(n) for n in _numbers(spark, folder, "") if n > after)):
+        return {}
+    markers = matching_paths(spark, folder, f"{{{wanted}}}/v[0-9]*/{MARKER}")
     found = (re.search(rf"/([0-9]+)/v([0-9]+)/{MARKER}\Z", path) for path in markers)
     versions = sorted((int(path[1]), int(path[2])) for path in found if path)
     return {number: f"{folder}/{number}/v{version}" for number, version in versions}

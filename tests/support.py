@@ -32,6 +32,7 @@ TINY_LIMITS = {
     "segment_pieces": 2,
     "salt_rows": 2,
     "group_rows": 4,
+    "bundle_batches": 2,
 }
 
 

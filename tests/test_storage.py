@@ -9,11 +9,11 @@ from needlemill.functions.strings import WHITE_SPACE
 from needlemill.sinks.files import write_files, write_fragments
 from needlemill.sinks.keyed_table import KeyedTable
 from needlemill.sinks.reports import read_csv_reports, read_text_reports, report_files
-from needlemill.sinks.tables import read_stored, store_table
+from needlemill.sinks.tables import read_batches, read_stored, store_batch, store_table
 from needlemill.sources.feeds import in_batches
 from needlemill.sources.folders import file_id, read_folder
 from tests.brute_force.folders import text_report
-from tests.support import assert_rows, final_plan, rows_of
+from tests.support import assert_rows, final_plan, limits, rows_of
 
 PAIRS = "key int, value string"
 FILES = "file_name string, content binary"
@@ -37,6 +37,19 @@ def test_only_a_complete_run_replaces_a_table_and_no_file_is_touched(spark, tmp_
     assert earlier_files < set(tmp_path.rglob("*"))
 
 
+def test_finished_batches_are_read_from_bundles_despite_replays_and_crashes(spark, tmp_path):
+    # What a run leaves behind that stopped while it wrote a bundle.
+    (tmp_path / "log/bundles/5/v0").mkdir(parents=True)
+    (tmp_path / "log/bundles/5/v0/part-0.parquet").write_text("cut short")
+    with limits(spark, bundle_batches=3):
+        for batch_id in (0, 1, 2, 2, 3, 3, 4, 5, 6, 6, 7):
+            store_batch(spark.range(batch_id, batch_id + 1, 1, 1), str(tmp_path), "log", batch_id)
+            stored = read_batches(spark, str(tmp_path), "log", "id long")
+            assert_rows(stored, zip(range(batch_id + 1)))
+    folders = sorted(path.split("/log/")[1].rpartition("/")[0] for path in stored.inputFiles())
+    assert folders == ["6/v1", "7/v0", "bundles/2/v0", "bundles/5/v1"]
+
+
 def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=3)
     merges = [
