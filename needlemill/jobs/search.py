@@ -28,13 +28,13 @@ from needlemill.operators.search import PatternSearch, find_matches
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.partitioning import spread
-from needlemill.plans.storage import checkpointed
+from needlemill.plans.storage import checkpointed, work_folder
 from needlemill.sinks.files import store_files
 from needlemill.sinks.formats import check_formats, read_as, write_as
 from needlemill.sinks.reports import REPORT_FORMATS, report_files, report_name
 from needlemill.sinks.tables import store_table
 from needlemill.sources.large_files import read_file_pieces
-from needlemill.sources.literals import check_literals
+from needlemill.sources.literals import check_literals, patterns_from_values
 from needlemill.sources.sequences import sequence_records
 from needlemill.sources.text_files import decodable, ingest_text_folder
 
@@ -100,32 +100,34 @@ def search_strictly(
     """Search only the ``(doc_id, text)`` rows that keep to an alphabet, by default the patterns'.
 
     The others go to ``<folder>/quarantine``, and not even their early matches reach
-    ``<folder>/matches``.
+    ``<folder>/matches``. Each text is read and checked once.
 
     Returns:
         ``(doc_id, status, bad_position, bad_symbol, positions)``; status is ok or refused.
     """
-    patterns = used_literals(patterns, algorithm, alphabet)
+    spark, patterns = texts.sparkSession, used_literals(patterns, algorithm, alphabet)
     allowed = F.lit(alphabet or "".join(patterns))
     checked = with_first_violation(spread(texts).withColumn("alphabet", allowed))
-    is_clean = F.col("bad_symbol").isNull()
-    violations = checked.where(~is_clean).select("doc_id", "bad_position", "bad_symbol", "text")
-    refused = store_table(violations, folder, "quarantine")
-    found = find_matches(checked.where(is_clean).select("doc_id", "text"), patterns)
-    matches = store_table(found, folder, "matches")
-    positions = F.sort_array(F.collect_list("position")).alias("positions")
-    return (
-        texts.select("doc_id")
-        .join(refused, "doc_id", "left")
-        .join(matches.groupBy("doc_id").agg(positions), "doc_id", "left")
-        .select(
-            "doc_id",
-            F.when(is_clean, "ok").otherwise("refused").alias("status"),
-            "bad_position",
-            "bad_symbol",
-            F.when(is_clean, F.coalesce("positions", F.array())).alias("positions"),
-        )
+    text, is_clean = F.col("text"), F.col("bad_symbol").isNull()
+    may_match = is_clean & text.contains(patterns[0]) if len(patterns) == 1 else is_clean
+    outcome = "doc_id", "bad_position", "bad_symbol"
+    screened = checked.select(
+        *outcome, F.when(~is_clean, text).alias("refused"), F.when(may_match, text).alias("text")
+    )
+    search = PatternSearch(patterns_from_values(spark, patterns))
+    found = search.matches(screened, keep_unmatched=True)
+    found = store_table(found, work_folder(spark, "strict-search"), "findings")
+
+    refused = found.where(~is_clean).select(*outcome, F.col("refused").alias("text"))
+    matches = found.where(F.col("pattern").isNotNull()).select("doc_id", "position", "pattern")
+    run_together(
+        spark,
+        partial(store_table, refused, folder, "quarantine"),
+        partial(store_table, matches, folder, "matches"),
     )
+    status = F.when(is_clean, "ok").otherwise("refused").alias("status")
+    positions = F.when(is_clean, F.sort_array(F.collect_list("position"))).alias("positions")
+    return found.groupBy("doc_id", status, "bad_position", "bad_symbol").agg(positions)
 
 
 def search_and_save(texts: DataFrame, patterns: DataFrame, folder: str) -> DataFrame:

@@ -59,11 +59,14 @@ class PatternSearch:
         """How many symbols before a cut in a text can belong to a match that ends after it."""
         return max(self.longest - 1, 0)
 
-    def matches(self, texts: DataFrame, context: int = 0) -> DataFrame:
+    def matches(
+        self, texts: DataFrame, context: int = 0, keep_unmatched: bool = False
+    ) -> DataFrame:
         """Return one row per match, with its ``position`` and ``pattern``.
 
         With ``context``, the columns ``before`` and ``after`` hold up to that many symbols on
-        either side of the match. ``texts`` may be a streaming DataFrame.
+        either side of the match. With ``keep_unmatched`` each text has at least one row, and rows
+        with a null ``pattern`` stand for no match. ``texts`` may be a streaming DataFrame.
         """
         sides = surroundings("_symbols", F.col("position"), match_end(), context)
         result = [
@@ -72,7 +75,9 @@ class PatternSearch:
             "pattern",
             *(from_fixed_width(side).alias(side) for side in sides),
         ]
-        scanned = self._scan(texts, scanning.MATCHES, context).dropna(subset="pattern")
+        scanned = self._scan(texts, scanning.MATCHES, context)
+        if not keep_unmatched:
+            scanned = scanned.dropna(subset="pattern")
         found = scanned.withColumns(sides).select(*result)
         if self._routes.joined is None:
             return found

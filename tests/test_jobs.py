@@ -144,6 +144,21 @@ def test_a_strict_search_keeps_refused_texts_out_of_the_matches(spark, out):
     assert_rows(read_stored(spark, out, "quarantine"), [(1, 2, "x", "ATxA")])
 
 
+def test_a_strict_search_reads_each_text_once(spark, out):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    texts = texts_from_values(spark, ["ATAT", "ATxA", "AA"])
+    outcomes = search.search_strictly(texts.mapInArrow(counted, texts.schema), ["AT"], None, out)
+    ok = "ok", None, None
+    assert_rows(outcomes, [(0, *ok, (0, 2)), (1, "refused", 2, "x", None), (2, *ok, ())])
+    assert n_read.value == 3
+
+
 def test_saved_dictionaries_serve_a_later_search(odd, table, out):
     texts = table("texts", "doc_id", "set_id", "text")
     search.search_and_save(texts.limit(0), table("patterns"), out)
