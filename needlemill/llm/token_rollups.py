@@ -59,7 +59,7 @@ class TokenRollup:
     folder: str
 
     def commit(self, batch_id: int, changes: DataFrame) -> bool:
-        """Apply a batch, unless its id has been reached already; tell whether it was applied.
+        """Apply a batch, unless its id has been committed already; tell whether it was applied.
 
         Args:
             batch_id: a number that rises from batch to batch, as that of ``foreachBatch`` does.
@@ -67,8 +67,14 @@ class TokenRollup:
                 ``tokenizer`` are ignored, and a null count is 0. Of several changes to one document
                 and tokenizer, a deletion wins, and else the highest count. Deleting what is not
                 there does nothing.
+
+        Raises:
+            ValueError: if a higher id was committed but not this one, which is thus no replay.
+                Commit its changes under a new id.
         """
-        is_new = batch_id >= self._counts.next_number()
+        is_new = batch_id not in self._counts.merge_numbers()
+        if is_new and batch_id < (least := self._counts.next_number()):
+            raise ValueError(f"Batch {batch_id} was never committed, and ids now start at {least}")
         self._catch_up()
         if is_new:
             self._counts.write(_one_change_per_key(changes), batch_id)

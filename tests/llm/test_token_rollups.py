@@ -51,6 +51,13 @@ def test_a_revision_is_a_pair_of_signed_deltas(spark, rollup):
     assert_rows(rollup.deltas(1), [("web", "en", "v1", -1, -10), ("web", "de", "v1", 1, 7)])
 
 
+def test_an_overtaken_batch_is_refused_and_not_taken_for_a_replay(spark, rollup):
+    rollup.commit(3, table(spark, [(1, "v1", "web", "en", 10, False)], CHANGES))
+    with pytest.raises(ValueError, match="never committed"):
+        rollup.commit(2, table(spark, [(2, "v1", "web", "en", 5, False)], CHANGES))
+    assert_rows(rollup.totals(), [("web", "en", "v1", 1, 10)])
+
+
 def test_a_commit_that_stops_halfway_is_completed_by_the_next(spark, rollup, monkeypatch):
     def fail(self, batch_id):
         raise RuntimeError("planned crash")
