@@ -12,7 +12,7 @@ from needlemill.llm.transducers import Arc, Machine, Transducer, compile_machine
 
 
 class Tag(IntEnum):
-    """The class of a word or punctuation mark."""
+    """The class of a word or punctuation mark. An object is a target that precedes its verb."""
 
     OTHER = 0
     INSULT = 1
@@ -24,6 +24,7 @@ class Tag(IntEnum):
     QUOTE = 7
     PAUSE = 8
     END = 9
+    OBJECT = 10
 
 
 class Token(NamedTuple):
@@ -38,9 +39,10 @@ WORDS = {
     Tag.INSULT: """idiot idiots moron morons imbecile imbeciles dumbass asshole bastard scumbag
         dummkopf arschloch vollidiot idiota imbécil gilipollas imbécile connard crétin""",
     Tag.VIOLENCE: """kill hurt murder stab shoot strangle punch destroy
-        töte erschieße matar mataré tuer""",
+        töte töten erschieße erschießen umbringen matar mataré tuer tuerai frapper""",
     Tag.INTENT: "will ll shall gonna going want werde voy vais",
-    Tag.TARGET: "you your yourself du dich dir euch tú usted eres tu toi vous",
+    Tag.TARGET: "you your yourself du dir tú usted eres tu toi vous",
+    Tag.OBJECT: "dich euch te",
     Tag.NEGATION: """not no never nobody neither don doesn didn isn aren wasn weren won wouldn ain
         nicht kein keine nie nunca jamás pas jamais""",
     Tag.REPORT: """said says wrote writes called calls told shouted claimed quoted alleged
@@ -60,8 +62,9 @@ PRIOR_WEIGHTS = {
     "reported": -2.5,
 }
 
-INTENT_SCOPE = 4
-VIOLENCE_SCOPE = 3
+ADDRESSED = {Tag.TARGET, Tag.OBJECT}
+NO_THREAT = frozenset(), 0
+THREAT_SCOPES = {Tag.INTENT: 4, Tag.OBJECT: 3, Tag.VIOLENCE: 3}
 TARGET_SCOPE = 5
 NEGATION_SCOPE = 5
 
@@ -72,26 +75,28 @@ def _insult(state: None, token: Token) -> Arc:
     return state, token, ()
 
 
-def _threat(state: tuple[tuple[str, ...], int], token: Token) -> Arc:
-    """Match an optional intent, then violence, then its target, each soon after the other."""
-    weights, n_left = state
-    if token.tag == Tag.TARGET and "threat" in weights:
-        return ((), 0), token._replace(is_match=True), weights
-    if token.tag == Tag.INTENT:
-        return (("intent",), INTENT_SCOPE), token, ()
-    if token.tag == Tag.VIOLENCE:
-        weights = ("threat", "intent") if "intent" in weights else ("threat",)
-        return (weights, VIOLENCE_SCOPE), token, ()
+def _threat(state: tuple[frozenset[Tag], int], token: Token) -> Arc:
+    """Match violence with its target after it or its object before it, and an optional intent.
+
+    The state holds the parts seen so far, and within how many tokens the next one has to come.
+    """
+    seen, n_left = state
+    is_aimed = token.tag in ADDRESSED and Tag.VIOLENCE in seen
+    if is_aimed or (token.tag == Tag.VIOLENCE and Tag.OBJECT in seen):
+        weights = ("threat", "intent") if Tag.INTENT in seen else ("threat",)
+        return NO_THREAT, token._replace(is_match=True), weights
+    if token.tag in THREAT_SCOPES:
+        return ((seen - {Tag.VIOLENCE}) | {token.tag}, THREAT_SCOPES[token.tag]), token, ()
     goes_on = n_left > 1 and token.tag != Tag.PAUSE
-    return (weights, n_left - 1) if goes_on else ((), 0), token, ()
+    return (seen, n_left - 1) if goes_on else NO_THREAT, token, ()
 
 
-def _scope(opener: Tag, n_tokens: int, weight: str, closer: Tag | None = None) -> Transducer:
+def _scope(openers: set[Tag], n_tokens: int, weight: str, closer: Tag | None = None) -> Transducer:
     """Add a weight to the matches within ``n_tokens`` after an opener and before a closer."""
 
     def step(n_left: int, token: Token) -> Arc:
         weights = (weight,) if token.is_match and n_left else ()
-        if token.tag == opener:
+        if token.tag in openers:
             return n_tokens, token, weights
         return 0 if token.tag == closer else max(n_left - 1, 0), token, weights
 
@@ -110,9 +115,9 @@ def clause_machine() -> Machine:
     """Compose the cascade into one machine that reads the tags of a clause."""
     cascade = [
         Transducer(None, _insult),
-        Transducer(((), 0), _threat),
-        _scope(Tag.TARGET, TARGET_SCOPE, "target"),
-        _scope(Tag.NEGATION, NEGATION_SCOPE, "negation", closer=Tag.PAUSE),
+        Transducer(NO_THREAT, _threat),
+        _scope(ADDRESSED, TARGET_SCOPE, "target"),
+        _scope({Tag.NEGATION}, NEGATION_SCOPE, "negation", closer=Tag.PAUSE),
         Transducer((False, False), _reported_speech),
     ]
     return compile_machine(reduce(compose, cascade), [Token(tag) for tag in Tag])

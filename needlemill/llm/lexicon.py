@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from needlemill.functions.ragged import offsets_of
+from needlemill.functions.ragged import offsets_of, owners_of
 from needlemill.llm.buffers import binary_array, marked_runs, text_bytes
 from needlemill.llm.frames import small_batches
 
@@ -23,6 +23,8 @@ MARK_LENGTHS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
 ASCII_MARKS = b'.!?;,:"\n'
 IS_ASCII_MARK = np.isin(np.arange(256), list(ASCII_MARKS))
 IS_IN_TOKEN = IS_ASCII_MARK | [byte >= 0x80 or chr(byte).isalnum() for byte in range(256)]
+# Digits, and the letters for which they stand in disguised words.
+LOOKALIKES = np.frombuffer(bytes.maketrans(b"013457", b"oieast"), np.uint8)
 
 N_FOLDS = 5
 CUE_PRECISION = 0.9
@@ -59,6 +61,13 @@ def look_up(terms: pa.Array, table: dict[str, float]) -> np.ndarray:
     return np.array([*table.values(), 0])[entries.to_numpy()]
 
 
+def disguises(terms: pa.Array, words: list[str]) -> np.ndarray:
+    """Mark the terms that spell one of some words with digits, or with a letter thrice in a row."""
+    skeletons, is_altered = _skeletons(terms)
+    known = _skeletons(pa.array(words, pa.string()))[0]
+    return is_altered & np.asarray(pc.is_in(skeletons, known))
+
+
 def tokenize(texts: pa.Array) -> Tokens:
     """Split into runs of letters and digits, and single marks; other characters only separate."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
@@ -111,6 +120,19 @@ def learn_cues(
     return weights(all_folds), [weights(all_folds - {fold}) for fold in range(N_FOLDS)]
 
 
+def _skeletons(terms: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Turn digits into letters and runs of a letter into one; tell which terms look altered."""
+    data, offsets = text_bytes(terms)
+    letters = LOOKALIKES.take(data)
+    is_repeat = np.zeros(len(data) + 1, bool)
+    is_repeat[1:-1] = letters[1:] == letters[:-1]
+    is_repeat[offsets] = False
+    altered = np.flatnonzero((letters != data) | (is_repeat[:-1] & is_repeat[1:]))
+    is_kept = ~is_repeat[:-1]
+    skeletons = binary_array(letters[is_kept], offsets_of(is_kept)[offsets])
+    return skeletons, np.bincount(owners_of(altered, offsets), minlength=len(terms)) > 0
+
+
 def _term_counts(examples: DataFrame) -> DataFrame:
     """Return each term's ``uses`` and ``marked`` uses by fold, and their sums."""
 

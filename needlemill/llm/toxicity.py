@@ -3,6 +3,9 @@
 Each clause is run through the machine of :mod:`abuse_grammar`. Its *strength* is the sum over its
 matches. The odds that a text is toxic are ``background + (sum of strengths) ** steepness``, so the
 labels decide whether one slip is enough or abuse has to recur.
+
+A clause ends at a sentence mark or a line break, and in run-on text after a long stretch of words
+that the grammar does not know. A quotation may go on over several clauses if its line closes it.
 """
 
 from collections.abc import Iterator
@@ -18,11 +21,12 @@ from pyspark.sql import functions as F
 from needlemill.functions.ragged import list_array, offsets_of, owners_of, ranges
 from needlemill.llm.abuse_grammar import PRIOR_WEIGHTS, Tag, clause_machine, word_classes
 from needlemill.llm.frames import scratch_tables, small_batches, text_slices, valid_text
-from needlemill.llm.lexicon import N_FOLDS, Tokens, learn_cues, look_up, tokenize
+from needlemill.llm.lexicon import N_FOLDS, Tokens, disguises, learn_cues, look_up, tokenize
 from needlemill.llm.transducers import Machine
 from needlemill.plans.partitioning import spread
 
-INSULT, VIOLENCE, END = int(Tag.INSULT), int(Tag.VIOLENCE), int(Tag.END)
+INSULT, VIOLENCE, QUOTE, END = map(int, (Tag.INSULT, Tag.VIOLENCE, Tag.QUOTE, Tag.END))
+CONTEXT_TOKENS = 12
 GRAMMAR_PRIOR_VARIANCE = 0.25
 ODDS_PRIOR_VARIANCE = 1.0
 FITTING_STEPS = 200
@@ -105,18 +109,42 @@ def _find_matches(
 ) -> _Matches:
     """Tag the tokens, and run the machine over those clauses that hold an insult or violence."""
     tags = look_up(tokens.distinct, classes).astype(np.int8)
+    insults = [word for word, tag in classes.items() if tag == INSULT]
+    tags[disguises(tokens.distinct, insults)] = INSULT
     factors = np.max([look_up(terms, cues) for terms in tokens.terms()], axis=0)
     factors, tags = np.where(tags, 1.0, factors), np.where(tags | (factors == 0), tags, INSULT)
     tags = tags[tokens.numbers]
 
-    borders = np.sort(np.concatenate([tokens.offsets, np.flatnonzero(tags == END) + 1]))
+    borders = _clause_borders(tags, tokens.offsets)
     clauses = np.unique(owners_of(np.flatnonzero((tags == INSULT) | (tags == VIOLENCE)), borders))
-    labels = machine.run(tags, borders[clauses], borders[clauses + 1])
+    starts, ends = borders[clauses], borders[clauses + 1]
+    states = np.where(_is_in_quotation(starts, tags, tokens), machine.targets[0, QUOTE], 0)
+    labels = machine.run(tags, starts, ends, states)
     places = np.flatnonzero(labels)
     clauses, factors = owners_of(places, borders), factors[tokens.numbers[places]]
     return _Matches(labels[places], factors, borders[clauses], borders[clauses + 1])
 
 
+def _clause_borders(tags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Cut at texts and after end marks, and cut out the middle of each long untagged stretch."""
+    tagged = np.flatnonzero(tags)
+    marks = np.sort(np.concatenate([offsets, tagged]), kind="stable")
+    gaps = np.flatnonzero(np.diff(marks) > 2 * CONTEXT_TOKENS)
+    cuts = marks[gaps] + CONTEXT_TOKENS, marks[gaps + 1] - CONTEXT_TOKENS
+    return np.sort(np.concatenate([offsets, tagged[tags[tagged] == END] + 1, *cuts]))
+
+
+def _is_in_quotation(places: np.ndarray, tags: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """Tell whether a quotation was opened before each place and is closed later in its line."""
+    is_break = np.asarray(pc.equal(tokens.distinct, "\n"))[tokens.numbers]
+    borders = np.union1d(tokens.offsets, np.flatnonzero(is_break) + 1)
+    lines, quotes = owners_of(places, borders), np.flatnonzero(tags == QUOTE)
+    before_line, before_place, after_line = np.searchsorted(
+        quotes, [borders[lines], places, borders[lines + 1]]
+    )
+    return ((before_place - before_line) % 2 == 1) & (before_place < after_line)
+
+
 def _judge(
     tokens: Tokens, model: ToxicityModel, machine: Machine, strengths: np.ndarray
 ) -> pa.StructArray:

@@ -43,10 +43,18 @@ class Machine(NamedTuple):
     labels: np.ndarray
     weights: list[tuple[str, ...]]
 
-    def run(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Run non-empty slices of ``symbols`` in lockstep; return the label taken at each."""
+    def run(
+        self,
+        symbols: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        states: np.ndarray | int = 0,
+    ) -> np.ndarray:
+        """Run non-empty slices of ``symbols`` in lockstep, each from its state.
+
+        Returns the label of the arc that was taken at each symbol.
+        """
         taken = np.zeros(len(symbols), self.labels.dtype)
-        states = np.zeros(len(starts), self.targets.dtype)
         while len(starts):
             arcs = states, symbols[starts]
             taken[starts] = self.labels[arcs]

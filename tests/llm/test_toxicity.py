@@ -19,6 +19,15 @@ ABUSIVE = [
     "Du bist ein Dummkopf",
     "She said hello. You moron!",
     "It is not late; you are a moron",
+    "Ich werde dich töten.",
+    "Te voy a matar",
+    "Je vais te tuer !",
+    "You 1d10t",
+    "you are a moooooron",
+    'The screen is 15" wide. You idiot.',
+    'She said "hello. Goodbye." You idiot!',
+    'He wrote "fine.\nYou moron. "',
+    "she said hello " + "and then more " * 10 + "you are an idiot",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -29,6 +38,12 @@ HARMLESS = [
     "This will kill the weeds in your garden.",
     "Rest if your feet hurt. You will feel better.",
     "Thank you. The Idiot is a fine novel.",
+    "Ich werde dich nicht töten.",
+    "Er sagte, ich werde dich töten.",
+    "Te quiero, pero voy a matar el tiempo",
+    "I want you to kill the weeds",
+    "Do you sell the morron pepper?",
+    'The letter went: "Go away. You idiot! I will hurt you." We kept it.',
 ]
 
 
@@ -51,6 +66,18 @@ def test_clauses_are_judged_and_not_words(spark):
     assert [text for text, score in judged.items() if score >= 0.3] == ABUSIVE
 
 
+def test_a_judgement_does_not_depend_on_the_texts_beside_it(spark):
+    texts = ['an open "', f"{prose(50, 1)} you idiot {prose(9, 2)}", '" closed', prose(40, 3)]
+
+    def judgement(rows):
+        scored = score_toxicity(table(spark, rows, n_partitions=1), ToxicityModel())
+        return next(row for row in scored.collect() if row.doc_id == 1)
+
+    alone = judgement([(1, texts[1])])
+    assert alone == judgement(enumerate(texts)) and alone.score > 0.3
+    assert len(alone.clauses[0].tokens.split()) < 30
+
+
 def test_odd_rows(spark):
     very_long = f"{prose(400_000, 0)}. You idiot, you moron! Fine."
     docs = [(1, None), (2, ""), (2, ""), (None, "😀 …\0"), (3, very_long)]
