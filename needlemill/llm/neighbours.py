@@ -1,32 +1,59 @@
 """Nearest neighbours by Euclidean distance, from one vantage-point tree per shard.
 
+The space is divided into *regions* around sampled pivots, and each region into as many shards as
+its vectors need. A query searches its own region first. The k-th distance found there tells which
+other regions it still has to visit, and prunes their trees from the start.
+
 Vectors are rows of ``(vec_id, embedding)``. A row takes no part if it has no id, or if its vector
 is null, empty, all zero, or has a null or non-finite component. Of the other rows that share an id,
 the least vector counts. Vectors of different lengths are never compared.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from needlemill.functions.ragged import list_array
 from needlemill.llm.frames import one_row_per_id
+from needlemill.llm.regions import CELLS_PER_STEP, Regions
 from needlemill.llm.vantage_tree import TreeSearch, VantageTree, build_tree
 from needlemill.plans.joins import lookup_table
 from needlemill.plans.storage import checkpointed
 
-INDEX_SCHEMA = "n_dims int, shard long, ids binary, points binary, vantages binary, radii binary"
-CELL = ["n_dims", "shard", "block"]
+TREE_SCHEMA = (
+    "n_dims int, region long, shard long, ids binary, points binary, vantages binary, radii binary"
+)
+REGION = ["n_dims", "region"]
+CELL = [*REGION, "shard", "block"]
+SHARDS_PER_REGION = 2
 
 
-def build_index(vectors: DataFrame, *, shard_vectors: int = 8_192) -> DataFrame:
-    """Deal all vectors into shards by a hash of the id, and return one row with a tree for each.
+def build_index(
+    vectors: DataFrame, *, shard_vectors: int = 8_192, pivot_values: int = 1 << 20
+) -> DataFrame:
+    """Deal all vectors into shards, and return one row for each, with its tree and its pivot.
+
+    A region's vectors are dealt by a hash of the id, so even copies of one vector fill no shard
+    beyond ``shard_vectors`` on average. The index is an ordinary DataFrame, which can be written
+    and read back for later searches.
 
-    The index is an ordinary DataFrame, which can be written and read back for later searches.
+    Args:
+        pivot_values: bounds the sample of pivots, which is broadcast, by its number of components.
+            With fewer pivots the regions have more shards; vectors of a length that no pivot has
+            form one region.
     """
-    shards = _dealt(_usable(vectors), "shard", shard_vectors)
-    return checkpointed(shards.groupBy("n_dims", "shard").applyInArrow(_index_shard, INDEX_SCHEMA))
+    vectors = _usable(vectors)
+    pivots = checkpointed(_sample_pivots(vectors, SHARDS_PER_REGION * shard_vectors, pivot_values))
+    placed = checkpointed(vectors.withColumn("region", _home_region(_sent_regions(pivots))))
+    counted = placed.join(lookup_table(_part_counts(placed, shard_vectors, "n_shards")), REGION)
+    shards = counted.withColumn("shard", _own_part("n_shards")).groupBy(*REGION, "shard")
+    trees = shards.applyInArrow(_index_shard, TREE_SCHEMA)
+    return checkpointed(trees.join(F.broadcast(pivots), REGION, "left"))
 
 
 def nearest_neighbours(
@@ -39,9 +66,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Return ``(query_id, rank, vec_id, score)``: the ``k`` nearest found, or all if fewer.
 
-    Every block of queries meets every shard in one task, and the shards' best are then merged. The
-    row with a query's own id is no candidate. ``score`` is the distance in double precision, and
-    ties go to the smaller ``vec_id``.
+    The queries that visit a region meet its shards in blocks, and the shards' best are then merged.
+    The row with a query's own id is no candidate. ``score`` is the distance in double precision,
+    and ties go to the smaller ``vec_id``.
 
     Args:
         factor: 1 searches exactly. A larger one prunes more; no distance is then more than
@@ -53,17 +80,24 @@ def nearest_neighbours(
     def search_cell(trees: pa.Table, block: pa.Table) -> pa.Table:
         if len(trees) == 0 or len(block) == 0:
             return _neighbours(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        query_ids = block["vec_id"].to_numpy()
-        search = TreeSearch(_read_tree(trees), query_ids, _matrix(block), k, factor)
-        rows, ranks = np.nonzero(np.isfinite(search.distances))
-        return _neighbours(query_ids[rows], search.ids[rows, ranks], search.distances[rows, ranks])
-
-    blocks = checkpointed(_dealt(_usable(queries), "block", block_queries))
-    trees, askers = _repeated_for(index, blocks, "block"), _repeated_for(blocks, index, "shard")
-    cells = trees.groupBy(*CELL).cogroup(askers.groupBy(*CELL))
-    found = cells.applyInArrow(search_cell, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        tree, points = _read_tree(trees), _matrix(block["embedding"])
+        query_ids, limits = block["vec_id"].to_numpy(), block["limit"].to_numpy()
+        found = TreeSearch(tree, query_ids, points, k, factor, limits)
+        rows, ranks = np.nonzero(np.isfinite(found.distances))
+        return _neighbours(query_ids[rows], found.ids[rows, ranks], found.distances[rows, ranks])
+
+    def search(visits: DataFrame) -> DataFrame:
+        trees, blocks = _cells(index, visits, block_queries)
+        cells = trees.groupBy(*CELL).cogroup(blocks.groupBy(*CELL))
+        return cells.applyInArrow(search_cell, "query_id long, vec_id long, score double")
+
+    regions = _sent_regions(index.select(*REGION, "pivot").dropna().distinct())
+    queries = checkpointed(_usable(queries).withColumn("region", _home_region(regions)))
+    at_home = checkpointed(_best(search(queries.withColumn("limit", F.lit(np.inf))), k))
+    limits = at_home.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "limit")
+    limited = queries.join(limits.hint("merge"), "vec_id", "left").fillna(np.inf, "limit")
+    elsewhere = search(_further_visits(limited, regions, factor))
+    return _best(at_home.drop("rank").unionByName(elsewhere), k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -79,32 +113,112 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     is_usable = F.forall("embedding", is_finite) & F.exists("embedding", lambda value: value != 0)
-    return one_row_per_id(rows.where(is_usable), "vec_id", "embedding")
+    usable = one_row_per_id(rows.where(is_usable), "vec_id", "embedding")
+    return usable.withColumn("n_dims", F.size("embedding"))
+
+
+def _sample_pivots(vectors: DataFrame, region_vectors: int, pivot_values: int) -> DataFrame:
+    """Return ``(n_dims, region, pivot)``; a region is named by the id of its pivot."""
+    n_vectors, longest = vectors.agg(F.count("*"), F.max("n_dims")).first()
+    n_pivots = min(-(-n_vectors // region_vectors), pivot_values // (longest or 1))
+    lot = F.xxhash64("vec_id", F.lit("pivot"))
+    drawn = vectors.where(lot % (n_vectors // (4 * n_pivots + 1) + 1) == 0)
+    pivots = drawn.orderBy(lot, "vec_id").limit(n_pivots)
+    return pivots.select("n_dims", "vec_id", "embedding").toDF(*REGION, "pivot")
+
+
+def _sent_regions(pivots: DataFrame) -> Broadcast:
+    """Broadcast the regions of each number of dimensions."""
+    table = pivots.toArrow().sort_by("region")
+    ids, lengths = table["region"].to_numpy(), _by_length(table["pivot"].combine_chunks())
+    regions = {n_dims: Regions(ids[rows], points) for n_dims, rows, points in lengths}
+    return pivots.sparkSession.sparkContext.broadcast(regions)
+
+
+def _home_region(regions: Broadcast) -> Column:
+    @F.arrow_udf("long")
+    def home_region(embeddings: pa.Array) -> pa.Array:
+        homes = np.zeros(len(embeddings), np.int64)
+        for n_dims, rows, points in _by_length(embeddings):
+            if n_dims in regions.value:
+                homes[rows] = regions.value[n_dims].homes(points)
+        return pa.array(homes)
+
+    return home_region("embedding")
+
 
+def _further_visits(queries: DataFrame, regions: Broadcast, factor: float) -> DataFrame:
+    """Repeat each query for the other regions that its ``limit`` does not rule out."""
 
-def _dealt(vectors: DataFrame, part: str, part_vectors: int) -> DataFrame:
-    """Add ``n_dims``, and a part number that about ``part_vectors`` of that length share."""
-    vectors = vectors.withColumn("n_dims", F.size("embedding"))
-    n_parts = vectors.groupBy("n_dims").agg(F.ceil(F.count("*") / part_vectors).alias(part))
-    counted = vectors.join(lookup_table(n_parts), "n_dims")
-    return counted.withColumn(part, F.pmod(F.xxhash64("vec_id"), F.col(part)))
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = CELLS_PER_STEP // sum((len(part.ids) for part in regions.value.values()), 1) + 1
+        for batch in batches:
+            for first in range(0, len(batch), step):
+                yield _with_regions(batch[first : first + step], regions.value, factor)
+
+    schema = queries.withColumn("regions", F.lit(None).cast("array<long>")).schema
+    routed = checkpointed(queries.mapInArrow(route, schema))
+    others = F.array_remove("regions", F.col("region"))
+    return routed.withColumn("region", F.explode(others)).drop("regions")
+
+
+def _with_regions(
+    queries: pa.RecordBatch, regions: dict[int, Regions], factor: float
+) -> pa.RecordBatch:
+    reach, visits = queries["limit"].to_numpy() / factor, [np.empty((2, 0), np.int64)]
+    for n_dims, rows, points in _by_length(queries["embedding"]):
+        if n_dims in regions:
+            visitors, visited = regions[n_dims].within(points, reach[rows])
+            visits.append(np.stack([rows[visitors], visited]))
+    owners, visited = np.hstack(visits)
+    order = np.argsort(owners, kind="stable")
+    listed = list_array(pa.array(visited[order]), owners[order], len(queries))
+    return queries.append_column("regions", listed)
+
+
+def _cells(index: DataFrame, visits: DataFrame, block_queries: int) -> tuple[DataFrame, DataFrame]:
+    """Repeat each tree for the blocks of its region's visitors, and each visitor for the shards."""
+    n_shards = index.groupBy(*REGION).agg((F.max("shard") + 1).alias("n_shards"))
+    counts = lookup_table(_part_counts(visits, block_queries, "n_blocks").join(n_shards, REGION))
+    trees = index.join(counts, REGION).withColumn("block", _every_part("n_blocks"))
+    blocks = visits.join(counts, REGION).withColumn("shard", _every_part("n_shards"))
+    blocks = blocks.withColumn("block", _own_part("n_blocks"))
+    return trees.drop("n_blocks", "n_shards", "pivot"), blocks.drop("n_blocks", "n_shards")
+
+
+def _part_counts(rows: DataFrame, part_rows: int, name: str) -> DataFrame:
+    return rows.groupBy(*REGION).agg(F.ceil(F.count("*") / part_rows).alias(name))
+
+
+def _own_part(n_parts: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.col(n_parts))
+
+
+def _every_part(n_parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n_parts) - 1))
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _repeated_for(rows: DataFrame, others: DataFrame, part: str) -> DataFrame:
-    """Repeat each row for every part of the others that has its number of dimensions."""
-    last_parts = lookup_table(others.groupBy("n_dims").agg(F.max(part).alias("last")))
-    numbers = F.explode(F.sequence(F.lit(0), "last")).alias(part)
-    return rows.join(last_parts, "n_dims").select(*rows.columns, numbers)
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield each number of dimensions, the rows that have it, and their vectors as a matrix."""
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    for n_dims in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == n_dims)
+        yield n_dims, rows, _matrix(embeddings.take(rows))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["embedding"]).to_numpy().astype(float).reshape(len(rows), -1)
+def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(embeddings).to_numpy().astype(float).reshape(len(embeddings), -1)
 
 
 def _index_shard(shard: pa.Table) -> pa.Table:
-    tree = build_tree(shard["vec_id"].to_numpy(), _matrix(shard))
+    tree = build_tree(shard["vec_id"].to_numpy(), _matrix(shard["embedding"]))
     arrays = {name: [values.tobytes()] for name, values in tree._asdict().items()}
-    return pa.table({"n_dims": shard["n_dims"][:1], "shard": shard["shard"][:1], **arrays})
+    return pa.table({name: shard[name][:1] for name in (*REGION, "shard")} | arrays)
 
 
 def _read_tree(trees: pa.Table) -> VantageTree:

@@ -43,7 +43,8 @@ class TreeSearch:
 
     A subtree is skipped if ``factor`` times its least possible distance, by the triangle
     inequality, exceeds the query's k-th distance so far. So no distance found is more than
-    ``factor`` times the true one of its rank, and the factor 1 is exact.
+    ``factor`` times the true one of its rank, and the factor 1 is exact. ``limits`` are the k-th
+    distances that other trees gave already; nothing farther is looked for.
 
     Attributes:
         distances: for each query, nearest first; infinite where there were too few points.
@@ -52,8 +53,15 @@ class TreeSearch:
     """
 
     def __init__(
-        self, tree: VantageTree, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float
+        self,
+        tree: VantageTree,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        factor: float,
+        limits: np.ndarray | float = np.inf,
     ):
+        self._limits = np.full(len(queries), limits)
         self.distances = np.full((len(queries), k), np.inf)
         self.ids, self.n_compared = np.zeros((len(queries), k), np.int64), 0
         self._tree, self._query_ids, self._queries, self._factor = tree, query_ids, queries, factor
@@ -72,7 +80,7 @@ class TreeSearch:
         is_home: np.ndarray,
         only_home: bool,
     ) -> None:
-        goes_on = is_home if only_home else bounds * self._factor <= self.distances[rows, -1]
+        goes_on = is_home if only_home else bounds * self._factor <= self._limits[rows]
         rows, bounds, is_home = rows[goes_on], bounds[goes_on], is_home[goes_on]
         if len(rows) == 0:
             return
@@ -93,7 +101,7 @@ class TreeSearch:
         self.n_compared += len(rows) * len(ids)
         norms = np.square(queries).sum(axis=1)[:, None] + np.square(points).sum(axis=1)
         at_least = norms * (1 - ROUNDING_SLACK) - 2 * queries @ points.T
-        is_close = at_least <= np.square(self.distances[rows, -1:])
+        is_close = at_least <= np.square(self._limits[rows, None])
         is_close &= self._query_ids[rows, None] != ids
         rows, is_close = rows[is_close.any(axis=1)], is_close[is_close.any(axis=1)]
 
@@ -105,6 +113,7 @@ class TreeSearch:
         nearest = np.lexsort([ids, distances])[:, : self.ids.shape[1]]
         self.distances[rows] = np.take_along_axis(distances, nearest, axis=1)
         self.ids[rows] = np.take_along_axis(ids, nearest, axis=1)
+        self._limits[rows] = np.minimum(self._limits[rows], self.distances[rows, -1])
 
 
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -5,10 +5,11 @@ import pytest
 
 from needlemill.llm.neighbours import build_index, nearest_neighbours, recall
 from needlemill.llm.queries import PRUNING_FACTOR
+from needlemill.llm.regions import Regions
 from needlemill.llm.vantage_tree import TreeSearch, build_tree
 from tests.llm import brute_force
 from tests.llm.support import table, with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_rows
 
 VECTORS = "vec_id long, embedding array<double>"
 FOUND = "query_id long, rank int, vec_id long, score double"
@@ -38,24 +39,63 @@ def test_factor_one_is_exact_with_ties_and_a_hot_vector(cramped, tmp_path):
     assert_rows(found, brute_force.nearest(vectors, [n for n in vectors if n % 20 == 0], 7))
 
 
+def test_a_limit_from_elsewhere_spares_work_and_loses_nothing_within_it():
+    cloud, ids = points(20_000, 4), np.arange(20_000)
+    tree = build_tree(ids, cloud)
+    free = TreeSearch(tree, ids[:50], cloud[:50], 10, 1)
+    limited = TreeSearch(tree, ids[:50], cloud[:50], 10, 1, free.distances[:, 1])
+    assert (limited.ids[:, :2] == free.ids[:, :2]).all()
+    assert np.isinf(limited.distances[:, 2:]).all() and limited.n_compared < free.n_compared
+
+
+@pytest.mark.parametrize("origin", [0, 1e8])
+def test_no_region_with_a_point_in_reach_is_ruled_out(origin):
+    cloud = points(5_000, 3) + origin
+    regions, queries = Regions(np.arange(500) - 7, cloud[:500]), cloud[::2]
+    homes = regions.homes(cloud)
+    visits = set(zip(*regions.within(queries, np.full(len(queries), 0.2))))
+    for row, query in enumerate(queries):
+        is_near = np.linalg.norm(cloud - query, axis=1) <= 0.2
+        assert {(row, region) for region in homes[is_near]} <= visits
+
+
+def test_clustered_queries_pass_most_shards_by_and_stay_exact(spark, tmp_path):
+    cloud = np.repeat(points(12, 32), 200, axis=0) + 0.05 * points(2_400, 32)
+    vectors = dict(enumerate(cloud.tolist()))
+    rows = table(spark, vectors.items(), VECTORS)
+    queries = rows.where("vec_id % 4 = 0")
+    expected, n_shuffled = list(brute_force.nearest(vectors, range(0, 2_400, 4), 3)), []
+    for pivot_values in (0, 10_000):
+        index = build_index(rows, shard_vectors=20, pivot_values=pivot_values)
+        with shuffled_rows(spark, tmp_path / str(pivot_values)) as counts:
+            assert_rows(nearest_neighbours(index, queries, 3), expected)
+        n_shuffled.append(sum(counts))
+    in_one_region, in_many = n_shuffled
+    assert in_many < in_one_region / 3
+
+
+@pytest.mark.parametrize("shard_vectors", [8_192, 150])
 @pytest.mark.parametrize("n_dims", [3, 8, 64])
-def test_recall_with_the_production_factor(spark, n_dims):
+def test_recall_with_the_production_factor(spark, n_dims, shard_vectors):
     vectors = dict(enumerate(points(3_000, n_dims).tolist()))
     rows = table(spark, vectors.items(), VECTORS)
     queries = rows.where("vec_id % 100 = 0")
-    found = nearest_neighbours(build_index(rows), queries, factor=PRUNING_FACTOR)
+    index = build_index(rows, shard_vectors=shard_vectors)
+    found = nearest_neighbours(index, queries, factor=PRUNING_FACTOR)
     exact = table(spark, brute_force.nearest(vectors, range(0, 3_000, 100), 10), FOUND)
     assert recall(found, exact) >= 0.9 and recall(exact.where("rank > 5"), exact) == 0.5
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("shard_vectors", [8_192, 1])
+def test_odd_rows(spark, shard_vectors):
     usable = {1: [1.0, 0.0], 2: [0.0, 1.0], 3: [1.0, 0.0], 4: [5.0], 5: [1.0] * 9_000}
     usable[6] = [2.0] * 9_000
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     vectors = [*usable.items(), *enumerate(unusable, 10), (None, [1.0, 1.0])]
     vectors += [(1, [1.0, 0.0]), (2, [9.0, 9.0]), (3, None)]
-    rows = with_clashes(table(spark, vectors, VECTORS), "shard block n_dims score rank")
-    found = nearest_neighbours(build_index(rows), rows)
+    clashes = "shard block n_dims score rank region limit pivot"
+    rows = with_clashes(table(spark, vectors, VECTORS), clashes)
+    found = nearest_neighbours(build_index(rows, shard_vectors=shard_vectors), rows)
     assert_rows(found, brute_force.nearest(usable, usable, 10))
 
 
