@@ -1,10 +1,14 @@
 """Upserts and deletes on plain Parquet.
 
 Each merge stores only its changed rows, under its own number, so a crash or a replay leaves the
-table as it was. Readers keep the newest row of each key, and a periodic snapshot bounds how far
-back they look.
+table as it was. Readers keep the newest row of each key.
+
+Periodic snapshots sum merges up, and carry like the digits of a binary counter: every second one
+takes in the one before it, every fourth the three before it, and so on. So both the snapshots that
+a reader needs and the times that a row is rewritten grow with the logarithm of the table's age.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from needlemill.plans.joins import hinted_by_size
 from needlemill.sinks.tables import no_rows, read_stored, store_table
-from needlemill.sinks.versions import numbered_outputs
+from needlemill.sinks.versions import complete_versions, current_versions, numbered_outputs
 
 N_BUCKETS = 1_024
 
@@ -24,7 +28,7 @@ class KeyedTable:
     """A table with one row per value of ``keys``, and one writer at a time.
 
     Attributes:
-        folder: holds ``changes/<number>``, and ``snapshots/<number>`` of the rows before some.
+        folder: holds ``changes/<number>``, and ``snapshots/<number>`` of merges before some.
         schema: all columns, in DDL.
         snapshot_every: how many merges lie between two snapshots.
     """
@@ -37,11 +41,11 @@ class KeyedTable:
 
     def next_number(self) -> int:
         """The number after that of the last merge."""
-        return max(self.merge_numbers(), default=-1) + 1
+        return max(self._numbers("changes"), default=-1) + 1
 
-    def merge_numbers(self) -> list[int]:
-        """The numbers of all merges that were completed, in order."""
-        return self._numbers("changes")
+    def has_merge(self, number: int) -> bool:
+        """Tell whether a merge was completed under this number."""
+        return bool(complete_versions(self.spark, f"{self.folder}/changes/{number}"))
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """Return the rows as they are now, or as they were before a merge.
@@ -49,27 +53,15 @@ class KeyedTable:
         Args:
             among: values of some of the key columns; other rows are dropped ahead of the shuffle.
         """
-        rows = self.versions(before, among)
-        if sum(map(len, self._layers(before))) > 1:
-            values = (name for name in rows.columns if name not in self.keys)
-            newest = (F.max_by(name, "_rank").alias(name) for name in values)
-            rows = rows.groupBy(*self.keys).agg(*newest).select(*rows.columns)
+        snapshots, merges = self._layers(before)
+        rows = self._ranked(snapshots, merges, among)
+        if len(snapshots) + len(merges) > 1:
+            rows = self._newest(rows)
         return rows.where(~F.col("is_deleted")).drop("is_deleted", "_rank")
 
     def versions(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows that :meth:`read` chooses from, with ``is_deleted`` and a rising ``_rank``."""
-        snapshots, merges = self._layers(before)
-        parts = [self._snapshot(n, among) for n in snapshots] + [self.changes(n) for n in merges]
-        if not parts:
-            return no_rows(self.spark, f"{self._stored_schema}, _rank int")
-
-        # Within one merge, a written row outranks the deletion of its key.
-        is_written = (~F.col("is_deleted")).cast("int")
-        ranked = (part.withColumn("_rank", 2 * n + is_written) for n, part in enumerate(parts))
-        rows = reduce(DataFrame.union, ranked)
-        if among is None:
-            return rows
-        return rows.join(hinted_by_size(among), among.columns, "left_semi").select(*rows.columns)
+        return self._ranked(*self._layers(before), among)
 
     def changes(self, number: int) -> DataFrame:
         """Return the rows that one merge wrote, with ``is_deleted``."""
@@ -95,11 +87,9 @@ class KeyedTable:
         number = next_number if number is None else number
         if number < next_number:
             return
-        if len(self._layers(number)[1]) >= self.snapshot_every:
-            rows = self.read().withColumns({"is_deleted": F.lit(False), "_bucket": self._bucket})
-            order = "_bucket", *self.keys
-            ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-            store_table(ordered, self.folder, f"snapshots/{number}")
+        snapshots, merges = self._layers(number)
+        if len(merges) >= self.snapshot_every:
+            self._write_snapshot(snapshots, merges)
         declared = StructType.fromDDL(self._stored_schema)
         store_table(changes.to(declared), self.folder, f"changes/{number}")
 
@@ -113,19 +103,50 @@ class KeyedTable:
         return F.pmod(F.hash(F.col(first.name).cast(first.dataType)), N_BUCKETS)
 
     def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The numbers of the last snapshot, if any, and of the merges from it on."""
-        snapshots = [n for n in self._numbers("snapshots") if before is None or n <= before][-1:]
-        since = max(snapshots, default=0)
-        return snapshots, [n for n in self._numbers("changes", before) if n >= since]
+        """The numbers of the snapshots that no later one took in, and of the merges after them."""
+        end = math.inf if before is None else before
+        numbers = [n for n in self._numbers("snapshots") if n <= end]
+        snapshots = [n for i, n in enumerate(numbers, 1) if i + (i & -i) > len(numbers)]
+        merges = current_versions(self.spark, f"{self.folder}/changes", max(numbers, default=0) - 1)
+        return snapshots, [n for n in merges if n < end]
+
+    def _ranked(
+        self, snapshots: list[int], merges: list[int], among: DataFrame | None = None
+    ) -> DataFrame:
+        if not (parts := self._snapshots(snapshots, among) + [self.changes(n) for n in merges]):
+            return no_rows(self.spark, f"{self._stored_schema}, _rank int")
+
+        # Within one merge, a written row outranks the deletion of its key.
+        is_written = (~F.col("is_deleted")).cast("int")
+        ranked = (part.withColumn("_rank", 2 * n + is_written) for n, part in enumerate(parts))
+        rows = reduce(DataFrame.union, ranked)
+        if among is None:
+            return rows
+        return rows.join(hinted_by_size(among), among.columns, "left_semi").select(*rows.columns)
 
-    def _snapshot(self, number: int, among: DataFrame | None) -> DataFrame:
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = (name for name in rows.columns if name not in self.keys)
+        newest = (F.max_by(name, "_rank").alias(name) for name in values)
+        return rows.groupBy(*self.keys).agg(*newest).select(*rows.columns)
+
+    def _write_snapshot(self, snapshots: list[int], merges: list[int]) -> None:
+        """Sum up the newest layers. Deletions are kept as long as an older snapshot remains."""
+        n_remaining = (len(self._numbers("snapshots")) + 1).bit_count() - 1
+        rows = self._newest(self._ranked(snapshots[n_remaining:], merges)).drop("_rank")
+        if not n_remaining:
+            rows = rows.where(~F.col("is_deleted"))
+        order = "_bucket", *self.keys
+        rows = rows.withColumn("_bucket", self._bucket).repartitionByRange(*order)
+        store_table(rows.sortWithinPartitions(*order), self.folder, f"snapshots/{merges[-1] + 1}")
+
+    def _snapshots(self, numbers: list[int], among: DataFrame | None) -> list[DataFrame]:
         """A snapshot is sorted by buckets of its first key, so few keys need few of its pages."""
-        schema = f"{self._stored_schema}, _bucket int"
-        rows = read_stored(self.spark, self.folder, f"snapshots/{number}", schema)
-        if among is not None and self.keys[0] in among.columns:
+        schema, is_wanted = f"{self._stored_schema}, _bucket int", F.lit(True)
+        if numbers and among is not None and self.keys[0] in among.columns:
             buckets = [row[0] for row in among.select(self._bucket).distinct().collect()]
-            rows = rows.where(F.col("_bucket").isin(buckets))
-        return rows.drop("_bucket")
+            is_wanted = F.col("_bucket").isin(buckets)
+        stored = (read_stored(self.spark, self.folder, f"snapshots/{n}", schema) for n in numbers)
+        return [rows.where(is_wanted).drop("_bucket") for rows in stored]
 
-    def _numbers(self, kind: str, before: int | None = None) -> list[int]:
-        return numbered_outputs(self.spark, f"{self.folder}/{kind}", before)
+    def _numbers(self, kind: str) -> list[int]:
+        return numbered_outputs(self.spark, f"{self.folder}/{kind}")

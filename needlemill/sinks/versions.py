@@ -37,13 +37,13 @@ def current_version(spark: SparkSession, folder: str, marker: str = MARKER) -> s
     raise FileNotFoundError(f"{folder} holds no completely written output")
 
 
-def numbered_outputs(spark: SparkSession, folder: str, before: int | None = None) -> list[int]:
-    """List the numbers of the outputs ``<folder>/<number>`` that were written one after another.
+def numbered_outputs(spark: SparkSession, folder: str) -> list[int]:
+    """List the numbers of the outputs ``<folder>/<number>`` up to the last complete one.
 
-    Only the last can be unfinished, so only that one is looked into, however many there are.
+    The outputs before that one are not looked into, however many there are.
     """
-    numbers = [n for n in _numbers(spark, folder, "") if before is None or n < before]
-    if numbers and not complete_versions(spark, f"{folder}/{numbers[-1]}"):
+    numbers = _numbers(spark, folder, "")
+    while numbers and not complete_versions(spark, f"{folder}/{numbers[-1]}"):
         numbers.pop()
     return numbers
 

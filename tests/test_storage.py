@@ -2,6 +2,7 @@
 
 import sys
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
@@ -70,6 +71,30 @@ def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path):
     assert_rows(table.read(among=table_of(spark, "key int", (2,), (3,))), [(2, "e")])
 
 
+def test_old_rows_are_rewritten_ever_more_seldom_and_deletions_hold(spark, tmp_path):
+    table, history = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=1), [{}]
+    table.merge(spark.range(0, 50, 1, 1).selectExpr("int(id) AS key", "'old' AS value"))
+    history.append(dict.fromkeys(range(50), "old"))
+    for key in range(1, 9):
+        changes = f"VALUES ({key}, NULL, true), (0, '{key}', false) AS t(key, value, is_deleted)"
+        table.write(spark.sql(changes).coalesce(1))
+        history.append({k: v for k, v in history[-1].items() if k != key} | {0: str(key)})
+    sizes = [pq.read_table(tmp_path / f"snapshots/{n}/v0").num_rows for n in range(1, 9)]
+    assert sizes == [50, 49, 2, 47, 2, 3, 2, 43]
+    for number in (3, 6, 7, 9):
+        assert_rows(table.read(before=number), history[number].items())
+
+
+def test_merges_that_were_given_up_do_not_count_when_others_follow(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    for number in (1, 2):
+        (tmp_path / f"changes/{number}/v0").mkdir(parents=True)
+    assert table.next_number() == 0
+    table.merge(table_of(spark, PAIRS, (1, "a")), number=4)
+    assert_rows(table.read(), [(1, "a")])
+    assert [number for number in range(6) if table.has_merge(number)] == [4]
+
+
 def test_few_keys_are_pushed_down_to_a_snapshot_even_if_numbers_are_skipped(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], snapshot_every=1)
     table.merge(spark.range(5_000).selectExpr("int(id) AS key", "'old' AS value"), number=3)
