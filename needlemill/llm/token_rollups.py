@@ -72,7 +72,7 @@ class TokenRollup:
             ValueError: if a higher id was committed but not this one, which is thus no replay.
                 Commit its changes under a new id.
         """
-        is_new = batch_id not in self._counts.merge_numbers()
+        is_new = not self._counts.has_merge(batch_id)
         if is_new and batch_id < (least := self._counts.next_number()):
             raise ValueError(f"Batch {batch_id} was never committed, and ids now start at {least}")
         self._catch_up()

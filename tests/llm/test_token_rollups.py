@@ -51,7 +51,9 @@ def test_a_revision_is_a_pair_of_signed_deltas(spark, rollup):
     assert_rows(rollup.deltas(1), [("web", "en", "v1", -1, -10), ("web", "de", "v1", 1, 7)])
 
 
-def test_an_overtaken_batch_is_refused_and_not_taken_for_a_replay(spark, rollup):
+def test_an_overtaken_batch_is_refused_and_not_taken_for_a_replay(spark, rollup, tmp_path):
+    # What a commit leaves behind that stopped before its counts were written.
+    (tmp_path / "counts/changes/2/v0").mkdir(parents=True)
     rollup.commit(3, table(spark, [(1, "v1", "web", "en", 10, False)], CHANGES))
     with pytest.raises(ValueError, match="never committed"):
         rollup.commit(2, table(spark, [(2, "v1", "web", "en", 5, False)], CHANGES))
