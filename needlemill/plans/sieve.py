@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from needlemill.plans.joins import measure, shuffled
 from needlemill.plans.limits import limits_of
+from needlemill.plans.partitioning import bucket_of
 from needlemill.plans.storage import checkpointed, exists
 
 KEYS_PER_WORD = 4
-WORD_ROW_BYTES = 48
+PAGE_WORDS = 64
+# A word, and its share of what a page costs as a row of a hash table.
+WORD_BYTES = 9
 BIT_SHIFTS = (0, 6, 12)
 WORD_SHIFT = 18
 
@@ -20,13 +23,13 @@ WORD_SHIFT = 18
 class SievedTable:
     """A stored table that is broadcast if it fits ``index_bytes``, and else guarded by a filter.
 
-    The Bloom filter is a broadcast table of 64-bit ``words``, and keeps most probes out of the
-    shuffle. It never exceeds ``index_bytes``: when overfull, it only lets more probes through.
+    The Bloom filter is a broadcast table of ``pages`` of 64-bit words, and keeps most probes out of
+    the shuffle. It never exceeds ``index_bytes``: when overfull, it only lets more probes through.
     """
 
     table: DataFrame
     keys: list[str]
-    words: DataFrame | None = None
+    pages: DataFrame | None = None
     n_words: int = 0
 
     @classmethod
@@ -36,43 +39,56 @@ class SievedTable:
         size = measure(table)
         if size.n_bytes <= most_bytes:
             return cls(table, keys)
-        n_words = max(1, min(size.n_rows // KEYS_PER_WORD, most_bytes // WORD_ROW_BYTES))
+        n_words = max(1, min(size.n_rows // KEYS_PER_WORD, most_bytes // WORD_BYTES))
         hashed = cls(table, keys, n_words=n_words)._hashed(table)
-        words = checkpointed(hashed.groupBy("_word").agg(F.bit_or(_mask()).alias("_bits")))
-        return cls(table, keys, words, n_words)
+        return cls(table, keys, checkpointed(_pages(hashed, min(n_words, PAGE_WORDS))), n_words)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, keys: list[str]) -> Self:
         """Read what :meth:`save` wrote."""
         table = spark.read.parquet(f"{path}/table")
-        if not exists(spark, f"{path}/words"):
+        if not exists(spark, f"{path}/pages"):
             return cls.of(table, keys)
-        words = spark.read.parquet(f"{path}/words")
-        return cls(table, keys, words.drop("n_words"), words.first()["n_words"])
+        pages = spark.read.parquet(f"{path}/pages")
+        return cls(table, keys, pages.drop("n_words"), pages.first()["n_words"])
 
     def save(self, path: str) -> None:
         """Write the table and its filter to a new folder."""
         self.table.write.parquet(f"{path}/table")
         if self.is_shuffled:
-            self.words.withColumn("n_words", F.lit(self.n_words)).write.parquet(f"{path}/words")
+            self.pages.withColumn("n_words", F.lit(self.n_words)).write.parquet(f"{path}/pages")
 
     @property
     def is_shuffled(self) -> bool:
         """Whether the probes that pass the filter are shuffled."""
-        return self.words is not None
+        return self.pages is not None
 
     def join(self, probes: DataFrame) -> DataFrame:
         """Inner-join probes to the table on its keys."""
         if not self.is_shuffled:
             return probes.join(F.broadcast(self.table), self.keys)
-        tested = self._hashed(probes).join(F.broadcast(self.words), "_word")
-        passed = tested.where(F.col("_bits").bitwiseAND(_mask()) == _mask())
-        return passed.select(*probes.columns).join(shuffled(self.table), self.keys)
+        return self.passing(probes).join(shuffled(self.table), self.keys)
+
+    def passing(self, probes: DataFrame) -> DataFrame:
+        """The probes that the filter of a shuffled table lets through."""
+        tested = self._hashed(probes).join(F.broadcast(self.pages), "_page")
+        word = F.get("_words", F.col("_slot"))
+        return tested.where(word.bitwiseAND(_mask()) == _mask()).select(*probes.columns)
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         keys = (F.col(key).cast(self.table.schema[key].dataType) for key in self.keys)
         word = F.shiftrightunsigned("_hash", WORD_SHIFT) % self.n_words
-        return rows.withColumn("_hash", F.xxhash64(*keys)).withColumn("_word", word)
+        place = {"_page": bucket_of(word, PAGE_WORDS), "_slot": (word % PAGE_WORDS).cast("int")}
+        return rows.withColumn("_hash", F.xxhash64(*keys)).withColumns(place)
+
+
+def _pages(hashed: DataFrame, n_slots: int) -> DataFrame:
+    """Return ``(_page, _words)`` for the pages in which some key sets a bit."""
+    words = hashed.groupBy("_page", "_slot").agg(F.bit_or(_mask()).alias("_bits"))
+    filled = F.map_from_entries(F.collect_list(F.struct("_slot", "_bits"))).alias("_words")
+    slots = F.sequence(F.lit(0), F.lit(n_slots - 1))
+    dense = F.transform(slots, lambda slot: F.coalesce(F.col("_words")[slot], F.lit(0)))
+    return words.groupBy("_page").agg(filled).withColumn("_words", dense)
 
 
 def _mask() -> Column:
