@@ -1,8 +1,8 @@
 """Join documents on the Jaccard similarity of their word shingles.
 
 1. Texts with the same words are folded into one representative.
-2. Representatives meet in the buckets of their MinHash bands. A bucket is cut into blocks of
-   bounded weight, and each pair of blocks is a *tile* that one task works on.
+2. Representatives meet in the buckets of their MinHash bands, which are divided into tiles of
+   bounded weight (:mod:`tiles`).
 3. A tile's pairs are pruned on signatures alone (:func:`minhash.prune`).
 4. Only the texts in surviving pairs are sent to their tiles, where the pairs are verified exactly.
 
@@ -37,16 +37,24 @@ from needlemill.llm.minhash import (
     shingle_hashes,
     signatures,
 )
+from needlemill.llm.tiles import (
+    TILE,
+    bucket_members,
+    divided_buckets,
+    every_tile,
+    single_blocks,
+    tiles_across_classes,
+)
 from needlemill.plans.partitioning import spread
 from needlemill.plans.storage import checkpointed
 
-TILE = ["band", "bucket", "low", "high"]
 SKETCH_SCHEMA = "doc_id long, content binary, n_shingles long, signature binary"
 SURVIVOR_SCHEMA = (
     "band int, bucket long, low int, high int, "
     "doc_id long, n_copies long, slot int, partners binary"
 )
-SHINGLES_PER_PLACE = 1_024
+DEGREE_SCHEMA = "node long, root long, n_links long"
+PAIR_SCHEMA = "doc_id long, other_id long, jaccard double"
 PAIRS_PER_STEP = 1 << 18
 
 
@@ -74,21 +82,13 @@ def near_duplicate_classes(
         block_docs: the mean number of short documents in a block; long ones take several places.
             It bounds a task's memory and changes no result.
     """
-
-    def summarize_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _verified(batches, similarity, _degrees_and_roots)
-
     with scratch_tables(docs.sparkSession, "near-duplicates") as store:
-        sketches, representatives, tiles = _candidates(docs, similarity, block_docs, store)
-        found = store(tiles.mapInArrow(summarize_links, "node long, root long, n_links long"))
-        roots = connected_components(found.where("root < node").select("node", "root"), store)
+        join = _Join(docs, similarity, block_docs, store)
+        found = store(join.all_links(_degrees_and_roots, DEGREE_SCHEMA))
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        classes = representatives.select("content", F.col("doc_id").alias("node"), "n_copies")
-        classes = classes.join(roots, "node", "left").join(degrees, "node", "left")
+        members = join.documents(connected_components(_edges(found), store), degrees)
         n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("n_copies", F.lit(1)) - 1
-        class_id = F.coalesce("root", "node", "doc_id").alias("class_id")
-        members = sketches.join(classes, "content", "left")
-        return checkpointed(members.select("doc_id", class_id, n_links.alias("n_links")))
+        return checkpointed(members.select("doc_id", "class_id", n_links.alias("n_links")))
 
 
 def similar_pairs(
@@ -99,64 +99,111 @@ def similar_pairs(
     Of texts with the same words, only the one with the least id takes part. All else is as in
     :func:`near_duplicate_classes`, whose result does not grow with the square of a class.
     """
+    with scratch_tables(docs.sparkSession, "similar-pairs") as store:
+        join = _Join(docs, similarity, block_docs, store)
+        return checkpointed(join.all_links(_pairs, PAIR_SCHEMA))
 
-    def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _verified(batches, similarity, _pairs)
 
-    with scratch_tables(docs.sparkSession, "similar-pairs") as store:
-        *_, tiles = _candidates(docs, similarity, block_docs, store)
-        pairs = tiles.mapInArrow(list_links, "doc_id long, other_id long, jaccard double")
-        return checkpointed(pairs)
+def class_ids(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, block_docs: int = 512
+) -> DataFrame:
+    """Return ``(doc_id, class_id)`` just as :func:`near_duplicate_classes` does, without counting.
+
+    Texts that are already known to be in one class need not be compared then. So a family of near
+    copies costs in proportion to its size, not to its number of links.
+    """
+    with scratch_tables(docs.sparkSession, "class-ids") as store:
+        join = _Join(docs, similarity, block_docs, store)
+        return checkpointed(join.documents(join.roots()).select("doc_id", "class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the row with the least id of each class of :func:`near_duplicate_classes`."""
+    """Keep the row with the least id of each class of :func:`class_ids`."""
     docs = one_row_per_id(docs)
-    others = near_duplicate_classes(docs, similarity).where("doc_id != class_id").select("doc_id")
+    others = class_ids(docs, similarity).where("doc_id != class_id").select("doc_id")
     return docs.join(others.hint("merge"), "doc_id", "left_anti")
 
 
-def _candidates(
-    docs: DataFrame, similarity: Similarity, block_docs: int, store: Callable
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return all sketches, the representatives, and the tiles with the texts to be verified."""
-    texts = id_and_text(one_row_per_id(docs.select("doc_id", "text")))
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_sketches(batch, similarity) for batch in small_batches(batches))
-
-    def prune_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_survivors(*tiles, similarity) for tiles in whole_groups(batches, TILE))
-
-    sketches = store(spread(texts).select("doc_id", valid_text()).mapInArrow(sketch, SKETCH_SCHEMA))
-    copies = sketches.where("n_shingles > 0").groupBy("content", "n_shingles", "signature")
-    folded = store(copies.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")))
-    tiles = _tiles(folded, similarity, block_docs, store).repartition(*TILE)
-    tiles = tiles.sortWithinPartitions(*TILE, "block", "doc_id")
-    with_texts = tiles.mapInArrow(prune_tiles, SURVIVOR_SCHEMA).join(texts.hint("merge"), "doc_id")
-    with_texts = with_texts.withColumn("text", valid_text()).repartition(*TILE)
-    return sketches, folded, with_texts.sortWithinPartitions(*TILE, "doc_id")
-
-
-def _tiles(
-    folded: DataFrame, similarity: Similarity, block_docs: int, store: Callable
-) -> DataFrame:
-    """Repeat each signature for every tile that its blocks belong to."""
-    band = F.explode(F.sequence(F.lit(0), F.lit(similarity.n_bands - 1)))
-    width = similarity.band_values
-    values = F.substring("signature", F.col("band") * width + 1, width)
-    banded = folded.withColumn("band", band).withColumn("bucket", F.xxhash64("band", values))
-    n_places = F.sum(F.ceil(F.col("n_shingles") / SHINGLES_PER_PLACE))
-    n_blocks = F.least(F.ceil(n_places / block_docs), F.count("*")).cast("int")
-    loads = banded.groupBy("bucket").agg(F.count("*").alias("n"), n_blocks.alias("n_blocks"))
-    shared = store(loads.where("n > 1").drop("n"))
-
-    members = banded.select("doc_id", "band", "bucket").join(shared.hint("merge"), "bucket")
-    members = members.join(folded.select("doc_id", "n_copies", "signature").hint("merge"), "doc_id")
-    members = members.withColumn("block", F.pmod(F.hash("doc_id", "band"), "n_blocks"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    blocks = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return members.withColumns(blocks).drop("other", "n_blocks")
+class _Join:
+    """The sketches and buckets of a corpus, kept by ``store``, and the comparisons made on them."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, block_docs: int, store: Callable):
+        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_sketches(batch, similarity) for batch in small_batches(batches))
+
+        self._similarity, self._block_docs, self._store = similarity, block_docs, store
+        self._texts = id_and_text(one_row_per_id(docs.select("doc_id", "text")))
+        valid_texts = spread(self._texts).select("doc_id", valid_text())
+        self._sketches = store(valid_texts.mapInArrow(sketch, SKETCH_SCHEMA))
+        worded = self._sketches.where("n_shingles > 0")
+        totals = F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies")
+        self._folded = store(worded.groupBy("content", "n_shingles", "signature").agg(*totals))
+        self._members = bucket_members(self._folded, similarity, block_docs, store)
+
+    def all_links(self, report: Callable, schema: str) -> DataFrame:
+        """Find each link between representatives once, and return what ``report`` makes of them."""
+        members = self._with(self._members, "n_copies", "signature")
+        return self._compare(every_tile(members), report, schema)
+
+    def roots(self) -> DataFrame:
+        """Return ``(node, root)`` for the representatives that reach one with a smaller id.
+
+        Links within blocks give provisional classes. Only a bucket of several blocks can hold
+        further links, and only those between two of these classes can change anything.
+        """
+        store, members = self._store, self._store(self._members)
+        signed = self._with(members, "n_copies", "signature", "n_shingles")
+        found = self._compare(single_blocks(signed, self._block_docs), _degrees_and_roots)
+        roots = connected_components(_edges(found), store)
+
+        crowded = self._with(members.where("n_blocks > 1").drop("n_blocks"), "n_shingles")
+        crowded = crowded.join(roots.toDF("doc_id", "class_id").hint("merge"), "doc_id", "left")
+        crowded = store(crowded.withColumn("class_id", F.coalesce("class_id", "doc_id")))
+        divided = store(divided_buckets(crowded, self._block_docs))
+        if divided.isEmpty():
+            return roots
+        unsettled = crowded.drop("n_shingles").join(divided.hint("merge"), "bucket")
+        tiles = tiles_across_classes(self._with(unsettled, "n_copies", "signature"))
+        found = self._compare(tiles, _degrees_and_roots, differing="class_id")
+        return connected_components(roots.union(_edges(found)), store)
+
+    def documents(self, roots: DataFrame, *facts: DataFrame) -> DataFrame:
+        """Give every document its ``class_id``, and the facts about its representative ``node``."""
+        nodes = self._folded.select("content", F.col("doc_id").alias("node"), "n_copies")
+        for table in (roots, *facts):
+            nodes = nodes.join(table, "node", "left")
+        members = self._sketches.join(nodes, "content", "left")
+        return members.withColumn("class_id", F.coalesce("root", "node", "doc_id"))
+
+    def _with(self, members: DataFrame, *columns: str) -> DataFrame:
+        return members.join(self._folded.select("doc_id", *columns).hint("merge"), "doc_id")
+
+    def _compare(
+        self,
+        tiles: DataFrame,
+        report: Callable,
+        schema: str = DEGREE_SCHEMA,
+        differing: str = "doc_id",
+    ) -> DataFrame:
+        """Prune, and then verify, the pairs of each tile that differ in a column."""
+        similarity = self._similarity
+
+        def prune_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, offsets in whole_groups(batches, TILE):
+                yield _survivors(rows, offsets, similarity, differing)
+
+        def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _verified(batches, similarity, report)
+
+        tiles = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "block", "doc_id")
+        survivors = tiles.mapInArrow(prune_tiles, SURVIVOR_SCHEMA)
+        with_texts = survivors.join(self._texts.hint("merge"), "doc_id")
+        with_texts = with_texts.withColumn("text", valid_text()).repartition(*TILE)
+        return with_texts.sortWithinPartitions(*TILE, "doc_id").mapInArrow(verify_tiles, schema)
+
+
+def _edges(found: DataFrame) -> DataFrame:
+    return found.where("root < node").select("node", "root")
 
 
 def _sketches(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
@@ -173,7 +220,7 @@ def _sketches(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
 
 
 def _survivors(
-    tiles: pa.RecordBatch, offsets: np.ndarray, similarity: Similarity
+    tiles: pa.RecordBatch, offsets: np.ndarray, similarity: Similarity, differing: str
 ) -> pa.RecordBatch:
     """Keep the rows that are in a surviving pair; each lists the slots of its later partners."""
     rows, sizes = np.arange(len(tiles)), np.diff(offsets)
@@ -184,11 +231,13 @@ def _survivors(
     n_partners = np.where(blocks == lows, tile_ends - first_partners, 0)
 
     words = band_words(text_bytes(tiles["signature"])[0], similarity)
+    bands, labels = tiles["band"].to_numpy(), tiles[differing].to_numpy()
     n_surviving, is_partner, partners = np.zeros_like(rows), np.zeros(len(rows), bool), []
     for step in bounded_slices(n_partners, PAIRS_PER_STEP):
         left = np.repeat(rows[step], n_partners[step])
         right = ranges(first_partners[step], n_partners[step])
-        left, right = prune(left, right, words, tiles["band"].to_numpy(), similarity)
+        differ = labels[left] != labels[right]
+        left, right = prune(left[differ], right[differ], words, bands, similarity)
         n_surviving += np.bincount(left, minlength=len(rows))
         is_partner[right] = True
         partners.append((right - tile_starts[right]).astype(np.int32))

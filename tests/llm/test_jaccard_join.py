@@ -5,14 +5,19 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from needlemill.llm import minhash
+from needlemill.llm import minhash, tiles
 from needlemill.llm.components import connected_components, local_roots
 from needlemill.llm.frames import scratch_tables
-from needlemill.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
+from needlemill.llm.jaccard_join import (
+    class_ids,
+    drop_near_duplicates,
+    near_duplicate_classes,
+    similar_pairs,
+)
 from needlemill.llm.minhash import Similarity
 from tests.llm import brute_force
 from tests.llm.support import prose, table, with_clashes, words
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_rows
 
 
 def variant(n_words, seed, n_edits, chance):
@@ -44,6 +49,26 @@ def test_classes_and_links_like_brute_force(cramped, docs, block_docs):
     assert_rows(classes, brute_force.classes(docs))
 
 
+@pytest.mark.parametrize("n_envoys", [0, 1])
+def test_class_ids_like_brute_force_where_single_blocks_miss_links(
+    cramped, docs, monkeypatch, n_envoys
+):
+    monkeypatch.setattr(tiles, "ENVOYS_PER_BLOCK", n_envoys)
+    classes = class_ids(table(cramped, docs), block_docs=1 + 3 * n_envoys)
+    assert_rows(classes, [row[:2] for row in brute_force.classes(docs)])
+
+
+def test_class_ids_cost_a_family_of_near_copies_in_proportion_to_its_size(spark, tmp_path):
+    def n_shuffled(n_docs):
+        chance = random.Random(0)
+        family = table(spark, [(n, variant(150, 0, 1, chance)) for n in range(n_docs)])
+        with shuffled_rows(spark, tmp_path / str(n_docs)) as counts:
+            assert_rows(class_ids(family, block_docs=32), [(n, 0) for n in range(n_docs)])
+        return sum(counts)
+
+    assert n_shuffled(2_000) < 4.5 * n_shuffled(500)
+
+
 def test_pairs_like_brute_force_under_another_rule(spark, docs):
     rule = Similarity(n_words=3, threshold=0.6, band_values=3)
     pairs = similar_pairs(table(spark, docs), rule, block_docs=16)
@@ -64,6 +89,7 @@ def test_odd_rows_and_a_pair_right_at_the_threshold(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_no_words_at_all(spark, rows):
     assert_rows(near_duplicate_classes(table(spark, rows)), [(n, n, 0) for n, _ in rows])
+    assert_rows(class_ids(table(spark, rows)), [(n, n) for n, _ in rows])
 
 
 def test_the_pruning_limits_are_those_of_the_beta_posterior():
