@@ -4,6 +4,7 @@ A token's *terms* are the token itself and its stems, which are written like ``i
 """
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -33,6 +34,19 @@ LEAST_WEIGHT = 0.02
 MOST_CANDIDATES = 10_000
 
 
+class Cue(NamedTuple):
+    """What a use of a term counts: ``weight / (1 + doubt * size)`` in a text of ``size`` bytes.
+
+    Attributes:
+        weight: how surely the term marks texts.
+        doubt: the odds per byte that a use is innocent, as a longer text has more room for chance.
+            It is 0 for a term that no unmarked text had, which counts the same in any text.
+    """
+
+    weight: float
+    doubt: float
+
+
 class Tokens(NamedTuple):
     """The lower-cased words and marks of some texts.
 
@@ -40,11 +54,13 @@ class Tokens(NamedTuple):
         distinct: the different tokens.
         numbers: each token's index into ``distinct``, in text order.
         offsets: the ``n + 1`` offsets of the texts in ``numbers``.
+        sizes: the bytes of each text.
     """
 
     distinct: pa.Array
     numbers: np.ndarray
     offsets: np.ndarray
+    sizes: np.ndarray
 
     def terms(self) -> list[pa.Array]:
         """``distinct`` itself, then its stems of each length; null where a token is too short."""
@@ -61,6 +77,16 @@ def look_up(terms: pa.Array, table: dict[str, float]) -> np.ndarray:
     return np.array([*table.values(), 0])[entries.to_numpy()]
 
 
+def cues_of(tokens: Tokens, cues: dict[str, Cue]) -> np.ndarray:
+    """The weights and the doubts of the distinct tokens, each from its narrowest cue, or else 0."""
+    numbers = {term: number for number, term in enumerate(cues, 1)}
+    whole, *stems = tokens.terms()
+    found = look_up(whole, numbers)
+    for terms in reversed(stems):
+        found = np.where(found, found, look_up(terms, numbers))
+    return np.array([Cue(0.0, 0.0), *cues.values()])[found].T
+
+
 def disguises(terms: pa.Array, words: list[str]) -> np.ndarray:
     """Mark the terms that spell one of some words with digits, or with a letter thrice in a row."""
     skeletons, is_altered = _skeletons(terms)
@@ -79,22 +105,25 @@ def tokenize(texts: pa.Array) -> Tokens:
     is_in_token = IS_IN_TOKEN.take(data)
     starts, ends = marked_runs(is_in_token, np.concatenate(borders))
     encoded = binary_array(data[is_in_token], offsets_of(ends - starts)).dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.string())
-    return Tokens(distinct, encoded.indices.to_numpy(), np.searchsorted(starts, offsets))
+    distinct, numbers = encoded.dictionary.cast(pa.string()), encoded.indices.to_numpy()
+    return Tokens(distinct, numbers, np.searchsorted(starts, offsets), np.diff(offsets))
 
 
 def learn_cues(
-    examples: DataFrame, store: Callable[[DataFrame], DataFrame]
-) -> tuple[dict[str, float], list[dict[str, float]]]:
-    """Weigh the terms that mark the examples ``(text, label, fold)`` whose label is true.
+    examples: DataFrame, mean_size: float, store: Callable[[DataFrame], DataFrame]
+) -> tuple[dict[str, Cue], list[dict[str, Cue]]]:
+    """Find the terms that mark the examples ``(text, label, fold)`` whose label is true.
 
     A term is *used* once by each different token of a text that has it. A cue is taken to have
     ``CUE_PRECISION`` of its uses in marked texts, and any other term the usual share. Beforehand,
-    one among all the terms with its number of uses is expected to be a cue. A term's weight is then
-    its posterior chance of being one, times its precision.
+    one among all the terms with its number of uses is expected to be a cue. In a text of
+    ``mean_size`` bytes, a term then counts its posterior chance of being one, times its precision.
+
+    The best attested term takes its uses away from the others. So ``lose*`` is no cue if all that
+    speaks for it is ``loser``, and neither is each lucky word with a stem that is one already.
 
     Returns:
-        The weights from all examples, and for each fold those from the other folds.
+        The cues from all examples, and for each fold those from the other folds.
     """
     n_uses, n_marked = F.col("n_uses"), F.col("n_marked")
     counts = store(_term_counts(examples))
@@ -105,19 +134,43 @@ def learn_cues(
     log_odds = gain * n_marked + loss * (n_uses - n_marked) - F.log("n_rivals")
     candidates = possible.orderBy(log_odds.desc(), "term").limit(MOST_CANDIDATES).collect()
 
-    def weight(candidate: Row, folds: set[int]) -> float:
-        uses, marked = (sum(candidate[name][f] for f in folds) for name in ("uses", "marked"))
-        if marked < max(2, LEAST_PRECISION * uses):
-            return 0.0
-        evidence = gain * marked + loss * (uses - marked) - math.log(candidate.n_rivals)
-        return (1 + math.tanh(evidence / 2)) / 2 * (marked + 1) / (uses + 2)
+    def evidence(uses: int, marked: int, n_rivals: int) -> float:
+        return gain * marked + loss * (uses - marked) - math.log(n_rivals)
 
-    def weights(folds: set[int]) -> dict[str, float]:
-        weighed = {candidate.term: weight(candidate, folds) for candidate in candidates}
-        return {term: value for term, value in weighed.items() if value >= LEAST_WEIGHT}
+    def cues(folds: set[int]) -> dict[str, Cue]:
+        tallies = {row.term: _tally_in(row, folds) for row in candidates}
+        return _choose_cues(tallies, evidence, mean_size)
 
     all_folds = set(range(N_FOLDS))
-    return weights(all_folds), [weights(all_folds - {fold}) for fold in range(N_FOLDS)]
+    return cues(all_folds), [cues(all_folds - {fold}) for fold in range(N_FOLDS)]
+
+
+def _tally_in(candidate: Row, folds: set[int]) -> tuple[int, int, int]:
+    uses, marked = (sum(candidate[name][fold] for fold in folds) for name in ("uses", "marked"))
+    return uses, marked, candidate.n_rivals
+
+
+def _choose_cues(
+    tallies: dict[str, tuple[int, int, int]], evidence: Callable, mean_size: float
+) -> dict[str, Cue]:
+    """Take terms by their evidence, and of equals the longest stem, on the uses that are left."""
+    cues, taken_uses, taken_marked = {}, Counter(), Counter()
+
+    def precedence(term: str) -> tuple:
+        return evidence(*tallies[term]), term.endswith("*"), len(term)
+
+    for term in sorted(tallies, key=precedence, reverse=True):
+        word, (uses, marked, n_rivals) = term.rstrip("*"), tallies[term]
+        wider = {f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word)} - {term}
+        uses, marked = uses - taken_uses[term], marked - taken_marked[term]
+        if marked < max(2, LEAST_PRECISION * uses) or any(stem in cues for stem in wider):
+            continue
+        posterior = (1 + math.tanh(evidence(uses, marked, n_rivals) / 2)) / 2
+        if (weight := posterior * (marked + 1) / (marked + 2)) >= LEAST_WEIGHT:
+            cues[term] = Cue(weight, (uses - marked) / (marked + 2) / mean_size)
+            taken_uses.update(dict.fromkeys(wider, uses))
+            taken_marked.update(dict.fromkeys(wider, marked))
+    return cues
 
 
 def _skeletons(terms: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -2,7 +2,8 @@
 
 Each clause is run through the machine of :mod:`abuse_grammar`. Its *strength* is the sum over its
 matches. The odds that a text is toxic are ``background + (sum of strengths) ** steepness``, so the
-labels decide whether one slip is enough or abuse has to recur.
+labels decide whether one slip is enough or abuse has to recur. A learned word that clean texts have
+too counts for less in a longer text, so that chance alone does not make a book toxic.
 
 A clause ends at a sentence mark or a line break, and in run-on text after a long stretch of words
 that the grammar does not know. A quotation may go on over several clauses if its line closes it.
@@ -21,7 +22,16 @@ from pyspark.sql import functions as F
 from needlemill.functions.ragged import list_array, offsets_of, owners_of, ranges
 from needlemill.llm.abuse_grammar import PRIOR_WEIGHTS, Tag, clause_machine, word_classes
 from needlemill.llm.frames import scratch_tables, small_batches, text_slices, valid_text
-from needlemill.llm.lexicon import N_FOLDS, Tokens, disguises, learn_cues, look_up, tokenize
+from needlemill.llm.lexicon import (
+    N_FOLDS,
+    Cue,
+    Tokens,
+    cues_of,
+    disguises,
+    learn_cues,
+    look_up,
+    tokenize,
+)
 from needlemill.llm.transducers import Machine
 from needlemill.plans.partitioning import spread
 
@@ -38,12 +48,12 @@ class ToxicityModel:
 
     Attributes:
         classes: the tag of each word and mark of the grammar.
-        cues: further terms that count as insults, each with a factor for its matches.
+        cues: further terms that count as insults, and what their matches are worth.
         weights: the logarithmic weights of the grammar's arcs.
     """
 
     classes: dict[str, int] = field(default_factory=word_classes)
-    cues: dict[str, float] = field(default_factory=dict)
+    cues: dict[str, Cue] = field(default_factory=dict)
     weights: dict[str, float] = field(default_factory=PRIOR_WEIGHTS.copy)
     background: float = 0.01
     steepness: float = 2.0
@@ -98,22 +108,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000
 
     with scratch_tables(docs.sparkSession, "toxicity") as store:
         examples = spread(store(distinct.withColumn("fold", F.pmod(F.hash("text"), N_FOLDS))))
-        if examples.select("label").distinct().count() < 2:
+        summary = examples.agg(F.count_distinct("label"), F.avg(F.octet_length("text")))
+        n_kinds, mean_size = summary.first()
+        if n_kinds < 2:
             return ToxicityModel()
-        cues, cues_by_fold = learn_cues(examples, store)
+        cues, cues_by_fold = learn_cues(examples, mean_size, store)
         return ToxicityModel(cues=cues, **_fit_weights(*_match_counts(examples, cues_by_fold)))
 
 
 def _find_matches(
-    tokens: Tokens, classes: dict[str, int], cues: dict[str, float], machine: Machine
+    tokens: Tokens, classes: dict[str, int], cues: dict[str, Cue], machine: Machine
 ) -> _Matches:
     """Tag the tokens, and run the machine over those clauses that hold an insult or violence."""
     tags = look_up(tokens.distinct, classes).astype(np.int8)
     insults = [word for word, tag in classes.items() if tag == INSULT]
     tags[disguises(tokens.distinct, insults)] = INSULT
-    factors = np.max([look_up(terms, cues) for terms in tokens.terms()], axis=0)
-    factors, tags = np.where(tags, 1.0, factors), np.where(tags | (factors == 0), tags, INSULT)
-    tags = tags[tokens.numbers]
+    weights, doubts = np.where(tags, [[1.0], [0.0]], cues_of(tokens, cues))
+    tags = np.where(tags | (weights == 0), tags, INSULT)[tokens.numbers]
 
     borders = _clause_borders(tags, tokens.offsets)
     clauses = np.unique(owners_of(np.flatnonzero((tags == INSULT) | (tags == VIOLENCE)), borders))
@@ -121,7 +132,8 @@ def _find_matches(
     states = np.where(_is_in_quotation(starts, tags, tokens), machine.targets[0, QUOTE], 0)
     labels = machine.run(tags, starts, ends, states)
     places = np.flatnonzero(labels)
-    clauses, factors = owners_of(places, borders), factors[tokens.numbers[places]]
+    words, sizes = tokens.numbers[places], tokens.sizes[owners_of(places, tokens.offsets)]
+    clauses, factors = owners_of(places, borders), weights[words] / (1 + doubts[words] * sizes)
     return _Matches(labels[places], factors, borders[clauses], borders[clauses + 1])
 
 
@@ -168,7 +180,7 @@ def _design(machine: Machine) -> np.ndarray:
 
 
 def _match_counts(
-    examples: DataFrame, cues_by_fold: list[dict[str, float]]
+    examples: DataFrame, cues_by_fold: list[dict[str, Cue]]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return labels, sums of factors by arc label, and how many examples are like that."""
     machine, classes = clause_machine(), word_classes()

@@ -1,6 +1,8 @@
 """All abusive texts here are made up for the tests."""
 
+import json
 import random
+from dataclasses import asdict
 
 import numpy as np
 import pytest
@@ -110,6 +112,23 @@ def test_unknown_insults_are_learned_with_their_unseen_forms(spark):
     assert predicted == [doc_id % 8 == 0 for doc_id in range(400, 600)] + [True]
 
 
+def test_chance_uses_of_an_ambiguous_cue_do_not_make_a_long_text_toxic(spark):
+    def text(doc_id):
+        abuse = ["snarf", "snarfs", "snarfy"] if doc_id % 16 else ["blargle"] * 3
+        innocent = ["snarf"] * (doc_id % 40 == 1) + ["blarney"] * (doc_id % 100 == 3)
+        return " ".join(words(60, doc_id) + (innocent if doc_id % 8 else abuse))
+
+    docs = table(spark, [(doc_id, text(doc_id)) for doc_id in range(480)])
+    labels = table(spark, [(doc_id, int(doc_id % 8 == 0)) for doc_id in range(480)], LABELS)
+    model = ToxicityModel(**json.loads(json.dumps(asdict(fit_toxicity(docs, labels)))))
+    assert set(model.cues) == {"snarf*", "blargle*"}
+
+    book = " snarf ".join(prose(2_400, chapter) for chapter in range(40))
+    clean = [book, "blarney " * 3]
+    toxic = [text(488), f"{book} {text(496)}", " ".join(text(8 + 16 * n) for n in range(1_500))]
+    assert [score >= 0.3 for score in scores(spark, clean + toxic, model)] == [0, 0, 1, 1, 1]
+
+
 @pytest.mark.parametrize("docs, labels", [([], []), ([(1, "a"), (2, "b")], [(1, 0), (3, 1)])])
 def test_without_both_kinds_of_example_the_default_model_stays(spark, docs, labels):
     model = fit_toxicity(table(spark, docs), table(spark, labels, LABELS))
