@@ -4,6 +4,9 @@ The scheme follows Roussev ("Data fingerprinting with similarity digests", 2010)
 bytes is ranked by how rare its entropy is. A window that is the rarest in enough of the
 neighbourhoods it lies in becomes a *feature*. A text's features fill a chain of Bloom filters, and
 two digests are compared by the bits that their filters share beyond chance.
+
+A text that is too short for two windows side by side can lose all its features to one edit. So its
+strings of five bytes are features too; they fit into one filter without any selection.
 """
 
 from collections.abc import Iterator
@@ -19,6 +22,7 @@ from needlemill.llm.frames import small_batches, text_slices
 from needlemill.plans.partitioning import spread
 
 WINDOW = 64
+NARROW_WINDOW = 5
 LEAST_VOTES = 16
 MOST_ENTROPY = 1_000
 LEAST_TELLING_ENTROPY = 100
@@ -68,7 +72,7 @@ def fit_rarity(docs: DataFrame) -> list[int]:
 def fingerprint(text: Column, rarity: list[int]) -> Column:
     """The digest of a text, as a chain of 256-byte filters; it depends on no other row.
 
-    A text that is shorter than a window is its own single feature, and null is the empty text.
+    A text of under five bytes is its own single feature, and null is the empty text.
     """
     ranks = np.array([*rarity, NO_WINDOW], np.int32)
 
@@ -133,10 +137,12 @@ def _popular_windows(scores: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 def _digests(texts: pa.Array, ranks: np.ndarray) -> pa.Array:
     data, offsets = text_bytes(texts)
     starts = _popular_windows(entropy_scores(data, offsets), ranks)
-    short = np.flatnonzero(np.diff(offsets) < WINDOW)
-    owners = np.concatenate([owners_of(starts, offsets), short])
-    starts = np.concatenate([starts, offsets[short]])
-    hashes = hash_slices(data, starts, np.minimum(starts + WINDOW, offsets[owners + 1]))
+    short = np.flatnonzero(np.diff(offsets) < 2 * WINDOW)
+    n_narrow = np.maximum(np.diff(offsets)[short] - NARROW_WINDOW + 1, 1)
+    widths = np.repeat([WINDOW, NARROW_WINDOW], [len(starts), n_narrow.sum()])
+    owners = np.concatenate([owners_of(starts, offsets), np.repeat(short, n_narrow)])
+    starts = np.concatenate([starts, ranges(offsets[short], n_narrow)])
+    hashes = hash_slices(data, starts, np.minimum(starts + widths, offsets[owners + 1]))
     firsts = np.unique(hashes ^ mix(owners.astype(np.uint64)), return_index=True)[1]
     firsts = firsts[np.lexsort([firsts, owners[firsts]])]
     hashes, owners = hashes[firsts], owners[firsts]

@@ -26,7 +26,9 @@ def plain_digest(text, rarity):
     content, ranks = text.encode(), [rarity[score] for score in scores_of(text)]
     neighbourhoods = (range(max(n, 0), min(n + 64, len(ranks))) for n in range(-63, len(ranks)))
     votes = Counter(min(places, key=ranks.__getitem__) for places in neighbourhoods if places)
-    features = [content[at : at + 64] for at in sorted(votes) if votes[at] >= 16] or [content]
+    features = [content[at : at + 64] for at in sorted(votes) if votes[at] >= 16]
+    if len(content) < 128:
+        features += [content[at : at + 5] for at in range(len(content) - 4)] or [content]
     data, offsets = text_bytes(pa.array(dict.fromkeys(features), pa.binary()))
     hashes = hash_slices(data, offsets[:-1], offsets[1:]).tolist()
     bits = np.zeros((math.ceil(len(hashes) / 160), 2_048), bool)
@@ -58,6 +60,7 @@ def test_rare_entropies_rank_first_and_padding_last(rarity):
 def test_digests_like_brute_force_whatever_their_neighbours(rarity, monkeypatch, block_bytes):
     monkeypatch.setattr(fingerprints, "BLOCK_BYTES", block_bytes)
     texts = ["", "short", "x" * 63, "x" * 64, prose(2_500, 1), "ab" * 300, prose(30, 2) * 4, ""]
+    texts += ["tiny", *(prose(40, 3).encode("ascii", "ignore").decode()[:n] for n in (127, 128))]
     digests = fingerprints._digests(pa.array(texts), np.array([*rarity, 1_001], np.int32))
     assert digests.to_pylist() == [plain_digest(text, rarity) for text in texts]
     assert len(digests[4].as_py()) > 256
@@ -72,6 +75,15 @@ def test_likeness_follows_the_shared_part(spark, rarity):
     assert values[:5] == pytest.approx([0, 0.25, 0.5, 0.75, 1], abs=0.12)
 
 
+@pytest.mark.parametrize("n_words", [4, 10, 18])
+def test_a_short_text_is_like_its_edit_and_unlike_others(spark, rarity, n_words):
+    text, other = prose(n_words, 1), prose(n_words, 2)
+    cut = 2 * len(text) // 3
+    partners = [text[:cut] + other[cut:], other, prose(900, 3)]
+    edited, *unrelated = compare(spark, rarity, [(text, partner) for partner in partners])
+    assert 0.4 < edited < 0.8 and max(unrelated) < 0.2
+
+
 def test_odd_rows(spark, rarity):
     very_long = prose(300_000, 0)
     pairs = [(None, ""), ("", "a"), ("a", "a"), (very_long, very_long), (very_long, prose(99, 1))]
