@@ -3,8 +3,13 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the warehouse folder. All
 but the last return the columns of ``documents``, and drop any others. Null text counts as empty
 text, and no documents give no rows.
+
+Run it as ``spark-submit corpus_pipeline.py WAREHOUSE OUTPUT``, with the library on ``PYTHONPATH``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +20,8 @@ from needlemill.llm.mixing import apply_mix
 from needlemill.llm.packing import pack_pieces
 from needlemill.llm.suffix_dedup import remove_repeated_text
 from needlemill.plans.storage import work_folder
-from needlemill.sinks.tables import store_table
+from needlemill.session import session_builder
+from needlemill.sinks.tables import read_stored, store_table
 from needlemill.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -68,14 +74,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, folder: str | None = None, first_stage: str | None = None
+) -> DataFrame:
     """Apply the stages to ``documents``, and return the packed pieces.
 
     Each stage's result is stored as Parquet under ``<folder>/<stage>`` and read again by the next.
     The default is a new folder inside ``spark.checkpoint.dir``.
+
+    Args:
+        first_stage: the stage at which to take up an earlier run into the same folder, such as one
+            that failed. It reads what the stage before it last stored completely.
+
+    Raises:
+        ValueError: if no stage has the name ``first_stage``.
+        FileNotFoundError: if the stage before it has stored nothing.
     """
-    folder = folder or work_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    folder, names = folder or work_folder(spark, "corpus"), [name for name, _ in STAGES]
+    if first := names.index(first_stage or names[0]):
+        docs = read_stored(spark, folder, names[first - 1])
+    else:
+        docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[first:]:
         docs = store_table(stage(spark, docs, sf_dir), folder, name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("warehouse", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the result of each stage")
+    parser.add_argument("--first-stage", choices=dict(STAGES), help="take up an earlier run here")
+    options = parser.parse_args(arguments)
+    spark = session_builder("corpus-pipeline").getOrCreate()
+    run(spark, options.warehouse, options.output, options.first_stage)
+    for name, _ in STAGES:
+        print(name, read_stored(spark, options.output, name).count())
+
+
+if __name__ == "__main__":
+    main()
