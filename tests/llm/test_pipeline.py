@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from needlemill import read_stored
+from needlemill.sinks.tables import store_table
 from needlemill.sources.tables import SCHEMAS
 from tests.llm.support import prose, table, with_clashes
 from tests.odd_warehouse import write_table
@@ -56,6 +57,18 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, warehouse):
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == copies
 
 
+def test_a_stopped_run_is_taken_up_without_its_finished_stages(spark, warehouse):
+    out = f"{warehouse}/out"
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.run(spark, str(warehouse), out, "best_fit_packing")
+    mixed = table(spark, [document(7, prose(20, 7))] * 2, SCHEMAS["documents"])
+    store_table(mixed, out, "source_mixing")
+    pieces = corpus_pipeline.run(spark, str(warehouse), out, "best_fit_packing")
+    assert [piece.doc_id for piece in pieces.collect()] == [7, 7]
+    with pytest.raises(ValueError):
+        corpus_pipeline.run(spark, str(warehouse), out, "polishing")
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", "a few words"]])
 def test_stages_take_empty_tables_and_drop_other_columns(spark, warehouse, texts):
     rows = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
