@@ -74,7 +74,7 @@ def run_requests(
 
     pending = checked.where(F.col("status").isNull())
     search = _prepare_search(pending, entries)
-    segments = checkpointed(_wanted_segments(pending, requests, text_files, pieces, search.overlap))
+    segments = _segments(pending, requests, text_files, pieces, search.overlap)
     judged = checkpointed(_check_texts(checked, segments, text_files, pieces))
 
     is_ok = F.col("status") == OK
@@ -178,15 +178,15 @@ def _prepare_search(commands: DataFrame, entries: DataFrame) -> PatternSearch:
     return PatternSearch(checkpointed(whole_lists.union(wanted)), by="list_key")
 
 
-def _wanted_segments(
+def _segments(
     commands: DataFrame, requests: DataFrame, text_files: DataFrame, pieces: DataFrame, overlap: int
 ) -> DataFrame:
-    wanted = lookup_table(commands.select("text_key").distinct())
-    whole = literal_segments(requests).unionByName(file_segments(text_files))
+    """Whole texts are read where they lie. Only the wanted pipes are put together and stored."""
+    pipes = commands.where(F.col("text_source") == "pipe").select("text_key").distinct()
     piped = pieces.select(source_key("pipe", "stream_id").alias("text_key"), "seq", "text")
-    return whole.join(wanted, "text_key", "left_semi").unionByName(
-        join_pieces(piped.join(wanted, "text_key", "left_semi"), "text_key", overlap)
-    )
+    wanted = piped.join(lookup_table(pipes), "text_key", "left_semi")
+    whole = literal_segments(requests).unionByName(file_segments(text_files))
+    return whole.unionByName(checkpointed(join_pieces(wanted, "text_key", overlap)))
 
 
 def _check_texts(
