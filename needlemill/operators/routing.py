@@ -13,6 +13,7 @@ from itertools import accumulate
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from needlemill.functions import scanning
 from needlemill.functions.strings import is_filled
@@ -47,11 +48,13 @@ class Routes:
         """Join each block to its small list, if it has one.
 
         Blocks without a key or with a large list have no partner here. A salt scatters them, in
-        case the join has to shuffle.
+        case the join has to shuffle. It takes in their ids, so that copies of a text part too.
         """
         largest = F.broadcast(self.largest_lists.withColumn("_salt", F.lit(1)))
         has_no_partner = F.col(self.by).isNull() | F.col("_salt").isNotNull()
-        salt = F.when(has_no_partner, F.xxhash64("text")).otherwise(F.xxhash64(self.by))
+        kinds = T.IntegralType, T.StringType
+        identity = (field.name for field in blocks.schema if isinstance(field.dataType, kinds))
+        salt = F.when(has_no_partner, F.xxhash64(*identity)).otherwise(F.xxhash64(self.by))
         salted = blocks.join(largest, self.by, "left").withColumn("_salt", salt)
         lists = self.small_lists.withColumn("_salt", F.xxhash64(self.by))
         return salted.join(lists, [self.by, "_salt"], "left").drop("_salt")

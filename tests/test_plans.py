@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from needlemill.operators.intervals import merge_intervals
+from needlemill.operators.routing import route_patterns
 from needlemill.plans.joins import lookup_table, salted_join
 from needlemill.plans.limits import limits_of
 from needlemill.plans.ordered import with_preceding
@@ -86,6 +87,16 @@ def test_a_salted_join_splits_a_hot_key(cramped):
     assert largest_share(joined) < 0.7
 
 
+@pytest.mark.parametrize("set_id", [None, 2])
+def test_copies_of_a_text_without_a_small_list_are_scattered(cramped, set_id):
+    patterns = cramped.createDataFrame([(1, "ab"), (2, "acgt" * 5)], "set_id long, pattern string")
+    rows = [(0, 1, "same"), *((n, set_id, "same") for n in range(1, 900))]
+    copies = cramped.createDataFrame(rows, "id long, set_id long, text string")
+    joined = route_patterns(patterns, "set_id").attach_small_lists(copies)
+    assert_rows(joined.where("_patterns is not null").select("id", "_patterns"), [(0, ("ab",))])
+    assert largest_share(joined) < 0.5
+
+
 @pytest.mark.parametrize("limit, join", [(10**6, "BroadcastHashJoin"), (10**3, "SortMergeJoin")])
 def test_a_lookup_table_is_broadcast_only_within_the_limit(spark, limit, join):
     exploded = spark.range(1).select(F.explode(F.sequence(F.lit(0), F.lit(999))).alias("id"))
