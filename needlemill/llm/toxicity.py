@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from needlemill.functions.ragged import list_array, offsets_of, owners_of, ranges
@@ -32,6 +32,7 @@ from needlemill.llm.lexicon import (
     look_up,
     tokenize,
 )
+from needlemill.llm.minhash import Similarity, band_words, shingle_hashes, signatures
 from needlemill.llm.transducers import Machine
 from needlemill.plans.partitioning import spread
 
@@ -40,6 +41,7 @@ CONTEXT_TOKENS = 12
 GRAMMAR_PRIOR_VARIANCE = 0.25
 ODDS_PRIOR_VARIANCE = 1.0
 FITTING_STEPS = 200
+NEAR_COPY = Similarity(miss_rate=0.01)
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000
     """Learn further insults, and all weights, from the documents that have a label.
 
     The weights are fitted on each fold with the cues of the other folds, which behave as cues do on
-    new texts. Copies of a text count once.
+    new texts. Copies and near copies of a text count once, or every ordinary word of a much copied
+    toxic text would pass for a cue.
 
     Args:
         docs: rows with ``doc_id`` and ``text``.
@@ -105,17 +108,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples)
     labelled = docs.select("doc_id", valid_text()).join(F.broadcast(sample), "doc_id")
     distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
+    fold = F.pmod(F.hash("text"), N_FOLDS)
+    facts = {"key": F.xxhash64("text"), "fold": fold, "size": F.octet_length("text")}
 
     with scratch_tables(docs.sparkSession, "toxicity") as store:
-        examples = spread(store(distinct.withColumn("fold", F.pmod(F.hash("text"), N_FOLDS))))
-        summary = examples.agg(F.count_distinct("label"), F.avg(F.octet_length("text")))
-        n_kinds, mean_size = summary.first()
-        if n_kinds < 2:
+        texts = store(distinct.withColumns(facts))
+        if texts.select("label").distinct().count() < 2:
             return ToxicityModel()
+        originals = texts.join(F.broadcast(store(_near_copies(texts))), "key", "left_anti")
+        examples, mean_size = spread(originals), originals.agg(F.avg("size")).first()[0]
         cues, cues_by_fold = learn_cues(examples, mean_size, store)
         return ToxicityModel(cues=cues, **_fit_weights(*_match_counts(examples, cues_by_fold)))
 
 
+def _near_copies(examples: DataFrame) -> DataFrame:
+    """The ``key`` of each example that shares its label and a MinHash band with a smaller one."""
+
+    def list_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            values = signatures(*shingle_hashes(batch["text"], NEAR_COPY.n_words), NEAR_COPY)
+            for band, words in enumerate(band_words(values, NEAR_COPY)):
+                buckets = pa.array(words * NEAR_COPY.n_bands + band, pa.int64())
+                yield batch.select(["key", "label"]).append_column("bucket", buckets)
+
+    banded = spread(examples).mapInArrow(list_buckets, "key long, label boolean, bucket long")
+    least = F.min("key").over(Window.partitionBy("label", "bucket"))
+    return banded.withColumn("least", least).where("key > least").select("key").distinct()
+
+
 def _find_matches(
     tokens: Tokens, classes: dict[str, int], cues: dict[str, Cue], machine: Machine
 ) -> _Matches:

@@ -129,6 +129,15 @@ def test_chance_uses_of_an_ambiguous_cue_do_not_make_a_long_text_toxic(spark):
     assert [score >= 0.3 for score in scores(spark, clean + toxic, model)] == [0, 0, 1, 1, 1]
 
 
+def test_near_copies_of_a_toxic_text_make_no_cues_of_its_ordinary_words(spark):
+    texts = [f"{prose(60, n)} {'blargle ' * 3 * (n % 8 == 0)}" for n in range(240)]
+    copied = f"{prose(150, 'copied')} teapot meadow lantern blargle blargle blargle"
+    texts += [f"{copied} {word}" for word in words(60, "endings")]
+    labels = table(spark, [(n, int("blargle" in text)) for n, text in enumerate(texts)], LABELS)
+    model = fit_toxicity(table(spark, enumerate(texts)), labels)
+    assert set(model.cues) == {"blargle*"}
+
+
 @pytest.mark.parametrize("docs, labels", [([], []), ([(1, "a"), (2, "b")], [(1, 0), (3, 1)])])
 def test_without_both_kinds_of_example_the_default_model_stays(spark, docs, labels):
     model = fit_toxicity(table(spark, docs), table(spark, labels, LABELS))
