@@ -1,8 +1,8 @@
 """Divide the pairs within MinHash buckets among tasks.
 
-A bucket is cut into *blocks* of bounded weight, and a pair of blocks is a *tile* that one task works
-on. The layouts here repeat a bucket's members for their tiles: each row gets its own ``block``, and
-the tile's two blocks as ``low`` and ``high``.
+A bucket is cut into *blocks* of bounded weight, and a pair of blocks is a *tile* that one task
+works on. The layouts here repeat a bucket's members for their tiles: each row gets its own
+``block``, and the tile's two blocks as ``low`` and ``high``.
 """
 
 from collections.abc import Callable
