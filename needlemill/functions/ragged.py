@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+COMPARISONS_PER_STEP = 1 << 20
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The ``n + 1`` offsets of segments with these lengths."""
@@ -67,3 +69,26 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_py()
     points = np.frombuffer(joined.encode("utf-32-le"), "<u4")
     return points, offsets_of(pc.utf8_length(texts).to_numpy())
+
+
+def common_lengths(
+    symbols: np.ndarray, ones: np.ndarray, others: np.ndarray, most: int | None = None
+) -> np.ndarray:
+    """For how many symbols, up to ``most``, each pair of different places reads alike.
+
+    The last symbol must occur nowhere else. All pairs are compared together, in stretches that
+    double, so the work is proportional to the sum of the answers.
+    """
+    most = len(symbols) if most is None else most
+    lengths, alike = np.zeros(len(ones), np.int64), np.flatnonzero(symbols[ones] == symbols[others])
+    done = 1
+    while len(alike) and done < most:
+        width = min(done, most - done, max(COMPARISONS_PER_STEP // len(alike), 1))
+        steps = np.arange(done, done + width)
+        one, other = (symbols.take(at[alike, None] + steps, mode="clip") for at in (ones, others))
+        differs = one != other
+        has_ended = differs.any(axis=1)
+        lengths[alike[has_ended]] = done + differs[has_ended].argmax(axis=1)
+        alike, done = alike[~has_ended], done + width
+    lengths[alike] = most
+    return lengths
