@@ -1,8 +1,12 @@
 """The corpus operators in plain Python, by the most direct means."""
 
+import hashlib
+import math
 import re
+from collections import defaultdict
 from functools import cache
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import eq
 
 import numpy as np
 
@@ -108,6 +112,76 @@ def fewest_bins(items, capacity, loads=()):
     return min(fewest_bins(others, capacity, way) for way in {tuple(sorted(w)) for w in ways})
 
 
+def periodic_runs(words, least_words=6, least_copies=4):
+    """``(start, length, period)`` by start and period, from trying every period, smallest first."""
+    smallest = {}
+    for period in range(1, len(words) // least_copies + 1):
+        start = 0
+        for is_equal, pairs in groupby(map(eq, words, words[period:])):
+            n_pairs = len(list(pairs))
+            if is_equal and n_pairs + period >= max(least_words, least_copies * period):
+                smallest.setdefault((start, n_pairs + period), period)
+            start += n_pairs
+    return sorted(((*span, period) for span, period in smallest.items()), key=lambda r: r[::2])
+
+
+def kept_words(words, runs):
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
+
+
+def run_report(doc_id, words):
+    """A document's row in the report of runs, from its words as bytes."""
+    runs = periodic_runs(words)
+    longest = min(runs, key=lambda run: (-run[1], run[0], run[2]), default=None)
+    described = (*longest, 1_000 * longest[1] // longest[2]) if runs else (None,) * 4
+    contents = b"".join(b"%d,%d,%d\n" % run for run in runs), b" ".join(kept_words(words, runs))
+    return doc_id, len(runs), *described, *(hashlib.sha256(c).hexdigest() for c in contents)
+
+
+def repeated_lines(docs, least_documents=3, least_chars=20):
+    """``(doc_id, remaining text, dropped line numbers)``."""
+    holders = defaultdict(set)
+    for doc_id, text in docs:
+        for line in (text or "").encode().split(b"\n"):
+            holders[line.strip().lower()].add(doc_id)
+    for doc_id, text in docs:
+        kept, dropped = [], []
+        for number, line in enumerate((text or "").split("\n")):
+            key = line.encode().strip().lower()
+            is_shared = len(key.decode()) >= least_chars and len(holders[key]) >= least_documents
+            if is_shared and doc_id != max(holders[key]):
+                dropped.append(number)
+            else:
+                kept.append(line)
+        yield doc_id, text and "\n".join(kept), dropped
+
+
+def principal_axes(vectors):
+    """Falling eigenvalues of the covariance matrix, and their eigenvectors as rows."""
+    centred = np.array(vectors, float) - np.mean(vectors, axis=0)
+    values, axes = np.linalg.eigh(centred.T @ centred / len(centred))
+    axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[::-1]]
+    return values[::-1], np.array(axes)
+
+
+def whitening_report(vectors):
+    """``(vec_id, component, n, deviation, whitened, explained)`` for ``(vec_id, vector)``."""
+    points = [
+        (vec_id, tuple(math.floor(256 * entry) for entry in vector))
+        for vec_id, vector in vectors
+        if vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    distinct = list({point for _, point in points})
+    n, sums = len(distinct), [sum(entries) for entries in zip(*distinct)]
+    values, axes = principal_axes(distinct)
+    for vec_id, point in points:
+        gaps = [n * entry - total for entry, total in zip(point, sums)]
+        for number, (value, axis) in enumerate(zip(values[:4], axes), 1):
+            whitened, explained = float(axis @ gaps / n / value**0.5), float(value / values.sum())
+            yield vec_id, number, n, sum(gap * gap for gap in gaps), whitened, explained
+
+
 def _without(content, covered):
     return bytes(byte for at, byte in enumerate(content) if at not in covered)
 
