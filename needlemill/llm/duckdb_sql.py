@@ -58,3 +58,25 @@ SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(trained) AS loss_c
     sha256(trained) AS loss_sha256
 FROM joined
 """
+
+REPEATED_LINES = r"""
+WITH split AS (SELECT doc_id, string_split(ifnull(text, ''), chr(10)) AS lines FROM documents),
+lines AS (SELECT doc_id, generate_subscripts(lines, 1) AS place, unnest(lines) AS line FROM split),
+keyed AS (
+    SELECT *, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS key
+    FROM lines
+),
+shared AS (
+    SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 20
+    GROUP BY key HAVING count(DISTINCT doc_id) >= 3
+),
+judged AS (
+    SELECT *, ifnull(doc_id <> keeper, false) AS goes FROM keyed LEFT JOIN shared USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+    sha256(ifnull(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""

@@ -12,16 +12,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from needlemill.functions.strings import count_disjoint, or_empty
 from needlemill.llm.chat_format import format_conversations, read_masked, read_turns
 from needlemill.llm.fingerprints import fingerprint, likeness
 from needlemill.llm.jaccard_join import near_duplicate_classes
+from needlemill.llm.line_dedup import remove_repeated_lines
 from needlemill.llm.mixing import cyclic_weights, plan_mix, word_count
 from needlemill.llm.neighbours import build_index, nearest_neighbours
 from needlemill.llm.packing import cut_into_pieces, pack_pieces
+from needlemill.llm.periodic_runs import RUN_FIELDS, collapse_runs
 from needlemill.llm.sentence_dedup import remove_repeated_sentences
 from needlemill.llm.suffix_dedup import remove_repeated_bytes
 from needlemill.llm.tokenizing import tokenizer_path
 from needlemill.llm.toxicity import fit_toxicity, score_toxicity
+from needlemill.llm.whitening import fit_whitening, identity_error, is_usable, whiten
+from needlemill.plans.storage import checkpointed
 from needlemill.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k"
@@ -35,6 +40,10 @@ REPEAT_BYTES = 100
 N_NEIGHBOURS = 10
 PRUNING_FACTOR = 2.0
 QUERY_EVERY = 100
+GRID_STEPS = 256
+N_COMPONENTS = 4
+LINE_DOCUMENTS = 3
+LINE_CHARS = 20
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +92,73 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(build_index(vectors), queries, N_NEIGHBOURS, factor=PRUNING_FACTOR)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened coordinates of every embedding; see :func:`whitening_report`."""
+    return whitening_report(read_table(spark, data_dir, "embeddings"))
+
+
+def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when long lines of three or more documents stay only in the last."""
+    docs, text = read_table(spark, data_dir, "documents", "doc_id", "text"), or_empty(F.col("text"))
+    counted = docs.withColumn("n_lines", count_disjoint(text, F.lit("\n")) + 1)
+    return remove_repeated_lines(counted, LINE_DOCUMENTS, LINE_CHARS).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped").cast("long").alias("n_dropped"),
+        F.sha2(text, 256).alias("kept_sha256"),
+    )
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs and its longest, with digests of all and of the kept words.
+
+    Of equally long runs, that with the smallest start and then period is reported.
+    """
+    ranked = F.transform("runs", lambda run: F.struct(-run.length, run.alias("run")))
+    longest = F.array_min(ranked)["run"]
+    listed = F.transform("runs", lambda run: F.concat_ws(",", run.start, run.length, run.period))
+    lines = F.array_join(F.array_append(listed, ""), "\n")
+    words = F.trim(F.regexp_replace(or_empty(F.col("text")), r"\s{2,}|[\x09-\x0D]", " "))
+    return collapse_runs(docs.select("doc_id", "text")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *(longest[name].alias(name) for name in RUN_FIELDS),
+        F.call_function("div", 1_000 * longest.length, longest.period).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2(words, 256).alias("collapsed_sha256"),
+    )
+
+
+def whitening_report(vectors: DataFrame) -> DataFrame:
+    """Round embeddings down to a grid, fit a whitening on the distinct points, and apply it to all.
+
+    Returns:
+        A row per usable vector and ``component``, from 1: its ``whitened`` coordinate, the share of
+        the variance that is ``explained``, the number ``n`` of points and the fit's
+        ``identity_error``. ``deviation`` is the squared distance from the mean times ``n`` squared,
+        an exact whole number; it is null if that does not fit 64 bits.
+    """
+    usable, point = vectors.where(is_usable(F.col("embedding"))), F.col("point")
+    width = usable.agg(F.max(F.size("embedding"))).first()[0] or 0
+    on_grid = F.transform("embedding", lambda entry: F.floor(GRID_STEPS * entry.cast("double")))
+    filling = F.array_repeat(F.lit(0).cast("long"), width - F.size("embedding"))
+    points = usable.select("vec_id", F.concat(on_grid, filling).alias("point"))
+    distinct = checkpointed(points.select(point).distinct())
+    model = fit_whitening(distinct, N_COMPONENTS, "point")
+
+    n_points = F.lit(model.n_vectors).cast("long")
+    measured = points.withColumn("deviation", _scaled_deviation(distinct, n_points))
+    return measured.select("*", F.posexplode(whiten(point, model))).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n_points.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(distinct, model, "point")).alias("identity_error"),
+    )
+
+
 def document_pieces(docs: DataFrame) -> DataFrame:
     """Tokenize documents and cut those that exceed a sequence."""
     tokenizer_file = tokenizer_path(f"{TOKENIZER}.json")
@@ -156,6 +232,16 @@ def _is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
+def _scaled_deviation(points: DataFrame, n_points: Column) -> Column:
+    """The sum over a row's ``point`` of ``(n_points * entry - the dimension's total) ** 2``."""
+    entries = points.select(F.posexplode("point")).groupBy("pos")
+    totals = entries.agg(F.sum(F.col("col").cast("decimal(38, 0)")).try_cast("long")).collect()
+    sums = F.lit([total for _, total in sorted(totals)]).cast("array<long>")
+    gaps = F.zip_with("point", sums, lambda x, s: F.try_subtract(F.try_multiply(n_points, x), s))
+    none = F.lit(0).cast("long")
+    return F.aggregate(gaps, none, lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _removal_sizes() -> tuple[Column, Column]:
     none = F.lit(0).cast("long")
     n_removed = F.aggregate("removed", none, lambda total, run: total + run.end - run.start)

@@ -15,6 +15,7 @@ from needlemill.llm.tokenizing import tokenizer_path
 from needlemill.sources.tables import read_table
 from tests.brute_force.basics import Warehouse, grouped
 from tests.llm import brute_force
+from tests.llm.support import table
 from tests.support import assert_columns, assert_rows, rows_despite_loss
 
 
@@ -112,3 +113,38 @@ def test_conversation_digests(spark, request, house):
     house = request.getfixturevalue(house)
     digests = queries.conversation_digests(read_table(spark, house.data_dir, "conversations"))
     assert_rows(digests.drop("formatted_chars"), by_sql(house, duckdb_sql.CONVERSATION_DIGESTS))
+
+
+def test_periodic_run_report(spark, sample, docs):
+    looping = [(-1, "a b " * 4 + "c\t" * 8), (-2, None), (-3, " \v"), (-4, "é\xa0x " * 9 + "\r\ny")]
+    report = queries.periodic_run_report(table(spark, docs + looping))
+    assert_columns(
+        report,
+        "doc_id long, n_runs long, start long, length long, period long, exponent_milli long, "
+        "runs_sha256 string, collapsed_sha256 string",
+    )
+    words = ((doc_id, (text or "").encode().split()) for doc_id, text in docs + looping)
+    assert_rows(report, [brute_force.run_report(*document) for document in words])
+
+
+def test_whitened_embeddings(spark, sample):
+    report = queries.whitened_embeddings(spark, sample.data_dir)
+    assert_columns(
+        report,
+        "vec_id long, component int, n long, deviation long, whitened double, explained double, "
+        "identity_error double",
+    )
+    rows = sorted(rows_despite_loss(report))
+    vectors = [(row.vec_id, row.embedding) for row in sample.embeddings]
+    expected = sorted(brute_force.whitening_report(vectors))
+    assert [row[:4] for row in rows] == [row[:4] for row in expected]
+    assert np.abs(np.array(rows)[:, 4:6] - np.array(expected)[:, 4:]).max() < 1e-10
+    assert {row.identity_error < 1e-12 for row in rows} == {True}
+
+
+def test_repeated_lines_report(spark, sample):
+    report = queries.repeated_lines_report(spark, sample.data_dir)
+    assert_columns(report, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
+    rows = rows_despite_loss(report)
+    assert any(row.n_dropped for row in rows)
+    assert_rows(rows, by_sql(sample, duckdb_sql.REPEATED_LINES))
