@@ -45,13 +45,18 @@ def first_position(text: Column, pattern: Column) -> Column:
     return F.nullif(found, F.lit(0)) - 1
 
 
+def first_symbol_regex(pattern: str) -> str:
+    """A regex for the first symbol of each occurrence of a non-empty literal, overlaps included."""
+    first, *others = (rf"\x{{{ord(symbol):x}}}" for symbol in pattern)
+    return f"{first}(?={''.join(others)})"
+
+
 def count_occurrences(text: Column, pattern: str) -> Column:
     """How often a literal occurs, overlaps included; 0 for null text."""
     if not pattern:
         raise ValueError("The pattern must not be empty")
     if any(pattern.startswith(pattern[shift:]) for shift in range(1, len(pattern))):
-        first, *others = (rf"\x{{{ord(symbol):x}}}" for symbol in pattern)
-        count = F.regexp_count(text, F.lit(f"{first}(?={''.join(others)})"))
+        count = F.regexp_count(text, F.lit(first_symbol_regex(pattern)))
     else:
         count = count_disjoint(text, F.lit(pattern))
     return F.coalesce(count.cast("long"), F.lit(0))

@@ -1,8 +1,11 @@
 """Exact search by joins alone, for pattern lists that no single machine can hold.
 
 Patterns are grouped into classes whose lengths differ by less than a factor of two. For each class
-the text is sampled every ``stride`` symbols, and each pattern is indexed under the grams at its
-first ``stride`` offsets, its anchors. Every occurrence therefore covers exactly one sampled anchor.
+the text is sampled every ``stride`` symbols, and each pattern is indexed under the grams at
+``stride`` consecutive offsets, its anchors. Every occurrence therefore covers exactly one sampled
+anchor. These are its first offsets or, given some texts like those to come, the ones whose grams
+are rarest in them. Then a probe that starts with a common repeat is no longer tried all along every
+such repeat.
 
 An anchor leads to the distinct (offset, length) shapes of its patterns, not to the patterns. The
 text is cut to those shapes and joined to the patterns by equality. Both joins find at most one
@@ -12,18 +15,25 @@ partner, so millions of patterns with the same start cost no more than one.
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from needlemill.functions.fixed_width import stretch, surroundings, to_fixed_width
-from needlemill.operators.blocks import Blocks, carried_columns
+from needlemill.operators.blocks import Blocks, carried_columns, split_blocks
+from needlemill.operators.columns import OwnColumns
+from needlemill.operators.patterns import distinct_patterns
 from needlemill.plans.joins import hinted_by_size, lookup_table, shuffled
+from needlemill.plans.limits import limits_of
 from needlemill.plans.sieve import SievedTable
+from needlemill.plans.sketch import CountMin
 from needlemill.plans.storage import checkpointed
 
 # Sixteen symbols are rare even in DNA; shorter patterns are anchored on as many as they all have.
 SELECTIVE_GRAM = 16
 CLASS_BITS = 5
+# Anchors of several patterns may lead to one stretch. Only those from its own first offset on
+# count.
+STRETCH_KEY = ["symbols", "_first"]
 
 
 class LengthClass(NamedTuple):
@@ -63,15 +73,16 @@ class AnchorIndex:
 
     @classmethod
     def of(cls, patterns: DataFrame, list_key: list[str], classes: list[LengthClass]) -> Self:
-        """Index non-empty patterns, with ``list_key`` columns if there are many lists."""
-        length = F.length("pattern")
+        """Index non-empty patterns, with ``list_key`` columns if there are many lists.
+
+        The patterns may come from :func:`with_rarest_anchors`.
+        """
+        first = F.col("_first")
         anchors = checkpointed(
-            patterns.select("*", _class_rows(classes))
-            .where(length.between(F.col("_shortest"), F.col("_longest")))
-            .withColumns({"_symbols": to_fixed_width("pattern"), "_length": length})
-            .withColumn("_shift", F.explode(F.sequence(F.lit(0), F.col("_stride") - 1)))
+            _with_class(_with_first(patterns), classes)
+            .withColumn("_shift", F.explode(F.sequence(first, first + F.col("_stride") - 1)))
             .groupBy(_anchor_at(F.col("_shift"), list_key).alias("_anchor"))
-            .agg(F.collect_set(F.struct("_shift", "_length")).alias("_shapes"))
+            .agg(F.collect_set(F.struct("_shift", "_length", first)).alias("_shapes"))
         )
         return cls(SievedTable.of(anchors, ["_anchor"]), list_key, classes)
 
@@ -92,14 +103,15 @@ class AnchorIndex:
             "symbols": stretch("_window", offset, length),
             **surroundings("_window", offset, offset + length, context),
         }
-        kept = *carried_columns(blocks.rows), "block_start", "is_split"
+        kept = *carried_columns(blocks.rows), "block_start", "is_split", "_first"
         return hits.withColumns(found).select(*kept, *found)
 
     def _hits_with_text(self, blocks: Blocks, context: int) -> DataFrame:
         """Take the window in which a probe's patterns can lie through the join."""
-        probes, stride = self._probes(blocks), F.col("_stride")
-        start = F.greatest(F.col("_at") - stride + 1 - context, F.lit(0))
-        window = stretch("_symbols", start, stride - 1 + F.col("_longest") + 2 * context)
+        probes = _probes(blocks, self.list_key, self.classes)
+        most_shift = F.col("_longest") - F.col("_gram")
+        start = F.greatest(F.col("_at") - most_shift - context, F.lit(0))
+        window = stretch("_symbols", start, most_shift + F.col("_longest") + 2 * context)
         return self._hits(probes.withColumns({"_window_start": start, "_window": window}))
 
     def _hits_then_text(self, blocks: Blocks) -> DataFrame:
@@ -111,8 +123,9 @@ class AnchorIndex:
         rows = blocks.rows
         plain = (name for name, kind in rows.dtypes if "<" not in kind and kind != "variant")
         named = Blocks(rows.withColumn("_block", F.xxhash64(*plain)), blocks.own_chars)
-        probes = self._probes(named).select("_anchor", "_block", "_at", "block_lead", "_own_end")
-        stretches = F.collect_set(F.struct("_start", "_length")).alias("_stretches")
+        probes = _probes(named, self.list_key, self.classes)
+        probes = probes.select("_anchor", "_block", "_at", "block_lead", "_own_end")
+        stretches = F.collect_set(F.struct("_start", "_length", "_first")).alias("_stretches")
         hits = self._hits(probes).groupBy("_block").agg(stretches)
         return (
             named.rows.join(shuffled(hits), "_block")
@@ -120,17 +133,6 @@ class AnchorIndex:
             .select("*", F.inline("_stretches"))
         )
 
-    def _probes(self, blocks: Blocks) -> DataFrame:
-        size, gram, stride = F.col("_size"), F.col("_gram"), F.col("_stride")
-        return (
-            blocks.rows.withColumns({"_symbols": to_fixed_width("text"), "_size": F.length("text")})
-            .withColumn("_own_end", F.least(F.col("block_lead") + blocks.own_chars, size))
-            .select("*", _class_rows(self.classes))
-            .where(size >= F.col("_shortest"))
-            .withColumn("_at", F.explode(F.sequence(F.lit(0), size - gram, stride)))
-            .withColumn("_anchor", _anchor_at(F.col("_at"), self.list_key))
-        )
-
     def _hits(self, probes: DataFrame) -> DataFrame:
         """Add the ``_start`` and ``_length`` of each shape of an anchor that fits its block."""
         start = F.col("_start")
@@ -151,10 +153,10 @@ class JoinedPatterns:
     @classmethod
     def of(cls, patterns: DataFrame, list_key: list[str], classes: list[LengthClass]) -> Self:
         """Index stored patterns; the arguments are those of :meth:`AnchorIndex.of`."""
-        encoded = patterns.withColumn("symbols", to_fixed_width("pattern"))
+        encoded = _with_first(patterns).withColumn("symbols", to_fixed_width("pattern"))
         return cls(
             AnchorIndex.of(patterns, list_key, classes),
-            SievedTable.of(encoded, [*list_key, "symbols"]),
+            SievedTable.of(encoded, [*list_key, *STRETCH_KEY]),
             lookup_table(patterns.select(*list_key).distinct()) if list_key else None,
         )
 
@@ -165,7 +167,7 @@ class JoinedPatterns:
         """Read what :meth:`save` wrote."""
         return cls(
             AnchorIndex(SievedTable.load(spark, f"{path}/anchors", ["_anchor"]), list_key, classes),
-            SievedTable.load(spark, f"{path}/patterns", [*list_key, "symbols"]),
+            SievedTable.load(spark, f"{path}/patterns", [*list_key, *STRETCH_KEY]),
             hinted_by_size(spark.read.parquet(f"{path}/lists")) if list_key else None,
         )
 
@@ -181,7 +183,71 @@ class JoinedPatterns:
         if self.lists is not None:
             concerned = blocks.rows.join(self.lists, self.index.list_key, "left_semi")
             blocks = Blocks(concerned, blocks.own_chars)
-        return self.patterns.join(self.index.candidates(blocks, context)).drop("symbols")
+        return self.patterns.join(self.index.candidates(blocks, context)).drop(*STRETCH_KEY)
+
+
+def find_by_rarest_anchors(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Return the usual matches by joins alone, with anchors that are rare in these very texts."""
+    own, patterns = OwnColumns(texts), checkpointed(distinct_patterns(patterns))
+    classes = length_classes(patterns) or [LengthClass(1, 1, 0)]
+    size = limits_of(texts.sparkSession).short_block_chars
+    joined = JoinedPatterns.of(with_rarest_anchors(patterns, texts, [], classes), [], classes)
+    found = joined.matches(split_blocks(own.texts, size, classes[-1].longest - 1))
+    position = (F.col("block_start") + F.col("position")).alias("position")
+    return own.restored(found.select(*carried_columns(own.texts), position, "pattern"))
+
+
+def with_rarest_anchors(
+    patterns: DataFrame, texts: DataFrame, list_key: list[str], classes: list[LengthClass]
+) -> DataFrame:
+    """Add ``_first``: the start of the ``stride`` grams that the texts' probes hit least.
+
+    A pattern is named by a hash here, and by its length, so a collision cannot give a wrong offset.
+    """
+    blocks = split_blocks(
+        texts.select(*list_key, "text"), limits_of(texts.sparkSession).block_chars
+    )
+    sketch = CountMin.of(_probes(blocks, list_key, classes), "_anchor")
+    named = _with_class(patterns, classes).withColumn("_name", F.xxhash64(*list_key, "pattern"))
+    key, length = ["_name", "_length", "_shortest", "_stride"], F.col("_length")
+    shifted = named.withColumn("_shift", F.explode(F.sequence(F.lit(0), length - F.col("_gram"))))
+    grams = shifted.select(*key, "_shift", _anchor_at(F.col("_shift"), list_key).alias("_anchor"))
+    so_far = F.sum("_hits").over(Window.partitionBy(key).orderBy("_shift"))
+    running = sketch.with_estimate(grams, "_anchor", "_hits").withColumn("_hits", so_far)
+    sums = F.array_prepend(F.sort_array(F.collect_list("_hits")), F.lit(0).cast("long"))
+
+    def choice(first: Column) -> Column:
+        cost = F.get("_sums", first + F.col("_stride")) - F.get("_sums", first)
+        return F.struct(cost, first.alias("first"))
+
+    best = F.array_min(F.transform(F.sequence(F.lit(0), length - F.col("_shortest")), choice))
+    chosen = running.groupBy(key).agg(sums.alias("_sums")).withColumn("_first", best["first"])
+    return checkpointed(named.join(shuffled(chosen), key).select(*patterns.columns, "_first"))
+
+
+def _with_first(patterns: DataFrame) -> DataFrame:
+    return patterns if "_first" in patterns.columns else patterns.withColumn("_first", F.lit(0))
+
+
+def _with_class(patterns: DataFrame, classes: list[LengthClass]) -> DataFrame:
+    length = F.length("pattern")
+    return (
+        patterns.select("*", _class_rows(classes))
+        .where(length.between(F.col("_shortest"), F.col("_longest")))
+        .withColumns({"_symbols": to_fixed_width("pattern"), "_length": length})
+    )
+
+
+def _probes(blocks: Blocks, list_key: list[str], classes: list[LengthClass]) -> DataFrame:
+    size, gram, stride = F.col("_size"), F.col("_gram"), F.col("_stride")
+    return (
+        blocks.rows.withColumns({"_symbols": to_fixed_width("text"), "_size": F.length("text")})
+        .withColumn("_own_end", F.least(F.col("block_lead") + blocks.own_chars, size))
+        .select("*", _class_rows(classes))
+        .where(size >= F.col("_shortest"))
+        .withColumn("_at", F.explode(F.sequence(F.lit(0), size - gram, stride)))
+        .withColumn("_anchor", _anchor_at(F.col("_at"), list_key))
+    )
 
 
 def _anchor_at(start: Column, list_key: list[str]) -> Column:

@@ -17,7 +17,12 @@ from pyspark.sql import types as T
 
 from needlemill.functions import scanning
 from needlemill.functions.strings import is_filled
-from needlemill.operators.anchors import JoinedPatterns, LengthClass, length_classes
+from needlemill.operators.anchors import (
+    JoinedPatterns,
+    LengthClass,
+    length_classes,
+    with_rarest_anchors,
+)
 from needlemill.plans.joins import hinted_by_size, lookup_table
 from needlemill.plans.limits import Limits, limits_of
 from needlemill.plans.storage import checkpointed, exists
@@ -65,7 +70,7 @@ def list_key(by: str | None) -> Column:
     return F.col(by) if by else F.lit(0)
 
 
-def route_patterns(patterns: DataFrame, by: str | None) -> Routes:
+def route_patterns(patterns: DataFrame, by: str | None, like: DataFrame | None = None) -> Routes:
     """Prepare the ``pattern`` values of one list or, with ``by``, of one list per value of it."""
     limits = limits_of(patterns.sparkSession)
     keys = [by] if by else []
@@ -82,7 +87,10 @@ def route_patterns(patterns: DataFrame, by: str | None) -> Routes:
             small_lists, largest_lists, patterns = _pack_small_lists(patterns, by, limits)
         if beyond := _beyond_broadcast(length_classes(patterns), limits):
             is_beyond = F.length("pattern") >= beyond[0].shortest
-            joined = JoinedPatterns.of(patterns.where(is_beyond), keys, beyond)
+            large = patterns.where(is_beyond)
+            if like is not None:
+                large = with_rarest_anchors(large, like, keys, beyond)
+            joined = JoinedPatterns.of(large, keys, beyond)
             patterns = patterns.where(~is_beyond)
     shipped = _as_lists(patterns.select(list_key(by).alias("key"), "pattern").toArrow())
     return Routes(by, classes[-1].longest, shipped, small_lists, largest_lists, joined)

@@ -14,25 +14,31 @@ from needlemill.functions import scanning
 from needlemill.functions.fixed_width import from_fixed_width, surroundings, to_fixed_width
 from needlemill.functions.strings import match_end
 from needlemill.operators.blocks import Blocks, blank_blocks, carried_columns, split_blocks
+from needlemill.operators.columns import OwnColumns
+from needlemill.operators.lookahead import LONGEST_LOOKAHEAD, find_by_lookahead
 from needlemill.operators.routing import Routes, list_key, load_routes, route_patterns, save_routes
 from needlemill.plans.limits import limits_of
-from needlemill.sources.literals import patterns_from_values
+from needlemill.sources.literals import check_literals, patterns_from_values
 
 
 class PatternSearch:
     """A pattern table of any size, prepared once for any number of batch or streaming searches.
 
-    The methods take a DataFrame with a ``text`` column and hand its other columns on to the
-    result. For the counting methods, these columns must identify a text. How the patterns meet the
-    texts is decided in :mod:`needlemill.operators.routing`, and never changes a result.
+    The methods take a DataFrame with a ``text`` column and hand its other columns on to the result;
+    one that is named like a result column, such as ``position``, becomes ``text_position``. For the
+    counting methods, these columns must identify a text. How the patterns meet the texts is decided
+    in :mod:`needlemill.operators.routing`, and never changes a result.
 
     Args:
         patterns: a DataFrame with a ``pattern`` column.
         by: a column of both tables, if each text is to be searched for its own list only.
+        like: some texts like those to be searched, such as a sample of them. Patterns that are
+            matched by joins are then anchored on the grams that are rarest there, which saves
+            candidates.
     """
 
-    def __init__(self, patterns: DataFrame, by: str | None = None):
-        self._take_routes(patterns.sparkSession, route_patterns(patterns, by))
+    def __init__(self, patterns: DataFrame, by: str | None = None, like: DataFrame | None = None):
+        self._take_routes(patterns.sparkSession, route_patterns(patterns, by, like))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -68,48 +74,36 @@ class PatternSearch:
         either side of the match. With ``keep_unmatched`` each text has at least one row, and rows
         with a null ``pattern`` stand for no match. ``texts`` may be a streaming DataFrame.
         """
+        own = OwnColumns(texts, self._routes.by)
         sides = surroundings("_symbols", F.col("position"), match_end(), context)
         result = [
-            *carried_columns(texts),
+            *carried_columns(own.texts),
             _in_whole_text("position"),
             "pattern",
             *(from_fixed_width(side).alias(side) for side in sides),
         ]
-        scanned = self._scan(texts, scanning.MATCHES, context)
+        scanned = self._scan(own.texts, scanning.MATCHES, context)
         if not keep_unmatched:
             scanned = scanned.dropna(subset="pattern")
         found = scanned.withColumns(sides).select(*result)
-        if self._routes.joined is None:
-            return found
-        return found.union(self._joined_matches(texts, context).select(*result))
+        if self._routes.joined is not None:
+            found = found.union(self._joined_matches(own.texts, context).select(*result))
+        return own.restored(found)
 
     def block_tallies(self, texts: DataFrame) -> DataFrame:
         """Return partial :meth:`tallies`: several per text and pattern only where ``is_split``.
 
         Each text has at least one row; rows with a null ``pattern`` stand for no match.
         """
-        text = [*carried_columns(texts), "is_split"]
-        positions = map(_in_whole_text, ("first_position", "last_position"))
-        result = [*text, "pattern", "n_matches", *positions]
-        found = self._scan(texts, scanning.TALLIES).select(*result)
-        if self._routes.joined is None:
-            return found
-        joined = (
-            self._joined_matches(texts)
-            .groupBy(*text, "block_start", "pattern")
-            .agg(
-                F.count("*").alias("n_matches"),
-                F.min("position").alias("first_position"),
-                F.max("position").alias("last_position"),
-            )
-        )
-        return found.union(joined.select(*result))
+        own = OwnColumns(texts, self._routes.by)
+        return own.restored(self._block_tallies(own.texts))
 
     def partial_counts(self, texts: DataFrame) -> DataFrame:
         """Return ``(pattern, n_matches)`` rows that add up to each pattern's total.
 
         Texts are not told apart, which makes this the cheapest way to count very dense matches.
         """
+        texts = OwnColumns(texts, self._routes.by).texts
         scanned = self._scan(texts, scanning.POOLED_COUNTS)
         found = scanned.select("pattern", "n_matches").dropna(subset="pattern")
         if self._routes.joined is None:
@@ -121,27 +115,33 @@ class PatternSearch:
 
         With ``keep_unmatched`` every text has a row, if need be with a null pattern and 0 matches.
         """
-        partial = self.block_tallies(texts)
+        own = OwnColumns(texts, self._routes.by)
+        partial = self._block_tallies(own.texts)
         if not keep_unmatched:
             partial = partial.dropna(subset="pattern")
-        return partial.groupBy(*carried_columns(texts), "pattern").agg(
+        tallies = partial.groupBy(*carried_columns(own.texts), "pattern").agg(
             F.min("first_position").alias("first_position"),
             F.max("last_position").alias("last_position"),
             _total_matches(),
         )
+        return own.restored(tallies)
 
     def text_totals(self, texts: DataFrame) -> DataFrame:
         """Return one row per text with its ``n_matches``, 0 if it has none."""
-        return self.block_tallies(texts).groupBy(*carried_columns(texts)).agg(_total_matches())
+        own = OwnColumns(texts, self._routes.by)
+        by_text = self._block_tallies(own.texts).groupBy(*carried_columns(own.texts))
+        return own.restored(by_text.agg(_total_matches()))
 
     def pattern_totals(self, texts: DataFrame, *groups: str) -> DataFrame:
         """Return ``n_matches`` and ``n_texts`` per pattern that occurs, within optional groups.
 
         Only split texts keep their identity in the shuffle; the others are summed before it.
         """
-        split_text = F.when(F.col("is_split"), F.struct(*carried_columns(texts)))
-        return (
-            self.block_tallies(texts)
+        own = OwnColumns(texts, self._routes.by)
+        groups = [own.name_of(group) for group in groups]
+        split_text = F.when(F.col("is_split"), F.struct(*carried_columns(own.texts)))
+        return own.restored(
+            self._block_tallies(own.texts)
             .dropna(subset="pattern")
             .groupBy(*groups, "pattern", split_text.alias("_text"))
             .agg(_total_matches(), F.count("*").alias("_n_blocks"))
@@ -179,6 +179,24 @@ class PatternSearch:
     def _has_automata(self) -> bool:
         return self._shipped is not None or self._routes.small_lists is not None
 
+    def _block_tallies(self, texts: DataFrame) -> DataFrame:
+        text = [*carried_columns(texts), "is_split"]
+        positions = map(_in_whole_text, ("first_position", "last_position"))
+        result = [*text, "pattern", "n_matches", *positions]
+        found = self._scan(texts, scanning.TALLIES).select(*result)
+        if self._routes.joined is None:
+            return found
+        joined = (
+            self._joined_matches(texts)
+            .groupBy(*text, "block_start", "pattern")
+            .agg(
+                F.count("*").alias("n_matches"),
+                F.min("position").alias("first_position"),
+                F.max("position").alias("last_position"),
+            )
+        )
+        return found.union(joined.select(*result))
+
     def _joined_matches(self, texts: DataFrame, context: int = 0) -> DataFrame:
         size = self._limits.short_block_chars
         blocks = split_blocks(texts, size, self.overlap + context, context)
@@ -224,14 +242,16 @@ def find_matches(
     """
     if isinstance(patterns, DataFrame):
         return PatternSearch(patterns, by).matches(texts)
-    search = PatternSearch(patterns_from_values(texts.sparkSession, patterns))
+    check_literals(patterns)
     if len(patterns) == 1:
+        if len(patterns[0]) <= LONGEST_LOOKAHEAD:
+            return find_by_lookahead(texts, patterns[0])
         texts = texts.where(F.col("text").contains(patterns[0]))
-    return search.matches(texts)
+    return PatternSearch(patterns_from_values(texts.sparkSession, patterns)).matches(texts)
 
 
 def find_literal(texts: DataFrame, pattern: str) -> DataFrame:
-    """Search for one pattern. Texts without it are discarded at the scan, inside the JVM."""
+    """Search for one pattern. Texts without it go at the scan; a short one needs no Python."""
     return find_matches(texts, [pattern])
 
 

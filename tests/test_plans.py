@@ -156,6 +156,17 @@ def test_a_broadcast_search_reads_two_columns_and_shuffles_nothing(spark, odd):
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
 
 
+def test_one_short_pattern_is_found_inside_the_jvm_without_a_window(spark, odd):
+    plan = final_plan(QUERIES["find_one_overlapping"](spark, odd.data_dir))
+    assert not any(word in plan for word in ("Python", "Arrow", "Window"))
+    assert plan.count("split(") == 1
+
+
+def test_a_list_is_found_in_one_scan_without_a_shuffle(spark, odd):
+    plan = final_plan(QUERIES["find_fragments_in_documents"](spark, odd.data_dir))
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+
+
 def test_a_list_beyond_the_broadcast_limit_is_matched_by_joins_alone(spark, odd):
     with limits(spark, broadcast_chars=1, index_bytes=100):
         plan = final_plan(QUERIES["find_fragments_in_documents"](spark, odd.data_dir))

@@ -1,16 +1,26 @@
 import random
+from functools import reduce
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needlemill import PatternSearch, find_literal, find_matches
 from needlemill.analytics.summaries import literal_counts
 from needlemill.functions import scanning
 from needlemill.functions.scanning import LONGEST_SCANNED_PATTERN, MATCHES_PER_BATCH
-from needlemill.operators.anchors import AnchorIndex, LengthClass
+from needlemill.operators.anchors import (
+    AnchorIndex,
+    LengthClass,
+    length_classes,
+    with_rarest_anchors,
+)
+from needlemill.operators.blocks import split_blocks
+from needlemill.operators.lookahead import LONGEST_LOOKAHEAD
 from needlemill.operators.selection import leftmost_longest
+from needlemill.plans.sketch import CountMin
 from needlemill.sources.literals import patterns_from_values, texts_from_values
 from tests.brute_force import matches as brute_force
 from tests.brute_force.basics import grouped, search, starts
@@ -191,3 +201,73 @@ def test_leftmost_longest_choices_carry_across_buckets(spark, bucket_chars):
         for match in brute_force.leftmost_longest(search(text, patterns))
     ]
     assert_rows(chosen, expected)
+
+
+@pytest.mark.parametrize("short_block_chars", [1, 4_096])
+def test_single_patterns_are_found_alike_by_lookahead_and_by_automaton(spark, short_block_chars):
+    texts = [text for _, text, _ in EXAMPLES] + ["ab" * 1_500, "😀" * 9, "A\r\n\0\x85" * 3]
+    patterns = ["A", "AAAA", "AABAAA", "😀", "😀😀", "éA", "C\nA", "a.b", r"x\Ey", "\r\n\0\x85A"]
+    patterns += [("ab" * 99)[: LONGEST_LOOKAHEAD + more] for more in (0, 1)]
+    with limits(spark, short_block_chars=short_block_chars):
+        rows = texts_from_values(spark, texts).coalesce(1)
+        found = reduce(DataFrame.union, (find_literal(rows, pattern) for pattern in patterns))
+    expected = [(n, *match) for n, text in enumerate(texts) for match in search(text, patterns)]
+    assert_rows(found, expected)
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "sieved joins"])
+def test_columns_with_any_name_are_handed_on(spark, strategy):
+    names = ["position", "Pattern", "text_position", "n_matches", "block_start", "symbols", "a.`b"]
+    own = tuple(range(len(names)))
+    texts = spark.createDataFrame([(*own, "ABAB")]).toDF(*names, "text")
+    with limits(spark, **STRATEGIES[strategy]):
+        prepared = PatternSearch(patterns_from_values(spark, ["AB", "X" * 99]))
+        for matches in (prepared.matches(texts), find_literal(texts, "AB")):
+            renamed = ["text_text_position", "text_Pattern", *names[2:]]
+            assert matches.columns == [*renamed, "position", "pattern"]
+            assert_rows(matches, [(*own, 0, "AB"), (*own, 2, "AB")])
+        totals = prepared.text_totals(texts)
+        assert totals.columns == [*names[:3], "text_n_matches", *names[4:], "n_matches"]
+        assert_rows(totals, [(*own, 2)])
+        assert_rows(prepared.tallies(texts), [(*own, "AB", 0, 2, 2)])
+        assert_rows(prepared.pattern_totals(texts, "Pattern"), [(1, "AB", 2, 1)])
+
+
+def test_a_sketch_never_counts_too_little_and_tells_common_from_rare(spark):
+    values = spark.range(20_000).select(F.least("id", F.lit(2_000)).alias("value"))
+    with limits(spark, broadcast_bytes=50_000):
+        sketch = CountMin.of(values, "value")
+    estimates = dict(rows_of(sketch.with_estimate(values.distinct(), "value", "n")))
+    assert estimates.pop(2_000) >= 18_000 and sketch.cells.count() < 1_100
+    assert 1 <= min(estimates.values()) and max(estimates.values()) < 20
+
+
+def test_rarest_anchors_make_far_fewer_candidates_on_periodic_text(spark):
+    chance = random.Random(0)
+    probes = ["CAG" * 6 + "".join(chance.choices("ACGT", k=10)) for _ in range(20)] + ["ACGT" * 4]
+    texts = texts_from_values(spark, ["CAG" * 2_000 + probe for probe in probes])
+    patterns = patterns_from_values(spark, probes)
+    classes = length_classes(patterns)
+
+    def n_candidates(patterns):
+        return AnchorIndex.of(patterns, [], classes).candidates(
+            split_blocks(texts, 999, 27)
+        ).count()
+
+    assert n_candidates(patterns) > 39_000
+    assert n_candidates(with_rarest_anchors(patterns, texts, [], classes)) < 50
+
+
+@pytest.mark.parametrize("strategy", ["anchor joins", "sieved joins"])
+def test_rarest_anchors_change_no_match_whatever_texts_chose_them(spark, strategy):
+    chance = random.Random(strategy)
+    cases = [random_case(chance) for _ in range(25)]
+    texts, patterns = as_tables(spark, cases)
+    expected = [
+        (case, start, pattern, text[:start][-2:], text[start + len(pattern) :][:2])
+        for case, (listed, text) in enumerate(cases)
+        for start, pattern in search(text, listed)
+    ]
+    with limits(spark, **STRATEGIES[strategy]):
+        prepared = PatternSearch(patterns, by="case", like=texts.where("case < 20"))
+        assert_rows(prepared.matches(texts, context=2), expected)
