@@ -6,10 +6,10 @@ stay in the JVM.
 
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from importlib.metadata import version
-from itertools import chain
+from itertools import chain, repeat
 from types import SimpleNamespace
 from typing import NamedTuple
 
@@ -21,12 +21,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from needlemill.functions.ragged import run_offsets
+from needlemill.functions.ragged import bounded_slices, list_array, run_offsets
 
 # Automata are freed recursively, so much longer patterns would overflow the native stack.
 LONGEST_SCANNED_PATTERN = 32_767
 MATCHES_PER_BATCH = 250_000
 RECENT_LISTS = 128
+WHOLE_TEXT = 2**31
+BYTES_PER_PASS = 8 * 1024 * 1024
 COMPILED_TYPE = "array<binary>"
 COMPILER = f"pyahocorasick {version('pyahocorasick')}"
 
@@ -79,6 +81,12 @@ def scan(
     ``shipped`` (a broadcast :func:`index_lists`) holds under its ``key``. The attached patterns may
     come with their :func:`compiled_automaton`.
     """
+    compiled = F.lit(None).cast(COMPILED_TYPE) if compiled is None else compiled
+    return scanner(report, own_chars, shipped)(text, lead, key, attached, compiled)
+
+
+def scanner(report: Report, own_chars: int, shipped: Broadcast | None) -> Callable[..., Column]:
+    """The function behind :func:`scan`, of its text, lead, key, attached and compiled."""
 
     @F.arrow_udf(report.array_type)
     def scan_blocks(
@@ -97,8 +105,7 @@ def scan(
                 structs = pa.StructArray.from_arrays(list(columns.values()), list(columns))
                 yield pa.ListArray.from_arrays(offsets, structs)
 
-    compiled = F.lit(None).cast(COMPILED_TYPE) if compiled is None else compiled
-    return scan_blocks(text, lead, key, attached, compiled)
+    return scan_blocks
 
 
 def matches_in_row(text: Column, patterns: Column, key: Column) -> Column:
@@ -107,10 +114,52 @@ def matches_in_row(text: Column, patterns: Column, key: Column) -> Column:
     Rows with the same ``key`` must have the same patterns; they share an automaton.
     """
     return scan(
-        MATCHES, text, lead=F.lit(0), own_chars=2**31, key=key, shipped=None, attached=patterns
+        MATCHES, text, lead=F.lit(0), own_chars=WHOLE_TEXT, key=key, shipped=None, attached=patterns
     )
 
 
+def list_part(patterns: pa.ChunkedArray) -> SimpleNamespace:
+    """Distinct, non-empty patterns for :func:`scan_in_parts`, which compiles them when needed."""
+    patterns = patterns.cast(pa.string()).combine_chunks()
+    by_length = patterns.take(pc.sort_indices(pc.utf8_length(patterns)))
+    return SimpleNamespace(patterns=by_length, matcher=None)
+
+
+def scan_in_parts(
+    texts: pa.Array, parts: Callable[[], Iterable[SimpleNamespace]]
+) -> Iterator[pa.Array]:
+    """Yield the ``MATCHES`` of whole texts for a list of which one part is held at a time."""
+    for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), BYTES_PER_PASS):
+        some, found = texts[rows], []
+        for part in parts():
+            part.matcher = part.matcher or _matcher(part.patterns)
+            for done, sizes, ends, ids in _scan_batch(some, repeat(part.matcher)):
+                owners = done + np.repeat(np.arange(len(sizes)), sizes)
+                owners, columns = _each_match(owners, ends, ids, part.patterns)
+                found.append(pa.record_batch({**columns, "owner": owners}))
+        ordered = pa.concat_batches(found).sort_by("owner")
+        matches = ordered.drop_columns("owner").to_struct_array()
+        yield list_array(matches, ordered["owner"].to_numpy(), len(some))
+
+
+def _matcher(by_length: pa.Array) -> SimpleNamespace:
+    """Act as the automaton of some patterns, of which the last may be too long for a real one."""
+    n_short = np.searchsorted(pc.utf8_length(by_length), LONGEST_SCANNED_PATTERN, "right")
+    automaton = _compile(by_length[:n_short])
+    longer = list(enumerate(by_length[n_short:].to_pylist(), n_short))
+
+    def ends_of_longer(text: str) -> Iterator[tuple[int, int]]:
+        for number, pattern in longer:
+            start = -1
+            while (start := text.find(pattern, start + 1)) >= 0:
+                yield start + len(pattern) - 1, number
+
+    def all_ends(text: str) -> Iterator[tuple[int, int]]:
+        return chain(automaton.iter(text) if n_short else (), ends_of_longer(text))
+
+    return SimpleNamespace(iter=all_ends)
+
+
 def _automata_of_batch(
     shipped: SimpleNamespace, attached: SimpleNamespace, keys: pa.Array
 ) -> tuple[pa.Array, np.ndarray, Iterator[ahocorasick.Automaton | None]]:
