@@ -90,13 +90,7 @@ def find_in_segments(segments: DataFrame, search: PatternSearch) -> DataFrame:
     ``end_seq`` of the piece that holds its last symbol and whether it ``crosses_pieces``.
     """
     end = F.col("end")
-    # A binary search for the last piece that starts before the match's end.
-    n_bits = limits_of(segments.sparkSession).segment_pieces.bit_length()
-    last_piece = F.aggregate(
-        F.lit([1 << bit for bit in reversed(range(n_bits))]),
-        F.lit(0),
-        lambda at, step: at + F.when(F.get("piece_starts", at + step) < end, step).otherwise(0),
-    )
+    last_piece = last_piece_before(end, limits_of(segments.sparkSession).segment_pieces)
     return (
         search.matches(segments)
         .withColumn("end", match_end())
@@ -118,6 +112,15 @@ def find_in_pieces(pieces: DataFrame, key: str, search: PatternSearch) -> DataFr
     return find_in_segments(join_pieces(pieces, key, search.overlap), search)
 
 
+def last_piece_before(end: Column, most_pieces: int) -> Column:
+    """The index of the last of a row's ``piece_starts`` below ``end``, by a binary search."""
+    return F.aggregate(
+        F.lit([1 << bit for bit in reversed(range(most_pieces.bit_length()))]),
+        F.lit(0),
+        lambda at, step: at + F.when(F.get("piece_starts", at + step) < end, step).otherwise(0),
+    )
+
+
 def _with_history(parts: DataFrame, group: list[str], order: str, overlap: int) -> DataFrame:
     """Given non-empty parts' ``n_chars`` and ``tail``, add what precedes each in its group."""
     so_far = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)

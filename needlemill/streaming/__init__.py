@@ -5,6 +5,7 @@ returns the running query. Starting it again with the same folder resumes it wit
 repeating a row. With an ``interval`` such as ``"1 minute"`` it runs until it is stopped; without
 one it works off what has arrived and ends.
 
-These jobs count data however late it is, so they have no watermarks. Their state is kept in tables
-rather than in the state store, where it could neither be queried nor split up for a hot key.
+Most jobs count data however late it is, and keep their state in tables that can be queried.
+:mod:`seams` and :mod:`closed_hours` keep theirs in Spark's state store, the latter under a
+watermark.
 """

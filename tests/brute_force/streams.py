@@ -1,7 +1,7 @@
 """What the streaming jobs have stored once every row of a table has arrived."""
 
-from datetime import timedelta
-from itertools import count
+from datetime import datetime, timedelta
+from itertools import count, groupby
 
 from tests.brute_force.basics import first_foreign, grouped, search
 from tests.brute_force.statistics import counts
@@ -94,3 +94,29 @@ def search_piped_text_stream(house):
         for stream, pieces in house.pieces.items()
         for match in search(readable_part(pieces)[1], house.standing)
     ]
+
+
+def matches_by_piece(texts, patterns):
+    """``(end_seq, end_offset, pattern)`` within each unbroken run of ``{seq: text}``."""
+    for _, run in groupby(enumerate(sorted(texts)), lambda pair: pair[1] - pair[0]):
+        symbols = [(seq, *placed) for _, seq in run for placed in enumerate(texts[seq] or "", 1)]
+        for start, pattern in search("".join(symbol for *_, symbol in symbols), patterns):
+            yield *symbols[start + len(pattern) - 1][:2], pattern
+
+
+def stream_matches_by_piece(house):
+    for stream, pieces in house.pieces.items():
+        texts = {seq: row.text for seq, row in pieces.items()}
+        yield from ((stream, *match) for match in matches_by_piece(texts, house.standing))
+
+
+def stream_closed_hour_totals(house):
+    timed = ((row, len(found)) for row, found in house.standing_matches if row.created_at)
+    days = grouped((row.received_at.date(), (row.created_at, n)) for row, n in timed)
+    latest, kept, closing = datetime.min, [], timedelta(hours=3)
+    for _, texts in sorted(days.items()):
+        hours = ((time.replace(minute=0, second=0, microsecond=0), n) for time, n in texts)
+        kept += [(hour, n) for hour, n in hours if hour + closing > latest]
+        latest = max(latest, max(texts)[0])
+    closed = grouped((hour, n) for hour, n in kept if hour + closing <= latest)
+    return [(hour, len(ns), sum(map(bool, ns)), sum(ns)) for hour, ns in closed.items()]
