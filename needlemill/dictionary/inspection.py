@@ -5,12 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.dictionary.tables import Dictionary
+from needlemill.dictionary.tables import EDGE_KEY, STATE_KEY, Dictionary
 from needlemill.plans.joins import hinted_by_size
 
-STATE_KEY = ["set_id", "state"]
-EDGE_KEY = ["set_id", "state", "symbol"]
-
 
 def next_states(dictionary: Dictionary, questions: DataFrame) -> DataFrame:
     """Add ``accepting``, ``to_state`` and ``kind`` to ``(set_id, state, symbol)`` rows.

@@ -4,24 +4,27 @@ Later changes lie inside the current build:
 
 * ``edits`` keeps the deciding edit of every edited pattern. Readers apply it to acceptance and
   outputs, so switching a pattern rewrites nothing else, and a late edit cannot beat a newer one.
-* ``revisions/v<m>/<table>`` holds the lists that got new states, and supersedes their earlier rows.
-  Every ``MOST_LAYERS``-th holds all lists, so that readers need look no further back.
+* ``revisions/v<m>/<table>`` holds the rows that new patterns added or changed. Every
+  ``MOST_LAYERS``-th also takes in the revisions before it, so that readers need look no further
+  back.
 * ``index`` holds the prepared search for one state of the dictionary.
 
 A build or revision counts once its ``lists`` table, which is written last, is complete.
 """
 
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needlemill.dictionary.tables import TABLE_SCHEMAS, Dictionary, build_dictionary, changed_states
+from needlemill.dictionary.extension import changed_rows
+from needlemill.dictionary.tables import ROW_KEYS, TABLE_SCHEMAS, Dictionary, changed_states
+from needlemill.functions.strings import foreign_symbols
 from needlemill.operators.patterns import latest_edits
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.concurrency import run_together
-from needlemill.plans.joins import lookup_table
+from needlemill.plans.joins import hinted_by_size, lookup_table
 from needlemill.plans.storage import checkpointed
 from needlemill.sinks.keyed_table import KeyedTable
 from needlemill.sinks.versions import MARKER, complete_versions, current_version, new_version
@@ -35,7 +38,7 @@ _COMPLETE = f"{LAST_TABLE}/{MARKER}"
 
 def save_dictionary(dictionary: Dictionary, folder: str) -> None:
     """Write all tables; they replace an earlier dictionary in the folder, and its changes."""
-    _write_version(dictionary, f"{folder}/tables")
+    _write_version(dictionary, new_version(dictionary.lists.sparkSession, f"{folder}/tables"))
 
 
 def load_dictionary(spark: SparkSession, folder: str) -> Dictionary:
@@ -56,22 +59,43 @@ def extend_dictionary(folder: str, edits: DataFrame) -> DataFrame:
 
     A pattern's last edit by time and id decides, whichever call brings it, so a call may be
     repeated after a failure. A pattern that is switched off keeps its states but no longer accepts.
-    Only lists with new patterns are rebuilt, and a new symbol widens their alphabet.
+    Only the rows that change are computed and written; see :mod:`needlemill.dictionary.extension`.
+
+    A new symbol widens a derived alphabet. An edit that would widen an explicit one has no effect,
+    and is listed in :func:`refused_edits`.
     """
     spark = edits.sparkSession
     build, before = _current_build(spark, folder), load_dictionary(spark, folder)
-    stored, arrived = _edit_table(spark, build), checkpointed(latest_edits(edits))
+    stored, arrived = _edit_table(spark, build), _admitted(latest_edits(edits), before, folder)
     known = stored.read(among=arrived.select(*ENTRY_KEY))
     stored.merge(latest_edits(arrived.unionByName(known)))
 
-    built = _read_layers(spark, build)
-    unbuilt = arrived.join(built.patterns.where("active"), ENTRY_KEY, "left_anti")
-    unbuilt = checkpointed(unbuilt.select(*ENTRY_KEY, F.lit(True).alias("active")))
+    built, touched = _read_layers(spark, build), arrived.select(*ENTRY_KEY)
+    present = built.patterns.where("active").join(hinted_by_size(touched), ENTRY_KEY, "left_semi")
+    unbuilt = checkpointed(touched.join(present, ENTRY_KEY, "left_anti"))
     if not unbuilt.isEmpty():
-        _add_revision(build, built, unbuilt)
-    touched = arrived.select("set_id").distinct()
-    after = load_dictionary(spark, folder)
-    return changed_states(before.among(touched), after.among(touched))
+        changes = changed_rows(built, unbuilt)
+        _add_revision(spark, build, changes)
+        touched = touched.union(changes.fail_links.select("set_id", "state"))
+    touched = lookup_table(touched.toDF("set_id", "state"))
+    return changed_states(before, load_dictionary(spark, folder), among=touched)
+
+
+def refused_edits(spark: SparkSession, folder: str) -> KeyedTable:
+    """The ``(set_id, pattern, reason)`` that :func:`extend_dictionary` has refused."""
+    schema = "set_id long, pattern string, reason string"
+    return KeyedTable(spark, f"{_current_build(spark, folder)}/refused", schema, ENTRY_KEY)
+
+
+def compact_dictionary(spark: SparkSession, folder: str) -> None:
+    """Copy a dictionary and its revisions into one new build, which is cheaper to read.
+
+    Nothing is linked again. Deciding edits are kept, and the list of refused ones starts anew.
+    """
+    build, path = _current_build(spark, folder), new_version(spark, f"{folder}/tables")
+    if (edits := _edit_table(spark, build)).next_number():
+        _edit_table(spark, path).merge(edits.read())
+    _write_version(_read_layers(spark, build), path)
 
 
 def index_dictionary(
@@ -114,40 +138,46 @@ def _index_folder(spark: SparkSession, folder: str, per_list: bool) -> str:
     return f"{build}/index/{'by-list' if per_list else 'whole'}-{n_edits}-{n_revisions}"
 
 
-def _add_revision(build: str, built: Dictionary, additions: DataFrame) -> None:
-    """Rebuild the lists that get entries. All are built to accept; ``edits`` may say otherwise."""
-    grown = lookup_table(additions.select("set_id").distinct())
-    kept = built.among(grown).patterns.join(additions, ENTRY_KEY, "left_anti")
-    revision = build_dictionary(kept.unionByName(additions), built.lists, precompute=False)
-    if (len(_revisions(additions.sparkSession, build)) + 1) % MOST_LAYERS == 0:
-        parts = zip(vars(revision).values(), vars(built.among(grown, "left_anti")).values())
-        revision = Dictionary(*(rebuilt.unionByName(others) for rebuilt, others in parts))
-    _write_version(revision, f"{build}/revisions")
+def _admitted(edits: DataFrame, dictionary: Dictionary, folder: str) -> DataFrame:
+    """Store the edits that keep to their list's explicit alphabet, and log the others."""
+    explicit = hinted_by_size(dictionary.lists.where("is_explicit").select("set_id", "alphabet"))
+    reason = F.when(foreign_symbols(F.col("pattern"), F.col("alphabet")) != "", "foreign_symbol")
+    judged = edits.join(explicit, "set_id", "left").select(*edits.columns, reason.alias("reason"))
+    judged = checkpointed(judged)
+    if not (refused := judged.dropna(subset="reason")).isEmpty():
+        refused_edits(edits.sparkSession, folder).merge(refused)
+    return judged.where(F.col("reason").isNull()).drop("reason")
+
+
+def _add_revision(spark: SparkSession, build: str, changes: Dictionary) -> None:
+    """Store changed rows. All their patterns are built to accept; ``edits`` may say otherwise."""
+    if (len(_revisions(spark, build)) + 1) % MOST_LAYERS == 0:
+        changes = _newest_rows([*_recent_revisions(spark, build), changes])
+    _write_version(changes, new_version(spark, f"{build}/revisions"))
 
 
 def _read_layers(spark: SparkSession, build: str) -> Dictionary:
-    """Read each list from the newest layer that has it."""
-    paths = [build, *_revisions(spark, build)]
-    whole = (len(paths) - 1) // MOST_LAYERS * MOST_LAYERS
-    layers = [_read_version(spark, path) for path in paths[whole:]]
-    if len(layers) == 1:
-        return layers[0]
+    return _newest_rows([_read_version(spark, build), *_recent_revisions(spark, build)])
+
+
+def _recent_revisions(spark: SparkSession, build: str) -> list[Dictionary]:
+    paths = _revisions(spark, build)
+    n_taken_in = max(len(paths) // MOST_LAYERS * MOST_LAYERS - 1, 0)
+    return [_read_version(spark, path) for path in paths[n_taken_in:]]
 
-    def all_rows(table: str) -> DataFrame:
-        numbered = (
-            getattr(layer, table).withColumn("layer", F.lit(number))
-            for number, layer in enumerate(layers)
-        )
-        return reduce(DataFrame.union, numbered)
 
-    revised = all_rows("lists").where(F.col("layer") > 0)
-    newest = lookup_table(revised.groupBy("set_id").agg(F.max("layer").alias("newest")))
+def _newest_rows(layers: list[Dictionary]) -> Dictionary:
+    """Take each row from the last layer that has its key."""
 
-    def current_rows(table: str) -> DataFrame:
-        rows = all_rows(table).join(newest, "set_id", "left")
-        return rows.where(F.col("layer") == F.coalesce("newest", F.lit(0))).drop("layer", "newest")
+    def rows_of(table: str) -> DataFrame:
+        *older, rows = (getattr(layer, table) for layer in layers)
+        later = rows
+        for layer in reversed(older):
+            kept = layer.join(later, ROW_KEYS[table], "left_anti") if table in ROW_KEYS else layer
+            rows, later = rows.unionByName(kept), later.unionByName(layer)
+        return rows
 
-    return Dictionary(**{table: current_rows(table) for table in TABLE_SCHEMAS})
+    return Dictionary(**{table: rows_of(table) for table in TABLE_SCHEMAS})
 
 
 def _switched_off(built: Dictionary, entries: DataFrame) -> Dictionary:
@@ -165,9 +195,8 @@ def _switched_off(built: Dictionary, entries: DataFrame) -> Dictionary:
     )
 
 
-def _write_version(dictionary: Dictionary, folder: str) -> None:
+def _write_version(dictionary: Dictionary, path: str) -> None:
     spark = dictionary.lists.sparkSession
-    path = new_version(spark, folder)
 
     def write(table: str) -> None:
         getattr(dictionary, table).write.parquet(f"{path}/{table}")

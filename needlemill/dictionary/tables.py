@@ -27,6 +27,16 @@ TABLE_SCHEMAS = {
     "fail_links": "set_id bigint, state string, fail_state string",
     "outputs": "set_id bigint, state string, pattern string, n_chars int, inherited boolean",
 }
+STATE_KEY = ["set_id", "state"]
+EDGE_KEY = [*STATE_KEY, "symbol"]
+# The keys of the tables whose rows can change when patterns are added. The others only get more.
+ROW_KEYS = {
+    "lists": ["set_id"],
+    "patterns": ["set_id", "pattern"],
+    "states": STATE_KEY,
+    "transitions": EDGE_KEY,
+    "fail_links": STATE_KEY,
+}
 
 
 @dataclass(frozen=True)
@@ -112,11 +122,19 @@ def build_dictionary(
     )
 
 
-def changed_states(old: Dictionary, new: Dictionary) -> DataFrame:
-    """List the non-root states of ``new`` that ``old`` lacks or links or accepts differently."""
+def changed_states(old: Dictionary, new: Dictionary, among: DataFrame | None = None) -> DataFrame:
+    """List the non-root states of ``new`` that ``old`` lacks or links or accepts differently.
+
+    Args:
+        among: the only ``(set_id, state)`` that need be compared, prepared as a lookup table.
+    """
+
+    def concerned(rows: DataFrame) -> DataFrame:
+        return rows if among is None else rows.join(among, STATE_KEY, "left_semi")
 
     def described(dictionary: Dictionary, age: str) -> DataFrame:
-        joined = dictionary.fail_links.join(dictionary.states.hint("merge"), ["set_id", "state"])
+        states = concerned(dictionary.states).hint("merge")
+        joined = concerned(dictionary.fail_links).join(states, STATE_KEY)
         return joined.select(
             "set_id",
             "state",

@@ -1,16 +1,20 @@
 import json
+import random
 from dataclasses import replace
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from needlemill.automata.graphs import wrong_fail_links
 from needlemill.automata.tables import integrity_problems as document_problems
-from needlemill.dictionary import store
+from needlemill.dictionary import extension, store
+from needlemill.dictionary.catalog import CatalogDictionary
 from needlemill.dictionary.inspection import integrity_problems, next_states
 from needlemill.dictionary.tables import OPTIONS_SCHEMA, TABLE_SCHEMAS, build_dictionary
 from needlemill.jobs import build
+from needlemill.jobs.search import search_saved_strictly
 from needlemill.operators.patterns import IgnoredPatternsWarning, active_entries, apply_edits
 from needlemill.queries.dictionaries import (
     build_multi_pattern_automata,
@@ -22,7 +26,7 @@ from needlemill.sources.tables import SCHEMAS, read_table
 from tests.brute_force import dictionaries as brute_force
 from tests.brute_force.basics import Warehouse, grouped, search
 from tests.odd_warehouse import write_table
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, final_plan, rows_of, settings, shuffled_rows
 
 PATTERNS = ["GTCA", "TCT", "TC", "TTGTTT"]
 TEXT = "GTCTCAGTCATTGTTTGTTTC"
@@ -80,6 +84,23 @@ def test_next_states(spark, dictionary):
     assert_rows(next_states(dictionary, questions), expected)
 
 
+def test_a_published_dictionary_answers_alike_and_is_never_shuffled(spark, dictionary, tmp_path):
+    folder, asked = f"{tmp_path}/it's 100% here", ["", "GT", "TC", "xx", None]
+    rows = list(product([1, 2, 2, None], asked, ["C", "G", None]))
+    questions = spark.createDataFrame(rows, "set_id int, state string, symbol string")
+    CatalogDictionary.publish(build_dictionary(entries(spark, n1=["x"])), "words", folder, 2)
+    published = CatalogDictionary.publish(dictionary, "words", folder, 3)
+    assert_rows(published.next_states(questions), rows_of(next_states(dictionary, questions)))
+
+    attached = CatalogDictionary.attach(spark, "same_words", folder)
+    assert_rows(attached.answers(questions), rows_of(published.answers(questions)))
+    assert_rows(spark.sql("SELECT * FROM same_words_outputs"), rows_of(dictionary.outputs))
+    operators = final_plan(attached.answers(questions)).splitlines()
+    scans = [at for at, operator in enumerate(operators) if "FileScan" in operator]
+    assert len(scans) == 2 and all("Bucketed: true" in operators[at] for at in scans)
+    assert not any("Exchange" in operator for at in scans for operator in operators[at - 3 : at])
+
+
 def test_integrity_problems(spark, dictionary):
     assert integrity_problems(dictionary).collect() == []
     flawed = [(2, "x", "A", "", ""), (2, "T", "x", "y", ""), (2, "", "G", "y", "")]
@@ -124,18 +145,78 @@ def test_a_late_edit_never_beats_a_newer_one_and_a_switch_rebuilds_nothing(
     assert not (tmp_path / "tables/v0/revisions").exists()
 
 
-def test_readers_look_back_no_further_than_a_revision_of_all_lists(
+def test_readers_look_back_no_further_than_a_revision_that_took_the_others_in(
     spark, dictionary, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr(store, "MOST_LAYERS", 1)
-    added = edits(spark, (2, "CAN", True))
-    store.save_dictionary(dictionary, str(tmp_path))
-    store.extend_dictionary(str(tmp_path), added)
-    loaded = store.load_dictionary(spark, str(tmp_path))
-    assert all("revisions/v0" in path for path in loaded.states.inputFiles())
-    fresh = build_dictionary(apply_edits(dictionary.patterns, added), dictionary.lists)
+    monkeypatch.setattr(store, "MOST_LAYERS", 2)
+    folder, added = str(tmp_path), [(2, "CAN", True), (2, "AN", False)]
+    store.save_dictionary(dictionary, folder)
+    for change in added:
+        store.extend_dictionary(folder, edits(spark, change, day=2))
+    loaded = store.load_dictionary(spark, folder)
+    assert not any("revisions/v0" in path for path in loaded.states.inputFiles())
+    edited = apply_edits(dictionary.patterns, edits(spark, *added))
+    fresh = build_dictionary(edited, dictionary.lists)
     assert_same_tables(loaded, fresh)
 
+    store.compact_dictionary(spark, folder)
+    assert store.extend_dictionary(folder, edits(spark, (2, "AN", True))).collect() == []
+    compacted = store.load_dictionary(spark, folder)
+    assert all("/tables/v1/fail_links/" in path for path in compacted.fail_links.inputFiles())
+    assert_same_tables(compacted, fresh)
+
+
+@pytest.mark.parametrize("ending_chars", [2, 16])
+def test_random_extensions_of_many_lists_equal_a_fresh_build(
+    spark, tmp_path, monkeypatch, ending_chars
+):
+    monkeypatch.setattr(extension, "ENDING_CHARS", ending_chars)
+    chance, folder = random.Random(ending_chars), str(tmp_path)
+
+    def drawn(n_entries, n_lists, letters):
+        words = ("".join(chance.choices(letters, k=chance.randint(1, 7))) for _ in range(n_entries))
+        keys = dict.fromkeys((chance.randrange(n_lists), word) for word in words)
+        return [(*key, chance.random() < 0.8) for key in keys]
+
+    listed = spark.createDataFrame(drawn(250, 40, "aab"), TABLE_SCHEMAS["patterns"])
+    options = spark.createDataFrame([(n, None, n % 2 > 0) for n in range(40)], OPTIONS_SCHEMA)
+    built = build_dictionary(listed, options)
+    store.save_dictionary(built, folder)
+    for day in (1, 2):
+        changes = edits(spark, *drawn(90, 44, "aaaabb😀"), day=day)
+        store.extend_dictionary(folder, changes)
+        listed = apply_edits(listed, changes)
+    fresh = build_dictionary(listed, built.lists, precompute=False)
+    assert_same_tables(store.load_dictionary(spark, folder), fresh)
+
+
+def test_one_new_probe_writes_only_the_rows_that_change_and_shuffles_few_more(spark, tmp_path):
+    chance, folder = random.Random(0), str(tmp_path)
+    *panel, probe = ("".join(chance.choices("ACGT", k=24)) for _ in range(801))
+    store.save_dictionary(build_dictionary(entries(spark, n1=panel)), folder)
+    before = store.load_dictionary(spark, folder)
+    with shuffled_rows(spark, tmp_path / "events") as counts:
+        store.extend_dictionary(folder, edits(spark, (1, probe, True))).collect()
+    assert sum(counts) < before.states.count() / 5
+
+    fresh = build_dictionary(entries(spark, n1=[*panel, probe]))
+    for table in TABLE_SCHEMAS.keys() - {"lists"}:
+        written = spark.read.parquet(f"{folder}/tables/v0/revisions/v0/{table}")
+        assert_rows(written, rows_of(getattr(fresh, table).exceptAll(getattr(before, table))))
+
+
+def test_an_edit_cannot_widen_an_explicit_alphabet(spark, tmp_path):
+    folder, options = str(tmp_path), spark.createDataFrame([(1, "ACGT", True)], OPTIONS_SCHEMA)
+    built = build_dictionary(entries(spark, n1=["AC", "GT"]), options)
+    store.save_dictionary(built, folder)
+    foreign = edits(spark, (1, "Cx", False), (1, "xx", True))
+    assert store.extend_dictionary(folder, foreign).collect() == []
+    refused = [(1, "Cx", "foreign_symbol"), (1, "xx", "foreign_symbol")]
+    assert_rows(store.refused_edits(spark, folder).read(), refused)
+    assert_same_tables(store.load_dictionary(spark, folder), built)
+    texts = spark.createDataFrame([(7, 1, "ACxGT")], "doc_id long, set_id long, text string")
+    assert_rows(search_saved_strictly(texts, folder, f"{folder}/out"), [(7, "refused", 2, None)])
+
 
 def test_a_saved_search_serves_until_the_dictionary_changes(
     spark, dictionary, tmp_path, monkeypatch
