@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.dictionary.store import (
@@ -33,10 +33,10 @@ from needlemill.sinks.files import store_files
 from needlemill.sinks.formats import check_formats, read_as, write_as
 from needlemill.sinks.reports import REPORT_FORMATS, report_files, report_name
 from needlemill.sinks.tables import store_table
-from needlemill.sources.large_files import read_file_pieces
+from needlemill.sources.large_files import load_text_pieces, read_file_pieces
 from needlemill.sources.literals import check_literals, patterns_from_values
-from needlemill.sources.sequences import sequence_records
-from needlemill.sources.text_files import decodable, ingest_text_folder
+from needlemill.sources.sequences import sequence_pieces
+from needlemill.sources.text_files import OK
 
 
 def used_literals(
@@ -66,28 +66,64 @@ def search_folder(
 ) -> str:
     """Search every file below a folder and write one report per file to ``<folder>/reports``.
 
-    A report is named after its file; see :mod:`needlemill.sinks.reports`. Files that are not UTF-8
-    go to ``<folder>/quarantine``. Returns the path of the reports.
+    A report is named after its file; see :mod:`needlemill.sinks.reports`. Files may have any size.
+    Those that are not UTF-8 go to ``<folder>/quarantine``, in pieces. Returns the path of the
+    reports.
     """
     check_formats([output_format], REPORT_FORMATS)
     if not isinstance(patterns, DataFrame):
-        check_literals(patterns)
-    files = ingest_text_folder(spark, input_folder, folder)
-    report = report_name(F.col("file_name"), F.lit(output_format))
-    texts = decodable(files.withColumn("report", report), "report")
-    return store_files(report_files(texts, find_matches(texts, patterns)), folder, "reports")
+        patterns = patterns_from_values(spark, patterns)
+    files, pieces, undecodable = load_text_pieces(spark, input_folder)
+    store_table(undecodable.hint("rebalance"), folder, "quarantine")
+    report = report_name(F.col("file_name"), F.lit(output_format)).alias("report")
+    found = find_in_pieces(pieces.select(report, "seq", "text"), "report", PatternSearch(patterns))
+    reports = files.where(F.col("status") == OK).select(report)
+    return store_files(report_files(reports, found), folder, "reports")
 
 
 def search_sequence_folder(patterns: DataFrame, input_folder: str, folder: str) -> DataFrame:
     """Search FASTA files record by record, so that wrapping hides no match and headers give none.
 
-    Files that are not UTF-8 go to ``<folder>/quarantine``.
+    Files and records may have any size. Files that are not UTF-8 go to ``<folder>/quarantine``.
 
     Returns:
         ``(file_name, record_no, header, position, pattern)``.
     """
-    files = ingest_text_folder(patterns.sparkSession, input_folder, folder)
-    return find_matches(sequence_records(decodable(files, "file_name")), patterns)
+    loaded = load_text_pieces(patterns.sparkSession, input_folder, whole_lines=True)
+    store_table(loaded.undecodable.hint("rebalance"), folder, "quarantine")
+    found = find_in_pieces(sequence_pieces(loaded.pieces), "record", PatternSearch(patterns))
+    return found.select("record.*", "position", "pattern")
+
+
+def search_or_set_aside(
+    texts: DataFrame,
+    is_clean: Column,
+    search: PatternSearch,
+    folder: str,
+    may_match: Column | None = None,
+) -> DataFrame:
+    """Write the clean texts' ``<folder>/matches``, and the other texts to ``<folder>/quarantine``.
+
+    Each text is read and checked once. Returns the matches, and a row without a ``pattern`` for
+    each text that has none.
+
+    Args:
+        may_match: a cheap test that spares some clean texts the search.
+    """
+    text, is_searched = F.col("text"), is_clean if may_match is None else is_clean & may_match
+    parted = texts.withColumns(
+        {"refused": F.when(~is_clean, text), "text": F.when(is_searched, text)}
+    )
+    found = search.matches(parted, keep_unmatched=True)
+    found = store_table(found, work_folder(texts.sparkSession, "strict-search"), "findings")
+    refused = found.where(~is_clean).withColumnRenamed("refused", "text").select(texts.columns)
+    matches = found.dropna(subset="pattern").select("doc_id", "position", "pattern")
+    run_together(
+        texts.sparkSession,
+        partial(store_table, refused, folder, "quarantine"),
+        partial(store_table, matches, folder, "matches"),
+    )
+    return found.drop("refused")
 
 
 def search_strictly(
@@ -108,23 +144,11 @@ def search_strictly(
     spark, patterns = texts.sparkSession, used_literals(patterns, algorithm, alphabet)
     allowed = F.lit(alphabet or "".join(patterns))
     checked = with_first_violation(spread(texts).withColumn("alphabet", allowed))
-    text, is_clean = F.col("text"), F.col("bad_symbol").isNull()
-    may_match = is_clean & text.contains(patterns[0]) if len(patterns) == 1 else is_clean
-    outcome = "doc_id", "bad_position", "bad_symbol"
-    screened = checked.select(
-        *outcome, F.when(~is_clean, text).alias("refused"), F.when(may_match, text).alias("text")
-    )
+    checked = checked.select("doc_id", "bad_position", "bad_symbol", "text")
+    is_clean = F.col("bad_symbol").isNull()
+    may_match = F.col("text").contains(patterns[0]) if len(patterns) == 1 else None
     search = PatternSearch(patterns_from_values(spark, patterns))
-    found = search.matches(screened, keep_unmatched=True)
-    found = store_table(found, work_folder(spark, "strict-search"), "findings")
-
-    refused = found.where(~is_clean).select(*outcome, F.col("refused").alias("text"))
-    matches = found.where(F.col("pattern").isNotNull()).select("doc_id", "position", "pattern")
-    run_together(
-        spark,
-        partial(store_table, refused, folder, "quarantine"),
-        partial(store_table, matches, folder, "matches"),
-    )
+    found = search_or_set_aside(checked, is_clean, search, folder, may_match)
     status = F.when(is_clean, "ok").otherwise("refused").alias("status")
     positions = F.when(is_clean, F.sort_array(F.collect_list("position"))).alias("positions")
     return found.groupBy("doc_id", status, "bad_position", "bad_symbol").agg(positions)
@@ -170,25 +194,14 @@ def search_saved_strictly(texts: DataFrame, dictionary_folder: str, folder: str)
         F.col("bad_symbol").isNotNull(), "refused"
     )
     checked, is_clean = checked.withColumn("status", reason).drop("alphabet"), F.isnull("status")
-    clean = checked.where(is_clean).select("doc_id", "set_id", "text")
-    set_aside, found = run_together(
-        spark,
-        partial(store_table, checked.where(~is_clean), folder, "quarantine"),
-        partial(search_saved, clean, dictionary_folder, folder, per_list=True),
-    )
+    search = load_search(spark, dictionary_folder, per_list=True)
+    found = search_or_set_aside(checked, is_clean, search, folder)
     match = F.struct(match_end().alias("end"), F.struct("position", "pattern").alias("match"))
-    listed = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(match)).alias("ordered"))
-    return (
-        texts.select("doc_id")
-        .join(set_aside, "doc_id", "left")
-        .join(listed, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.coalesce("status", F.lit("searched")).alias("status"),
-            "bad_position",
-            F.when(is_clean, F.coalesce("ordered.match", F.array())).alias("matches"),
-        )
+    ordered = F.sort_array(F.collect_list(F.when(F.col("pattern").isNotNull(), match)))
+    listed = found.groupBy("doc_id", "status", "bad_position").agg(
+        F.when(is_clean, ordered["match"]).alias("matches")
     )
+    return listed.fillna("searched", "status")
 
 
 def search_large_file(

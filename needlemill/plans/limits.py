@@ -20,6 +20,7 @@ class Limits:
         short_block_chars: the block size where SQL expressions go through a block's positions.
         bucket_chars: text positions that one window partition covers.
         bucket_rows: consecutive row numbers that one window partition covers.
+        piece_bytes: the size of the pieces in which files are read.
         segment_pieces: consecutive pieces of a long text that are joined into one row.
         salt_rows: rows of a hot key that share one copy of the large value they are joined to.
         group_rows: rows handed to one call of a grouped Arrow function or written to one file.
@@ -34,6 +35,7 @@ class Limits:
     short_block_chars: int = 4_096
     bucket_chars: int = 262_144
     bucket_rows: int = 8_192
+    piece_bytes: int = 65_536
     segment_pieces: int = 64
     salt_rows: int = 128
     group_rows: int = 500_000

@@ -37,6 +37,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """As :func:`checkpointed`, but as Parquet, whose true size the optimizer knows.
+
+    A checkpoint inherits its plan's size estimate. In a loop of joins the digits of that number
+    multiply with every round, until planning takes longer than running. So each round needs one of
+    these.
+    """
+    path = work_folder(rows.sparkSession, "round")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """Resolve a path as Spark's readers do, to a percent-encoded URI with a scheme."""
     file_system, location = _resolve(spark, path)

@@ -38,7 +38,7 @@ def read_folder(spark: SparkSession, folder: str, expected: DataFrame | None = N
     Raises:
         FileNotFoundError: if there is no such folder or file.
     """
-    uri, listed = _listing(spark, folder)
+    uri, listed = list_files(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
@@ -48,9 +48,7 @@ def read_folder(spark: SparkSession, folder: str, expected: DataFrame | None = N
                 contents = [_content(file_system, f"{root}/{name}") for name in names.to_pylist()]
                 yield pa.record_batch({"file_name": names, "content": contents})
 
-    n_files, n_bytes = listed.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
-    n_busy_cores = min(n_files, spark.sparkContext.defaultParallelism)
-    n_tasks = max(1, n_busy_cores, n_files // FILES_PER_TASK, n_bytes // FULL_TASK_BYTES)
+    n_tasks = reading_tasks(listed, F.lit(1))
     rows = listed.repartition(n_tasks).mapInArrow(read, "file_name string, content binary")
     if expected is None:
         return rows
@@ -97,7 +95,15 @@ def name_within(spark: SparkSession, folder: str, uri: Column) -> Column:
     return F.substr(path, F.lit(len(root) + 2))
 
 
-def _listing(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
+def reading_tasks(files: DataFrame, n_parts: Column) -> int:
+    """How many tasks should read listed files, each of which can be divided into ``n_parts``."""
+    totals = files.agg(F.count("*"), F.sum(n_parts), F.sum("size")).first()
+    n_files, n_parts, n_bytes = (total or 0 for total in totals)
+    n_busy_cores = min(n_parts, files.sparkSession.sparkContext.defaultParallelism)
+    return max(1, n_busy_cores, n_files // FILES_PER_TASK, n_bytes // FULL_TASK_BYTES)
+
+
+def list_files(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     """Return a folder's URI and its ``(file_name, size)``. Tasks list one level at a time."""
     uri = arrow_uri(spark, folder)
     file_system, path = FileSystem.from_uri(uri)

@@ -1,47 +1,100 @@
-"""One text file of any size, read by the whole cluster as numbered pieces."""
+"""Text files of any size, read by the whole cluster as numbered pieces."""
 
-import math
+import re
 import shutil
-from collections.abc import Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needlemill.functions.strings import fold_line_ends
-from needlemill.plans.partitioning import FULL_TASK_BYTES
+from needlemill.functions.strings import count_disjoint, fold_line_ends
+from needlemill.plans.joins import lookup_table
+from needlemill.plans.limits import limits_of
+from needlemill.plans.ordered import with_preceding
+from needlemill.plans.partitioning import bucket_of
 from needlemill.plans.storage import arrow_uri, work_folder
+from needlemill.sinks.tables import store_table
+from needlemill.sources.ranges import RANGE_KEY, FileRanges
+from needlemill.sources.text_files import MISSING, OK, UNDECODABLE
 
-PIECE_BYTES = 65_536
 LONGEST_CONTINUATION = 3
+LINE_END = re.compile(rb"\n|\r(?=[^\n])")
+USUAL_LINE_BYTES = 1_024
 
 
-def read_file_pieces(spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Return ``(seq, text)`` pieces that join to the file's text, with line ends folded to LF.
+class TextFiles(NamedTuple):
+    """The files of a folder.
+
+    Attributes:
+        files: ``(file_name, status)``, one row each: ok, missing or undecodable.
+        pieces: ``(file_name, seq, text)`` of those that are ok, with line ends folded to LF.
+        undecodable: ``(file_name, seq, content)``, all bytes of the files that are not strict
+            UTF-8.
+    """
+
+    files: DataFrame
+    pieces: DataFrame
+    undecodable: DataFrame
+
+
+def load_text_pieces(
+    spark: SparkSession, folder: str, expected: DataFrame | None = None, whole_lines: bool = False
+) -> TextFiles:
+    """Read every file below a folder, or one file, once.
+
+    Args:
+        expected: ``file_name`` values that are missing if the folder lacks them.
+        whole_lines: cut only after line ends, and give each piece the number of ``lines_before``
+            it.
+    """
+    limits = limits_of(spark)
+    ranges, text = FileRanges.of(spark, folder, limits.piece_bytes), F.col("content").cast("string")
+    raw = ranges.read(_read_lines if whole_lines else _read_piece, "content binary")
+    facts = {"is_valid": F.is_valid_utf8(text)}
+    if whole_lines:
+        facts["n_lines"] = count_disjoint(fold_line_ends(text), F.lit("\n"))
+    raw = store_table(raw.withColumns(facts), work_folder(spark, "pieces"), "raw")
+
+    spoiled = lookup_table(raw.where(~F.col("is_valid")).select("file_name", "is_valid").distinct())
+    pieces = raw.join(spoiled, "file_name", "left_anti")
+    pieces = pieces.select(*RANGE_KEY, fold_line_ends(text).alias("text"))
+    if whole_lines:
+        counted = with_preceding(
+            raw.select(*RANGE_KEY, "n_lines"),
+            ["file_name"],
+            ["seq"],
+            bucket=bucket_of(F.col("seq"), limits.bucket_rows),
+            sums={"lines_before": F.col("n_lines")},
+        )
+        pieces = pieces.join(lookup_table(counted.drop("n_lines")), RANGE_KEY)
+
+    files = ranges.files
+    if expected is not None:
+        files = files.join(expected.select("file_name").distinct(), "file_name", "full")
+    status = F.when(F.isnull("size"), MISSING).when(F.isnull("is_valid"), OK).otherwise(UNDECODABLE)
+    return TextFiles(
+        files.join(spoiled, "file_name", "left").select("file_name", status.alias("status")),
+        pieces,
+        raw.join(spoiled, "file_name", "left_semi").select(*RANGE_KEY, "content"),
+    )
+
+
+def read_file_pieces(spark: SparkSession, path: str, piece_bytes: int | None = None) -> DataFrame:
+    """Return ``(seq, text)`` pieces that join to one file's text, with line ends folded to LF.
 
     Raises:
         ValueError: if the file is not strict UTF-8, which a first pass over it finds out.
     """
-    uri = arrow_uri(spark, path)
-    with _open(uri) as file:
-        size = file.size()
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _open(uri) as file:
-            for batch in batches:
-                numbers = batch["id"].to_pylist()
-                contents = [_read_piece(file, n * piece_bytes, piece_bytes) for n in numbers]
-                yield pa.record_batch({"seq": numbers, "content": pa.array(contents, pa.binary())})
-
-    n_pieces = math.ceil(size / piece_bytes)
-    n_tasks = max(size // FULL_TASK_BYTES, min(n_pieces, spark.sparkContext.defaultParallelism), 1)
-    raw = spark.range(0, n_pieces, 1, n_tasks).mapInArrow(read, "seq bigint, content binary")
+    ranges = FileRanges.of(spark, path, piece_bytes or limits_of(spark).piece_bytes)
+    if ranges.files.count() != 1:
+        raise ValueError(f"{path} is not one file")
+    raw = ranges.read(_read_piece, "content binary")
     pieces = raw.select("seq", F.try_validate_utf8(F.col("content").cast("string")).alias("text"))
     first_bad = pieces.where(F.col("text").isNull()).agg(F.min("seq")).first()[0]
     if first_bad is not None:
-        raise ValueError(f"{path} is not UTF-8 after byte {first_bad * piece_bytes}")
+        raise ValueError(f"{path} is not UTF-8 after byte {first_bad * ranges.range_bytes}")
     return pieces.withColumn("text", fold_line_ends(F.col("text")))
 
 
@@ -55,16 +108,12 @@ def spool(spark: SparkSession, source: BinaryIO) -> str:
     return f"{folder}/text"
 
 
-def _open(uri: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(uri)
-    return file_system.open_input_file(path)
-
-
-def _read_piece(file: pa.NativeFile, start: int, size: int) -> bytes:
+def _read_piece(file: pa.NativeFile, start: int, size: int) -> dict:
     """Read a byte range, with both ends moved past any code point or CRLF that they would cut."""
     n_before = min(start, 1)
     data = file.read_at(n_before + size + LONGEST_CONTINUATION, start - n_before)
-    return data[_clean_cut(data, n_before) if start else 0 : _clean_cut(data, n_before + size)]
+    first = _clean_cut(data, n_before) if start else 0
+    return {"content": [data[first : _clean_cut(data, n_before + size)]]} if data else {}
 
 
 def _clean_cut(data: bytes, at: int) -> int:
@@ -72,3 +121,17 @@ def _clean_cut(data: bytes, at: int) -> int:
         return at + 1
     following = data[at : at + LONGEST_CONTINUATION]
     return at + len(following) - len(following.lstrip(bytes(range(0x80, 0xC0))))
+
+
+def _read_lines(file: pa.NativeFile, start: int, size: int) -> dict:
+    """Read the whole lines that start in a byte range."""
+    n_before, n_after = min(start, 1), USUAL_LINE_BYTES
+    while True:
+        data, end = file.read_at(n_before + size + n_after, start - n_before), n_before + size
+        opening, closing = LINE_END.search(data), LINE_END.search(data, end - 1)
+        first = 0 if not start else opening.end() if opening else end
+        if first >= end:
+            return {}
+        if closing or len(data) < end + n_after:
+            return {"content": [data[first : closing.end() if closing else None]]}
+        n_after *= 2

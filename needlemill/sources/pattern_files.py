@@ -10,13 +10,20 @@ NO_PATTERNS = "no_patterns"
 
 
 def pattern_lines(files: DataFrame, key: str) -> DataFrame:
-    """Return ``(key, line_no, pattern)`` of decoded files; blank lines give no row."""
+    """Return ``(key, line_no, pattern)``; blank lines give no row.
+
+    Args:
+        files: decoded files, or their pieces of whole lines with the number of ``lines_before``.
+    """
+    if "lines_before" not in files.columns:
+        files = decodable(files, key).withColumn("lines_before", F.lit(0))
     return (
-        decodable(files, key)
-        .select(key, F.posexplode(F.split("text", "\n")).alias("index", "line"))
+        files.select(
+            key, "lines_before", F.posexplode(F.split("text", "\n")).alias("index", "line")
+        )
         .select(
             key,
-            (F.col("index") + 1).alias("line_no"),
+            (F.col("lines_before") + F.col("index") + 1).alias("line_no"),
             strip_white_space(F.col("line")).alias("pattern"),
         )
         .where(F.col("pattern") != "")

@@ -3,25 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.operators.blocks import carried_columns
+from needlemill.plans.joins import lookup_table
+from needlemill.plans.limits import limits_of
+from needlemill.plans.ordered import with_preceding
+from needlemill.plans.partitioning import bucket_of
+from needlemill.sources.ranges import RANGE_KEY
 
 
-def sequence_records(texts: DataFrame) -> DataFrame:
-    """Replace each decoded file by its records: ``record_no``, ``header`` and unwrapped ``text``.
+def sequence_pieces(pieces: DataFrame) -> DataFrame:
+    """Turn files' pieces of whole lines into the unwrapped ``(record, seq, text)`` of records.
 
-    Records count from 1. Lines before the first header form record 0, which has a null header. One
-    leading byte-order mark is dropped.
+    ``record`` is a struct of ``file_name``, ``record_no`` and ``header``. Records count from 1.
+    Lines before the first header form record 0, which has a null header. One leading byte-order
+    mark is dropped.
     """
-    # With a line feed in front, record 0 has a header line like the others, only an empty one.
-    lines = F.concat(F.lit("\n"), F.regexp_replace("text", r"\A\x{feff}", ""))
-    header = F.substring_index("record", "\n", 1)
-    carried = carried_columns(texts)
-    records = texts.select(
-        *carried, F.posexplode(F.split(lines, "\n>")).alias("record_no", "record")
+    text, index = F.col("text"), F.col("index")
+    unmarked = F.when(F.col("seq") == 0, F.regexp_replace(text, r"\A\x{feff}", "")).otherwise(text)
+    # With a line feed in front, the part before a piece's first header has an empty header line.
+    parts = F.split(F.concat(F.lit("\n"), unmarked), "\n>")
+    parts = pieces.select(*RANGE_KEY, F.posexplode(parts).alias("index", "part"))
+    header = F.substring_index("part", "\n", 1)
+
+    opened = F.when(index > 0, F.struct("seq", index, header.alias("header")))
+    earlier = with_preceding(
+        parts.groupBy(RANGE_KEY).agg(F.max(index).alias("n_headers"), F.max(opened).alias("last")),
+        ["file_name"],
+        ["seq"],
+        bucket=bucket_of(F.col("seq"), limits_of(pieces.sparkSession).bucket_rows),
+        sums={"n_before": F.col("n_headers")},
+        maxima={"continued": F.col("last")},
     )
-    return records.select(
-        *carried,
-        "record_no",
-        F.when(F.col("record_no") > 0, header).alias("header"),
-        F.replace(F.substr("record", F.length(header) + 1), F.lit("\n")).alias("text"),
+    record = F.struct(
+        "file_name",
+        (F.col("n_before") + index).alias("record_no"),
+        F.when(index > 0, header).otherwise(F.col("continued.header")).alias("header"),
     )
+    unwrapped = F.replace(F.substr("part", F.length(header) + 1), F.lit("\n"))
+    placed = parts.join(lookup_table(earlier.drop("last")), RANGE_KEY)
+    return placed.select(record.alias("record"), "seq", unwrapped.alias("text"))

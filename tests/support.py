@@ -29,6 +29,7 @@ TINY_LIMITS = {
     "short_block_chars": 5,
     "bucket_chars": 7,
     "bucket_rows": 3,
+    "piece_bytes": 11,
     "segment_pieces": 2,
     "salt_rows": 2,
     "group_rows": 4,

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from needlemill import PatternSearch, find_in_pieces
-from needlemill.sources.large_files import read_file_pieces
+from needlemill.sources.large_files import load_text_pieces, read_file_pieces
 from needlemill.sources.literals import patterns_from_values
 from tests.brute_force.basics import decode, search
 from tests.support import assert_rows, limits, rows_of
@@ -48,3 +48,29 @@ def test_an_undecodable_file_fails(spark, tmp_path, content):
     (tmp_path / "bad").write_bytes(content)
     with pytest.raises(ValueError, match="not UTF-8"):
         read_file_pieces(spark, f"{tmp_path}/bad", 2)
+
+
+@pytest.mark.parametrize("whole_lines", [False, True])
+@pytest.mark.parametrize("piece_bytes", [1, 6])
+def test_a_folder_is_read_in_ranges_of_any_size(spark, tmp_path, piece_bytes, whole_lines):
+    texts = {"a": "é\r\n\r\r\n😀x\n\nyz\r", "below/b": "x" * 2_500 + "\ry", "empty": "", "c": "\n"}
+    (tmp_path / "below").mkdir()
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    # Corrupted on purpose for the test.
+    spoiled = b"fine\nso far\n\xff\nand again"
+    (tmp_path / "bad").write_bytes(spoiled)
+    expected = spark.createDataFrame([("a",), ("lost",)], "file_name string")
+    with limits(spark, piece_bytes=piece_bytes):
+        loaded = load_text_pieces(spark, str(tmp_path), expected, whole_lines)
+
+    others = [("bad", "undecodable"), ("lost", "missing")]
+    assert_rows(loaded.files, [(name, "ok") for name in texts] + others)
+    assert b"".join(row.content for row in sorted(loaded.undecodable.collect())) == spoiled
+    joined = dict.fromkeys(texts, "")
+    for piece in sorted(loaded.pieces.collect()):
+        if whole_lines:
+            assert joined[piece.file_name][-1:] in "\n"
+            assert piece.lines_before == joined[piece.file_name].count("\n")
+        joined[piece.file_name] += piece.text
+    assert joined == {name: decode(text.encode()) for name, text in texts.items()}
