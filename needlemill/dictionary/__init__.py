@@ -1,5 +1,6 @@
 """Pattern dictionaries: Aho-Corasick automata as tables.
 
 A state is a prefix of a pattern and is named by that prefix; the root is the empty string. Every
-table holds any number of pattern lists, told apart by ``set_id``.
+table holds any number of pattern lists, told apart by ``set_id``. Patterns that are too long to be
+spelled in every state have the numbered states of :mod:`long_patterns`.
 """

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from needlemill.automata.writing import store_documents
 from needlemill.dictionary.export import STATE_RECORD_SCHEMA, list_documents, state_records
+from needlemill.dictionary.long_patterns import LongAutomata, build_long_automata
 from needlemill.dictionary.store import index_dictionary, load_dictionary, save_dictionary
 from needlemill.dictionary.tables import as_sole_list, build_dictionary
 from needlemill.operators.patterns import (
@@ -18,8 +19,9 @@ from needlemill.plans.storage import checkpointed
 from needlemill.sinks.formats import read_as, write_as
 from needlemill.sinks.tables import store_table
 from needlemill.sources.folders import file_id
+from needlemill.sources.large_files import load_text_pieces
 from needlemill.sources.pattern_files import file_patterns, load_report
-from needlemill.sources.text_files import OK, load_text_folder
+from needlemill.sources.text_files import OK
 
 BUILT = "built"
 
@@ -59,6 +61,18 @@ def build_compact(patterns: DataFrame, folder: str) -> None:
     index_dictionary(patterns.sparkSession, folder)
 
 
+def build_long_patterns(pieces: DataFrame, key: str, folder: str) -> LongAutomata:
+    """Save the automaton of each pattern that ``(key, seq, text)`` pieces make up, however long.
+
+    Empty patterns go to ``<folder>/rejected``. Returns the automata as they read back.
+    """
+    build_long_automata(pieces, key).save(folder)
+    saved = LongAutomata.load(pieces.sparkSession, folder)
+    empty = pieces.select(key).dropna().distinct().join(saved.patterns, key, "left_anti")
+    store_table(empty.withColumn("reason", F.lit("empty_pattern")), folder, "rejected")
+    return saved
+
+
 def load_pattern_folder(
     spark: SparkSession, pattern_folder: str, folder: str, expected: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -68,8 +82,9 @@ def load_pattern_folder(
         The files' distinct patterns and that log. Both name a file's list by ``set_id``, which is
         its :func:`~needlemill.sources.folders.file_id`.
     """
-    files = load_text_folder(spark, pattern_folder, expected).withColumn("set_id", file_id("txt"))
-    patterns = checkpointed(file_patterns(files, "set_id"))
+    loaded = load_text_pieces(spark, pattern_folder, expected, whole_lines=True)
+    files, pieces, _ = (rows.withColumn("set_id", file_id("txt")) for rows in loaded)
+    patterns = checkpointed(file_patterns(pieces, "set_id"))
     log = load_report(files, patterns, "set_id").hint("rebalance")
     return patterns, store_table(log, folder, "files")
 

@@ -191,6 +191,18 @@ def transition_usage(house):
     return [(*step, len(doc_ids), len(set(doc_ids))) for step, doc_ids in takers.items()]
 
 
+def chain_states(pattern):
+    """``(state, symbol, fail_state, accepting)``. A link is at most one longer than the last."""
+    link = -1
+    for state, symbol in enumerate(pattern, 1):
+        link = next(n for n in range(link + 1, -1, -1) if pattern.endswith(pattern[:n], 0, state))
+        yield state, symbol, link, state == len(pattern)
+
+
+def build_long_pattern_automata(house):
+    return [(key, *row) for key, pattern in house.streams.items() for row in chain_states(pattern)]
+
+
 def export_automata_json(house):
     for set_id, patterns in house.lists.items():
         ids = states_of(house.entries[set_id])
@@ -212,3 +224,16 @@ def extend_saved_dictionaries(house):
                 before = longest_suffix(state[1:], old), state in listed
             if before != after:
                 yield set_id, state, before[0], after[0], before[1], after[1]
+
+
+def lookup_edits_in_catalog(house):
+    options = {row.set_id: (row.alphabet or "", row.precompute) for row in house.pattern_sets}
+    for (set_id, word), edits in house.edits.items():
+        patterns, state, symbol = house.lists.get(set_id, ()), word[:-1], word[-1]
+        states, (alphabet, precompute) = states_of(patterns), options.get(set_id, ("", None))
+        is_stored = precompute is not False and symbol in alphabet + "".join(patterns)
+        move = None, None
+        if word in states or (state in states and is_stored):
+            move = longest_suffix(word, states), "success" if word in states else "failure"
+        answer = set_id, state, symbol, state in patterns if state in states else None, *move
+        yield from ((edit_id, *answer) for edit_id in {row.edit_id for row in edits})
