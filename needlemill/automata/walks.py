@@ -21,6 +21,7 @@ from needlemill.functions.ragged import (
 )
 
 CODE_POINT_BITS = 21
+UNREACHED = 2**31 - 1
 
 
 class _Walk(NamedTuple):
@@ -127,6 +128,40 @@ def inherited_targets(
     return list_array(edges, keys[askers] >> 32, len(states))
 
 
+def relaxed_depths(
+    known: pa.Array, offered: pa.Array, offers: pa.Array, sources: pa.Array, targets: pa.Array
+) -> pa.Array:
+    """Lower each row's ``known`` depths by the ``offers`` to some states and by its edges.
+
+    States are places in the list of depths, which grows as needed and has null where none is known.
+    Depths are settled in rising order, so no edge is followed twice.
+    """
+    sizes = pc.list_value_length(known).fill_null(0).to_numpy().astype(np.int64)
+    (values, rows), places = flat_lists(known), ranges(0, sizes)
+    numbered = [
+        (states.to_numpy(), own) for states, own in map(flat_lists, (offered, sources, targets))
+    ]
+    for states, own in numbered:
+        np.maximum.at(sizes, own, states + 1)
+    offsets = offsets_of(sizes)
+    depths = np.full(offsets[-1], UNREACHED, np.int32)
+    depths[offsets[rows] + places] = values.fill_null(UNREACHED).to_numpy()
+
+    waiting, tails, heads = (offsets[own] + states for states, own in numbered)
+    heads, n_leaving = heads[np.argsort(tails)], np.bincount(tails, minlength=len(depths))
+    first_leaving, offers = offsets_of(n_leaving), offers.flatten().to_numpy()
+    waiting, offers, frontier, depth = waiting[np.argsort(offers)], np.sort(offers), heads[:0], 0
+    while len(frontier) or len(waiting):
+        depth = depth + 1 if len(frontier) else offers[0]
+        n_due = np.searchsorted(offers, depth, "right")
+        frontier = np.concatenate([frontier, waiting[:n_due]])
+        settled = np.unique(frontier[depths[frontier] > depth])
+        depths[settled], waiting, offers = depth, waiting[n_due:], offers[n_due:]
+        frontier = heads[ranges(first_leaving[settled], n_leaving[settled])]
+    reached = pa.array(depths, mask=depths == UNREACHED)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), reached)
+
+
 def _numbered(*keys: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Return all distinct keys, and each array with its keys replaced by their numbers."""
     distinct, numbers = np.unique(np.concatenate(keys), return_inverse=True)

@@ -15,9 +15,10 @@ from needlemill.operators.patterns import SINGLE_PATTERN
 from needlemill.plans.joins import lookup_table
 from needlemill.plans.ordered import with_row_number
 from needlemill.plans.storage import checkpointed
-from needlemill.sinks.files import store_files
+from needlemill.sinks.files import store_files, write_file
 
 _EDGES = "array<struct<symbol: string, to_state: bigint, kind: string>>"
+_FRAGMENT_ORDER = ["section", "place"]
 
 
 class Documents(NamedTuple):
@@ -71,16 +72,16 @@ def as_documents(automata: DataFrame, edges: DataFrame) -> Documents:
 
 def store_documents(documents: Documents, folder: str) -> str:
     """Replace ``<folder>/automata`` by one ``<automaton_id>.json`` each, and return their path."""
-    elements = checkpointed(_elements(documents))
-    firsts = elements.groupBy("automaton_id", "section").agg(F.min("place").alias("first"))
-    comma = F.when(F.col("place") > F.col("first"), ",")
-    lines = elements.join(lookup_table(firsts), ["automaton_id", "section"]).select(
-        "automaton_id", "place", "section", F.concat_ws("", comma, F.lit("\n"), "line")
-    )
-    frames = F.posexplode(F.array(*_frames())).alias("section", "content")
-    frames = documents.heads.select("automaton_id", F.lit(None).alias("place"), frames)
-    fragments = frames.union(lines).withColumn("file_name", fill("{}.json", F.col("automaton_id")))
-    return store_files(fragments, folder, "automata", order=["section", "place"])
+    named = _fragments(documents).withColumn("file_name", fill("{}.json", F.col("automaton_id")))
+    return store_files(named, folder, "automata", order=_FRAGMENT_ORDER)
+
+
+def write_document(document: Documents, path: str, indented: bool = True) -> None:
+    """Write one automaton as the file ``path``; unless ``indented``, on a single line."""
+    fragments = _fragments(document)
+    if not indented:
+        fragments = fragments.withColumn("content", F.regexp_replace("content", "\n *", ""))
+    write_file(fragments, _FRAGMENT_ORDER, path)
 
 
 def read_documents(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -121,6 +122,18 @@ def read_documents(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
+def _fragments(documents: Documents) -> DataFrame:
+    elements = checkpointed(_elements(documents))
+    firsts = elements.groupBy("automaton_id", "section").agg(F.min("place").alias("first"))
+    comma = F.when(F.col("place") > F.col("first"), ",")
+    lines = elements.join(lookup_table(firsts), ["automaton_id", "section"]).select(
+        "automaton_id", "place", "section", F.concat_ws("", comma, F.lit("\n"), "line")
+    )
+    frames = F.posexplode(F.array(*_frames())).alias("section", "content")
+    frames = documents.heads.select("automaton_id", F.lit(None).alias("place"), frames)
+    return frames.union(lines)
+
+
 def _edge(symbol: Column, to_state: Column, kind: Column) -> Column:
     return F.struct(symbol, to_state, kind)
 

@@ -1,23 +1,25 @@
-"""The command line: ``python -m needlemill build|search|query``."""
+"""The command line: ``python -m needlemill build|build-long|search|query|sql``."""
 
 import argparse
 import sys
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from needlemill.dictionary.store import load_search
-from needlemill.jobs.single import PatternList, load_entries, saved_alphabet
+from needlemill.jobs.build import build_long_patterns
+from needlemill.jobs.single import PatternList, load_list
 from needlemill.operators.patterns import ALGORITHMS, MULTI_PATTERN
 from needlemill.plans.storage import checkpointed
 from needlemill.queries.catalog import QUERIES
 from needlemill.session import session_builder
-from needlemill.sinks.files import store_files
+from needlemill.sinks.files import store_files, write_file
 from needlemill.sinks.formats import FORMAT_OPTIONS, write_as
-from needlemill.sinks.reports import CSV_HEADER, REPORT_FORMATS
-from needlemill.sources.large_files import read_file_pieces, spool
+from needlemill.sinks.reports import REPORT_FORMATS, as_one_report
+from needlemill.sources.large_files import load_text_pieces, read_file_pieces, spool
 from needlemill.sources.literals import texts_from_values
+from needlemill.sql import register_list, register_warehouse
 
 INPUT_ERRORS = (ValueError, OSError, AnalysisException)
 
@@ -38,13 +40,28 @@ def _tell(message: str) -> None:
 
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _tell(f"Wrote {_pattern_list(spark, arguments).save(arguments.output, arguments.json)}")
+    _save(_pattern_list(spark, arguments), arguments.output, arguments.output_file, arguments.json)
+
+
+def _build_long(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    _, pieces, undecodable = load_text_pieces(spark, arguments.files)
+    if spoiled := undecodable.select("file_name").first():
+        raise ValueError(f"{spoiled[0]} is not UTF-8")
+    build_long_patterns(pieces, "file_name", arguments.output)
+    _tell(f"Wrote {arguments.output}")
+
+
+def _save(patterns: PatternList, folder: str | None, file: str | None, as_json: bool) -> None:
+    if folder:
+        _tell(f"Wrote {patterns.save(folder, as_json)}")
+    if file:
+        patterns.save_file(file)
+        _tell(f"Wrote {file}")
 
 
 def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
     patterns = _pattern_list(spark, arguments)
-    if arguments.save:
-        _tell(f"Wrote {patterns.save(arguments.save, arguments.json)}")
+    _save(patterns, arguments.save, arguments.save_file, arguments.json)
     if arguments.text is not None:
         pieces = texts_from_values(spark, [arguments.text]).toDF("seq", "text")
     else:
@@ -52,15 +69,27 @@ def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
     files = patterns.report(pieces, arguments.output_format, arguments.strict)
     if arguments.output:
         _tell(f"Wrote {store_files(files, arguments.output, 'reports')}")
-        return
-    # The report is finished first, so that a failure never leaves half of it printed.
-    for part in checkpointed(files.sort("part")).toLocalIterator():
-        content = part["content"]
-        sys.stdout.write(content if part["part"] == 1 else content.removeprefix(CSV_HEADER))
+    elif arguments.output_file:
+        write_file(as_one_report(files), ["part"], arguments.output_file)
+        _tell(f"Wrote {arguments.output_file}")
+    else:
+        # The report is finished first, so that a failure never leaves half of it printed.
+        parts = checkpointed(as_one_report(files).sort("part")).toLocalIterator()
+        sys.stdout.writelines(part["content"] for part in parts)
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = QUERIES[arguments.name](spark, arguments.data_dir)
+    _deliver(QUERIES[arguments.name](spark, arguments.data_dir), arguments)
+
+
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    register_warehouse(spark, arguments.data_dir)
+    for name, query in arguments.list:
+        register_list(spark, spark.sql(query), name)
+    _deliver(spark.sql(arguments.statement), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         _tell(f"Wrote {write_as(result, arguments.output, arguments.output_format)}")
     else:
@@ -68,7 +97,7 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _pattern_list(spark: SparkSession, arguments: argparse.Namespace) -> PatternList:
-    entries = load_entries(
+    entries, saved_alphabet, is_binding = load_list(
         spark,
         patterns=arguments.patterns,
         patterns_file=arguments.patterns_file,
@@ -79,12 +108,8 @@ def _pattern_list(spark: SparkSession, arguments: argparse.Namespace) -> Pattern
         _tell(f"{arguments.patterns_file}: {entries.count()} patterns")
     if not (arguments.dictionary or arguments.automaton):
         return PatternList(entries, arguments.algorithm, arguments.alphabet, arguments.precompute)
-    alphabet = arguments.alphabet or saved_alphabet(
-        entries,
-        dictionary=arguments.dictionary,
-        automaton_file=arguments.automaton,
-        strict=arguments.strict,
-    )
+    holds = arguments.strict or (is_binding and not arguments.any_symbol)
+    alphabet = arguments.alphabet or (saved_alphabet if holds else None)
     search = load_search(spark, arguments.dictionary) if arguments.dictionary else None
     return PatternList(entries, MULTI_PATTERN, alphabet, arguments.precompute, search)
 
@@ -92,31 +117,61 @@ def _pattern_list(spark: SparkSession, arguments: argparse.Namespace) -> Pattern
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("needlemill", description="Exact multi-pattern text search.")
     commands = parser.add_subparsers(required=True)
-    lists = _list_options()
+    lists, tables = _list_options(), _table_options()
 
     build = commands.add_parser("build", parents=[lists], help="save a pattern list's automaton")
-    build.add_argument("-o", "--output", metavar="FOLDER", required=True)
-    build.set_defaults(run=_build, strict=False)
+    target = build.add_mutually_exclusive_group(required=True)
+    target.add_argument("-o", "--output", metavar="FOLDER")
+    target.add_argument("--output-file", metavar="FILE", help="one JSON document")
+    build.set_defaults(run=_build, strict=False, any_symbol=False)
+
+    long = commands.add_parser("build-long", help="save the automata of whole files as patterns")
+    long.add_argument("files", metavar="PATH", help="a file of any size, or a folder of them")
+    long.add_argument("-o", "--output", metavar="FOLDER", required=True)
+    long.set_defaults(run=_build_long)
 
     search = commands.add_parser("search", parents=[lists], help="report the matches in one text")
     text = search.add_argument_group("text (default: stdin)").add_mutually_exclusive_group()
     text.add_argument("-t", "--text")
     text.add_argument("-f", "--file", help="UTF-8, of any size")
-    search.add_argument("--strict", action="store_true", help="enforce a derived alphabet too")
+    rule = search.add_mutually_exclusive_group()
+    rule.add_argument("--strict", action="store_true", help="enforce a derived alphabet too")
+    rule.add_argument("--any-symbol", action="store_true", help="do not enforce a saved alphabet")
     search.add_argument("--save", metavar="FOLDER", help="also save the automaton, as build does")
+    search.add_argument("--save-file", metavar="FILE", help="also save it as one JSON document")
     search.add_argument("--output-format", choices=REPORT_FORMATS, default="text")
-    search.add_argument("-o", "--output", metavar="FOLDER", help="default: stdout")
+    target = search.add_argument_group("report (default: stdout)").add_mutually_exclusive_group()
+    target.add_argument("-o", "--output", metavar="FOLDER", help="in numbered parts")
+    target.add_argument("--output-file", metavar="FILE")
     search.set_defaults(run=_search)
 
-    query = commands.add_parser("query", help="run a ready-made query on a warehouse")
+    query = commands.add_parser("query", parents=[tables], help="run a ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     query.add_argument("data_dir", metavar="WAREHOUSE")
-    query.add_argument("--output-format", choices=FORMAT_OPTIONS, default="parquet")
-    query.add_argument("-o", "--output", metavar="FOLDER", help="default: show the first rows")
     query.set_defaults(run=_query)
+
+    sql = commands.add_parser("sql", parents=[tables], help="run SQL with the search functions")
+    sql.add_argument("data_dir", metavar="WAREHOUSE")
+    sql.add_argument("statement", metavar="STATEMENT")
+    sql.add_argument(
+        "--list",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "QUERY"),
+        help="make NAME(text) search for the column pattern of QUERY",
+    )
+    sql.set_defaults(run=_sql)
     return parser
 
 
+def _table_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--output-format", choices=FORMAT_OPTIONS, default="parquet")
+    options.add_argument("-o", "--output", metavar="FOLDER", help="default: show the first rows")
+    return options
+
+
 def _list_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     source = options.add_mutually_exclusive_group(required=True)

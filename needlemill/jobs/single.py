@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needlemill.automata.graphs import spelled_patterns
-from needlemill.automata.tables import pattern_table
+from needlemill.automata.loading import load_automaton
+from needlemill.automata.writing import write_document
+from needlemill.dictionary.export import list_documents
 from needlemill.dictionary.store import load_dictionary
 from needlemill.dictionary.tables import SOLE_LIST, as_sole_list
-from needlemill.functions.strings import distinct_symbols
 from needlemill.jobs.build import build_documents, build_from_lists, review_lists, used_entries
+from needlemill.jobs.large_automata import walk_automaton
 from needlemill.operators.alphabets import with_first_violation
 from needlemill.operators.patterns import MULTI_PATTERN, check_algorithm
 from needlemill.operators.pieces import find_in_segments, join_pieces
@@ -20,10 +22,9 @@ from needlemill.plans.storage import checkpointed
 from needlemill.sinks.formats import check_formats
 from needlemill.sinks.reports import REPORT_FORMATS, report_files, report_name
 from needlemill.sinks.versions import current_version
-from needlemill.sources.automaton_files import read_automaton_folder
+from needlemill.sources.large_files import load_text_pieces
 from needlemill.sources.literals import patterns_from_values
 from needlemill.sources.pattern_files import pattern_lines
-from needlemill.sources.text_files import load_text_folder, undecodable
 
 PROBLEMS = {
     "no_patterns": "At least one pattern is needed",
@@ -32,12 +33,26 @@ PROBLEMS = {
 }
 
 
+class LoadedList(NamedTuple):
+    """A list's ``(pattern_id, pattern)`` entries, and the alphabet that was saved with them.
+
+    Attributes:
+        is_binding: whether texts must keep to that alphabet. A dictionary's binds if it was given
+            explicitly. A JSON automaton does not say where its alphabet came from, so it always
+            does.
+    """
+
+    entries: DataFrame
+    alphabet: str | None = None
+    is_binding: bool = False
+
+
 @dataclass(frozen=True)
 class PatternList:
     """One list with its options.
 
     Attributes:
-        entries: ``(pattern_id, pattern)``; see :func:`load_entries`.
+        entries: ``(pattern_id, pattern)``; see :func:`load_list`.
         algorithm: 'kmp' uses only the first entry.
         alphabet: the symbols that patterns and texts may hold; by default, any.
         precompute: whether a saved automaton gets a completed transition table.
@@ -64,6 +79,17 @@ class PatternList:
         documents = current_version(self.entries.sparkSession, f"{folder}/automata")
         return f"{documents}/{SOLE_LIST}.json"
 
+    def save_file(self, path: str) -> None:
+        """Save the list as the one JSON file ``path``.
+
+        Raises:
+            ValueError: if the list is not valid; an earlier file is then left alone.
+        """
+        checked = self._checked()
+        options = checked.select("set_id", "is_single", "alphabet", "precompute")
+        used = used_entries(checked, as_sole_list(self.entries))
+        write_document(list_documents(used, options), path)
+
     def report(
         self, pieces: DataFrame, output_format: str = "text", strict: bool = False
     ) -> DataFrame:
@@ -103,17 +129,18 @@ class PatternList:
         return checked
 
 
-def load_entries(
+def load_list(
     spark: SparkSession,
     *,
     patterns: Sequence[str] | None = None,
     patterns_file: str | None = None,
     dictionary: str | None = None,
     automaton_file: str | None = None,
-) -> DataFrame:
-    """Return ``(pattern_id, pattern)`` from exactly one source.
+) -> LoadedList:
+    """Read a list from exactly one source. Files may have any size.
 
-    An automaton that does not list its patterns has them spelled along its success edges.
+    An automaton's patterns are spelled along its transitions to its accepting states, so marks that
+    another tool has changed take effect.
 
     Raises:
         ValueError: if there is not exactly one source, or its file cannot be understood.
@@ -121,45 +148,22 @@ def load_entries(
     if [patterns, patterns_file, dictionary, automaton_file].count(None) != 3:
         raise ValueError("Patterns must come from exactly one source")
     if patterns is not None:
-        return patterns_from_values(spark, patterns)
+        return LoadedList(patterns_from_values(spark, patterns))
     if patterns_file is not None:
-        files = load_text_folder(spark, patterns_file)
-        if not undecodable(files).isEmpty():
+        _, pieces, undecodable = load_text_pieces(spark, patterns_file, whole_lines=True)
+        if not undecodable.isEmpty():
             raise ValueError(f"{patterns_file} is not UTF-8")
-        return pattern_lines(files, "file_name").select(
-            F.col("line_no").alias("pattern_id"), "pattern"
-        )
-    if dictionary is not None:
-        saved = load_dictionary(spark, dictionary).patterns.where("active")
-    else:
-        automata = checkpointed(read_automaton_folder(spark, automaton_file).where("readable"))
-        if automata.isEmpty():
-            raise ValueError(f"{automaton_file} is not a readable automaton")
-        is_listed = F.col("listed_patterns").isNotNull()
-        spelled = spelled_patterns(automata.where(~is_listed)).where(F.col("pattern") != "")
-        saved = pattern_table(automata.where(is_listed)).unionByName(spelled, True)
-    return saved.select(F.xxhash64("pattern").alias("pattern_id"), "pattern")
-
-
-def saved_alphabet(
-    entries: DataFrame, *, dictionary: str | None, automaton_file: str | None, strict: bool
-) -> str | None:
-    """The alphabet that was saved with some entries, if texts have to keep to it.
-
-    They have to if it was given explicitly, and with ``strict`` in any case. A JSON automaton does
-    not say where its alphabet came from, so one with more symbols than its patterns is explicit.
-    """
-    spark, letters = entries.sparkSession, F.array_join(F.collect_set("symbol"), "")
-    if dictionary is not None:
-        saved = load_dictionary(spark, dictionary)
-        alphabet = saved.alphabet.agg(letters).first()[0]
-        is_explicit = saved.lists.where(~F.col("is_explicit")).isEmpty()
-    else:
-        listed = read_automaton_folder(spark, automaton_file).select(F.explode("alphabet"))
-        used = entries.select(F.explode(distinct_symbols(F.col("pattern"))))
-        alphabet, needed = (rows.toDF("symbol").agg(letters).first()[0] for rows in (listed, used))
-        is_explicit = set(alphabet) > set(needed)
-    return alphabet if strict or is_explicit else None
+        lines = pattern_lines(pieces, "file_name")
+        return LoadedList(lines.select(F.col("line_no").alias("pattern_id"), "pattern"))
+
+    columns = F.xxhash64("pattern").alias("pattern_id"), "pattern"
+    if automaton_file is not None:
+        states, alphabet = walk_automaton(load_automaton(spark, automaton_file))
+        return LoadedList(states.where(F.col("pattern") != "").select(*columns), alphabet, True)
+    saved = load_dictionary(spark, dictionary)
+    alphabet = saved.alphabet.agg(F.array_join(F.collect_set("symbol"), "")).first()[0]
+    is_explicit = saved.lists.where(~F.col("is_explicit")).isEmpty()
+    return LoadedList(saved.patterns.where("active").select(*columns), alphabet, is_explicit)
 
 
 def _require_alphabet(segments: DataFrame, alphabet: str) -> None:

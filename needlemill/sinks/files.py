@@ -61,6 +61,12 @@ def write_files(files: DataFrame, folder: str) -> None:
     encoded.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
 
 
+def write_file(fragments: DataFrame, order: list[str], path: str) -> None:
+    """Write ordered ``content`` rows as the one file ``path``; see :func:`write_fragments`."""
+    folder, name = posixpath.split(path)
+    write_fragments(fragments.withColumn("file_name", F.lit(name)), order, folder or ".")
+
+
 def write_fragments(fragments: DataFrame, order: list[str], folder: str) -> None:
     """Write each file as the ``content`` of its rows, in an ``order`` without ties.
 

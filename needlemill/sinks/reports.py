@@ -66,6 +66,15 @@ def report_files(reports: DataFrame, matches: DataFrame) -> DataFrame:
     return parts.join(lookup_table(counts), "report", "left").select(file_name, "content", "part")
 
 
+def as_one_report(files: DataFrame) -> DataFrame:
+    """Return the ``(part, content)`` of one report's files, ready to be joined into one."""
+    content, repeats_header = F.col("content"), F.col("file_name").endswith(".csv") & (
+        F.col("part") > 1
+    )
+    body = F.when(repeats_header, F.substr(content, F.lit(len(CSV_HEADER) + 1))).otherwise(content)
+    return files.select("part", body.alias("content"))
+
+
 def error_files(failures: DataFrame) -> DataFrame:
     """Lay ``(report, reason)`` rows out as the files that stand in for failed searches' reports."""
     opening = F.when(F.col("report").endswith(".csv"), "error\n").otherwise("Error: ")

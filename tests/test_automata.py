@@ -12,7 +12,7 @@ from needlemill.automata.parsing import parse_automata
 from needlemill.automata.replay import replay_texts
 from needlemill.automata.writing import as_documents, store_documents
 from needlemill.jobs.automata import save_edited_automata
-from needlemill.jobs.single import load_entries
+from needlemill.jobs.single import load_list
 from needlemill.sources.literals import texts_from_values
 from needlemill.sources.tables import SCHEMAS
 from tests.brute_force import automata as plain_automata
@@ -99,7 +99,7 @@ def test_a_search_with_a_rewritten_automaton_follows_its_marks(spark, tmp_path):
     saved = parse(spark, [json.dumps(DIAMOND | {"patterns": ["ac"], "pattern_map": {"3": "ac"}})])
     unmark, mark = calls(spark, "unmark", [(3, "", 0)]), calls(spark, "mark", [(1, "", 0)])
     path = save_edited_automata(unmark.union(mark), saved, str(tmp_path))
-    patterns = load_entries(spark, automaton_file=f"{path}/0.json")
+    patterns = load_list(spark, automaton_file=f"{path}/0.json").entries
     assert_rows(find_matches(texts_from_values(spark, ["bac"]), patterns), [(0, 1, "a")])
 
 

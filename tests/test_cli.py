@@ -4,9 +4,11 @@ import json
 import pytest
 
 from needlemill.cli import main
-from needlemill.jobs.single import load_entries
+from needlemill.dictionary.long_patterns import LongAutomata
+from needlemill.jobs.single import load_list
 from needlemill.operators.patterns import IgnoredPatternsWarning
-from tests.support import limits
+from tests.brute_force.basics import starts
+from tests.support import assert_rows, limits
 
 REPORT = (
     "Pattern 'CAT' found at position 0\n"
@@ -51,7 +53,35 @@ def test_a_json_automaton_works_even_without_its_pattern_list(run, tmp_path):
     document = json.loads((tmp_path / "automata/v0/0.json").read_text())
     assert document["fail_functions"] == [0, 4, 5, 0, 0]
     (tmp_path / "bare.json").write_text(json.dumps({"dfa": document["dfa"]}, indent=2))
-    assert run("search", "--automaton", tmp_path / "bare.json", "-t", "CAT\nAT").out == REPORT
+    saved = "--automaton", tmp_path / "bare.json", "--any-symbol"
+    assert run("search", *saved, "-t", "CAT\nAT").out == REPORT
+
+
+def test_a_json_automaton_keeps_its_alphabet_and_follows_its_marks(run, tmp_path):
+    file = tmp_path / "words.json"
+    run("build", "--patterns", "AC", "GT", "--alphabet", "ACGT", "--output-file", file)
+    assert "'x' at position 2" in run("search", "--automaton", file, "-t", "ACxGT", status=1).err
+    document = json.loads(file.read_text())
+    document["dfa"]["accepting_states"] = [3]
+    file.write_text(json.dumps(document))
+    printed = run("search", "--automaton", file, "-t", "ACGT", "--output-format", "csv").out
+    assert printed == "position,pattern\n2,G\n"
+
+
+def test_a_report_of_many_parts_and_its_automaton_go_to_named_files(spark, run, tmp_path):
+    files = "--output-file", tmp_path / "found.csv", "--save-file", tmp_path / "a.json"
+    with limits(spark, group_rows=2):
+        run("search", "--patterns", "a", "-t", "aaaaa", "--output-format", "csv", *files)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a.json", "found.csv"]
+    assert (tmp_path / "found.csv").read_text() == "position,pattern\n0,a\n1,a\n2,a\n3,a\n4,a\n"
+    assert json.loads((tmp_path / "a.json").read_text())["patterns"] == ["a"]
+
+
+def test_a_whole_file_is_built_as_one_pattern(spark, run, tmp_path):
+    (tmp_path / "sequence").write_text("TTGTTT")
+    run("build-long", tmp_path / "sequence", "-o", tmp_path / "out")
+    states = LongAutomata.load(spark, f"{tmp_path}/out").states.sort("state")
+    assert [row.fail_state for row in states.collect()] == [None, 0, 1, 0, 1, 2, 2]
 
 
 @pytest.mark.parametrize("as_json", [False, True])
@@ -102,9 +132,17 @@ def test_a_pattern_file_of_blank_lines_is_refused(run, tmp_path):
 @pytest.mark.parametrize("sources", [{}, {"patterns": ["A"], "patterns_file": "list"}])
 def test_patterns_come_from_exactly_one_source(spark, sources):
     with pytest.raises(ValueError, match="exactly one"):
-        load_entries(spark, **sources)
+        load_list(spark, **sources)
 
 
 def test_a_named_query_is_written(spark, run, odd, tmp_path):
     run("query", "validate_patterns", odd.data_dir, "-o", tmp_path)
     assert spark.read.parquet(f"{tmp_path}/parquet/v0").count() == len(odd.patterns)
+
+
+def test_a_statement_searches_for_a_list_that_a_query_names(spark, run, odd, tmp_path):
+    statement = "SELECT page_id, found.position FROM pages, LATERAL tags(html) AS found"
+    listed = "--list", "tags", "SELECT '<pre>' AS pattern"
+    run("sql", odd.data_dir, statement, *listed, "-o", tmp_path)
+    expected = [(row.page_id, at) for row in odd.pages for at in starts(row.html, "<pre>")]
+    assert_rows(spark.read.parquet(f"{tmp_path}/parquet/v0"), expected)
