@@ -12,9 +12,12 @@ from needlemill.dictionary.store import (
     save_dictionary,
 )
 from needlemill.dictionary.tables import Dictionary, build_dictionary
+from needlemill.jobs.text_index import TextIndex
 from needlemill.operators.pieces import find_in_pieces
+from needlemill.operators.row_search import RowSearch
 from needlemill.operators.search import PatternSearch, find_literal, find_matches
 from needlemill.sinks.tables import read_stored
+from needlemill.sql import register_list
 
 # The few functions that run in Python workers travel with their tasks, so that executors need no
 # installed copy of this package.
@@ -23,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 __all__ = [
     "Dictionary",
     "PatternSearch",
+    "RowSearch",
+    "TextIndex",
     "build_dictionary",
     "extend_dictionary",
     "find_in_pieces",
@@ -32,5 +37,6 @@ __all__ = [
     "load_dictionary",
     "load_search",
     "read_stored",
+    "register_list",
     "save_dictionary",
 ]
