@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needlemill.automata import graphs, tables
+from needlemill.automata import frontiers, graphs, tables
 from needlemill.automata.calls import answer_lookups
 from needlemill.automata.parsing import parse_automata
 from needlemill.automata.replay import replay_texts
@@ -15,7 +15,7 @@ from needlemill.jobs.automata import (
 )
 from needlemill.plans.joins import lookup_table
 from needlemill.plans.storage import checkpointed, work_folder
-from needlemill.queries.inputs import saved_automata
+from needlemill.queries.inputs import probe_automaton, saved_automata
 from needlemill.sources.automaton_files import read_automaton_folder
 from needlemill.sources.tables import read_table
 
@@ -83,6 +83,14 @@ def automaton_breadth_first_edges(spark: SparkSession, data_dir: str) -> DataFra
     return graphs.edges_by_level(saved_automata(spark, data_dir))
 
 
+def panel_edges_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges of the probe panel's completed automaton, from a walk on its edge table."""
+    automaton = probe_automaton(spark, data_dir)
+    edges = automaton.rows.select("automaton_id", "state", F.inline("edges"))
+    roots = automaton.heads.select("automaton_id", F.col("initial_state").alias("state"))
+    return frontiers.edges_by_level(edges, roots).drop("automaton_id")
+
+
 def automaton_useless_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states that no search can reach or that can never lead to a match."""
     return graphs.useless_states(saved_automata(spark, data_dir))

@@ -1,5 +1,7 @@
 """Queries that run a search or maintenance job on the warehouse and return what it stored."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from needlemill.jobs import search
 from needlemill.jobs.build import build_compact, build_from_lists
 from needlemill.jobs.daily import DailySearch
 from needlemill.jobs.refresh import FileMatches, ListMatches, PatternRegistry
+from needlemill.jobs.text_index import TextIndex
 from needlemill.operators.patterns import SINGLE_PATTERN, active_entries, apply_edits
+from needlemill.plans.partitioning import spread
 from needlemill.plans.storage import work_folder
 from needlemill.queries import inputs
 from needlemill.queries.inputs import FEED_BATCHES
@@ -22,6 +26,11 @@ REPEAT_PROBES = ("CAGCAG", "TATATA")
 DNA_ALPHABET = "ACGT"
 EXPORT_FORMATS = ("csv", "json", "parquet")
 DAYS_PER_STEP = 7
+LATER_LISTS = {
+    "repeats": ("CCTGCCTGCCTGCCTG", "GGCATGGCATGGCAT"),
+    "faults": ("lease lost", "queue full", "retry, retry"),
+    "strays": ("NNNNNNNNNNNN", "X*", "\N{COMPASS}"),
+}
 
 
 def validate_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +86,17 @@ def search_with_built_dictionaries(spark: SparkSession, data_dir: str) -> DataFr
     return search.search_saved_strictly(texts, f"{folder}/dictionary", folder)
 
 
+def search_indexed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all texts; then answer three lists, each from the stored index alone."""
+    folder = work_folder(spark, "indexed-texts")
+    TextIndex.build(spread(inputs.texts(spark, data_dir)), folder)
+    answers = (
+        TextIndex.load(spark, folder).search(patterns).select(F.lit(name).alias("list_name"), "*")
+        for name, patterns in LATER_LISTS.items()
+    )
+    return reduce(DataFrame.union, answers)
+
+
 def export_matches_in_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the standing list's matches in three formats; sum each copy up as it reads back."""
     motifs = read_table(spark, data_dir, "motifs")

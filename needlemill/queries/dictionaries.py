@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from needlemill.automata.writing import read_documents
 from needlemill.dictionary import links
+from needlemill.dictionary.catalog import CatalogDictionary
 from needlemill.dictionary.states import breadth_first_edges, children, trie_states
 from needlemill.dictionary.store import extend_dictionary, load_dictionary, save_dictionary
 from needlemill.dictionary.tables import build_dictionary, changed_states, list_alphabets
@@ -131,6 +132,12 @@ def build_multi_pattern_automata(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def build_long_pattern_automata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each pieced text as the automaton of one pattern, and read every state back."""
+    chunks, folder = read_table(spark, data_dir, "chunks"), work_folder(spark, "long-patterns")
+    return build.build_long_patterns(chunks, "stream_id", folder).states.where(F.col("state") > 0)
+
+
 def export_automata_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list's automaton with integer states, exported as JSON lines and read back."""
     patterns = read_table(spark, data_dir, "patterns")
@@ -148,6 +155,24 @@ def extend_saved_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed_states(before, load_dictionary(spark, folder))
 
 
+def lookup_edits_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all lists as catalog tables, and look up where each edit's last symbol leads now."""
+    sets, patterns = _lists(spark, data_dir)
+    built = build_dictionary(
+        active_entries(patterns), sets.select("set_id", "alphabet", "precompute")
+    )
+    n_buckets, folder = spark.sparkContext.defaultParallelism, work_folder(spark, "catalog")
+    published = CatalogDictionary.publish(built, "pattern_lists", folder, n_buckets)
+    edits = read_table(spark, data_dir, "pattern_edits").where(F.col("pattern") != "")
+    questions = edits.select(
+        "edit_id",
+        "set_id",
+        F.left("pattern", F.length("pattern") - 1).alias("state"),
+        F.right("pattern", F.lit(1)).alias("symbol"),
+    )
+    return published.next_states(questions.distinct())
+
+
 def _lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "pattern_sets"), read_table(spark, data_dir, "patterns")
 

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.automata.parsing import readable_automata
+from needlemill.automata.writing import Documents
+from needlemill.dictionary.export import list_documents
+from needlemill.dictionary.tables import as_sole_list
 from needlemill.operators.patterns import patterns_of_sets_named
 from needlemill.operators.search import PatternSearch
 from needlemill.sources.tables import read_table
@@ -56,6 +59,13 @@ def probes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def probe_automaton(spark: SparkSession, data_dir: str) -> Documents:
+    """The probe panel as one automaton with numbered states and all transitions."""
+    options = "false AS is_single", "CAST(NULL AS STRING) AS alphabet", "true AS precompute"
+    sole = as_sole_list(spark.range(0, 1, 1, 1).selectExpr(*options))
+    return list_documents(as_sole_list(probes(spark, data_dir)), sole)
+
+
 def saved_automata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable saved automata, parsed."""
     return readable_automata(read_table(spark, data_dir, "saved_automata", "automaton_id", "body"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.operators import selection, spans
+from needlemill.operators.anchors import find_by_rarest_anchors
 from needlemill.operators.patterns import distinct_patterns
 from needlemill.operators.pieces import find_in_pieces, number_pieces
 from needlemill.operators.positions import number_matches, with_line_and_column
@@ -14,6 +15,7 @@ from needlemill.queries import inputs
 from needlemill.sources.literals import patterns_from_values
 from needlemill.sources.tables import read_table
 from needlemill.sources.text_files import decodable, decode_files
+from needlemill.sql import register_list
 
 SELF_OVERLAPPING_PATTERN = "TATATA"
 COMMON_FRAGMENTS = ("the", "tion", "ing", "an")
@@ -22,6 +24,14 @@ REPEAT_UNITS = ("TA", "CAG", "CCTG", "Q")
 MIN_COPIES = 5
 SNIPPET_CONTEXT = 20
 
+MATCHES_WITH_MOTIF_IDS = """
+WITH listed AS (SELECT pattern, min(motif_id) AS motif_id FROM {motifs} GROUP BY pattern)
+SELECT searched.doc_id, searched.origin, found.position, found.pattern, listed.motif_id
+FROM {texts} AS searched
+JOIN LATERAL find_all_matches(searched.text) AS found
+JOIN listed ON listed.pattern = found.pattern
+"""
+
 
 def find_one_overlapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of one self-overlapping pattern in all texts."""
@@ -33,6 +43,13 @@ def find_all_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_matches(inputs.standing_matches(spark, data_dir), ["doc_id"])
 
 
+def find_matches_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match of the standing list with its sender and its motif, from one SQL statement."""
+    motifs, texts = (read_table(spark, data_dir, name) for name in ("motifs", "texts"))
+    register_list(spark, motifs)
+    return spark.sql(MATCHES_WITH_MOTIF_IDS, motifs=motifs, texts=texts)
+
+
 def find_fragments_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a few very common inline patterns in the document collection."""
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")
@@ -46,6 +63,11 @@ def passages_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.join(hinted_by_size(passages), "pattern").select("doc_id", "item_id", "position")
 
 
+def find_probes_by_rarest_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match of the probe panel, found by joins on the grams that the texts hold least."""
+    return find_by_rarest_anchors(inputs.texts(spark, data_dir), inputs.probes(spark, data_dir))
+
+
 def find_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing list's matches in texts that are stored as pieces, placed in the whole text."""
     chunks, search = read_table(spark, data_dir, "chunks"), inputs.standing_search(spark, data_dir)

@@ -5,7 +5,7 @@ from functools import cache
 from types import SimpleNamespace
 
 from tests.brute_force.basics import starts
-from tests.brute_force.dictionaries import longest_suffix
+from tests.brute_force.dictionaries import longest_suffix, states_of
 
 STATE, SYMBOL = re.compile(r"0|-?[1-9][0-9]*"), re.compile(r"(?s).")
 LAYOUT = {
@@ -302,3 +302,28 @@ def audit_saved_fail_links(house):
                 right = states[longest_suffix(word[1:], states)]
                 if stored.get(states[word]) != right:
                     yield key, states[word], word, stored.get(states[word]), right
+
+
+def panel_edges_by_level(house):
+    ids = states_of(house.probes)
+    edges = sorted(
+        (len(state) + 1, number, symbol, ids[longest_suffix(state + symbol, ids)])
+        for state, number in ids.items()
+        for symbol in set("".join(house.probes))
+        if state or symbol in ids
+    )
+    return [(number, *edge) for number, edge in enumerate(edges, 1)]
+
+
+def import_automata_by_ranges(house):
+    return [edge[:5] for edge in saved_automaton_edges(house)]
+
+
+def search_with_one_large_automaton(house):
+    alphabet = set("".join(house.probes))
+    clean = [row.text for row in house.texts if set(row.text or "") <= alphabet]
+    for state, number in (states_of(house.probes) or {"": 0}).items():
+        if state in house.probes:
+            yield number, len(state), state, sum(len(starts(text, state)) for text in clean)
+        else:
+            yield number, len(state), None, None

@@ -86,7 +86,8 @@ class Warehouse:
     @cached_property
     def probes(self):
         panels = {row.set_id for row in self.pattern_sets if row.set_name == "panel"}
-        return usable(row.pattern for row in self.patterns if row.set_id in panels)
+        ordered = sorted(self.patterns, key=lambda row: row.pattern_id)
+        return dict.fromkeys(row.pattern for row in ordered if row.set_id in panels and row.pattern)
 
     @cached_property
     def edits(self):

@@ -90,6 +90,20 @@ def search_compact_dictionary(house):
     return [(row.doc_id, *match) for row in house.texts for match in search(row.text, house.probes)]
 
 
+def search_indexed_texts(house):
+    lists = {
+        "repeats": ["CCTG" * 4, "GGCAT" * 3],
+        "faults": ["lease lost", "queue full", "retry, retry"],
+        "strays": ["N" * 12, "X*", "\U0001f9ed"],
+    }
+    return [
+        (name, row.doc_id, *match)
+        for name, patterns in lists.items()
+        for row in house.texts
+        for match in search(row.text, patterns)
+    ]
+
+
 def export_matches_in_formats(house):
     by_pattern = grouped(
         (pattern, (row.doc_id, start))

@@ -15,6 +15,15 @@ def find_all_motifs(house):
     ]
 
 
+def find_matches_in_sql(house):
+    ids = grouped((row.pattern, row.motif_id) for row in house.motifs)
+    return [
+        (row.doc_id, row.origin, start, pattern, min(ids[pattern]))
+        for row, found in house.standing_matches
+        for start, pattern in found
+    ]
+
+
 def find_fragments_in_documents(house):
     fragments = ["the", "tion", "ing", "an"]
     return [(row.doc_id, *hit) for row in house.documents for hit in search(row.text, fragments)]
@@ -30,6 +39,10 @@ def passages_in_documents(house):
     ]
 
 
+def find_probes_by_rarest_anchors(house):
+    return [(row.doc_id, *match) for row in house.texts for match in search(row.text, house.probes)]
+
+
 def find_in_chunks(house):
     for stream, found in house.stream_matches.items():
         owner = [seq for seq, row in house.pieces[stream].items() for _ in row.text or ""]

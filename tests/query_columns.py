@@ -3,8 +3,12 @@
 COLUMNS = {
     "find_one_overlapping": "doc_id bigint, position int",
     "find_all_motifs": "doc_id bigint, position int, pattern string, match_no bigint",
+    "find_matches_in_sql": (
+        "doc_id bigint, origin string, position int, pattern string, motif_id bigint"
+    ),
     "find_fragments_in_documents": "doc_id bigint, position int, pattern string",
     "passages_in_documents": "doc_id bigint, item_id bigint, position int",
+    "find_probes_by_rarest_anchors": "doc_id bigint, position int, pattern string",
     "find_in_chunks": "stream_id bigint, position bigint, pattern string, end_seq bigint",
     "matches_across_turns": (
         "conv_id bigint, position bigint, pattern string, crosses_turns boolean"
@@ -106,6 +110,9 @@ COLUMNS = {
         "set_id bigint, state bigint, pattern string, fail_state bigint, "
         "transitions array<struct<symbol:string,to_state:bigint,kind:string>>"
     ),
+    "build_long_pattern_automata": (
+        "stream_id bigint, state bigint, symbol string, fail_state bigint, accepting boolean"
+    ),
     "export_automata_json": (
         "set_id bigint, state_id bigint, parent_id bigint, symbol string, fail_id bigint, "
         "accepting boolean"
@@ -114,6 +121,10 @@ COLUMNS = {
         "set_id bigint, state string, old_fail string, new_fail string, old_accepting boolean, "
         "new_accepting boolean"
     ),
+    "lookup_edits_in_catalog": (
+        "edit_id bigint, set_id bigint, state string, symbol string, accepting boolean, "
+        "to_state string, kind string"
+    ),
     "saved_automaton_edges": (
         "automaton_id bigint, state int, symbol string, to_state int, kind string, "
         "to_accepting boolean"
@@ -141,6 +152,13 @@ COLUMNS = {
         "automaton_id bigint, edge_no bigint, depth int, from_state int, symbol string, "
         "to_state int"
     ),
+    "panel_edges_by_level": (
+        "edge_no bigint, depth int, from_state bigint, symbol string, to_state bigint"
+    ),
+    "import_automata_by_ranges": (
+        "automaton_id bigint, state bigint, symbol string, to_state bigint, kind string"
+    ),
+    "search_with_one_large_automaton": "state bigint, depth int, pattern string, n_matches bigint",
     "automaton_useless_states": (
         "automaton_id bigint, state int, reachable boolean, productive boolean"
     ),
@@ -167,6 +185,7 @@ COLUMNS = {
         "doc_id bigint, status string, bad_position int, "
         "matches array<struct<position:int,pattern:string>>"
     ),
+    "search_indexed_texts": "list_name string, doc_id bigint, position int, pattern string",
     "export_matches_in_formats": (
         "format string, pattern string, n_matches bigint, n_texts bigint, position_sum bigint"
     ),
@@ -204,6 +223,10 @@ COLUMNS = {
     ),
     "stream_text_matches": "doc_id bigint, position int, pattern string",
     "stream_search_with_changing_patterns": "doc_id bigint, position int, pattern string",
+    "stream_matches_by_piece": "stream_id bigint, end_seq bigint, end_offset int, pattern string",
+    "stream_closed_hour_totals": (
+        "window_start timestamp_ntz, n_texts bigint, n_texts_matched bigint, n_matches bigint"
+    ),
     "stream_alphabet_quarantine": "doc_id bigint, route string, bad_position int, n_matches bigint",
     "stream_file_drop_search": "file_id bigint, status string, n_chars bigint, n_matches bigint",
     "stream_hourly_match_counts": (
