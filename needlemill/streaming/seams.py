@@ -71,9 +71,8 @@ def find_in_stream(
     if forget_after and not interval:
         raise ValueError("Only a search that runs at an interval can forget silent pipes")
     found = _matches(_range_seams(pieces, search.overlap, forget_after), search)
-    is_news = F.col("pattern").isNull()
-    news = F.when(is_news, F.struct(*NEWS_COLUMNS)).alias("news")
-    written = found.select(*MATCH_COLUMNS, news, is_news.alias("is_news"))
+    news = F.when(F.col("is_news"), F.struct(*NEWS_COLUMNS)).alias("news")
+    written = found.select(*MATCH_COLUMNS, news, "is_news")
     writer = written.writeStream.partitionBy("is_news").option("path", f"{folder}/ranges/rows")
     ranges = start(writer.format("parquet"), f"{folder}/ranges", interval)
     if not interval:
@@ -149,7 +148,7 @@ def _stitched(
 
 
 def _matches(rows: DataFrame, search: RowSearch) -> DataFrame:
-    """Replace each seam by its new matches. News for borders stay, with a null ``pattern``."""
+    """Replace each seam by its new matches. News for borders stay, marked ``is_news``."""
     end, most_pieces = match_end(), limits_of(rows.sparkSession).segment_pieces + search.overlap
     is_new = (end > F.col("ends_after")) & (F.col("position") < F.col("starts_before"))
     place = {
@@ -157,8 +156,9 @@ def _matches(rows: DataFrame, search: RowSearch) -> DataFrame:
         "end_offset": end - F.get("piece_starts", "piece"),
     }
     return (
-        rows.select("*", F.inline_outer(search.matches("text")))
-        .where(is_new | F.coalesce("head", "lead").isNotNull())
+        rows.withColumn("is_news", F.col("text").isNull())
+        .select("*", F.inline_outer(search.matches("text")))
+        .where(is_new | F.col("is_news"))
         .withColumn("piece", last_piece_before(end, most_pieces))
         .withColumns(place)
     )
