@@ -78,7 +78,8 @@ def format_conversations(
     Args:
         turns: ``(conv_id, turn, role, text)``. Null roles and texts are empty, and a null turn is
             turn 0. Turns with equal numbers all count, in the order of role and text. Rows without
-            a ``conv_id`` belong to no conversation and are left out.
+            a ``conv_id`` belong to no conversation and are left out. Other columns are not read,
+            and no turns give no rows.
         part_turns: how many turns make one part. A conversation that is longer comes in
             several rows whose texts follow each other, so that no task holds all of it.
 
@@ -120,17 +121,18 @@ def read_masked(text: Column, spans: Column, template: ChatTemplate = ChatTempla
 
 
 def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Divide conversations by turn number, or by counting where equal numbers overfill parts."""
-    numbered = turns.withColumn("part", bucket_of(F.col("turn"), part_turns))
-    sizes = numbered.groupBy("conv_id", "part").count()
-    overfull = checkpointed(sizes.where(F.col("count") > 2 * part_turns).select("conv_id"))
-    if overfull.count() == 0:
-        return numbered
-    overfull = hinted_by_size(overfull)
-    crowded = turns.join(overfull, "conv_id", "left_semi")
-    counted = with_row_number(crowded, ["conv_id"], TURN_ORDER, "part")
-    counted = counted.withColumn("part", bucket_of(F.col("part") - 1, part_turns))
-    return numbered.join(overfull, "conv_id", "left_anti").unionByName(counted)
+    """Divide conversations by the rank of their turns. Those that fit one part need no ranking."""
+    whole = turns.withColumn("part", F.lit(0).cast("long"))
+    sizes = turns.groupBy("conv_id").count()
+    longer = checkpointed(sizes.where(F.col("count") > part_turns).select("conv_id"))
+    if longer.count() == 0:
+        return whole
+    longer = hinted_by_size(longer)
+    ranked = with_row_number(
+        turns.join(longer, "conv_id", "left_semi"), ["conv_id"], TURN_ORDER, "part"
+    )
+    divided = ranked.withColumn("part", bucket_of(F.col("part") - 1, part_turns))
+    return whole.join(longer, "conv_id", "left_anti").unionByName(divided)
 
 
 def _assemble(turns: pa.RecordBatch, parts: np.ndarray, template: ChatTemplate) -> pa.RecordBatch:

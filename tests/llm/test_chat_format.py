@@ -80,6 +80,14 @@ def test_a_conversation_without_turn_numbers_is_divided_too(cramped):
     assert read_back(formatted) == {1: (tuple(said), ()), 2: ((("user", "short"),), ())}
 
 
+def test_parts_count_turns_whatever_their_numbers(spark):
+    numbers = {1: [1_000, 2_000], 2: [-1, 0], 3: [-7, 0, 10**12, 10**12 + 1]}
+    turns = [(conv_id, turn, "user", "hi") for conv_id, own in numbers.items() for turn in own]
+    formatted = format_conversations(table(spark, turns, TURNS), part_turns=3)
+    sizes = formatted.select("conv_id", "part", F.size(read_turns(F.col("text"))))
+    assert_rows(sizes, [(1, 0, 2), (2, 0, 2), (3, 0, 3), (3, 1, 1)])
+
+
 def test_no_turns(spark):
     assert format_conversations(table(spark, [], TURNS)).collect() == []
 
