@@ -5,14 +5,17 @@ bytes is ranked by how rare its entropy is. A window that is the rarest in enoug
 neighbourhoods it lies in becomes a *feature*. A text's features fill a chain of Bloom filters, and
 two digests are compared by the bits that their filters share beyond chance.
 
-A text that is too short for two windows side by side can lose all its features to one edit. So its
-strings of five bytes are features too; they fit into one filter without any selection.
+With few features, one edit can take them all. So every digest is filled up to ``LEAST_FEATURES``
+with the text's rarest narrow windows, which are ranked in the same way. Their share falls steadily
+as texts get longer.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +25,8 @@ from needlemill.llm.frames import small_batches, text_slices
 from needlemill.plans.partitioning import spread
 
 WINDOW = 64
-NARROW_WINDOW = 5
+NARROW_WINDOW = 8
+LEAST_FEATURES = 32
 LEAST_VOTES = 16
 MOST_ENTROPY = 1_000
 LEAST_TELLING_ENTROPY = 100
@@ -33,48 +37,54 @@ FILTER_BITS = 1 << ADDRESS_BITS
 FILTER_BYTES = FILTER_BITS // 8
 BITS_PER_FEATURE = 5
 FEATURES_PER_FILTER = 160
-CHANCE_DEVIATIONS = 4
+FALSE_MATCH_CHANCE = 1e-6
 
 BLOCK_BYTES = 1 << 17
 POSITION_BITS = 18
 PAIRS_PER_STEP = 1 << 15
 
-# What one more occurrence adds to the sum of ``n log2 n`` over a window's byte counts, in units of
-# which a window of equal bytes has ``MOST_ENTROPY << 10``. Whole numbers keep running sums exact.
-_COUNTS = np.arange(WINDOW + 1)
-_SUMS = _COUNTS * np.log2(np.maximum(_COUNTS, 1))
-ORDER_GAINS = np.diff(np.round(_SUMS / _SUMS[-1] * (MOST_ENTROPY << 10))).astype(np.int32)
 
+class Rarity(NamedTuple):
+    """The rank of each entropy score from 0 to 1,000, for both widths of window; 0 is rarest."""
 
-def fit_rarity(docs: DataFrame) -> list[int]:
-    """Rank the entropy scores 0 to 1,000 by how seldom windows of ``text`` have them; 0 is rarest.
+    wide: list[int]
+    narrow: list[int]
 
-    Nearly constant windows, such as padding, tell nothing and come last. Only digests that were
-    made with the same ranks can be compared, so store the ranks with them.
+
+def fit_rarity(docs: DataFrame) -> Rarity:
+    """Rank the entropy scores by how seldom windows of ``text`` have them.
+
+    Nearly constant windows, such as padding, tell nothing and come last. Ties, such as all scores
+    of an empty table, rank by score. Only digests that were made with the same ranks can be
+    compared, so store the ranks with them.
     """
 
     def count_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(NO_WINDOW + 1, np.int64)
+        counts = np.zeros((2, NO_WINDOW + 1), np.int64)
         for batch in small_batches(batches):
-            scores = entropy_scores(*text_bytes(batch["text"]))
-            for first in range(0, len(scores), BLOCK_BYTES):
-                counts += np.bincount(scores[first : first + BLOCK_BYTES], minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"score": seen, "n": counts[seen]})
+            for own, width in zip(counts, (WINDOW, NARROW_WINDOW)):
+                scores = entropy_scores(*text_bytes(batch["text"]), width)
+                for first in range(0, len(scores), BLOCK_BYTES):
+                    own += np.bincount(scores[first : first + BLOCK_BYTES], minlength=len(own))
+        kinds, seen = np.nonzero(counts)
+        yield pa.record_batch({"kind": kinds, "score": seen, "n": counts[kinds, seen]})
 
     texts = spread(docs.select(F.col("text").cast("string")))
-    totals = texts.mapInArrow(count_scores, "score long, n long").groupBy("score").sum("n")
-    n_windows = dict(totals.collect())
-    order = sorted(range(NO_WINDOW), key=lambda s: (s < LEAST_TELLING_ENTROPY, n_windows.get(s, 0)))
-    return np.argsort(order).tolist()
+    counted = texts.mapInArrow(count_scores, "kind long, score long, n long")
+    n_windows = np.zeros((2, NO_WINDOW + 1), np.int64)
+    for kind, score, total in counted.groupBy("kind", "score").sum("n").collect():
+        n_windows[kind, score] = total
+    is_dull = np.arange(NO_WINDOW) < LEAST_TELLING_ENTROPY
+    return Rarity(*(np.argsort(np.lexsort([own[:-1], is_dull])).tolist() for own in n_windows))
 
 
-def fingerprint(text: Column, rarity: list[int]) -> Column:
+def fingerprint(text: Column, rarity: Rarity) -> Column:
     """The digest of a text, as a chain of 256-byte filters; it depends on no other row.
 
-    A text of under five bytes is its own single feature, and null is the empty text.
+    A text that is shorter than a narrow window is its own single feature, and null is the empty
+    text.
     """
-    ranks = np.array([*rarity, NO_WINDOW], np.int32)
+    ranks = np.array([[*own, NO_WINDOW] for own in rarity], np.int32)
 
     @F.arrow_udf("binary")
     def digest(texts: pa.Array) -> pa.Array:
@@ -86,36 +96,47 @@ def fingerprint(text: Column, rarity: list[int]) -> Column:
 def likeness(one: Column, other: Column) -> Column:
     """How much of one text is found in the other, from 0 to 1, whichever way gives more.
 
-    Each filter is scored against its best partner, and weighs as much as it has bits. Equal digests
-    have the likeness 1, and a null digest is like no other.
+    Each filter is scored against its best partner, and weighs as much as it has bits. An overlap
+    that chance may give among so many pairs of filters scores 0, so a tiny text is never found in a
+    long one. Equal digests have the likeness 1, and a null digest is like no other.
     """
 
     @F.arrow_udf("double")
     def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(_likeness(ones, others))
+        return pc.if_else(pc.equal(ones, others).fill_null(False), 1.0, _likeness(ones, others))
 
     return compare(one, other)
 
 
-def entropy_scores(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def entropy_scores(data: np.ndarray, offsets: np.ndarray, width: int = WINDOW) -> np.ndarray:
     """The entropy of the window at each byte, from 0 to 1,000; ``NO_WINDOW`` near a text's end."""
-    scores = np.empty(len(data), np.int16)
-    for first in range(0, len(data) - WINDOW + 1, BLOCK_BYTES):
-        block = data[first : first + BLOCK_BYTES + WINDOW - 1]
+    scores, gains = np.empty(len(data), np.int16), _order_gains(width)
+    for first in range(0, len(data) - width + 1, BLOCK_BYTES):
+        block = data[first : first + BLOCK_BYTES + width - 1]
         n_ahead, n_behind = np.zeros((2, len(block)), np.uint8)
-        for distance in range(1, WINDOW):
+        for distance in range(1, width):
             is_equal = (block[:-distance] == block[distance:]).view(np.uint8)
             n_ahead[:-distance] += is_equal
             n_behind[distance:] += is_equal
-        changes = ORDER_GAINS.take(n_behind)
-        changes[WINDOW:] -= ORDER_GAINS.take(n_ahead[:-WINDOW])
-        order = np.cumsum(changes, dtype=np.int32)[WINDOW - 1 :]
+        changes = gains.take(n_behind)
+        changes[width:] -= gains.take(n_ahead[:-width])
+        order = np.cumsum(changes, dtype=np.int32)[width - 1 :]
         scores[first : first + len(order)] = MOST_ENTROPY - (order >> 10)
-    n_last = np.minimum(np.diff(offsets), WINDOW - 1)
+    n_last = np.minimum(np.diff(offsets), width - 1)
     scores[ranges(offsets[1:] - n_last, n_last)] = NO_WINDOW
     return scores
 
 
+def _order_gains(width: int) -> np.ndarray:
+    """What one more occurrence adds to the sum of ``n log2 n`` over a window's byte counts.
+
+    A window of equal bytes has ``MOST_ENTROPY << 10``. Whole numbers keep running sums exact.
+    """
+    counts = np.arange(width + 1)
+    sums = counts * np.log2(np.maximum(counts, 1))
+    return np.diff(np.round(sums / sums[-1] * (MOST_ENTROPY << 10))).astype(np.int32)
+
+
 def _popular_windows(scores: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """Let every 64 consecutive positions vote for their rarest window, the leftmost on a tie.
 
@@ -134,18 +155,43 @@ def _popular_windows(scores: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return np.concatenate(chosen)
 
 
-def _digests(texts: pa.Array, ranks: np.ndarray) -> pa.Array:
+def _wide_features(texts: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hashes of each text's different popular windows, in order, and their rows."""
     data, offsets = text_bytes(texts)
     starts = _popular_windows(entropy_scores(data, offsets), ranks)
-    short = np.flatnonzero(np.diff(offsets) < 2 * WINDOW)
-    n_narrow = np.maximum(np.diff(offsets)[short] - NARROW_WINDOW + 1, 1)
-    widths = np.repeat([WINDOW, NARROW_WINDOW], [len(starts), n_narrow.sum()])
-    owners = np.concatenate([owners_of(starts, offsets), np.repeat(short, n_narrow)])
-    starts = np.concatenate([starts, ranges(offsets[short], n_narrow)])
-    hashes = hash_slices(data, starts, np.minimum(starts + widths, offsets[owners + 1]))
-    firsts = np.unique(hashes ^ mix(owners.astype(np.uint64)), return_index=True)[1]
-    firsts = firsts[np.lexsort([firsts, owners[firsts]])]
-    hashes, owners = hashes[firsts], owners[firsts]
+    hashes, owners = hash_slices(data, starts, starts + WINDOW), owners_of(starts, offsets)
+    firsts = np.sort(np.unique(hashes ^ mix(owners.astype(np.uint64)), return_index=True)[1])
+    return hashes[firsts], owners[firsts]
+
+
+def _narrow_features(
+    texts: pa.Array, ranks: np.ndarray, n_wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same for the rarest narrow windows. Hashes break ties, so an edit displaces few."""
+    rows = np.flatnonzero(n_wanted > 0)
+    data, offsets = text_bytes(texts.take(rows))
+    sizes = np.diff(offsets)
+    n_windows = np.maximum(sizes - NARROW_WINDOW + 1, 1)
+    starts, owners = ranges(offsets[:-1], n_windows), np.repeat(rows, n_windows)
+    hashes = hash_slices(
+        data, starts, starts + np.repeat(np.minimum(sizes, NARROW_WINDOW), n_windows)
+    )
+    scores = np.append(entropy_scores(data, offsets, NARROW_WINDOW), NO_WINDOW)[starts]
+    keys = (owners * len(ranks) + ranks[scores]) << 32 | (hashes >> np.uint64(32)).view(np.int64)
+    order = np.argsort(keys)
+    distinct = order[run_offsets(keys[order])[:-1]]
+    own = owners[distinct]
+    chosen = distinct[ranges(0, np.bincount(own)) < n_wanted[own]]
+    # The least hashes were chosen, and would all address the same few bits.
+    return mix(hashes[chosen]), owners[chosen]
+
+
+def _digests(texts: pa.Array, ranks: np.ndarray) -> pa.Array:
+    wide = _wide_features(texts, ranks[0])
+    n_lacking = LEAST_FEATURES - np.bincount(wide[1], minlength=len(texts))
+    hashes, owners = map(np.concatenate, zip(wide, _narrow_features(texts, ranks[1], n_lacking)))
+    order = np.argsort(owners, kind="stable")
+    hashes, owners = hashes[order], owners[order]
 
     n_features = np.bincount(owners, minlength=len(texts))
     first_filters = offsets_of(-(-n_features // FEATURES_PER_FILTER))
@@ -168,12 +214,13 @@ def _likeness(ones: pa.Array, others: pa.Array) -> np.ndarray:
     (words, n_bits, rows), (other_words, other_bits, other_rows) = _filters(ones), _filters(others)
     first_partners = np.searchsorted(other_rows, rows)
     n_partners = np.searchsorted(other_rows, rows, "right") - first_partners
+    n_pairs = n_partners * np.bincount(rows)[rows]
     best, other_best = np.zeros(len(rows)), np.zeros(len(other_rows))
     for step in bounded_slices(n_partners, PAIRS_PER_STEP):
         left = np.repeat(np.arange(step.start, step.stop), n_partners[step])
         right = ranges(first_partners[step], n_partners[step])
         n_shared = np.bitwise_count(words[left] & other_words[right]).sum(axis=1)
-        scores = _overlap_beyond_chance(n_shared, n_bits[left], other_bits[right])
+        scores = _overlap_beyond_chance(n_shared, n_bits[left], other_bits[right], n_pairs[left])
         np.maximum.at(best, left, scores)
         np.maximum.at(other_best, right, scores)
 
@@ -184,9 +231,16 @@ def _likeness(ones: pa.Array, others: pa.Array) -> np.ndarray:
     return np.maximum(mean(rows, best, n_bits), mean(other_rows, other_best, other_bits))
 
 
-def _overlap_beyond_chance(n_shared: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Scale shared bits from those expected, 0, to all, 1. What chance may explain counts as 0."""
-    expected, most = one * other / FILTER_BITS, np.minimum(one, other)
-    deviation = np.sqrt(expected * (1 - one / FILTER_BITS) * (1 - other / FILTER_BITS))
-    cutoff = np.minimum(expected + CHANCE_DEVIATIONS * deviation, most - 1)
-    return np.where(n_shared > cutoff, (n_shared - expected) / (most - expected), 0)
+def _overlap_beyond_chance(
+    n_shared: np.ndarray, one: np.ndarray, other: np.ndarray, n_pairs: np.ndarray
+) -> np.ndarray:
+    """Scale shared bits from those expected, 0, to all, 1. What chance may explain counts as 0.
+
+    By Chernoff's bound, chance gives an overlap with a probability of ``exp(-surprise)`` at most.
+    """
+    most, density = np.minimum(one, other), np.maximum(one, other) / FILTER_BITS
+    share = n_shared / most
+    sides = (share, density), (1 - share, 1 - density)
+    surprise = most * sum(seen * np.log(np.where(seen, seen / due, 1)) for seen, due in sides)
+    is_telling = (share > density) & (surprise >= np.log(n_pairs / FALSE_MATCH_CHANCE))
+    return np.where(is_telling, (share - density) / (1 - density), 0)

@@ -9,15 +9,16 @@ from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.functions.strings import count_disjoint, or_empty
 from needlemill.llm.chat_format import format_conversations, read_masked, read_turns
-from needlemill.llm.fingerprints import fingerprint, likeness
+from needlemill.llm.fingerprints import Rarity, fingerprint, likeness
 from needlemill.llm.jaccard_join import near_duplicate_classes
 from needlemill.llm.line_dedup import remove_repeated_lines
 from needlemill.llm.mixing import cyclic_weights, plan_mix, word_count
+from needlemill.llm.neighbouring import DocumentRing
 from needlemill.llm.neighbours import build_index, nearest_neighbours
 from needlemill.llm.packing import cut_into_pieces, pack_pieces
 from needlemill.llm.periodic_runs import RUN_FIELDS, collapse_runs
@@ -201,14 +202,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_digest_conversations, schema)
 
 
-def revision_likeness(revisions: DataFrame, rarity: list[int], order: WindowSpec) -> DataFrame:
-    """Fingerprint each ``text`` and its ``edited`` version, and compare it with that and the next.
-
-    Args:
-        order: a window with bounded partitions that says which row is the next. The last row of a
-            partition only serves as a neighbour, and is not reported.
-    """
-    digested = revisions.withColumns(
+def revision_likeness(ring: DocumentRing, edited: Column, rarity: Rarity) -> DataFrame:
+    """Fingerprint each text and its ``edited`` version, and compare it with that and the next."""
+    digested = ring.rows.withColumn("edited", edited).withColumns(
         {
             "n_chars": F.length("text").cast("long"),
             "edited_sha256": F.sha2("edited", 256),
@@ -216,7 +212,7 @@ def revision_likeness(revisions: DataFrame, rarity: list[int], order: WindowSpec
             "revised": fingerprint(F.col("edited"), rarity),
         }
     )
-    paired = digested.withColumn("next", F.lead("own").over(order)).where("next is not null")
+    paired = digested.withColumn("next", ring.of_next("own")).where(~F.col("is_guest"))
     return paired.select(
         "doc_id",
         "n_chars",

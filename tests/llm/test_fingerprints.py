@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -7,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from needlemill.llm import fingerprints
-from needlemill.llm.buffers import hash_slices, text_bytes
+from needlemill.llm.buffers import hash_slices, mix, text_bytes
 from needlemill.llm.fingerprints import entropy_scores, fingerprint, fit_rarity, likeness
+from needlemill.llm.neighbouring import DocumentRing
+from needlemill.llm.queries import revision_likeness
 from tests.llm.support import prose, table, with_clashes
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -18,42 +21,72 @@ def rarity(spark):
     return fit_rarity(table(spark, [(n, prose(500, n)) for n in range(40)] + [(None, None)]))
 
 
-def scores_of(text):
-    return entropy_scores(*text_bytes(pa.array([text])))[:-63].tolist()
+def scores_of(text, width=64):
+    return entropy_scores(*text_bytes(pa.array([text])), width)[: 1 - width].tolist()
+
+
+def hashes_of(features):
+    data, offsets = text_bytes(pa.array(features, pa.binary()))
+    return hash_slices(data, offsets[:-1], offsets[1:]).tolist()
 
 
 def plain_digest(text, rarity):
-    content, ranks = text.encode(), [rarity[score] for score in scores_of(text)]
+    content, ranks = text.encode(), [rarity.wide[score] for score in scores_of(text)]
     neighbourhoods = (range(max(n, 0), min(n + 64, len(ranks))) for n in range(-63, len(ranks)))
     votes = Counter(min(places, key=ranks.__getitem__) for places in neighbourhoods if places)
-    features = [content[at : at + 64] for at in sorted(votes) if votes[at] >= 16]
-    if len(content) < 128:
-        features += [content[at : at + 5] for at in range(len(content) - 4)] or [content]
-    data, offsets = text_bytes(pa.array(dict.fromkeys(features), pa.binary()))
-    hashes = hash_slices(data, offsets[:-1], offsets[1:]).tolist()
+    hashes = hashes_of(
+        dict.fromkeys(content[at : at + 64] for at in sorted(votes) if votes[at] >= 16)
+    )
+
+    narrow = hashes_of([content[at : at + 8] for at in range(len(content) - 7)] or [content])
+    ranked = sorted(set(zip([rarity.narrow[score] for score in scores_of(text, 8)] or [0], narrow)))
+    filling = [value for _, value in ranked[: max(32 - len(hashes), 0)]]
+    hashes += mix(np.array(filling, np.uint64)).tolist()
     bits = np.zeros((math.ceil(len(hashes) / 160), 2_048), bool)
     for number, value in enumerate(hashes):
         bits[number // 160, [value >> shift & 2_047 for shift in range(0, 55, 11)]] = True
     return np.packbits(bits).tobytes()
 
 
+def plain_likeness(*digests):
+    ones, others = (
+        [int.from_bytes(d[at : at + 256]) for at in range(0, len(d), 256)] for d in digests
+    )
+
+    def score(one, other):
+        few, many = sorted([one.bit_count(), other.bit_count()])
+        share, due = (one & other).bit_count() / few, many / 2_048
+        bound = math.prod(
+            (b / a) ** (a * few) for a, b in [(share, due), (1 - share, 1 - due)] if a
+        )
+        return max(share - due, 0) / (1 - due) if bound * len(ones) * len(others) <= 1e-6 else 0.0
+
+    def found_in(filters, partners):
+        scored = (own.bit_count() * max(score(own, other) for other in partners) for own in filters)
+        return sum(scored) / sum(own.bit_count() for own in filters)
+
+    return max(found_in(ones, others), found_in(others, ones))
+
+
 def compare(spark, rarity, pairs):
     rows = table(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
     digests = (fingerprint(F.col(name), rarity) for name in "ab")
     return [value for _, value in sorted(rows_of(rows.select("n", likeness(*digests))))]
 
 
-def test_entropy_is_that_of_each_window():
+@pytest.mark.parametrize("width", [8, 64])
+def test_entropy_is_that_of_each_window(width):
     text = prose(60, 0) + "a" * 70 + "".join(map(chr, range(32, 112)))
     content = text.encode()
-    windows = (Counter(content[at : at + 64]).values() for at in range(len(content) - 63))
-    expected = [-sum(n / 64 * math.log2(n / 64) for n in counts) * 1_000 / 6 for counts in windows]
-    assert scores_of(text) == pytest.approx(expected, abs=1.1)
+    windows = (Counter(content[at : at + width]).values() for at in range(len(content) - width + 1))
+    expected = [-1_000 * sum(n / width * math.log(n / width, width) for n in ns) for ns in windows]
+    assert scores_of(text, width) == pytest.approx(expected, abs=1.1)
 
 
 def test_rare_entropies_rank_first_and_padding_last(rarity):
     commonest = Counter(scores_of(prose(3_000, "other"))).most_common(1)[0][0]
-    assert sorted(rarity) == list(range(1_001)) and rarity[990] < rarity[commonest] < rarity[0]
+    assert sorted(rarity.wide) == sorted(rarity.narrow) == list(range(1_001))
+    assert rarity.wide[990] < rarity.wide[commonest] < rarity.wide[0]
 
 
 @pytest.mark.parametrize("block_bytes", [100, 1 << 17])
@@ -61,7 +94,9 @@ def test_digests_like_brute_force_whatever_their_neighbours(rarity, monkeypatch,
     monkeypatch.setattr(fingerprints, "BLOCK_BYTES", block_bytes)
     texts = ["", "short", "x" * 63, "x" * 64, prose(2_500, 1), "ab" * 300, prose(30, 2) * 4, ""]
     texts += ["tiny", *(prose(40, 3).encode("ascii", "ignore").decode()[:n] for n in (127, 128))]
-    digests = fingerprints._digests(pa.array(texts), np.array([*rarity, 1_001], np.int32))
+    digests = fingerprints._digests(
+        pa.array(texts), np.array([[*r, 1_001] for r in rarity], np.int32)
+    )
     assert digests.to_pylist() == [plain_digest(text, rarity) for text in texts]
     assert len(digests[4].as_py()) > 256
 
@@ -84,6 +119,40 @@ def test_a_short_text_is_like_its_edit_and_unlike_others(spark, rarity, n_words)
     assert 0.4 < edited < 0.8 and max(unrelated) < 0.2
 
 
+def test_no_length_is_a_cliff_for_an_edit(spark, rarity):
+    sizes, pairs = [40, 63, 64, 110, 127, 128, 150, 250, 500, 1_000, 2_000, 4_000], []
+    for size, seed in product(sizes, range(30)):
+        text = prose(2_000, size + seed).encode("ascii", "ignore").decode()
+        pairs.append((text[:size], text[: size - size // 3] + text[-(size // 3) :]))
+    values = np.reshape(compare(spark, rarity, pairs), (len(sizes), -1))
+    assert values.mean(axis=1) == pytest.approx([0.6] * len(sizes), abs=0.08)
+    assert values.min() > 0.2
+
+
+def test_tiny_texts_are_not_found_in_a_long_one_by_chance(spark, rarity):
+    digest = fingerprint(F.col("text"), rarity)
+    long = table(spark, [(0, prose(200_000, 0))]).select(digest).first()[0]
+    tiny = table(spark, enumerate(["", *(f"{number:x}" for number in range(500))]))
+    assert tiny.agg(F.max(likeness(digest, F.lit(long)))).first()[0] == 0
+
+
+def test_each_text_is_compared_with_its_edit_and_the_next_as_in_plain_python(cramped, rarity):
+    shared = prose(2_200, 0)
+    texts = [None, "", "ab", shared, shared[2_000:] + prose(900, 1), shared[:90], prose(20, 2)]
+    ring = DocumentRing.of(
+        table(cramped, [*((-n, text) for n, text in enumerate(texts)), (None, "x")])
+    )
+    edited = F.concat(F.substr("text", F.lit(30)), F.left(ring.of_next("text"), F.lit(40)))
+    expected = []
+    for number, (text, following) in enumerate(pairwise(text or "" for text in texts + texts[:1])):
+        own, *partners = (
+            plain_digest(t, rarity) for t in (text, text[29:] + following[:40], following)
+        )
+        expected.append((-number, *(plain_likeness(own, partner) for partner in partners)))
+    compared = revision_likeness(ring, edited, rarity)
+    assert_rows(compared.select("doc_id", "near_edited", "near_next"), expected)
+
+
 def test_odd_rows(spark, rarity):
     very_long = prose(300_000, 0)
     pairs = [(None, ""), ("", "a"), ("a", "a"), (very_long, very_long), (very_long, prose(99, 1))]
