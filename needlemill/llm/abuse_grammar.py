@@ -5,14 +5,17 @@ and reported-speech transducers add their weight to each match that lies in thei
 """
 
 from enum import IntEnum
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 from needlemill.llm.transducers import Arc, Machine, Transducer, compile_machine, compose
 
 
 class Tag(IntEnum):
-    """The class of a word or punctuation mark. An object is a target that precedes its verb."""
+    """The class of a word or punctuation mark.
+
+    An object is a target that precedes its verb. Self and others are the first and third persons.
+    """
 
     OTHER = 0
     INSULT = 1
@@ -25,6 +28,8 @@ class Tag(IntEnum):
     PAUSE = 8
     END = 9
     OBJECT = 10
+    SELF = 11
+    OTHERS = 12
 
 
 class Token(NamedTuple):
@@ -46,7 +51,9 @@ WORDS = {
     Tag.NEGATION: """not no never nobody neither don doesn didn isn aren wasn weren won wouldn ain
         nicht kein keine nie nunca jamás pas jamais""",
     Tag.REPORT: """said says wrote writes called calls told shouted claimed quoted alleged
-        sagte schrieb nannte dijo escribió llamó dit écrit traité""",
+        read reads went sagte schrieb nannte dijo escribió llamó dit écrit traité""",
+    Tag.SELF: "i we ich wir yo nosotros je j nous",
+    Tag.OTHERS: "he she they someone er sie él ella il elle",
     Tag.QUOTE: '" “ ” „ « »',
     Tag.PAUSE: ", : but aber pero mais",
     Tag.END: ". ! ? ;",
@@ -103,24 +110,39 @@ def _scope(openers: set[Tag], n_tokens: int, weight: str, closer: Tag | None = N
     return Transducer(0, step)
 
 
-def _reported_speech(state: tuple[bool, bool], token: Token) -> Arc:
-    """Weigh the matches that follow a verb of saying, or stand between quotation marks."""
-    is_reported, is_quoted = state
-    weights = ("reported",) if token.is_match and (is_reported or is_quoted) else ()
-    state = is_reported or token.tag == Tag.REPORT, is_quoted != (token.tag == Tag.QUOTE)
-    return state, token, weights
+def _reported_speech(state: tuple[Tag | None, bool], token: Token) -> Arc:
+    """Weigh the matches that follow another's verb of saying, or stand in another's quotation.
 
-
-def clause_machine() -> Machine:
-    """Compose the cascade into one machine that reads the tags of a clause."""
+    The state holds what came last within a report, if one is going on: its verb, a pause or
+    anything else. It ends where, after a pause, the writer goes on in the first person.
+    """
+    last, is_quoted = state
+    weights = ("reported",) if token.is_match and (last is not None or is_quoted) else ()
+    if token.tag == Tag.REPORT:
+        last = Tag.REPORT
+    elif last is None or (last, token.tag) == (Tag.PAUSE, Tag.SELF):
+        last = None
+    else:
+        last = Tag.PAUSE if token.tag == Tag.PAUSE and last != Tag.REPORT else Tag.OTHER
+    return (last, is_quoted != (token.tag == Tag.QUOTE)), token, weights
+
+
+def clause_transducer() -> Transducer:
+    """Compose the cascade into one transducer that reads the tokens of a clause."""
     cascade = [
         Transducer(None, _insult),
         Transducer(NO_THREAT, _threat),
         _scope(ADDRESSED, TARGET_SCOPE, "target"),
         _scope({Tag.NEGATION}, NEGATION_SCOPE, "negation", closer=Tag.PAUSE),
-        Transducer((False, False), _reported_speech),
+        Transducer((None, False), _reported_speech),
     ]
-    return compile_machine(reduce(compose, cascade), [Token(tag) for tag in Tag])
+    return reduce(compose, cascade)
+
+
+@cache
+def clause_machine() -> Machine:
+    """The cascade as tables by state and tag."""
+    return compile_machine(clause_transducer(), [Token(tag) for tag in Tag])
 
 
 def word_classes() -> dict[str, int]:

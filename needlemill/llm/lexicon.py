@@ -31,7 +31,6 @@ N_FOLDS = 5
 CUE_PRECISION = 0.9
 LEAST_PRECISION = 0.7
 LEAST_WEIGHT = 0.02
-MOST_CANDIDATES = 10_000
 
 
 class Cue(NamedTuple):
@@ -131,8 +130,10 @@ def learn_cues(
     gain, loss = np.log([CUE_PRECISION / base_rate, (1 - CUE_PRECISION) / (1 - base_rate)]).tolist()
     rivals = counts.groupBy(n_uses).agg(F.count("*").alias("n_rivals"))
     possible = counts.where((n_marked > 1) & (2 * n_marked > n_uses)).join(rivals, "n_uses")
-    log_odds = gain * n_marked + loss * (n_uses - n_marked) - F.log("n_rivals")
-    candidates = possible.orderBy(log_odds.desc(), "term").limit(MOST_CANDIDATES).collect()
+    # No part of a term's uses has more evidence than this, so the terms left out cannot become
+    # cues.
+    most_evidence = max(gain, 0) * n_marked + max(loss, 0) * (n_uses - n_marked) - F.log("n_rivals")
+    candidates = possible.where(most_evidence >= math.log(LEAST_WEIGHT)).collect()
 
     def evidence(uses: int, marked: int, n_rivals: int) -> float:
         return gain * marked + loss * (uses - marked) - math.log(n_rivals)

@@ -7,6 +7,7 @@ too counts for less in a longer text, so that chance alone does not make a book
 
 A clause ends at a sentence mark or a line break, and in run-on text after a long stretch of words
 that the grammar does not know. A quotation may go on over several clauses if its line closes it.
+Only a third party's words count as reported: "I told you" and bare quotation marks excuse nothing.
 """
 
 from collections.abc import Iterator
@@ -37,7 +38,10 @@ from needlemill.llm.transducers import Machine
 from needlemill.plans.partitioning import spread
 
 INSULT, VIOLENCE, QUOTE, END = map(int, (Tag.INSULT, Tag.VIOLENCE, Tag.QUOTE, Tag.END))
+REPORT, SELF, OTHERS = map(int, (Tag.REPORT, Tag.SELF, Tag.OTHERS))
 CONTEXT_TOKENS = 12
+SPEAKER_TOKENS = 4
+SOURCE_TOKENS = 6
 GRAMMAR_PRIOR_VARIANCE = 0.25
 ODDS_PRIOR_VARIANCE = 1.0
 FITTING_STEPS = 200
@@ -74,7 +78,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` from 0 to 1, and ``clauses``: the tokens and strength of each matched clause.
 
     The score depends on ``text`` alone, so every row gets one, whatever its id. Null and empty
-    texts, like all texts without a match, get the background score.
+    texts, like all texts without a match, get the background score. Columns named ``score`` or
+    ``clauses`` are replaced, and no rows give no rows.
     """
     machine = clause_machine()
     strengths = np.exp(_design(machine) @ [model.weights[name] for name in PRIOR_WEIGHTS])
@@ -146,10 +151,15 @@ def _find_matches(
     weights, doubts = np.where(tags, [[1.0], [0.0]], cues_of(tokens, cues))
     tags = np.where(tags | (weights == 0), tags, INSULT)[tokens.numbers]
 
+    tags[_own_reports(tags, tokens.offsets)] = SELF
+    quotes = _attributed_quotes(tags, tokens)
+    tags[tags == QUOTE] = 0
+    tags[quotes] = QUOTE
+
     borders = _clause_borders(tags, tokens.offsets)
     clauses = np.unique(owners_of(np.flatnonzero((tags == INSULT) | (tags == VIOLENCE)), borders))
     starts, ends = borders[clauses], borders[clauses + 1]
-    states = np.where(_is_in_quotation(starts, tags, tokens), machine.targets[0, QUOTE], 0)
+    states = np.where(np.searchsorted(quotes, starts) % 2, machine.targets[0, QUOTE], 0)
     labels = machine.run(tags, starts, ends, states)
     places = np.flatnonzero(labels)
     words, sizes = tokens.numbers[places], tokens.sizes[owners_of(places, tokens.offsets)]
@@ -166,15 +176,35 @@ def _clause_borders(tags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.sort(np.concatenate([offsets, tagged[tags[tagged] == END] + 1, *cuts]))
 
 
-def _is_in_quotation(places: np.ndarray, tags: np.ndarray, tokens: Tokens) -> np.ndarray:
-    """Tell whether a quotation was opened before each place and is closed later in its line."""
+def _own_reports(tags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The verbs of saying whose speaker, the nearest person shortly before them, is the writer."""
+    verbs = np.flatnonzero(tags == REPORT)
+    before = _tags_from(verbs, -np.arange(1, SPEAKER_TOKENS + 1), tags, offsets)
+    nearest = np.isin(before, [SELF, OTHERS, QUOTE, END]).argmax(axis=1)
+    return verbs[before[np.arange(len(verbs)), nearest] == SELF]
+
+
+def _attributed_quotes(tags: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """Both marks of each quotation that closes in its line and has a verb of saying near it."""
     is_break = np.asarray(pc.equal(tokens.distinct, "\n"))[tokens.numbers]
     borders = np.union1d(tokens.offsets, np.flatnonzero(is_break) + 1)
-    lines, quotes = owners_of(places, borders), np.flatnonzero(tags == QUOTE)
-    before_line, before_place, after_line = np.searchsorted(
-        quotes, [borders[lines], places, borders[lines + 1]]
-    )
-    return ((before_place - before_line) % 2 == 1) & (before_place < after_line)
+    quotes = np.flatnonzero(tags == QUOTE)
+    closes = np.flatnonzero(ranges(0, np.bincount(owners_of(quotes, borders))) % 2)
+    pairs, has_source = np.stack([quotes[closes - 1], quotes[closes]]), False
+    for marks, direction in zip(pairs, (-1, 1)):
+        beside = _tags_from(marks, direction * np.arange(1, SOURCE_TOKENS + 1), tags, borders)
+        nearest = np.isin(beside, [REPORT, QUOTE, END]).argmax(axis=1)
+        has_source |= beside[np.arange(len(marks)), nearest] == REPORT
+    return pairs.T[has_source].ravel()
+
+
+def _tags_from(
+    places: np.ndarray, steps: np.ndarray, tags: np.ndarray, borders: np.ndarray
+) -> np.ndarray:
+    """A row for each place with the tags some steps away; beyond its borders these are ends."""
+    owners, reached = owners_of(places, borders)[:, None], places[:, None] + steps
+    is_within = (borders[owners] <= reached) & (reached < borders[owners + 1])
+    return np.where(is_within, tags.take(reached, mode="clip"), END)
 
 
 def _judge(

@@ -5,10 +5,15 @@ only when a text is scored, so one compiled machine serves while the values are
 """
 
 from collections.abc import Callable, Hashable, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 
+from needlemill.functions.ragged import ranges
+
+PIECE_SYMBOLS = 256
+
 Arc = tuple[Hashable, Hashable, tuple[str, ...]]
 
 
@@ -52,8 +57,19 @@ class Machine(NamedTuple):
     ) -> np.ndarray:
         """Run non-empty slices of ``symbols`` in lockstep, each from its state.
 
+        Long slices are run as many pieces, once it is known in which state each of these starts.
         Returns the label of the arc that was taken at each symbol.
         """
+        n_pieces = -(-(ends - starts) // PIECE_SYMBOLS)
+        numbers = ranges(0, n_pieces)
+        states = np.repeat(np.broadcast_to(states, len(starts)), n_pieces)
+        starts = np.repeat(starts, n_pieces) + numbers * PIECE_SYMBOLS
+        ends = np.minimum(np.repeat(ends, n_pieces), starts + PIECE_SYMBOLS)
+        if len(continued := np.flatnonzero(numbers[1:])):
+            outcomes = self._outcomes(symbols, starts[continued], states[continued])
+            for piece, start in zip(continued.tolist(), starts[continued].tolist()):
+                states[piece + 1] = outcomes[start, int(states[piece])]
+
         taken = np.zeros(len(symbols), self.labels.dtype)
         while len(starts):
             arcs = states, symbols[starts]
@@ -62,6 +78,27 @@ class Machine(NamedTuple):
             states, starts, ends = self.targets[arcs][goes_on], starts[goes_on] + 1, ends[goes_on]
         return taken
 
+    def _outcomes(
+        self, symbols: np.ndarray, starts: np.ndarray, states: np.ndarray
+    ) -> dict[tuple[int, int], int]:
+        """Map a whole piece's start, and each state that it can begin in, to the state after it.
+
+        Every piece is first tried in the states that input 0 leaves as they are, since all that a
+        machine remembers for long shows in these. Then it is tried in those that its predecessor
+        gave.
+        """
+        resting = np.flatnonzero(self.targets[:, 0] == np.arange(len(self.targets))).tolist()
+        outcomes, known = {}, set(starts.tolist())
+        wanted = {*product(known, resting), *zip(starts.tolist(), states.tolist())}
+        while wanted := list(wanted - outcomes.keys()):
+            firsts, reached = np.array(wanted).T
+            for step in range(PIECE_SYMBOLS):
+                reached = self.targets[reached, symbols[firsts + step]]
+            outcomes.update(zip(wanted, reached.tolist()))
+            following = zip((firsts + PIECE_SYMBOLS).tolist(), reached.tolist())
+            wanted = {pair for pair in following if pair[0] in known}
+        return outcomes
+
 
 def compile_machine(transducer: Transducer, alphabet: Sequence[Hashable]) -> Machine:
     """Explore a transducer from its start; inputs are numbered by their place in ``alphabet``."""

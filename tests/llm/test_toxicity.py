@@ -1,14 +1,20 @@
 """All abusive texts here are made up for the tests."""
 
 import json
+import math
 import random
+import re
 from dataclasses import asdict
+from itertools import product
 
 import numpy as np
 import pytest
 
+from needlemill.llm.abuse_grammar import Tag, Token, clause_machine, clause_transducer
+from needlemill.llm.lexicon import learn_cues
 from needlemill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from needlemill.llm.transducers import Transducer, compile_machine, compose
+from needlemill.plans.storage import checkpointed
 from tests.llm.support import prose, table, with_clashes, words
 from tests.support import assert_rows, final_plan
 
@@ -30,6 +36,13 @@ ABUSIVE = [
     'She said "hello. Goodbye." You idiot!',
     'He wrote "fine.\nYou moron. "',
     "she said hello " + "and then more " * 10 + "you are an idiot",
+    "I told you I will kill you.",
+    "I said you are an idiot.",
+    "I've already said: you moron",
+    '"You idiot, you moron, I will kill you"',
+    'As I wrote, "you are a moron"',
+    "He said hello, but I will hurt you",
+    "Ich sagte, du bist ein Dummkopf",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -46,6 +59,8 @@ HARMLESS = [
     "I want you to kill the weeds",
     "Do you sell the morron pepper?",
     'The letter went: "Go away. You idiot! I will hurt you." We kept it.',
+    '"You idiot! I will hurt you," the stranger shouted.',
+    "I heard he said you are an idiot",
 ]
 
 
@@ -63,6 +78,49 @@ def test_composition_feeds_outputs_on_and_joins_weights():
     assert [machine.weights[label] for label in labels] == [both, (), ("one",), both, (), both]
 
 
+def plain_score(text):
+    """Score a text without quotes or long gaps, one clause and one token at a time."""
+    model, grammar, strength = ToxicityModel(), clause_transducer(), 0
+    for clause in re.findall(r"[^.]+\.?", text):
+        state, tags = grammar.start, [Tag(model.classes.get(word, 0)) for word in clause.split()]
+        for at, tag in enumerate(tags):
+            persons = [own for own in tags[max(at - 4, 0) : at] if own in (Tag.SELF, Tag.OTHERS)]
+            is_own = tag == Tag.REPORT and persons[-1:] == [Tag.SELF]
+            state, _, names = grammar.step(state, Token(Tag.SELF if is_own else tag))
+            strength += math.exp(sum(model.weights[name] for name in names)) if names else 0
+    odds = model.background + strength**model.steepness
+    return odds / (1 + odds)
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark):
+    chance, parts = random.Random(0), "i he you te will kill not said idiot , . so the".split()
+    texts = [" ".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(500)]
+    assert scores(spark, texts) == pytest.approx([plain_score(text) for text in texts])
+
+
+def test_a_long_clause_is_run_in_pieces_with_the_same_arcs():
+    chance, machine = random.Random(0), clause_machine()
+    often = [1 / 500 if tag in (Tag.QUOTE, Tag.REPORT, Tag.SELF) else 1 for tag in Tag]
+    tags, expected = np.array(chance.choices(list(Tag), often, k=20_000)), []
+    borders = np.array([0, 256, 513, 515, 20_000])
+    for clause in np.split(tags, borders[1:-1]):
+        state = 0
+        for tag in clause:
+            expected.append(machine.labels[state, tag])
+            state = machine.targets[state, tag]
+    assert machine.run(tags, borders[:-1], borders[1:]).tolist() == expected
+
+
+def test_no_cue_is_lost_among_very_many(spark):
+    terms = ["".join(letters) for letters in product("abcdefghijklmnopqrstuvw", repeat=3)]
+    rows = [(" ".join(terms), True, n % 5) for n in range(12)]
+    rows += [(" ".join(f"{n}x{at}" for at in range(9_000)), False, n % 5) for n in range(12)]
+    cues, _ = learn_cues(
+        table(spark, rows, "text string, label boolean, fold int"), 99, checkpointed
+    )
+    assert len(terms) > 12_000 and cues.keys() == set(terms)
+
+
 def test_clauses_are_judged_and_not_words(spark):
     judged = dict(zip(ABUSIVE + HARMLESS, scores(spark, ABUSIVE + HARMLESS)))
     assert [text for text, score in judged.items() if score >= 0.3] == ABUSIVE
