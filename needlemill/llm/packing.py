@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.functions.ragged import offsets_of, ranges
+from needlemill.functions.ragged import offsets_of, ranges, run_offsets
 from needlemill.llm.bin_completion import pack_bins
 from needlemill.llm.buffers import binary_array
 from needlemill.llm.frames import small_batches, valid_text
@@ -56,6 +56,7 @@ def pack_pieces(
     Args:
         pieces: rows with ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other
             length fails the job. Other columns are carried along, and equal rows are each placed.
+            Columns named like the two results are replaced, and no pieces give no rows.
         shard_pieces: the mean size of a shard, which bounds a task's memory.
         steps_per_piece: how long the search may try to improve on best-fit decreasing.
     """
@@ -109,7 +110,10 @@ def _pieces(
 
 
 def _place(rows: pa.Table, capacity: int, most_steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return each row's bin and its offset there. Equal lengths take their places in id order."""
+    """Return each row's bin and its offset there.
+
+    Pieces of one length are dealt to its bins in turn, in id order, so that repeats are parted.
+    """
     lengths = rows["length"].fill_null(0).to_numpy()
     if lengths.min() < 1 or lengths.max() > capacity:
         raise ValueError(f"Every piece must have from 1 to {capacity} tokens")
@@ -120,5 +124,7 @@ def _place(rows: pa.Table, capacity: int, most_steps: int) -> tuple[np.ndarray,
 
     order = pc.sort_indices(rows, [(name, "ascending") for name in ("length", "doc_id", "piece")])
     slots = np.empty(len(rows), np.int64)
-    slots[order.to_numpy()] = np.argsort(sizes, kind="stable")
+    by_size = np.argsort(sizes, kind="stable")
+    turns = ranges(0, np.diff(run_offsets(sizes[by_size], bins[by_size])))
+    slots[order.to_numpy()] = by_size[np.lexsort([turns, sizes[by_size]])]
     return bins[slots], offsets[slots]

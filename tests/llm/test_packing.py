@@ -103,3 +103,10 @@ def test_no_documents_give_no_pieces(spark, tokenizer_file):
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(PythonException, match="from 1 to 8 tokens"):
         pack_pieces(table(spark, [(1, 0, 9)], PIECES), 8).collect()
+
+
+def test_a_piece_and_its_repeat_are_packed_apart(spark):
+    rows = [(doc_id, 0, 5) for doc_id in range(12)] * 2
+    packed = pack_pieces(table(spark, rows, "doc_id long, piece int, length long"), 20)
+    assert packed.select("doc_id", "sequence_id").distinct().count() == 24
+    assert packed.select("sequence_id").distinct().count() == 6
