@@ -74,14 +74,16 @@ def words_at_every_byte(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
 
-def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``data[start:end]`` that depends on nothing but these bytes."""
+def hash_slices(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0
+) -> np.ndarray:
+    """A 64-bit hash of each ``data[start:end]`` that depends only on these bytes and the seed."""
     lengths = ends - starts
     n_words = np.maximum((lengths + 7) >> 3, 1)
     firsts, places = offsets_of(n_words), ranges(0, n_words)
     words = words_at_every_byte(data)[np.repeat(starts, n_words) + 8 * places]
     words[firsts[1:] - 1] &= TAIL_MASKS[lengths - 8 * (n_words - 1)]
-    words += (places + 1).view(np.uint64) * GOLDEN
+    words += (places + (1 + (seed << 32))).view(np.uint64) * GOLDEN
     return mix(np.add.reduceat(mix(words), firsts[:-1]) + lengths.astype(np.uint64))
 
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.functions.ragged import flat_lists, list_array, offsets_of
@@ -19,8 +19,22 @@ def remove_spans(docs: DataFrame, spans: DataFrame, whole_characters: bool = Fal
     Args:
         docs: rows with distinct ``doc_id`` and a ``text``. Only texts with spans go to Python.
         spans: ``(doc_id, start, end)`` in UTF-8 bytes, the end excluded; they may overlap.
-        whole_characters: widen spans to whole characters, so that what is kept is valid UTF-8.
     """
+    outcomes, content = _with_outcome(docs.drop("kept"), spans, False), _content()
+    kept = F.when(F.size("removed.runs") > 0, F.col("removed.kept")).otherwise(content)
+    return outcomes.withColumns({"removed": F.col("removed.runs"), "kept": kept})
+
+
+def shorten_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """As :func:`remove_spans`, but cut whole characters out of ``text``; a null text stays null."""
+    kept = F.col("removed.kept").cast("string")
+    text = F.when(F.size("removed.runs") > 0, kept).otherwise(F.col("text"))
+    results = {"removed": F.col("removed.runs"), "text": text}
+    return _with_outcome(docs, spans, True).withColumns(results)
+
+
+def _with_outcome(docs: DataFrame, spans: DataFrame, whole_characters: bool) -> DataFrame:
+    """Put a struct of the ``kept`` bytes and the removed ``runs`` into the column ``removed``."""
 
     @F.arrow_udf(f"kept binary, runs {RUNS_TYPE}")
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
@@ -28,19 +42,14 @@ def remove_spans(docs: DataFrame, spans: DataFrame, whole_characters: bool = Fal
         return pa.concat_arrays(parts)
 
     listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
-    joined = docs.drop("removed", "kept").join(listed.hint("merge"), "doc_id", "left")
-    content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    outcome = cut(F.when(F.col("removed").isNotNull(), content), "removed")
-    kept = F.when(F.size("removed.runs") > 0, F.col("removed.kept")).otherwise(content)
-    results = {"removed": F.col("removed.runs"), "kept": kept}
+    joined = docs.drop("removed").join(listed.hint("merge"), "doc_id", "left")
+    outcome = cut(F.when(F.col("removed").isNotNull(), _content()), "removed")
     # The generator keeps a later filter from cutting each text a second time.
-    return joined.withColumn("removed", F.explode_outer(F.array(outcome))).withColumns(results)
+    return joined.withColumn("removed", F.explode_outer(F.array(outcome)))
 
 
-def with_kept_text(docs: DataFrame) -> DataFrame:
-    """Move ``kept`` into ``text`` where something was removed; a null text stays null."""
-    text = F.when(F.size("removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
-    return docs.withColumn("text", text).drop("kept")
+def _content() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
 def _cut(texts: pa.Array, lists: pa.ListArray, whole_characters: bool) -> pa.StructArray:

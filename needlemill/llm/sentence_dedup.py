@@ -14,14 +14,17 @@ from needlemill.llm.buffers import (
     hash_slices,
     is_blank,
     marked_runs,
+    mix,
     sliding_minimum,
     text_bytes,
 )
 from needlemill.llm.frames import id_and_text, one_row_per_id, scratch_tables, small_batches
-from needlemill.llm.removal import SPAN_SCHEMA, remove_spans, with_kept_text
+from needlemill.llm.removal import SPAN_SCHEMA, shorten_texts
 from needlemill.plans.partitioning import spread
 from needlemill.plans.storage import checkpointed
 
+HASHED_SCHEMA = f"{SPAN_SCHEMA}, high long, low long"
+SPAN_KEY = ["high", "low"]
 STOPS = list(b".!?")
 PAUSES = list(b",:;")
 CLOSERS = list(b"\"')]")
@@ -57,12 +60,13 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     """Remove every sentence that a span covers which also occurs earlier.
 
     Earlier means a smaller ``doc_id``, or an earlier place in the same document. Spans are judged
-    on the input and compared by a 64-bit hash. A sentence goes with the white space after it.
+    on the input and compared by a 128-bit hash. A sentence goes with the white space after it.
 
     Returns:
         The columns of ``docs``, with the shortened ``text`` and with ``removed``, the byte ranges
-        that were cut out. Null, empty and too short texts stay as they are. Rows without an id are
-        left out, and rows that share one count once.
+        that were cut out, which replaces a column of that name. No rows give no rows. Null, empty
+        and too short texts stay as they are. Rows without an id are left out, and rows that share
+        one count once.
     """
     docs = one_row_per_id(docs)
 
@@ -70,14 +74,14 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
         return (_spans(batch, rule) for batch in small_batches(batches))
 
     with scratch_tables(docs.sparkSession, "sentence-spans") as store:
-        spans = store(spread(id_and_text(docs)).mapInArrow(hash_spans, f"{SPAN_SCHEMA}, span long"))
+        spans = store(spread(id_and_text(docs)).mapInArrow(hash_spans, HASHED_SCHEMA))
         place = F.struct("doc_id", "start")
-        counted = spans.groupBy("span").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        counted = spans.groupBy(SPAN_KEY).agg(F.min(place).alias("first"), F.count("*").alias("n"))
         # Stored, so that both sides of the join come from a plain shuffle and hot spans are split.
         firsts = store(counted.where("n > 1").drop("n"))
-        repeats = spans.join(firsts.hint("merge"), "span").where(place != F.col("first"))
+        repeats = spans.join(firsts.hint("merge"), SPAN_KEY).where(place != F.col("first"))
         repeats = checkpointed(repeats.select("doc_id", "start", "end"))
-    return with_kept_text(remove_spans(docs, repeats))
+    return shorten_texts(docs, repeats)
 
 
 def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
@@ -100,7 +104,8 @@ def _spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
             "doc_id": batch["doc_id"].take(owners),
             "start": (starts[first] - offsets[owners]).astype(np.int32),
             "end": (span_ends - offsets[owners]).astype(np.int32),
-            "span": hash_runs(words, first, end).view(np.int64),
+            "high": hash_runs(words, first, end).view(np.int64),
+            "low": hash_runs(mix(words), first, end).view(np.int64),
         }
     )
 

@@ -6,18 +6,21 @@ that equal *windows*, the strings of the least length that counts, always meet:
 1. A window's *anchor* is the least hash of its substrings of about a third of its length.
    Neighbouring windows mostly have the same one, and together form a *fragment*. Every window
    belongs to exactly one fragment, and equal windows have equal anchors.
-2. Fragments are grouped by anchor, without their text. Those that also agree in a 64-bit hash of
-   all their bytes are folded into the first, so a passage costs the same however often it occurs.
-3. The different fragments that share an anchor are fetched and dealt into collections. Each
+2. Fragments are grouped by anchor, without their text, and those that are alone go no further.
+3. The fragments that share an anchor are fetched and dealt into collections. Each
    collection's transform and common prefixes are built column by column (:mod:`bwt`), and show
    which of its windows are equal.
 
+Two kinds of copy would only swell the collections, and are folded into their first occurrence
+beforehand: equal documents, by their SHA-256, and fragments that occur more than
+``MOST_SORTED_COPIES`` times, by two 64-bit hashes.
+
 An anchor that very many different fragments share, as the edge of a popular passage does, would
 overfill a collection. Its windows are their own anchors instead, which spreads them over all tasks.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -45,12 +48,14 @@ from needlemill.llm.frames import (
     small_batches,
     whole_groups,
 )
-from needlemill.llm.removal import SPAN_SCHEMA, remove_spans, with_kept_text
+from needlemill.llm.removal import SPAN_SCHEMA, remove_spans, shorten_texts
+from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.partitioning import spread
 from needlemill.plans.storage import arrow_uri, checkpointed, shared_folder
 
 FRAGMENT_SCHEMA = f"{SPAN_SCHEMA}, anchor long, content long"
 FOLDED_BYTES = 8 << 20
+MOST_SORTED_COPIES = 32
 BLOCK_WINDOWS = 1 << 16
 SKEW_PROBE_ONE_IN = 16
 MOST_CROWDED_ANCHORS = 1 << 20
@@ -65,8 +70,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, **options) -> Data
 
     Returns:
         The columns of ``docs`` with ``removed``, the maximal byte ranges that go, and ``kept``, the
-        remaining bytes. Null, empty and shorter texts lose nothing. Rows without an id are left
-        out, and rows that share one count once.
+        remaining bytes; both replace columns of these names. No rows give no rows. Null, empty and
+        shorter texts lose nothing. Rows without an id are left out, and rows that share one count
+        once.
     """
     docs = one_row_per_id(docs)
     return remove_spans(docs, repeated_spans(docs, window, **options))
@@ -75,8 +81,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, **options) -> Data
 def remove_repeated_text(docs: DataFrame, window: int = 100, **options) -> DataFrame:
     """As :func:`remove_repeated_bytes`, but shorten ``text``; partly covered characters go too."""
     docs = one_row_per_id(docs)
-    spans = repeated_spans(docs, window, **options)
-    return with_kept_text(remove_spans(docs, spans, whole_characters=True))
+    return shorten_texts(docs, repeated_spans(docs, window, **options))
 
 
 def repeated_spans(
@@ -107,11 +112,23 @@ def repeated_spans(
             file_system.delete_dir(own_folder)
 
     with scratch_tables(spark, "repeated-bytes") as store:
-        fragments = _fragments(texts, window, _crowded_anchors(texts, window, crowd))
+        copies = store(_whole_copies(texts, window, store))
+        originals = texts.join(hinted_by_size(copies.select("doc_id")), "doc_id", "left_anti")
+        fragments = _fragments(originals, window, _crowded_anchors(originals, window, crowd))
         shared = store(_with_shared_anchor(fragments))
         rivals = _fetch(texts, shared.where("anchor is not null")).repartition("anchor")
         found = rivals.sortWithinPartitions("anchor").mapInArrow(compare_fragments, SPAN_SCHEMA)
-        return checkpointed(_merged(shared.where("anchor is null").drop("anchor").union(found)))
+        folded = copies.union(shared.where("anchor is null").drop("anchor"))
+        return checkpointed(_merged(folded.union(found)))
+
+
+def _whole_copies(texts: DataFrame, window: int, store: Callable) -> DataFrame:
+    """Return one span for each document that holds a window and equals an earlier one."""
+    size, digest = F.octet_length("text"), F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = store(texts.where(size >= window).select("doc_id", size.alias("end"), digest))
+    counted = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    copies = digests.join(store(counted.where("n > 1")).hint("merge"), "digest")
+    return copies.where("doc_id > first").select("doc_id", F.lit(0).alias("start"), "end")
 
 
 def _fragments(texts: DataFrame, window: int, crowded: np.ndarray) -> DataFrame:
@@ -137,18 +154,16 @@ def _crowded_anchors(texts: DataFrame, window: int, crowd: int) -> np.ndarray:
 
 
 def _with_shared_anchor(fragments: DataFrame) -> DataFrame:
-    """Keep copies, with a null anchor, and first occurrences whose anchor has other contents."""
-    group = Window.partitionBy("anchor").orderBy("content", "doc_id", "start")
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    content = F.col("content")
-    marked = fragments.withColumns(
-        {
-            "is_copy": content.isNull() | content.eqNullSafe(F.lag(content).over(group)),
-            "has_rival": F.min(content).over(whole) != F.max(content).over(whole),
-        }
+    """Keep folded copies, with a null anchor, and all other fragments that share theirs."""
+    group, content = Window.partitionBy("anchor"), F.col("content")
+    counted = fragments.withColumn("n_sharing", F.count("*").over(group))
+    equals = group.orderBy(content).rangeBetween(Window.currentRow, Window.currentRow)
+    previous = F.lag(content).over(group.orderBy(content, "doc_id", "start"))
+    is_folded = (F.count("*").over(equals) > MOST_SORTED_COPIES) & content.eqNullSafe(previous)
+    anchor = F.when(content.isNotNull() & ~is_folded, F.col("anchor")).alias("anchor")
+    return counted.where("content is null or n_sharing > 1").select(
+        "doc_id", "start", "end", anchor
     )
-    anchor = F.when(~F.col("is_copy"), F.col("anchor")).alias("anchor")
-    return marked.where("is_copy or has_rival").select("doc_id", "start", "end", anchor)
 
 
 def _fetch(texts: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -183,7 +198,8 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _cut_batch(batch: pa.RecordBatch, window: int, crowded: np.ndarray) -> pa.RecordBatch:
     """List a batch's fragments.
 
-    Copies within the batch are merged into runs, which get no content and a key that scatters them.
+    Many copies within the batch are merged into runs, which get no content and a key that scatters
+    them.
     """
     data, offsets = text_bytes(batch["text"])
     blocks = [
@@ -191,8 +207,9 @@ def _cut_batch(batch: pa.RecordBatch, window: int, crowded: np.ndarray) -> pa.Re
         for first in range(0, len(data) - window + 1, BLOCK_WINDOWS)
     ]
     starts, ends, anchors, contents = np.hstack([np.empty((4, 0), np.int64), *blocks])
-    _, firsts, kinds = np.unique(contents, return_index=True, return_inverse=True)
+    _, firsts, kinds, counts = np.unique_all(contents)
     is_copy = (starts > starts[firsts][kinds]) & (anchors == anchors[firsts][kinds])
+    is_copy &= counts[kinds] > MOST_SORTED_COPIES
     places = starts, ends, owners_of(starts, offsets)
     copied = merge_spans(*(values[is_copy] for values in places))
     starts, ends, owners = (np.append(own[~is_copy], runs) for own, runs in zip(places, copied))
@@ -239,7 +256,8 @@ def _cut_block(
     starts, is_single = ranges(starts, n_parts), np.repeat(is_crowded, n_parts)
     ends = starts + np.repeat(n_windows // n_parts, n_parts) + window - 1
     contents = hash_slices(block, starts, ends).view(np.int64)
-    anchors = np.where(is_single, contents, np.repeat(anchors, n_parts))
+    anchors = np.repeat(anchors, n_parts)
+    anchors[is_single] = hash_slices(block, starts[is_single], ends[is_single], 1).view(np.int64)
     return np.stack([first + starts, first + ends, anchors, contents])
 
 

@@ -76,6 +76,17 @@ def test_crowded_anchors_change_no_result(spark):
     assert_rows(remove_repeated_bytes(rows, crowd=32).select(*RESULT), repeated_bytes(docs, 100))
 
 
+def test_only_equal_documents_and_very_many_copies_bypass_the_transform(spark, monkeypatch):
+    rare, common = prose(200, "rare"), prose(200, "common")
+    docs = [(n, f"{n} {rare if n < 5 else common} {n}") for n in range(45)] + [(99, f"0 {rare} 0")]
+    rows = table(spark, docs, n_partitions=3)
+    assert_rows(remove_repeated_bytes(rows).select(*RESULT), repeated_bytes(docs, 100))
+    fetch = suffix_dedup._fetch
+    monkeypatch.setattr(suffix_dedup, "_fetch", lambda *tables: fetch(*tables).limit(0))
+    folded = remove_repeated_bytes(rows).where("size(removed) > 0").select("doc_id")
+    assert_rows(folded, [(n,) for n in (*range(6, 45), 99)])
+
+
 def test_odd_rows(spark):
     very_long = prose(40_000, 1)
     docs = [(1, None), (2, ""), (3, prose(40, 0)), (4, prose(40, 0)), (5, very_long)]
@@ -93,5 +104,5 @@ def test_no_documents(spark):
 def test_shortened_texts_keep_whole_characters(spark):
     # The letters before the repeat end in the same byte, and those after it begin with the same.
     docs = [(1, "éabcdefghä"), (2, "1ĩabcdefghö2"), (3, None)]
-    cut = remove_repeated_text(table(spark, docs), 8).select("doc_id", "text")
-    assert_rows(cut, [docs[0], (2, "12"), docs[2]])
+    cut = remove_repeated_text(with_clashes(table(spark, docs), "kept"), 8)
+    assert_rows(cut.where("kept = 'mine'").select("doc_id", "text"), [docs[0], (2, "12"), docs[2]])
