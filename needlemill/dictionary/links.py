@@ -2,20 +2,17 @@
 
 The textbook construction goes through a trie level by level, which would take a Spark job per
 level. Here the states are sorted by their reversed text. Every suffix of a state then comes before
-it, and all states in between end with that suffix too, so a pass that keeps one chain of nested
-suffixes finds all links. The sorted rows are cut into even slices, whatever the lists' sizes, and a
-slice is made self-contained by lending it the states that are suffixes of its first row.
+it, and all states in between end with that suffix too, so :mod:`needlemill.dictionary.nesting`
+finds all links in one pass. The sorted rows are cut into even slices, whatever the lists' sizes,
+and a slice is made self-contained by lending it the states that are suffixes of its first row.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from needlemill.dictionary.nesting import LINK_SCHEMA, follow_suffixes
 from needlemill.dictionary.states import last_symbol, parent_state
 from needlemill.functions.strings import first_position, symbols
 from needlemill.plans.joins import lookup_table
@@ -24,15 +21,6 @@ from needlemill.plans.partitioning import range_slices
 SUCCESS = "success"
 FAILURE = "failure"
 
-_LINK_SCHEMA = pa.schema(
-    {
-        "fail_state": pa.string(),
-        "output_sizes": pa.list_(pa.int32()),
-        "move_symbols": pa.string(),
-        "move_depths": pa.list_(pa.int32()),
-    }
-)
-
 
 def link_states(states: DataFrame) -> DataFrame:
     """Add to each ``(set_id, state, accepting)`` row what it inherits from its suffixes.
@@ -54,8 +42,8 @@ def link_states(states: DataFrame) -> DataFrame:
         .withColumn("state", F.reverse("reversed"))
         .drop("reversed", "slice")
     )
-    schema = T.StructType([*ordered.schema, *from_arrow_schema(_LINK_SCHEMA)])
-    linked = ordered.mapInArrow(_follow_suffixes, schema)
+    schema = T.StructType([*ordered.schema, *from_arrow_schema(LINK_SCHEMA)])
+    linked = ordered.mapInArrow(follow_suffixes, schema)
     return linked.where(~F.col("is_lent")).drop("is_lent", "children")
 
 
@@ -125,27 +113,3 @@ def _lent_states(sliced: DataFrame) -> DataFrame:
     )
     lent = sliced.drop("slice").join(lookup_table(suffixes), ["set_id", "reversed"])
     return lent.withColumn("is_lent", F.lit(True))
-
-
-def _follow_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk states in reversed-text order; a list begins with its root, which resets the chain."""
-    chain = []
-    for batch in batches:
-        fail_states, output_sizes, move_symbols, move_depths = links = [], [], [], []
-        columns = batch.select(["state", "accepting", "children"]).columns
-        for state, accepting, children in zip(*(np.asarray(column).tolist() for column in columns)):
-            while chain and not (state and state.endswith(chain[-1][0])):
-                chain.pop()
-            fail_state, sizes, moves = chain[-1] if chain else (None, (), {})
-            if accepting:
-                sizes = (len(state), *sizes)
-            if children:
-                moves = moves | dict.fromkeys(children, len(state) + 1)
-            chain.append((state, sizes, moves))
-            fail_states.append(fail_state)
-            output_sizes.append(sizes)
-            move_symbols.append("".join(moves))
-            move_depths.append(tuple(moves.values()))
-        for field, values in zip(_LINK_SCHEMA, links):
-            batch = batch.append_column(field, pa.array(values, field.type))
-        yield batch

@@ -92,3 +92,28 @@ def common_lengths(
         alike, done = alike[~has_ended], done + width
     lengths[alike] = most
     return lengths
+
+
+def first_below(values: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each place, the first later one whose value is below a positive bound, or the end.
+
+    The minima of aligned blocks of every power of two lie in one array. A search skips ever larger
+    blocks, and then halves the first that holds such a value.
+    """
+    size = 1 << len(values).bit_length()
+    minima = np.zeros(2 * size, np.int32)
+    minima[size : size + len(values)] = values
+    for first in (size >> shift for shift in range(1, size.bit_length())):
+        halves = minima[2 * first : 4 * first]
+        minima[first : 2 * first] = np.minimum(halves[::2], halves[1::2])
+
+    blocks = size + places + 1
+    moving = np.flatnonzero(minima[blocks] >= bounds)
+    while len(moving):
+        blocks[moving] = (blocks[moving] + 1) >> (blocks[moving] & 1)
+        moving = moving[minima[blocks[moving]] >= bounds[moving]]
+    moving = np.flatnonzero(blocks < size)
+    while len(moving):
+        blocks[moving] = 2 * blocks[moving] + (minima[2 * blocks[moving]] >= bounds[moving])
+        moving = moving[blocks[moving] < size]
+    return blocks - size

@@ -5,13 +5,17 @@ from datetime import datetime
 from itertools import product
 from pathlib import Path
 
+import hypothesis
+import pyarrow as pa
 import pytest
+from hypothesis import strategies as st
 
 from needlemill.automata.graphs import wrong_fail_links
 from needlemill.automata.tables import integrity_problems as document_problems
 from needlemill.dictionary import extension, store
 from needlemill.dictionary.catalog import CatalogDictionary
 from needlemill.dictionary.inspection import integrity_problems, next_states
+from needlemill.dictionary.nesting import LINK_SCHEMA, follow_suffixes
 from needlemill.dictionary.tables import OPTIONS_SCHEMA, TABLE_SCHEMAS, build_dictionary
 from needlemill.jobs import build
 from needlemill.jobs.search import search_saved_strictly
@@ -29,6 +33,7 @@ from tests.odd_warehouse import write_table
 from tests.support import assert_rows, final_plan, rows_of, settings, shuffled_rows
 
 PATTERNS = ["GTCA", "TCT", "TC", "TTGTTT"]
+PATTERN_SETS = st.sets(st.text("ab😀", min_size=1, max_size=6), min_size=1)
 TEXT = "GTCTCAGTCATTGTTTGTTTC"
 
 
@@ -71,6 +76,24 @@ def test_walking_the_tables_finds_every_match(dictionary, set_id):
     assert_rows(found, search(TEXT, PATTERNS))
 
 
+@hypothesis.settings(max_examples=200, deadline=None)
+@hypothesis.given(st.lists(PATTERN_SETS, min_size=1, max_size=3), st.integers(1, 40))
+def test_states_inherit_from_their_suffixes_across_batches(lists, batch_rows):
+    rows, expected = [], []
+    for patterns in lists:
+        states = brute_force.states_of(patterns)
+        for state in sorted(states, key=lambda state: state[::-1]):
+            children = "".join(symbol for symbol in "ab😀" if state + symbol in states)
+            rows.append({"state": state, "accepting": state in patterns, "children": children})
+            link = brute_force.longest_suffix(state[1:], states) if state else None
+            sizes = [len(pattern) for pattern in brute_force.ending_patterns(state, patterns)]
+            moves = ((x, len(brute_force.longest_suffix(state + x, states))) for x in "ab😀")
+            expected.append((link, sizes, [move for move in moves if move[1]]))
+    batches = follow_suffixes(pa.Table.from_pylist(rows).to_batches(batch_rows))
+    linked = zip(*pa.Table.from_batches(batches).select(LINK_SCHEMA.names).to_pydict().values())
+    assert [(link, sizes, list(zip(*moves))) for link, sizes, *moves in linked] == expected
+
+
 def test_next_states(spark, dictionary):
     expected = [
         (1, "GT", "C", False, "GTC", "success"),
