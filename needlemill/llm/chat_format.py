@@ -128,9 +128,8 @@ def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
     if longer.count() == 0:
         return whole
     longer = hinted_by_size(longer)
-    ranked = with_row_number(
-        turns.join(longer, "conv_id", "left_semi"), ["conv_id"], TURN_ORDER, "part"
-    )
+    unranked = turns.join(longer, "conv_id", "left_semi")
+    ranked = with_row_number(unranked, ["conv_id"], TURN_ORDER, "part")
     divided = ranked.withColumn("part", bucket_of(F.col("part") - 1, part_turns))
     return whole.join(longer, "conv_id", "left_anti").unionByName(divided)
 

@@ -173,9 +173,8 @@ def _narrow_features(
     sizes = np.diff(offsets)
     n_windows = np.maximum(sizes - NARROW_WINDOW + 1, 1)
     starts, owners = ranges(offsets[:-1], n_windows), np.repeat(rows, n_windows)
-    hashes = hash_slices(
-        data, starts, starts + np.repeat(np.minimum(sizes, NARROW_WINDOW), n_windows)
-    )
+    ends = starts + np.repeat(np.minimum(sizes, NARROW_WINDOW), n_windows)
+    hashes = hash_slices(data, starts, ends)
     scores = np.append(entropy_scores(data, offsets, NARROW_WINDOW), NO_WINDOW)[starts]
     keys = (owners * len(ranks) + ranks[scores]) << 32 | (hashes >> np.uint64(32)).view(np.int64)
     order = np.argsort(keys)

@@ -60,9 +60,8 @@ def leading_spectrum(blocks: DataFrame, width: int, norm: float, n_values: int)
             if chain.values[0] <= least:
                 break
             values, vectors = np.append(values, chain.values), np.vstack([vectors, chain.vectors])
-            best = np.argsort(-values, kind="stable")[
-                : min(n_values, (values > NOISE * norm).sum())
-            ]
+            n_kept = min(n_values, (values > NOISE * norm).sum())
+            best = np.argsort(-values, kind="stable")[:n_kept]
             values, vectors = values[best], vectors[best]
             unexplained -= np.square(chain.values).sum()
             if len(values) == n_values:
@@ -115,9 +114,8 @@ class _Bases:
         product = scale * (product - overlaps @ self._products)
         finishing = scale * np.append(-self._finishing @ overlaps, 1)
         self._finishing = np.column_stack([np.vstack([self._finishing, np.zeros(step)]), finishing])
-        self._products, self.right = np.vstack([self._products, product]), np.vstack(
-            [self.right, right]
-        )
+        self._products = np.vstack([self._products, product])
+        self.right = np.vstack([self.right, right])
         return length, product
 
     def _pass(self, step: int, right: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -129,9 +127,8 @@ class _Bases:
             with _left_files(uri, step) as (earlier, extended):
                 for block in (block for batch in batches for block in batch["block"]):
                     rows = np.frombuffer(block.as_buffer()).reshape(-1, len(right))
-                    stored = np.frombuffer(earlier.read(8 * len(rows) * step)).reshape(
-                        len(rows), step
-                    )
+                    content = earlier.read(8 * len(rows) * step)
+                    stored = np.frombuffer(content).reshape(len(rows), step)
                     left = rows @ right - stored @ known
                     stored = np.column_stack([stored, left])
                     extended.write(stored.tobytes())

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.functions.ragged import list_array
+from needlemill.functions.strings import or_empty
 from needlemill.functions.values import with_value
 from needlemill.llm.frames import (
     id_and_text,
@@ -27,6 +28,8 @@ from needlemill.plans.limits import limits_of
 from needlemill.plans.partitioning import spread
 from needlemill.plans.storage import checkpointed
 
+COPY_KEY = ["shard", "copy"]
+
 
 def remove_repeated_lines(
     docs: DataFrame, least_documents: int = 3, least_chars: int = 20, index: LineIndex | None = None
@@ -79,9 +82,7 @@ def _probe_in_place(docs: DataFrame, index: LineIndex, least_documents: int) ->
             for rows in text_slices(texts, SLICE_BYTES):
                 yield dropped_in(shards, doc_ids[rows], texts[rows])
 
-    dropped = probe(
-        F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit(""))
-    )
+    dropped = probe(F.col("doc_id").cast("long"), or_empty(F.col("text").cast("string")))
     # The generator keeps a later filter from probing with each text a second time.
     return spread(docs).withColumn("dropped", F.explode_outer(F.array(dropped)))
 
@@ -111,15 +112,11 @@ def _probe_by_shard(docs: DataFrame, index: LineIndex, least_documents: int) ->
         demand = lookup_table(probes.groupBy("shard").agg(n_copies))
         chosen = F.pmod(F.xxhash64("doc_id", "line"), "n_copies")
         each = F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1))
-        asked = probes.join(demand, "shard").withColumn("copy", chosen).groupBy("shard", "copy")
-        copies = index.shards.join(demand, "shard").withColumn("copy", each).groupBy(
-            "shard", "copy"
-        )
+        asked = probes.join(demand, "shard").withColumn("copy", chosen).groupBy(COPY_KEY)
+        copies = index.shards.join(demand, "shard").withColumn("copy", each).groupBy(COPY_KEY)
         surplus = asked.cogroup(copies).applyInArrow(probe, "doc_id long, line int")
-        listed = surplus.groupBy("doc_id").agg(
-            F.sort_array(F.collect_list("line")).alias("dropped")
-        )
-        listed = checkpointed(listed)
+        dropped = F.sort_array(F.collect_list("line")).alias("dropped")
+        listed = checkpointed(surplus.groupBy("doc_id").agg(dropped))
     joined = docs.drop("dropped").join(listed.hint("merge"), "doc_id", "left")
     return joined.withColumn("dropped", F.coalesce("dropped", F.array()))
 

@@ -47,9 +47,8 @@ class Lines(NamedTuple):
         chosen = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= least_chars)
         contents = keys.cast(pa.large_binary()).take(chosen).to_numpy(zero_copy_only=False)
         hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), "<u8")
-        return cls(
-            rows[chosen], chosen - np.searchsorted(rows, rows[chosen]), hashes.reshape(-1, 2)
-        )
+        numbers = chosen - np.searchsorted(rows, rows[chosen])
+        return cls(rows[chosen], numbers, hashes.reshape(-1, 2))
 
     def as_batch(self, doc_ids: pa.Array) -> pa.RecordBatch:
         """Return ``(doc_id, line, high, low)``, with the hash as two signed numbers."""
@@ -61,16 +60,12 @@ class Shard:
     """One row of an index, unpacked for probing."""
 
     def __init__(self, row: dict):
-        level_words, self._last_ids = (
-            np.frombuffer(row[n], "<i8") for n in ("level_words", "last_ids")
-        )
-        words, self._fingerprints = (
-            np.frombuffer(row[n], "<u8") for n in ("words", "fingerprints")
-        )
-        self._hash = PerfectHash(words, level_words)
-        self._counts = np.frombuffer(
-            row["counts"], f"<u{len(row['counts']) // len(self._last_ids)}"
-        )
+        words = np.frombuffer(row["words"], "<u8")
+        self._hash = PerfectHash(words, np.frombuffer(row["level_words"], "<i8"))
+        self._fingerprints = np.frombuffer(row["fingerprints"], "<u8")
+        self._last_ids = np.frombuffer(row["last_ids"], "<i8")
+        count_bytes = len(row["counts"]) // len(self._last_ids)
+        self._counts = np.frombuffer(row["counts"], f"<u{count_bytes}")
 
     def probe(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each line's number of documents, 0 if it is not indexed, and else their largest id."""

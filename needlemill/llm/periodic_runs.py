@@ -142,9 +142,8 @@ def _collapse(texts: pa.Array, rule: RunRule) -> pa.StructArray:
     counts = runs[1] >= np.maximum(rule.least_words, rule.least_copies * runs[2])
     starts, lengths, periods = runs[:, counts]
     owners = owners[starts]
-    listed = pa.StructArray.from_arrays(
-        [starts - first_words[owners], lengths, periods], RUN_FIELDS
-    )
+    fields = [starts - first_words[owners], lengths, periods]
+    listed = pa.StructArray.from_arrays(fields, RUN_FIELDS)
     cuts = merge_spans(word_ends[starts + periods - 1], word_ends[starts + lengths - 1], owners)
     columns = [list_array(listed, owners, len(texts)), _shortened(data, offsets, *cuts)]
     return pa.StructArray.from_arrays(columns, ["runs", "kept"])

@@ -9,7 +9,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from needlemill.functions.ragged import common_lengths, run_offsets
+from needlemill.functions.ragged import common_lengths, first_below, run_offsets
 
 
 class Intervals(NamedTuple):
@@ -52,18 +52,19 @@ class SuffixArray(NamedTuple):
         """
         common = np.append(self.common, 0)
         splits = np.flatnonzero(common)
-        ends = _next_smaller(common, splits)
+        ends = first_below(common, splits, common[splits])
         ends, splits = np.divmod(np.sort(ends * len(common) + splits), len(common))
         groups = run_offsets(ends, common[splits])
         firsts, lasts, top = groups[:-1], groups[1:] - 1, len(common) - 1
-        starts = top - _next_smaller(common[::-1], top - splits[firsts])
+        depths = common[splits[firsts]]
+        starts = top - first_below(common[::-1], top - splits[firsts], depths)
 
         child_ends = np.roll(splits, -1)
         child_ends[lasts] = ends[lasts]
         later = np.maximum.reduceat((child_ends - splits) * len(common) + splits, firsts)
         largest = np.maximum((splits[firsts] - starts) * len(common) + starts, later)
         sizes, children = np.divmod(largest, len(common))
-        return Intervals(common[splits[firsts]], starts, ends[firsts], children, children + sizes)
+        return Intervals(depths, starts, ends[firsts], children, children + sizes)
 
 
 def _sort_by_doubling(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,28 +93,3 @@ def _common_prefixes(symbols: np.ndarray, places: np.ndarray, rows: np.ndarray)
     partings = np.arange(len(symbols))
     partings[compared] += common_lengths(symbols, compared, above[compared])
     return np.maximum.accumulate(partings)[places] - places
-
-
-def _next_smaller(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The first later place with a smaller value, for places that have one.
-
-    The minima of aligned blocks of every power of two lie in one array. A search skips ever larger
-    blocks, and then halves the first that holds a smaller value.
-    """
-    size = 1 << len(values).bit_length()
-    minima = np.zeros(2 * size, np.int32)
-    minima[size : size + len(values)] = values
-    for first in (size >> shift for shift in range(1, size.bit_length())):
-        halves = minima[2 * first : 4 * first]
-        minima[first : 2 * first] = np.minimum(halves[::2], halves[1::2])
-
-    bounds, blocks = values[places], size + places + 1
-    moving = np.flatnonzero(minima[blocks] >= bounds)
-    while len(moving):
-        blocks[moving] = (blocks[moving] + 1) >> (blocks[moving] & 1)
-        moving = moving[minima[blocks[moving]] >= bounds[moving]]
-    moving = np.flatnonzero(blocks < size)
-    while len(moving):
-        blocks[moving] = 2 * blocks[moving] + (minima[2 * blocks[moving]] >= bounds[moving])
-        moving = moving[blocks[moving] < size]
-    return blocks - size

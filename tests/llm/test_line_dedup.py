@@ -84,9 +84,7 @@ def test_the_borders_of_the_rule(session):
 
 def test_odd_rows(session):
     very_long = f"{NOTICE}\nx\n" * 50_000
-    rows = [
-        (None, NOTICE), (1, NOTICE), (1, NOTICE), (2, None), (3, ""), (4, very_long), (5, NOTICE)
-    ]
+    rows = [(doc_id, NOTICE) for doc_id in (None, 1, 1, 5)] + [(2, None), (3, ""), (4, very_long)]
     result = remove_repeated_lines(with_clashes(table(session, rows), "dropped shard line"))
     expected = [(1, "", [0]), (2, None, []), (3, "", []), (5, NOTICE, [])]
     expected.append((4, "x\n" * 50_000, list(range(0, 100_000, 2))))
