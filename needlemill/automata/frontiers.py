@@ -63,12 +63,10 @@ def shortest_words(edges: DataFrame, depths: DataFrame, wanted: DataFrame) -> Da
     sourced = edges.join(shuffled(depths), STATE_KEY)
     entries = sourced.groupBy("automaton_id", F.col("to_state").alias("state")).agg(entry)
     marks = wanted.select(*STATE_KEY, F.lit(True).alias("is_wanted"))
-    steps = {
-        "up": F.col("entry.state"), "word": F.when(depth > 0, F.col("entry.symbol")).otherwise("")
-    }
-    marked = depths.join(shuffled(entries), STATE_KEY, "left").join(
-        shuffled(marks), STATE_KEY, "left"
-    )
+    first_word = F.when(depth > 0, F.col("entry.symbol")).otherwise("")
+    steps = {"up": F.col("entry.state"), "word": first_word}
+    entered = depths.join(shuffled(entries), STATE_KEY, "left")
+    marked = entered.join(shuffled(marks), STATE_KEY, "left")
     ways = checkpointed(marked.withColumns(steps).drop("entry"))
 
     span, deepest = 1, ways.where("is_wanted").agg(F.max(depth)).first()[0] or 0

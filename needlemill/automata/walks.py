@@ -138,9 +138,8 @@ def relaxed_depths(
     """
     sizes = pc.list_value_length(known).fill_null(0).to_numpy().astype(np.int64)
     (values, rows), places = flat_lists(known), ranges(0, sizes)
-    numbered = [
-        (states.to_numpy(), own) for states, own in map(flat_lists, (offered, sources, targets))
-    ]
+    lists = map(flat_lists, (offered, sources, targets))
+    numbered = [(states.to_numpy(), own) for states, own in lists]
     for states, own in numbered:
         np.maximum.at(sizes, own, states + 1)
     offsets = offsets_of(sizes)

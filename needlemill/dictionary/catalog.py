@@ -76,11 +76,9 @@ class CatalogDictionary:
         attached = cls(spark, name, n_buckets)
         for table, keys in BUCKET_KEYS.items():
             own = _table_name(spark, name, table, path)
-            parts = {
-                "schema": TABLE_SCHEMAS[table], "keys": ", ".join(keys), "n_buckets": n_buckets
-            }
+            parts = {"name": own, "schema": TABLE_SCHEMAS[table], "keys": ", ".join(keys)}
             location = {"location": _location(spark, table, path)}
-            spark.sql(EXTERNAL_TABLE.format(name=own, **parts), location)
+            spark.sql(EXTERNAL_TABLE.format(n_buckets=n_buckets, **parts), location)
             spark.sql(f"CREATE OR REPLACE VIEW {name}_{table} AS SELECT * FROM {own}")
         return attached
 
@@ -100,9 +98,8 @@ class CatalogDictionary:
 
         A bucket cannot be split among tasks, so a popular question reaches it only once.
         """
-        key = {
-            "_question": F.struct(F.col("set_id").cast("long").alias("set_id"), "state", "symbol")
-        }
+        question = F.struct(F.col("set_id").cast("long").alias("set_id"), "state", "symbol")
+        key = {"_question": question}
         answers = lookup_table(self.answers(questions).withColumns(key).drop(*EDGE_KEY))
         answered = questions.withColumns(key).join(answers, "_question", "left")
         return answered.select(*questions.columns, "accepting", "to_state", "kind")

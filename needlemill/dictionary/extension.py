@@ -92,9 +92,8 @@ def _hooked_words(fail_links: DataFrame, moves: DataFrame, new: DataFrame) -> Da
 def _words(rows: DataFrame, word: Column, target: Column, is_link: bool = False) -> DataFrame:
     """Words whose longest suffix among the states is wanted, with the length that it had."""
     n_known = F.coalesce(F.length(target), F.lit(-1))
-    return rows.select("set_id", word, n_known, F.lit(is_link)).toDF(
-        "set_id", "state", "n_known", "is_link"
-    )
+    words = rows.select("set_id", word, n_known, F.lit(is_link))
+    return words.toDF("set_id", "state", "n_known", "is_link")
 
 
 def _redirected(words: DataFrame, new: DataFrame, lists: DataFrame) -> DataFrame:

@@ -64,9 +64,8 @@ class LongAutomata:
         """Replace the output ``<folder>/long_automata`` by all three tables, in one step."""
         spark = self.states.sparkSession
         path = new_version(spark, f"{folder}/long_automata")
-        *writes, last = (
-            partial(rows.write.parquet, f"{path}/{name}") for name, rows in vars(self).items()
-        )
+        tables = vars(self).items()
+        *writes, last = (partial(rows.write.parquet, f"{path}/{name}") for name, rows in tables)
         run_together(spark, *writes)
         last()
 
@@ -89,9 +88,8 @@ def build_long_automata(pieces: DataFrame, key: str) -> LongAutomata:
     keyed = pieces.select(F.col(key).alias("key"), "seq", "text")
     patterns = LongStrings.of(keyed, max(limits.block_chars, head_chars))
     sizes = patterns.blocks.groupBy("key").agg(F.sum(F.length("text")).alias("n_chars"))
-    blocks = checkpointed(
-        _with_head_and_lead(patterns, head_chars).join(lookup_table(sizes), "key")
-    )
+    blocks = _with_head_and_lead(patterns, head_chars)
+    blocks = checkpointed(blocks.join(lookup_table(sizes), "key"))
 
     starts = _head_starts(blocks.where(F.col("n_chars") > patterns.width), head_chars)
     if far := list(recurrences(patterns, starts, head_chars)):
@@ -148,12 +146,11 @@ def _by_block(stretches: DataFrame, patterns: LongStrings) -> DataFrame:
     )
     every = patterns.blocks.select("key", block).join(ending, ["key", "block"], "left")
     group = bucket_of(-block, limits_of(stretches.sparkSession).segment_pieces)
-    carried = with_preceding(
-        every, ["key"], [-block], bucket=group, maxima={"later": -F.col("start")}
-    )
-    passing = F.struct(
-        (-F.col("later")).alias("start"), ((block + 1) * patterns.width).alias("end")
-    )
+    # Blocks and starts are negated: the largest that precedes is the least start that follows.
+    later = {"later": -F.col("start")}
+    carried = with_preceding(every, ["key"], [-block], bucket=group, maxima=later)
+    block_end = (block + 1) * patterns.width
+    passing = F.struct((-F.col("later")).alias("start"), block_end.alias("end"))
     lists = F.array("far", F.when(F.col("later").isNotNull(), F.array(passing)))
     return carried.select("key", block, F.flatten(F.array_compact(lists)).alias("far"))
 

@@ -32,9 +32,7 @@ def recurrences(patterns: LongStrings, starts: DataFrame, known: int) -> Iterato
         judged = checkpointed(_judged(patterns, chains.where("n_members > 1"), known))
         lone = chains.where("n_members = 1").select("key", "first")
         open_starts = lone.union(judged.select("key", "undecided").dropna())
-        pairs = open_starts.select("key", F.lit(0).cast("long"), "first").toDF(
-            "key", "one", "other"
-        )
+        pairs = open_starts.toDF("key", "other").withColumn("one", F.lit(0).cast("long"))
         measured = checkpointed(patterns.common_lengths(pairs, known))
         measured = measured.withColumnRenamed("other", "start")
         yield measured.select("key", "start", (F.col("start") + F.col("length")).alias("end"))
@@ -43,9 +41,8 @@ def recurrences(patterns: LongStrings, starts: DataFrame, known: int) -> Iterato
 
 
 def _as_chains(starts: DataFrame) -> DataFrame:
-    return starts.select("key", "start", "start", F.lit(1)).toDF(
-        "key", "first", "last", "n_members"
-    )
+    lone = starts.select("key", "start", "start", F.lit(1))
+    return lone.toDF("key", "first", "last", "n_members")
 
 
 def _merged(chains: DataFrame, window: int) -> DataFrame:
@@ -55,9 +52,8 @@ def _merged(chains: DataFrame, window: int) -> DataFrame:
         F.sum("n_members").alias("n_members"),
     )
     n_gaps = F.nullif(F.col("n_members") - 1, F.lit(0))
-    return merged.withColumn(
-        "period", F.call_function("div", F.col("last") - F.col("first"), n_gaps)
-    )
+    period = F.call_function("div", F.col("last") - F.col("first"), n_gaps)
+    return merged.withColumn("period", period)
 
 
 def _judged(patterns: LongStrings, chains: DataFrame, most: int) -> DataFrame:

@@ -58,9 +58,8 @@ class GramLayout:
     def probes(self, starts: pa.Array) -> np.ndarray:
         """For the non-empty start of each pattern, a row of grams that a slot with it must have."""
         points, offsets = code_points(starts)
-        listed, levels = [{} for _ in starts], list(
-            enumerate(self._grams(points, np.diff(offsets)))
-        )
+        levels = list(enumerate(self._grams(points, np.diff(offsets))))
+        listed = [{} for _ in starts]
         for level, (slots, numbers) in reversed(levels):
             for slot, number in zip(slots.tolist(), numbers.tolist()):
                 listed[slot][level << self.hash_bits | number] = None

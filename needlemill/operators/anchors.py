@@ -31,8 +31,7 @@ from needlemill.plans.storage import checkpointed
 # Sixteen symbols are rare even in DNA; shorter patterns are anchored on as many as they all have.
 SELECTIVE_GRAM = 16
 CLASS_BITS = 5
-# Anchors of several patterns may lead to one stretch. Only those from its own first offset on
-# count.
+# Anchors of several patterns may lead to one stretch, but just one has its own first offset.
 STRETCH_KEY = ["symbols", "_first"]
 
 
@@ -204,9 +203,8 @@ def with_rarest_anchors(
 
     A pattern is named by a hash here, and by its length, so a collision cannot give a wrong offset.
     """
-    blocks = split_blocks(
-        texts.select(*list_key, "text"), limits_of(texts.sparkSession).block_chars
-    )
+    size = limits_of(texts.sparkSession).block_chars
+    blocks = split_blocks(texts.select(*list_key, "text"), size)
     sketch = CountMin.of(_probes(blocks, list_key, classes), "_anchor")
     named = _with_class(patterns, classes).withColumn("_name", F.xxhash64(*list_key, "pattern"))
     key, length = ["_name", "_length", "_shortest", "_stride"], F.col("_length")

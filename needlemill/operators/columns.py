@@ -33,7 +33,6 @@ class OwnColumns:
         def unique(name: str) -> str:
             return unique(CLASH_PREFIX + name) if name.lower() in taken else name
 
-        names = {
-            n: unique(own) if own.lower() in added else own for n, own in self._originals.items()
-        }
+        clashes = {n: unique(own) for n, own in self._originals.items() if own.lower() in added}
+        names = self._originals | clashes
         return result.toDF(*(names.get(name, name) for name in result.columns))

@@ -55,12 +55,8 @@ class LongStrings:
         fetched = salted_join(requests, self.blocks, ["key", "block"], "other").withColumns(
             {"at": at, "early": F.when(is_early, part), "late": F.when(~is_early, part)}
         )
-        compared = fetched.groupBy(*pairs.columns, "slice").agg(
-            _in_order("early"), _in_order("late")
-        )
-        compared = compared.withColumn(
-            "n_alike", _common_start(F.col("early"), F.col("late"), width)
-        )
+        both = fetched.groupBy(*pairs.columns, "slice").agg(_in_order("early"), _in_order("late"))
+        compared = both.withColumn("n_alike", _common_start(F.col("early"), F.col("late"), width))
         parting = F.when(F.col("n_alike") < wanted, done + F.col("n_alike")).otherwise(most)
         return compared.groupBy(pairs.columns).agg(F.min(parting).alias("length"))
 

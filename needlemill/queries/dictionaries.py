@@ -158,9 +158,8 @@ def extend_saved_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_edits_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all lists as catalog tables, and look up where each edit's last symbol leads now."""
     sets, patterns = _lists(spark, data_dir)
-    built = build_dictionary(
-        active_entries(patterns), sets.select("set_id", "alphabet", "precompute")
-    )
+    options = sets.select("set_id", "alphabet", "precompute")
+    built = build_dictionary(active_entries(patterns), options)
     n_buckets, folder = spark.sparkContext.defaultParallelism, work_folder(spark, "catalog")
     published = CatalogDictionary.publish(built, "pattern_lists", folder, n_buckets)
     edits = read_table(spark, data_dir, "pattern_edits").where(F.col("pattern") != "")

@@ -68,9 +68,8 @@ def report_files(reports: DataFrame, matches: DataFrame) -> DataFrame:
 
 def as_one_report(files: DataFrame) -> DataFrame:
     """Return the ``(part, content)`` of one report's files, ready to be joined into one."""
-    content, repeats_header = F.col("content"), F.col("file_name").endswith(".csv") & (
-        F.col("part") > 1
-    )
+    content = F.col("content")
+    repeats_header = F.col("file_name").endswith(".csv") & (F.col("part") > 1)
     body = F.when(repeats_header, F.substr(content, F.lit(len(CSV_HEADER) + 1))).otherwise(content)
     return files.select("part", body.alias("content"))
 

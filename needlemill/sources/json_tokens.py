@@ -39,9 +39,8 @@ class Token(IntEnum):
 
 
 def _by_byte(members: dict, default) -> np.ndarray:
-    return np.array(
-        [next((v for own, v in members.items() if b in own), default) for b in range(256)]
-    )
+    values = {byte: value for own, value in members.items() for byte in own}
+    return np.array([values.get(byte, default) for byte in range(256)])
 
 
 MARKS = {b"{[": Token.OPENING, b"}]": Token.CLOSING, b",": Token.COMMA, b":": Token.COLON}
@@ -179,9 +178,8 @@ def _tokens(section: _Section) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     tokens = section.classes[starts]
     tokens[:-1][(section.data[starts[:-1]] == ord('"')) & (tokens[1:] == Token.COLON)] = Token.KEY
     buffers = map(pa.py_buffer, (offsets_of(np.diff(borders)[::2]), section.data[is_scalar]))
-    return starts, tokens, pa.Array.from_buffers(
-        pa.large_binary(), len(borders) // 2, [None, *buffers]
-    )
+    scalars = pa.Array.from_buffers(pa.large_binary(), len(borders) // 2, [None, *buffers])
+    return starts, tokens, scalars
 
 
 def _decoded(scalars: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -98,11 +98,8 @@ def _inherited_containers(rows: DataFrame, bucket: Column) -> DataFrame:
     opening = F.struct("offset", (F.col("kind") == "object").alias("is_object")).alias("opening")
     left_open = rows.where("is_open").withColumn("depth", depth + 1)
     events = needs.unionByName(left_open.select(*LEVEL_KEY, "offset", opening), True)
-    matched = with_preceding(
-        events, ["file_name", "depth"], ["offset"], bucket=bucket, maxima={
-            "latest": F.col("opening")
-        }
-    )
+    keys, maxima = ["file_name", "depth"], {"latest": F.col("opening")}
+    matched = with_preceding(events, keys, ["offset"], bucket=bucket, maxima=maxima)
     return matched.where(F.col("opening").isNull()).select(
         *LEVEL_KEY,
         "offset",

@@ -18,9 +18,7 @@ def pattern_lines(files: DataFrame, key: str) -> DataFrame:
     if "lines_before" not in files.columns:
         files = decodable(files, key).withColumn("lines_before", F.lit(0))
     return (
-        files.select(
-            key, "lines_before", F.posexplode(F.split("text", "\n")).alias("index", "line")
-        )
+        files.select("*", F.posexplode(F.split("text", "\n")).alias("index", "line"))
         .select(
             key,
             (F.col("lines_before") + F.col("index") + 1).alias("line_no"),

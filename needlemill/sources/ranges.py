@@ -43,9 +43,8 @@ class FileRanges:
             FileNotFoundError: if there is no such folder or file.
         """
         uri, files = list_files(spark, path)
-        sized = files.withColumn(
-            "last", F.greatest(bucket_of(F.col("size") - 1, range_bytes), F.lit(0))
-        )
+        last = F.greatest(bucket_of(F.col("size") - 1, range_bytes), F.lit(0))
+        sized = files.withColumn("last", last)
         n_tasks = reading_tasks(sized, F.col("last") + 1)
         start = (F.col("seq") * range_bytes).alias("start")
         ranges = count_up_to(sized, "last", "seq").select(*RANGE_KEY, start)

@@ -101,9 +101,8 @@ class RangeStitcher:
 
     def take(self, pieces: pd.DataFrame) -> Iterator[Row]:
         """Yield the seams of new ``(seq, text)`` pieces, and what changed at the range's ends."""
-        (head, is_whole, tail), texts = self._ends(), dict(
-            zip(pieces["seq"].tolist(), pieces["text"])
-        )
+        head, is_whole, tail = self._ends()
+        texts = dict(zip(pieces["seq"].tolist(), pieces["text"]))
         known = (range(run.first, run.last + 1) for run in self._by_first.values())
         new = enumerate(sorted(set(texts).difference(*known)))
         for _, consecutive in groupby(new, lambda numbered: numbered[1] - numbered[0]):

@@ -80,9 +80,8 @@ def test_exactly_the_well_formed_files_are_read_and_as_a_json_parser_does(
     contents = [whole, b"", b" ", b"1 2", b"1,2", b"[1,2}", b'{"a":1,2}', b'[1,"a":2]', b'"\\\\" ']
     contents += [b'["' + b"\\" * 2_500 + b'",1]', b"[" * 300 + b"1,2" + b"]" * 300]
     for _ in range(300):
-        at, put = chance.randrange(len(whole)), chance.choices(
-            b'{}[],:"\\ 01\xff', k=chance.randrange(2)
-        )
+        at = chance.randrange(len(whole))
+        put = chance.choices(b'{}[],:"\\ 01\xff', k=chance.randrange(2))
         contents.append(whole[:at] + bytes(put) + whole[at + chance.randrange(2) :])
     for number, content in enumerate(contents):
         (tmp_path / str(number)).write_bytes(content)
@@ -106,10 +105,8 @@ def test_many_tasks_load_the_same_tables_as_one(spark, odd, tmp_path, range_byte
     with limits(spark, piece_bytes=range_bytes, segment_pieces=1):
         loaded = load_automata(spark, str(tmp_path))
 
-    whole, facts = read_automaton_folder(spark, str(tmp_path)), [
-        "algorithm", "highest_state", "initial_state"
-    ]
-    whole = whole.checkpoint()
+    facts = "algorithm", "highest_state", "initial_state"
+    whole = read_automaton_folder(spark, str(tmp_path)).checkpoint()
     readable = loaded.automata.where("problem is null").select("automaton_id", *facts)
     assert_rows(readable, rows_of(whole.where("readable").select("automaton_id", *facts)))
     assert loaded.automata.count() == len(bodies)

@@ -250,9 +250,8 @@ def test_rarest_anchors_make_far_fewer_candidates_on_periodic_text(spark):
     classes = length_classes(patterns)
 
     def n_candidates(patterns):
-        return AnchorIndex.of(patterns, [], classes).candidates(
-            split_blocks(texts, 999, 27)
-        ).count()
+        index = AnchorIndex.of(patterns, [], classes)
+        return index.candidates(split_blocks(texts, 999, 27)).count()
 
     assert n_candidates(patterns) > 39_000
     assert n_candidates(with_rarest_anchors(patterns, texts, [], classes)) < 50

@@ -161,9 +161,8 @@ def test_an_hour_closes_once_and_a_late_text_is_dropped(cramped, tmp_path, resta
             lose_last_commit(out / "checkpoint")
     start_closed_hours(stream, prepared, str(out)).awaitTermination()
 
-    closed = [
-        (long_ago, 1, 1, 1), (NOON, 2, 1, 2), (NOON + hour, 1, 1, 1), (NOON + 2 * hour, 1, 0, 0)
-    ]
+    closed = [(long_ago, 1, 1, 1), (NOON, 2, 1, 2)]
+    closed += [(NOON + hour, 1, 1, 1), (NOON + 2 * hour, 1, 0, 0)]
     assert_rows(read_closed_hours(cramped, str(out)), closed)
     assert len(states_of(cramped, out / "checkpoint")) == 2
     assert cramped.conf.get(CHAINING_SETTING) == "true"

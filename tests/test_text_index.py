@@ -38,9 +38,8 @@ def folder(spark, sequences, tmp_path_factory):
 def test_no_match_of_any_length_is_missed_at_any_place(spark, tmp_path, layout):
     patterns = ["é", "😀y", "abc", "0123456", "QRSTUVWXYZ" * 4]
     places = [*range(16), *range(1_000, 1_026)]
-    texts = [
-        None, "", *("-" * at + pattern + "-" * (at % 2) for pattern in patterns for at in places)
-    ]
+    texts = ["-" * at + pattern + "-" * (at % 2) for pattern in patterns for at in places]
+    texts += [None, ""]
     index = TextIndex.build(texts_from_values(spark, texts), str(tmp_path), layout, file_rows=50)
     assert_rows(index.search(patterns), matches_in(texts, patterns))
 
