@@ -76,7 +76,7 @@ def near_duplicate_classes(
     Two documents are linked if they are similar. ``n_links`` counts a document's links, those to
     its copies included, and ``class_id`` is the least id that a chain of links reaches. A null or
     blank text is linked to nothing. Rows without an id are left out, and rows that share one count
-    once.
+    once. No other column is read, and no rows give no rows.
 
     Args:
         block_docs: the mean number of short documents in a block; long ones take several places.

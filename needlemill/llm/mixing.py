@@ -40,7 +40,7 @@ def plan_mix(
     seed: int = 0,
     block_docs: int = 4_096,
 ) -> DataFrame:
-    """Decide how often the mix takes each document.
+    """Decide how often the mix takes each document. No documents give no rows.
 
     The sources share ``budget`` times the corpus size by weight. A source's target stops at
     ``most_repeats`` times its size, and the excess is shared among the others. Each document is

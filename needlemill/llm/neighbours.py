@@ -40,7 +40,7 @@ def build_index(
 
     A region's vectors are dealt by a hash of the id, so even copies of one vector fill no shard
     beyond ``shard_vectors`` on average. The index is an ordinary DataFrame, which can be written
-    and read back for later searches.
+    and read back for later searches. No vectors give no rows, and a search in them finds none.
 
     Args:
         pivot_values: bounds the sample of pivots, which is broadcast, by its number of components.

@@ -5,8 +5,6 @@ Texts and token ids are reported by their digests, which is enough to audit a ru
 
 import hashlib
 from collections.abc import Iterator
-from itertools import batched, chain, groupby
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +35,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MOST_REPEATS = 2
 TOXIC_FROM = 0.3
+PART_TURNS = 256
 REPEAT_BYTES = 100
 N_NEIGHBOURS = 10
 PRUNING_FACTOR = 2.0
@@ -181,25 +180,26 @@ def with_toxicity(docs: DataFrame, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and digest their turns and what the loss covers.
 
-    A digest has to see a conversation's parts in order. They stream through it one at a time.
+    A conversation of one part is digested in the JVM. The parts of a longer one stream through its
+    digests in order, one at a time.
     """
     text = F.col("text")
-    parts = format_conversations(turns).withColumn("turns", read_turns(text))
+    parts = format_conversations(turns, part_turns=PART_TURNS).withColumn("turns", read_turns(text))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    parts = parts.select(
+    masked = read_masked(text, F.col("loss_spans"))
+    read = parts.withColumns({"lines": F.array_join(lines, ""), "masked": F.array_join(masked, "")})
+    may_have_others = (F.col("part") > 0) | (F.size("turns") == PART_TURNS)
+    digested = read.select(
         "conv_id",
-        "part",
-        F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("lines"),
-        F.array_join(read_masked(text, F.col("loss_spans")), "").alias("masked"),
-        F.length(text).alias("n_chars"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        F.length(text).cast("long").alias("formatted_chars"),
+        F.when(may_have_others, F.struct("part", "lines", "masked")).alias("content"),
     )
-    schema = (
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long"
-    )
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.mapInArrow(_digest_conversations, schema)
+    ordered = digested.repartition("conv_id").sortWithinPartitions("conv_id", "content.part")
+    return ordered.mapInArrow(_digest_conversations, digested.drop("content").schema)
 
 
 def revision_likeness(ring: DocumentRing, edited: Column, rarity: Rarity) -> DataFrame:
@@ -245,25 +245,21 @@ def _removal_sizes() -> tuple[Column, Column]:
 
 
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = chain.from_iterable(batch.to_pylist() for batch in batches)
-    digests = (_digest(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
-    return (pa.RecordBatch.from_pylist(list(rows)) for rows in batched(digests, 10_000))
-
-
-def _digest(conv_id: int, parts: Iterator[dict]) -> dict:
-    turns, masked = hashlib.sha256(), hashlib.sha256()
-    n_turns = n_masked = n_chars = 0
-    for part in parts:
-        turns.update(part["lines"].encode())
-        masked.update(part["masked"].encode())
-        n_turns += part["n_turns"]
-        n_masked += len(part["masked"])
-        n_chars += part["n_chars"]
-    return {
-        "conv_id": conv_id,
-        "n_turns": n_turns,
-        "turns_sha256": turns.hexdigest(),
-        "loss_chars": n_masked,
-        "loss_sha256": masked.hexdigest(),
-        "formatted_chars": n_chars,
-    }
+    """Hand finished rows on, and replace each conversation's rows with ``content`` by one."""
+    longer = []
+    for batch in batches:
+        finished = batch.filter(batch["content"].is_null()).drop_columns("content")
+        yield finished
+        for part in batch.filter(batch["content"].is_valid()).to_pylist():
+            content = part.pop("content")
+            if content["part"] == 0:
+                turns, masked = hashlib.sha256(), hashlib.sha256()
+                longer.append(part)
+            else:
+                for name in ("n_turns", "loss_chars", "formatted_chars"):
+                    longer[-1][name] += part[name]
+            turns.update(content["lines"].encode())
+            masked.update(content["masked"].encode())
+            longer[-1].update(turns_sha256=turns.hexdigest(), loss_sha256=masked.hexdigest())
+    if longer:
+        yield pa.RecordBatch.from_pylist(longer, finished.schema)

@@ -66,7 +66,7 @@ class TokenRollup:
             changes: rows made by :func:`counted` and :func:`withdrawn`. Those without ``doc_id`` or
                 ``tokenizer`` are ignored, and a null count is 0. Of several changes to one document
                 and tokenizer, a deletion wins, and else the highest count. Deleting what is not
-                there does nothing.
+                there does nothing, and neither does an empty batch.
 
         Raises:
             ValueError: if a higher id was committed but not this one, which is thus no replay.

@@ -109,7 +109,8 @@ def test_nearest_embeddings(spark, sample):
 
 
 @pytest.mark.parametrize("house", ["sample", "odd"])
-def test_conversation_digests(spark, request, house):
+def test_conversation_digests(spark, request, monkeypatch, house):
+    monkeypatch.setattr(queries, "PART_TURNS", 4)
     house = request.getfixturevalue(house)
     digests = queries.conversation_digests(read_table(spark, house.data_dir, "conversations"))
     assert_rows(digests.drop("formatted_chars"), by_sql(house, duckdb_sql.CONVERSATION_DIGESTS))
