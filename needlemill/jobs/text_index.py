@@ -10,11 +10,9 @@ addition. A segment counts once its postings are complete.
 """
 
 import json
-import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
-from itertools import batched, count, pairwise
+from itertools import count, pairwise
 from typing import Self
 
 import numpy as np
@@ -31,6 +29,7 @@ from needlemill.functions.strings import or_empty
 from needlemill.operators.columns import OwnColumns
 from needlemill.operators.patterns import distinct_patterns
 from needlemill.operators.search import find_matches
+from needlemill.plans.pruning import is_one_of
 from needlemill.plans.sieve import SievedTable
 from needlemill.plans.storage import checkpointed
 from needlemill.sinks.versions import MARKER, complete_versions, current_version, new_version
@@ -39,9 +38,6 @@ from needlemill.sources.literals import patterns_from_values
 FILE_ROWS = 65_536
 SLICE_BYTES = 4 * 1024 * 1024
 PAGE_BYTES = 64 * 1024
-# Parquet skips pages by equalities. Spark turns only short lists into such, and their OR must stay
-# flat.
-SHORT_LIST, MOST_SHORT_LISTS = 10, 50
 
 
 @dataclass(frozen=True)
@@ -137,7 +133,7 @@ class TextIndex:
             return pa.table({"_file": pa.repeat(shard["_file"][0], len(rows)), "_row": rows})
 
         postings = self.spark.read.parquet(*(f"{segment}/postings" for segment in segments))
-        wanted = postings.where(_is_one_of([ROWS, *np.unique(probes).tolist()]))
+        wanted = postings.where(is_one_of("gram", [ROWS, *np.unique(probes).tolist()]))
         shards = wanted.groupBy("_file", "shard")
         return shards.applyInArrow(intersect, "_file string, _row bigint").distinct()
 
@@ -151,11 +147,6 @@ def _address() -> tuple[Column, Column]:
     return file.alias("_file"), F.col("_metadata.row_index").alias("_row")
 
 
-def _is_one_of(grams: list[int]) -> Column:
-    size = SHORT_LIST if len(grams) <= SHORT_LIST * MOST_SHORT_LISTS else len(grams)
-    return reduce(operator.or_, (F.col("gram").isin(*some) for some in batched(grams, size)))
-
-
 def _postings(batches: Iterator[pa.RecordBatch], layout: GramLayout) -> Iterator[pa.RecordBatch]:
     """Index ``(_file, _row, text)``; no shard spans two files."""
     shards = count(TaskContext.get().partitionId() << 32)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from needlemill.plans.joins import hinted_by_size
+from needlemill.plans.pruning import MOST_EQUALITIES, is_one_of
 from needlemill.sinks.tables import no_rows, read_stored, store_table
 from needlemill.sinks.versions import complete_versions, current_versions, numbered_outputs
 
@@ -91,7 +92,8 @@ class KeyedTable:
         if len(merges) >= self.snapshot_every:
             self._write_snapshot(snapshots, merges)
         declared = StructType.fromDDL(self._stored_schema)
-        store_table(changes.to(declared), self.folder, f"changes/{number}")
+        ordered = changes.to(declared).sortWithinPartitions(self.keys[0])
+        store_table(ordered, self.folder, f"changes/{number}")
 
     @property
     def _stored_schema(self) -> str:
@@ -122,8 +124,17 @@ class KeyedTable:
         rows = reduce(DataFrame.union, ranked)
         if among is None:
             return rows
+        rows = self._pruned(rows, among)
         return rows.join(hinted_by_size(among), among.columns, "left_semi").select(*rows.columns)
 
+    def _pruned(self, rows: DataFrame, among: DataFrame) -> DataFrame:
+        """Name a few wanted values of the first key to the scan; merges are sorted by it."""
+        first = self.keys[0]
+        if dict(among.dtypes).get(first) not in ("int", "bigint", "string"):
+            return rows
+        wanted = [row[0] for row in among.select(first).take(MOST_EQUALITIES + 1)]
+        return rows if len(wanted) > MOST_EQUALITIES else rows.where(is_one_of(first, wanted))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = (name for name in rows.columns if name not in self.keys)
         newest = (F.max_by(name, "_rank").alias(name) for name in values)

@@ -25,6 +25,7 @@ TINY_LIMITS = {
     "broadcast_bytes": 1,
     "index_bytes": 100,
     "list_chars": 10,
+    "spelled_chars": 20,
     "block_chars": 8,
     "short_block_chars": 5,
     "bucket_chars": 7,
@@ -130,9 +131,17 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
 def shuffled_rows(spark, folder):
-    """Give a list that gets the rows which each task in the block shuffled, from an event log."""
+    return task_counts(spark, folder, "Shuffle Write Metrics", "Shuffle Records Written")
+
+
+def read_rows(spark, folder):
+    return task_counts(spark, folder, "Input Metrics", "Records Read")
+
+
+@contextmanager
+def task_counts(spark, folder, group, metric):
+    """Give a list that gets a metric of each task in the block, from an event log."""
     folder.mkdir()
     context, java, counts = spark._jsc.sc(), spark._jvm, []
     log = java.org.apache.spark.scheduler.EventLoggingListener(
@@ -153,4 +162,4 @@ def shuffled_rows(spark, folder):
         log.stop()
     for path in folder.rglob("events_*"):
         metrics = (json.loads(line).get("Task Metrics") for line in path.read_bytes().splitlines())
-        counts += [m["Shuffle Write Metrics"]["Shuffle Records Written"] for m in metrics if m]
+        counts += [m[group][metric] for m in metrics if m]

@@ -14,7 +14,7 @@ from needlemill.sinks.tables import read_batches, read_stored, store_batch, stor
 from needlemill.sources.feeds import in_batches
 from needlemill.sources.folders import file_id, read_folder
 from tests.brute_force.folders import text_report
-from tests.support import assert_rows, final_plan, limits, rows_of
+from tests.support import assert_rows, final_plan, limits, read_rows, rows_of
 
 PAIRS = "key int, value string"
 FILES = "file_name string, content binary"
@@ -183,3 +183,11 @@ def test_csv_reports_keep_awkward_patterns(cramped, tmp_path):
     assert first_part.startswith('position,pattern\n0,"a,b"\n10,""""\n')
     expected = [("r.csv", number, *match[1:]) for number, match in enumerate(found, 1)]
     assert_rows(read_csv_reports(cramped, str(tmp_path)), expected)
+
+
+def test_a_lookup_of_one_key_reads_a_few_pages_of_a_large_merge(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "table"), "id bigint, n bigint", ["id"])
+    table.merge(spark.range(0, 500_000, 1, 1).selectExpr("id * 7919 % 500000 AS id", "id AS n"))
+    with read_rows(spark, tmp_path / "events") as counts:
+        assert_rows(table.read(among=spark.range(7_919, 7_920)), [(7_919, 1)])
+    assert sum(counts) < 25_000
