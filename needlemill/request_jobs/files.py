@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.automata.tables import pattern_table
+from needlemill.operators.pieces import join_pieces
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import hinted_by_size, lookup_table
@@ -20,8 +21,9 @@ from needlemill.sinks.reports import report_files, report_name
 from needlemill.sinks.tables import store_table
 from needlemill.sources.automaton_files import read_automaton_folder
 from needlemill.sources.folders import file_id
+from needlemill.sources.large_files import load_text_pieces
 from needlemill.sources.pattern_files import NO_PATTERNS, file_patterns, load_report
-from needlemill.sources.text_files import OK, load_text_folder
+from needlemill.sources.text_files import OK
 
 
 def report_file_requests(
@@ -33,12 +35,14 @@ def report_file_requests(
     requests go to ``<folder>/failed``.
     """
     spark = requests.sparkSession
-    lists, files = run_together(
+    pattern_files, text_files = run_together(
         spark,
-        lambda: load_text_folder(spark, pattern_folder).withColumn("list_id", file_id("txt")),
-        lambda: load_text_folder(spark, text_folder).withColumn("file_id", file_id("txt")),
+        lambda: load_text_pieces(spark, pattern_folder, whole_lines=True),
+        lambda: load_text_pieces(spark, text_folder),
     )
-    patterns = checkpointed(file_patterns(lists, "list_id"))
+    lists, lines, _ = (rows.withColumn("list_id", file_id("txt")) for rows in pattern_files)
+    files, pieces, _ = (rows.withColumn("file_id", file_id("txt")) for rows in text_files)
+    patterns = checkpointed(file_patterns(lines, "list_id"))
     statuses = lookup_table(load_report(lists, patterns, "list_id").select("list_id", "status"))
     reason = (
         F.when(F.col("status") == OK, F.col("file_problem"))
@@ -55,7 +59,8 @@ def report_file_requests(
     )
     accepted = _set_failures_aside(resolved, folder)
     search = PatternSearch(patterns.withColumnRenamed("list_id", "list_key"), by="list_key")
-    matches = match_requests(accepted, search, file_segments(files))
+    keyed = pieces.withColumn("text_key", source_key("file", "file_id"))
+    matches = match_requests(accepted, search, join_pieces(keyed, "text_key", search.overlap))
     return store_files(report_files(accepted, matches), folder, "reports")
 
 
