@@ -1,16 +1,21 @@
-"""Dictionaries with integer states, for use outside Spark."""
+"""Dictionaries with integer states, for use outside Spark.
+
+Up to ``spelled_chars``, states are spelled and sorted once. Where a pattern is longer, they are
+ranked by :mod:`needlemill.dictionary.ranking`, in linear size. Both ways give the same rows.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.automata.writing import Documents
 from needlemill.dictionary.links import FAILURE, SUCCESS, link_states
+from needlemill.dictionary.ranking import ranked_states, ranked_transitions, with_fail_ids
 from needlemill.dictionary.states import children, last_symbol, numbered_states, parent_state
 from needlemill.dictionary.tables import list_alphabets
 from needlemill.functions.strings import symbols
 from needlemill.operators.patterns import MULTI_PATTERN, SINGLE_PATTERN
-from needlemill.plans.concurrency import run_together
-from needlemill.plans.joins import hinted_by_size, lookup_table
+from needlemill.plans.joins import hinted_by_size, lookup_table, shuffled
+from needlemill.plans.limits import limits_of
 from needlemill.plans.storage import checkpointed
 
 STATE_RECORD_SCHEMA = (
@@ -21,6 +26,8 @@ STATE_RECORD_SCHEMA = (
 
 def state_records(patterns: DataFrame) -> DataFrame:
     """Describe each list's automaton in one row per state, a form that suits lists of any size."""
+    if _has_long_pattern(patterns):
+        return ranked_records(patterns)
     linked = checkpointed(link_states(numbered_states(patterns)))
     ids = _state_ids(linked)
     has_parent = F.col("depth") > 0
@@ -33,6 +40,13 @@ def state_records(patterns: DataFrame) -> DataFrame:
     )
 
 
+def ranked_records(patterns: DataFrame) -> DataFrame:
+    """As :func:`state_records`, without ever spelling a state."""
+    accepting = F.col("accepts").isNotNull().alias("accepting")
+    linked = with_fail_ids(ranked_states(patterns))
+    return linked.select("set_id", "state_id", "parent_id", "symbol", "fail_id", accepting)
+
+
 def list_documents(patterns: DataFrame, options: DataFrame) -> Documents:
     """Describe each list's automaton as the members of a JSON document, a row per state at most.
 
@@ -40,14 +54,9 @@ def list_documents(patterns: DataFrame, options: DataFrame) -> Documents:
         patterns: ``(set_id, pattern_id, pattern)``, only the entries that are to be used.
         options: ``(set_id, is_single, alphabet, precompute)`` for every list.
     """
-    lists, linked = run_together(
-        patterns.sparkSession,
-        lambda: lookup_table(list_alphabets(patterns, options)),
-        lambda: checkpointed(link_states(numbered_states(patterns, children()))),
-    )
-    ids, is_single = _state_ids(linked), F.col("is_single")
-    links = linked.join(ids.toDF("set_id", "fail_state", "fail_id"), ["set_id", "fail_state"])
-    ends = linked.where("accepting")
+    lists, is_single = lookup_table(list_alphabets(patterns, options)), F.col("is_single")
+    build = _ranked_members if _has_long_pattern(patterns) else _spelled_members
+    links, ends, edges = build(patterns, lists)
     last = ends.groupBy("set_id").agg(F.max(F.struct("state_id", "state")).alias("last"))
     heads = last.join(lists, "set_id").select(
         F.col("set_id").alias("automaton_id"),
@@ -73,10 +82,33 @@ def list_documents(patterns: DataFrame, options: DataFrame) -> Documents:
         links=member(links, state="state_id", fail_state="fail_id"),
         labels=member(unless_single(ends), state="state_id", label="state"),
         accepting=member(ends, state="state_id"),
-        rows=member(_edges_by_state(linked, ids, lists), state="state_id", edges="edges"),
+        rows=member(edges, state="state_id", edges="edges"),
     )
 
 
+def _has_long_pattern(patterns: DataFrame) -> bool:
+    most_chars = limits_of(patterns.sparkSession).spelled_chars
+    return not patterns.where(F.length("pattern") > most_chars).isEmpty()
+
+
+def _spelled_members(patterns: DataFrame, lists: DataFrame) -> tuple[DataFrame, ...]:
+    """By list and ``state_id``: the ``fail_id``, the ``state`` if it accepts, and ``edges``."""
+    linked = checkpointed(link_states(numbered_states(patterns, children())))
+    ids = _state_ids(linked)
+    links = linked.join(ids.toDF("set_id", "fail_state", "fail_id"), ["set_id", "fail_state"])
+    return links, linked.where("accepting"), _edges_by_state(linked, ids, lists)
+
+
+def _ranked_members(patterns: DataFrame, lists: DataFrame) -> tuple[DataFrame, ...]:
+    states = ranked_states(patterns)
+    texts = patterns.select("set_id", "pattern_id", "pattern").toDF("set_id", "accepts", "state")
+    ends = states.join(shuffled(texts), ["set_id", "accepts"])
+    moves = ranked_transitions(states, lists.where("precompute").select("set_id", "alphabet"))
+    edges = F.sort_array(F.collect_list(_edge(*map(F.col, ("symbol", "to_id", "kind")))))
+    rows = moves.groupBy("set_id", "state_id").agg(edges.alias("edges"))
+    return with_fail_ids(states).dropna(subset="fail_id"), ends, rows
+
+
 def _edges_by_state(linked: DataFrame, ids: DataFrame, lists: DataFrame) -> DataFrame:
     """Only moves to other states are looked up; those back to the root are filled in afterwards."""
     symbol, to_depth = F.col("symbol"), F.col("move_depths")

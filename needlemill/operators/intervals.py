@@ -1,8 +1,9 @@
-"""Merge intervals that overlap or touch, however many of them one key has."""
+"""Merge intervals, and find the innermost around a place, however many of them one key has."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from needlemill.plans.ordered import with_preceding
 from needlemill.plans.partitioning import bucket_of
 
 
@@ -42,3 +43,26 @@ def merge_within(intervals: DataFrame, group: list[str], sums: list[str]) -> Dat
         .groupBy(*group, "start")
         .agg(F.max("end").alias("end"), *(F.sum(name).alias(name) for name in sums))
     )
+
+
+def innermost(intervals: DataFrame, points: DataFrame, keys: list[str], place: Column) -> DataFrame:
+    """Give each point the other columns of the innermost interval around its place, or nulls.
+
+    The ``(keys, start, end)`` intervals exclude their ends, and must nest without sharing a start.
+    A running count of starts and ends tells how deep a point lies; its interval is the last that
+    began at that depth.
+    """
+    values = [name for name in intervals.columns if name not in (*keys, "start", "end")]
+    opens, closes = F.col("_opening").isNotNull().cast("long"), F.col("_turn") == 0
+
+    def events(rows: DataFrame, at: Column, turn: int, *others: Column) -> DataFrame:
+        return rows.select(*keys, at.alias("_at"), F.lit(turn).alias("_turn"), *others)
+
+    starts = events(intervals, F.col("start"), 1, F.struct("start", *values).alias("_opening"))
+    asked = events(points, place, 2, F.struct(*points.columns).alias("_point"))
+    every = events(intervals, F.col("end"), 0).unionByName(starts, True).unionByName(asked, True)
+    order, sums = ["_at", "_turn"], {"_n_opened": opens, "_n_closed": closes.cast("long")}
+    counted = with_preceding(every, keys, order, sums=sums).where(~closes)
+    nested = counted.withColumn("_level", F.col("_n_opened") + opens - F.col("_n_closed"))
+    found = with_preceding(nested, [*keys, "_level"], order, maxima={"_around": F.col("_opening")})
+    return found.where("_turn = 2").select("_point.*", *(f"_around.{name}" for name in values))

@@ -16,6 +16,7 @@ class Limits:
         broadcast_bytes: largest measured lookup table that is broadcast instead of shuffled.
         index_bytes: the same for tables that every position of every text is looked up in.
         list_chars: largest pattern list that travels with its texts as one array.
+        spelled_chars: longest pattern for which numbered states are built by spelling them.
         block_chars: automata scan texts in blocks of this many characters.
         short_block_chars: the block size where SQL expressions go through a block's positions.
         bucket_chars: text positions that one window partition covers.
@@ -31,6 +32,7 @@ class Limits:
     broadcast_bytes: int = 32 * 1024 * 1024
     index_bytes: int = 256 * 1024 * 1024
     list_chars: int = 16_384
+    spelled_chars: int = 1_024
     block_chars: int = 65_536
     short_block_chars: int = 4_096
     bucket_chars: int = 262_144

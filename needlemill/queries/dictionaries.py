@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from needlemill.automata.writing import read_documents
 from needlemill.dictionary import links
 from needlemill.dictionary.catalog import CatalogDictionary
+from needlemill.dictionary.export import ranked_records
 from needlemill.dictionary.states import breadth_first_edges, children, trie_states
 from needlemill.dictionary.store import extend_dictionary, load_dictionary, save_dictionary
-from needlemill.dictionary.tables import build_dictionary, changed_states, list_alphabets
+from needlemill.dictionary.tables import (
+    as_sole_list,
+    build_dictionary,
+    changed_states,
+    list_alphabets,
+)
 from needlemill.jobs import build
 from needlemill.operators import alphabets
 from needlemill.operators.patterns import (
@@ -18,6 +24,7 @@ from needlemill.operators.patterns import (
     distinct_patterns,
 )
 from needlemill.plans.joins import hinted_by_size, lookup_table
+from needlemill.plans.ordered import with_row_number
 from needlemill.plans.storage import work_folder
 from needlemill.queries import inputs
 from needlemill.sinks.versions import current_version
@@ -138,6 +145,13 @@ def build_long_pattern_automata(spark: SparkSession, data_dir: str) -> DataFrame
     return build.build_long_patterns(chunks, "stream_id", folder).states.where(F.col("state") > 0)
 
 
+def passage_automaton_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered states and links of all known passages as one list, in a size linear in them."""
+    passages = read_table(spark, data_dir, "benchmark").toDF("pattern_id", "pattern")
+    named = with_row_number(as_sole_list(passages), ["set_id"], passages.columns, "number")
+    return ranked_records(named.withColumn("pattern_id", F.col("number"))).drop("set_id")
+
+
 def export_automata_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list's automaton with integer states, exported as JSON lines and read back."""
     patterns = read_table(spark, data_dir, "patterns")

@@ -203,6 +203,20 @@ def build_long_pattern_automata(house):
     return [(key, *row) for key, pattern in house.streams.items() for row in chain_states(pattern)]
 
 
+def numbered_records(patterns):
+    """``(state_id, parent_id, symbol, fail_id, accepting)`` of one list."""
+    ids, accepting = states_of(patterns), set(patterns)
+    yield 0, None, None, None, False
+    for state, number in list(ids.items())[1:]:
+        link = ids[longest_suffix(state[1:], ids)]
+        yield number, ids[state[:-1]], state[-1], link, state in accepting
+
+
+def passage_automaton_states(house):
+    ordered = sorted((row.item_id, row.text) for row in house.benchmark)
+    return numbered_records([text for _, text in ordered])
+
+
 def export_automata_json(house):
     for set_id, patterns in house.lists.items():
         ids = states_of(house.entries[set_id])

@@ -113,6 +113,9 @@ COLUMNS = {
     "build_long_pattern_automata": (
         "stream_id bigint, state bigint, symbol string, fail_state bigint, accepting boolean"
     ),
+    "passage_automaton_states": (
+        "state_id bigint, parent_id bigint, symbol string, fail_id bigint, accepting boolean"
+    ),
     "export_automata_json": (
         "set_id bigint, state_id bigint, parent_id bigint, symbol string, fail_id bigint, "
         "accepting boolean"
