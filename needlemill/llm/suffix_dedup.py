@@ -50,7 +50,7 @@ from needlemill.llm.frames import (
 )
 from needlemill.llm.removal import SPAN_SCHEMA, remove_spans, shorten_texts
 from needlemill.plans.joins import hinted_by_size
-from needlemill.plans.partitioning import spread
+from needlemill.plans.partitioning import bucket_of, spread
 from needlemill.plans.storage import arrow_uri, checkpointed, shared_folder
 
 FRAGMENT_SCHEMA = f"{SPAN_SCHEMA}, anchor long, content long"
@@ -115,8 +115,8 @@ def repeated_spans(
         copies = store(_whole_copies(texts, window, store))
         originals = texts.join(hinted_by_size(copies.select("doc_id")), "doc_id", "left_anti")
         fragments = _fragments(originals, window, _crowded_anchors(originals, window, crowd))
-        shared = store(_with_shared_anchor(fragments))
-        rivals = _fetch(texts, shared.where("anchor is not null")).repartition("anchor")
+        shared = store(_with_shared_anchor(fragments, window))
+        rivals = _fetch(texts, shared.where("anchor is not null"), window).repartition("anchor")
         found = rivals.sortWithinPartitions("anchor").mapInArrow(compare_fragments, SPAN_SCHEMA)
         folded = copies.union(shared.where("anchor is null").drop("anchor"))
         return checkpointed(_merged(folded.union(found)))
@@ -153,22 +153,28 @@ def _crowded_anchors(texts: DataFrame, window: int, crowd: int) -> np.ndarray:
     return np.sort(crowded.toArrow()["anchor"].to_numpy())
 
 
-def _with_shared_anchor(fragments: DataFrame) -> DataFrame:
-    """Keep folded copies, with a null anchor, and all other fragments that share theirs."""
+def _with_shared_anchor(fragments: DataFrame, window: int) -> DataFrame:
+    """Keep folded copies, with a null anchor, and all other fragments that share theirs.
+
+    An anchor is renamed after the stretch in which it first occurs. Neighbouring anchors of a
+    repeated passage so become one, and the overlap of their fragments is sorted only once.
+    """
     group, content = Window.partitionBy("anchor"), F.col("content")
     counted = fragments.withColumn("n_sharing", F.count("*").over(group))
     equals = group.orderBy(content).rangeBetween(Window.currentRow, Window.currentRow)
     previous = F.lag(content).over(group.orderBy(content, "doc_id", "start"))
     is_folded = (F.count("*").over(equals) > MOST_SORTED_COPIES) & content.eqNullSafe(previous)
-    anchor = F.when(content.isNotNull() & ~is_folded, F.col("anchor")).alias("anchor")
-    return counted.where("content is null or n_sharing > 1").select(
-        "doc_id", "start", "end", anchor
-    )
+    first = F.min(F.struct("doc_id", "start")).over(group)
+    stretch = F.xxhash64(first.doc_id, bucket_of(first.start, 3 * window // 2))
+    anchor = F.when(content.isNotNull() & ~is_folded, stretch).alias("anchor")
+    shared = counted.where("content is null or n_sharing > 1")
+    return shared.select("doc_id", "start", "end", anchor)
 
 
-def _fetch(texts: DataFrame, fragments: DataFrame) -> DataFrame:
+def _fetch(texts: DataFrame, fragments: DataFrame, window: int) -> DataFrame:
+    """Add each fragment's ``text``, joining those of one anchor whose windows follow each other."""
     wanted = fragments.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end", "anchor")).alias("wanted")
+        F.sort_array(F.collect_list(F.struct("start", "end", "anchor"))).alias("wanted")
     )
 
     def slice_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,6 +182,10 @@ def _fetch(texts: DataFrame, fragments: DataFrame) -> DataFrame:
             data, offsets = text_bytes(batch["text"])
             places, owners = flat_lists(batch["wanted"])
             starts, ends, anchors = (field.to_numpy() for field in places.flatten())
+            n_skipped = starts - offsets_of(ends - starts - window + 1)[:-1]
+            joined = run_offsets(owners, anchors, n_skipped)
+            starts, anchors, owners = (values[joined[:-1]] for values in (starts, anchors, owners))
+            ends = ends[joined[1:] - 1]
             content = data[ranges(offsets[owners] + starts, ends - starts)]
             text = binary_array(content, offsets_of(ends - starts))
             columns = [batch["doc_id"].take(owners), starts, anchors, text]
