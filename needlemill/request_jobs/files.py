@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.automata.tables import pattern_table
+from needlemill.automata.loading import load_automata
 from needlemill.operators.pieces import join_pieces
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.concurrency import run_together
@@ -19,7 +19,6 @@ from needlemill.request_jobs.matching import (
 from needlemill.sinks.files import store_files
 from needlemill.sinks.reports import report_files, report_name
 from needlemill.sinks.tables import store_table
-from needlemill.sources.automaton_files import read_automaton_folder
 from needlemill.sources.folders import file_id
 from needlemill.sources.large_files import load_text_pieces
 from needlemill.sources.pattern_files import NO_PATTERNS, file_patterns, load_report
@@ -69,15 +68,16 @@ def search_automaton_requests(
 ) -> DataFrame:
     """Search each request's ``text``, or else its file, with ``<automaton_id>.json``.
 
-    The automaton is rebuilt from its patterns, so flaws in its stored transitions and failure links
-    cannot cost a match. Writes ``<folder>/failed`` and ``<folder>/matches``; returns the latter.
+    An automaton may have any size. It is rebuilt from its patterns, so flaws in its stored
+    transitions and failure links cannot cost a match. Writes ``<folder>/failed`` and
+    ``<folder>/matches``; returns the latter.
 
     Args:
         files: decoded text files, by ``file_id``.
     """
-    parsed = read_automaton_folder(requests.sparkSession, automaton_folder)
-    automata = checkpointed(parsed.drop("edges", "pattern_map", "content"))
-    readable = hinted_by_size(automata.where("readable").select("automaton_id", "readable"))
+    loaded = load_automata(requests.sparkSession, automaton_folder)
+    sound = loaded.automata.where(F.col("problem").isNull())
+    readable = hinted_by_size(sound.select("automaton_id", F.lit(True).alias("readable")))
     is_literal = F.col("text").isNotNull()
     reason = F.when(F.col("readable").isNull(), "unreadable_patterns").when(
         ~is_literal, F.col("file_problem")
@@ -94,7 +94,8 @@ def search_automaton_requests(
         reason.alias("reason"),
     )
     accepted = _set_failures_aside(resolved, folder)
-    search = PatternSearch(pattern_table(automata).toDF("list_key", "pattern"), by="list_key")
+    patterns = checkpointed(loaded.patterns.toDF("list_key", "pattern"))
+    search = PatternSearch(patterns, by="list_key")
     segments = literal_segments(named).unionByName(file_segments(files))
     matches = match_requests(accepted, search, segments).select(
         "request_id", "automaton_id", F.col("position").cast("int"), "pattern"

@@ -1,7 +1,7 @@
-"""Folders of files, each read whole as ``(file_name, content)``.
+"""Folders of files: listed, watched, or read whole as ``(file_name, content)``.
 
-``file_name`` is the path below the folder. A file may hold up to 2 GiB; for longer ones see
-:mod:`needlemill.sources.large_files`.
+``file_name`` is the path below the folder. A row holds less than 2 GiB, so the searches read their
+files through :mod:`needlemill.sources.ranges` instead.
 
 Spark's own file sources keep their listing on one machine, give no row for an empty file, and pass
 over names that start with a dot or an underscore. So folders are listed and read by tasks here.
@@ -23,7 +23,9 @@ from needlemill.plans.storage import absolute_uri, arrow_uri, checkpointed, exis
 from needlemill.sinks.versions import MARKER, UNFINISHED
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING_SCHEMA = "file_name string, size long"
 FILES_PER_TASK = 1_024
+MOST_ROW_BYTES = 2**31 - 2**20
 
 
 def read_folder(spark: SparkSession, folder: str, expected: DataFrame | None = None) -> DataFrame:
@@ -37,8 +39,12 @@ def read_folder(spark: SparkSession, folder: str, expected: DataFrame | None = N
 
     Raises:
         FileNotFoundError: if there is no such folder or file.
+        ValueError: if a file cannot be one row; none is opened then.
     """
     uri, listed = list_files(spark, folder)
+    too_large = listed.where(F.col("size") > MOST_ROW_BYTES).agg(F.min("file_name")).first()[0]
+    if too_large:
+        raise ValueError(f"{too_large} is too large for a row, and has to be read by ranges")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
@@ -63,14 +69,13 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None) -> Data
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files that appear in a folder. An empty file starts a batch but gives no row.
+    """Start a batch whenever files appear in a folder; :func:`batch_file_names` tells which.
 
     A name that starts with a dot or an underscore marks a file that is still being written; it has
     arrived once it is renamed.
     """
     reader = file_stream_reader(spark, files_per_batch).option("recursiveFileLookup", True)
-    file_name = name_within(spark, folder, F.col("_metadata.file_path")).alias("file_name")
-    return reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA).select(file_name, "content")
+    return reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA).select("path")
 
 
 def batch_file_names(spark: SparkSession, folder: str, checkpoint: str, batch_id: int) -> DataFrame:
@@ -119,7 +124,7 @@ def list_files(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
 
     folders, files = one_row.select(F.lit("").alias("file_name")), None
     while files is None or not folders.isEmpty():
-        children = checkpointed(folders.mapInArrow(list_children, "file_name string, size long"))
+        children = checkpointed(folders.mapInArrow(list_children, LISTING_SCHEMA))
         found = children.where(F.col("size").isNotNull())
         files = found if files is None else files.union(found)
         folders = children.where(F.col("size").isNull())
@@ -127,6 +132,22 @@ def list_files(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     return uri, files
 
 
+def look_up_files(folder: str, names: DataFrame) -> tuple[str, DataFrame]:
+    """As :func:`list_files`, for those ``file_name`` values that exist; nothing is listed."""
+    spark = names.sparkSession
+    uri = arrow_uri(spark, folder)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            paths = [f"{root}/{name}" for name in batch["file_name"].to_pylist()]
+            sizes = [entry.size for entry in file_system.get_file_info(paths)]
+            yield batch.append_column("size", pa.array(sizes, pa.int64()))
+
+    dealt = names.select("file_name").repartition(spark.sparkContext.defaultParallelism)
+    return uri, checkpointed(dealt.mapInArrow(look_up, LISTING_SCHEMA)).dropna()
+
+
 def _children(
     folders: Iterator[pa.RecordBatch], file_system: FileSystem, root: str
 ) -> Iterator[pa.RecordBatch]:

@@ -14,8 +14,9 @@ from needlemill.plans.joins import lookup_table
 from needlemill.plans.limits import limits_of
 from needlemill.plans.ordered import with_preceding
 from needlemill.plans.partitioning import bucket_of
-from needlemill.plans.storage import arrow_uri, work_folder
+from needlemill.plans.storage import arrow_uri, checkpointed, work_folder
 from needlemill.sinks.tables import store_table
+from needlemill.sources.folders import look_up_files
 from needlemill.sources.ranges import RANGE_KEY, FileRanges
 from needlemill.sources.text_files import MISSING, OK, UNDECODABLE
 
@@ -56,29 +57,27 @@ def load_text_pieces(
     if whole_lines:
         facts["n_lines"] = count_disjoint(fold_line_ends(text), F.lit("\n"))
     raw = store_table(raw.withColumns(facts), work_folder(spark, "pieces"), "raw")
-
-    spoiled = lookup_table(raw.where(~F.col("is_valid")).select("file_name", "is_valid").distinct())
-    pieces = raw.join(spoiled, "file_name", "left_anti")
-    pieces = pieces.select(*RANGE_KEY, fold_line_ends(text).alias("text"))
-    if whole_lines:
-        counted = with_preceding(
-            raw.select(*RANGE_KEY, "n_lines"),
-            ["file_name"],
-            ["seq"],
-            bucket=bucket_of(F.col("seq"), limits.bucket_rows),
-            sums={"lines_before": F.col("n_lines")},
-        )
-        pieces = pieces.join(lookup_table(counted.drop("n_lines")), RANGE_KEY)
-
-    files = ranges.files
-    if expected is not None:
-        files = files.join(expected.select("file_name").distinct(), "file_name", "full")
-    status = F.when(F.isnull("size"), MISSING).when(F.isnull("is_valid"), OK).otherwise(UNDECODABLE)
-    return TextFiles(
-        files.join(spoiled, "file_name", "left").select("file_name", status.alias("status")),
-        pieces,
-        raw.join(spoiled, "file_name", "left_semi").select(*RANGE_KEY, "content"),
+    loaded = _decoded(raw, ranges.files, expected)
+    if not whole_lines:
+        return loaded
+    counted = with_preceding(
+        raw.select(*RANGE_KEY, "n_lines"),
+        ["file_name"],
+        ["seq"],
+        bucket=bucket_of(F.col("seq"), limits.bucket_rows),
+        sums={"lines_before": F.col("n_lines")},
     )
+    numbered = loaded.pieces.join(lookup_table(counted.drop("n_lines")), RANGE_KEY)
+    return loaded._replace(pieces=numbered)
+
+
+def load_named_files(folder: str, names: DataFrame) -> TextFiles:
+    """Read the files with these distinct ``file_name`` values once, and look at no other."""
+    piece_bytes = limits_of(names.sparkSession).piece_bytes
+    ranges = FileRanges.of_listing(*look_up_files(folder, names), piece_bytes)
+    is_valid = F.is_valid_utf8(F.col("content").cast("string"))
+    raw = ranges.read(_read_piece, "content binary").withColumn("is_valid", is_valid)
+    return _decoded(checkpointed(raw), ranges.files, names)
 
 
 def read_file_pieces(spark: SparkSession, path: str, piece_bytes: int | None = None) -> DataFrame:
@@ -108,6 +107,20 @@ def spool(spark: SparkSession, source: BinaryIO) -> str:
     return f"{folder}/text"
 
 
+def _decoded(raw: DataFrame, files: DataFrame, expected: DataFrame | None) -> TextFiles:
+    """Sort stored ranges by whether all of their file ``is_valid``."""
+    spoiled = lookup_table(raw.where(~F.col("is_valid")).select("file_name", "is_valid").distinct())
+    if expected is not None:
+        files = files.join(expected.select("file_name").distinct(), "file_name", "full")
+    status = F.when(F.isnull("size"), MISSING).when(F.isnull("is_valid"), OK).otherwise(UNDECODABLE)
+    text = fold_line_ends(F.col("content").cast("string")).alias("text")
+    return TextFiles(
+        files.join(spoiled, "file_name", "left").select("file_name", status.alias("status")),
+        raw.join(spoiled, "file_name", "left_anti").select(*RANGE_KEY, text),
+        raw.join(spoiled, "file_name", "left_semi").select(*RANGE_KEY, "content"),
+    )
+
+
 def _read_piece(file: pa.NativeFile, start: int, size: int) -> dict:
     """Read a byte range, with both ends moved past any code point or CRLF that they would cut."""
     n_before = min(start, 1)

@@ -42,7 +42,11 @@ class FileRanges:
         Raises:
             FileNotFoundError: if there is no such folder or file.
         """
-        uri, files = list_files(spark, path)
+        return cls.of_listing(*list_files(spark, path), range_bytes)
+
+    @classmethod
+    def of_listing(cls, uri: str, files: DataFrame, range_bytes: int) -> Self:
+        """Divide the stored ``(file_name, size)`` of some files below ``uri``."""
         last = F.greatest(bucket_of(F.col("size") - 1, range_bytes), F.lit(0))
         sized = files.withColumn("last", last)
         n_tasks = reading_tasks(sized, F.col("last") + 1)

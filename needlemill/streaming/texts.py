@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from needlemill.dictionary.store import load_search
 from needlemill.operators.alphabets import with_first_violation
 from needlemill.operators.history import PatternHistory
+from needlemill.operators.pieces import find_in_pieces
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import hinted_by_size
@@ -16,7 +17,8 @@ from needlemill.plans.partitioning import spread
 from needlemill.plans.storage import checkpointed, exists
 from needlemill.sinks.tables import read_batches, store_batch
 from needlemill.sources.folders import batch_file_names, watch_folder
-from needlemill.sources.text_files import OK, decodable, decode_files, undecodable
+from needlemill.sources.large_files import load_named_files
+from needlemill.sources.text_files import OK
 from needlemill.streaming.runner import checkpoint_of, start, start_batches
 
 SEARCHED = "searched"
@@ -111,24 +113,24 @@ def start_folder_search(
 ) -> StreamingQuery:
     """Search each file that is moved into ``inbox`` once, and log it for :func:`read_file_log`.
 
-    Files that are not UTF-8 go to ``<folder>/quarantine``.
+    Files may have any size, since all tasks read them by ranges. Those that are not UTF-8 go to
+    ``<folder>/quarantine``, in pieces. One that is gone before its batch is logged as missing.
     """
     is_searched = F.col("status") == OK
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        filled = checkpointed(decode_files(spread(batch)))
         names = batch_file_names(batch.sparkSession, inbox, checkpoint_of(folder), batch_id)
-        empty = names.join(filled, "file_name", "left_anti").withColumn("content", F.lit(b""))
-        files = filled.unionByName(decode_files(empty))
-        found = search.matches(decodable(filled, "file_name"))
+        files, pieces, undecodable = load_named_files(inbox, names)
+        found = find_in_pieces(pieces, "file_name", search).drop("end_seq", "crosses_pieces")
         matches, _ = run_together(
             batch.sparkSession,
             partial(store_batch, found, folder, "matches", batch_id),
-            partial(store_batch, undecodable(filled), folder, "quarantine", batch_id),
-        )
-        log = _with_totals(files, matches, "file_name", is_searched).select(
-            "file_name", "status", F.length("text").cast("long").alias("n_chars"), "n_matches"
+            partial(store_batch, undecodable, folder, "quarantine", batch_id),
         )
+        lengths = pieces.groupBy("file_name").agg(F.sum(F.length("text")).alias("n_chars"))
+        n_chars = F.when(is_searched, F.coalesce("n_chars", F.lit(0)))
+        measured = files.join(lengths, "file_name", "left").withColumn("n_chars", n_chars)
+        log = _with_totals(measured, matches, "file_name", is_searched)
         store_batch(log.replace(OK, SEARCHED, "status"), folder, "files", batch_id)
 
     return start_batches(watch_folder(spark, inbox, files_per_batch), process, folder, interval)

@@ -11,6 +11,7 @@ from needlemill.sinks.files import write_files, write_fragments
 from needlemill.sinks.keyed_table import KeyedTable
 from needlemill.sinks.reports import read_csv_reports, read_text_reports, report_files
 from needlemill.sinks.tables import read_batches, read_stored, store_batch, store_table
+from needlemill.sources import folders
 from needlemill.sources.feeds import in_batches
 from needlemill.sources.folders import file_id, read_folder
 from tests.brute_force.folders import text_report
@@ -131,6 +132,14 @@ def test_files_read_back_with_their_names_even_if_empty_or_hidden(spark, tmp_pat
     assert "LocalTableScan" not in final_plan(read_folder(spark, folder))
 
 
+def test_a_file_too_large_for_a_row_is_named_before_any_is_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "MOST_ROW_BYTES", 3)
+    (tmp_path / "fitting").write_text("abc")
+    (tmp_path / "genome").write_text("ACGT")
+    with pytest.raises(ValueError, match="genome is too large"):
+        read_folder(spark, str(tmp_path))
+
+
 def test_files_are_put_together_from_fragments_across_tasks(cramped, tmp_path):
     contents = {"a": range(3), "b/large": range(500), **{f"c{n}": range(n + 1) for n in range(9)}}
     rows = [(name, n, f"{n},") for name, numbers in contents.items() for n in numbers]

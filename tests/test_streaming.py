@@ -8,14 +8,17 @@ from pyspark.errors import StreamingQueryException
 
 from needlemill.jobs.build import build_compact
 from needlemill.operators.history import PatternHistory
+from needlemill.operators.search import PatternSearch
 from needlemill.queries import inputs
 from needlemill.sinks.tables import read_batches
 from needlemill.sources.folders import file_id
+from needlemill.sources.literals import patterns_from_values
 from needlemill.sources.tables import read_table
 from needlemill.streaming import pipes, runner, texts, totals
 from tests.brute_force import streams
+from tests.brute_force.basics import search
 from tests.odd_warehouse import write_table
-from tests.support import assert_rows, settings, shuffled_rows
+from tests.support import assert_rows, limits, settings, shuffled_rows
 
 N_WAVES = 3
 CRASHING_BATCH = 1
@@ -119,6 +122,33 @@ def test_folder_search(spark, odd, standing, tmp_path, out):
     assert_rows(log, streams.stream_file_drop_search(odd))
 
 
+def test_a_watched_file_may_exceed_a_row_or_vanish_before_its_replay(spark, tmp_path, out):
+    inbox, patterns, text = tmp_path / "in box", ["é\nAB", "ABA", "A" * 30], "ABABAé\n" * 9 + "A" * 40
+    (inbox / "late").mkdir(parents=True)
+    prepared = PatternSearch(patterns_from_values(spark, patterns))
+    start = partial(texts.start_folder_search, spark, str(inbox), prepared, out)
+    smallest_row = settings(spark, {"spark.sql.sources.binaryFile.maxLength": 16})
+    with smallest_row, limits(spark, piece_bytes=7, segment_pieces=2):
+        (inbox / "50%+.txt").write_bytes(text.replace("\n", "\r\n").encode())
+        start().awaitTermination()
+        # Made up for the test: a file whose last byte is not UTF-8.
+        (inbox / "late/spoiled").write_bytes(b"ABA" * 9 + b"\xff")
+        (gone := inbox / "gone").write_text("ABA")
+        with pytest.raises(StreamingQueryException, match="planned crash"):
+            start().awaitTermination()
+        gone.unlink()
+        start().awaitTermination()
+
+    found = [("50%+.txt", *match) for match in search(text, patterns)]
+    unsearched = [("late/spoiled", "undecodable", None, None), ("gone", "missing", None, None)]
+    log = [("50%+.txt", "searched", len(text), len(found)), *unsearched]
+    assert_rows(texts.read_file_log(spark, out), log)
+    stored = partial(read_batches, spark, out)
+    assert_rows(stored("matches", "file_name string, position bigint, pattern string"), found)
+    kept = stored("quarantine", "seq bigint, content binary").sort("seq").collect()
+    assert b"".join(row.content for row in kept) == (inbox / "late/spoiled").read_bytes()
+
+
 def test_hourly_counts(spark, odd, feed, standing, out):
     feed("texts", totals.start_hourly_counts, search=standing)
     assert_rows(totals.hourly_counts(spark, out).read(), streams.stream_hourly_match_counts(odd))
