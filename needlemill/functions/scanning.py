@@ -125,19 +125,23 @@ def list_part(patterns: pa.ChunkedArray) -> SimpleNamespace:
     return SimpleNamespace(patterns=by_length, matcher=None)
 
 
+def loose_matches(texts: pa.Array, parts: Iterable[SimpleNamespace]) -> Iterator[pa.RecordBatch]:
+    """Yield ``(position, pattern, owner)`` a few at a time; the owner is the row of the text."""
+    for part in parts:
+        part.matcher = part.matcher or _matcher(part.patterns)
+        for done, sizes, ends, ids in _scan_batch(texts, repeat(part.matcher)):
+            owners = done + np.repeat(np.arange(len(sizes)), sizes)
+            owners, columns = _each_match(owners, ends, ids, part.patterns)
+            yield pa.record_batch({**columns, "owner": owners})
+
+
 def scan_in_parts(
     texts: pa.Array, parts: Callable[[], Iterable[SimpleNamespace]]
 ) -> Iterator[pa.Array]:
     """Yield the ``MATCHES`` of whole texts for a list of which one part is held at a time."""
     for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), BYTES_PER_PASS):
-        some, found = texts[rows], []
-        for part in parts():
-            part.matcher = part.matcher or _matcher(part.patterns)
-            for done, sizes, ends, ids in _scan_batch(some, repeat(part.matcher)):
-                owners = done + np.repeat(np.arange(len(sizes)), sizes)
-                owners, columns = _each_match(owners, ends, ids, part.patterns)
-                found.append(pa.record_batch({**columns, "owner": owners}))
-        ordered = pa.concat_batches(found).sort_by("owner")
+        some = texts[rows]
+        ordered = pa.concat_batches(list(loose_matches(some, parts()))).sort_by("owner")
         matches = ordered.drop_columns("owner").to_struct_array()
         yield list_array(matches, ordered["owner"].to_numpy(), len(some))
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 from needlemill.functions import scanning
 from needlemill.operators.patterns import distinct_patterns
@@ -33,7 +34,7 @@ class RowSearch:
     def __init__(self, patterns: DataFrame):
         patterns, length = distinct_patterns(patterns), F.length("pattern")
         n_chars, longest = patterns.agg(F.sum(length), F.max(length)).first()
-        parts = _parts_of(patterns, n_chars or 0)
+        self._parts = parts = _parts_of(patterns, n_chars or 0)
 
         @F.arrow_udf(scanning.MATCHES.array_type)
         def find_in_row(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -42,6 +43,25 @@ class RowSearch:
 
         self.matches, self.overlap = find_in_row, (longest or 1) - 1
 
+    def table_function(self, id_type: str = "bigint") -> UserDefinedTableFunction:
+        """An Arrow function from a table of an id and a text to its ``(id, position, pattern)``.
+
+        It takes a batch of rows at a time, and hands its matches on as they are found. Ids may be
+        null or repeat.
+        """
+        parts = self._parts
+
+        class FindInTable:
+            def eval(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+                if rows.num_columns != 2:
+                    raise ValueError(f"Expected an id and a text, not {rows.schema.names}")
+                ids, texts = rows.columns
+                for found in scanning.loose_matches(texts.cast(pa.large_string()), parts()):
+                    yield found.drop_columns("owner").add_column(0, "id", ids.take(found["owner"]))
+
+        schema = f"id {id_type}, position int, pattern string"
+        return F.arrow_udtf(FindInTable, returnType=schema).asDeterministic()
+
 
 def _parts_of(patterns: DataFrame, n_chars: int) -> Callable[[], Iterable[SimpleNamespace]]:
     """Return a function that gives a worker the parts of a list."""

@@ -3,11 +3,12 @@
 ::
 
     SELECT t.doc_id, m.position, m.pattern FROM texts t, LATERAL find_all_matches(t.text) m
+    SELECT id, position, pattern FROM find_all_matches_in(TABLE(SELECT doc_id, text FROM texts))
 
 A table function's columns have their own alias, so a searched table may have any columns. Spark
 does not allow an Arrow table function after ``LATERAL``, and calls a plain Python one once per row.
-So each function here is written in SQL, around an Arrow function that returns an array. The
-optimizer inlines it, and no join or shuffle is left.
+So the first form is written in SQL, around an Arrow function that returns an array. The optimizer
+inlines it, and no join or shuffle is left. The second form is an Arrow table function.
 
 To keep the rows without a match, write ``LATERAL VIEW OUTER inline(find_all_matches_array(text))``.
 Spark 4.1 loses them when it inlines a ``LEFT JOIN LATERAL`` that has no condition.
@@ -41,19 +42,25 @@ CAST(NULL AS ARRAY<BINARY>)
 
 
 def register_list(
-    spark: SparkSession, patterns: DataFrame | Sequence[str], name: str = "find_all_matches"
+    spark: SparkSession,
+    patterns: DataFrame | Sequence[str],
+    name: str = "find_all_matches",
+    id_type: str = "bigint",
 ) -> None:
     """Make ``name(text)`` the table of a text's matches of one list, which is read now.
 
     ``name_array(text)`` gives the same as an array, for use in ``WHERE`` or in a stream's
-    aggregate.
+    aggregate. ``name_in(TABLE(...))`` takes two columns, an id of ``id_type`` and a text, and gives
+    ``(id, position, pattern)``.
 
     Raises:
         ValueError: if the name is not a plain word, or literals are missing or empty.
     """
     if not isinstance(patterns, DataFrame):
         patterns = patterns_from_values(spark, patterns)
-    _create_function(spark, _plain(name), RowSearch(patterns).matches, "text STRING", "text")
+    name, search = _plain(name), RowSearch(patterns)
+    _create_function(spark, name, search.matches, "text STRING", "text")
+    spark.udtf.register(f"{name}_in", search.table_function(id_type))
 
 
 def register_inline_search(spark: SparkSession, name: str = "find_patterns") -> None:

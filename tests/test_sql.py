@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.errors import PythonException
 
 from needlemill.functions.scanning import LONGEST_SCANNED_PATTERN
 from needlemill.queries.matches import find_all_motifs
@@ -28,6 +29,26 @@ def test_a_lateral_query_equals_the_operator_in_one_arrow_pass(session, odd):
     assert not any(word in plan for word in ("BatchEvalPython", "UDTF", "Join", "Exchange"))
 
 
+def test_an_arrow_table_function_takes_a_whole_table_in_batches(session, odd):
+    dna = "SELECT doc_id, text FROM texts WHERE kind = 'dna'"
+    found = session.sql(f"SELECT * FROM find_all_matches_in(TABLE({dna}))")
+    searched = [(row, matches) for row, matches in odd.standing_matches if row.kind == "dna"]
+    assert_rows(found, [(row.doc_id, *match) for row, matches in searched for match in matches])
+    plan = final_plan(found)
+    assert "ArrowEvalPythonUDTF" in plan and "EqualTo(kind,dna)" in plan
+    assert not any(word in plan for word in ("BatchEvalPython", "Join", "Exchange"))
+
+
+def test_a_table_may_have_ids_of_any_type_that_are_null_or_repeat(session):
+    register_list(session, ["AB", "B"], "pairs", id_type="string")
+    rows = "VALUES ('x', '😀AB'), ('x', 'B'), (NULL, 'B'), ('y', NULL), ('z', '')"
+    expected = [("x", 1, "AB"), ("x", 2, "B"), ("x", 0, "B"), (None, 0, "B")]
+    assert_rows(session.sql(f"SELECT * FROM pairs_in(TABLE({rows}))"), expected)
+    assert_rows(session.sql("SELECT * FROM pairs_in(TABLE(SELECT 'x', 'none'))"), [])
+    with pytest.raises(PythonException, match="Expected an id and a text"):
+        session.sql("SELECT * FROM pairs_in(TABLE(SELECT 'AB'))").collect()
+
+
 def test_the_searched_row_keeps_columns_of_any_name(session):
     register_list(session, ["AB", "B"], "pairs")
     statement = """
