@@ -4,6 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
+from needlemill.dictionary.numbered import NumberedDictionary, build_numbered
 from needlemill.dictionary.store import (
     extend_dictionary,
     index_dictionary,
@@ -25,10 +26,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
     "Dictionary",
+    "NumberedDictionary",
     "PatternSearch",
     "RowSearch",
     "TextIndex",
     "build_dictionary",
+    "build_numbered",
     "extend_dictionary",
     "find_in_pieces",
     "find_literal",

@@ -40,7 +40,7 @@ def _tell(message: str) -> None:
 
 
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _save(_pattern_list(spark, arguments), arguments.output, arguments.output_file, arguments.json)
+    _save(_pattern_list(spark, arguments), arguments.output, arguments.output_file, arguments)
 
 
 def _build_long(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -51,9 +51,11 @@ def _build_long(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _tell(f"Wrote {arguments.output}")
 
 
-def _save(patterns: PatternList, folder: str | None, file: str | None, as_json: bool) -> None:
+def _save(
+    patterns: PatternList, folder: str | None, file: str | None, arguments: argparse.Namespace
+) -> None:
     if folder:
-        _tell(f"Wrote {patterns.save(folder, as_json)}")
+        _tell(f"Wrote {patterns.save(folder, arguments.json, arguments.numbered)}")
     if file:
         patterns.save_file(file)
         _tell(f"Wrote {file}")
@@ -61,7 +63,7 @@ def _save(patterns: PatternList, folder: str | None, file: str | None, as_json:
 
 def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
     patterns = _pattern_list(spark, arguments)
-    _save(patterns, arguments.save, arguments.save_file, arguments.json)
+    _save(patterns, arguments.save, arguments.save_file, arguments)
     if arguments.text is not None:
         pieces = texts_from_values(spark, [arguments.text]).toDF("seq", "text")
     else:
@@ -193,5 +195,7 @@ def _list_options() -> argparse.ArgumentParser:
         default=True,
         help="save a transition for every state and symbol",
     )
-    options.add_argument("--json", action="store_true", help="save one JSON document, not tables")
+    form = options.add_mutually_exclusive_group()
+    form.add_argument("--json", action="store_true", help="save one JSON document, not tables")
+    form.add_argument("--numbered", action="store_true", help="save tables that suit long patterns")
     return options

@@ -19,13 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.dictionary.extension import changed_rows
-from needlemill.dictionary.tables import ROW_KEYS, TABLE_SCHEMAS, Dictionary, changed_states
+from needlemill.dictionary.numbered import NUMBERED_SCHEMAS, NumberedDictionary
+from needlemill.dictionary.tables import (
+    ROW_KEYS,
+    TABLE_SCHEMAS,
+    Dictionary,
+    DictionaryTables,
+    changed_states,
+)
 from needlemill.functions.strings import foreign_symbols
 from needlemill.operators.patterns import latest_edits
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import hinted_by_size, lookup_table
-from needlemill.plans.storage import checkpointed
+from needlemill.plans.storage import checkpointed, exists
 from needlemill.sinks.keyed_table import KeyedTable
 from needlemill.sinks.versions import MARKER, complete_versions, current_version, new_version
 
@@ -36,18 +43,20 @@ EDIT_SCHEMA = "set_id long, pattern string, edited_at timestamp_ntz, edit_id lon
 _COMPLETE = f"{LAST_TABLE}/{MARKER}"
 
 
-def save_dictionary(dictionary: Dictionary, folder: str) -> None:
+def save_dictionary(dictionary: DictionaryTables, folder: str) -> None:
     """Write all tables; they replace an earlier dictionary in the folder, and its changes."""
     _write_version(dictionary, new_version(dictionary.lists.sparkSession, f"{folder}/tables"))
 
 
-def load_dictionary(spark: SparkSession, folder: str) -> Dictionary:
-    """Read the current state of a saved dictionary.
+def load_dictionary(spark: SparkSession, folder: str) -> Dictionary | NumberedDictionary:
+    """Read the current state of a saved dictionary, of the kind that was saved.
 
     Raises:
         FileNotFoundError: if the folder holds no completely written dictionary.
     """
     build = _current_build(spark, folder)
+    if _is_numbered(spark, build):
+        return NumberedDictionary(**_read_tables(spark, build, NUMBERED_SCHEMAS))
     built, edits = _read_layers(spark, build), _edit_table(spark, build)
     if edits.next_number() == 0:
         return built
@@ -63,9 +72,12 @@ def extend_dictionary(folder: str, edits: DataFrame) -> DataFrame:
 
     A new symbol widens a derived alphabet. An edit that would widen an explicit one has no effect,
     and is listed in :func:`refused_edits`.
+
+    Raises:
+        ValueError: if the dictionary's states are numbered.
     """
     spark = edits.sparkSession
-    build, before = _current_build(spark, folder), load_dictionary(spark, folder)
+    build, before = _editable_build(spark, folder), load_dictionary(spark, folder)
     stored, arrived = _edit_table(spark, build), _admitted(latest_edits(edits), before, folder)
     known = stored.read(among=arrived.select(*ENTRY_KEY))
     stored.merge(latest_edits(arrived.unionByName(known)))
@@ -92,7 +104,7 @@ def compact_dictionary(spark: SparkSession, folder: str) -> None:
 
     Nothing is linked again. Deciding edits are kept, and the list of refused ones starts anew.
     """
-    build, path = _current_build(spark, folder), new_version(spark, f"{folder}/tables")
+    build, path = _editable_build(spark, folder), new_version(spark, f"{folder}/tables")
     if (edits := _edit_table(spark, build)).next_number():
         _edit_table(spark, path).merge(edits.read())
     _write_version(_read_layers(spark, build), path)
@@ -124,6 +136,16 @@ def _current_build(spark: SparkSession, folder: str) -> str:
     return current_version(spark, f"{folder}/tables", _COMPLETE)
 
 
+def _is_numbered(spark: SparkSession, build: str) -> bool:
+    return exists(spark, f"{build}/output_links")
+
+
+def _editable_build(spark: SparkSession, folder: str) -> str:
+    if _is_numbered(spark, build := _current_build(spark, folder)):
+        raise ValueError(f"The states in {folder} are numbered, so it can only be built anew")
+    return build
+
+
 def _revisions(spark: SparkSession, build: str) -> list[str]:
     return complete_versions(spark, f"{build}/revisions", _COMPLETE)
 
@@ -195,19 +217,23 @@ def _switched_off(built: Dictionary, entries: DataFrame) -> Dictionary:
     )
 
 
-def _write_version(dictionary: Dictionary, path: str) -> None:
+def _write_version(dictionary: DictionaryTables, path: str) -> None:
     spark = dictionary.lists.sparkSession
 
     def write(table: str) -> None:
         getattr(dictionary, table).write.parquet(f"{path}/{table}")
 
-    run_together(spark, *(partial(write, table) for table in TABLE_SCHEMAS if table != LAST_TABLE))
+    others = (table for table in vars(dictionary) if table != LAST_TABLE)
+    run_together(spark, *(partial(write, table) for table in others))
     write(LAST_TABLE)
 
 
 def _read_version(spark: SparkSession, path: str) -> Dictionary:
-    tables = {
+    return Dictionary(**_read_tables(spark, path, TABLE_SCHEMAS))
+
+
+def _read_tables(spark: SparkSession, path: str, schemas: dict[str, str]) -> dict[str, DataFrame]:
+    return {
         table: spark.read.schema(schema).parquet(f"{path}/{table}")
-        for table, schema in TABLE_SCHEMAS.items()
+        for table, schema in schemas.items()
     }
-    return Dictionary(**tables)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ ROW_KEYS = {
 
 
 @dataclass(frozen=True)
-class Dictionary:
-    """The tables of ``TABLE_SCHEMAS``.
+class DictionaryTables:
+    """What every dictionary has, however it names its states.
 
     Only ``precompute`` lists have failure transitions. ``is_explicit`` tells an alphabet that was
     given from one that was derived from the patterns.
@@ -53,16 +54,15 @@ class Dictionary:
     states: DataFrame
     transitions: DataFrame
     fail_links: DataFrame
-    outputs: DataFrame
 
     def search(self, per_list: bool = False) -> PatternSearch:
         """Prepare a search for the active patterns: of all lists, or of each text's ``set_id``."""
         return PatternSearch(self.patterns.where("active"), "set_id" if per_list else None)
 
-    def among(self, set_ids: DataFrame, how: str = "left_semi") -> "Dictionary":
+    def among(self, set_ids: DataFrame, how: str = "left_semi") -> Self:
         """The part that belongs to some lists or, with ``left_anti``, to all others."""
         tables = vars(self).items()
-        return Dictionary(**{name: rows.join(set_ids, "set_id", how) for name, rows in tables})
+        return type(self)(**{name: rows.join(set_ids, "set_id", how) for name, rows in tables})
 
     def sizes(self, **tables: str) -> DataFrame:
         """Count rows per list, as in ``sizes(n_states="states")``."""
@@ -74,6 +74,13 @@ class Dictionary:
         return reduce(DataFrame.unionByName, tagged).groupBy("set_id").agg(*counts)
 
 
+@dataclass(frozen=True)
+class Dictionary(DictionaryTables):
+    """The tables of ``TABLE_SCHEMAS``, in which a state is named by its text."""
+
+    outputs: DataFrame
+
+
 def as_sole_list(patterns: DataFrame) -> DataFrame:
     """Put all patterns into one list."""
     return patterns.withColumn("set_id", F.lit(SOLE_LIST).cast("long"))
@@ -86,6 +93,16 @@ def list_alphabets(entries: DataFrame, options: DataFrame) -> DataFrame:
     return lists.withColumn("alphabet", F.array_join(widened, "")).drop("symbols")
 
 
+def resolved_lists(entries: DataFrame, options: DataFrame | None, precompute: bool) -> DataFrame:
+    """Return the stored table ``lists`` of some entries, with defaults for missing options."""
+    if options is None:
+        options = no_rows(entries.sparkSession, OPTIONS_SCHEMA)
+    if "is_explicit" not in options.columns:
+        options = options.withColumn("is_explicit", is_filled(F.col("alphabet")))
+    defaults = {"precompute": precompute, "is_explicit": False}
+    return checkpointed(list_alphabets(entries, options).fillna(defaults))
+
+
 def build_dictionary(
     entries: DataFrame, options: DataFrame | None = None, precompute: bool = True
 ) -> Dictionary:
@@ -97,13 +114,8 @@ def build_dictionary(
         options: ``(set_id, alphabet, precompute)`` for any of the lists, or an earlier ``lists``.
         precompute: the default for lists whose options do not say.
     """
-    if options is None:
-        options = no_rows(entries.sparkSession, OPTIONS_SCHEMA)
-    if "is_explicit" not in options.columns:
-        options = options.withColumn("is_explicit", is_filled(F.col("alphabet")))
     entries = checkpointed(entries.select("set_id", "pattern", "active"))
-    defaults = {"precompute": precompute, "is_explicit": False}
-    lists = checkpointed(list_alphabets(entries, options).fillna(defaults))
+    lists = resolved_lists(entries, options, precompute)
     precomputed = lists.where("precompute")
     if precomputed.isEmpty():
         linked = checkpointed(links.link_states(trie_states(entries)))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from needlemill.automata.writing import store_documents
 from needlemill.dictionary.export import STATE_RECORD_SCHEMA, list_documents, state_records
 from needlemill.dictionary.long_patterns import LongAutomata, build_long_automata
+from needlemill.dictionary.numbered import build_numbered
 from needlemill.dictionary.store import index_dictionary, load_dictionary, save_dictionary
 from needlemill.dictionary.tables import as_sole_list, build_dictionary
 from needlemill.operators.patterns import (
@@ -27,7 +28,11 @@ BUILT = "built"
 
 
 def build_from_lists(
-    sets: DataFrame, patterns: DataFrame, folder: str, per_list: bool = True
+    sets: DataFrame,
+    patterns: DataFrame,
+    folder: str,
+    per_list: bool = True,
+    numbered: bool = False,
 ) -> DataFrame:
     """Validate pattern lists, build each with its options and save the dictionary in a folder.
 
@@ -37,15 +42,19 @@ def build_from_lists(
         sets: ``(set_id, algorithm, alphabet, precompute)``.
         patterns: ``(set_id, pattern_id, pattern)``.
         per_list: which kind of search to prepare and save with the tables.
+        numbered: number the states instead of spelling them, as long patterns need; see
+            :mod:`needlemill.dictionary.numbered`.
 
     Returns:
         One row per list with its ``status``, ``warned``, and the sizes of its saved tables.
     """
     lists = review_lists(sets, patterns)
     _write_rejected(lists, folder)
-    entries = active_entries(used_entries(lists, patterns))
-    options = lists.select("set_id", "alphabet", "precompute")
-    save_dictionary(build_dictionary(entries, options), folder)
+    used, options = used_entries(lists, patterns), lists.select("set_id", "alphabet", "precompute")
+    if numbered:
+        save_dictionary(build_numbered(used, options), folder)
+    else:
+        save_dictionary(build_dictionary(active_entries(used), options), folder)
     index_dictionary(sets.sparkSession, folder, per_list)
     sizes = load_dictionary(sets.sparkSession, folder).sizes(
         n_patterns="patterns", n_symbols="alphabet", n_states="states", n_transitions="transitions"

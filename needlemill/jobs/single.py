@@ -65,17 +65,21 @@ class PatternList:
     precompute: bool = True
     search: PatternSearch | None = None
 
-    def save(self, folder: str, as_json: bool = False) -> str:
+    def save(self, folder: str, as_json: bool = False, numbered: bool = False) -> str:
         """Save the list as dictionary tables or as one JSON file; return the path to load.
 
+        Args:
+            numbered: number the states in the tables too, as they are in JSON.
+
         Raises:
             ValueError: if the list is not valid; an earlier dictionary is then left alone.
         """
         self._checked()
+        options, entries = self._options(), as_sole_list(self.entries)
         if not as_json:
-            build_from_lists(self._options(), as_sole_list(self.entries), folder, per_list=False)
+            build_from_lists(options, entries, folder, per_list=False, numbered=numbered)
             return folder
-        build_documents(self._options(), as_sole_list(self.entries), folder)
+        build_documents(options, entries, folder)
         documents = current_version(self.entries.sparkSession, f"{folder}/automata")
         return f"{documents}/{SOLE_LIST}.json"
 
