@@ -23,7 +23,7 @@ from needlemill.operators.patterns import (
     classify_entries,
     distinct_patterns,
 )
-from needlemill.plans.joins import hinted_by_size, lookup_table
+from needlemill.plans.joins import hinted_by_size, lookup_table, shuffled
 from needlemill.plans.ordered import with_row_number
 from needlemill.plans.storage import work_folder
 from needlemill.queries import inputs
@@ -104,6 +104,18 @@ def build_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.build_from_lists(*_lists(spark, data_dir), work_folder(spark, "dictionaries"))
 
 
+def build_numbered_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every valid list with numbered states; read back each state's pattern and links."""
+    folder, key = work_folder(spark, "numbered-dictionaries"), ["set_id", "state_id"]
+    build.build_from_lists(*_lists(spark, data_dir), folder, numbered=True)
+    saved = load_dictionary(spark, folder)
+    n_transitions = saved.transitions.groupBy(key).agg(F.count("*").alias("n_transitions"))
+    states = saved.states
+    for facts in (saved.patterns, saved.fail_links, saved.output_links, n_transitions):
+        states = states.join(shuffled(facts), key, "left")
+    return states.drop("accepting", "active").fillna(0, "n_transitions")
+
+
 def build_single_pattern_automata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each single-pattern list as a JSON automaton, and read its failure function back."""
     sets, patterns = _lists(spark, data_dir)

@@ -31,6 +31,10 @@ FROM {texts} AS searched
 JOIN LATERAL find_all_matches(searched.text) AS found
 JOIN listed ON listed.pattern = found.pattern
 """
+MATCHES_OF_A_TABLE = """
+SELECT id AS doc_id, position, pattern
+FROM find_probes_in(TABLE(SELECT doc_id, text FROM {texts}))
+"""
 
 
 def find_one_overlapping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +54,12 @@ def find_matches_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(MATCHES_WITH_MOTIF_IDS, motifs=motifs, texts=texts)
 
 
+def find_matches_by_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match of the probe panel, from an Arrow table function that is given all texts."""
+    register_list(spark, inputs.probes(spark, data_dir), "find_probes")
+    return spark.sql(MATCHES_OF_A_TABLE, texts=read_table(spark, data_dir, "texts"))
+
+
 def find_fragments_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a few very common inline patterns in the document collection."""
     documents = read_table(spark, data_dir, "documents", "doc_id", "text")

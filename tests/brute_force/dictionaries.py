@@ -137,6 +137,20 @@ def build_dictionaries(house):
         yield row.set_id, problem or "built", len(used) < len(entries), *sizes
 
 
+def build_numbered_dictionaries(house):
+    for row in house.pattern_sets:
+        entries = house.entries.get(row.set_id, [])
+        problem, used, allowed = review(entries, row.algorithm, row.alphabet)
+        if problem:
+            continue
+        ids, accepted = states_of(used), set(used)
+        n_children = Counter(state[:-1] for state in ids if state)
+        for state, (*edge, fail_id, accepts) in zip(ids, numbered_records(used)):
+            output_id = next(map(ids.get, ending_patterns(state[1:], accepted)), None)
+            n_transitions = n_children[state] if row.precompute is False else len(allowed)
+            yield row.set_id, *edge, state if accepts else None, fail_id, output_id, n_transitions
+
+
 def build_single_pattern_automata(house):
     for row in house.pattern_sets:
         entries = house.entries.get(row.set_id, [])

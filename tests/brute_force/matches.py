@@ -15,6 +15,10 @@ def find_all_motifs(house):
     ]
 
 
+def find_matches_by_table_function(house):
+    return [(row.doc_id, *match) for row in house.texts for match in search(row.text, house.probes)]
+
+
 def find_matches_in_sql(house):
     ids = grouped((row.pattern, row.motif_id) for row in house.motifs)
     return [

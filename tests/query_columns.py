@@ -6,6 +6,7 @@ COLUMNS = {
     "find_matches_in_sql": (
         "doc_id bigint, origin string, position int, pattern string, motif_id bigint"
     ),
+    "find_matches_by_table_function": "doc_id bigint, position int, pattern string",
     "find_fragments_in_documents": "doc_id bigint, position int, pattern string",
     "passages_in_documents": "doc_id bigint, item_id bigint, position int",
     "find_probes_by_rarest_anchors": "doc_id bigint, position int, pattern string",
@@ -113,6 +114,10 @@ COLUMNS = {
     "build_long_pattern_automata": (
         "stream_id bigint, state bigint, symbol string, fail_state bigint, accepting boolean"
     ),
+    "build_numbered_dictionaries": (
+        "set_id bigint, state_id bigint, parent_id bigint, symbol string, pattern string, "
+        "fail_id bigint, output_id bigint, n_transitions bigint"
+    ),
     "passage_automaton_states": (
         "state_id bigint, parent_id bigint, symbol string, fail_id bigint, accepting boolean"
     ),
