@@ -2,20 +2,23 @@
 
 This is the construction of Bauer, Cox, Rosone and Sciortino ("Lightweight LCP construction for
 next-generation sequencing datasets", 2012). Each round extends every string's newest suffix by one
-symbol. It reads the previous round's files once from start to end, and writes the next ones with
-the new suffixes merged in. No two suffixes are ever compared.
+symbol. It reads the previous round's file once from start to end, and writes the next one with the
+new suffixes merged in. No two suffixes are ever compared.
+
+A file holds each row's symbol beside its common prefix, and two files take turns. So a round opens
+two files and does nothing else that a remote file system would have to answer.
 """
 
-from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 
 from needlemill.functions.ragged import offsets_of
 
 BLOCK_SYMBOLS = 1 << 17
-FILE_KINDS = ("bwt", "lcp")
+FILE_NAMES = ("even", "odd")
 MARKER = 0
 
 
@@ -46,7 +49,7 @@ def sort_suffixes(
     """Sort the suffixes of one or more strings that lie end to end in ``data``.
 
     The work is the size of the collection times half the length of a string, so this suits many
-    short strings. ``folder`` takes the files of two rounds at a time, and is left as it was.
+    short strings. ``folder`` takes two files, and is left as it was.
     """
     lengths = np.diff(offsets)
     longest = int(lengths.max())
@@ -73,7 +76,11 @@ def sort_suffixes(
         rows = (offsets_of(extension.n_seen)[symbols] + extension.ranks)[order]
         starts, above, below = starts[order], extension.above[order], extension.below[order]
 
-    bwt, lcp = (_take_file(folder, f"{k}-{longest}", t) for k, t in zip(FILE_KINDS, types))
+    with folder.open_input_stream(FILE_NAMES[longest % 2]) as source:
+        records = np.frombuffer(source.read(), _record_type(*types))
+    for name in FILE_NAMES[: longest + 1]:
+        folder.delete_file(name)
+    bwt, lcp = records["bwt"].astype(types[0]), records["lcp"]
     return SuffixOrder(_suffix_starts(bwt, offsets)[n_begun:], lcp[n_begun:])
 
 
@@ -133,12 +140,11 @@ def _write_round(
     extension: _Extension,
     block_symbols: int,
 ) -> None:
-    """Merge a column into the files of the previous round, and show each block to ``extension``."""
-    earlier = [f"{kind}-{number - 1}" for kind in FILE_KINDS] if number else []
-    current = [f"{kind}-{number}" for kind in FILE_KINDS]
-    with ExitStack() as files:
-        sources = [files.enter_context(folder.open_input_stream(name)) for name in earlier]
-        sinks = [files.enter_context(folder.open_output_stream(name)) for name in current]
+    """Merge a column into the file of the previous round, and show each block to ``extension``."""
+    record = _record_type(column.symbols.dtype, column.common_above.dtype)
+    earlier, current = FILE_NAMES[1 - number % 2], FILE_NAMES[number % 2]
+    source = folder.open_input_stream(earlier) if number else pa.BufferReader(b"")
+    with source, folder.open_output_stream(current) as sink:
         for top in range(0, n_rows, block_symbols):
             size = min(block_symbols, n_rows - top)
             inserted = slice(*np.searchsorted(column.rows, [top, top + size]))
@@ -147,26 +153,21 @@ def _write_round(
             is_old = np.ones(size, bool)
             is_old[rows] = False
 
-            bwt = np.empty(size, column.symbols.dtype)
-            lcp = np.empty(size, column.common_above.dtype)
-            for block, source in zip((bwt, lcp), sources):
-                content = source.read((size - len(rows)) * block.itemsize)
-                block[is_old] = np.frombuffer(content, block.dtype)
+            block = np.empty(size, f"u{record.itemsize}")
+            content = source.read((size - len(rows)) * record.itemsize)
+            block[is_old] = np.frombuffer(content, block.dtype)
+            bwt, lcp = (block.view(record)[name] for name in record.names)
             bwt[rows] = column.symbols[inserted]
             lcp[column.rows[just_above] + 1 - top] = column.common_below[just_above]
             lcp[rows] = column.common_above[inserted]
-            for block, sink in zip((bwt, lcp), sinks):
-                sink.write(block)
-            extension.scan(bwt, lcp, ~is_old, inserted)
-    for name in earlier:
-        folder.delete_file(name)
+            sink.write(block)
+            extension.scan(bwt.astype(column.symbols.dtype), lcp, ~is_old, inserted)
 
 
-def _take_file(folder: FileSystem, name: str, dtype: np.dtype) -> np.ndarray:
-    with folder.open_input_stream(name) as source:
-        content = source.read()
-    folder.delete_file(name)
-    return np.frombuffer(content, dtype)
+def _record_type(symbol: np.dtype, common: np.dtype) -> np.dtype:
+    """A row in a file. Its two fields have one width, so that it can be moved as one number."""
+    field = np.promote_types(symbol, common)
+    return np.dtype([("bwt", field), ("lcp", field)])
 
 
 def _suffix_starts(bwt: np.ndarray, offsets: np.ndarray) -> np.ndarray:
