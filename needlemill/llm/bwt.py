@@ -5,19 +5,18 @@ next-generation sequencing datasets", 2012). Each round extends every string's n
 symbol. It reads the previous round's file once from start to end, and writes the next one with the
 new suffixes merged in. No two suffixes are ever compared.
 
-A file holds each row's symbol beside its common prefix, and two files take turns. So a round opens
-two files and does nothing else that a remote file system would have to answer.
+A file holds each row's symbol and common prefix as one number, and two files take turns. So a round
+opens two files and does nothing else that a remote file system would have to answer.
 """
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-from needlemill.functions.ragged import offsets_of
-
-BLOCK_SYMBOLS = 1 << 17
+BLOCK_SYMBOLS = 1 << 16
 FILE_NAMES = ("even", "odd")
 MARKER = 0
 
@@ -27,7 +26,7 @@ class SuffixOrder(NamedTuple):
 
     Attributes:
         starts: where each begins in the collection's buffer.
-        common: how many leading bytes it shares with the one before, within their strings.
+        common: how many leading symbols it shares with the one before, within their strings.
     """
 
     starts: np.ndarray
@@ -38,165 +37,161 @@ class _Column(NamedTuple):
     """The suffixes that one round inserts, by ascending row."""
 
     rows: np.ndarray
-    symbols: np.ndarray
+    starts: np.ndarray
     common_above: np.ndarray
     common_below: np.ndarray
 
 
+class _Block(NamedTuple):
+    """Rows of the transform: the symbol before each suffix, and its common prefix with the last."""
+
+    symbols: np.ndarray
+    common: np.ndarray
+    is_new: np.ndarray
+
+
 def sort_suffixes(
     data: np.ndarray, offsets: np.ndarray, folder: FileSystem, block_symbols: int = BLOCK_SYMBOLS
 ) -> SuffixOrder:
-    """Sort the suffixes of one or more strings that lie end to end in ``data``.
+    """Sort the suffixes of one or more strings of small whole numbers, which lie end to end.
 
     The work is the size of the collection times half the length of a string, so this suits many
     short strings. ``folder`` takes two files, and is left as it was.
     """
     lengths = np.diff(offsets)
-    longest = int(lengths.max())
-    codes = np.cumsum(np.bincount(data, minlength=256) > 0)
-    n_symbols = int(codes[-1]) + 1
-    types = np.min_scalar_type(n_symbols - 1), np.min_scalar_type(longest + 1)
-    preceding = np.insert(codes.astype(types[0])[data], 0, MARKER)
-
-    starts = rows = above = below = np.empty(0, np.int64)
-    n_begun = n_rows = 0
-    for column in range(longest, -1, -1):
+    longest, preceding = int(lengths.max()), np.append(np.int32(MARKER), data + np.int32(1))
+    counts = np.zeros(preceding.max() + 1, np.int32)
+    files = _Files(folder, len(counts), longest, block_symbols)
+    newest, n_begun = _Column(*np.empty((4, 0), np.int32)), 0
+    for place in range(longest, 0, -1):
         # Strings are aligned at their starts, so short ones begin late, with their empty suffix.
-        ends = offsets[1:][lengths == column]
-        starts = np.concatenate([ends, starts - 1])
-        rows = n_begun + np.concatenate([np.arange(len(ends)), len(ends) + rows])
-        above, below = (np.pad(common, (len(ends), 0)) for common in (above, below))
-        symbols = preceding[starts] if column else np.full(len(starts), MARKER, types[0])
-        n_begun, n_rows = n_begun + len(ends), n_rows + len(starts)
-
-        inserted = _Column(rows, symbols, above.astype(types[1]), below.astype(types[1]))
-        extension = _Extension(len(rows), n_symbols, longest + 1)
-        _write_round(folder, longest - column, inserted, n_rows, extension, block_symbols)
-        order = np.argsort(symbols, kind="stable")
-        rows = (offsets_of(extension.n_seen)[symbols] + extension.ranks)[order]
-        starts, above, below = starts[order], extension.above[order], extension.below[order]
-
-    with folder.open_input_stream(FILE_NAMES[longest % 2]) as source:
-        records = np.frombuffer(source.read(), _record_type(*types))
-    for name in FILE_NAMES[: longest + 1]:
-        folder.delete_file(name)
-    bwt, lcp = records["bwt"].astype(types[0]), records["lcp"]
-    return SuffixOrder(_suffix_starts(bwt, offsets)[n_begun:], lcp[n_begun:])
-
-
-class _Extension:
-    """Finds, block by block, where the inserted suffixes go once their symbol is put before them.
-
-    The extended suffix ranks as its symbol does among the equal symbols of the transform. With a
-    neighbour it shares one symbol more than the least common prefix between the two occurrences.
+        ends = offsets[1:][lengths == place]
+        newest, n_begun = _with_empty_suffixes(newest, ends, n_begun), n_begun + len(ends)
+        symbols = preceding.take(newest.starts)
+        np.add.at(counts, symbols, np.int32(1))
+        other_counts = counts.copy()
+        other_counts[symbols] = 0
+        rivals = _rows_with(other_counts == 0, files.insert(newest, symbols))
+        newest = _extended(newest, rivals, np.cumsum(other_counts, dtype=np.int32))
+
+    newest = _with_empty_suffixes(newest, offsets[1:][lengths == 0], n_begun)
+    whole = _joined(files.insert(newest, np.full(len(lengths), MARKER)))
+    starts = _suffix_starts(whole.symbols, offsets)
+    files.remove()
+    return SuffixOrder(starts[len(lengths) :], whole.common[len(lengths) :])
+
+
+class _Files:
+    """The rows so far, in a file that is only ever read or written from start to end."""
+
+    def __init__(self, folder: FileSystem, n_symbols: int, longest: int, block_symbols: int):
+        self._folder, self._block_symbols = folder, block_symbols
+        self._common_type, self._common_bits = np.min_scalar_type(longest), longest.bit_length()
+        self._record_type = np.min_scalar_type(n_symbols << self._common_bits)
+        self._n_rounds = self._n_rows = 0
+
+    def insert(self, column: _Column, symbols: np.ndarray) -> Iterator[_Block]:
+        """Merge a column into the last file, and yield each block as it goes into the next."""
+        earlier, current = FILE_NAMES[1 - self._n_rounds % 2], FILE_NAMES[self._n_rounds % 2]
+        source = self._folder.open_input_stream(earlier) if self._n_rounds else pa.BufferReader(b"")
+        self._n_rounds, self._n_rows = self._n_rounds + 1, self._n_rows + len(symbols)
+        bits, kind = self._common_bits, self._record_type
+        added = symbols.astype(kind) << bits | column.common_above.astype(kind)
+        with source, self._folder.open_output_stream(current) as sink:
+            for top in range(0, self._n_rows, self._block_symbols):
+                size = min(self._block_symbols, self._n_rows - top)
+                inside = slice(*np.searchsorted(column.rows, [top, top + size]))
+                just_above = slice(*np.searchsorted(column.rows, [top - 1, top + size - 1]))
+                rows, below = column.rows[inside] - top, column.rows[just_above] + 1 - top
+                records, is_new = np.zeros(size, kind), np.zeros(size, bool)
+                is_new[rows] = True
+                content = source.read((size - len(rows)) * kind.itemsize)
+                records[np.flatnonzero(~is_new)] = np.frombuffer(content, kind)
+                shared = column.common_below[just_above].astype(kind)
+                records[below] = records[below] >> bits << bits | shared
+                records[rows] = added[inside]
+                sink.write(records)
+                common = (records & (1 << bits) - 1).astype(self._common_type)
+                yield _Block(records >> bits, common, is_new)
+
+    def remove(self) -> None:
+        """Delete the files that the rounds have written."""
+        for name in FILE_NAMES[: self._n_rounds]:
+            self._folder.delete_file(name)
+
+
+def _with_empty_suffixes(column: _Column, ends: np.ndarray, n_earlier: int) -> _Column:
+    """Add empty suffixes behind the earlier ones; the rows of ``column`` do not count these yet."""
+    rows = n_earlier + np.concatenate([np.arange(len(ends)), len(ends) + column.rows])
+    none = np.zeros(len(ends), np.uint8)
+    above, below = np.append(none, column.common_above), np.append(none, column.common_below)
+    return _Column(rows, np.append(ends, column.starts), above, below)
+
+
+def _rows_with(is_wanted: np.ndarray, blocks: Iterator[_Block]) -> _Block:
+    """Keep the rows of some symbols, each with what it has in common with the last one kept."""
+    kept, since_last = [], None
+    for symbols, common, is_new in blocks:
+        rows = np.flatnonzero(is_wanted.take(symbols))
+        unlimited = np.full(1, np.iinfo(common.dtype).max, common.dtype)
+        least = np.minimum.reduceat(np.append(common, unlimited), np.append(0, rows + 1))
+        least[0] = min(least[0], since_last) if kept else 0
+        since_last = least[-1]
+        kept.append(_Block(symbols[rows], least[:-1], is_new[rows]))
+    return _joined(kept)
+
+
+def _extended(column: _Column, rivals: _Block, n_smaller_others: np.ndarray) -> _Column:
+    """Find where the inserted suffixes go once their symbol is put before them.
+
+    An extended suffix ranks as its symbol does among the equal symbols of the transform, which are
+    all in ``rivals``. With a neighbour it shares one symbol more than the least common prefix
+    between the two occurrences.
     """
-
-    def __init__(self, n_inserted: int, n_symbols: int, unlimited: int):
-        self.ranks, self.above, self.below = np.zeros((3, n_inserted), np.int64)
-        self.n_seen = np.zeros(n_symbols, np.int64)
-        self._unlimited = unlimited
-        self._least_since_last = np.full(n_symbols, -1)
-        self._waiting = np.full(n_symbols, -1)
-
-    def scan(self, bwt: np.ndarray, lcp: np.ndarray, is_new: np.ndarray, inserted: slice) -> None:
-        """Take in the next block, which holds the suffixes with the numbers ``inserted``."""
-        order = np.argsort(bwt, kind="stable")
-        alphabet = np.arange(len(self.n_seen)).astype(bwt.dtype)
-        groups = np.append(np.searchsorted(bwt, alphabet, sorter=order), len(bwt))
-        present = np.flatnonzero(np.diff(groups))
-        firsts, lasts = order[groups[present]], order[groups[present + 1] - 1]
-        lcp = np.append(lcp, np.full(2, self._unlimited, lcp.dtype))
-
-        to_first = self._least_since_last.copy()
-        to_first[present] = np.minimum(to_first[present], _prefix_minima(lcp, firsts + 1))
-        answered = present[self._waiting[present] >= 0]
-        self.below[self._waiting[answered]] = to_first[answered] + 1
-
-        rows = np.flatnonzero(is_new)
-        symbols = bwt[rows]
-        places = np.empty_like(rows)
-        places[np.argsort(symbols, kind="stable")] = np.flatnonzero(is_new.take(order))
-        symbols = symbols.astype(np.intp)
-        ranks = places - groups[symbols]
-        is_first, is_last = ranks == 0, places + 1 == groups[symbols + 1]
-        upward = _range_minima(lcp, order[places - ~is_first] + 1, rows + 1)
-        downward = _range_minima(lcp, rows + 1, order[places + ~is_last] + 1)
-        self.ranks[inserted] = self.n_seen[symbols] + ranks
-        self.above[inserted] = np.where(is_first, to_first[symbols], upward) + 1
-        self.below[inserted] = np.where(is_last, 0, downward + 1)
-
-        self.n_seen += np.diff(groups)
-        self._waiting[present] = -1
-        self._waiting[symbols[is_last]] = inserted.start + np.flatnonzero(is_last)
-        np.minimum(self._least_since_last, lcp.min(), out=self._least_since_last)
-        self._least_since_last[present] = _suffix_minima(lcp, lasts + 1)
-
-
-def _write_round(
-    folder: FileSystem,
-    number: int,
-    column: _Column,
-    n_rows: int,
-    extension: _Extension,
-    block_symbols: int,
-) -> None:
-    """Merge a column into the file of the previous round, and show each block to ``extension``."""
-    record = _record_type(column.symbols.dtype, column.common_above.dtype)
-    earlier, current = FILE_NAMES[1 - number % 2], FILE_NAMES[number % 2]
-    source = folder.open_input_stream(earlier) if number else pa.BufferReader(b"")
-    with source, folder.open_output_stream(current) as sink:
-        for top in range(0, n_rows, block_symbols):
-            size = min(block_symbols, n_rows - top)
-            inserted = slice(*np.searchsorted(column.rows, [top, top + size]))
-            just_above = slice(*np.searchsorted(column.rows, [top - 1, top + size - 1]))
-            rows = column.rows[inserted] - top
-            is_old = np.ones(size, bool)
-            is_old[rows] = False
-
-            block = np.empty(size, f"u{record.itemsize}")
-            content = source.read((size - len(rows)) * record.itemsize)
-            block[is_old] = np.frombuffer(content, block.dtype)
-            bwt, lcp = (block.view(record)[name] for name in record.names)
-            bwt[rows] = column.symbols[inserted]
-            lcp[column.rows[just_above] + 1 - top] = column.common_below[just_above]
-            lcp[rows] = column.common_above[inserted]
-            sink.write(block)
-            extension.scan(bwt.astype(column.symbols.dtype), lcp, ~is_old, inserted)
-
-
-def _record_type(symbol: np.dtype, common: np.dtype) -> np.dtype:
-    """A row in a file. Its two fields have one width, so that it can be moved as one number."""
-    field = np.promote_types(symbol, common)
-    return np.dtype([("bwt", field), ("lcp", field)])
+    order, symbols = _stably_sorted(rivals.symbols)
+    is_new = rivals.is_new.take(order)
+    places = np.flatnonzero(is_new)
+    pairs = np.flatnonzero((symbols[:-1] == symbols[1:]) & (is_new[:-1] | is_new[1:]))
+    common = np.zeros(len(order) + 1, rivals.common.dtype)
+    common[1:][pairs] = 1 + _range_minima(rivals.common[1:], order[pairs], order[1:][pairs])
+    numbers = np.cumsum(rivals.is_new, dtype=np.int32).take(order[places]) - 1
+    rows = places + n_smaller_others.take(symbols[places])
+    return _Column(rows, column.starts.take(numbers) - 1, common[places], common[1:][places])
 
 
 def _suffix_starts(bwt: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Walk all strings backwards through the transform, to learn where each row's suffix starts."""
-    extended = np.empty(len(bwt), np.int64)
-    extended[np.argsort(bwt, kind="stable")] = np.arange(len(bwt))
-    positions = offsets[1:][np.argsort(-np.diff(offsets), kind="stable")]
-    rows, starts = np.arange(len(positions)), np.empty(len(bwt), np.int64)
+    extended, n_strings = np.empty(len(bwt), np.int32), len(offsets) - 1
+    extended[_stably_sorted(bwt)[0]] = np.arange(len(bwt), dtype=np.int32)
+    positions = offsets[1:][np.argsort(-np.diff(offsets), kind="stable")].astype(np.int32)
+    rows, starts = np.arange(n_strings), np.empty(len(bwt), np.int32)
     while len(rows):
         starts[rows] = positions
-        goes_on = bwt[rows] != MARKER
-        rows, positions = extended[rows[goes_on]], positions[goes_on] - 1
+        rows = extended.take(rows)
+        goes_on = rows >= n_strings
+        rows, positions = rows[goes_on], positions[goes_on] - 1
     return starts
 
 
-def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The minima of ascending ranges; taken backwards, ``reduceat`` skips the gaps between them."""
-    return np.minimum.reduceat(values, np.column_stack([starts, ends])[::-1].ravel())[-2::-2]
+def _joined(blocks: Iterable[_Block]) -> _Block:
+    return _Block(*map(np.concatenate, zip(*blocks)))
 
 
-def _prefix_minima(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """``values[:end].min()`` for distinct ends, in one pass."""
-    borders = np.sort(ends)
-    parts = np.minimum.reduceat(values, np.append(0, borders))
-    return np.minimum.accumulate(parts)[np.searchsorted(borders, ends)]
+def _stably_sorted(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order and the sorted symbols; packing both into one key beats an indirect sort."""
+    keys = np.empty((len(symbols), 2), "<i4")
+    keys[:, 0], keys[:, 1] = np.arange(len(symbols), dtype=np.int32), symbols
+    keys.view("<i8").ravel().sort()
+    return keys[:, 0].astype(np.intp), keys[:, 1].copy()
 
 
-def _suffix_minima(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """``values[start:].min()`` for distinct starts, in one pass."""
-    borders = np.sort(starts)
-    parts = np.minimum.reduceat(values, borders)
-    return np.minimum.accumulate(parts[::-1])[::-1][np.searchsorted(borders, starts)]
+def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The minima of non-empty ranges, each from two overlapping ranges of a power of two."""
+    levels = np.frexp(ends - starts)[1] - 1
+    table = np.empty((levels.max(initial=0) + 1, len(values)), values.dtype)
+    table[0] = values
+    for level, shorter in enumerate(table[:-1]):
+        half = 1 << level
+        np.minimum(shorter[:-half], shorter[half:], out=table[level + 1, :-half])
+    firsts = levels * np.intp(len(values))
+    return np.minimum(table.take(firsts + starts), table.take(firsts + ends - (1 << levels)))

@@ -11,6 +11,9 @@ that equal *windows*, the strings of the least length that counts, always meet:
    collection's transform and common prefixes are built column by column (:mod:`bwt`), and show
    which of its windows are equal.
 
+A round rewrites the whole collection. To need few of them, a *symbol* is several bytes, ten for a
+window of 100, and a fragment enters as one string for each byte at which its symbols can start.
+
 Two kinds of copy would only swell the collections, and are folded into their first occurrence
 beforehand: equal documents, by their SHA-256, and fragments that occur more than
 ``MOST_SORTED_COPIES`` times, by two 64-bit hashes.
@@ -19,12 +22,14 @@ An anchor that very many different fragments share, as the edge of a popular pas
 overfill a collection. Its windows are their own anchors instead, which spreads them over all tasks.
 """
 
+import math
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,7 +111,7 @@ def repeated_spans(
         own_folder = f"{parent}/transform-{uuid.uuid4().hex}"
         file_system.create_dir(own_folder)
         try:
-            for collection, _ in whole_groups(batches, ["anchor"]):
+            for collection, _ in whole_groups(small_batches(batches), ["anchor"]):
                 yield _later_windows(collection, window, SubTreeFileSystem(own_folder, file_system))
         finally:
             file_system.delete_dir(own_folder)
@@ -275,10 +280,15 @@ def _later_windows(collection: pa.RecordBatch, window: int, folder: FileSystem)
     """Return the spans of all windows of a collection but the earliest of each set of equals."""
     collection = collection.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     data, offsets = text_bytes(collection["text"])
-    suffixes = sort_suffixes(data, offsets, folder)
-    equals = np.append(np.flatnonzero(suffixes.common < window), len(data))
-    earliest = np.repeat(np.minimum.reduceat(suffixes.starts, equals[:-1]), np.diff(equals))
-    later = suffixes.starts[suffixes.starts != earliest]
+    step = math.isqrt(window)
+    symbols, string_offsets, places = _symbol_strings(data, offsets, window, step)
+    suffixes = sort_suffixes(symbols, string_offsets, folder)
+    equals_last = suffixes.common >= window // step
+    repeated = np.flatnonzero(equals_last | np.roll(equals_last, -1))
+    places = places[suffixes.starts[repeated]]
+    equals = np.append(np.flatnonzero(~equals_last[repeated]), len(repeated))
+    earliest = np.repeat(np.minimum.reduceat(places, equals[:-1]), np.diff(equals))
+    later = np.sort(places[places != earliest])
     starts, ends, owners = merge_spans(later, later + window, owners_of(later, offsets))
     shifts = collection["start"].to_numpy()[owners] - offsets[owners]
     return pa.record_batch(
@@ -288,3 +298,21 @@ def _later_windows(collection: pa.RecordBatch, window: int, folder: FileSystem)
             "end": (ends + shifts).astype(np.int32),
         }
     )
+
+
+def _symbol_strings(
+    data: np.ndarray, offsets: np.ndarray, window: int, step: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the symbols of some fragments' strings, the strings' offsets, and each symbol's place.
+
+    Symbols start ``step`` bytes apart, and overlap by as much as makes some of them just a window.
+    They are numbered by their bytes, without a chance of collision.
+    """
+    width, n_windows = step + window % step, np.diff(offsets) - window + 1
+    n_strings = np.minimum(n_windows, step)
+    firsts = ranges(offsets[:-1], n_strings)
+    lengths = (np.repeat(offsets[1:], n_strings) - firsts - width) // step + 1
+    places = np.repeat(firsts, lengths) + step * ranges(0, lengths)
+    contents = np.ascontiguousarray(sliding_window_view(data, width))
+    every = pa.Array.from_buffers(pa.binary(width), len(contents), [None, pa.py_buffer(contents)])
+    return every.dictionary_encode().indices.to_numpy()[places], offsets_of(lengths), places
