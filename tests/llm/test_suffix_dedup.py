@@ -1,6 +1,7 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
@@ -40,7 +41,14 @@ def test_the_transform_takes_every_byte_value_and_long_strings(tmp_path):
     assert_sorted([bytes(range(256)), b"x" * 300, b"x" * 299 + b"\xff"], tmp_path, 200)
 
 
-@pytest.mark.parametrize("window", [8, 30, 100])
+def test_the_transform_takes_a_large_alphabet(tmp_path):
+    data, offsets = np.array([70_000, 5, 70_000, 5, 2**24, 5], np.int32), np.array([0, 4, 6])
+    order = sort_suffixes(data, offsets, SubTreeFileSystem(str(tmp_path), LocalFileSystem()))
+    assert order.starts.tolist() == [3, 5, 1, 2, 0, 4]
+    assert order.common.tolist() == [0, 1, 1, 0, 2, 0]
+
+
+@pytest.mark.parametrize("window", [8, 30, 31, 100])
 def test_like_brute_force(cramped, tmp_path, window):
     chance = random.Random(window)
     pool = prose(600, 0) + "ab" * 120 + "é" * 130
