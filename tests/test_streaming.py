@@ -123,7 +123,8 @@ def test_folder_search(spark, odd, standing, tmp_path, out):
 
 
 def test_a_watched_file_may_exceed_a_row_or_vanish_before_its_replay(spark, tmp_path, out):
-    inbox, patterns, text = tmp_path / "in box", ["é\nAB", "ABA", "A" * 30], "ABABAé\n" * 9 + "A" * 40
+    patterns, text = ["é\nAB", "ABA", "A" * 30], "ABABAé\n" * 9 + "A" * 40
+    inbox = tmp_path / "in box"
     (inbox / "late").mkdir(parents=True)
     prepared = PatternSearch(patterns_from_values(spark, patterns))
     start = partial(texts.start_folder_search, spark, str(inbox), prepared, out)
