@@ -2,7 +2,8 @@
 
 1. Texts with the same words are folded into one representative.
 2. Representatives meet in the buckets of their MinHash bands, which are divided into tiles of
-   bounded weight (:mod:`tiles`).
+   bounded weight (:mod:`tiles`). A large family that crowds a bucket in band after band is tiled
+   only once.
 3. A tile's pairs are pruned on signatures alone (:func:`minhash.prune`).
 4. Only the texts in surviving pairs are sent to their tiles, where the pairs are verified exactly.
 
@@ -40,10 +41,12 @@ from needlemill.llm.minhash import (
 from needlemill.llm.tiles import (
     TILE,
     bucket_members,
+    dealt_in_turn,
     divided_buckets,
-    every_tile,
+    family_buckets,
     single_blocks,
     tiles_across_classes,
+    without_main_class,
 )
 from needlemill.plans.partitioning import spread
 from needlemill.plans.storage import checkpointed
@@ -79,8 +82,8 @@ def near_duplicate_classes(
     once. No other column is read, and no rows give no rows.
 
     Args:
-        block_docs: the mean number of short documents in a block; long ones take several places.
-            It bounds a task's memory and changes no result.
+        block_docs: the mean number of short documents in a full block; long ones take several
+            places. It bounds a task's memory and changes no result.
     """
     with scratch_tables(docs.sparkSession, "near-duplicates") as store:
         join = _Join(docs, similarity, block_docs, store)
@@ -141,9 +144,20 @@ class _Join:
         self._members = bucket_members(self._folded, similarity, block_docs, store)
 
     def all_links(self, report: Callable, schema: str) -> DataFrame:
-        """Find each link between representatives once, and return what ``report`` makes of them."""
-        members = self._with(self._members, "n_copies", "signature")
-        return self._compare(every_tile(members), report, schema)
+        """Find each link between representatives once, and return what ``report`` makes of them.
+
+        Two members of a family meet in its own bucket. In those of the bands they count as one
+        class, and meet only the documents outside it.
+        """
+        store, members = self._store, self._store(self._members)
+        crowded = store(self._crowded(members))
+        families = store(family_buckets(crowded, self._block_docs, store))
+        classes = families.select("doc_id", "bucket")
+        small = _classified(members.where("n_blocks = 1"), classes)
+        whole = small.unionByName(families.withColumn("class_id", F.col("doc_id")))
+        buckets = without_main_class(whole).unionByName(self._divided(crowded, classes))
+        tiles = tiles_across_classes(self._with(buckets, "n_copies", "signature"))
+        return self._compare(tiles, report, schema, differing="class_id")
 
     def roots(self) -> DataFrame:
         """Return ``(node, root)`` for the representatives that reach one with a smaller id.
@@ -156,13 +170,9 @@ class _Join:
         found = self._compare(single_blocks(signed, self._block_docs), _degrees_and_roots)
         roots = connected_components(_edges(found), store)
 
-        crowded = self._with(members.where("n_blocks > 1").drop("n_blocks"), "n_shingles")
-        crowded = crowded.join(roots.toDF("doc_id", "class_id").hint("merge"), "doc_id", "left")
-        crowded = store(crowded.withColumn("class_id", F.coalesce("class_id", "doc_id")))
-        divided = store(divided_buckets(crowded, self._block_docs))
-        if divided.isEmpty():
+        unsettled = store(self._divided(self._crowded(members), roots))
+        if unsettled.isEmpty():
             return roots
-        unsettled = crowded.drop("n_shingles").join(divided.hint("merge"), "bucket")
         tiles = tiles_across_classes(self._with(unsettled, "n_copies", "signature"))
         found = self._compare(tiles, _degrees_and_roots, differing="class_id")
         return connected_components(roots.union(_edges(found)), store)
@@ -178,6 +188,15 @@ class _Join:
     def _with(self, members: DataFrame, *columns: str) -> DataFrame:
         return members.join(self._folded.select("doc_id", *columns).hint("merge"), "doc_id")
 
+    def _crowded(self, members: DataFrame) -> DataFrame:
+        return self._with(members.where("n_blocks > 1").drop("n_blocks"), "n_shingles")
+
+    def _divided(self, crowded: DataFrame, classes: DataFrame) -> DataFrame:
+        """Keep the members of those crowded buckets that hold several classes."""
+        members = self._store(_classified(crowded, classes))
+        divided = self._store(divided_buckets(members, self._block_docs))
+        return members.drop("n_shingles").join(divided.hint("merge"), "bucket")
+
     def _compare(
         self,
         tiles: DataFrame,
@@ -195,13 +214,19 @@ class _Join:
         def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _verified(batches, similarity, report)
 
-        tiles = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "block", "doc_id")
+        tiles = dealt_in_turn(tiles).sortWithinPartitions(*TILE, "block", "doc_id")
         survivors = tiles.mapInArrow(prune_tiles, SURVIVOR_SCHEMA)
         with_texts = survivors.join(self._texts.hint("merge"), "doc_id")
-        with_texts = with_texts.withColumn("text", valid_text()).repartition(*TILE)
+        with_texts = dealt_in_turn(with_texts.withColumn("text", valid_text()))
         return with_texts.sortWithinPartitions(*TILE, "doc_id").mapInArrow(verify_tiles, schema)
 
 
+def _classified(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add ``class_id`` from pairs of an id and its class; any other document is its own class."""
+    joined = members.join(classes.toDF("doc_id", "class_id").hint("merge"), "doc_id", "left")
+    return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
+
 def _edges(found: DataFrame) -> DataFrame:
     return found.where("root < node").select("node", "root")
 

@@ -24,6 +24,7 @@ from needlemill.llm.buffers import (
 )
 
 MATRIX_CELLS = 1 << 22
+ANY_BAND = -1
 
 
 @dataclass(frozen=True)
@@ -118,17 +119,20 @@ def prune(
     """Compare candidate pairs band by band, and return those that may reach the threshold.
 
     ``met_in`` is the band whose bucket each row came from. A pair that agrees in an earlier band is
-    dropped too, because it is handled there. So every pair survives in one place at most.
+    dropped too, because it is handled there. So every pair survives in one place at most. Rows from
+    ``ANY_BAND`` meet nowhere else, and only have to agree in some band.
     """
-    n_differing = np.zeros(len(left), np.int32)
+    n_differing, has_agreed = np.zeros(len(left), np.int32), np.zeros(len(left), bool)
     for band, least_matches in enumerate(rule.least_matches):
         difference = words[band][left] ^ words[band][right]
         n_differing += np.bitwise_count((difference.view(np.uint8) != 0).view(np.uint64))
         stays = n_differing <= (band + 1) * rule.band_values - least_matches
         stays &= (difference != 0) | (met_in[left] <= band)
+        has_agreed |= difference == 0
         if not stays.all():
-            left, right, n_differing = left[stays], right[stays], n_differing[stays]
-    return left, right
+            left, right = left[stays], right[stays]
+            n_differing, has_agreed = n_differing[stays], has_agreed[stays]
+    return left[has_agreed], right[has_agreed]
 
 
 def exact_jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, n_words: int) -> np.ndarray:

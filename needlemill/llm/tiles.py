@@ -3,6 +3,9 @@
 A bucket is cut into *blocks* of bounded weight, and a pair of blocks is a *tile* that one task
 works on. The layouts here repeat a bucket's members for their tiles: each row gets its own
 ``block``, and the tile's two blocks as ``low`` and ``high``.
+
+Small blocks keep many tasks busy, and large ones repeat fewer rows. So blocks start at a quarter of
+the greatest weight, and grow only once a bucket has ``AMPLE_BLOCKS`` of them.
 """
 
 from collections.abc import Callable
@@ -10,11 +13,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.llm.minhash import Similarity
+from needlemill.llm.minhash import ANY_BAND, Similarity
 
 TILE = ["band", "bucket", "low", "high"]
 SHINGLES_PER_PLACE = 1_024
-ENVOYS_PER_BLOCK = 8
+ENVOYS_PER_BLOCK = 16
+AMPLE_BLOCKS = 16
+LEADER_ROUNDS = 2
 
 
 def bucket_members(
@@ -31,10 +36,33 @@ def bucket_members(
     return banded.select("doc_id", "band", "bucket").join(shared.hint("merge"), "bucket")
 
 
-def every_tile(members: DataFrame) -> DataFrame:
-    """Lay out all pairs of blocks, so that any two members of a bucket meet exactly once."""
-    n_blocks = F.col("n_blocks")
-    return _meeting(members, _drawn(n_blocks), n_blocks).drop("n_blocks")
+def family_buckets(crowded: DataFrame, block_docs: int, store: Callable) -> DataFrame:
+    """Give the documents that would meet again in band after band one bucket of their own.
+
+    Documents follow the least id that their ``crowded`` buckets lead to in a few steps. Those with
+    the same leader are a *family* if they have fewer pairs than meetings in these buckets. Nothing
+    says that they are similar; any grouping gives the same links.
+
+    Returns:
+        The columns of :func:`bucket_members`, with a family's least id as its ``bucket``.
+    """
+    least, places = F.min("leader").alias("leader"), crowded.select("bucket", "doc_id")
+    led = places.withColumn("leader", F.col("doc_id"))
+    for _ in range(LEADER_ROUNDS):
+        offered = crowded.join(store(led.groupBy("bucket").agg(least)).hint("merge"), "bucket")
+        followers = store(offered.groupBy("doc_id", "n_shingles").agg(least))
+        led = places.join(followers.hint("merge"), "doc_id")
+
+    shares = led.groupBy("leader", "bucket").count()
+    meetings = shares.groupBy("leader").agg(F.sum(F.pow("count", 2)).alias("n_meetings"))
+    groups = followers.groupBy("leader").agg(
+        F.min("doc_id").alias("bucket"),
+        F.pow(F.count("*"), 2).alias("n_pairs"),
+        _n_blocks(F.sum(_places()), F.count("*"), block_docs).alias("n_blocks"),
+    )
+    families = store(groups.join(meetings.hint("merge"), "leader").where("n_pairs < n_meetings"))
+    members = followers.join(families.hint("merge"), "leader")
+    return members.select("bucket", "doc_id", F.lit(ANY_BAND).alias("band"), "n_blocks")
 
 
 def single_blocks(members: DataFrame, block_docs: int) -> DataFrame:
@@ -69,21 +97,31 @@ def divided_buckets(members: DataFrame, block_docs: int) -> DataFrame:
     return buckets.where("n_rest > 0")
 
 
+def without_main_class(members: DataFrame) -> DataFrame:
+    """Describe buckets of ``n_blocks`` as :func:`divided_buckets` does, so that all blocks meet."""
+    no_class = {"main_class": F.lit(None).cast("long"), "n_main": F.lit(0)}
+    return members.withColumnRenamed("n_blocks", "n_rest").withColumns(no_class)
+
+
 def tiles_across_classes(members: DataFrame) -> DataFrame:
     """Lay out the members of :func:`divided_buckets` for all pairs but those in the main class."""
     n_main, n_rest = F.col("n_main"), F.col("n_rest")
     is_main = F.col("class_id") == F.col("main_class")
     block = F.when(is_main, n_rest + _drawn(n_main)).otherwise(_drawn(n_rest))
     n_met = F.when(is_main, n_rest).otherwise(n_rest + n_main)
-    return _meeting(members, block, n_met).drop("main_class", "n_main", "n_rest")
-
-
-def _meeting(members: DataFrame, block: Column, n_met: Column) -> DataFrame:
-    """Repeat each member for the tiles of its block with the first ``n_met`` blocks."""
     placed = members.withColumn("block", block)
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
     blocks = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return placed.withColumns(blocks).drop("other")
+    return placed.withColumns(blocks).drop("other", "main_class", "n_main", "n_rest")
+
+
+def dealt_in_turn(tiles: DataFrame) -> DataFrame:
+    """Send a bucket's tiles to consecutive tasks; by a hash, some tasks would get several."""
+    n_tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    low, high = F.col("low"), F.col("high").cast("long")
+    turn = F.when(low == high, -1 - low).otherwise(F.shiftright(high * (high - 1), 1) + low)
+    task = F.pmod(F.hash("band", "bucket") + turn, F.lit(n_tasks))
+    return tiles.repartitionById(n_tasks, task.cast("int"))
 
 
 def _places() -> Column:
@@ -91,7 +129,9 @@ def _places() -> Column:
 
 
 def _n_blocks(n_places: Column, n_docs: Column, block_docs: int) -> Column:
-    return F.least(F.ceil(n_places / block_docs), n_docs).cast("int")
+    n_full = n_places / block_docs
+    n_wanted = F.greatest(n_full, F.least(4 * n_full, F.lit(AMPLE_BLOCKS)))
+    return F.least(F.ceil(n_wanted), n_docs).cast("int")
 
 
 def _drawn(n_choices: Column, *purpose: str) -> Column:

@@ -69,6 +69,27 @@ def test_class_ids_cost_a_family_of_near_copies_in_proportion_to_its_size(spark,
     assert n_shuffled(2_000) < 4.5 * n_shuffled(500)
 
 
+def test_a_family_is_tiled_once_and_not_in_every_band(spark, tmp_path):
+    chance, n_docs, n_blocks = random.Random(0), 512, 64
+    family = [(n, variant(150, 0, 1, chance)) for n in range(n_docs)]
+    with shuffled_rows(spark, tmp_path / "log") as counts:
+        classes = near_duplicate_classes(table(spark, family), block_docs=n_docs // n_blocks)
+        assert_rows(classes, [(n, 0, n_docs - 1) for n in range(n_docs)])
+    n_placements, n_tile_rows = n_docs * Similarity().n_bands, n_docs * n_blocks
+    assert sum(counts) < 9 * n_placements + 4 * n_tile_rows
+
+
+def test_only_documents_that_meet_again_and_again_are_a_family(spark):
+    recurring = [(bucket, doc_id) for bucket in range(10) for doc_id in range(10, 30)]
+    stray = [(0, 5)]
+    in_passing = [(100 + n // 10, doc_id) for n in range(100) for doc_id in (100, 101 + n)]
+    rows = [(*row, 1) for row in {*recurring, *stray, *in_passing}]
+    crowded = table(spark, rows, "bucket long, doc_id long, n_shingles long")
+    with scratch_tables(spark, "test") as store:
+        families = tiles.family_buckets(crowded, 512, store).select("bucket", "doc_id")
+        assert_rows(families, [(5, doc_id) for doc_id in (5, *range(10, 30))])
+
+
 def test_pairs_like_brute_force_under_another_rule(spark, docs):
     rule = Similarity(n_words=3, threshold=0.6, band_values=3)
     pairs = similar_pairs(table(spark, docs), rule, block_docs=16)
@@ -116,6 +137,13 @@ def test_pruning_drops_unlike_pairs_and_keeps_each_like_pair_once():
     assert minhash.prune(left, right, signatures, np.zeros(3), Similarity())[1].tolist() == [1]
 
 
+def test_a_pair_of_a_family_still_has_to_agree_in_some_band():
+    signatures = np.zeros((Similarity().n_bands, 3), np.uint64)
+    signatures[:, 1], signatures[:-1, 2] = 1, 1
+    pairs, met_in = (np.array([0, 0]), np.array([1, 2])), np.full(3, minhash.ANY_BAND)
+    assert minhash.prune(*pairs, signatures, met_in, Similarity())[1].tolist() == [2]
+
+
 def test_signatures_match_like_independent_trials():
     texts = [words(184, seed) for seed in range(300)]
     ones, others = band_words([t[:-20] for t in texts]), band_words([t[20:] for t in texts])
