@@ -1,4 +1,4 @@
-"""The command line: ``python -m needlemill build|build-long|search|query|sql``."""
+"""The command line; ``python -m needlemill --help`` lists its commands."""
 
 import argparse
 import sys
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from needlemill.dictionary.store import load_search
 from needlemill.jobs.build import build_long_patterns
 from needlemill.jobs.single import PatternList, load_list
+from needlemill.jobs.text_index import TextIndex
 from needlemill.operators.patterns import ALGORITHMS, MULTI_PATTERN
 from needlemill.plans.storage import checkpointed
 from needlemill.queries.catalog import QUERIES
@@ -51,6 +52,12 @@ def _build_long(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _tell(f"Wrote {arguments.output}")
 
 
+def _edit(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    patterns = PatternList(_given_entries(spark, arguments))
+    changed = patterns.merge_into(arguments.folder, active=not arguments.switch_off)
+    _tell(f"{arguments.folder}: {changed.count()} states changed")
+
+
 def _save(
     patterns: PatternList, folder: str | None, file: str | None, arguments: argparse.Namespace
 ) -> None:
@@ -80,6 +87,22 @@ def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
         sys.stdout.writelines(part["content"] for part in parts)
 
 
+def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    texts = spark.read.parquet(arguments.table)
+    if "text" not in texts.columns:
+        raise ValueError(f"{arguments.table} has no column text")
+    if arguments.add:
+        TextIndex.load(spark, arguments.output).add(texts)
+    else:
+        TextIndex.build(texts, arguments.output)
+    _tell(f"Wrote {arguments.output}")
+
+
+def _search_index(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    index = TextIndex.load(spark, arguments.folder)
+    _deliver(index.search(_given_entries(spark, arguments)), arguments)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(QUERIES[arguments.name](spark, arguments.data_dir), arguments)
 
@@ -98,6 +121,11 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _given_entries(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    given = load_list(spark, patterns=arguments.patterns, patterns_file=arguments.patterns_file)
+    return given.entries
+
+
 def _pattern_list(spark: SparkSession, arguments: argparse.Namespace) -> PatternList:
     entries, saved_alphabet, is_binding = load_list(
         spark,
@@ -132,6 +160,12 @@ def _parser() -> argparse.ArgumentParser:
     long.add_argument("-o", "--output", metavar="FOLDER", required=True)
     long.set_defaults(run=_build_long)
 
+    edit = commands.add_parser("edit", help="add patterns to saved tables, or switch them off")
+    edit.add_argument("folder", metavar="DICTIONARY")
+    _add_pattern_sources(edit)
+    edit.add_argument("--switch-off", action="store_true", help="report these patterns no more")
+    edit.set_defaults(run=_edit)
+
     search = commands.add_parser("search", parents=[lists], help="report the matches in one text")
     text = search.add_argument_group("text (default: stdin)").add_mutually_exclusive_group()
     text.add_argument("-t", "--text")
@@ -147,6 +181,17 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--output-file", metavar="FILE")
     search.set_defaults(run=_search)
 
+    index = commands.add_parser("index", help="store a table of texts with an index of their grams")
+    index.add_argument("table", metavar="TABLE", help="Parquet with a column text")
+    index.add_argument("-o", "--output", metavar="FOLDER", required=True)
+    index.add_argument("--add", action="store_true", help="keep the texts that the index has")
+    index.set_defaults(run=_index)
+
+    indexed = commands.add_parser("search-index", parents=[tables], help="search indexed texts")
+    indexed.add_argument("folder", metavar="INDEX")
+    _add_pattern_sources(indexed)
+    indexed.set_defaults(run=_search_index)
+
     query = commands.add_parser("query", parents=[tables], help="run a ready-made query")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     query.add_argument("data_dir", metavar="WAREHOUSE")
@@ -174,13 +219,18 @@ def _table_options() -> argparse.ArgumentParser:
     return options
 
 
-def _list_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False)
+def _add_pattern_sources(options: argparse.ArgumentParser, saved_too: bool = False) -> None:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--patterns", nargs="+", metavar="PATTERN")
     source.add_argument("--patterns-file", metavar="FILE", help="one pattern per line")
-    source.add_argument("--dictionary", metavar="FOLDER", help="tables that build saved")
-    source.add_argument("--automaton", metavar="FILE", help="an automaton saved as JSON")
+    if saved_too:
+        source.add_argument("--dictionary", metavar="FOLDER", help="tables that build saved")
+        source.add_argument("--automaton", metavar="FILE", help="an automaton saved as JSON")
+
+
+def _list_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    _add_pattern_sources(options, saved_too=True)
     options.add_argument(
         "-a",
         "--algorithm",

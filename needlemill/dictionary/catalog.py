@@ -3,7 +3,8 @@
 A join on a table's bucket key moves only the other side. The files lie in
 ``<folder>/buckets/v<n>``, and the catalog gets an external table for each, under a name of its own.
 The views ``<name>_states``, ``<name>_transitions``, ``<name>_fail_links`` and ``<name>_outputs``
-lead to the newest, so publishing again drops no table and deletes no file.
+lead to the newest, so publishing again drops no table and deletes no file. For a numbered
+dictionary, the last view is ``<name>_output_links``.
 """
 
 import hashlib
@@ -13,21 +14,16 @@ from functools import partial
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needlemill.dictionary.tables import EDGE_KEY, STATE_KEY, TABLE_SCHEMAS, Dictionary
+from needlemill.dictionary.numbered import stored_kind
+from needlemill.dictionary.tables import Dictionary, DictionaryTables, Layout
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import lookup_table, shuffled
 from needlemill.plans.storage import absolute_uri
 from needlemill.sinks.versions import MARKER, current_version, new_version
 
-BUCKET_KEYS = {
-    "states": STATE_KEY,
-    "transitions": EDGE_KEY,
-    "fail_links": STATE_KEY,
-    "outputs": STATE_KEY,
-}
 EXTERNAL_TABLE = """
 CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet
 CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {n_buckets} BUCKETS LOCATION :location
@@ -41,6 +37,7 @@ class CatalogDictionary:
     spark: SparkSession
     name: str
     n_buckets: int
+    layout: Layout = Dictionary.layout
 
     def __post_init__(self):
         if not re.fullmatch(r"(\w+\.)?\w+", self.name, re.ASCII):
@@ -49,7 +46,7 @@ class CatalogDictionary:
             )
 
     @classmethod
-    def publish(cls, dictionary: Dictionary, name: str, folder: str, n_buckets: int) -> Self:
+    def publish(cls, dictionary: DictionaryTables, name: str, folder: str, n_buckets: int) -> Self:
         """Write the tables and attach them. A bucket is one task; aim at some 100 MB."""
         spark = cls(dictionary.lists.sparkSession, name, n_buckets).spark
         path = new_version(spark, f"{folder}/buckets")
@@ -60,7 +57,8 @@ class CatalogDictionary:
                 _table_name(spark, name, table, path), "parquet", path=_location(spark, table, path)
             )
 
-        run_together(spark, *(partial(write, *bucketed) for bucketed in BUCKET_KEYS.items()))
+        tables = _bucket_keys(dictionary.layout).items()
+        run_together(spark, *(partial(write, *bucketed) for bucketed in tables))
         spark.range(0, 1, 1, 1).select(F.lit(str(n_buckets))).write.text(f"{path}/n_buckets")
         return cls.attach(spark, name, folder)
 
@@ -73,10 +71,11 @@ class CatalogDictionary:
         """
         path = current_version(spark, f"{folder}/buckets", f"n_buckets/{MARKER}")
         n_buckets = int(spark.read.text(f"{path}/n_buckets").first()[0])
-        attached = cls(spark, name, n_buckets)
-        for table, keys in BUCKET_KEYS.items():
+        layout = stored_kind(spark, path).layout
+        attached = cls(spark, name, n_buckets, layout)
+        for table, keys in _bucket_keys(layout).items():
             own = _table_name(spark, name, table, path)
-            parts = {"name": own, "schema": TABLE_SCHEMAS[table], "keys": ", ".join(keys)}
+            parts = {"name": own, "schema": layout.schemas[table], "keys": ", ".join(keys)}
             location = {"location": _location(spark, table, path)}
             spark.sql(EXTERNAL_TABLE.format(n_buckets=n_buckets, **parts), location)
             spark.sql(f"CREATE OR REPLACE VIEW {name}_{table} AS SELECT * FROM {own}")
@@ -88,21 +87,32 @@ class CatalogDictionary:
 
     def answers(self, questions: DataFrame) -> DataFrame:
         """Look each distinct ``(set_id, state, symbol)`` up once; no stored row moves."""
-        asked = questions.select(F.col("set_id").cast("long"), "state", "symbol")
-        asked = asked.repartition(self.n_buckets, *EDGE_KEY).distinct()
-        moved = asked.join(shuffled(self.table("transitions")), EDGE_KEY, "left")
-        return moved.join(shuffled(self.table("states")), STATE_KEY, "left").drop("depth")
+        state_key, edge_key = self.layout.state_key, self.layout.edge_key
+        asked = questions.select(self._question()).repartition(self.n_buckets, *edge_key).distinct()
+        moved = asked.join(shuffled(self.table("transitions")), edge_key, "left")
+        states = self.table("states").select(*state_key, "accepting")
+        return moved.join(shuffled(states), state_key, "left")
 
     def next_states(self, questions: DataFrame) -> DataFrame:
         """As :func:`needlemill.dictionary.inspection.next_states`.
 
         A bucket cannot be split among tasks, so a popular question reaches it only once.
         """
-        question = F.struct(F.col("set_id").cast("long").alias("set_id"), "state", "symbol")
-        key = {"_question": question}
-        answers = lookup_table(self.answers(questions).withColumns(key).drop(*EDGE_KEY))
+        key = {"_question": F.struct(self._question())}
+        answers = lookup_table(self.answers(questions).withColumns(key).drop(*self.layout.edge_key))
         answered = questions.withColumns(key).join(answers, "_question", "left")
-        return answered.select(*questions.columns, "accepting", "to_state", "kind")
+        return answered.select(*questions.columns, "accepting", self.layout.target, "kind")
+
+    def _question(self) -> list[Column]:
+        """A question's columns in the stored types; a join on any others would move the buckets."""
+        stored = self.table("transitions").select(self.layout.edge_key)
+        return [F.col(name).cast(kind).alias(name) for name, kind in stored.dtypes]
+
+
+def _bucket_keys(layout: Layout) -> dict[str, list[str]]:
+    outputs = "outputs" if "outputs" in layout.schemas else "output_links"
+    by_state = dict.fromkeys(["states", "fail_links", outputs], layout.state_key)
+    return by_state | {"transitions": layout.edge_key}
 
 
 def _location(spark: SparkSession, table: str, path: str) -> str:

@@ -5,46 +5,48 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from needlemill.dictionary.tables import EDGE_KEY, STATE_KEY, Dictionary
+from needlemill.dictionary.tables import DictionaryTables
 from needlemill.plans.joins import hinted_by_size
 
 
-def next_states(dictionary: Dictionary, questions: DataFrame) -> DataFrame:
+def next_states(dictionary: DictionaryTables, questions: DataFrame) -> DataFrame:
     """Add ``accepting``, ``to_state`` and ``kind`` to ``(set_id, state, symbol)`` rows.
 
-    ``accepting`` is null for an unknown state, the other two where no transition is stored.
+    ``accepting`` is null for an unknown state, the other two where no transition is stored. A
+    numbered dictionary is asked by ``state_id``, and answers with ``to_id``.
     """
-    states = hinted_by_size(dictionary.states.select(*STATE_KEY, "accepting"))
+    layout = dictionary.layout
+    states = hinted_by_size(dictionary.states.select(*layout.state_key, "accepting"))
     return (
-        questions.join(states, STATE_KEY, "left")
-        .join(hinted_by_size(dictionary.transitions), EDGE_KEY, "left")
-        .select(*questions.columns, "accepting", "to_state", "kind")
+        questions.join(states, layout.state_key, "left")
+        .join(hinted_by_size(dictionary.transitions), layout.edge_key, "left")
+        .select(*questions.columns, "accepting", layout.target, "kind")
     )
 
 
-def integrity_problems(dictionary: Dictionary) -> DataFrame:
+def integrity_problems(dictionary: DictionaryTables) -> DataFrame:
     """Return ``(set_id, problem, n_cases)`` for tables that were damaged or edited by hand.
 
     The problems are unknown_source, unknown_target, foreign_symbol and repeated_transition among
     the transitions, unknown_fail_state among the failure links, and unknown_pattern_state.
     """
-    transitions = dictionary.transitions
+    transitions, layout = dictionary.transitions, dictionary.layout
 
     def unknown(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
         # Counted first, since a large share of all transitions and links lead to the root.
         counted = rows.groupBy("set_id", column).count()
         return counted.join(known.toDF("set_id", column), ["set_id", column], "left_anti")
 
-    states = dictionary.states.select(*STATE_KEY)
+    states = dictionary.states.select(layout.state_key)
     cases = {
-        "unknown_source": unknown(transitions, "state", states),
-        "unknown_target": unknown(transitions, "to_state", states),
+        "unknown_source": unknown(transitions, layout.state, states),
+        "unknown_target": unknown(transitions, layout.target, states),
         "foreign_symbol": unknown(transitions, "symbol", dictionary.alphabet),
-        "repeated_transition": transitions.groupBy(*EDGE_KEY).agg(
+        "repeated_transition": transitions.groupBy(layout.edge_key).agg(
             (F.count("*") - 1).alias("count")
         ),
-        "unknown_fail_state": unknown(dictionary.fail_links, "fail_state", states),
-        "unknown_pattern_state": unknown(dictionary.patterns, "pattern", states),
+        "unknown_fail_state": unknown(dictionary.fail_links, layout.fail, states),
+        "unknown_pattern_state": unknown(dictionary.patterns, layout.acceptor, states),
     }
     named = (rows.select("set_id", F.lit(name), "count") for name, rows in cases.items())
     return (

@@ -3,20 +3,28 @@
 A :class:`~needlemill.dictionary.tables.Dictionary` names each state by its text and lists all its
 outputs, both of which can grow with the square of a pattern. Here every table has at most one small
 row per state and symbol, and no state is ever spelled; see :mod:`needlemill.dictionary.ranking`. In
-exchange, new patterns need a new build.
+exchange, a list that gets a new pattern is ranked again, although few of its rows change.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.dictionary.ranking import ranked_states, ranked_transitions, with_fail_ids
-from needlemill.dictionary.tables import TABLE_SCHEMAS, DictionaryTables, resolved_lists
+from needlemill.dictionary.tables import (
+    TABLE_SCHEMAS,
+    Dictionary,
+    DictionaryTables,
+    Layout,
+    resolved_lists,
+)
 from needlemill.functions.strings import symbols
 from needlemill.operators.intervals import innermost
 from needlemill.plans.concurrency import run_together
-from needlemill.plans.joins import hinted_by_size, shuffled
+from needlemill.plans.joins import hinted_by_size, lookup_table, shuffled
+from needlemill.plans.ordered import with_row_number
+from needlemill.plans.storage import exists, written
 
 NUMBERED_SCHEMAS = {
     "lists": TABLE_SCHEMAS["lists"],
@@ -27,18 +35,54 @@ NUMBERED_SCHEMAS = {
     "fail_links": "set_id bigint, state_id bigint, fail_id bigint",
     "output_links": "set_id bigint, state_id bigint, output_id bigint",
 }
+NUMBERED_ROW_KEYS = {
+    "lists": ["set_id"],
+    "states": ["set_id", "state_id"],
+    "transitions": ["set_id", "state_id", "symbol"],
+    "fail_links": ["set_id", "state_id"],
+    "output_links": ["set_id", "state_id"],
+}
+AFTER_ALL_STATES = 1 << 62
 
 
 @dataclass(frozen=True)
 class NumberedDictionary(DictionaryTables):
     """The tables of ``NUMBERED_SCHEMAS``. A pattern's ``state_id`` is the state that accepts it.
 
-    An *output link* leads to the nearest accepting state along a state's failure links, if there is
-    one. So a state reports its own pattern, and those of the chain of its output links.
+    An *output link* leads to the nearest state along the failure links that has a pattern, if there
+    is one. So a state reports its own pattern and those of the chain of its output links, as far as
+    they are ``active``, and switching a pattern changes no link.
     """
 
+    layout = Layout(NUMBERED_SCHEMAS, NUMBERED_ROW_KEYS, "state_id", "to_id", "fail_id", "state_id")
+
     output_links: DataFrame
 
+    def outputs_of(self, states: DataFrame) -> DataFrame:
+        """Return ``(set_id, state_id, pattern)``: all that some ``(set_id, state_id)`` report.
+
+        Repeated states count once, and unknown ones report nothing. Each round doubles how far the
+        links jump, so a chain of a thousand nested patterns takes ten.
+        """
+        key, reached = self.layout.state_key, ["set_id", "output_id"]
+
+        def follow(rows: DataFrame, links: DataFrame) -> DataFrame:
+            further = rows.join(shuffled(links.toDF(*reached, "next_id")), reached)
+            return further.select(*key, F.col("next_id").alias("output_id"))
+
+        asked = written(states.select(key).distinct().withColumn("output_id", F.col("state_id")))
+        inherited = written(follow(asked, self.output_links))
+        jumps = written(self.output_links.join(shuffled(self.patterns), key, "left_semi"))
+        while not (further := written(follow(inherited, jumps))).isEmpty():
+            inherited, jumps = inherited.union(further), written(follow(jumps, jumps))
+        reported = self.patterns.where("active").withColumnRenamed("state_id", "output_id")
+        return asked.union(inherited).join(shuffled(reported), reached).select(*key, "pattern")
+
+
+def stored_kind(spark: SparkSession, path: str) -> type[DictionaryTables]:
+    """Tell which kind of dictionary the tables in a folder belong to."""
+    return NumberedDictionary if exists(spark, f"{path}/output_links") else Dictionary
+
 
 def build_numbered(
     patterns: DataFrame, options: DataFrame | None = None, precompute: bool = True
@@ -71,6 +115,29 @@ def build_numbered(
     )
 
 
+def changed_numbered_rows(built: NumberedDictionary, additions: DataFrame) -> NumberedDictionary:
+    """Return the rows to add to ``built``, or to put in the place of those with the same key.
+
+    Every old state keeps its number. That needs no record of the first order of insertion: a
+    pattern's new states are numbered one after another, so inserting the old patterns in the order
+    of their accepting states gives the same numbers. Lists without an addition are not ranked.
+
+    Args:
+        additions: distinct ``(set_id, pattern, arrival)`` that ``built`` lacks; they are inserted
+            in order of ``arrival``. An unknown list is made without precomputed transitions, and a
+            new symbol widens an alphabet.
+    """
+    old = built.among(lookup_table(additions.select("set_id").distinct()))
+    arrivals = additions.withColumn("digest", F.xxhash64("pattern"))
+    queued = with_row_number(arrivals, ["set_id"], ["arrival", "digest"], "place")
+    entries = old.patterns.select("set_id", F.col("state_id").alias("pattern_id"), "pattern").union(
+        queued.select("set_id", F.col("place") + AFTER_ALL_STATES, "pattern")
+    )
+    fresh = vars(build_numbered(written(entries), old.lists, precompute=False))
+    changes = {name: fresh[name].to(rows.schema).subtract(rows) for name, rows in vars(old).items()}
+    return NumberedDictionary(**changes)
+
+
 def _output_links(states: DataFrame, ends: DataFrame) -> DataFrame:
     """Find the innermost range of an accepting state around each state's own."""
     ranges = ends.select("set_id", "start", "end", F.col("state_id").alias("output_id"))

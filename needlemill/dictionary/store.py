@@ -19,20 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.dictionary.extension import changed_rows
-from needlemill.dictionary.numbered import NUMBERED_SCHEMAS, NumberedDictionary
-from needlemill.dictionary.tables import (
-    ROW_KEYS,
-    TABLE_SCHEMAS,
-    Dictionary,
-    DictionaryTables,
-    changed_states,
-)
+from needlemill.dictionary.numbered import NumberedDictionary, changed_numbered_rows, stored_kind
+from needlemill.dictionary.tables import Dictionary, DictionaryTables, changed_states
 from needlemill.functions.strings import foreign_symbols
 from needlemill.operators.patterns import latest_edits
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.concurrency import run_together
-from needlemill.plans.joins import hinted_by_size, lookup_table
-from needlemill.plans.storage import checkpointed, exists
+from needlemill.plans.joins import hinted_by_size, lookup_table, shuffled
+from needlemill.plans.storage import checkpointed
 from needlemill.sinks.keyed_table import KeyedTable
 from needlemill.sinks.versions import MARKER, complete_versions, current_version, new_version
 
@@ -55,8 +49,6 @@ def load_dictionary(spark: SparkSession, folder: str) -> Dictionary | NumberedDi
         FileNotFoundError: if the folder holds no completely written dictionary.
     """
     build = _current_build(spark, folder)
-    if _is_numbered(spark, build):
-        return NumberedDictionary(**_read_tables(spark, build, NUMBERED_SCHEMAS))
     built, edits = _read_layers(spark, build), _edit_table(spark, build)
     if edits.next_number() == 0:
         return built
@@ -68,16 +60,15 @@ def extend_dictionary(folder: str, edits: DataFrame) -> DataFrame:
 
     A pattern's last edit by time and id decides, whichever call brings it, so a call may be
     repeated after a failure. A pattern that is switched off keeps its states but no longer accepts.
-    Only the rows that change are computed and written; see :mod:`needlemill.dictionary.extension`.
+    Only the rows that change are written. Where states are named by their text, only those are
+    computed; see :mod:`needlemill.dictionary.extension`. Numbered states keep their numbers, and
+    new ones follow by their pattern's first ``edit_id``, wherever the feed is cut into calls.
 
     A new symbol widens a derived alphabet. An edit that would widen an explicit one has no effect,
     and is listed in :func:`refused_edits`.
-
-    Raises:
-        ValueError: if the dictionary's states are numbered.
     """
     spark = edits.sparkSession
-    build, before = _editable_build(spark, folder), load_dictionary(spark, folder)
+    build, before = _current_build(spark, folder), load_dictionary(spark, folder)
     stored, arrived = _edit_table(spark, build), _admitted(latest_edits(edits), before, folder)
     known = stored.read(among=arrived.select(*ENTRY_KEY))
     stored.merge(latest_edits(arrived.unionByName(known)))
@@ -85,12 +76,14 @@ def extend_dictionary(folder: str, edits: DataFrame) -> DataFrame:
     built, touched = _read_layers(spark, build), arrived.select(*ENTRY_KEY)
     present = built.patterns.where("active").join(hinted_by_size(touched), ENTRY_KEY, "left_semi")
     unbuilt = checkpointed(touched.join(present, ENTRY_KEY, "left_anti"))
+    relinked = built.fail_links.limit(0)
     if not unbuilt.isEmpty():
-        changes = changed_rows(built, unbuilt)
+        changes = _revision(built, unbuilt, edits)
         _add_revision(spark, build, changes)
-        touched = touched.union(changes.fail_links.select("set_id", "state"))
-    touched = lookup_table(touched.toDF("set_id", "state"))
-    return changed_states(before, load_dictionary(spark, folder), among=touched)
+        relinked = changes.fail_links
+    after = load_dictionary(spark, folder)
+    states = _acceptors(after, touched).union(relinked.select(after.layout.state_key))
+    return changed_states(before, after, among=lookup_table(states))
 
 
 def refused_edits(spark: SparkSession, folder: str) -> KeyedTable:
@@ -104,7 +97,7 @@ def compact_dictionary(spark: SparkSession, folder: str) -> None:
 
     Nothing is linked again. Deciding edits are kept, and the list of refused ones starts anew.
     """
-    build, path = _editable_build(spark, folder), new_version(spark, f"{folder}/tables")
+    build, path = _current_build(spark, folder), new_version(spark, f"{folder}/tables")
     if (edits := _edit_table(spark, build)).next_number():
         _edit_table(spark, path).merge(edits.read())
     _write_version(_read_layers(spark, build), path)
@@ -136,16 +129,6 @@ def _current_build(spark: SparkSession, folder: str) -> str:
     return current_version(spark, f"{folder}/tables", _COMPLETE)
 
 
-def _is_numbered(spark: SparkSession, build: str) -> bool:
-    return exists(spark, f"{build}/output_links")
-
-
-def _editable_build(spark: SparkSession, folder: str) -> str:
-    if _is_numbered(spark, build := _current_build(spark, folder)):
-        raise ValueError(f"The states in {folder} are numbered, so it can only be built anew")
-    return build
-
-
 def _revisions(spark: SparkSession, build: str) -> list[str]:
     return complete_versions(spark, f"{build}/revisions", _COMPLETE)
 
@@ -160,7 +143,7 @@ def _index_folder(spark: SparkSession, folder: str, per_list: bool) -> str:
     return f"{build}/index/{'by-list' if per_list else 'whole'}-{n_edits}-{n_revisions}"
 
 
-def _admitted(edits: DataFrame, dictionary: Dictionary, folder: str) -> DataFrame:
+def _admitted(edits: DataFrame, dictionary: DictionaryTables, folder: str) -> DataFrame:
     """Store the edits that keep to their list's explicit alphabet, and log the others."""
     explicit = hinted_by_size(dictionary.lists.where("is_explicit").select("set_id", "alphabet"))
     reason = F.when(foreign_symbols(F.col("pattern"), F.col("alphabet")) != "", "foreign_symbol")
@@ -171,49 +154,72 @@ def _admitted(edits: DataFrame, dictionary: Dictionary, folder: str) -> DataFram
     return judged.where(F.col("reason").isNull()).drop("reason")
 
 
-def _add_revision(spark: SparkSession, build: str, changes: Dictionary) -> None:
+def _revision(built: DictionaryTables, unbuilt: DataFrame, edits: DataFrame) -> DictionaryTables:
+    if isinstance(built, Dictionary):
+        return changed_rows(built, unbuilt)
+    arrivals = edits.groupBy(ENTRY_KEY).agg(F.min("edit_id").alias("arrival"))
+    return changed_numbered_rows(built, checkpointed(arrivals.join(shuffled(unbuilt), ENTRY_KEY)))
+
+
+def _acceptors(dictionary: DictionaryTables, entries: DataFrame) -> DataFrame:
+    """The keys of the states in which some stored ``(set_id, pattern)`` end."""
+    layout = dictionary.layout
+    if layout.acceptor not in entries.columns:
+        entries = dictionary.patterns.join(hinted_by_size(entries), ENTRY_KEY, "left_semi")
+    return entries.select("set_id", F.col(layout.acceptor).alias(layout.state))
+
+
+def _add_revision(spark: SparkSession, build: str, changes: DictionaryTables) -> None:
     """Store changed rows. All their patterns are built to accept; ``edits`` may say otherwise."""
     if (len(_revisions(spark, build)) + 1) % MOST_LAYERS == 0:
         changes = _newest_rows([*_recent_revisions(spark, build), changes])
     _write_version(changes, new_version(spark, f"{build}/revisions"))
 
 
-def _read_layers(spark: SparkSession, build: str) -> Dictionary:
+def _read_layers(spark: SparkSession, build: str) -> DictionaryTables:
     return _newest_rows([_read_version(spark, build), *_recent_revisions(spark, build)])
 
 
-def _recent_revisions(spark: SparkSession, build: str) -> list[Dictionary]:
+def _recent_revisions(spark: SparkSession, build: str) -> list[DictionaryTables]:
     paths = _revisions(spark, build)
     n_taken_in = max(len(paths) // MOST_LAYERS * MOST_LAYERS - 1, 0)
     return [_read_version(spark, path) for path in paths[n_taken_in:]]
 
 
-def _newest_rows(layers: list[Dictionary]) -> Dictionary:
+def _newest_rows(layers: list[DictionaryTables]) -> DictionaryTables:
     """Take each row from the last layer that has its key."""
+    keys = layers[0].layout.row_keys
 
     def rows_of(table: str) -> DataFrame:
         *older, rows = (getattr(layer, table) for layer in layers)
         later = rows
         for layer in reversed(older):
-            kept = layer.join(later, ROW_KEYS[table], "left_anti") if table in ROW_KEYS else layer
+            kept = layer.join(later, keys[table], "left_anti") if table in keys else layer
             rows, later = rows.unionByName(kept), later.unionByName(layer)
         return rows
 
-    return Dictionary(**{table: rows_of(table) for table in TABLE_SCHEMAS})
+    return replace(layers[0], **{table: rows_of(table) for table in vars(layers[0])})
 
 
-def _switched_off(built: Dictionary, entries: DataFrame) -> Dictionary:
-    off = lookup_table(entries.withColumn("is_off", F.lit(True)))
+def _switched_off(built: DictionaryTables, entries: DataFrame) -> DictionaryTables:
+    def marked(keys: DataFrame) -> DataFrame:
+        return lookup_table(keys.withColumn("is_off", F.lit(True)))
 
-    def cleared(rows: DataFrame, text: str, flag: str) -> DataFrame:
-        marked = rows.join(off.withColumnRenamed("pattern", text), ["set_id", text], "left")
-        return marked.withColumn(flag, F.col(flag) & F.col("is_off").isNull()).drop("is_off")
+    def cleared(rows: DataFrame, marks: DataFrame, flag: str) -> DataFrame:
+        joined = rows.join(marks, marks.drop("is_off").columns, "left")
+        return joined.withColumn(flag, F.col(flag) & F.col("is_off").isNull()).drop("is_off")
 
+    off = marked(entries)
+    if isinstance(built, Dictionary):
+        ends = off.withColumnRenamed("pattern", "state")
+        outputs = built.outputs.join(off, ENTRY_KEY, "left_anti").select(built.outputs.columns)
+        built = replace(built, outputs=outputs)
+    else:
+        ends = marked(_acceptors(built, entries))
     return replace(
         built,
-        patterns=cleared(built.patterns, "pattern", "active"),
-        states=cleared(built.states, "state", "accepting"),
-        outputs=built.outputs.join(off, ENTRY_KEY, "left_anti").select(built.outputs.columns),
+        patterns=cleared(built.patterns, off, "active"),
+        states=cleared(built.states, ends, "accepting"),
     )
 
 
@@ -228,12 +234,10 @@ def _write_version(dictionary: DictionaryTables, path: str) -> None:
     write(LAST_TABLE)
 
 
-def _read_version(spark: SparkSession, path: str) -> Dictionary:
-    return Dictionary(**_read_tables(spark, path, TABLE_SCHEMAS))
-
-
-def _read_tables(spark: SparkSession, path: str, schemas: dict[str, str]) -> dict[str, DataFrame]:
-    return {
+def _read_version(spark: SparkSession, path: str) -> DictionaryTables:
+    kind = stored_kind(spark, path)
+    tables = {
         table: spark.read.schema(schema).parquet(f"{path}/{table}")
-        for table, schema in schemas.items()
+        for table, schema in kind.layout.schemas.items()
     }
+    return kind(**tables)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from functools import reduce
-from typing import Self
+from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +40,34 @@ ROW_KEYS = {
 }
 
 
+class Layout(NamedTuple):
+    """The tables of one kind of dictionary, and the columns in which they name a state.
+
+    Attributes:
+        state: the state that a row belongs to.
+        target: where a transition leads.
+        fail: where a failure link leads.
+        acceptor: in ``patterns``, the state that accepts each.
+    """
+
+    schemas: dict[str, str]
+    row_keys: dict[str, list[str]]
+    state: str
+    target: str
+    fail: str
+    acceptor: str
+
+    @property
+    def state_key(self) -> list[str]:
+        """The columns that tell a state from those of all lists."""
+        return ["set_id", self.state]
+
+    @property
+    def edge_key(self) -> list[str]:
+        """The columns that tell a transition from all others."""
+        return [*self.state_key, "symbol"]
+
+
 @dataclass(frozen=True)
 class DictionaryTables:
     """What every dictionary has, however it names its states.
@@ -48,6 +76,8 @@ class DictionaryTables:
     given from one that was derived from the patterns.
     """
 
+    layout: ClassVar[Layout]
+
     lists: DataFrame
     patterns: DataFrame
     alphabet: DataFrame
@@ -78,6 +108,8 @@ class DictionaryTables:
 class Dictionary(DictionaryTables):
     """The tables of ``TABLE_SCHEMAS``, in which a state is named by its text."""
 
+    layout = Layout(TABLE_SCHEMAS, ROW_KEYS, "state", "to_state", "fail_state", "pattern")
+
     outputs: DataFrame
 
 
@@ -134,30 +166,32 @@ def build_dictionary(
     )
 
 
-def changed_states(old: Dictionary, new: Dictionary, among: DataFrame | None = None) -> DataFrame:
+def changed_states(
+    old: DictionaryTables, new: DictionaryTables, among: DataFrame | None = None
+) -> DataFrame:
     """List the non-root states of ``new`` that ``old`` lacks or links or accepts differently.
 
     Args:
-        among: the only ``(set_id, state)`` that need be compared, prepared as a lookup table.
+        among: the keys of the only states that need be compared, prepared as a lookup table.
     """
+    key = new.layout.state_key
 
     def concerned(rows: DataFrame) -> DataFrame:
-        return rows if among is None else rows.join(among, STATE_KEY, "left_semi")
+        return rows if among is None else rows.join(among, key, "left_semi")
 
-    def described(dictionary: Dictionary, age: str) -> DataFrame:
+    def described(dictionary: DictionaryTables, age: str) -> DataFrame:
         states = concerned(dictionary.states).hint("merge")
-        joined = concerned(dictionary.fail_links).join(states, STATE_KEY)
+        joined = concerned(dictionary.fail_links).join(states, key)
         return joined.select(
-            "set_id",
-            "state",
-            F.col("fail_state").alias(f"{age}_fail"),
+            *key,
+            F.col(dictionary.layout.fail).alias(f"{age}_fail"),
             F.col("accepting").alias(f"{age}_accepting"),
         )
 
     same_link = F.col("old_fail").eqNullSafe(F.col("new_fail"))
     return (
         described(new, "new")
-        .join(described(old, "old").hint("merge"), ["set_id", "state"], "left")
+        .join(described(old, "old").hint("merge"), key, "left")
         .where(~same_link | (F.col("old_accepting") != F.col("new_accepting")))
-        .select("set_id", "state", "old_fail", "new_fail", "old_accepting", "new_accepting")
+        .select(*key, "old_fail", "new_fail", "old_accepting", "new_accepting")
     )

@@ -1,7 +1,8 @@
 """One pattern list and one text, either of any size: the jobs behind the command line."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from needlemill.automata.loading import load_automaton
 from needlemill.automata.writing import write_document
 from needlemill.dictionary.export import list_documents
-from needlemill.dictionary.store import load_dictionary
+from needlemill.dictionary.store import extend_dictionary, index_dictionary, load_dictionary
 from needlemill.dictionary.tables import SOLE_LIST, as_sole_list
 from needlemill.jobs.build import build_documents, build_from_lists, review_lists, used_entries
 from needlemill.jobs.large_automata import walk_automaton
@@ -94,6 +95,27 @@ class PatternList:
         used = used_entries(checked, as_sole_list(self.entries))
         write_document(list_documents(used, options), path)
 
+    def merge_into(self, folder: str, active: bool = True) -> DataFrame:
+        """Add the entries to what :meth:`save` wrote as tables, or switch them off there.
+
+        The dictionary keeps its own options, and its search is prepared and saved again.
+
+        Returns:
+            The states that changed.
+
+        Raises:
+            ValueError: if an entry is empty or leaves an explicit alphabet; nothing changes then.
+        """
+        spark = self.entries.sparkSession
+        saved = load_dictionary(spark, folder).lists.where(F.col("set_id") == SOLE_LIST)
+        explicit = saved.where("is_explicit").first()
+        replace(self, algorithm=MULTI_PATTERN, alphabet=explicit and explicit.alphabet)._checked()
+        now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+        edits = {"edit_id": F.col("pattern_id"), "edited_at": now, "active": F.lit(active)}
+        changed = extend_dictionary(folder, as_sole_list(self.entries).withColumns(edits))
+        index_dictionary(spark, folder)
+        return changed
+
     def report(
         self, pieces: DataFrame, output_format: str = "text", strict: bool = False
     ) -> DataFrame:

@@ -7,9 +7,11 @@ from needlemill.automata.writing import read_documents
 from needlemill.dictionary import links
 from needlemill.dictionary.catalog import CatalogDictionary
 from needlemill.dictionary.export import ranked_records
+from needlemill.dictionary.numbered import build_numbered
 from needlemill.dictionary.states import breadth_first_edges, children, trie_states
 from needlemill.dictionary.store import extend_dictionary, load_dictionary, save_dictionary
 from needlemill.dictionary.tables import (
+    DictionaryTables,
     as_sole_list,
     build_dictionary,
     changed_states,
@@ -172,13 +174,15 @@ def export_automata_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extend_saved_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save all lists, apply the edit feed to them batch by batch, and list the changed states."""
-    folder = work_folder(spark, "extended-dictionaries")
     entries = active_entries(read_table(spark, data_dir, "patterns"))
-    save_dictionary(build_dictionary(entries, precompute=False), folder)
-    before, feed = load_dictionary(spark, folder), read_table(spark, data_dir, "pattern_edits")
-    for edits in in_batches(feed, "edit_id", inputs.FEED_BATCHES):
-        extend_dictionary(folder, edits)
-    return changed_states(before, load_dictionary(spark, folder))
+    feed = in_batches(read_table(spark, data_dir, "pattern_edits"), "edit_id", inputs.FEED_BATCHES)
+    return _changes_after(build_dictionary(entries, precompute=False), feed)
+
+
+def extend_numbered_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save all lists with numbered states, apply the edit feed, and list the changed states."""
+    built = build_numbered(read_table(spark, data_dir, "patterns"), precompute=False)
+    return _changes_after(built, [read_table(spark, data_dir, "pattern_edits")])
 
 
 def lookup_edits_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,5 +206,14 @@ def _lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "pattern_sets"), read_table(spark, data_dir, "patterns")
 
 
+def _changes_after(built: DictionaryTables, feed: list[DataFrame]) -> DataFrame:
+    spark = built.lists.sparkSession
+    save_dictionary(built, folder := work_folder(spark, "extended-dictionaries"))
+    before = load_dictionary(spark, folder)
+    for edits in feed:
+        extend_dictionary(folder, edits)
+    return changed_states(before, load_dictionary(spark, folder))
+
+
 def _states(spark: SparkSession, data_dir: str, *aggregates: Column) -> DataFrame:
     return trie_states(active_entries(read_table(spark, data_dir, "patterns")), *aggregates)

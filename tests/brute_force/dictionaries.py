@@ -254,6 +254,16 @@ def extend_saved_dictionaries(house):
                 yield set_id, state, before[0], after[0], before[1], after[1]
 
 
+def extend_numbered_dictionaries(house):
+    feed = sorted(house.pattern_edits, key=lambda row: row.edit_id)
+    ids = {}
+    for set_id, state, old_fail, new_fail, *accepting in extend_saved_dictionaries(house):
+        if set_id not in ids:
+            edited = [row.pattern for row in feed if row.set_id == set_id]
+            ids[set_id] = states_of(house.entries.get(set_id, []) + edited)
+        yield set_id, *map(ids[set_id].get, (state, old_fail, new_fail)), *accepting
+
+
 def lookup_edits_in_catalog(house):
     options = {row.set_id: (row.alphabet or "", row.precompute) for row in house.pattern_sets}
     for (set_id, word), edits in house.edits.items():

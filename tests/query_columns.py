@@ -125,6 +125,10 @@ COLUMNS = {
         "set_id bigint, state_id bigint, parent_id bigint, symbol string, fail_id bigint, "
         "accepting boolean"
     ),
+    "extend_numbered_dictionaries": (
+        "set_id bigint, state_id bigint, old_fail bigint, new_fail bigint, old_accepting boolean, "
+        "new_accepting boolean"
+    ),
     "extend_saved_dictionaries": (
         "set_id bigint, state string, old_fail string, new_fail string, old_accepting boolean, "
         "new_accepting boolean"

@@ -146,3 +146,24 @@ def test_a_statement_searches_for_a_list_that_a_query_names(spark, run, odd, tmp
     run("sql", odd.data_dir, statement, *listed, "-o", tmp_path)
     expected = [(row.page_id, at) for row in odd.pages for at in starts(row.html, "<pre>")]
     assert_rows(spark.read.parquet(f"{tmp_path}/parquet/v0"), expected)
+
+
+def test_saved_patterns_are_added_and_switched_off_within_their_alphabet(run, tmp_path):
+    search = "search", "--dictionary", tmp_path, "-t", "CAT", "--output-format", "csv"
+    run("build", "--patterns", "AT", "CAT", "--alphabet", "ACGT", "-o", tmp_path)
+    assert "alphabet" in run("edit", tmp_path, "--patterns", "C", "Cx", status=1).err
+    assert "2 states changed" in run("edit", tmp_path, "--patterns", "T").err
+    run("edit", tmp_path, "--switch-off", "--patterns", "AT")
+    assert run(*search).out == "position,pattern\n0,CAT\n2,T\n"
+
+
+def test_a_table_is_indexed_in_two_parts_and_searched(spark, run, tmp_path):
+    index, found = tmp_path / "index", tmp_path / "found"
+    for name, text, *options in [("old", "CAT"), ("new", "TATA", "--add")]:
+        texts = spark.createDataFrame([(name, text), (name, None)], "name string, text string")
+        texts.write.parquet(str(tmp_path / name))
+        run("index", tmp_path / name, "-o", index, *options)
+    run("search-index", index, "-o", found, "--patterns", "AT", "TA")
+    expected = [("old", 1, "AT"), ("new", 0, "TA"), ("new", 1, "AT"), ("new", 2, "TA")]
+    assert_rows(spark.read.parquet(str(found), recursiveFileLookup=True), expected)
+    run("index", tmp_path / "new", "-o", tmp_path / "missing", "--add", status=1)
