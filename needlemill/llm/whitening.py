@@ -4,15 +4,17 @@ The components are singular vectors of the centred rows, found by :mod:`lanczos`
 matrix is never formed, so tasks and driver hold a few vectors however many dimensions there are.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import combinations_with_replacement
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from needlemill.functions.ragged import flat_lists, ranges
@@ -20,6 +22,7 @@ from needlemill.llm.frames import scratch_tables
 from needlemill.llm.lanczos import SUMS_SCHEMA, leading_spectrum, summed, sums_batch
 from needlemill.plans.partitioning import FULL_TASK_BYTES
 from needlemill.plans.storage import checkpointed
+from needlemill.sinks.tables import read_stored, store_table
 
 BLOCK_VALUES = 1 << 17
 
@@ -40,6 +43,20 @@ class Whitening:
     deviations: list[float]
     total_variance: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read what :meth:`save` wrote, to the last bit.
+
+        Raises:
+            FileNotFoundError: if the folder holds no model.
+        """
+        return cls(**json.loads(read_stored(spark, folder, "whitening").first()["model"]))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Replace the output ``<folder>/whitening``, so that later vectors get the same axes."""
+        row = pa.table({"model": [json.dumps(asdict(self))]})
+        store_table(spark.createDataFrame(row), folder, "whitening")
+
     @property
     def explained(self) -> list[float]:
         """Each component's share of the total variance."""
@@ -97,6 +114,25 @@ def whiten(vector: Column, model: Whitening) -> Column:
     return project(F.when(fits, vector.cast("array<double>")))
 
 
+def unwhiten(coordinates: Column, model: Whitening) -> Column:
+    """Undo :func:`whiten`. What lay outside the model's components comes back as the mean.
+
+    The result is null for coordinates that are not usable, or more than there are components.
+    Missing ones count as 0.
+    """
+    mean, n_components = np.array(model.mean), len(model.components)
+    axes = (np.reshape(model.components, (n_components, len(mean))).T * model.deviations).T
+
+    @F.arrow_udf("array<double>")
+    def restore(points: pa.Array) -> pa.Array:
+        parts = [rows @ axes + mean for rows in _dense(points, n_components)]
+        offsets = np.arange(len(points) + 1, dtype=np.int32) * len(mean)
+        return pa.ListArray.from_arrays(offsets, np.vstack(parts).ravel(), mask=points.is_null())
+
+    fits = is_usable(coordinates) & (F.size(coordinates) <= n_components)
+    return restore(F.when(fits, coordinates.cast("array<double>")))
+
+
 def identity_error(vectors: DataFrame, model: Whitening, column: str = "embedding") -> float:
     """The largest entry, by size, of the whitened vectors' covariance minus the identity matrix.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from needlemill.llm import whitening
 from needlemill.llm.lanczos import leading_spectrum
 from needlemill.llm.queries import whitening_report
-from needlemill.llm.whitening import Whitening, fit_whitening, identity_error, whiten
+from needlemill.llm.whitening import Whitening, fit_whitening, identity_error, unwhiten, whiten
 from needlemill.plans.storage import checkpointed, shared_folder
 from tests.llm.brute_force import principal_axes
 from tests.llm.support import table, with_clashes
@@ -119,3 +119,24 @@ def test_a_deviation_beyond_64_bits_is_null(spark):
 def test_at_least_one_component_is_needed(spark):
     with pytest.raises(ValueError):
         fit_whitening(vectors_of(spark, []), 0)
+
+
+def test_a_saved_model_restores_what_its_components_explain(spark, tmp_path):
+    matrix = with_spectrum([9.0, 4.0, 1.0], 30) + [5, -7, 100]
+    vectors = vectors_of(spark, matrix)
+    fitted = fit_whitening(vectors, 2)
+    fitted.save(spark, str(tmp_path))
+    model = Whitening.load(spark, str(tmp_path))
+    assert model == fitted
+
+    restored = unwhiten(whiten(F.col("embedding"), model), model)
+    rows = np.array([row for _, row in sorted(rows_of(vectors.select("vec_id", restored)))])
+    left, values, right = np.linalg.svd(matrix - matrix.mean(axis=0), full_matrices=False)
+    assert np.allclose(rows, matrix.mean(axis=0) + left[:, :2] * values[:2] @ right[:2])
+
+
+def test_odd_coordinates_are_restored_as_null_and_missing_ones_as_the_mean(spark):
+    model = Whitening(9, [1.0, 2.0], [[0.0, 1.0], [1.0, 0.0]], [3.0, 0.5], 9.25)
+    points = vectors_of(spark, [[1.0, 2.0], [1.0], [], [0.0, 0.0, 0.0], *UNUSABLE])
+    expected = [[2.0, 5.0], [1.0, 5.0], [1.0, 2.0], *[None] * 5]
+    assert_rows(points.select("vec_id", unwhiten(F.col("embedding"), model)), enumerate(expected))
