@@ -308,11 +308,22 @@ def _symbol_strings(
     Symbols start ``step`` bytes apart, and overlap by as much as makes some of them just a window.
     They are numbered by their bytes, without a chance of collision.
     """
-    width, n_windows = step + window % step, np.diff(offsets) - window + 1
-    n_strings = np.minimum(n_windows, step)
-    firsts = ranges(offsets[:-1], n_strings)
-    lengths = (np.repeat(offsets[1:], n_strings) - firsts - width) // step + 1
+    width, (starts, ends) = step + window % step, _short_parts(offsets, window)
+    n_strings = np.minimum(ends - starts - window + 1, step)
+    firsts = ranges(starts, n_strings)
+    lengths = (np.repeat(ends, n_strings) - firsts - width) // step + 1
     places = np.repeat(firsts, lengths) + step * ranges(0, lengths)
     contents = np.ascontiguousarray(sliding_window_view(data, width))
     every = pa.Array.from_buffers(pa.binary(width), len(contents), [None, pa.py_buffer(contents)])
     return every.dictionary_encode().indices.to_numpy()[places], offsets_of(lengths), places
+
+
+def _short_parts(offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut long fragments into overlapping parts, such that each window lies in exactly one.
+
+    A collection takes a round for each symbol of its longest string, however few are that long.
+    """
+    most_windows = 2 * window
+    n_parts = (np.diff(offsets) - window) // most_windows + 1
+    starts = np.repeat(offsets[:-1], n_parts) + most_windows * ranges(0, n_parts)
+    return starts, np.minimum(starts + most_windows + window - 1, np.repeat(offsets[1:], n_parts))

@@ -114,3 +114,16 @@ def test_shortened_texts_keep_whole_characters(spark):
     docs = [(1, "éabcdefghä"), (2, "1ĩabcdefghö2"), (3, None)]
     cut = remove_repeated_text(with_clashes(table(spark, docs), "kept"), 8)
     assert_rows(cut.where("kept = 'mine'").select("doc_id", "text"), [docs[0], (2, "12"), docs[2]])
+
+
+@pytest.mark.parametrize("window", [8, 23, 100])
+def test_long_fragments_are_cut_short_and_keep_each_window_once(window):
+    sizes = [window, 3 * window - 1, 3 * window, 3 * window + 1, 60 * window]
+    offsets = np.cumsum([0, *sizes])
+    starts, ends = suffix_dedup._short_parts(offsets, window)
+
+    def windows(starts, ends):
+        return [at for start, end in zip(starts, ends) for at in range(start, end - window + 1)]
+
+    assert windows(starts, ends) == windows(offsets[:-1], offsets[1:])
+    assert max(ends - starts) < 3 * window
