@@ -80,3 +80,52 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
     sha256(ifnull(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+DOCUMENT_WORDS = r"""
+SELECT doc_id, regexp_extract_all(ifnull(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+"""
+
+# Given worded(doc_id, words). In any run that counts, five or more words in a row come again one
+# period later. So a run is an unbroken series of places whose five words recur at one distance.
+RUNS_OF_WORDS = """
+WITH placed AS (
+    SELECT doc_id, generate_subscripts(words, 1) - 1 AS place, unnest(words) AS word FROM worded
+),
+grams AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER five AS gram FROM placed
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+),
+recurring AS (
+    SELECT doc_id, early.place, late.place - early.place AS period
+    FROM grams early JOIN grams late USING (doc_id, gram) WHERE early.place < late.place
+),
+series AS (
+    SELECT *, place - row_number() OVER (PARTITION BY doc_id, period ORDER BY place) AS number
+    FROM recurring
+),
+stretches AS (
+    SELECT doc_id, min(place) AS start, count(*) + 4 + period AS length, period
+    FROM series GROUP BY doc_id, period, number
+),
+runs AS (
+    SELECT doc_id, start, length, min(period) AS period
+    FROM stretches WHERE length >= greatest(6, 4 * period) GROUP BY ALL
+),
+summaries AS (
+    SELECT doc_id, count(*) AS n_runs, first(runs ORDER BY length DESC, start, period) AS longest,
+        string_agg(concat_ws(',', start, length, period) || chr(10), '' ORDER BY start, period)
+            AS listing
+    FROM runs GROUP BY doc_id
+),
+dropped AS (SELECT doc_id, unnest(range(start + period, start + length)) AS place FROM runs),
+collapsed AS (
+    SELECT doc_id, string_agg(word, ' ' ORDER BY place) AS kept
+    FROM placed ANTI JOIN dropped USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, ifnull(n_runs, 0) AS n_runs, longest.start, longest.length, longest.period,
+    1000 * longest.length // longest.period AS exponent_milli,
+    sha256(ifnull(listing, '')) AS runs_sha256, sha256(ifnull(kept, '')) AS collapsed_sha256
+FROM worded LEFT JOIN summaries USING (doc_id) LEFT JOIN collapsed USING (doc_id)
+"""
+
+PERIODIC_RUNS = f"WITH worded AS ({DOCUMENT_WORDS}) FROM ({RUNS_OF_WORDS})"
