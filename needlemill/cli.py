@@ -12,6 +12,7 @@ from needlemill.jobs.build import build_long_patterns
 from needlemill.jobs.single import PatternList, load_list
 from needlemill.jobs.text_index import TextIndex
 from needlemill.operators.patterns import ALGORITHMS, MULTI_PATTERN
+from needlemill.operators.search import PatternSearch
 from needlemill.plans.storage import checkpointed
 from needlemill.queries.catalog import QUERIES
 from needlemill.session import session_builder
@@ -20,7 +21,7 @@ from needlemill.sinks.formats import FORMAT_OPTIONS, write_as
 from needlemill.sinks.reports import REPORT_FORMATS, as_one_report
 from needlemill.sources.large_files import load_text_pieces, read_file_pieces, spool
 from needlemill.sources.literals import texts_from_values
-from needlemill.sql import register_list, register_warehouse
+from needlemill.sql import create_match_view, register_list, register_warehouse
 
 INPUT_ERRORS = (ValueError, OSError, AnalysisException)
 
@@ -98,6 +99,19 @@ def _index(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _tell(f"Wrote {arguments.output}")
 
 
+def _update_index(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.merge and not (arguments.key and arguments.order):
+        raise ValueError("--merge needs --key and --order")
+    index = TextIndex.load(spark, arguments.folder)
+    if arguments.merge:
+        index.merge(spark.read.parquet(arguments.merge), arguments.key, arguments.order)
+    elif arguments.remove:
+        index.remove(spark.read.parquet(arguments.remove))
+    else:
+        index.compacted()
+    _tell(f"Wrote {arguments.folder}")
+
+
 def _search_index(spark: SparkSession, arguments: argparse.Namespace) -> None:
     index = TextIndex.load(spark, arguments.folder)
     _deliver(index.search(_given_entries(spark, arguments)), arguments)
@@ -111,6 +125,9 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     register_warehouse(spark, arguments.data_dir)
     for name, query in arguments.list:
         register_list(spark, spark.sql(query), name)
+    for name, texts, patterns in arguments.view:
+        search = PatternSearch(spark.sql(patterns), by=arguments.by)
+        create_match_view(name, spark.sql(texts), "text", search)
     _deliver(spark.sql(arguments.statement), arguments)
 
 
@@ -187,6 +204,16 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("--add", action="store_true", help="keep the texts that the index has")
     index.set_defaults(run=_index)
 
+    update = commands.add_parser("update-index", help="replace or remove indexed texts")
+    update.add_argument("folder", metavar="INDEX")
+    change = update.add_mutually_exclusive_group(required=True)
+    change.add_argument("--merge", metavar="TABLE", help="Parquet with new versions of texts")
+    change.add_argument("--remove", metavar="TABLE", help="Parquet with the keys of texts")
+    change.add_argument("--compact", action="store_true", help="rewrite the current texts")
+    update.add_argument("--key", nargs="+", metavar="COLUMN", help="what names a merged text")
+    update.add_argument("--order", nargs="+", metavar="COLUMN", help="what rises with its versions")
+    update.set_defaults(run=_update_index)
+
     indexed = commands.add_parser("search-index", parents=[tables], help="search indexed texts")
     indexed.add_argument("folder", metavar="INDEX")
     _add_pattern_sources(indexed)
@@ -208,6 +235,15 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("NAME", "QUERY"),
         help="make NAME(text) search for the column pattern of QUERY",
     )
+    sql.add_argument(
+        "--view",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("NAME", "TEXTS", "PATTERNS"),
+        help="make a view of the matches between two queries, for lists and texts of any size",
+    )
+    sql.add_argument("--by", metavar="COLUMN", help="in views, search each text for its own list")
     sql.set_defaults(run=_sql)
     return parser
 

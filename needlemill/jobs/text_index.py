@@ -5,8 +5,12 @@ which name a text by its file and row. A search reads only the bitmaps of its ow
 them shard by shard, and opens only the files in which a candidate is left. Building shuffles
 nothing.
 
-On disk: ``<folder>/text_index/v<n>/layout``, and ``segments/v<m>/texts`` and ``postings`` for each
-addition. A segment counts once its postings are complete.
+A text that is removed or replaced stays in its file and its bitmaps. Its address is recorded, and
+struck from the candidates before any file is opened. So a change reads the key columns of the
+stored rows, but none of their texts.
+
+On disk: ``<folder>/text_index/v<n>/layout``, and ``segments/v<m>/texts``, ``postings`` and maybe
+``removed`` for each change. A segment counts, as a whole, once its postings are complete.
 """
 
 import json
@@ -29,15 +33,18 @@ from needlemill.functions.strings import or_empty
 from needlemill.operators.columns import OwnColumns
 from needlemill.operators.patterns import distinct_patterns
 from needlemill.operators.search import find_matches
+from needlemill.plans.joins import hinted_by_size, lookup_table
 from needlemill.plans.pruning import is_one_of
 from needlemill.plans.sieve import SievedTable
-from needlemill.plans.storage import checkpointed
+from needlemill.plans.storage import checkpointed, exists, written
 from needlemill.sinks.versions import MARKER, complete_versions, current_version, new_version
 from needlemill.sources.literals import patterns_from_values
 
 FILE_ROWS = 65_536
 SLICE_BYTES = 4 * 1024 * 1024
 PAGE_BYTES = 64 * 1024
+ADDRESS = ["_file", "_row"]
+ADDRESS_SCHEMA = "_file string, _row bigint"
 
 
 @dataclass(frozen=True)
@@ -58,10 +65,10 @@ class TextIndex:
         file_rows: int = FILE_ROWS,
     ) -> Self:
         """Replace the index in a folder. Smaller files let a search skip more of the texts."""
-        spark = texts.sparkSession
-        index = cls(spark, new_version(spark, f"{folder}/text_index"), layout, texts.schema)
+        spark, schema = texts.sparkSession, texts.schema.toNullable()
+        index = cls(spark, new_version(spark, f"{folder}/text_index"), layout, schema)
         index.add(texts, file_rows)
-        facts = json.dumps([asdict(layout), texts.schema.jsonValue()])
+        facts = json.dumps([asdict(layout), schema.jsonValue()])
         spark.range(0, 1, 1, 1).select(F.lit(facts)).write.text(f"{index.path}/layout")
         return index
 
@@ -78,18 +85,59 @@ class TextIndex:
 
     def add(self, texts: DataFrame, file_rows: int = FILE_ROWS) -> None:
         """Store and index more texts with the same columns; nothing earlier is read or written."""
-        segment, layout = new_version(self.spark, f"{self.path}/segments"), self.layout
-        writer = texts.to(self.schema).write.option("maxRecordsPerFile", file_rows)
-        writer.parquet(f"{segment}/texts")
+        self._write_segment(texts, file_rows)
 
-        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _postings(batches, layout)
+    def remove(self, keys: DataFrame) -> None:
+        """Take out the texts that equal a row of ``keys`` in all of its columns.
 
-        text = or_empty(F.col("text")).alias("text")
-        stored = self._read([f"{segment}/texts"]).select(*_address(), text)
-        postings = stored.mapInArrow(index, "gram int, bitmap binary, shard bigint, _file string")
-        writer = postings.sortWithinPartitions("gram").write.option("parquet.page.size", PAGE_BYTES)
-        writer.parquet(f"{segment}/postings", compression="zstd")
+        Null equals null, and repeated and unknown keys do nothing. Texts that are added later are
+        not affected.
+        """
+        key = self._key(keys.columns)
+        wanted = lookup_table(keys.select(key).distinct())
+        removed = self._addressed(key).join(wanted, "key", "left_semi")
+        self._write_segment(self.spark.createDataFrame([], self.schema).limit(0), removed=removed)
+
+    def merge(
+        self,
+        texts: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        file_rows: int = FILE_ROWS,
+    ) -> None:
+        """Let each key's newest text take the place of its older stored ones, in one step.
+
+        A text that is no newer than a stored one changes nothing, so a feed may come late, repeat
+        itself or be merged again. A deletion is best sent as a null text, which matches nothing
+        and still keeps older versions out.
+
+        Args:
+            keys: the columns that name a text; null equals null.
+            order: the columns that rise with its versions; null comes first. Of different rows
+                that are equal in both, any one is taken.
+        """
+        key, version = self._key(keys), F.struct(*order).alias("version")
+        offered = texts.to(self.schema).select(key, version, F.struct("*").alias("row"))
+        latest = F.max("version").alias("offered"), F.max_by("row", "version").alias("row")
+        newest = written(offered.groupBy("key").agg(*latest))
+        versions = hinted_by_size(newest.drop("row"))
+        met = written(self._addressed(key, version).join(versions, "key"))
+        is_older = F.col("version") < F.col("offered")
+        overtaken = lookup_table(met.where(~is_older).select("key").distinct())
+        accepted = newest.join(overtaken, "key", "left_anti").select("row.*")
+        self._write_segment(accepted, file_rows, removed=met.where(is_older))
+
+    def compacted(self, file_rows: int = FILE_ROWS) -> Self:
+        """Write the current texts as the folder's next index, in one segment without removals.
+
+        This one can still be searched; further changes belong to the one returned.
+        """
+        folder = self.path.rpartition("/text_index/")[0]
+        return self.build(self.texts(), folder, self.layout, file_rows)
+
+    def texts(self) -> DataFrame:
+        """Return the stored rows that were neither removed nor replaced."""
+        return self._addressed(F.struct("*").alias("row")).select("row.*")
 
     def search(self, patterns: DataFrame | Sequence[str], most_probes: int = 10_000) -> DataFrame:
         """Return exactly the rows that :func:`find_matches` gives on all stored texts.
@@ -114,17 +162,58 @@ class TextIndex:
         starts = distinct_patterns(patterns.select(start)).limit(most_probes + 1).toArrow()[0]
         if not len(starts):
             raise ValueError("At least one pattern is needed")
-        segments = complete_versions(self.spark, f"{self.path}/segments", f"postings/{MARKER}")
         if len(starts) > most_probes:
-            return self._read([f"{segment}/texts" for segment in segments])
+            return self.texts()
 
-        places = checkpointed(self._places(segments, self.layout.probes(starts.combine_chunks())))
+        segments, probes = self._segments(), self.layout.probes(starts.combine_chunks())
+        places = checkpointed(self._without_removed(self._places(segments, probes), segments))
         if not (files := places.select("_file").distinct().collect()):
             return self._read([f"{segments[0]}/texts"]).limit(0)
         own = OwnColumns(self._read([f"{self.path}/segments/{row[0]}" for row in files]))
         wanted = SievedTable.of(places, places.columns).join(own.texts.select("*", *_address()))
         return own.restored(wanted.select(own.texts.columns))
 
+    def _write_segment(
+        self, texts: DataFrame, file_rows: int = FILE_ROWS, removed: DataFrame | None = None
+    ) -> None:
+        segment, layout = new_version(self.spark, f"{self.path}/segments"), self.layout
+        writer = texts.to(self.schema).write.option("maxRecordsPerFile", file_rows)
+        writer.parquet(f"{segment}/texts")
+        if removed is not None:
+            removed.select(ADDRESS).hint("rebalance").write.parquet(f"{segment}/removed")
+
+        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _postings(batches, layout)
+
+        text = or_empty(F.col("text")).alias("text")
+        stored = self._read([f"{segment}/texts"]).select(*_address(), text)
+        postings = stored.mapInArrow(index, "gram int, bitmap binary, shard bigint, _file string")
+        writer = postings.sortWithinPartitions("gram").write.option("parquet.page.size", PAGE_BYTES)
+        writer.parquet(f"{segment}/postings", compression="zstd")
+
+    def _segments(self) -> list[str]:
+        return complete_versions(self.spark, f"{self.path}/segments", f"postings/{MARKER}")
+
+    def _key(self, names: Sequence[str]) -> Column:
+        """Some columns as one, in their stored types; a struct lets null equal null."""
+        if not names or not set(names) <= set(self.schema.names):
+            raise ValueError(f"A key needs some of the columns {self.schema.names}, not {names}")
+        parts = (F.col(name).cast(self.schema[name].dataType).alias(name) for name in names)
+        return F.struct(*parts).alias("key")
+
+    def _addressed(self, *columns: Column) -> DataFrame:
+        """Return ``(columns, _file, _row)`` of the current texts."""
+        segments = self._segments()
+        stored = self._read([f"{segment}/texts" for segment in segments])
+        return self._without_removed(stored.select(*columns, *_address()), segments)
+
+    def _without_removed(self, rows: DataFrame, segments: list[str]) -> DataFrame:
+        paths = (f"{segment}/removed" for segment in segments)
+        if not (paths := [path for path in paths if exists(self.spark, path)]):
+            return rows
+        removed = self.spark.read.schema(ADDRESS_SCHEMA).parquet(*paths)
+        return rows.join(hinted_by_size(removed), ADDRESS, "left_anti")
+
     def _places(self, segments: list[str], probes: np.ndarray) -> DataFrame:
         """Return the ``(_file, _row)`` of the candidates."""
 
@@ -135,7 +224,7 @@ class TextIndex:
         postings = self.spark.read.parquet(*(f"{segment}/postings" for segment in segments))
         wanted = postings.where(is_one_of("gram", [ROWS, *np.unique(probes).tolist()]))
         shards = wanted.groupBy("_file", "shard")
-        return shards.applyInArrow(intersect, "_file string, _row bigint").distinct()
+        return shards.applyInArrow(intersect, ADDRESS_SCHEMA).distinct()
 
     def _read(self, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -55,6 +55,11 @@ class PatternSearch:
         """Replace the output ``folder`` by this search, with its automata and its anchor index."""
         save_routes(self._spark, self._routes, folder)
 
+    @property
+    def by(self) -> str | None:
+        """The column that names a text's own list; None if all texts share one."""
+        return self._routes.by
+
     @property
     def longest(self) -> int:
         """The length of the longest pattern, 0 if there is none."""

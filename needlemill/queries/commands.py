@@ -1,6 +1,7 @@
 """Queries that run a search or maintenance job on the warehouse and return what it stored."""
 
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +98,17 @@ def search_indexed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, answers)
 
 
+def search_index_of_current_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep an index current while files are delivered, replaced and deleted; then search it."""
+    folder, deliveries = work_folder(spark, "file-index"), read_table(spark, data_dir, "text_files")
+    columns = "file_path", "file_id", "modified_at", "text"
+    index = TextIndex.build(decode_files(deliveries).select(*columns).where("false"), folder)
+    for batch in in_batches(deliveries, "file_id", FEED_BATCHES):
+        index.merge(decode_files(batch), keys=["file_path"], order=["modified_at", "file_id"])
+    patterns = [*REPEAT_PROBES, *chain.from_iterable(LATER_LISTS.values())]
+    return TextIndex.load(spark, folder).search(patterns).drop("modified_at")
+
+
 def export_matches_in_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the standing list's matches in three formats; sum each copy up as it reads back."""
     motifs = read_table(spark, data_dir, "motifs")

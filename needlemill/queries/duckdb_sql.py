@@ -32,6 +32,16 @@ searched AS (SELECT doc_id AS id, text, pattern FROM texts JOIN listed USING (se
 {_HITS}
 """
 
+_LATER_LISTS = """
+later AS (
+    SELECT list_name, unnest(entries) AS pattern FROM (VALUES
+        ('repeats', [repeat('CCTG', 4), repeat('GGCAT', 3)]),
+        ('faults', ['lease lost', 'queue full', 'retry, retry']),
+        ('strays', [repeat('N', 12), 'X*', '\N{COMPASS}'])
+    ) AS lists(list_name, entries)
+)
+"""
+
 _STATES = f"""
 WITH {_LISTED},
 prefixes AS (SELECT *, left(pattern, unnest(range(length(pattern) + 1))) AS state FROM listed),
@@ -150,3 +160,48 @@ SELECT listed.set_id, state, pattern, length(pattern)::INTEGER AS n_chars,
     pattern <> state AS inherited
 FROM suffixes JOIN listed ON listed.set_id = suffixes.set_id AND pattern = suffix
 """
+
+FIND_MATCHES_IN_SQL = f"""{_STANDING_HITS}
+SELECT doc_id, origin, position, pattern, motif_id
+FROM hits JOIN texts ON doc_id = id
+JOIN (SELECT pattern, min(motif_id) AS motif_id FROM motifs GROUP BY pattern) USING (pattern)
+"""
+
+OWN_LIST_TOTALS_IN_SQL = f"""{_OWN_LIST_HITS}
+SELECT set_id, origin, pattern, count(*) AS n_matches, count(DISTINCT id) AS n_texts
+FROM hits JOIN texts ON doc_id = id GROUP BY ALL
+"""
+
+_PROBE_MATCHES = f"""
+WITH RECURSIVE probes AS (
+    SELECT DISTINCT pattern FROM patterns JOIN pattern_sets USING (set_id)
+    WHERE set_name = 'panel' AND pattern <> ''
+),
+searched AS (SELECT doc_id AS id, text, pattern FROM texts JOIN probes ON contains(text, pattern)),
+{_HITS}
+SELECT id AS doc_id, position, pattern FROM hits
+"""
+
+FIND_MATCHES_BY_TABLE_FUNCTION = _PROBE_MATCHES
+FIND_PROBES_BY_RAREST_ANCHORS = _PROBE_MATCHES
+
+SEARCH_INDEXED_TEXTS = f"""
+WITH RECURSIVE {_LATER_LISTS},
+searched AS (SELECT doc_id AS id, text, pattern FROM texts JOIN later ON contains(text, pattern)),
+{_HITS}
+SELECT list_name, id AS doc_id, position, pattern FROM hits JOIN later USING (pattern)
+"""
+
+SEARCH_INDEX_OF_CURRENT_FILES = rf"""
+WITH RECURSIVE {_LATER_LISTS},
+wanted AS (SELECT pattern FROM later UNION SELECT unnest(['CAGCAG', 'TATATA'])),
+newest AS (
+    SELECT file_id, file_path, regexp_replace(try(decode(content)), '\r\n?', chr(10), 'g') AS text
+    FROM text_files
+    QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY modified_at DESC, file_id DESC) = 1
+),
+searched AS (
+    SELECT file_id AS id, text, pattern FROM newest JOIN wanted ON contains(text, pattern)
+), {_HITS}
+SELECT file_path, file_id, position, pattern FROM hits JOIN newest ON file_id = id
+"""

@@ -10,8 +10,8 @@ does not allow an Arrow table function after ``LATERAL``, and calls a plain Pyth
 So the first form is written in SQL, around an Arrow function that returns an array. The optimizer
 inlines it, and no join or shuffle is left. The second form is an Arrow table function.
 
-To keep the rows without a match, write ``LATERAL VIEW OUTER inline(find_all_matches_array(text))``.
-Spark 4.1 loses them when it inlines a ``LEFT JOIN LATERAL`` that has no condition.
+To keep the rows without a match, write ``LATERAL find_all_matches_outer(text)``. Spark 4.1 loses
+them when it inlines a ``LEFT JOIN LATERAL`` that has no condition.
 
 All names are temporary, and replace earlier ones of the same session.
 """
@@ -30,9 +30,9 @@ from needlemill.sources.literals import patterns_from_values
 from needlemill.sources.tables import SCHEMAS, read_table
 
 TABLE_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters})
+CREATE OR REPLACE TEMPORARY FUNCTION {name}{form}({parameters})
 RETURNS TABLE (position INT, pattern STRING)
-RETURN SELECT inline({name}_array({arguments}))
+RETURN SELECT inline{form}({name}_array({arguments}))
 """
 # The text, no lead, a key that equal lists share, the usable patterns, and no compiled automaton.
 INLINE_SCAN = """
@@ -51,7 +51,7 @@ def register_list(
 
     ``name_array(text)`` gives the same as an array, for use in ``WHERE`` or in a stream's
     aggregate. ``name_in(TABLE(...))`` takes two columns, an id of ``id_type`` and a text, and gives
-    ``(id, position, pattern)``.
+    ``(id, position, pattern)``. ``name_outer(text)`` has a row of nulls for a text without a match.
 
     Raises:
         ValueError: if the name is not a plain word, or literals are missing or empty.
@@ -74,16 +74,29 @@ def register_inline_search(spark: SparkSession, name: str = "find_patterns") ->
     _create_function(spark, _plain(name), scanner, parameters, INLINE_SCAN)
 
 
-def create_match_view(name: str, table: DataFrame, column: str, patterns: DataFrame) -> None:
+def create_match_view(
+    name: str, table: DataFrame, column: str, patterns: DataFrame | PatternSearch
+) -> None:
     """Make a view of the matches in one column: ``position``, ``pattern`` and the ``searched`` row.
 
     ``searched`` is a struct of the table's other columns. Unlike a function, a view cuts long texts
     into blocks and may match by joins, so it suits the largest lists and texts.
+
+    Args:
+        patterns: one list, or any prepared search: one that was saved with a dictionary, or one
+            that gives each row its own list.
+
+    Raises:
+        ValueError: if the table lacks the column, or the one that names a row's list.
     """
+    search = patterns if isinstance(patterns, PatternSearch) else PatternSearch(patterns)
+    keys = [search.by] if search.by else []
+    if missing := [needed for needed in (column, *keys) if needed not in table.columns]:
+        raise ValueError(f"The searched table has no column {missing[0]}")
     others = F.struct(*(table[at] for at, own in enumerate(table.columns) if own != column))
     text = table[table.columns.index(column)].cast("string")
-    texts = table.select(others.alias("searched"), text.alias("text"))
-    PatternSearch(patterns).matches(texts).createOrReplaceTempView(name)
+    texts = table.select(others.alias("searched"), *keys, text.alias("text"))
+    search.matches(texts).drop(*keys).createOrReplaceTempView(name)
 
 
 def register_warehouse(spark: SparkSession, data_dir: str) -> None:
@@ -100,7 +113,9 @@ def _create_function(
     spark: SparkSession, name: str, function: Callable, parameters: str, arguments: str
 ) -> None:
     spark.udf.register(f"{name}_array", function)
-    spark.sql(TABLE_FUNCTION.format(name=name, parameters=parameters, arguments=arguments))
+    parts = {"name": name, "parameters": parameters, "arguments": arguments}
+    for form in ("", "_outer"):
+        spark.sql(TABLE_FUNCTION.format(form=form, **parts))
 
 
 def _plain(name: str) -> str:

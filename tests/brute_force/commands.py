@@ -2,6 +2,12 @@ from tests.brute_force.automata import patterns_of, readable
 from tests.brute_force.basics import first_foreign, grouped, pattern_lines, search, starts
 from tests.brute_force.dictionaries import review
 
+LATER_LISTS = {
+    "repeats": ["CCTG" * 4, "GGCAT" * 3],
+    "faults": ["lease lost", "queue full", "retry, retry"],
+    "strays": ["N" * 12, "X*", "\U0001f9ed"],
+}
+
 
 def option_error(request):
     sources = [request.inline_patterns, request.list_id, request.automaton_id]
@@ -91,19 +97,22 @@ def search_compact_dictionary(house):
 
 
 def search_indexed_texts(house):
-    lists = {
-        "repeats": ["CCTG" * 4, "GGCAT" * 3],
-        "faults": ["lease lost", "queue full", "retry, retry"],
-        "strays": ["N" * 12, "X*", "\U0001f9ed"],
-    }
     return [
         (name, row.doc_id, *match)
-        for name, patterns in lists.items()
+        for name, patterns in LATER_LISTS.items()
         for row in house.texts
         for match in search(row.text, patterns)
     ]
 
 
+def search_index_of_current_files(house):
+    patterns = sum(LATER_LISTS.values(), ["CAGCAG", "TATATA"])
+    versions = grouped((row.file_path, (row.modified_at, row.file_id)) for row in house.text_files)
+    for path, delivered in versions.items():
+        _, file_id = max(delivered)
+        yield from ((path, file_id, *hit) for hit in search(house.files[file_id], patterns))
+
+
 def export_matches_in_formats(house):
     by_pattern = grouped(
         (pattern, (row.doc_id, start))

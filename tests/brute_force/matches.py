@@ -28,6 +28,15 @@ def find_matches_in_sql(house):
     ]
 
 
+def own_list_totals_in_sql(house):
+    holders = grouped(
+        ((row.set_id, row.origin, pattern), row.doc_id)
+        for row, found in house.own_matches
+        for _, pattern in found
+    )
+    return [(*key, len(ids), len(set(ids))) for key, ids in holders.items()]
+
+
 def find_fragments_in_documents(house):
     fragments = ["the", "tion", "ing", "an"]
     return [(row.doc_id, *hit) for row in house.documents for hit in search(row.text, fragments)]

@@ -7,6 +7,9 @@ COLUMNS = {
         "doc_id bigint, origin string, position int, pattern string, motif_id bigint"
     ),
     "find_matches_by_table_function": "doc_id bigint, position int, pattern string",
+    "own_list_totals_in_sql": (
+        "set_id bigint, origin string, pattern string, n_matches bigint, n_texts bigint"
+    ),
     "find_fragments_in_documents": "doc_id bigint, position int, pattern string",
     "passages_in_documents": "doc_id bigint, item_id bigint, position int",
     "find_probes_by_rarest_anchors": "doc_id bigint, position int, pattern string",
@@ -197,6 +200,9 @@ COLUMNS = {
         "doc_id bigint, status string, bad_position int, "
         "matches array<struct<position:int,pattern:string>>"
     ),
+    "search_index_of_current_files": (
+        "file_path string, file_id bigint, position int, pattern string"
+    ),
     "search_indexed_texts": "list_name string, doc_id bigint, position int, pattern string",
     "export_matches_in_formats": (
         "format string, pattern string, n_matches bigint, n_texts bigint, position_sum bigint"

@@ -167,3 +167,30 @@ def test_a_table_is_indexed_in_two_parts_and_searched(spark, run, tmp_path):
     expected = [("old", 1, "AT"), ("new", 0, "TA"), ("new", 1, "AT"), ("new", 2, "TA")]
     assert_rows(spark.read.parquet(str(found), recursiveFileLookup=True), expected)
     run("index", tmp_path / "new", "-o", tmp_path / "missing", "--add", status=1)
+
+
+def test_indexed_texts_are_replaced_and_removed(spark, run, tmp_path):
+    index, found = tmp_path / "index", tmp_path / "found"
+    tables = {
+        "old": "VALUES ('a', 1, 'CAT'), ('b', 1, 'AT') AS texts(name, day, text)",
+        "new": "VALUES ('a', 2, 'GGAT') AS texts(name, day, text)",
+        "gone": "SELECT 'b' AS name",
+    }
+    for name, rows in tables.items():
+        spark.sql(rows).write.parquet(str(tmp_path / name))
+    run("index", tmp_path / "old", "-o", index)
+    run("update-index", index, "--merge", tmp_path / "new", status=1)
+    run("update-index", index, "--merge", tmp_path / "new", "--key", "name", "--order", "day")
+    run("update-index", index, "--remove", tmp_path / "gone")
+    run("update-index", index, "--compact")
+    run("search-index", index, "-o", found, "--patterns", "AT")
+    assert_rows(spark.read.parquet(str(found), recursiveFileLookup=True), [("a", 2, 2, "AT")])
+
+
+def test_a_view_searches_each_text_for_its_own_list(spark, run, tmp_path):
+    texts = "VALUES (1, 'CAT'), (2, 'CAT') AS texts(owner, text)"
+    patterns = "VALUES (1, 'AT'), (2, 'C') AS patterns(owner, pattern)"
+    statement, found = "SELECT searched.owner, position, pattern FROM hits", tmp_path / "found"
+    run("sql", tmp_path, statement, "--view", "hits", texts, patterns, "--by", "owner", "-o", found)
+    expected = [(1, 1, "AT"), (2, 0, "C")]
+    assert_rows(spark.read.parquet(str(found), recursiveFileLookup=True), expected)

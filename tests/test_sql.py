@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from needlemill.functions.scanning import LONGEST_SCANNED_PATTERN
+from needlemill.operators.search import PatternSearch
 from needlemill.queries.matches import find_all_motifs
 from needlemill.sources.literals import texts_from_values
 from needlemill.sql import create_match_view, register_list, register_warehouse
@@ -111,3 +112,25 @@ def test_a_view_matches_a_large_list_by_joins(session, odd):
 def test_bad_lists_and_names_are_refused(session, patterns, name):
     with pytest.raises(ValueError):
         register_list(session, patterns, name)
+
+
+def test_the_outer_form_keeps_the_texts_without_a_match(session):
+    register_list(session, ["AB", "B"], "pairs")
+    rows = "VALUES (7, 'xAB'), (8, NULL), (9, ''), (9, 'x') AS own(id, text)"
+    expected = [(7, 1, "AB"), (7, 2, "B"), *((id, None, None) for id in (8, 9, 9))]
+    for call in ("pairs_outer(text)", "find_patterns_outer(text, array('AB', 'B'))"):
+        found = session.sql(f"SELECT id, found.* FROM {rows}, LATERAL {call} AS found")
+        assert_rows(found, expected)
+        assert_rows(found.where("position IS NULL").select("id"), [(8,), (9,), (9,)])
+        assert not any(word in final_plan(found) for word in ("Join", "Exchange"))
+
+
+def test_a_view_takes_a_saved_search_with_a_list_for_each_row(session, odd, tmp_path):
+    PatternSearch(session.table("patterns"), by="set_id").save(str(tmp_path))
+    saved, texts = PatternSearch.load(session, str(tmp_path)), session.table("texts")
+    create_match_view("own", texts, "text", saved)
+    found = session.sql("SELECT searched.doc_id, searched.set_id, position, pattern FROM own")
+    expected = [(row.doc_id, row.set_id, *hit) for row, hits in odd.own_matches for hit in hits]
+    assert_rows(found, expected)
+    with pytest.raises(ValueError, match="no column set_id"):
+        create_match_view("own", texts.drop("set_id"), "text", saved)

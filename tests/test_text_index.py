@@ -6,7 +6,7 @@ from needlemill.functions.grams import GramLayout
 from needlemill.jobs.text_index import TextIndex
 from needlemill.sources.literals import patterns_from_values, texts_from_values
 from tests.brute_force.basics import search
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 
 TINY = GramLayout(
     n_lengths=3, hash_bits=6, slot_chars=7, shard_slots=11, probe_chars=6, probe_grams=4
@@ -80,3 +80,49 @@ def test_missing_and_empty_patterns_are_refused(spark, folder):
     for patterns in ([], ["A", ""], spark.sql("SELECT '' AS pattern")):
         with pytest.raises(ValueError):
             index.search(patterns)
+
+
+def versions(session, rows):
+    return session.sql(f"VALUES {rows} AS versions(key, _row, text)")
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_only_a_newer_version_replaces_a_text(request, session, tmp_path):
+    session = request.getfixturevalue(session)
+    stored = "('a', 1, 'b'), ('a', 1, 'b'), ('late', 5, '-b'), ('gone', 1, 'b'), (NULL, NULL, 'b')"
+    feed = """
+        ('a', 2, 'b'), ('a', 3, '--b'), ('a', 3, '--b'), ('late', 4, 'bb'), ('gone', 2, NULL),
+        (NULL, 1, '---b'), ('new', 1, 'b')
+    """
+    index = TextIndex.build(versions(session, stored), str(tmp_path), TINY)
+    for rows in (feed, "('a', 3, '--b'), ('gone', 1, 'b')"):
+        index.merge(versions(session, rows), ["key"], ["_row"])
+    expected = [("a", 3, 2, "b"), ("late", 5, 1, "b"), (None, 1, 3, "b"), ("new", 1, 0, "b")]
+    assert_rows(index.search(["b"]), expected)
+    assert_rows(index.search(["b", "c"], most_probes=1), expected)
+
+
+def test_a_removal_spares_later_texts_and_survives_compaction(spark, tmp_path):
+    stored = versions(spark, "('a', 1, 'xy'), (NULL, 1, 'xy'), ('b', 1, 'y')")
+    index = TextIndex.build(stored, str(tmp_path), file_rows=1)
+    before = contents_of(tmp_path)
+    index.remove(spark.sql("VALUES ('a'), ('a'), (NULL), ('unknown') AS keys(key)"))
+    assert before.items() <= contents_of(tmp_path).items()
+    assert not index.candidates(["x"]).inputFiles()
+    assert "text:string" not in final_plan(index.texts().select("key"))
+    index.add(versions(spark, "('a', 2, '-y')"))
+    compacted = index.compacted()
+    assert TextIndex.load(spark, str(tmp_path)).path == compacted.path != index.path
+    assert "Join" not in final_plan(compacted.texts())
+    assert_rows(compacted.search(["y"]), [("b", 1, 0, "y"), ("a", 2, 1, "y")])
+    with pytest.raises(ValueError, match="A key needs"):
+        compacted.remove(spark.range(1))
+
+
+def test_a_merge_that_was_cut_short_changes_nothing(spark, tmp_path):
+    index = TextIndex.build(versions(spark, "('a', 1, 'old')"), str(tmp_path))
+    index.merge(versions(spark, "('a', 2, 'new')"), ["key"], ["_row"])
+    (tmp_path / "text_index/v0/segments/v1/postings/_SUCCESS").unlink()
+    assert_rows(index.texts(), [("a", 1, "old")])
+    index.merge(versions(spark, "('a', 2, 'new'), ('b', 1, NULL)"), ["key"], ["_row"])
+    assert_rows(index.texts(), [("a", 2, "new"), ("b", 1, None)])
