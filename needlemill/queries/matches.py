@@ -15,7 +15,7 @@ from needlemill.queries import inputs
 from needlemill.sources.literals import patterns_from_values
 from needlemill.sources.tables import read_table
 from needlemill.sources.text_files import decodable, decode_files
-from needlemill.sql import create_match_view, register_list
+from needlemill.sql import match_table, register_list
 
 SELF_OVERLAPPING_PATTERN = "TATATA"
 COMMON_FRAGMENTS = ("the", "tion", "ing", "an")
@@ -38,7 +38,7 @@ FROM find_probes_in(TABLE(SELECT doc_id, text FROM {texts}))
 OWN_LIST_TOTALS = """
 SELECT searched.set_id, searched.origin, pattern,
     count(*) AS n_matches, count(DISTINCT searched.doc_id) AS n_texts
-FROM own_list_matches
+FROM {matches}
 GROUP BY ALL
 """
 
@@ -67,10 +67,10 @@ def find_matches_by_table_function(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def own_list_totals_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each list's patterns occur in each sender's texts, from SQL on a match view."""
+    """How often each list's patterns occur in each sender's texts, from SQL on the matches."""
     texts = inputs.texts(spark, data_dir, "set_id", "origin")
-    create_match_view("own_list_matches", texts, "text", inputs.own_list_search(spark, data_dir))
-    return spark.sql(OWN_LIST_TOTALS)
+    matches = match_table(texts, "text", inputs.own_list_search(spark, data_dir))
+    return spark.sql(OWN_LIST_TOTALS, matches=matches)
 
 
 def find_fragments_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

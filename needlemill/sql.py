@@ -77,10 +77,16 @@ def register_inline_search(spark: SparkSession, name: str = "find_patterns") ->
 def create_match_view(
     name: str, table: DataFrame, column: str, patterns: DataFrame | PatternSearch
 ) -> None:
-    """Make a view of the matches in one column: ``position``, ``pattern`` and the ``searched`` row.
+    """Make a view of :func:`match_table`, for all statements of the session."""
+    match_table(table, column, patterns).createOrReplaceTempView(name)
 
-    ``searched`` is a struct of the table's other columns. Unlike a function, a view cuts long texts
-    into blocks and may match by joins, so it suits the largest lists and texts.
+
+def match_table(table: DataFrame, column: str, patterns: DataFrame | PatternSearch) -> DataFrame:
+    """Return the matches in one column: ``position``, ``pattern`` and the ``searched`` row.
+
+    ``searched`` is a struct of the table's other columns. Unlike a function, this cuts long texts
+    into blocks and may match by joins, so it suits the largest lists and texts. As an argument of
+    ``spark.sql`` it needs no name, so statements that run at the same time cannot clash.
 
     Args:
         patterns: one list, or any prepared search: one that was saved with a dictionary, or one
@@ -96,7 +102,7 @@ def create_match_view(
     others = F.struct(*(table[at] for at, own in enumerate(table.columns) if own != column))
     text = table[table.columns.index(column)].cast("string")
     texts = table.select(others.alias("searched"), *keys, text.alias("text"))
-    search.matches(texts).drop(*keys).createOrReplaceTempView(name)
+    return search.matches(texts).drop(*keys)
 
 
 def register_warehouse(spark: SparkSession, data_dir: str) -> None:

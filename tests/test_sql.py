@@ -5,7 +5,7 @@ from pyspark.errors import PythonException
 
 from needlemill.functions.scanning import LONGEST_SCANNED_PATTERN
 from needlemill.operators.search import PatternSearch
-from needlemill.queries.matches import find_all_motifs
+from needlemill.queries.matches import find_all_motifs, own_list_totals_in_sql
 from needlemill.sources.literals import texts_from_values
 from needlemill.sql import create_match_view, register_list, register_warehouse
 from tests.brute_force.basics import search
@@ -134,3 +134,9 @@ def test_a_view_takes_a_saved_search_with_a_list_for_each_row(session, odd, tmp_
     assert_rows(found, expected)
     with pytest.raises(ValueError, match="no column set_id"):
         create_match_view("own", texts.drop("set_id"), "text", saved)
+
+
+def test_a_match_table_leaves_no_name_that_another_statement_could_replace(spark, odd):
+    session = spark.newSession()
+    assert own_list_totals_in_sql(session, odd.data_dir).collect()
+    assert session.sql("SHOW VIEWS").where("isTemporary").isEmpty()
