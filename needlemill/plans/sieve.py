@@ -21,10 +21,12 @@ WORD_SHIFT = 18
 
 @dataclass(frozen=True)
 class SievedTable:
-    """A stored table that is broadcast if it fits ``index_bytes``, and else guarded by a filter.
+    """A stored table that is broadcast if it is small, and else guarded by a filter.
 
-    The Bloom filter is a broadcast table of ``pages`` of 64-bit words, and keeps most probes out of
-    the shuffle. It never exceeds ``index_bytes``: when overfull, it only lets more probes through.
+    The driver builds a broadcast anew for every action and micro-batch, so the table itself goes
+    that way only within ``broadcast_bytes``, like any lookup table. The Bloom filter takes about
+    two bytes a key. It is a broadcast table of ``pages`` of 64-bit words, and keeps most probes out
+    of the shuffle. It never exceeds ``index_bytes``: when overfull, it only lets more through.
     """
 
     table: DataFrame
@@ -35,11 +37,10 @@ class SievedTable:
     @classmethod
     def of(cls, table: DataFrame, keys: list[str]) -> Self:
         """Measure a stored table, and build its filter if it needs one."""
-        most_bytes = limits_of(table.sparkSession).index_bytes
-        size = measure(table)
-        if size.n_bytes <= most_bytes:
+        limits, size = limits_of(table.sparkSession), measure(table)
+        if size.n_bytes <= min(limits.broadcast_bytes, limits.index_bytes):
             return cls(table, keys)
-        n_words = max(1, min(size.n_rows // KEYS_PER_WORD, most_bytes // WORD_BYTES))
+        n_words = max(1, min(size.n_rows // KEYS_PER_WORD, limits.index_bytes // WORD_BYTES))
         hashed = cls(table, keys, n_words=n_words)._hashed(table)
         return cls(table, keys, checkpointed(_pages(hashed, min(n_words, PAGE_WORDS))), n_words)
 
