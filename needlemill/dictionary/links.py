@@ -7,6 +7,9 @@ finds all links in one pass. The sorted rows are cut into even slices, whatever
 and a slice is made self-contained by lending it the states that are suffixes of its first row.
 """
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +32,11 @@ def link_states(states: DataFrame) -> DataFrame:
     are the lengths of its accepting suffixes. If the rows have ``children``, ``move_symbols`` lists
     the symbols that do not lead back to the root, and ``move_depths`` the depths they lead to.
     """
+    return in_suffix_order(states, follow_suffixes, LINK_SCHEMA).drop("children")
+
+
+def in_suffix_order(states: DataFrame, follow: Callable, added: pa.Schema) -> DataFrame:
+    """Take the slices through a function of :mod:`needlemill.dictionary.nesting`."""
     mirrored = states.withColumn("reversed", F.reverse("state")).drop("state")
     sliced = range_slices(mirrored, ["set_id", "reversed"])
     n_slices = sliced.rdd.getNumPartitions()
@@ -42,9 +50,8 @@ def link_states(states: DataFrame) -> DataFrame:
         .withColumn("state", F.reverse("reversed"))
         .drop("reversed", "slice")
     )
-    schema = T.StructType([*ordered.schema, *from_arrow_schema(LINK_SCHEMA)])
-    linked = ordered.mapInArrow(follow_suffixes, schema)
-    return linked.where(~F.col("is_lent")).drop("is_lent", "children")
+    schema = T.StructType([*ordered.schema, *from_arrow_schema(added)])
+    return ordered.mapInArrow(follow, schema).where(~F.col("is_lent")).drop("is_lent")
 
 
 def fail_links(linked: DataFrame) -> DataFrame:

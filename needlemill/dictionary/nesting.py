@@ -5,7 +5,7 @@ rows. Ranges nest. So a state's failure link is the innermost range around it, i
 accepting ones, and its move on a symbol is that of the innermost one with an edge for the symbol.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +27,47 @@ LINK_SCHEMA = pa.schema(
         "move_depths": pa.list_(pa.int32()),
     }
 )
+NUMBERED_LINK_SCHEMA = pa.schema(
+    {
+        "fail_id": pa.int64(),
+        "output_id": pa.int64(),
+        "move_symbols": pa.string(),
+        "move_ids": pa.list_(pa.int64()),
+    }
+)
 
 
 def follow_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add ``LINK_SCHEMA`` to sorted ``(state, accepting, children)``; a root starts each list."""
+
+    def inherit(rows: pa.RecordBatch, sizes: np.ndarray, ends: np.ndarray) -> tuple:
+        depths = np.repeat(sizes + 1, pc.utf8_length(rows["children"]).to_numpy())
+        links = rows["state"].take(_links(ends))
+        return links, _outputs(rows, sizes, ends), *_moves(rows, ends, depths)
+
+    return _follow(batches, LINK_SCHEMA, inherit)
+
+
+def follow_numbered_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``NUMBERED_LINK_SCHEMA`` to such rows with a ``state_id`` and their ``child_ids``."""
+
+    def inherit(rows: pa.RecordBatch, sizes: np.ndarray, ends: np.ndarray) -> tuple:
+        links = _links(ends), _links(ends, np.asarray(rows["accepting"]))
+        moves = _moves(rows, ends, rows["child_ids"].flatten().to_numpy())
+        return *map(rows["state_id"].take, links), *moves
+
+    return _follow(batches, NUMBERED_LINK_SCHEMA, inherit)
+
+
+def _follow(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, inherit: Callable[..., tuple]
+) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in filter(len, batches):
         rows = pa.concat_batches([*unfinished, batch])
         sizes, ends = _state_ranges(rows["state"])
         unfinished = [rows.filter(ends == len(rows))]
-        inherited = _links(rows, ends), _outputs(rows, sizes, ends), *_moves(rows, sizes, ends)
-        for field, values in zip(LINK_SCHEMA, inherited):
+        for field, values in zip(schema, inherit(rows, sizes, ends)):
             batch = batch.append_column(field, values[len(rows) - len(batch) :])
         yield batch
 
@@ -52,11 +82,12 @@ def _state_ranges(states: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return sizes, first_below(np.where(sizes, shared + 1, 0), rows, sizes + 1)
 
 
-def _links(rows: pa.RecordBatch, ends: np.ndarray) -> pa.Array:
-    places = np.arange(len(rows))
-    suffixes = np.flatnonzero(ends > places + 1)
+def _links(ends: np.ndarray, is_eligible: np.ndarray | bool = True) -> pa.Array:
+    """The row of each state's longest proper suffix among the eligible ones, or null."""
+    places = np.arange(len(ends))
+    suffixes = np.flatnonzero((ends > places + 1) & is_eligible)
     links = np.append(suffixes, -1)[_innermost(suffixes + 1, ends[suffixes], places)]
-    return rows["state"].take(pa.array(links, mask=links < 0))
+    return pa.array(links, mask=links < 0)
 
 
 def _outputs(rows: pa.RecordBatch, sizes: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -68,24 +99,25 @@ def _outputs(rows: pa.RecordBatch, sizes: np.ndarray, ends: np.ndarray) -> pa.Ar
     return list_array(np.repeat(sizes[accepting], n_rows)[order], owners[order], len(rows))
 
 
-def _moves(rows: pa.RecordBatch, sizes: np.ndarray, ends: np.ndarray) -> tuple[pa.Array, pa.Array]:
+def _moves(rows: pa.RecordBatch, ends: np.ndarray, targets: np.ndarray) -> tuple[pa.Array, ...]:
     """Lay the rows out once per symbol, so that the ranges of its edges nest only in each other."""
     points, offsets = code_points(rows["children"])
     alphabet, numbers = np.unique(points, return_inverse=True)
-    starts = np.sort(numbers * len(rows) + np.repeat(np.arange(len(rows)), np.diff(offsets)))
+    starts = numbers * len(rows) + np.repeat(np.arange(len(rows)), np.diff(offsets))
+    starts, targets = np.sort(starts), targets[np.argsort(starts)]
     sources = starts % len(rows)
     stops = starts - sources + ends[sources]
     is_outermost = starts >= np.maximum.accumulate(np.append(0, stops))[:-1]
     covered = ranges(starts[is_outermost], (stops - starts)[is_outermost])
-    depths = sizes[sources[_innermost(starts, stops, covered)]] + 1
+    reached = targets[_innermost(starts, stops, covered)]
 
     numbers, owners = np.divmod(covered, len(rows))
     order = np.argsort(owners, kind="stable")
     symbols = pa.array(map(chr, alphabet), pa.string()).take(numbers[order])
-    symbols, depths = (
-        list_array(own, owners[order], len(rows)) for own in (symbols, depths[order])
+    symbols, reached = (
+        list_array(own, owners[order], len(rows)) for own in (symbols, reached[order])
     )
-    return pc.binary_join(symbols, ""), depths
+    return pc.binary_join(symbols, ""), reached
 
 
 def _innermost(starts: np.ndarray, ends: np.ndarray, places: np.ndarray) -> np.ndarray:

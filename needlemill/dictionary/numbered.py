@@ -2,8 +2,10 @@
 
 A :class:`~needlemill.dictionary.tables.Dictionary` names each state by its text and lists all its
 outputs, both of which can grow with the square of a pattern. Here every table has at most one small
-row per state and symbol, and no state is ever spelled; see :mod:`needlemill.dictionary.ranking`. In
-exchange, a list that gets a new pattern is ranked again, although few of its rows change.
+row per state and symbol. Lists with a pattern beyond ``spelled_chars`` are built without spelling
+a state, by :mod:`needlemill.dictionary.ranking`, and the others by the much cheaper
+:mod:`needlemill.dictionary.numbered_links`. In exchange for the numbers, a list that gets a new
+pattern is built again, although few of its rows change.
 """
 
 from dataclasses import dataclass
@@ -11,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from needlemill.dictionary.numbered_links import link_numbered, move_on, stored_symbols
 from needlemill.dictionary.ranking import ranked_states, ranked_transitions, with_fail_ids
 from needlemill.dictionary.tables import (
     TABLE_SCHEMAS,
@@ -23,6 +26,7 @@ from needlemill.functions.strings import symbols
 from needlemill.operators.intervals import innermost
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import hinted_by_size, lookup_table, shuffled
+from needlemill.plans.limits import limits_of
 from needlemill.plans.ordered import with_row_number
 from needlemill.plans.storage import exists, written
 
@@ -93,26 +97,19 @@ def build_numbered(
     and repeated patterns add nothing. The other arguments are those of
     :func:`~needlemill.dictionary.tables.build_dictionary`.
     """
-    lists, states = resolved_lists(patterns, options, precompute), ranked_states(patterns)
-    ends, accepting = states.dropna(subset="accepts"), F.isnotnull("accepts").alias("accepting")
-    texts = patterns.select("set_id", F.col("pattern_id").alias("accepts"), "pattern")
-    accepted = ends.join(shuffled(texts), ["set_id", "accepts"]).withColumn("active", F.lit(True))
-    precomputed = hinted_by_size(lists.where("precompute").select("set_id", "alphabet"))
-    transitions, linked, output_links = run_together(
-        patterns.sparkSession,
-        lambda: ranked_transitions(states, precomputed),
-        lambda: with_fail_ids(states.select("set_id", "state_id", "start", "end")),
-        lambda: _output_links(states, ends),
-    )
-    return NumberedDictionary(
-        lists=lists,
-        patterns=accepted.select("set_id", "pattern", "active", "state_id"),
-        alphabet=lists.select("set_id", F.explode(symbols(F.col("alphabet"))).alias("symbol")),
-        states=states.select("set_id", "state_id", "parent_id", "symbol", accepting),
-        transitions=transitions,
-        fail_links=linked.select("set_id", "state_id", "fail_id").dropna(),
-        output_links=output_links,
-    )
+    lists = resolved_lists(patterns, options, precompute)
+    long = patterns.where(F.length("pattern") > limits_of(patterns.sparkSession).spelled_chars)
+    patterns = patterns.dropna(subset="set_id")
+    if long.isEmpty():
+        tables = _spelled_tables(patterns, lists)
+    else:
+        with_long = lookup_table(long.select("set_id").distinct())
+        tables = _ranked_tables(patterns.join(with_long, "set_id", "left_semi"), lists)
+        if not (others := patterns.join(with_long, "set_id", "left_anti")).isEmpty():
+            spelled = _spelled_tables(others, lists)
+            tables = {name: rows.unionByName(spelled[name]) for name, rows in tables.items()}
+    alphabet = lists.select("set_id", F.explode(symbols(F.col("alphabet"))).alias("symbol"))
+    return NumberedDictionary(lists=lists, alphabet=alphabet, **tables)
 
 
 def changed_numbered_rows(built: NumberedDictionary, additions: DataFrame) -> NumberedDictionary:
@@ -120,7 +117,7 @@ def changed_numbered_rows(built: NumberedDictionary, additions: DataFrame) -> Nu
 
     Every old state keeps its number. That needs no record of the first order of insertion: a
     pattern's new states are numbered one after another, so inserting the old patterns in the order
-    of their accepting states gives the same numbers. Lists without an addition are not ranked.
+    of their accepting states gives the same numbers. Lists without an addition are not built.
 
     Args:
         additions: distinct ``(set_id, pattern, arrival)`` that ``built`` lacks; they are inserted
@@ -138,6 +135,48 @@ def changed_numbered_rows(built: NumberedDictionary, additions: DataFrame) -> Nu
     return NumberedDictionary(**changes)
 
 
+def _spelled_tables(patterns: DataFrame, lists: DataFrame) -> dict[str, DataFrame]:
+    linked, key, active = link_numbered(patterns), ["set_id", "state_id"], F.lit(True)
+    children = F.arrays_zip(
+        F.col("child_ids").alias("state_id"),
+        symbols(F.col("children")).alias("symbol"),
+        F.col("child_accepts").alias("accepting"),
+    )
+    others = linked.select("set_id", F.col("state_id").alias("parent_id"), F.inline(children))
+    roots = linked.where(F.col("state_id") == 0).select(*key, F.lit(False).alias("accepting"))
+    moves = linked.join(hinted_by_size(lists), "set_id").withColumn(
+        "symbol", F.explode(symbols(stored_symbols()))
+    )
+    return {
+        "patterns": linked.select("set_id", "pattern", active.alias("active"), "state_id").dropna(),
+        "states": others.unionByName(roots, True).select(*key, "parent_id", "symbol", "accepting"),
+        "transitions": moves.select(*key, "symbol", *move_on(F.col("symbol"))),
+        "fail_links": linked.select(*key, "fail_id").dropna(),
+        "output_links": linked.select(*key, "output_id").dropna(),
+    }
+
+
+def _ranked_tables(patterns: DataFrame, lists: DataFrame) -> dict[str, DataFrame]:
+    states = ranked_states(patterns)
+    ends, accepting = states.dropna(subset="accepts"), F.isnotnull("accepts").alias("accepting")
+    texts = patterns.select("set_id", F.col("pattern_id").alias("accepts"), "pattern")
+    accepted = ends.join(shuffled(texts), ["set_id", "accepts"]).withColumn("active", F.lit(True))
+    precomputed = hinted_by_size(lists.where("precompute").select("set_id", "alphabet"))
+    transitions, linked, output_links = run_together(
+        patterns.sparkSession,
+        lambda: ranked_transitions(states, precomputed),
+        lambda: with_fail_ids(states.select("set_id", "state_id", "start", "end")),
+        lambda: _output_links(states, ends),
+    )
+    return {
+        "patterns": accepted.select("set_id", "pattern", "active", "state_id"),
+        "states": states.select("set_id", "state_id", "parent_id", "symbol", accepting),
+        "transitions": transitions,
+        "fail_links": linked.select("set_id", "state_id", "fail_id").dropna(),
+        "output_links": output_links,
+    }
+
+
 def _output_links(states: DataFrame, ends: DataFrame) -> DataFrame:
     """Find the innermost range of an accepting state around each state's own."""
     ranges = ends.select("set_id", "start", "end", F.col("state_id").alias("output_id"))
