@@ -31,3 +31,10 @@ def test_spelled_and_ranked_lists_make_one_dictionary(spark):
         mixed = numbered.build_numbered(patterns)
     for name, table in vars(mixed).items():
         assert_rows(table, rows_of(getattr(spelled, name)))
+
+
+def test_an_extension_of_short_patterns_ranks_nothing(spark, monkeypatch):
+    monkeypatch.delattr(numbered, "ranked_states")
+    built = numbered.build_numbered(spark.createDataFrame([(1, 1, "ab")], SCHEMA), precompute=False)
+    added = spark.createDataFrame([(1, "b", 1)], "set_id long, pattern string, arrival long")
+    assert_rows(numbered.changed_numbered_rows(built, added).fail_links, [(1, 2, 3), (1, 3, 0)])
