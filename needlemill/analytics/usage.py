@@ -1,17 +1,20 @@
 """Which transitions of a dictionary its texts really take.
 
 The state after a symbol is the longest pattern prefix that ends there. So a search for all prefixes
-gives the whole path, whatever the size of the list, and no text is walked from its start.
+gives the whole path, and no text is walked from its start. Where a list's prefixes are too many to
+travel with its texts, they are not spelled at all, but found by bisection in its sorted patterns.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.dictionary.links import FAILURE, SUCCESS
 from needlemill.dictionary.states import trie_states
-from needlemill.functions.fixed_width import SYMBOL_BYTES, from_fixed_width
 from needlemill.functions.ragged import (
     bounded_slices,
     code_points,
@@ -21,13 +24,18 @@ from needlemill.functions.ragged import (
     owners_of,
     ranges,
 )
+from needlemill.operators.blocks import split_blocks
+from needlemill.operators.list_parts import ListParts
 from needlemill.operators.patterns import active_entries
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.joins import hinted_by_size
+from needlemill.plans.limits import limits_of
 from needlemill.plans.storage import checkpointed
 
 SYMBOLS_PER_STEP = 1 << 21
-_STEPS = "array<struct<word: binary, to_depth: bigint, n_steps: bigint>>"
+# The first code points that take two, three and four bytes.
+UTF8_STEPS = (0x80, 0x800, 0x10000)
+_STEPS = "array<struct<word: string, to_depth: bigint, n_steps: bigint>>"
 
 
 def taken_transitions(texts: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -36,13 +44,19 @@ def taken_transitions(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     Returns:
         ``(set_id, state, symbol, to_state, kind, n_steps, n_texts)`` for each transition taken.
     """
-    states = trie_states(active_entries(patterns)).select("set_id", F.col("state").alias("pattern"))
-    states = checkpointed(states)
-    lists = hinted_by_size(states.where(F.col("pattern") == "").select("set_id"))
-    with_list = texts.join(lists, "set_id", "left_semi")
-    blocks = PatternSearch(states, "set_id").longest_by_end(with_list)
-    steps = F.arrow_udf(_count_steps, _STEPS)("text", "block_lead", "longest")
-    counted = blocks.withColumn("steps", steps).select("*", F.inline_outer("steps"))
+    entries, length = checkpointed(active_entries(patterns).dropna()), F.length("pattern")
+    spelled_chars = F.sum(length.cast("long") * (length + 1) / 2)
+    is_large = (spelled_chars > limits_of(texts.sparkSession).list_chars).alias("is_large")
+    lists = checkpointed(entries.groupBy("set_id").agg(is_large))
+
+    def among(chosen: DataFrame) -> list[DataFrame]:
+        set_ids = hinted_by_size(chosen.select("set_id"))
+        return [rows.join(set_ids, "set_id", "left_semi") for rows in (texts, entries)]
+
+    blocks = _steps_by_search(*among(lists.where("not is_large")))
+    if not (large := lists.where("is_large")).isEmpty():
+        blocks = blocks.union(_steps_by_bisection(*among(large)))
+    counted = blocks.select("*", F.inline_outer("steps"))
 
     # Only split texts keep their identity in the shuffle; the others are summed before it.
     split_text, key = F.when(F.col("is_split"), F.col("doc_id")), ["set_id", "word", "to_depth"]
@@ -54,7 +68,6 @@ def taken_transitions(texts: DataFrame, patterns: DataFrame) -> DataFrame:
         .agg(n_steps, F.count("*").alias("n_blocks"))
         .groupBy(*key)
         .agg(n_steps, F.sum(F.nvl2("text", F.lit(1), "n_blocks")).alias("n_texts"))
-        .withColumn("word", from_fixed_width(word))
         .select(
             "set_id",
             F.left(word, depth - 1).alias("state"),
@@ -67,26 +80,73 @@ def taken_transitions(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     )
 
 
-def _count_steps(texts: pa.Array, leads: pa.Array, longest: pa.Array) -> pa.Array:
+def _steps_by_search(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    states = checkpointed(trie_states(entries).select("set_id", F.col("state").alias("pattern")))
+
+    @F.arrow_udf(_STEPS)
+    def count(texts: pa.Array, leads: pa.Array, longest: pa.Array) -> pa.Array:
+        offsets = offsets_of(pc.utf8_length(texts).to_numpy())
+        matches, rows = flat_lists(longest)
+        ends, lengths = (field.to_numpy() for field in matches.flatten())
+        depths = np.zeros(offsets[-1], np.int32)
+        np.maximum.at(depths, offsets[rows] + ends - 1, lengths)
+        return pa.concat_arrays(list(_count_steps(texts, leads, depths)))
+
+    steps = count("text", "block_lead", "longest").alias("steps")
+    blocks = PatternSearch(states, "set_id").longest_by_end(texts)
+    return blocks.select("doc_id", "set_id", "is_split", steps)
+
+
+def _steps_by_bisection(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    parts, longest = ListParts(entries, "set_id"), entries.agg(F.max(F.length("pattern")))
+
+    @F.arrow_udf(_STEPS)
+    def count(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, leads, keys in batches:
+            lengths = pc.utf8_length(texts).to_numpy()
+            depths, offsets = _depths(texts, keys.to_numpy(), parts), offsets_of(lengths)
+            for some in bounded_slices(lengths, SYMBOLS_PER_STEP):
+                own = depths[offsets[some.start] : offsets[some.stop]]
+                yield from _count_steps(texts[some], leads[some], own)
+
+    steps = count("text", "block_lead", "set_id").alias("steps")
+    size = limits_of(texts.sparkSession).short_block_chars
+    blocks = split_blocks(texts, size, longest.first()[0]).rows
+    return blocks.select("doc_id", "set_id", "is_split", steps)
+
+
+def _depths(texts: pa.Array, keys: np.ndarray, parts: ListParts) -> np.ndarray:
+    """The depth of the state after each symbol: the greatest that any part of its list gives."""
+    lengths = pc.utf8_length(texts).to_numpy()
+    offsets = offsets_of(lengths)
+    depths = np.zeros(offsets[-1], np.int32)
+    for part in parts:
+        for key in np.unique(keys).tolist():
+            if patterns := part.get(key):
+                rows = np.flatnonzero(keys == key)
+                for some in bounded_slices(lengths[rows], SYMBOLS_PER_STEP):
+                    places = ranges(offsets[rows[some]], lengths[rows[some]])
+                    np.maximum.at(depths, places, patterns.depths(texts.take(rows[some])))
+    return depths
+
+
+def _count_steps(texts: pa.Array, leads: pa.Array, depths: np.ndarray) -> Iterator[pa.Array]:
     """Count each block's own steps by their *word*: the state before, followed by the symbol."""
     points, offsets = code_points(texts)
-    matches, rows = flat_lists(longest)
-    ends, lengths = (field.to_numpy() for field in matches.flatten())
-    depths = np.zeros(len(points), np.int32)
-    np.maximum.at(depths, offsets[rows] + ends - 1, lengths)
+    data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+    byte_offsets = offsets_of(sum((points >= first for first in UTF8_STEPS), np.int8(1)))
     sizes = np.minimum(np.roll(depths, 1), ranges(0, np.diff(offsets))) + 1
     n_own, firsts = np.diff(offsets) - leads.to_numpy(), offsets[:-1] + leads.to_numpy()
 
-    parts = []
     for blocks in bounded_slices(np.diff(offsets_of(sizes)[offsets]), SYMBOLS_PER_STEP):
         places = ranges(firsts[blocks], n_own[blocks])
-        symbols = points[ranges(places + 1 - sizes[places], sizes[places])].astype(">u4")
-        buffers = map(pa.py_buffer, (SYMBOL_BYTES * offsets_of(sizes[places]), symbols))
-        words = pa.Array.from_buffers(pa.large_binary(), len(places), [None, *buffers])
+        starts = byte_offsets[places + 1 - sizes[places]]
+        n_bytes = byte_offsets[places + 1] - starts
+        buffers = map(pa.py_buffer, (offsets_of(n_bytes), data[ranges(starts, n_bytes)]))
+        words = pa.Array.from_buffers(pa.large_string(), len(places), [None, *buffers])
         owners = owners_of(places, offsets) - blocks.start
         kinds = owners << 32 | words.dictionary_encode().indices.to_numpy()
         _, samples, counts = np.unique(kinds, return_index=True, return_counts=True)
-        fields = words.take(samples).cast(pa.binary()), depths[places[samples]].astype(int), counts
+        fields = words.take(samples).cast(pa.string()), depths[places[samples]].astype(int), counts
         steps = pa.StructArray.from_arrays(fields, ["word", "to_depth", "n_steps"])
-        parts.append(list_array(steps, owners[samples], blocks.stop - blocks.start))
-    return pa.concat_arrays(parts)
+        yield list_array(steps, owners[samples], blocks.stop - blocks.start)
