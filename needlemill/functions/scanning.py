@@ -22,6 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from needlemill.functions.ragged import bounded_slices, list_array, run_offsets
+from needlemill.functions.sorted_patterns import SortedPatterns
 
 # Automata are freed recursively, so much longer patterns would overflow the native stack.
 LONGEST_SCANNED_PATTERN = 32_767
@@ -50,9 +51,20 @@ def index_lists(keys: pa.Array, lists: pa.ListArray, compiled: pa.Array) -> Simp
         compiled=compiled,
         rows=dict(zip(keys.take(filled).to_pylist(), filled.tolist())),
         automata={},
+        is_bisected=False,
+        in_order=None,
     )
 
 
+def sole_list_in_order(shipped: SimpleNamespace) -> SortedPatterns:
+    """Sort the only list of :func:`index_lists`, once in each worker.
+
+    :func:`scan` uses this in place of an automaton if the list ``is_bisected``.
+    """
+    shipped.in_order = shipped.in_order or SortedPatterns(shipped.patterns)
+    return shipped.in_order
+
+
 def compiled_automaton(patterns: Column) -> Column:
     """Compile a list once, into values that :func:`scan` loads with the same ``COMPILER``."""
 
@@ -96,7 +108,11 @@ def scanner(report: Report, own_chars: int, shipped: Broadcast | None) -> Callab
             none = index_lists(keys[:0], pa.array([], lists.type), states[:0])
             known, brought = shipped.value if shipped else none, index_lists(keys, lists, states)
             patterns, firsts, automata = _automata_of_batch(known, brought, keys)
-            for done, sizes, ends, ids in _scan_batch(texts, automata):
+            if known.is_bisected:
+                found = _bisect_batch(texts, sole_list_in_order(known))
+            else:
+                found = _scan_batch(texts, automata)
+            for done, sizes, ends, ids in found:
                 rows = np.repeat(np.arange(len(sizes)), sizes)
                 ids, past_lead = ids + firsts[done + rows], ends - leads.to_numpy()[done + rows]
                 own = (past_lead >= 0) & (past_lead < own_chars)
@@ -227,6 +243,15 @@ def _scan_batch(texts: pa.Array, automata: Iterator) -> Iterator[tuple]:
             done, found, totals = done + len(totals) - 1, array("I"), [0]
 
 
+def _bisect_batch(texts: pa.Array, patterns: SortedPatterns) -> Iterator[tuple]:
+    """As :func:`_scan_batch`, in the same order of end and then start."""
+    for some, rows, starts, ids in patterns.occurrences(texts):
+        ends = starts + patterns.lengths[ids] - 1
+        order = np.lexsort((starts, rows << 32 | ends))
+        sizes = np.bincount(rows, minlength=some.stop - some.start)
+        yield some.start, sizes, ends[order].astype(np.int32), ids[order]
+
+
 def _each_match(rows: np.ndarray, ends: np.ndarray, ids: np.ndarray, patterns: pa.Array) -> tuple:
     pattern = patterns.take(ids)
     return rows, {"position": ends + 1 - pc.utf8_length(pattern).to_numpy(), "pattern": pattern}

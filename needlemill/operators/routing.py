@@ -2,6 +2,8 @@
 
 * Broadcast, to be compiled into automata in each worker; the texts are not shuffled. All patterns
   go this way if they fit ``broadcast_chars``. Otherwise the shortest do, as they match most often.
+  Patterns too short for a selective anchor would flood the joins, so several times as many of a
+  sole list's go along; workers then sort them instead of compiling them.
 * Small lists, when there are too many to broadcast, are joined to their texts as arrays.
 * Whatever remains is found by the joins of :mod:`needlemill.operators.anchors`.
 """
@@ -11,6 +13,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +21,7 @@ from pyspark.sql import types as T
 from needlemill.functions import scanning
 from needlemill.functions.strings import is_filled
 from needlemill.operators.anchors import (
+    SELECTIVE_GRAM,
     JoinedPatterns,
     LengthClass,
     length_classes,
@@ -30,6 +34,9 @@ from needlemill.sinks.versions import MARKER, current_version, new_version
 
 SHORT_PATTERN_CHARS = 512
 MOST_LARGEST_LISTS = 10_000
+# How many sorted characters fit in the memory of a compiled one, and what each pattern adds.
+SORTED_PER_COMPILED = 12
+SORTED_PATTERN_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -85,7 +92,11 @@ def route_patterns(patterns: DataFrame, by: str | None, like: DataFrame | None =
         patterns = checkpointed(patterns.distinct())
         if by:
             small_lists, largest_lists, patterns = _pack_small_lists(patterns, by, limits)
-        if beyond := _beyond_broadcast(length_classes(patterns), limits):
+        remaining = length_classes(patterns)
+        beyond = _beyond_broadcast(remaining, limits)
+        if not by:
+            beyond = min(beyond, _beyond_sorting(remaining, limits), key=len)
+        if beyond:
             is_beyond = F.length("pattern") >= beyond[0].shortest
             large = patterns.where(is_beyond)
             if like is not None:
@@ -96,13 +107,24 @@ def route_patterns(patterns: DataFrame, by: str | None, like: DataFrame | None =
     return Routes(by, classes[-1].longest, shipped, small_lists, largest_lists, joined)
 
 
+def is_bisected(routes: Routes, limits: Limits) -> bool:
+    """Tell whether a sole shipped list is too large to be compiled."""
+    if routes.by or routes.shipped is None or routes.shipped["_automaton"][0].is_valid:
+        return False
+    lengths = pc.utf8_length(pc.list_flatten(routes.shipped["_patterns"]))
+    return pc.sum(lengths).as_py() > limits.broadcast_chars
+
+
 def save_routes(spark: SparkSession, routes: Routes, folder: str) -> None:
-    """Replace the output ``folder`` by all routes, with every list compiled."""
+    """Replace the output ``folder`` by all routes, with every list compiled that can be."""
     path = new_version(spark, folder)
     automaton = scanning.compiled_automaton(F.col("_patterns"))
     if routes.shipped is not None:
         shipped = spark.createDataFrame(routes.shipped.drop_columns("_automaton"))
-        shipped.withColumn("_automaton", automaton).write.parquet(f"{path}/shipped")
+        compiled = automaton
+        if is_bisected(routes, limits_of(spark)):
+            compiled = F.lit(None).cast(scanning.COMPILED_TYPE)
+        shipped.withColumn("_automaton", compiled).write.parquet(f"{path}/shipped")
     if routes.small_lists is not None:
         routes.small_lists.withColumn("_automaton", automaton).write.parquet(f"{path}/small_lists")
         routes.largest_lists.write.parquet(f"{path}/largest_lists")
@@ -156,6 +178,18 @@ def _beyond_broadcast(classes: list[LengthClass], limits: Limits) -> list[Length
     ]
 
 
+def _beyond_sorting(classes: list[LengthClass], limits: Limits) -> list[LengthClass]:
+    chars = accumulate(own.n_chars for own in classes)
+    patterns = accumulate(own.n_chars // own.shortest for own in classes)
+    return [
+        length_class
+        for length_class, n_chars, n_patterns in zip(classes, chars, patterns)
+        if length_class.shortest >= SELECTIVE_GRAM
+        or n_chars > SORTED_PER_COMPILED * limits.broadcast_chars
+        or n_chars + SORTED_PATTERN_BYTES * n_patterns > limits.index_bytes
+    ]
+
+
 def _pack_small_lists(patterns: DataFrame, by: str, limits: Limits) -> tuple[DataFrame, ...]:
     """Return the small lists, the keys of the largest, and the patterns of all but the small."""
     most_chars = min(limits.list_chars, scanning.LONGEST_SCANNED_PATTERN)

@@ -12,11 +12,20 @@ from pyspark.sql import functions as F
 
 from needlemill.functions import scanning
 from needlemill.functions.fixed_width import from_fixed_width, surroundings, to_fixed_width
+from needlemill.functions.pooling import pooled_counts
 from needlemill.functions.strings import match_end
 from needlemill.operators.blocks import Blocks, blank_blocks, carried_columns, split_blocks
 from needlemill.operators.columns import OwnColumns
 from needlemill.operators.lookahead import LONGEST_LOOKAHEAD, find_by_lookahead
-from needlemill.operators.routing import Routes, list_key, load_routes, route_patterns, save_routes
+from needlemill.operators.routing import (
+    SHORT_PATTERN_CHARS,
+    Routes,
+    is_bisected,
+    list_key,
+    load_routes,
+    route_patterns,
+    save_routes,
+)
 from needlemill.plans.limits import limits_of
 from needlemill.sources.literals import check_literals, patterns_from_values
 
@@ -145,11 +154,20 @@ class PatternSearch:
         own = OwnColumns(texts, self._routes.by)
         groups = [own.name_of(group) for group in groups]
         split_text = F.when(F.col("is_split"), F.struct(*carried_columns(own.texts)))
+
+        def counted(found: DataFrame) -> DataFrame:
+            ones = F.lit(1).alias("_n_blocks")
+            return found.select(*groups, "pattern", "n_matches", ones, split_text.alias("_text"))
+
+        if groups or not self._is_pooled or not carried_columns(own.texts):
+            counts = counted(self._block_tallies(own.texts).dropna(subset="pattern"))
+        else:
+            counts = self._pooled_counts(own.texts, split_text)
+            if self._routes.joined is not None:
+                counts = counts.union(counted(self._joined_tallies(own.texts)))
         return own.restored(
-            self._block_tallies(own.texts)
-            .dropna(subset="pattern")
-            .groupBy(*groups, "pattern", split_text.alias("_text"))
-            .agg(_total_matches(), F.count("*").alias("_n_blocks"))
+            counts.groupBy(*groups, "pattern", "_text")
+            .agg(_total_matches(), F.sum("_n_blocks").alias("_n_blocks"))
             .groupBy(*groups, "pattern")
             .agg(_total_matches(), F.sum(F.nvl2("_text", F.lit(1), "_n_blocks")).alias("n_texts"))
         )
@@ -178,12 +196,26 @@ class PatternSearch:
         self._routes, self._shipped = routes, None
         if routes.shipped is not None:
             columns = (column.combine_chunks() for column in routes.shipped.columns)
-            self._shipped = spark.sparkContext.broadcast(scanning.index_lists(*columns))
+            lists = scanning.index_lists(*columns)
+            lists.is_bisected = is_bisected(routes, self._limits)
+            self._shipped = spark.sparkContext.broadcast(lists)
 
     @property
     def _has_automata(self) -> bool:
         return self._shipped is not None or self._routes.small_lists is not None
 
+    @property
+    def _is_pooled(self) -> bool:
+        """Whether all texts share so many shipped patterns that tasks had better sum them up."""
+        if self._routes.by or self._shipped is None:
+            return False
+        n_patterns = len(self._routes.shipped["_patterns"][0])
+        return n_patterns > self._limits.broadcast_chars // SHORT_PATTERN_CHARS
+
+    def _pooled_counts(self, texts: DataFrame, apart: Column) -> DataFrame:
+        blocks = split_blocks(texts, self._limits.block_chars, self.overlap)
+        return pooled_counts(*blocks, self._shipped, apart)
+
     def _block_tallies(self, texts: DataFrame) -> DataFrame:
         text = [*carried_columns(texts), "is_split"]
         positions = map(_in_whole_text, ("first_position", "last_position"))
@@ -191,16 +223,18 @@ class PatternSearch:
         found = self._scan(texts, scanning.TALLIES).select(*result)
         if self._routes.joined is None:
             return found
-        joined = (
+        return found.union(self._joined_tallies(texts).select(*result))
+
+    def _joined_tallies(self, texts: DataFrame) -> DataFrame:
+        return (
             self._joined_matches(texts)
-            .groupBy(*text, "block_start", "pattern")
+            .groupBy(*carried_columns(texts), "is_split", "block_start", "pattern")
             .agg(
                 F.count("*").alias("n_matches"),
                 F.min("position").alias("first_position"),
                 F.max("position").alias("last_position"),
             )
         )
-        return found.union(joined.select(*result))
 
     def _joined_matches(self, texts: DataFrame, context: int = 0) -> DataFrame:
         size = self._limits.short_block_chars
