@@ -33,6 +33,8 @@ BYTES_PER_PASS = 8 * 1024 * 1024
 COMPILED_TYPE = "array<binary>"
 COMPILER = f"pyahocorasick {version('pyahocorasick')}"
 
+Part = SimpleNamespace | SortedPatterns
+
 
 class Report(NamedTuple):
     """What a scan returns for each block: an array of structs, and the function that fills it."""
@@ -141,19 +143,21 @@ def list_part(patterns: pa.ChunkedArray) -> SimpleNamespace:
     return SimpleNamespace(patterns=by_length, matcher=None)
 
 
-def loose_matches(texts: pa.Array, parts: Iterable[SimpleNamespace]) -> Iterator[pa.RecordBatch]:
+def loose_matches(texts: pa.Array, parts: Iterable[Part]) -> Iterator[pa.RecordBatch]:
     """Yield ``(position, pattern, owner)`` a few at a time; the owner is the row of the text."""
     for part in parts:
-        part.matcher = part.matcher or _matcher(part.patterns)
-        for done, sizes, ends, ids in _scan_batch(texts, repeat(part.matcher)):
+        if isinstance(part, SortedPatterns):
+            found = _bisect_batch(texts, part)
+        else:
+            part.matcher = part.matcher or _matcher(part.patterns)
+            found = _scan_batch(texts, repeat(part.matcher))
+        for done, sizes, ends, ids in found:
             owners = done + np.repeat(np.arange(len(sizes)), sizes)
             owners, columns = _each_match(owners, ends, ids, part.patterns)
             yield pa.record_batch({**columns, "owner": owners})
 
 
-def scan_in_parts(
-    texts: pa.Array, parts: Callable[[], Iterable[SimpleNamespace]]
-) -> Iterator[pa.Array]:
+def scan_in_parts(texts: pa.Array, parts: Callable[[], Iterable[Part]]) -> Iterator[pa.Array]:
     """Yield the ``MATCHES`` of whole texts for a list of which one part is held at a time."""
     for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), BYTES_PER_PASS):
         some = texts[rows]

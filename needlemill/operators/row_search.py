@@ -1,25 +1,25 @@
 """A search as a function of one row, for places where a plan cannot be rewritten.
 
 SQL statements and stateful streams are such places. A function can neither cut its text into rows
-nor join, so a list beyond ``broadcast_chars`` is stored in parts of that size, and each worker
-takes its texts through one part after the other. That bounds its memory, but its time grows with
-the number of parts; :class:`~needlemill.operators.search.PatternSearch` has no such cost.
+nor join, so a list beyond ``broadcast_chars`` is stored sorted and searched by bisection, for which
+nothing is compiled. Beyond ``index_bytes`` it has several parts, and each worker takes its texts
+through one after the other. That bounds its memory, but its time grows with the number of parts;
+:class:`~needlemill.operators.search.PatternSearch` has no such cost.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
-from types import SimpleNamespace
 
 import pyarrow as pa
-from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.udtf import UserDefinedTableFunction
 
 from needlemill.functions import scanning
+from needlemill.operators.list_parts import ListParts
 from needlemill.operators.patterns import distinct_patterns
 from needlemill.plans.limits import limits_of
-from needlemill.plans.storage import arrow_uri, work_folder
+
+GATHERED_BYTES = 64 * 1024 * 1024
 
 
 class RowSearch:
@@ -34,7 +34,8 @@ class RowSearch:
     def __init__(self, patterns: DataFrame):
         patterns, length = distinct_patterns(patterns), F.length("pattern")
         n_chars, longest = patterns.agg(F.sum(length), F.max(length)).first()
-        self._parts = parts = _parts_of(patterns, n_chars or 0)
+        parts, n_parts = _parts_of(patterns, n_chars or 0)
+        self._parts, self._gathered_bytes = parts, GATHERED_BYTES if n_parts > 1 else 0
 
         @F.arrow_udf(scanning.MATCHES.array_type)
         def find_in_row(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -46,34 +47,42 @@ class RowSearch:
     def table_function(self, id_type: str = "bigint") -> UserDefinedTableFunction:
         """An Arrow function from a table of an id and a text to its ``(id, position, pattern)``.
 
-        It takes a batch of rows at a time, and hands its matches on as they are found. Ids may be
-        null or repeat.
+        It hands its matches on as they are found. Where the list has several parts, it first
+        gathers enough rows to be worth reading them for. Ids may be null or repeat.
         """
-        parts = self._parts
+        parts, gathered_bytes = self._parts, self._gathered_bytes
 
         class FindInTable:
+            def __init__(self):
+                self._waiting, self._n_bytes = [], 0
+
             def eval(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
                 if rows.num_columns != 2:
                     raise ValueError(f"Expected an id and a text, not {rows.schema.names}")
-                ids, texts = rows.columns
-                for found in scanning.loose_matches(texts.cast(pa.large_string()), parts()):
+                self._waiting.append((rows.column(0), rows.column(1).cast(pa.large_string())))
+                self._n_bytes += rows.nbytes
+                if self._n_bytes >= gathered_bytes:
+                    yield from self.terminate()
+
+            def terminate(self) -> Iterator[pa.RecordBatch]:
+                if not self._waiting:
+                    return
+                ids, texts = map(pa.concat_arrays, zip(*self._waiting))
+                self._waiting, self._n_bytes = [], 0
+                for found in scanning.loose_matches(texts, parts()):
                     yield found.drop_columns("owner").add_column(0, "id", ids.take(found["owner"]))
 
         schema = f"id {id_type}, position int, pattern string"
         return F.arrow_udtf(FindInTable, returnType=schema).asDeterministic()
 
 
-def _parts_of(patterns: DataFrame, n_chars: int) -> Callable[[], Iterable[SimpleNamespace]]:
-    """Return a function that gives a worker the parts of a list."""
+def _parts_of(
+    patterns: DataFrame, n_chars: int
+) -> tuple[Callable[[], Iterable[scanning.Part]], int]:
+    """Return a function that gives a worker the parts of a list, and their number."""
     spark = patterns.sparkSession
-    n_parts = math.ceil(n_chars / limits_of(spark).broadcast_chars)
-    if n_parts <= 1:
+    if n_chars <= limits_of(spark).broadcast_chars:
         sent = spark.sparkContext.broadcast(scanning.list_part(patterns.toArrow()["pattern"]))
-        return lambda: [sent.value]
-
-    folder = work_folder(spark, "list-parts")
-    patterns.repartition(n_parts).write.parquet(folder)
-    uri = arrow_uri(spark, folder)
-    return lambda: (
-        scanning.list_part(file.to_table()["pattern"]) for file in dataset(uri).get_fragments()
-    )
+        return lambda: [sent.value], 1
+    stored = ListParts(patterns)
+    return lambda: filter(None, (part.get() for part in stored)), stored.n_parts
