@@ -30,6 +30,7 @@ MATCHES_PER_BATCH = 250_000
 RECENT_LISTS = 128
 WHOLE_TEXT = 2**31
 BYTES_PER_PASS = 8 * 1024 * 1024
+BYTES_PER_STEP = 256 * 1024
 COMPILED_TYPE = "array<binary>"
 COMPILER = f"pyahocorasick {version('pyahocorasick')}"
 
@@ -159,13 +160,19 @@ def loose_matches(texts: pa.Array, parts: Iterable[Part]) -> Iterator[pa.RecordB
 
 def scan_in_parts(texts: pa.Array, parts: Callable[[], Iterable[Part]]) -> Iterator[pa.Array]:
     """Yield the ``MATCHES`` of whole texts for a list of which one part is held at a time."""
-    for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), BYTES_PER_PASS):
-        some = texts[rows]
+    for some in _sliced(texts, BYTES_PER_PASS):
         ordered = pa.concat_batches(list(loose_matches(some, parts()))).sort_by("owner")
         matches = ordered.drop_columns("owner").to_struct_array()
         yield list_array(matches, ordered["owner"].to_numpy(), len(some))
 
 
+def _sliced(texts: pa.Array, most_bytes: int) -> Iterator[pa.Array]:
+    if pa.types.is_null(texts.type):
+        texts = texts.cast(pa.string())
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    return (texts[rows] for rows in bounded_slices(sizes, most_bytes))
+
+
 def _matcher(by_length: pa.Array) -> SimpleNamespace:
     """Act as the automaton of some patterns, of which the last may be too long for a real one."""
     n_short = np.searchsorted(pc.utf8_length(by_length), LONGEST_SCANNED_PATTERN, "right")
@@ -234,10 +241,12 @@ def _compile(patterns: pa.Array) -> ahocorasick.Automaton:
 def _scan_batch(texts: pa.Array, automata: Iterator) -> Iterator[tuple]:
     """Yield ``(rows done before, matches per row, last positions, pattern indexes)``.
 
-    Dense matches are handed on in several parts, which bounds the worker's memory.
+    Texts are decoded a few at a time and dense matches are handed on in several parts, which bounds
+    the worker's memory.
     """
     done, found, totals = 0, array("I"), [0]
-    for text, automaton in zip(texts.to_numpy(zero_copy_only=False), automata):
+    decoded = (some.to_numpy(zero_copy_only=False) for some in _sliced(texts, BYTES_PER_STEP))
+    for text, automaton in zip(chain.from_iterable(decoded), automata):
         if text and automaton:
             found.extend(chain.from_iterable(automaton.iter(text)))
         totals.append(len(found) // 2)
