@@ -118,7 +118,10 @@ class PatternSearch:
         Texts are not told apart, which makes this the cheapest way to count very dense matches.
         """
         texts = OwnColumns(texts, self._routes.by).texts
-        scanned = self._scan(texts, scanning.POOLED_COUNTS)
+        if self._is_pooled:
+            scanned = self._pooled_counts(texts, F.lit(None).cast("int"))
+        else:
+            scanned = self._scan(texts, scanning.POOLED_COUNTS)
         found = scanned.select("pattern", "n_matches").dropna(subset="pattern")
         if self._routes.joined is None:
             return found

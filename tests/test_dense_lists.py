@@ -46,3 +46,11 @@ def test_a_saved_search_finds_every_match(spark, search, texts, tmp_path):
     with limits(spark, **LIMITS):
         search.save(str(tmp_path))
         assert_rows(PatternSearch.load(spark, str(tmp_path)).matches(texts), MATCHES)
+
+
+def test_partial_counts_are_few_and_add_up(search, texts):
+    rows, totals = search.partial_counts(texts).collect(), Counter()
+    for pattern, n_matches in rows:
+        totals[pattern] += n_matches
+    assert totals == N_MATCHES
+    assert len(rows) < 10 * len(PATTERNS)
