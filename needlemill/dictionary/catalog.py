@@ -5,9 +5,13 @@ A join on a table's bucket key moves only the other side. The files lie in
 The views ``<name>_states``, ``<name>_transitions``, ``<name>_fail_links`` and ``<name>_outputs``
 lead to the newest, so publishing again drops no table and deletes no file. For a numbered
 dictionary, the last view is ``<name>_output_links``.
+
+All tables are bucketed by state. A state's transitions then stay together, so its name compresses
+to little in the shuffle and in the files.
 """
 
 import hashlib
+import math
 import re
 from dataclasses import dataclass
 from functools import partial
@@ -21,9 +25,13 @@ from needlemill.dictionary.numbered import stored_kind
 from needlemill.dictionary.tables import Dictionary, DictionaryTables, Layout
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import lookup_table, shuffled
+from needlemill.plans.limits import limits_of
 from needlemill.plans.storage import absolute_uri
 from needlemill.sinks.versions import MARKER, current_version, new_version
 
+# Follows the number of buckets. Publications without it have transitions bucketed by symbol too.
+BY_STATE = "by-state"
+GROUPS_PER_BUCKET = 4
 EXTERNAL_TABLE = """
 CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet
 CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {n_buckets} BUCKETS LOCATION :location
@@ -38,6 +46,7 @@ class CatalogDictionary:
     name: str
     n_buckets: int
     layout: Layout = Dictionary.layout
+    by_state: bool = True
 
     def __post_init__(self):
         if not re.fullmatch(r"(\w+\.)?\w+", self.name, re.ASCII):
@@ -46,8 +55,14 @@ class CatalogDictionary:
             )
 
     @classmethod
-    def publish(cls, dictionary: DictionaryTables, name: str, folder: str, n_buckets: int) -> Self:
-        """Write the tables and attach them. A bucket is one task; aim at some 100 MB."""
+    def publish(
+        cls, dictionary: DictionaryTables, name: str, folder: str, n_buckets: int | None = None
+    ) -> Self:
+        """Write the tables and attach them.
+
+        A bucket is one task. By default there are enough for each to be sorted in memory.
+        """
+        n_buckets = _buckets_for(dictionary) if n_buckets is None else n_buckets
         spark = cls(dictionary.lists.sparkSession, name, n_buckets).spark
         path = new_version(spark, f"{folder}/buckets")
 
@@ -59,7 +74,8 @@ class CatalogDictionary:
 
         tables = _bucket_keys(dictionary.layout).items()
         run_together(spark, *(partial(write, *bucketed) for bucketed in tables))
-        spark.range(0, 1, 1, 1).select(F.lit(str(n_buckets))).write.text(f"{path}/n_buckets")
+        facts = F.lit(f"{n_buckets} {BY_STATE}")
+        spark.range(0, 1, 1, 1).select(facts).write.text(f"{path}/n_buckets")
         return cls.attach(spark, name, folder)
 
     @classmethod
@@ -70,10 +86,10 @@ class CatalogDictionary:
             FileNotFoundError: if nothing was.
         """
         path = current_version(spark, f"{folder}/buckets", f"n_buckets/{MARKER}")
-        n_buckets = int(spark.read.text(f"{path}/n_buckets").first()[0])
-        layout = stored_kind(spark, path).layout
-        attached = cls(spark, name, n_buckets, layout)
-        for table, keys in _bucket_keys(layout).items():
+        count, *marks = spark.read.text(f"{path}/n_buckets").first()[0].split()
+        n_buckets, layout = int(count), stored_kind(spark, path).layout
+        attached = cls(spark, name, n_buckets, layout, BY_STATE in marks)
+        for table, keys in _bucket_keys(layout, attached.by_state).items():
             own = _table_name(spark, name, table, path)
             parts = {"name": own, "schema": layout.schemas[table], "keys": ", ".join(keys)}
             location = {"location": _location(spark, table, path)}
@@ -88,8 +104,17 @@ class CatalogDictionary:
     def answers(self, questions: DataFrame) -> DataFrame:
         """Look each distinct ``(set_id, state, symbol)`` up once; no stored row moves."""
         state_key, edge_key = self.layout.state_key, self.layout.edge_key
-        asked = questions.select(self._question()).repartition(self.n_buckets, *edge_key).distinct()
-        moved = asked.join(shuffled(self.table("transitions")), edge_key, "left")
+        key = state_key if self.by_state else edge_key
+        asked = questions.select(self._question()).repartition(self.n_buckets, *key).distinct()
+
+        def agrees(name: str) -> Column:
+            # An equality would become a join key, and one beyond the bucket key moves the table.
+            ours, stored = F.col(f"asked.{name}"), F.col(f"stored.{name}")
+            return ours == stored if name in key else ours.between(stored, stored)
+
+        transitions = shuffled(self.table("transitions")).alias("stored")
+        moved = asked.alias("asked").join(transitions, list(map(agrees, edge_key)), "left")
+        moved = moved.select("asked.*", self.layout.target, "kind")
         states = self.table("states").select(*state_key, "accepting")
         return moved.join(shuffled(states), state_key, "left")
 
@@ -109,10 +134,17 @@ class CatalogDictionary:
         return [F.col(name).cast(kind).alias(name) for name, kind in stored.dtypes]
 
 
-def _bucket_keys(layout: Layout) -> dict[str, list[str]]:
+def _buckets_for(dictionary: DictionaryTables) -> int:
+    spark = dictionary.lists.sparkSession
+    most_rows = GROUPS_PER_BUCKET * limits_of(spark).group_rows
+    n_full = math.ceil(dictionary.transitions.count() / most_rows)
+    return max(n_full, spark.sparkContext.defaultParallelism)
+
+
+def _bucket_keys(layout: Layout, by_state: bool = True) -> dict[str, list[str]]:
     outputs = "outputs" if "outputs" in layout.schemas else "output_links"
-    by_state = dict.fromkeys(["states", "fail_links", outputs], layout.state_key)
-    return by_state | {"transitions": layout.edge_key}
+    keys = dict.fromkeys(["states", "fail_links", outputs], layout.state_key)
+    return keys | {"transitions": layout.state_key if by_state else layout.edge_key}
 
 
 def _location(spark: SparkSession, table: str, path: str) -> str:

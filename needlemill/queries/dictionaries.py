@@ -190,8 +190,7 @@ def lookup_edits_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     sets, patterns = _lists(spark, data_dir)
     options = sets.select("set_id", "alphabet", "precompute")
     built = build_dictionary(active_entries(patterns), options)
-    n_buckets, folder = spark.sparkContext.defaultParallelism, work_folder(spark, "catalog")
-    published = CatalogDictionary.publish(built, "pattern_lists", folder, n_buckets)
+    published = CatalogDictionary.publish(built, "pattern_lists", work_folder(spark, "catalog"))
     edits = read_table(spark, data_dir, "pattern_edits").where(F.col("pattern") != "")
     questions = edits.select(
         "edit_id",
