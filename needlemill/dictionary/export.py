@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from needlemill.automata.writing import Documents
-from needlemill.dictionary.links import FAILURE, SUCCESS, link_states
+from needlemill.dictionary.links import link_states
+from needlemill.dictionary.numbered_links import link_numbered, move_on, stored_symbols
 from needlemill.dictionary.ranking import ranked_states, ranked_transitions, with_fail_ids
-from needlemill.dictionary.states import children, last_symbol, numbered_states, parent_state
+from needlemill.dictionary.states import last_symbol, numbered_states, parent_state
 from needlemill.dictionary.tables import list_alphabets
 from needlemill.functions.strings import symbols
 from needlemill.operators.patterns import MULTI_PATTERN, SINGLE_PATTERN
@@ -93,10 +94,11 @@ def _has_long_pattern(patterns: DataFrame) -> bool:
 
 def _spelled_members(patterns: DataFrame, lists: DataFrame) -> tuple[DataFrame, ...]:
     """By list and ``state_id``: the ``fail_id``, the ``state`` if it accepts, and ``edges``."""
-    linked = checkpointed(link_states(numbered_states(patterns, children())))
-    ids = _state_ids(linked)
-    links = linked.join(ids.toDF("set_id", "fail_state", "fail_id"), ["set_id", "fail_state"])
-    return links, linked.where("accepting"), _edges_by_state(linked, ids, lists)
+    linked = link_numbered(patterns)
+    ends = linked.dropna(subset="pattern").withColumnRenamed("pattern", "state")
+    edges = F.transform(symbols(stored_symbols()), lambda symbol: _edge(symbol, *move_on(symbol)))
+    rows = linked.join(lists, "set_id").where(stored_symbols() != "").withColumn("edges", edges)
+    return linked.dropna(subset="fail_id"), ends, rows
 
 
 def _ranked_members(patterns: DataFrame, lists: DataFrame) -> tuple[DataFrame, ...]:
@@ -109,28 +111,6 @@ def _ranked_members(patterns: DataFrame, lists: DataFrame) -> tuple[DataFrame, .
     return with_fail_ids(states).dropna(subset="fail_id"), ends, rows
 
 
-def _edges_by_state(linked: DataFrame, ids: DataFrame, lists: DataFrame) -> DataFrame:
-    """Only moves to other states are looked up; those back to the root are filled in afterwards."""
-    symbol, to_depth = F.col("symbol"), F.col("move_depths")
-    moves = F.inline(F.arrays_zip(symbols(F.col("move_symbols")).alias("symbol"), to_depth))
-    is_success = to_depth > F.col("depth")
-    edge = _edge(symbol, F.col("to_id"), F.when(is_success, SUCCESS).otherwise(FAILURE))
-    unused = F.array_except(symbols(F.col("alphabet")), "edges.symbol")
-    returns = F.transform(unused, lambda other: _edge(other, F.lit(0), F.lit(FAILURE)))
-    completed = F.when(F.col("precompute"), F.concat("edges", returns))
-    return (
-        linked.join(lists, "set_id")
-        .select("set_id", "state", "state_id", "depth", "precompute", moves)
-        .where(F.col("precompute") | is_success)
-        .withColumn("to_state", F.right(F.concat("state", symbol), to_depth))
-        .join(ids.toDF("set_id", "to_state", "to_id"), ["set_id", "to_state"])
-        .groupBy("set_id", "state_id")
-        .agg(F.collect_list(edge).alias("edges"))
-        .join(lists, "set_id")
-        .withColumn("edges", F.sort_array(F.coalesce(completed, "edges")))
-    )
-
-
 def _edge(symbol: Column, to_state: Column, kind: Column) -> Column:
     return F.struct(symbol.alias("symbol"), to_state.alias("to_state"), kind.alias("kind"))
 

@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from needlemill.dictionary import numbered
+from needlemill.dictionary.export import list_documents
 from tests.support import assert_rows, limits, rows_of, shuffled_rows
 
 SCHEMA = "set_id long, pattern_id long, pattern string"
@@ -38,3 +41,12 @@ def test_an_extension_of_short_patterns_ranks_nothing(spark, monkeypatch):
     built = numbered.build_numbered(spark.createDataFrame([(1, 1, "ab")], SCHEMA), precompute=False)
     added = spark.createDataFrame([(1, "b", 1)], "set_id long, pattern string, arrival long")
     assert_rows(numbered.changed_numbered_rows(built, added).fail_links, [(1, 2, 3), (1, 3, 0)])
+
+
+def test_a_document_shuffles_no_transitions(spark, tmp_path):
+    schema = "set_id long, is_single boolean, alphabet string, precompute boolean"
+    options = spark.createDataFrame([(1, False, None, True)], schema)
+    with shuffled_rows(spark, tmp_path / "log") as counts:
+        edges = list_documents(wide_list(spark), options).rows.select(F.inline("edges"))
+        assert len(edges.collect()) == N_TRANSITIONS
+    assert sum(counts) < N_TRANSITIONS / 4
