@@ -4,6 +4,7 @@ What is readable is as in :mod:`needlemill.automata.parsing`, except that number
 values of :mod:`needlemill.sources.json_values` are followed from the top, one join per level.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -139,9 +140,11 @@ def _known_values(values: DataFrame) -> list[DataFrame]:
     name = F.coalesce("key", F.col("offset").cast("string"))
     latest_first = Window.partitionBy("automaton_id", "parent", name).orderBy(F.desc("offset"))
 
-    levels = []
-    for depth in range(max(known.count(".") for known in LAYOUT) + 1):
+    levels, deepest = [], max(known.count(".") for known in LAYOUT)
+    for depth in range(deepest + 1):
         rows = values.where(F.col("depth") == depth)
+        if depth == deepest:
+            rows = _by_container(rows)
         if levels:
             parents = levels[-1].where(F.col("kind").isin("object", "array"))
             parents = parents.select("automaton_id", F.col("offset").alias("parent"), path, "state")
@@ -156,6 +159,18 @@ def _known_values(values: DataFrame) -> list[DataFrame]:
     return levels
 
 
+def _by_container(transitions: DataFrame) -> DataFrame:
+    """Deal the deepest values out by their number, in one shuffle for both join and window.
+
+    They are most of a file, and compress so well that partitions of the usual shuffled size would
+    each sort millions. A container here holds one state's symbols, so none needs to be split.
+    """
+    spark = transitions.sparkSession
+    n_full = math.ceil(transitions.count() / limits_of(spark).group_rows)
+    n_tasks = max(n_full, spark.sparkContext.defaultParallelism)
+    return transitions.repartition(n_tasks, "automaton_id", "parent")
+
+
 def _described(files: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """Add to each file its ``problem``, its single values, and which lists it has."""
     path, kind, key = F.col("path"), F.col("kind"), F.col("key")
