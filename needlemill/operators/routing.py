@@ -179,15 +179,12 @@ def _beyond_broadcast(classes: list[LengthClass], limits: Limits) -> list[Length
 
 
 def _beyond_sorting(classes: list[LengthClass], limits: Limits) -> list[LengthClass]:
-    chars = accumulate(own.n_chars for own in classes)
-    patterns = accumulate(own.n_chars // own.shortest for own in classes)
-    return [
-        length_class
-        for length_class, n_chars, n_patterns in zip(classes, chars, patterns)
-        if length_class.shortest >= SELECTIVE_GRAM
-        or n_chars > SORTED_PER_COMPILED * limits.broadcast_chars
-        or n_chars + SORTED_PATTERN_BYTES * n_patterns > limits.index_bytes
-    ]
+    """All classes, unless the short ones fit together; the joins are spared little otherwise."""
+    short = [own for own in classes if own.shortest < SELECTIVE_GRAM]
+    n_chars = sum(own.n_chars for own in short)
+    n_bytes = n_chars + SORTED_PATTERN_BYTES * sum(own.n_chars // own.shortest for own in short)
+    fits = n_chars <= SORTED_PER_COMPILED * limits.broadcast_chars and n_bytes <= limits.index_bytes
+    return classes[len(short) :] if fits else classes
 
 
 def _pack_small_lists(patterns: DataFrame, by: str, limits: Limits) -> tuple[DataFrame, ...]:
