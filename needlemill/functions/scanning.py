@@ -158,9 +158,14 @@ def loose_matches(texts: pa.Array, parts: Iterable[Part]) -> Iterator[pa.RecordB
             yield pa.record_batch({**columns, "owner": owners})
 
 
-def scan_in_parts(texts: pa.Array, parts: Callable[[], Iterable[Part]]) -> Iterator[pa.Array]:
-    """Yield the ``MATCHES`` of whole texts for a list of which one part is held at a time."""
-    for some in _sliced(texts, BYTES_PER_PASS):
+def scan_in_parts(
+    texts: pa.Array, parts: Callable[[], Iterable[Part]], n_parts: int = 1
+) -> Iterator[pa.Array]:
+    """Yield the ``MATCHES`` of whole texts for a list of which one part is held at a time.
+
+    The matches of a pass are held until its end, so passes are long only if parts must be reread.
+    """
+    for some in _sliced(texts, BYTES_PER_PASS if n_parts > 1 else BYTES_PER_STEP):
         ordered = pa.concat_batches(list(loose_matches(some, parts()))).sort_by("owner")
         matches = ordered.drop_columns("owner").to_struct_array()
         yield list_array(matches, ordered["owner"].to_numpy(), len(some))

@@ -40,7 +40,7 @@ class RowSearch:
         @F.arrow_udf(scanning.MATCHES.array_type)
         def find_in_row(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
-                yield from scanning.scan_in_parts(texts, parts)
+                yield from scanning.scan_in_parts(texts, parts, n_parts)
 
         self.matches, self.overlap = find_in_row, (longest or 1) - 1
 

@@ -19,3 +19,10 @@ def test_a_batch_is_not_decoded_all_at_once():
         tracemalloc.stop()
     assert n_matches == 1_000
     assert peak < texts.nbytes / 2
+
+
+def test_a_row_function_hands_dense_matches_on_in_small_arrays():
+    texts, part = pa.array(["a" * 1_000] * 2_000), scanning.list_part(pa.chunked_array([["a"]]))
+    sizes = [len(found.flatten()) for found in scanning.scan_in_parts(texts, lambda: [part])]
+    assert sum(sizes) == 2_000_000
+    assert max(sizes) < 300_000
