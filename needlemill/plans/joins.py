@@ -11,6 +11,8 @@ from needlemill.plans.storage import checkpointed
 
 FIELD_BYTES = 8
 ROW_BYTES = 32
+# In an array, a string has a slot that points to it, and is padded by half a word on average.
+ELEMENT_BYTES = 12
 
 
 class Size(NamedTuple):
@@ -93,9 +95,12 @@ def _total_bytes(table: DataFrame) -> Column:
 
 
 def _field_bytes(field: T.StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+    value, kind = F.col(field.name), field.dataType
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StringType):
+        slots = 2 * FIELD_BYTES + F.array_size(value).cast("long") * ELEMENT_BYTES
+        return F.coalesce(slots + F.octet_length(F.array_join(value, "")), F.lit(0)) + FIELD_BYTES
+    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
         value = F.to_json(value)
-    elif not isinstance(field.dataType, (T.StringType, T.BinaryType)):
+    elif not isinstance(kind, (T.StringType, T.BinaryType)):
         return F.lit(FIELD_BYTES)
     return F.coalesce(F.octet_length(value), F.lit(0)) + FIELD_BYTES

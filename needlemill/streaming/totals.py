@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from needlemill.functions.times import from_micros, start_of_hour, to_micros
 from needlemill.operators.intervals import merge_within
 from needlemill.operators.search import PatternSearch
-from needlemill.plans.joins import lookup_table
+from needlemill.plans.joins import lookup_table, shuffled
 from needlemill.plans.partitioning import bucket_of
 from needlemill.plans.storage import checkpointed
 from needlemill.sinks.keyed_table import KeyedTable
@@ -136,7 +136,7 @@ def start_bursts(
         merged = merge_within(intervals, ["origin"], ["n_texts", "n_matches", "n_new"]).withColumns(
             {"first_at": from_micros(F.col("start")), "last_at": from_micros(F.col("end") - gap)}
         )
-        absorbed = stored.join(merged, table.keys, "left_anti")
+        absorbed = stored.join(shuffled(merged), table.keys, "left_anti")
         table.merge(merged.where(F.col("n_new") > 0), deletes=absorbed, number=batch_id)
 
     known = texts.select("doc_id", "set_id", "origin", "created_at", "text").dropna()
@@ -147,7 +147,7 @@ def _bursts_near(table: KeyedTable, cells: DataFrame, gap: int, batch_id: int) -
     """The keys of the stored bursts that lie within a gap of their sender's span in a batch."""
     first, last = to_micros("first_at"), to_micros("last_at")
     spans = cells.groupBy("origin").agg(F.min(first).alias("since"), F.max(last).alias("until"))
-    versions = table.versions(batch_id, among=cells.select("origin"))
+    versions = table.versions(batch_id, among=spans.select("origin"))
     is_near = (first - gap <= F.col("until")) & (last + gap >= F.col("since"))
     near = versions.join(lookup_table(spans), "origin").where(is_near)
     return checkpointed(near.select(table.keys))
