@@ -19,6 +19,7 @@ N_LISTS = 20
 LIMIT_BYTES = 500 * N_LISTS
 STREAMS = [
     totals.start_bursts,
+    totals.start_running_totals,
 ]
 OWN_LIST_QUERIES = [
 ]
