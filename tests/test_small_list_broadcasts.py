@@ -20,6 +20,7 @@ LIMIT_BYTES = 500 * N_LISTS
 STREAMS = [
     totals.start_bursts,
     totals.start_running_totals,
+    texts.start_historic_search,
 ]
 OWN_LIST_QUERIES = [
 ]
