@@ -88,7 +88,9 @@ def batch_file_names(spark: SparkSession, folder: str, checkpoint: str, batch_id
 
 def file_id(extension: str) -> Column:
     """The id of a file: 17 if its ``file_name`` is ``17.<extension>``, else a hash of the name."""
-    number = F.regexp_extract("file_name", rf"\A(0|-?[1-9]\d*)\.{extension}\z", 1)
+    # Other names must not reach the cast, which would throw and catch an exception for each row.
+    is_numbered = F.col("file_name").rlike(rf"\A(0|-?[1-9]\d*)\.{extension}\z")
+    number = F.when(is_numbered, F.substring_index("file_name", ".", 1))
     return F.coalesce(number.try_cast("long"), F.xxhash64("file_name"))
 
 

@@ -162,4 +162,4 @@ def task_counts(spark, folder, group, metric):
         log.stop()
     for path in folder.rglob("events_*"):
         metrics = (json.loads(line).get("Task Metrics") for line in path.read_bytes().splitlines())
-        counts += [m[group][metric] for m in metrics if m]
+        counts += [(m[group] if group else m)[metric] for m in metrics if m]
