@@ -138,19 +138,24 @@ def _known_values(values: DataFrame) -> list[DataFrame]:
     wildcards = (F.when(path == known[:-2], known) for known in LAYOUT if known[-1] in "*#@")
     inner_path = F.coalesce(*wildcards, F.concat_ws(".", path, "key"))
     name = F.coalesce("key", F.col("offset").cast("string"))
-    latest_first = Window.partitionBy("automaton_id", "parent", name).orderBy(F.desc("offset"))
+    container, member = ["automaton_id", "parent"], ["automaton_id", "parent", "name"]
+    latest_first = Window.partitionBy(member).orderBy(F.desc("offset"))
 
     levels, deepest = [], max(known.count(".") for known in LAYOUT)
+    n_values = dict(values.where(F.col("depth") <= deepest).groupBy("depth").count().collect())
     for depth in range(deepest + 1):
         rows = values.where(F.col("depth") == depth)
         if depth == deepest:
-            rows = _by_container(rows)
+            # A container here holds only one state's symbols, so join and window share a shuffle.
+            rows = _dealt_out(rows, n_values.get(depth, 0), container)
         if levels:
             parents = levels[-1].where(F.col("kind").isin("object", "array"))
             parents = parents.select("automaton_id", F.col("offset").alias("parent"), path, "state")
-            rows = rows.join(lookup_table(parents), ["automaton_id", "parent"])
-            rows = rows.withColumn("path", inner_path)
+            rows = rows.join(lookup_table(parents), container)
+            rows = rows.withColumns({"path": inner_path, "name": name})
             rows = rows.where(path.isin([known for known in LAYOUT if known.count(".") == depth]))
+            if depth < deepest:
+                rows = _dealt_out(rows, n_values.get(depth, 0), member)
             rows = rows.withColumn("place", F.row_number().over(latest_first)).where("place = 1")
         else:
             rows = rows.withColumns({"path": F.lit("$"), "state": F.lit(None)})
@@ -159,16 +164,14 @@ def _known_values(values: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def _by_container(transitions: DataFrame) -> DataFrame:
-    """Deal the deepest values out by their number, in one shuffle for both join and window.
+def _dealt_out(values: DataFrame, n_values: int, keys: list[str]) -> DataFrame:
+    """Deal values out by their number, ahead of any sort.
 
-    They are most of a file, and compress so well that partitions of the usual shuffled size would
-    each sort millions. A container here holds one state's symbols, so none needs to be split.
+    They compress so well that a scanned or shuffled partition of the usual size holds millions.
     """
-    spark = transitions.sparkSession
-    n_full = math.ceil(transitions.count() / limits_of(spark).group_rows)
-    n_tasks = max(n_full, spark.sparkContext.defaultParallelism)
-    return transitions.repartition(n_tasks, "automaton_id", "parent")
+    spark = values.sparkSession
+    n_full = math.ceil(n_values / limits_of(spark).group_rows)
+    return values.repartition(max(n_full, spark.sparkContext.defaultParallelism), *keys)
 
 
 def _described(files: DataFrame, levels: list[DataFrame]) -> DataFrame:

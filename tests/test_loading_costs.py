@@ -14,3 +14,13 @@ def test_no_task_sorts_all_transitions(spark, tmp_path):
         loaded = load_automata(spark, f"{tmp_path}/1.json")
     assert loaded.transitions.count() == 10_000
     assert max(counts) < 4_000
+
+
+def test_no_task_sorts_all_states(spark, tmp_path):
+    transitions = {state: {"a": 0} for state in range(10_000)}
+    (tmp_path / "1.json").write_text(json.dumps({"dfa": {"transitions": transitions}}))
+    read = task_counts(spark, tmp_path / "log", "Shuffle Read Metrics", "Total Records Read")
+    with limits(spark, group_rows=2_000), read as counts:
+        loaded = load_automata(spark, f"{tmp_path}/1.json")
+    assert loaded.transitions.count() == 10_000
+    assert max(counts) < 4_000
