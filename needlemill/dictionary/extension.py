@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from needlemill.dictionary import links
 from needlemill.dictionary.states import children, last_symbol, parent_state, trie_states
-from needlemill.dictionary.tables import Dictionary, list_alphabets
+from needlemill.dictionary.tables import STATE_KEY, Dictionary, list_alphabets
 from needlemill.functions.strings import symbols
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import hinted_by_size, lookup_table
@@ -24,13 +24,17 @@ from needlemill.plans.storage import checkpointed
 ENDING_CHARS = 16
 
 
-def changed_rows(built: Dictionary, additions: DataFrame) -> Dictionary:
+def changed_rows(
+    built: Dictionary, additions: DataFrame, revised: Dictionary | None = None
+) -> Dictionary:
     """Return the rows to add to ``built``, or to put in the place of those with the same key.
 
     Args:
         additions: stored, distinct ``(set_id, pattern)`` that are to accept and do not yet. An
             unknown list is made without precomputed transitions, and a new symbol widens an
             alphabet.
+        revised: the rows that earlier calls returned. If given, the states, links and transitions
+            that they replace may still be in ``built`` beside them, which spares a shuffle of all.
     """
     entries = additions.withColumn("active", F.lit(True))
     old = built.among(lookup_table(additions.select("set_id").distinct()))
@@ -48,7 +52,10 @@ def changed_rows(built: Dictionary, additions: DataFrame) -> Dictionary:
     changed = checkpointed(linked.where(~F.col("accepting").eqNullSafe(F.col("was_accepting"))))
     new = changed.where(F.col("was_accepting").isNull())
     unread = lookup_table(new_symbols.join(precomputed, "set_id", "left_semi"))
-    words = _hooked_words(old.fail_links, moves, new).union(
+    hooked = _hooked_words(old.fail_links, moves, new)
+    if revised is not None:
+        hooked = _with_later_targets(checkpointed(hooked), revised)
+    words = hooked.union(
         _words(old.states.join(unread, "set_id"), F.concat("state", "symbol"), F.lit(None))
     )
     redirected = checkpointed(_redirected(words, new, lists))
@@ -80,15 +87,25 @@ def _with_old_suffixes(prefixes: DataFrame, states: DataFrame, moves: DataFrame)
 
 def _hooked_words(fail_links: DataFrame, moves: DataFrame, new: DataFrame) -> DataFrame:
     """The old links and failure transitions that have the hook of a new state."""
-    failures = moves.where(F.col("kind") == links.FAILURE)
-    words = _words(fail_links, F.col("state"), F.col("fail_state"), is_link=True).union(
-        _words(failures, F.concat("state", "symbol"), F.col("to_state"))
-    )
+    words = _stored_words(fail_links, moves)
     hooks = _sieve(links.fail_links(new), F.right("state", F.length("fail_state") + 1))
     hooked = hooks.join(words.withColumn("ending", F.right("state", F.col("n_known") + 1)))
     return hooked.select(words.columns)
 
 
+def _with_later_targets(words: DataFrame, revised: Dictionary) -> DataFrame:
+    """Add the revised rows of stored words. Targets only grow, so the longest is the current."""
+    later = _stored_words(revised.fail_links, revised.transitions)
+    return words.union(later.join(hinted_by_size(words.select(STATE_KEY)), STATE_KEY, "left_semi"))
+
+
+def _stored_words(fail_links: DataFrame, moves: DataFrame) -> DataFrame:
+    failures = moves.where(F.col("kind") == links.FAILURE)
+    return _words(fail_links, F.col("state"), F.col("fail_state"), is_link=True).union(
+        _words(failures, F.concat("state", "symbol"), F.col("to_state"))
+    )
+
+
 def _words(rows: DataFrame, word: Column, target: Column, is_link: bool = False) -> DataFrame:
     """Words whose longest suffix among the states is wanted, with the length that it had."""
     n_known = F.coalesce(F.length(target), F.lit(-1))
@@ -122,10 +139,10 @@ def _as_moves(redirected: DataFrame) -> DataFrame:
 def _new_outputs(states: DataFrame, additions: DataFrame) -> DataFrame:
     """The outputs of the old states that end in an added pattern, even if their link stays."""
     lengths = additions.groupBy("set_id").agg(F.collect_set(F.length("pattern")).alias("lengths"))
-    fitting = F.filter("lengths", lambda length: length <= F.col("depth"))
-    sized = states.join(lookup_table(lengths), "set_id").withColumn("output_sizes", fitting)
-    possible = links.outputs(sized)
-    return SievedTable.of(additions, additions.columns).join(possible).select(possible.columns)
+    sized = states.join(lookup_table(lengths.toDF("set_id", "output_sizes")), "set_id")
+    possible = links.outputs(sized).where(F.col("n_chars") <= F.col("depth"))
+    found = SievedTable.of(additions, additions.columns).join(possible)
+    return found.select(possible.columns).distinct()
 
 
 def _sieve(rows: DataFrame, ending: Column) -> SievedTable:

@@ -13,7 +13,7 @@ A build or revision counts once its ``lists`` table, which is written last, is c
 """
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from needlemill.operators.patterns import latest_edits
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.concurrency import run_together
 from needlemill.plans.joins import hinted_by_size, lookup_table, shuffled
+from needlemill.plans.sieve import SievedTable
 from needlemill.plans.storage import checkpointed
 from needlemill.sinks.keyed_table import KeyedTable
 from needlemill.sinks.versions import MARKER, complete_versions, current_version, new_version
@@ -42,14 +43,19 @@ def save_dictionary(dictionary: DictionaryTables, folder: str) -> None:
     _write_version(dictionary, new_version(dictionary.lists.sparkSession, f"{folder}/tables"))
 
 
-def load_dictionary(spark: SparkSession, folder: str) -> Dictionary | NumberedDictionary:
+def load_dictionary(
+    spark: SparkSession, folder: str, edited: SievedTable | None = None
+) -> Dictionary | NumberedDictionary:
     """Read the current state of a saved dictionary, of the kind that was saved.
 
+    Args:
+        edited: its :func:`edited_states`, if only their ``states`` and ``fail_links`` are wanted.
+
     Raises:
         FileNotFoundError: if the folder holds no completely written dictionary.
     """
     build = _current_build(spark, folder)
-    built, edits = _read_layers(spark, build), _edit_table(spark, build)
+    built, edits = _read_layers(spark, build, edited), _edit_table(spark, build)
     if edits.next_number() == 0:
         return built
     return _switched_off(built, edits.read().where(~F.col("active")).select(*ENTRY_KEY))
@@ -73,12 +79,13 @@ def extend_dictionary(folder: str, edits: DataFrame) -> DataFrame:
     known = stored.read(among=arrived.select(*ENTRY_KEY))
     stored.merge(latest_edits(arrived.unionByName(known)))
 
-    built, touched = _read_layers(spark, build), arrived.select(*ENTRY_KEY)
+    layers = _layers(spark, build)
+    built, touched = _newest_rows(layers), arrived.select(*ENTRY_KEY)
     present = built.patterns.where("active").join(hinted_by_size(touched), ENTRY_KEY, "left_semi")
     unbuilt = checkpointed(touched.join(present, ENTRY_KEY, "left_anti"))
     relinked = built.fail_links.limit(0)
     if not unbuilt.isEmpty():
-        changes = _revision(built, unbuilt, edits)
+        changes = _revision(built, layers, unbuilt, edits)
         _add_revision(spark, build, changes)
         relinked = changes.fail_links
     after = load_dictionary(spark, folder)
@@ -86,6 +93,16 @@ def extend_dictionary(folder: str, edits: DataFrame) -> DataFrame:
     return changed_states(before, after, among=lookup_table(states))
 
 
+def edited_states(spark: SparkSession, folder: str) -> SievedTable:
+    """The keys of all states that edits may have changed since the last saving or compaction."""
+    build = _current_build(spark, folder)
+    layers, entries = _layers(spark, build), _edit_table(spark, build).read().select(*ENTRY_KEY)
+    key = layers[0].layout.state_key
+    relinked = (revision.fail_links.select(key) for revision in layers[1:])
+    states = reduce(DataFrame.union, relinked, _acceptors(_all_rows(layers), entries))
+    return SievedTable.of(checkpointed(states.distinct()), key)
+
+
 def refused_edits(spark: SparkSession, folder: str) -> KeyedTable:
     """The ``(set_id, pattern, reason)`` that :func:`extend_dictionary` has refused."""
     schema = "set_id long, pattern string, reason string"
@@ -154,9 +171,12 @@ def _admitted(edits: DataFrame, dictionary: DictionaryTables, folder: str) -> Da
     return judged.where(F.col("reason").isNull()).drop("reason")
 
 
-def _revision(built: DictionaryTables, unbuilt: DataFrame, edits: DataFrame) -> DictionaryTables:
+def _revision(
+    built: DictionaryTables, layers: list[DictionaryTables], unbuilt: DataFrame, edits: DataFrame
+) -> DictionaryTables:
     if isinstance(built, Dictionary):
-        return changed_rows(built, unbuilt)
+        revised = _all_rows(layers[1:]) if layers[1:] else None
+        return changed_rows(replace(_all_rows(layers), lists=built.lists), unbuilt, revised)
     arrivals = edits.groupBy(ENTRY_KEY).agg(F.min("edit_id").alias("arrival"))
     return changed_numbered_rows(built, checkpointed(arrivals.join(shuffled(unbuilt), ENTRY_KEY)))
 
@@ -176,8 +196,15 @@ def _add_revision(spark: SparkSession, build: str, changes: DictionaryTables) ->
     _write_version(changes, new_version(spark, f"{build}/revisions"))
 
 
-def _read_layers(spark: SparkSession, build: str) -> DictionaryTables:
-    return _newest_rows([_read_version(spark, build), *_recent_revisions(spark, build)])
+def _read_layers(
+    spark: SparkSession, build: str, edited: SievedTable | None = None
+) -> DictionaryTables:
+    first, *revisions = _layers(spark, build)
+    return _newest_rows([first.narrowed(edited) if edited else first, *revisions])
+
+
+def _layers(spark: SparkSession, build: str) -> list[DictionaryTables]:
+    return [_read_version(spark, build), *_recent_revisions(spark, build)]
 
 
 def _recent_revisions(spark: SparkSession, build: str) -> list[DictionaryTables]:
@@ -186,6 +213,15 @@ def _recent_revisions(spark: SparkSession, build: str) -> list[DictionaryTables]
     return [_read_version(spark, path) for path in paths[n_taken_in:]]
 
 
+def _all_rows(layers: list[DictionaryTables]) -> DictionaryTables:
+    """Take the rows of every layer, those that a later one replaces included."""
+
+    def rows_of(table: str) -> DataFrame:
+        return reduce(DataFrame.unionByName, (getattr(layer, table) for layer in layers))
+
+    return replace(layers[0], **{table: rows_of(table) for table in vars(layers[0])})
+
+
 def _newest_rows(layers: list[DictionaryTables]) -> DictionaryTables:
     """Take each row from the last layer that has its key."""
     keys = layers[0].layout.row_keys

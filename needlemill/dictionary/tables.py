@@ -1,6 +1,6 @@
 """A whole dictionary: all tables of the automata of many pattern lists."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import ClassVar, NamedTuple, Self
 
@@ -13,7 +13,8 @@ from needlemill.functions.strings import distinct_symbols, is_filled, symbols
 from needlemill.operators.patterns import used_symbols
 from needlemill.operators.search import PatternSearch
 from needlemill.plans.joins import hinted_by_size
-from needlemill.plans.storage import checkpointed
+from needlemill.plans.sieve import SievedTable
+from needlemill.plans.storage import checkpointed, written
 from needlemill.sinks.tables import no_rows
 
 SOLE_LIST = 0
@@ -94,6 +95,14 @@ class DictionaryTables:
         tables = vars(self).items()
         return type(self)(**{name: rows.join(set_ids, "set_id", how) for name, rows in tables})
 
+    def narrowed(self, keys: SievedTable) -> Self:
+        """Keep only the ``states`` and ``fail_links`` of some distinct states.
+
+        They are stored, or the optimizer would move later joins ahead of the filter.
+        """
+        states, fail_links = (written(keys.join(rows)) for rows in (self.states, self.fail_links))
+        return replace(self, states=states, fail_links=fail_links)
+
     def sizes(self, **tables: str) -> DataFrame:
         """Count rows per list, as in ``sizes(n_states="states")``."""
         tagged = (

@@ -9,7 +9,12 @@ from needlemill.dictionary.catalog import CatalogDictionary
 from needlemill.dictionary.export import ranked_records
 from needlemill.dictionary.numbered import build_numbered
 from needlemill.dictionary.states import breadth_first_edges, children, trie_states
-from needlemill.dictionary.store import extend_dictionary, load_dictionary, save_dictionary
+from needlemill.dictionary.store import (
+    edited_states,
+    extend_dictionary,
+    load_dictionary,
+    save_dictionary,
+)
 from needlemill.dictionary.tables import (
     DictionaryTables,
     as_sole_list,
@@ -211,7 +216,8 @@ def _changes_after(built: DictionaryTables, feed: list[DataFrame]) -> DataFrame:
     before = load_dictionary(spark, folder)
     for edits in feed:
         extend_dictionary(folder, edits)
-    return changed_states(before, load_dictionary(spark, folder))
+    edited = edited_states(spark, folder)
+    return changed_states(before.narrowed(edited), load_dictionary(spark, folder, edited))
 
 
 def _states(spark: SparkSession, data_dir: str, *aggregates: Column) -> DataFrame:
