@@ -23,6 +23,7 @@ STREAMS = [
     texts.start_historic_search,
 ]
 OWN_LIST_QUERIES = [
+    "texts_with_match",
 ]
 
 
