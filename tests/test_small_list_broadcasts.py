@@ -24,6 +24,7 @@ STREAMS = [
 ]
 OWN_LIST_QUERIES = [
     "texts_with_match",
+    "match_snippets",
 ]
 
 
