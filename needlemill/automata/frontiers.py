@@ -6,14 +6,14 @@ edges go, and offers its neighbours those that have improved. Builders number a
 consecutively, so a round covers many levels. Distances only fall, which ends every cycle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from needlemill.automata.calls import STATE_KEY
 from needlemill.automata.walks import relaxed_depths
 from needlemill.plans.joins import hinted_by_size, shuffled
 from needlemill.plans.limits import limits_of
-from needlemill.plans.ordered import with_row_number
+from needlemill.plans.ordered import with_preceding
 from needlemill.plans.partitioning import bucket_of
 from needlemill.plans.storage import checkpointed, written
 
@@ -39,11 +39,22 @@ def state_depths(edges: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def edges_by_level(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """As :func:`needlemill.automata.graphs.edges_by_level`, from each automaton's root."""
+    """As :func:`needlemill.automata.graphs.edges_by_level`, from each automaton's root.
+
+    Only states are put in order across the cluster. Each then numbers its own edges.
+    """
     edges = checkpointed(edges.select(*STATE_KEY, "symbol", "to_state"))
-    reached = edges.join(shuffled(state_depths(edges, roots)), STATE_KEY)
-    listed = reached.where("depth > 0 or to_state != state")
-    numbered = with_row_number(listed, ["automaton_id"], ["depth", "state", "symbol"], "edge_no")
+    counts = edges.groupBy(STATE_KEY).agg(
+        F.count("*").alias("n_edges"), F.count_if(F.expr("to_state != state")).alias("n_leaving")
+    )
+    reached = counts.join(shuffled(state_depths(edges, roots)), STATE_KEY)
+    n_listed = F.when(F.col("depth") > 0, F.col("n_edges")).otherwise(F.col("n_leaving"))
+    placed = with_preceding(
+        reached, ["automaton_id"], ["depth", "state"], sums={"n_before": n_listed}
+    )
+    listed = edges.join(shuffled(placed), STATE_KEY).where("depth > 0 or to_state != state")
+    place = F.row_number().over(Window.partitionBy(STATE_KEY).orderBy("symbol", "to_state"))
+    numbered = listed.withColumn("edge_no", F.col("n_before") + place)
     depth, source = (F.col("depth") + 1).alias("depth"), F.col("state").alias("from_state")
     return numbered.select("automaton_id", "edge_no", depth, source, "symbol", "to_state")
 
