@@ -20,6 +20,7 @@ from needlemill.dictionary.states import last_symbol, parent_state
 from needlemill.functions.strings import first_position, symbols
 from needlemill.plans.joins import lookup_table
 from needlemill.plans.partitioning import range_slices
+from needlemill.plans.storage import written
 
 SUCCESS = "success"
 FAILURE = "failure"
@@ -36,13 +37,18 @@ def link_states(states: DataFrame) -> DataFrame:
 
 
 def in_suffix_order(states: DataFrame, follow: Callable, added: pa.Schema) -> DataFrame:
-    """Take the slices through a function of :mod:`needlemill.dictionary.nesting`."""
+    """Take the slices through a function of :mod:`needlemill.dictionary.nesting`.
+
+    They are kept as Parquet, since a checkpoint's plain rows take several times the disk.
+    """
     mirrored = states.withColumn("reversed", F.reverse("state")).drop("state")
-    sliced = range_slices(mirrored, ["set_id", "reversed"])
-    n_slices = sliced.rdd.getNumPartitions()
+    sliced = range_slices(mirrored, ["set_id", "reversed"], written)
+    n_slices = (sliced.agg(F.max("slice")).first()[0] or 0) + 1
     rows = sliced.withColumn("is_lent", F.lit(False))
     if n_slices > 1:
         rows = rows.unionByName(_lent_states(sliced)).repartitionById(n_slices, "slice")
+    else:
+        rows = rows.coalesce(1)
     if "children" not in states.columns:
         rows = rows.withColumn("children", F.lit(""))
     ordered = (

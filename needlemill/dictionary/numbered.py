@@ -10,10 +10,11 @@ pattern is built again, although few of its rows change.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from needlemill.dictionary.numbered_links import link_numbered, move_on, stored_symbols
+from needlemill.dictionary.links import SUCCESS
+from needlemill.dictionary.numbered_links import link_trie, move_on, numbered_trie, stored_symbols
 from needlemill.dictionary.ranking import ranked_states, ranked_transitions, with_fail_ids
 from needlemill.dictionary.tables import (
     TABLE_SCHEMAS,
@@ -130,27 +131,65 @@ def changed_numbered_rows(built: NumberedDictionary, additions: DataFrame) -> Nu
     entries = old.patterns.select("set_id", F.col("state_id").alias("pattern_id"), "pattern").union(
         queued.select("set_id", F.col("place") + AFTER_ALL_STATES, "pattern")
     )
-    fresh = vars(build_numbered(written(entries), old.lists, precompute=False))
-    changes = {name: fresh[name].to(rows.schema).subtract(rows) for name, rows in vars(old).items()}
-    return NumberedDictionary(**changes)
+    return _changes(old, build_numbered(written(entries), old.lists, precompute=False))
+
+
+def _changes(old: NumberedDictionary, extended: NumberedDictionary) -> NumberedDictionary:
+    """The rows that ``old`` lacks, found without comparing the tables that list every state.
+
+    New states have higher numbers than the old ones of their list, and a link or a move can only
+    change to a new state. So these rows tell by themselves whether they have changed.
+    """
+    fresh = NumberedDictionary(
+        **{name: getattr(extended, name).to(rows.schema) for name, rows in vars(old).items()}
+    )
+    alphabet = written(fresh.alphabet.subtract(old.alphabet))
+    added = alphabet.groupBy("set_id").agg(F.concat_ws("", F.collect_list("symbol")).alias("added"))
+    highest = old.patterns.groupBy("set_id").agg(F.max("state_id").alias("highest"))
+    borders = lookup_table(highest.join(added, "set_id", "left"))
+
+    def has_new(*states: str) -> Column:
+        return F.greatest(F.lit(0), *states) > F.coalesce("highest", F.lit(-1))
+
+    def kept(rows: DataFrame, condition: Column) -> DataFrame:
+        return rows.join(borders, "set_id", "left").where(condition).select(rows.columns)
+
+    is_new_move = has_new("state_id", "to_id") | F.col("added").contains(F.col("symbol"))
+    states = kept(fresh.states, has_new("state_id") | F.col("accepting"))
+    return NumberedDictionary(
+        lists=fresh.lists.subtract(old.lists),
+        patterns=fresh.patterns.subtract(old.patterns),
+        alphabet=alphabet,
+        states=states.subtract(old.states.where("accepting")),
+        transitions=kept(fresh.transitions, is_new_move).distinct(),
+        fail_links=kept(fresh.fail_links, has_new("state_id", "fail_id")),
+        output_links=fresh.output_links.subtract(old.output_links),
+    )
 
 
 def _spelled_tables(patterns: DataFrame, lists: DataFrame) -> dict[str, DataFrame]:
-    linked, key, active = link_numbered(patterns), ["set_id", "state_id"], F.lit(True)
+    trie, key, active = numbered_trie(patterns), ["set_id", "state_id"], F.lit(True)
     children = F.arrays_zip(
         F.col("child_ids").alias("state_id"),
         symbols(F.col("children")).alias("symbol"),
         F.col("child_accepts").alias("accepting"),
     )
-    others = linked.select("set_id", F.col("state_id").alias("parent_id"), F.inline(children))
-    roots = linked.where(F.col("state_id") == 0).select(*key, F.lit(False).alias("accepting"))
-    moves = linked.join(hinted_by_size(lists), "set_id").withColumn(
-        "symbol", F.explode(symbols(stored_symbols()))
-    )
+    others = trie.select("set_id", F.col("state_id").alias("parent_id"), F.inline(children))
+    roots = trie.where(F.col("state_id") == 0).select(*key, F.lit(False).alias("accepting"))
+    if lists.where("precompute").isEmpty():
+        linked = link_trie(trie, with_moves=False)
+        edges = others.select("set_id", "parent_id", "symbol", "state_id", F.lit(SUCCESS))
+        transitions = edges.toDF(*key, "symbol", "to_id", "kind")
+    else:
+        linked = link_trie(trie)
+        moves = linked.join(hinted_by_size(lists), "set_id").withColumn(
+            "symbol", F.explode(symbols(stored_symbols()))
+        )
+        transitions = moves.select(*key, "symbol", *move_on(F.col("symbol")))
     return {
         "patterns": linked.select("set_id", "pattern", active.alias("active"), "state_id").dropna(),
         "states": others.unionByName(roots, True).select(*key, "parent_id", "symbol", "accepting"),
-        "transitions": moves.select(*key, "symbol", *move_on(F.col("symbol"))),
+        "transitions": transitions,
         "fail_links": linked.select(*key, "fail_id").dropna(),
         "output_links": linked.select(*key, "output_id").dropna(),
     }

@@ -23,6 +23,11 @@ def link_numbered(patterns: DataFrame) -> DataFrame:
     ``children`` are the symbols that extend it, ``child_ids`` the states to which they lead, and
     ``child_accepts`` tells which of these accept.
     """
+    return link_trie(numbered_trie(patterns))
+
+
+def numbered_trie(patterns: DataFrame) -> DataFrame:
+    """Store each ``state`` with its number and its children, but without links as yet."""
     key, states = ["set_id", "state"], written(numbered_states(patterns))
     child = F.struct(last_symbol().alias("symbol"), "state_id", "accepting").alias("child")
     families = (
@@ -40,7 +45,16 @@ def link_numbered(patterns: DataFrame) -> DataFrame:
         F.col("family.state_id").alias("child_ids"),
         F.col("family.accepting").alias("child_accepts"),
     )
-    linked = in_suffix_order(written(parents), follow_numbered_suffixes, NUMBERED_LINK_SCHEMA)
+    return written(parents)
+
+
+def link_trie(trie: DataFrame, with_moves: bool = True) -> DataFrame:
+    """Link a :func:`numbered_trie`. Only for moves must the children go through the sort."""
+    if not with_moves:
+        # Empty, not null: a long run of null arrays is slow to write to Arrow.
+        childless = {"children": F.lit(""), "child_ids": F.array().cast("array<bigint>")}
+        trie = trie.withColumns(childless).drop("child_accepts")
+    linked = in_suffix_order(trie, follow_numbered_suffixes, NUMBERED_LINK_SCHEMA)
     pattern = F.when(F.col("accepting"), F.col("state"))
     return written(linked.withColumn("pattern", pattern).drop("state", "accepting"))
 

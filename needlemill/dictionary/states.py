@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from needlemill.functions.strings import is_filled
 from needlemill.plans.ordered import with_row_number
-from needlemill.plans.partitioning import spread
+from needlemill.plans.partitioning import range_slices, spread
+from needlemill.plans.storage import written
 
 
 def parent_state() -> Column:
@@ -63,5 +64,7 @@ def numbered_states(patterns: DataFrame, *aggregates: Column) -> DataFrame:
         .agg(F.min("pattern_id").alias("pattern_id"), F.lit(True).alias("active"))
     )
     states = trie_states(entries, F.min("pattern_id").alias("first_id"), *aggregates)
-    numbered = with_row_number(states, ["set_id"], ["first_id", "depth"], "number")
-    return numbered.withColumn("state_id", F.col("number") - 1).drop("first_id", "number")
+    order = ["first_id", "depth"]
+    sliced = range_slices(states.dropna(subset="set_id"), ["set_id", *order], written)
+    numbered = with_row_number(sliced, ["set_id"], order, "number", bucket=F.col("slice"))
+    return numbered.withColumn("state_id", F.col("number") - 1).drop("first_id", "slice", "number")

@@ -1,5 +1,7 @@
 """Even partitions for small inputs, ordered data and generated ranges."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +33,16 @@ def bucket_of(value: Column, width: int) -> Column:
     return F.coalesce(quotient - (value % width < 0).cast("long"), F.lit(0))
 
 
-def range_slices(rows: DataFrame, order: list[Column | str]) -> DataFrame:
+def range_slices(
+    rows: DataFrame,
+    order: list[Column | str],
+    store: Callable[[DataFrame], DataFrame] = checkpointed,
+) -> DataFrame:
     """Add ``slice``, which rises with ``order`` and cuts the rows into parts of similar size.
 
-    Range borders come from a sample, so the result is checkpointed to fix them once.
+    Range borders come from a sample, so the result goes through ``store`` to fix them once.
     """
-    return checkpointed(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    return store(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
 def count_up_to(rows: DataFrame, last: str, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from needlemill.dictionary import numbered
 from needlemill.dictionary.export import list_documents
-from tests.support import assert_rows, limits, rows_of, shuffled_rows
+from tests.support import assert_rows, limits, rows_of, settings, shuffled_rows
 
 SCHEMA = "set_id long, pattern_id long, pattern string"
 ALPHABET = "".join(map(chr, range(0x100, 0x164)))
@@ -50,3 +50,21 @@ def test_a_document_shuffles_no_transitions(spark, tmp_path):
         edges = list_documents(wide_list(spark), options).rows.select(F.inline("edges"))
         assert len(edges.collect()) == N_TRANSITIONS
     assert sum(counts) < N_TRANSITIONS / 4
+
+
+def test_changed_rows_are_found_without_shuffling_the_others(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [(1, n, "".join(chance.choices("ACGT", k=60))) for n in range(100)]
+    built = numbered.build_numbered(spark.createDataFrame(rows, SCHEMA))
+    added = [(1, "GATTACA", 1), (1, rows[0][2][:30], 2)]
+    added = spark.createDataFrame(added, "set_id long, pattern string, arrival long")
+    changes = numbered.changed_numbered_rows(built, added)
+    unbroadcast = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    with unbroadcast, shuffled_rows(spark, tmp_path / "log") as counts:
+        found = {name: rows_of(table) for name, table in vars(changes).items()}
+    assert sum(counts) < built.states.count() / 2
+
+    rows += [(1, 100, "GATTACA"), (1, 101, rows[0][2][:30])]
+    fresh = numbered.build_numbered(spark.createDataFrame(rows, SCHEMA))
+    for name, table in vars(fresh).items():
+        assert_rows(found[name], set(rows_of(table)) - set(rows_of(getattr(built, name))))
