@@ -1,7 +1,7 @@
 """Joins from a flood of probes, few of which have a partner."""
 
-from dataclasses import dataclass
-from typing import Self
+from dataclasses import dataclass, replace
+from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ PAGE_WORDS = 64
 WORD_BYTES = 9
 BIT_SHIFTS = (0, 6, 12)
 WORD_SHIFT = 18
+# A key takes some thirty times more room in a hash table than in a filter.
+TABLE_PER_FILTER = 32
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,18 @@ class SievedTable:
         limits, size = limits_of(table.sparkSession), measure(table)
         if size.n_bytes <= min(limits.broadcast_bytes, limits.index_bytes):
             return cls(table, keys)
-        n_words = max(1, min(size.n_rows // KEYS_PER_WORD, limits.index_bytes // WORD_BYTES))
-        hashed = cls(table, keys, n_words=n_words)._hashed(table)
-        return cls(table, keys, checkpointed(_pages(hashed, min(n_words, PAGE_WORDS))), n_words)
+        return cls(table, keys)._with_filter(size.n_rows, limits.index_bytes)
+
+    @classmethod
+    def of_batch(cls, keys: DataFrame) -> Self:
+        """As :meth:`of`, for the stored keys of one batch, whose broadcast would serve one join.
+
+        All but a few keys get a filter, and that never exceeds ``broadcast_bytes``.
+        """
+        most_bytes, size = limits_of(keys.sparkSession).broadcast_bytes, measure(keys)
+        if size.n_bytes * TABLE_PER_FILTER <= most_bytes:
+            return cls(keys, keys.columns)
+        return cls(keys, keys.columns)._with_filter(size.n_rows, most_bytes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, keys: list[str]) -> Self:
@@ -64,11 +75,11 @@ class SievedTable:
         """Whether the probes that pass the filter are shuffled."""
         return self.pages is not None
 
-    def join(self, probes: DataFrame) -> DataFrame:
-        """Inner-join probes to the table on its keys."""
+    def join(self, probes: DataFrame, how: Literal["inner", "left_semi"] = "inner") -> DataFrame:
+        """Join probes to the table on its keys."""
         if not self.is_shuffled:
-            return probes.join(F.broadcast(self.table), self.keys)
-        return self.passing(probes).join(shuffled(self.table), self.keys)
+            return probes.join(F.broadcast(self.table), self.keys, how)
+        return self.passing(probes).join(shuffled(self.table), self.keys, how)
 
     def passing(self, probes: DataFrame) -> DataFrame:
         """The probes that the filter of a shuffled table lets through."""
@@ -76,6 +87,12 @@ class SievedTable:
         word = F.get("_words", F.col("_slot"))
         return tested.where(word.bitwiseAND(_mask()) == _mask()).select(*probes.columns)
 
+    def _with_filter(self, n_rows: int, most_bytes: int) -> Self:
+        n_words = max(1, min(n_rows // KEYS_PER_WORD, most_bytes // WORD_BYTES))
+        sized = replace(self, n_words=n_words)
+        pages = _pages(sized._hashed(self.table), min(n_words, PAGE_WORDS))
+        return replace(sized, pages=checkpointed(pages))
+
     def _hashed(self, rows: DataFrame) -> DataFrame:
         keys = (F.col(key).cast(self.table.schema[key].dataType) for key in self.keys)
         word = F.shiftrightunsigned("_hash", WORD_SHIFT) % self.n_words

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from needlemill.plans.joins import hinted_by_size
 from needlemill.plans.pruning import MOST_EQUALITIES, is_one_of
+from needlemill.plans.sieve import SievedTable
 from needlemill.sinks.tables import no_rows, read_stored, store_table
 from needlemill.sinks.versions import complete_versions, current_versions, numbered_outputs
 
@@ -124,8 +125,17 @@ class KeyedTable:
         rows = reduce(DataFrame.union, ranked)
         if among is None:
             return rows
-        rows = self._pruned(rows, among)
-        return rows.join(hinted_by_size(among), among.columns, "left_semi").select(*rows.columns)
+        return self._wanted(self._pruned(rows, among), among).select(*rows.columns)
+
+    def _wanted(self, rows: DataFrame, among: DataFrame) -> DataFrame:
+        """Whole keys meet their rows in the shuffle that picks the newest, not on the driver.
+
+        A part of a key may have most of the rows, so it is broadcast for as long as it fits.
+        """
+        if set(among.columns) != set(self.keys):
+            return rows.join(hinted_by_size(among), among.columns, "left_semi")
+        widened = rows.select(*among.columns).limit(0).union(among)
+        return SievedTable.of_batch(widened).join(rows, "left_semi")
 
     def _pruned(self, rows: DataFrame, among: DataFrame) -> DataFrame:
         """Name a few wanted values of the first key to the scan; merges are sorted by it."""
