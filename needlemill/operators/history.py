@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from needlemill.functions.strings import is_filled
 from needlemill.operators.patterns import active_entries
 from needlemill.operators.search import PatternSearch
-from needlemill.plans.joins import lookup_table
 from needlemill.plans.ordered import with_preceding
+from needlemill.plans.sieve import SievedTable
 from needlemill.plans.storage import checkpointed
 
 
@@ -33,8 +33,8 @@ class PatternHistory:
         """Search each text for its list's patterns that are active at its ``as_of`` time."""
         found = checkpointed(self._search.matches(texts))
         keys = ["set_id", "pattern"]
-        matched = lookup_table(found.select(*keys).distinct())
-        switches = self._switches.join(matched, keys, "left_semi")
+        matched = SievedTable.of_batch(checkpointed(found.select(*keys).distinct()))
+        switches = matched.join(self._switches, "left_semi")
         events = found.withColumns({"time": F.col(as_of), "is_match": F.lit(True)}).unionByName(
             switches.withColumn("is_match", F.lit(False)), allowMissingColumns=True
         )

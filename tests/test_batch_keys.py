@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from needlemill.operators.history import PatternHistory
 from needlemill.sinks.keyed_table import KeyedTable
 from needlemill.streaming import totals
-from tests.support import assert_rows, limits, task_counts
+from tests.support import assert_rows, limits, settings, task_counts
 
 N_KEYS = 30_000
 PATTERN_BYTES = 64
@@ -43,3 +44,17 @@ def test_filtered_keys_may_repeat_be_null_or_be_narrower(spark, tmp_path, broadc
     wanted = spark.createDataFrame([(key,) for key in (7, 7, None, *range(190, 210))], "key int")
     with limits(spark, broadcast_bytes=broadcast_bytes):
         assert_rows(table.read(among=wanted), [("kept", key) for key in (7, *range(190, 200))])
+
+
+def test_a_historic_search_does_not_collect_the_patterns_that_matched(spark, tmp_path):
+    day, next_day = (F.lit(f"2025-03-0{n}").cast("timestamp_ntz") for n in (1, 2))
+    switched_off = {"edit_id": F.col("id"), "active": F.lit(False), "edited_at": day}
+    edits = entries(spark, 0, 1_000).withColumns(switched_off)
+    history = PatternHistory(entries(spark, 0, N_KEYS + 5_000), edits)
+    texts = entries(spark, 0, N_KEYS).toDF("doc_id", "set_id", "text").withColumn("at", next_day)
+    # The sample for range borders has a fixed size, which would blur what grows with the batch.
+    small_sample = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": 5}
+    with settings(spark, small_sample), bytes_sent(spark, tmp_path / "events") as sent:
+        found = history.matches(texts, "at").agg(F.count("*"), F.min("doc_id")).first()
+    assert 0 < sum(sent) < N_KEYS * PATTERN_BYTES / 2
+    assert tuple(found) == (N_KEYS - 1_000, 1_000)
